@@ -1,0 +1,110 @@
+"""A Parquet table that is updated by key without rewriting what did not change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.grouping import last_per_key, stack
+from tallyhouse.schemas import COUNT, FLAG, extended
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.parquet import Table, no_rows
+
+FULL = "full"
+CHANGES = "changes"
+
+
+class KeyedTable:
+    """One row per non-null key, stored as a full copy followed by numbered sets of changes.
+
+    Every update writes a new folder, which counts only once it is complete. An update that is
+    stopped therefore leaves the table as it was, and readers are never disturbed. After
+    ``max_changes`` sets of changes the next update writes a full copy instead, which keeps reads
+    short; folders older than the newest full copy are no longer read and may be expired. Files are
+    sorted on ``sort_by``, so that a filter on those columns can skip most of their pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        sort_by: Sequence[str] = (),
+        max_changes: int = 24,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.sort_by = sort_by
+        self.max_changes = max_changes
+
+    def next_version(self) -> int:
+        """The number that the next update will get; 0 for a table that was never written."""
+        return _version_after(self._live_folders())
+
+    def read(self) -> DataFrame:
+        """Return the current rows."""
+        return self._resolve(self._live_folders())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(self.next_version(), FULL, rows.to(self.schema))
+
+    def update(self, upserts: DataFrame, removals: DataFrame | None = None) -> None:
+        """Remove the keys in ``removals``, then insert or replace ``upserts``, as one step."""
+        live = self._live_folders()
+        version = _version_after(live)
+        changes = upserts.select(*self.schema.names, F.lit(True).alias("_present"))
+        if removals is not None:
+            changes = stack(changes, removals.select(*self.keys, F.lit(False).alias("_present")))
+        changes = changes.withColumn("_version", F.lit(version)).to(self._change_schema())
+        if not live:
+            self.replace(upserts)
+        elif len(live) > self.max_changes:
+            self.replace(self._resolve(live, changes))
+        else:
+            self._write(version, CHANGES, changes)
+
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        Table(self.spark, self._folder(f"{version:012}-{kind}")).replace(rows)
+
+    def _change_schema(self) -> StructType:
+        return extended(self.schema, _present=FLAG, _version=COUNT)
+
+    def _live_folders(self) -> list[str]:
+        """The newest finished full copy and the finished changes after it, oldest first."""
+        live = []
+        for name in reversed(Location(self.spark, self.path).names()):
+            kind = name.partition("-")[2]
+            if kind in (FULL, CHANGES) and Location(self.spark, self._folder(name)).is_complete():
+                live.append(name)
+                if kind == FULL:
+                    break
+        return live[::-1]
+
+    def _resolve(self, live: Sequence[str], pending: DataFrame | None = None) -> DataFrame:
+        if not live:
+            return no_rows(self.spark, self.schema)
+        full, *later = map(self._folder, live)
+        rows = self.spark.read.schema(self.schema).parquet(full)
+        changes = pending
+        if later:
+            stored = self.spark.read.schema(self._change_schema()).parquet(*later)
+            changes = stored if pending is None else stored.unionByName(pending)
+        if changes is None:
+            return rows
+        latest = last_per_key(changes, self.keys, ["_version", "_present"]).where("_present")
+        unchanged = rows.join(changes, self.keys, "left_anti")
+        return latest.select(*self.schema.names).unionByName(unchanged)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+
+def _version_after(folders: Sequence[str]) -> int:
+    return int(folders[-1].partition("-")[0]) + 1 if folders else 0

@@ -1,0 +1,47 @@
+"""What a streaming job remembers of earlier batches, filed by the day on which it happened."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.schemas import COUNT, DATE, extended
+from tallyhouse.sources.parquet import PartitionedTable
+
+
+class Journal:
+    """Rows in one folder per event day and batch.
+
+    A batch that is run again overwrites its own folders and reads only those of earlier batches,
+    so a stop at any point neither loses nor doubles a row.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time_column: str):
+        self._names = schema.names
+        self._time_column = time_column
+        stored = extended(schema, event_day=DATE, batch_id=COUNT)
+        self._table = PartitionedTable(spark, f"{folder}/journal", stored, "event_day")
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """File the rows of a batch. Rebalancing gives a quiet day one file and splits a busy one."""
+        filed = rows.withColumns(
+            {"event_day": F.to_date(self._time_column), "batch_id": F.lit(batch_id)}
+        )
+        self._table.overwrite_partitions(filed.hint("rebalance", "event_day"), ["batch_id"])
+
+    def on_days_of(self, times: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches filed on the days that occur in the single column of ``times``."""
+        if batch_id == 0:
+            return self._before(batch_id, [])
+        # One row per calendar day.
+        touched = {str(day) for (day,) in times.select(F.to_date(times[0])).distinct().collect()}
+        return self._before(batch_id, [day for day in self._table.partitions() if day in touched])
+
+    def since(self, first: date, batch_id: int) -> DataFrame:
+        """What earlier batches filed on the day ``first`` or later."""
+        return self._before(batch_id, [day for day in self._table.partitions() if day >= str(first)])
+
+    def _before(self, batch_id: int, days: list[str]) -> DataFrame:
+        rows = self._table.read_partitions(days)
+        return rows.where(F.col("batch_id") < batch_id).select(*self._names)
