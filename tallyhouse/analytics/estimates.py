@@ -78,7 +78,8 @@ def heavy_players(bets: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("bets"),
         )
     )
-    merged = partial.agg(
+    # Grouping on a constant yields no row for no input, where merging nothing would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("bets").alias("total_bets"),
     )

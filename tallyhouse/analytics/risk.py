@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, signed_log
+from tallyhouse.functions.money import or_zero, signed_log, total
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import stack
 from tallyhouse.schemas import WALLET
@@ -24,15 +24,17 @@ def negative_wallet_risk(
     rebuilt: DataFrame, carried: DataFrame, deltas: DataFrame, catalog: Catalog, day: date
 ) -> DataFrame:
     """The ``risk`` of each wallet that is not negative in ``carried``, the snapshot dated ``day``."""
-    examples = rebuilt.where("balance >= 0").selectExpr(
+    # A wallet that was opened for a new member has no past to learn from.
+    examples = rebuilt.where("balance >= 0 AND NOT seeded").selectExpr(
         *WALLET, "balance", "to_date(captured_at) AS as_of_date", "double(closing < 0) AS label"
     )
     current = carried.where("closing IS NULL OR closing >= 0").select(
         *WALLET, or_zero("closing").alias("balance"), F.lit(day).alias("as_of_date")
     )
-    wallets = materialize(_described(stack(examples, current), deltas, catalog))
-    risk = _learn_risk(wallets.where("label IS NOT NULL"))
-    return wallets.where("label IS NULL").select(*WALLET, risk.alias("risk"))
+    both = stack(examples, current).withColumn("is_example", F.isnotnull("label"))
+    wallets = _with_features(materialize(_with_recent_activity(both, deltas)), catalog)
+    risk = _learn_risk(wallets.where("is_example"))
+    return wallets.where("NOT is_example").select(*WALLET, risk.alias("risk"))
 
 
 def with_outcome(risks: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -42,22 +44,31 @@ def with_outcome(risks: DataFrame, snapshots: DataFrame) -> DataFrame:
     return risks.join(negative, WALLET, "left").select(*WALLET, went_negative, "risk")
 
 
-def _described(wallets: DataFrame, deltas: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add ``features``: the balance, and the recent activity of the wallet and of its member."""
+def _with_recent_activity(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Sum up the daily ``deltas`` of each wallet's last weeks."""
     age = F.datediff("as_of_date", "activity_date")
     recent = age.between(1, LOOKBACK_DAYS)
-    own = (
+    return (
         wallets.join(deltas, WALLET, "left")
         .groupBy(*wallets.columns)
         .agg(
             F.count_if(recent).alias("active_days"),
             or_zero(F.max(F.when(recent, 1 / age))).alias("recency"),
-            or_zero(F.sum(F.when(recent, F.abs("game_change")))).alias("swing"),
-            or_zero(F.sum(F.when(recent, F.abs("outflow")))).alias("taken_out"),
+            total(F.abs("game_change"), recent).alias("swing"),
         )
     )
-    cohort = F.isnull("label").alias("is_current")
-    members = own.groupBy("member_id", cohort).agg(F.sum("active_days").alias("member_days"))
+
+
+def _with_features(wallets: DataFrame, catalog: Catalog) -> DataFrame:
+    """Describe each wallet by its balance and by how busy it, its member and its product were."""
+    of_member, of_product = ["is_example", "member_id"], ["is_example", "product_id"]
+    members = wallets.groupBy(*of_member).agg(F.sum("active_days").alias("member_days"))
+    share_in_use = (F.count_if(F.col("active_days") > 0) + 1) / (F.count("*") + 1)
+    products = (
+        wallets.join(catalog.key_of_product, "product_id", "left_semi")
+        .groupBy(*of_product)
+        .agg(share_in_use.alias("popularity"))
+    )
     features = [
         signed_log("balance"),
         F.col("balance") > 0,
@@ -65,16 +76,16 @@ def _described(wallets: DataFrame, deltas: DataFrame, catalog: Catalog) -> DataF
         F.log1p("active_days"),
         F.col("recency"),
         signed_log("swing"),
-        signed_log("taken_out"),
         F.log1p("member_days"),
+        F.sqrt(or_zero("popularity")),
         F.isnotnull("audit_exempt"),
     ]
     vector = F.array(*(feature.cast("double") for feature in features))
     return (
-        own.select("*", cohort)
-        .join(members, ["member_id", "is_current"])
+        wallets.join(members, of_member)
+        .join(catalog.as_lookup(products), of_product, "left")
         .join(catalog.exempt_products, "product_id", "left")
-        .select(*WALLET, "label", vector.alias("features"))
+        .withColumn("features", vector)
     )
 
 

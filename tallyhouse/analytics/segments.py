@@ -15,9 +15,11 @@ MEASURES = [*CASH_KINDS, "house_win"]
 def member_segments(totals: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
     """Cluster members by their log-scaled totals with k-means and add each one's ``segment``."""
     members = materialize(totals.select("member_id", *MEASURES))
-    if members.isEmpty():
+    coordinates = F.array(*map(signed_log, MEASURES))
+    if not members.agg(F.min(coordinates) != F.max(coordinates)).first()[0]:
+        # There is nothing to tell apart, and k-means needs two different points.
         return members.withColumn("segment", F.lit(0))
-    points = members.withColumn("point", array_to_vector(F.array(*map(signed_log, MEASURES))))
+    points = members.withColumn("point", array_to_vector(coordinates))
     # On this scale a centre that moves by 0.01 changes an amount by 1%: settled for our purpose.
     k_means = KMeans(
         k=groups, seed=seed, maxIter=100, tol=0.01, featuresCol="point", predictionCol="segment"

@@ -97,7 +97,7 @@ def feed_vs_bets(feed: DataFrame, bets: DataFrame, catalog: Catalog, offset_hour
     Void bets are left out, since the platform is known not to record them.
     """
     version = ["bet_id", "player_name", "payout_time", "stake", "net_amount"]
-    sport_games = catalog.game_lookup(
+    sport_games = catalog.as_lookup(
         catalog.wallet_of_game.join(catalog.refunding_products, "product_id", "left_semi")
     )
     theirs = on_platform_terms(feed.where("is_settled AND net_amount != 0"), offset_hours)

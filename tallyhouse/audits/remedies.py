@@ -145,7 +145,7 @@ def _by_spelling(rebuild: Rebuild, lookup: DataFrame, name: str) -> DataFrame:
     """Lookup ``spelling, meant_product``: the wallet behind the tidied form of ``name``."""
     spellings = lookup.groupBy(tidied(name).alias("spelling"))
     wallets = spellings.agg(F.min("wallet_product_id").alias("meant_product"))
-    return rebuild.inputs.catalog.game_lookup(wallets)
+    return rebuild.inputs.catalog.as_lookup(wallets)
 
 
 def _is_spelt(name: str) -> Column:

@@ -69,14 +69,14 @@ class Catalog:
     @cached_property
     def wallet_of_game(self) -> DataFrame:
         """Lookup ``game_type, product_id``: the wallet that a game is played from."""
-        return self.game_lookup(
+        return self.as_lookup(
             self.game_map.selectExpr("game_type", "wallet_product_id AS product_id")
         )
 
     @cached_property
     def provider_of_game(self) -> DataFrame:
         """Lookup ``game_type, product_id``: the product that offers a game."""
-        return self.game_lookup(self.game_map.select("game_type", "product_id"))
+        return self.as_lookup(self.game_map.select("game_type", "product_id"))
 
     @cached_property
     def product_of_key(self) -> DataFrame:
@@ -114,8 +114,8 @@ class Catalog:
         """The ids of the live products that have a wallet of their own, as one sorted array."""
         return _sorted_ids(self._live.where("shares_with IS NULL"))
 
-    def game_lookup(self, rows: DataFrame) -> DataFrame:
-        """Prepare for joining a frame that has no more rows than the game map."""
+    def as_lookup(self, rows: DataFrame) -> DataFrame:
+        """Prepare for joining a frame that has a row or two per product or game type."""
         return self._lookup(rows, *CATALOG_TABLES)
 
     @cached_property

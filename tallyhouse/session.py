@@ -16,6 +16,9 @@ FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their stages; these two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
