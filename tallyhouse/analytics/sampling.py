@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.schemas import WALLET
+from tallyhouse.session import materialize
 
 STRATUM = ["product_id", "band"]
 # The leading bits of a ticket that name its bucket.
@@ -41,7 +43,7 @@ def audit_sample(balances: DataFrame, seed: int, one_in: int = 100) -> DataFrame
     )
     in_bucket = Window.partitionBy(*STRATUM, "bucket").orderBy("ticket", "member_id")
     return (
-        wallets.join(quotas, [*STRATUM, "bucket"])
+        wallets.join(broadcast_if_few(materialize(quotas)), [*STRATUM, "bucket"])
         .withColumn("place", F.row_number().over(in_bucket))
         .where("place <= quota")
         .select(*WALLET, "band", "closing", "stratum_size")

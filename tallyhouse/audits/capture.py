@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import micros_apart
 from tallyhouse.functions.money import as_total, or_zero, total
+from tallyhouse.operators.activity import with_member_id
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.grouping import stack
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.operators.ordered import Sequences, last_before, running_sum
 from tallyhouse.operators.wallets import latest_readings, products_held
 from tallyhouse.schemas import WALLET
@@ -32,7 +35,7 @@ def snapshot_conflicts(snapshot: DataFrame) -> DataFrame:
     END AS kind"""
     # Distinct counts are costly, so they are taken only for the few wallets that repeat.
     return (
-        snapshot.join(counts.where("row_count > 1"), WALLET)
+        join_hot_keys(snapshot, counts.where("row_count > 1"), WALLET)
         .groupBy(*WALLET, "row_count")
         .agg(
             F.count_distinct(F.struct(*snapshot.columns)).alias("distinct_rows"),
@@ -74,6 +77,34 @@ def shared_wallet_check(readings: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def shared_wallet_activity(
+    bets: DataFrame, transfers: DataFrame, members: DataFrame, catalog: Catalog
+) -> DataFrame:
+    """Per member and sharing product, what folding it into the shared wallet keeps and loses.
+
+    Its bets count for the shared wallet, but the transfers that name it count nowhere, so the
+    shared wallet's balance is off by ``dropped_change``.
+    """
+    keys = [*WALLET, "shares_with"]
+    games = catalog.as_lookup(catalog.provider_of_game.join(catalog.sharing_products, "product_id"))
+    played = (
+        bets.join(games, "game_type")
+        .groupBy("player_name", "product_id", "shares_with")
+        .agg(F.count("*").alias("bets"), total("net_amount").alias("net_amount"))
+    )
+    return (
+        stack(with_member_id(played, members), transfers.join(catalog.sharing_products, "product_id"))
+        .groupBy(*keys)
+        .agg(
+            or_zero(F.sum("bets")).alias("moved_bets"),
+            total("net_amount").alias("moved_change"),
+            F.count("entry_id").alias("dropped_transfers"),
+            total("wallet_change").alias("dropped_change"),
+        )
+        .withColumnRenamed("shares_with", "primary_product_id")
+    )
+
+
 def correction_audit(uncorrected: DataFrame, corrections: DataFrame) -> DataFrame:
     """The balance of a wallet's latest reading just before and just after each correction.
 
@@ -97,7 +128,7 @@ def correction_audit(uncorrected: DataFrame, corrections: DataFrame) -> DataFram
     def if_hit(balance: Column) -> Column:
         return as_total(F.when(F.isnotnull("readings"), balance))
 
-    return steps.join(hits, WALLET, "left").select(
+    return join_hot_keys(steps, hits, WALLET, "left").select(
         "correction_id",
         *WALLET,
         or_zero("readings").alias("readings_hit"),

@@ -7,6 +7,8 @@ from tallyhouse.functions.clock import shift_hours
 from tallyhouse.functions.money import total
 from tallyhouse.operators.activity import with_member_id
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
+from tallyhouse.session import materialize
 
 PAYOUT = ["player_name", "game_type", "payout_time"]
 WAGER = ["player_name", "game_type", "stake", "net_amount"]
@@ -31,26 +33,23 @@ def duplicate_payouts(bets: DataFrame, members: DataFrame) -> DataFrame:
 def duplicate_bet_clusters(bets: DataFrame) -> DataFrame:
     """Gather the ids linked, directly or in a chain, by the same wager placed or paid at one time.
 
-    Each id is linked only to the smallest id of its group, so the number of links stays linear
-    however many copies there are.
+    Nearly all bets stand alone, and a first pass over 8-byte fingerprints sets those aside cheaply.
+    The rest are compared exactly, and each id is linked only to the smallest id of its group, so
+    the number of links stays linear however many copies there are.
     """
     group = [*WAGER, "time_kind", "time"]
+    times = F.posexplode(F.array("bet_time", "payout_time")).alias("time_kind", "time")
     sightings = (
         bets.dropna(subset=WAGER)
-        .select(
-            "bet_id",
-            *WAGER,
-            F.posexplode(F.array("bet_time", "payout_time")).alias("time_kind", "time"),
-        )
+        .select("bet_id", *WAGER, times)
         .where("time IS NOT NULL")
+        .withColumn("fingerprint", F.xxhash64(*group))
     )
-    shared = (
-        sightings.groupBy(*group)
-        .agg(F.min("bet_id").alias("first_id"), F.max("bet_id").alias("last_id"))
-        .where("first_id < last_id")
-    )
-    links = sightings.join(shared, group).selectExpr("bet_id AS node", "first_id AS neighbour")
-    return connected_components(links).toDF("bet_id", "cluster_id", "cluster_size")
+    fingerprints = materialize(_with_several_ids(sightings, ["fingerprint"]).select("fingerprint"))
+    suspects = materialize(sightings.join(broadcast_if_few(fingerprints), "fingerprint", "left_semi"))
+    links = join_hot_keys(suspects, _with_several_ids(suspects, group), group)
+    clusters = connected_components(links.selectExpr("bet_id AS node", "first_id AS neighbour"))
+    return clusters.toDF("bet_id", "cluster_id", "cluster_size")
 
 
 def provider_statement(bets: DataFrame, members: DataFrame, offset_hours: int) -> DataFrame:
@@ -61,7 +60,7 @@ def provider_statement(bets: DataFrame, members: DataFrame, offset_hours: int) -
     account = ["player_name", "game_type"]
     bets = bets.dropna(subset=account)
     totals = bets.groupBy(*account).agg(total("net_amount").alias("net_total"))
-    return bets.join(with_member_id(totals, members), account).select(
+    return join_hot_keys(bets, with_member_id(totals, members), account).select(
         "bet_id",
         "member_id",
         *account,
@@ -71,3 +70,8 @@ def provider_statement(bets: DataFrame, members: DataFrame, offset_hours: int) -
         "net_amount",
         "net_total",
     )
+
+
+def _with_several_ids(bets: DataFrame, keys: list[str]) -> DataFrame:
+    ids = F.min("bet_id").alias("first_id"), F.max("bet_id").alias("last_id")
+    return bets.groupBy(*keys).agg(*ids).where("first_id < last_id")

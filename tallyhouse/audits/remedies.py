@@ -15,8 +15,6 @@ suffices.
     or the wallet was read as zero or less, as happens when a provider fails to answer.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +23,17 @@ from tallyhouse.audits.negatives import WORST_FIRST
 from tallyhouse.functions.labels import transfer_wallet_key
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.functions.text import tidied
-from tallyhouse.operators.activity import with_member_id, with_reading
+from tallyhouse.operators.activity import with_member_id, with_member_name, with_reading
 from tallyhouse.operators.balances import rebuilt_amounts
+from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.deltas import open_at_capture, stake_and_net
 from tallyhouse.operators.grouping import first_per_key, stack
+from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 from tallyhouse.operators.settlements import SETTLEMENT_ORDER
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
 
-UNEXPLAINED = "unexplained"
-
 
 def propose_corrections(rebuild: Rebuild) -> DataFrame:
     """One row per negative wallet and cause, with the amount to add to its starting balance.
@@ -44,20 +42,17 @@ def propose_corrections(rebuild: Rebuild) -> DataFrame:
     the one after all of them. A wallet that stays negative also gets a row with the cause
     ``unexplained`` and no amount.
     """
-    passes: dict[str, Callable[[Rebuild, DataFrame], DataFrame]] = {
-        "documented": _documented,
-        "inferred": _inferred,
-        "presumed": _presumed,
-    }
-    negative = _rebuilt(rebuild.terms()).where("closing < 0")
-    cases = materialize(negative.withColumn("rebuilt_closing", F.col("closing")))
+    passes = {"documented": _documented, "inferred": _inferred, "presumed": _presumed}
+    originals = {"reading": F.col("balance"), "rebuilt_closing": F.col("closing")}
+    cases = _rebuilt(rebuild.terms()).where("closing < 0").withColumns(originals)
     proposals = []
     for evidence, find in passes.items():
+        cases = materialize(cases)
         found = materialize(find(rebuild, cases.where("closing < 0")))
         proposals.append(found.withColumn("evidence", F.lit(evidence)))
         cases = _rebuilt(_topped_up(cases, found))
     left_over = cases.where("closing < 0").selectExpr(
-        *WALLET, f"'{UNEXPLAINED}' AS cause", "'none' AS evidence"
+        *WALLET, "'unexplained' AS cause", "'none' AS evidence"
     )
     return (
         stack(*proposals, left_over)
@@ -91,65 +86,75 @@ def _documented(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
         """stack(2, 'refund_not_carried', refund, 'capture_bet_counted_twice', -counted_twice)
             AS (cause, add_amount)""",
     )
-    errors = stack(arithmetic, _bet_errors(rebuild, cases), _transfer_errors(rebuild, cases))
+    readings = cases.select(*WALLET, "captured_at", "balance")
+    wallets = broadcast_if_few(materialize(with_member_name(readings, rebuild.inputs["members"])))
+    errors = stack(arithmetic, _bet_errors(rebuild, wallets), _transfer_errors(rebuild, wallets))
     # A wallet has one row per cause here.
     net = F.sum("add_amount").over(Window.partitionBy(*WALLET))
     return errors.where("add_amount != 0").withColumn("net", net).where("net > 0").drop("net")
 
 
-def _bet_errors(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
+def _bet_errors(rebuild: Rebuild, wallets: DataFrame) -> DataFrame:
+    """Match bets to ``wallets`` by tidied spelling, and compare with what the rebuild counted."""
     catalog = rebuild.inputs.catalog
-    members = rebuild.inputs["members"]
-    meant = members.selectExpr("member_name AS tidy_name", "member_id AS meant_member")
-    effect = F.when(F.expr("bet_time > captured_at"), F.col("net_amount")).when(
-        open_at_capture(), stake_and_net()
-    )
     bets = (
-        with_member_id(rebuild.period_bets(), members, "left")
+        _with_meant_product(rebuild.period_bets(), "game_type", catalog.game_map, catalog)
         .join(catalog.wallet_of_game, "game_type", "left")
-        .withColumn("counted", F.expr("member_id IS NOT NULL AND product_id IS NOT NULL"))
-    )
-    misspelt = (
-        bets.where("NOT counted")
-        .join(meant, tidied("player_name") == F.col("tidy_name"), "left")
-        .join(_by_spelling(rebuild, catalog.game_map, "game_type"), _is_spelt("game_type"))
-        .withColumn("member_id", F.coalesce("member_id", "meant_member"))
+        .withColumn("game_known", F.isnotnull("product_id"))
         .withColumn("product_id", F.coalesce("product_id", "meant_product"))
+        .withColumn("tidy_name", tidied("player_name"))
+    )
+    owners = wallets.select(
+        tidied("member_name").alias("tidy_name"),
+        "product_id",
+        F.col("member_id").alias("owner_id"),
+        "captured_at",
+    )
+    effect = F.when(F.expr("bet_time > captured_at"), F.col("net_amount"))
+    matched = join_hot_keys(bets, owners, ["tidy_name", "product_id"])
+    rows = (
+        with_member_id(matched, rebuild.inputs["members"], "left")
+        .where("member_id IS NULL OR member_id = owner_id")
+        .withColumns(
+            {
+                "counted": F.expr("game_known AND member_id IS NOT NULL"),
+                "member_id": F.col("owner_id"),
+                "effect": effect.when(open_at_capture(), stake_and_net()),
+            }
+        )
     )
-    rows = with_reading(stack(bets.where("counted"), misspelt), cases).withColumn("effect", effect)
     return _miscounted(rows, "bet_id", F.struct(*SETTLEMENT_ORDER), "repeated_bet", "misspelt_bet")
 
 
-def _transfer_errors(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
+def _transfer_errors(rebuild: Rebuild, wallets: DataFrame) -> DataFrame:
+    """The same for transfers. One that names a sharing product was meant for the shared wallet."""
     catalog = rebuild.inputs.catalog
+    log = rebuild.inputs.ledger(rebuild.first_day, rebuild.cutoff)
+    tidy = log.withColumn("label", tidied("entry_type")).withColumn(
+        "wallet_key", transfer_wallet_key(F.col("label"))
+    )
     transfers = (
-        rebuild.inputs.ledger(rebuild.first_day, rebuild.cutoff)
+        _with_meant_product(tidy, "wallet_key", catalog.live_products, catalog)
         .withColumn("wallet_key", transfer_wallet_key(F.col("entry_type")))
-        .withColumn("meant_key", transfer_wallet_key(tidied("entry_type")))
         .join(catalog.product_of_key, "wallet_key", "left")
-        .join(_by_spelling(rebuild, catalog.live_products, "wallet_key"), _is_spelt("meant_key"))
-        .withColumn("counted", F.expr("(product_id = wallet_product_id) IS TRUE"))
-        .withColumn("product_id", F.coalesce("wallet_product_id", "meant_product"))
-    )
-    rows = with_reading(transfers, cases).where("added_at >= captured_at")
-    return _miscounted(
-        rows.withColumn("effect", -F.col("amount")),
-        "entry_id",
-        F.col("loaded_at"),
-        "repeated_transfer",
-        "mislabelled_transfer",
+        .withColumns(
+            {
+                "counted": F.expr("(product_id = wallet_product_id) IS TRUE"),
+                "product_id": F.coalesce("wallet_product_id", "meant_product"),
+                "effect": -F.col("amount"),
+            }
+        )
     )
+    rows = with_reading(transfers, wallets).where("added_at >= captured_at")
+    causes = "repeated_transfer", "mislabelled_transfer"
+    return _miscounted(rows, "entry_id", F.col("loaded_at"), *causes)
 
 
-def _by_spelling(rebuild: Rebuild, lookup: DataFrame, name: str) -> DataFrame:
-    """Lookup ``spelling, meant_product``: the wallet behind the tidied form of ``name``."""
-    spellings = lookup.groupBy(tidied(name).alias("spelling"))
-    wallets = spellings.agg(F.min("wallet_product_id").alias("meant_product"))
-    return rebuild.inputs.catalog.as_lookup(wallets)
-
-
-def _is_spelt(name: str) -> Column:
-    return tidied(name) == F.col("spelling")
+def _with_meant_product(rows: DataFrame, name: str, known: DataFrame, catalog: Catalog) -> DataFrame:
+    """Keep the rows whose ``name`` is ``known`` but for case and padding, and add that wallet."""
+    spellings = known.groupBy(tidied(name).alias("spelling"))
+    meant = spellings.agg(F.min("wallet_product_id").alias("meant_product"))
+    return rows.withColumn("spelling", tidied(name)).join(catalog.as_lookup(meant), "spelling")
 
 
 def _miscounted(
@@ -168,10 +173,10 @@ def _miscounted(
 def _inferred(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
     """Credit money lost from a member's ledger to the worst wallet only, and up to its deficit."""
     worst = first_per_key(cases.select(*WORST_FIRST, "captured_at"), ["member_id"], WORST_FIRST)
-    log = rebuild.inputs.ledger(end=rebuild.cutoff).join(cases, "member_id", "left_semi")
+    holders = broadcast_if_few(cases.select("member_id"))
+    log = rebuild.inputs.ledger(end=rebuild.cutoff).join(holders, "member_id", "left_semi")
     lost = (
-        ledger_gaps(log)
-        .join(worst, "member_id")
+        join_hot_keys(ledger_gaps(log), worst, ["member_id"])
         .where("added_at >= captured_at")
         .groupBy(*WALLET, "closing")
         .agg((-total("missing_amount")).alias("lost"))
@@ -182,9 +187,10 @@ def _inferred(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
 
 
 def _presumed(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
+    """Write off the whole remaining deficit where the product or the reading is not trusted."""
     cause = """CASE
         WHEN audit_exempt THEN 'unrecorded_prize'
-        WHEN NOT seeded AND balance - (closing - rebuilt_closing) <= 0 THEN 'false_reading'
+        WHEN reading <= 0 AND NOT seeded THEN 'false_reading'
     END AS cause"""
     return (
         cases.join(rebuild.inputs.catalog.exempt_products, "product_id", "left")

@@ -1,4 +1,8 @@
-"""Replaying wallets event by event from their capture, to see where a balance went wrong."""
+"""Replaying wallets event by event, to see where a balance went wrong.
+
+The events come from a plan: those since the capture for a rebuild, or those since the previous
+snapshot for the daily job. Each carries its wallet's ``captured_at`` and starting ``balance``.
+"""
 
 from collections.abc import Sequence
 
@@ -11,13 +15,13 @@ from tallyhouse.schemas import WALLET
 
 
 def bet_effects(bets: DataFrame) -> DataFrame:
-    """The attributed bets paid since the capture, with their ``effect`` on the wallet.
+    """The bets with their ``effect`` on the wallet.
 
     A bet placed by the time of the capture also returns its stake, which the reading lacks.
     """
     stake = F.when(F.expr("bet_time <= captured_at"), F.col("stake"))
     effect = as_total(or_zero("net_amount") + or_zero(stake))
-    return bets.where("payout_time >= captured_at").withColumn("effect", effect)
+    return bets.withColumn("effect", effect)
 
 
 def transfer_effects(transfers: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def transfer_effects(transfers: DataFrame) -> DataFrame:
 
 
 def bet_trail(bets: DataFrame) -> DataFrame:
-    """Each wallet's bets since its capture in payout order, with their running effect."""
+    """Each wallet's bets in payout order, with their running effect."""
     steps = bet_effects(bets).select(*WALLET, "bet_id", "payout_time", "effect")
     return _replay(steps, ["payout_time", "bet_id", "effect"])
 

@@ -1,18 +1,20 @@
 """The platform's tables, read with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from datetime import date
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import on_days, within
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
-from tallyhouse.session import split_skewed_joins
 from tallyhouse.settings import Settings
 from tallyhouse.sources.files import Location, literal_glob
 from tallyhouse.sources.ledger_archive import entries_between
@@ -34,13 +36,13 @@ class Inputs:
         settings: Settings | None = None,
         frames: Mapping[str, DataFrame] | None = None,
     ):
-        split_skewed_joins(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.settings = settings or Settings()
         self._given = dict(frames or {})
-        self._opened = dict(self._given)
-        self._checked: set[str] = set()
+        self._filters: tuple[tuple[str, Column], ...] = ()
+        self._files: dict[str, DataFrame] = {}
+        self._file_schemas: dict[str, StructType] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         rows, declared = self._open(name), INPUTS[name].names
@@ -70,16 +72,17 @@ class Inputs:
 
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """The same inputs with some tables taken from ``frames``."""
-        return Inputs(self.spark, self.folder, self.settings, {**self._given, **frames})
+        changed = Inputs(self.spark, self.folder, self.settings, {**self._given, **frames})
+        changed._filters = self._filters
+        return changed
 
     def as_known_at(self, moment: date) -> "Inputs":
-        """The ledger and the summary as a job that started at ``moment`` saw them."""
-        late_tables = ("account_log", "daily_summary")
-        self.check(*late_tables)
-        loaded = within("loaded_at", end=moment)
-        earlier = self.replacing(**{name: self._open(name).where(loaded) for name in late_tables})
-        earlier._checked = self._checked
-        return earlier
+        """The inputs as a job that started at ``moment`` saw them."""
+        return self._narrowed("loaded_at", within("loaded_at", end=moment))
+
+    def for_members(self, member_ids: Iterable[int]) -> "Inputs":
+        """The inputs of some members only. Bets narrow down when they are joined to the members."""
+        return self._narrowed("member_id", F.col("member_id").isin(list(member_ids)))
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """Follow a table as a stream of its files; ``options`` go to Spark's file source."""
@@ -90,21 +93,30 @@ class Inputs:
 
     def check(self, *names: str) -> None:
         """Stop unless each named table exists and has its declared columns and types."""
-        pending = sorted(set(names) - self._checked)
+        unknown = sorted(set(names) - self._given.keys() - self._file_schemas.keys())
         with ThreadPoolExecutor() as pool:
-            list(pool.map(inheritable_thread_target(self.spark)(self._check), pending))
-
-    def _check(self, name: str) -> None:
-        if name in self._given:
-            found = self._given[name].schema
-        elif Location(self.spark, self.path(name)).exists():
-            found = self.spark.read.parquet(self.path(name)).schema
-        else:
+            found = pool.map(inheritable_thread_target(self.spark)(self._stored_schema), unknown)
+            self._file_schemas.update(zip(unknown, found))
+        for name in names:
+            schema = self._given[name].schema if name in self._given else self._file_schemas[name]
+            require_schema(name, schema, INPUTS[name])
+
+    def _stored_schema(self, name: str) -> StructType:
+        if not Location(self.spark, self.path(name)).exists():
             raise MissingInputError(f"there is no table {name} in {self.folder}")
-        require_schema(name, found, INPUTS[name])
-        self._checked.add(name)
+        return self.spark.read.parquet(self.path(name)).schema
+
+    def _narrowed(self, column: str, condition: Column) -> "Inputs":
+        """The same inputs with ``condition`` applied to every table that has ``column``."""
+        narrowed = copy(self)
+        narrowed._filters += ((column, condition),)
+        return narrowed
 
     def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
-        return self._opened[name]
+        if name not in self._given and name not in self._files:
+            self._files[name] = self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
+        rows = self._given[name] if name in self._given else self._files[name]
+        for column, condition in self._filters:
+            if column in INPUTS[name].names:
+                rows = rows.where(condition)
+        return rows

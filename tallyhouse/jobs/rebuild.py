@@ -20,7 +20,9 @@ def run_rebuild(
     store: Store,
     cutoff: date,
     readings: DataFrame | None = None,
+    *,
     strict: bool = False,
+    fill_missing: bool = False,
     count_once: bool = False,
     carry_refunds: bool = False,
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def run_rebuild(
         readings: A stored extract to start from. Without it the raw capture is read.
         strict: Stop if a bet of the period has a game type that leads to no wallet. Such bets are
             listed in the table ``unmapped_bets`` either way.
+        fill_missing: Track an empty wallet wherever the capture skipped one of a member's products.
         count_once: Count a bet placed exactly at the capture once instead of twice.
         carry_refunds: Let the refunds of void bets reach the closing balance.
     """
@@ -42,5 +45,7 @@ def run_rebuild(
             raise UnmappedGameError(
                 f"{listed.count()} bets have no wallet; see {store.unmapped_bets.path}"
             )
-        snapshot = rebuild.pinned().snapshot(count_once, carry_refunds)
-        return store.snapshots.replace(snapshot, [cutoff])
+        rebuild = rebuild.pinned()
+        if fill_missing:
+            rebuild = rebuild.with_missing_wallets()
+        return store.snapshots.replace(rebuild.snapshot(count_once, carry_refunds), [cutoff])

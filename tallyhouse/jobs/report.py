@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import closing_balances
 from tallyhouse.jobs.status import stage

@@ -13,6 +13,7 @@ from tallyhouse.functions.clock import instant, shift_hours
 from tallyhouse.functions.labels import transfer_direction, transfer_wallet_key
 from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
 BET_FACTS = ["game_type", "bet_time", "payout_time", "stake", "net_amount"]
@@ -31,7 +32,7 @@ def with_member_name(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def with_reading(events: DataFrame, wallets: DataFrame) -> DataFrame:
     """Keep the events of tracked wallets, adding the wallet's ``captured_at`` and ``balance``."""
-    return events.join(wallets.select(*WALLET, "captured_at", "balance"), WALLET)
+    return join_hot_keys(events, wallets.select(*WALLET, "captured_at", "balance"), WALLET)
 
 
 def wallet_bets(bets: DataFrame, members: DataFrame, catalog: Catalog) -> DataFrame:

@@ -72,13 +72,21 @@ def rebuild_by_days(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def opened_wallets(
+    previous: DataFrame, members: DataFrame, catalog: Catalog, first: date, last: date
+) -> DataFrame:
+    """The empty wallets of new members, which appear in the snapshot after their registration."""
+    joiners = new_members(members, previous, first - DAY, last)
+    opened = zero_wallets(joiners.withColumn("captured_at", F.col("reg_date").cast(TIME)), catalog)
+    return opened.withColumn("first_date", F.date_add(F.to_date("captured_at"), 1))
+
+
 def tracked_wallets(
     previous: DataFrame, members: DataFrame, catalog: Catalog, first: date, last: date
 ) -> DataFrame:
     """The wallets of the snapshots ``first`` to ``last``, given the snapshot before them.
 
     ``first_date`` is the first snapshot that holds a wallet, and ``balance`` what it opens with.
-    A new member's wallets appear in the snapshot after the day of registration.
     """
     carried = previous.select(
         *WALLET,
@@ -86,10 +94,7 @@ def tracked_wallets(
         as_total(or_zero("closing")).alias("balance"),
         F.lit(first).alias("first_date"),
     )
-    joiners = new_members(members, previous, first - DAY, last)
-    opened = zero_wallets(joiners.withColumn("captured_at", F.col("reg_date").cast(TIME)), catalog)
-    opened = opened.withColumn("first_date", F.date_add(F.to_date("captured_at"), 1))
-    return carried.unionByName(opened)
+    return carried.unionByName(opened_wallets(previous, members, catalog, first, last))
 
 
 def roll_forward(wallets: DataFrame, deltas: DataFrame, catalog: Catalog, day: date) -> DataFrame:

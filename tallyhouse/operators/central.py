@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, MICROSECOND, instant, whole_steps
+from tallyhouse.operators.joins import join_hot_keys
+
+_OFFER = "IF(micros < 0, new_balance, old_balance)"
 
 
 def central_balance_at(log: DataFrame, moment: date) -> DataFrame:
     """Each member's ``central_opening`` at ``moment``, and how far away its evidence lies."""
-    offer = F.expr("IF(micros < 0, new_balance, old_balance)")
-    nearest = F.min(_candidate(F.abs("micros"), offer)).alias("nearest")
+    nearest = F.min(_candidate(F.abs("micros"), F.expr(_OFFER))).alias("nearest")
     return (
         _timed_from(log, moment)
         .groupBy("member_id")
@@ -27,6 +29,22 @@ def central_balance_at(log: DataFrame, moment: date) -> DataFrame:
     )
 
 
+def nearest_entries(log: DataFrame, moment: date) -> DataFrame:
+    """The evidence behind ``central_balance_at``: all equally near entries, and which one was used."""
+    return (
+        join_hot_keys(_timed_from(log, moment), central_balance_at(log, moment), ["member_id"])
+        .where("abs(micros) = distance_micros")
+        .selectExpr(
+            "entry_id",
+            "member_id",
+            "added_at",
+            f"{_OFFER} AS offered_balance",
+            f"{_OFFER} <=> central_opening AS was_used",
+        )
+        .distinct()
+    )
+
+
 def central_balance_daily(log: DataFrame, first: date, last: date) -> DataFrame:
     """Each member's ``central_opening`` at every midnight from ``first`` to ``last``.
 

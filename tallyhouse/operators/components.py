@@ -8,6 +8,7 @@ and a node with many neighbours is only ever reduced by an aggregate or joined,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.session import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaves = links.withColumnRenamed("neighbour", "component")
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     roots = sizes.select(F.col("component").alias("node"), "component", "size")
-    return roots.unionByName(leaves.join(sizes, "component"))
+    return roots.unionByName(join_hot_keys(leaves, sizes, ["component"]))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -48,14 +49,12 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reattach each node's larger neighbours to the lowest node next to it."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "neighbour")
-    hopped = links.join(lowest, "neighbour", "left")
+    hopped = join_hot_keys(links, lowest, ["neighbour"], "left")
     return hopped.select("node", F.coalesce("lowest", "neighbour").alias("neighbour"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the lowest of them."""
-    mover = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(
-        F.col("neighbour")
-    )
-    joined = links.join(_lowest_neighbours(links), "node")
+    mover = F.expr("IF(neighbour = lowest, node, neighbour)")
+    joined = join_hot_keys(links, _lowest_neighbours(links), ["node"])
     return joined.select(mover.alias("node"), F.col("lowest").alias("neighbour")).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.activity import with_member_id
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
 
@@ -62,9 +63,9 @@ def void_bet_refunds(
     settled bet makes up for it. ``voided`` must already be on the platform's terms.
     """
     refunding = wallets.join(catalog.refunding_products, "product_id", "left_semi")
+    captures = refunding.select(*WALLET, "captured_at")
     return (
-        with_member_id(voided, members)
-        .join(refunding.select(*WALLET, "captured_at"), "member_id")
+        join_hot_keys(with_member_id(voided, members), captures, ["member_id"])
         .where("bet_time <= captured_at AND captured_at < payout_time")
         .groupBy(*WALLET)
         .agg(F.count("*").alias("bet_count"), total("stake").alias("refund"))

@@ -112,6 +112,19 @@ def gap_report(
     return named.select(*GAP_REPORT.names)
 
 
+def report_revisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The members who ``entered``, ``left`` or ``changed`` between two versions of one report."""
+    keys = ["report_date", "member_id"]
+    before = earlier.subtract(later).selectExpr(*keys, "gap AS earlier_gap")
+    after = later.subtract(earlier).selectExpr(*keys, "gap AS later_gap")
+    revision = """CASE
+        WHEN earlier_gap IS NULL THEN 'entered'
+        WHEN later_gap IS NULL THEN 'left'
+        ELSE 'changed'
+    END AS revision"""
+    return before.join(after, keys, "full").selectExpr(*keys, revision, "earlier_gap", "later_gap")
+
+
 def gap_leaders(totals: DataFrame, size: int) -> DataFrame:
     """The ``size`` members with the smallest gap on each ``report_date``, with their rank."""
     return top_per_group(totals, ["report_date"], ["gap", "member_id"], size, "gap_rank")

@@ -23,8 +23,12 @@ def latest_settlements(bets: DataFrame) -> DataFrame:
 
 
 def newer_settlements(load: DataFrame, current: DataFrame) -> DataFrame:
-    """The bets of ``load`` that are new to ``current`` or supersede the version held there."""
+    """The bets of ``load`` that are new to ``current`` or supersede the version held there.
+
+    Ids tend to rise with time, so the load's smallest id lets the scan skip most of ``current``.
+    """
     version = F.struct(*SETTLEMENT_ORDER)
-    held = current.select("bet_id", version.alias("held"))
+    in_reach = F.col("bet_id") >= load.agg(F.min("bet_id")).scalar()
+    held = current.where(in_reach).select("bet_id", version.alias("held"))
     compared = latest_settlements(load).join(held, "bet_id", "left")
     return compared.where(F.isnull("held") | (version > F.col("held"))).drop("held")

@@ -9,6 +9,7 @@ from tallyhouse.functions.clock import instant, on_days
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import first_per_key, last_per_key
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
 
@@ -33,13 +34,13 @@ def apply_corrections(wallets: DataFrame, corrections: DataFrame) -> DataFrame:
     resets = corrections.where("set_to IS NOT NULL").groupBy(*WALLET)
     last_resets = resets.agg(F.max("correction_id").alias("reset_id"))
     folded = (
-        corrections.join(last_resets, WALLET, "left")
+        join_hot_keys(corrections, last_resets, WALLET, "left")
         .where("reset_id IS NULL OR correction_id >= reset_id")
         .groupBy(*WALLET)
         .agg(F.max("set_to").alias("set_to"), total("add_amount").alias("added"))
     )
     corrected = as_total(F.coalesce("set_to", "balance") + or_zero("added"))
-    patched = wallets.join(folded, WALLET, "left").withColumn("balance", corrected)
+    patched = join_hot_keys(wallets, folded, WALLET, "left").withColumn("balance", corrected)
     return patched.select(*wallets.columns)
 
 

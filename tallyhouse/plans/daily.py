@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
-from tallyhouse.operators.activity import classify_transfers
+from tallyhouse.operators.activity import classify_transfers, wallet_bets
 from tallyhouse.operators.balances import roll_forward, roll_forward_range, tracked_wallets
 from tallyhouse.operators.deltas import daily_movements, daily_wallet_deltas
+from tallyhouse.operators.joins import join_hot_keys
+from tallyhouse.schemas import WALLET
 
 
 def wallet_movements(inputs: Inputs, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -53,3 +55,18 @@ class DailyRun:
         """One row per snapshot date and tracked wallet."""
         step = roll_forward if self.first == self.last else roll_forward_range
         return step(self.wallets(), self.deltas(), self.inputs.catalog, self.last)
+
+    def bets(self) -> DataFrame:
+        """The single bets behind the summary of these days, as far as they reach a wallet."""
+        inputs = self.inputs
+        paid = inputs.bets_paid(self.first - DAY, self.last)
+        return self._tracked(wallet_bets(paid, inputs["members"], inputs.catalog), "payout_time")
+
+    def transfers(self) -> DataFrame:
+        """The transfers of these days that reach a wallet."""
+        log = self.inputs.ledger(self.first - DAY, self.last)
+        return self._tracked(classify_transfers(log, self.inputs.catalog), "added_at")
+
+    def _tracked(self, events: DataFrame, time: str) -> DataFrame:
+        attached = join_hot_keys(events, self.wallets(), WALLET)
+        return attached.where(f"first_date <= date_add(to_date({time}), 1)")

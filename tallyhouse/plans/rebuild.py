@@ -16,7 +16,12 @@ from tallyhouse.operators.balances import (
     rebuild_by_days,
     rebuilt_amounts,
 )
-from tallyhouse.operators.wallets import apply_corrections, starting_wallets, unique_readings
+from tallyhouse.operators.wallets import (
+    apply_corrections,
+    fill_missing_wallets,
+    starting_wallets,
+    unique_readings,
+)
 from tallyhouse.plans.daily import wallet_movements
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
@@ -60,6 +65,17 @@ class Rebuild:
         """The same rebuild with its wallets computed once, for steps that join them repeatedly."""
         return replace(self, wallets=materialize(self.wallets))
 
+    def with_missing_wallets(self) -> "Rebuild":
+        """The same rebuild, assuming an empty wallet wherever the capture skipped a product."""
+        catalog = self.inputs.catalog
+        added = (
+            fill_missing_wallets(self.wallets, catalog)
+            .where("was_added")
+            .withColumnRenamed("was_added", "seeded")
+            .join(catalog.key_of_product, "product_id", "left")
+        )
+        return replace(self, wallets=self.wallets.unionByName(added))
+
     def period_bets(self) -> DataFrame:
         """All bets paid in the period."""
         return self.inputs.bets_paid(self.inputs.settings.rebuild_start, self.cutoff)
@@ -68,6 +84,10 @@ class Rebuild:
         """The bets paid in the period that reach a wallet."""
         return self._attributed(self.period_bets())
 
+    def bets_since_capture(self) -> DataFrame:
+        """Those of them whose payout the wallet's reading does not yet contain."""
+        return self.bets().where("payout_time >= captured_at")
+
     def bets_after_cutoff(self) -> DataFrame:
         """The bets that reach a wallet but were paid too late for this rebuild."""
         return self._attributed(self.inputs.bets_paid(self.cutoff))

@@ -17,7 +17,7 @@ from tallyhouse.audits import (
 from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.upkeep import run_quarantine, run_validation
-from tallyhouse.operators.activity import wallet_bets
+from tallyhouse.operators.activity import classify_transfers, wallet_bets
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.revenue import cash_entries
 from tallyhouse.plans.rebuild import Rebuild, corrected_readings, uncorrected_readings
@@ -71,6 +71,15 @@ def shared_wallet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.shared_wallet_check(corrected_readings(inputs), inputs.catalog)
 
 
+def shared_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bets that each sharing product adds to the shared wallet, and the transfers it loses."""
+    inputs = Inputs(spark, data_dir)
+    transfers = classify_transfers(inputs["account_log"], inputs.catalog)
+    return capture.shared_wallet_activity(
+        inputs["bets"], transfers, inputs["members"], inputs.catalog
+    )
+
+
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each manual correction did to its wallet's reading, if it hit one."""
     inputs = Inputs(spark, data_dir)
@@ -130,7 +139,7 @@ def duplicate_bet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bet_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's bets since its capture, with their running effect."""
-    return replay.bet_trail(standard_rebuild(spark, data_dir).bets())
+    return replay.bet_trail(standard_rebuild(spark, data_dir).bets_since_capture())
 
 
 def transfer_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +150,13 @@ def transfer_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's bets and transfers since its capture, with the balance after each."""
     rebuild = standard_rebuild(spark, data_dir).pinned()
-    return replay.wallet_timeline(rebuild.bets(), rebuild.transfers())
+    return replay.wallet_timeline(rebuild.bets_since_capture(), rebuild.transfers())
+
+
+def daily_wallet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet's single bets and transfers of the report day, replayed from its opening."""
+    run = first_day(spark, data_dir)
+    return replay.wallet_timeline(run.bets(), run.transfers())
 
 
 def first_overdraft(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyhouse.queries.period import (
     first_week,
     standard_rebuild,
 )
+from tallyhouse.schemas import WALLET
 from tallyhouse.store import Store
 
 
@@ -42,6 +43,12 @@ def rebuild_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_rebuild(Inputs(spark, data_dir), Store.scratch(spark), REBUILD_CUTOFF)
 
 
+def rebuild_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rebuilt wallet with each term that went into its balance."""
+    terms = ["straddle_change", "later_change", "counted_twice", "inflow", "outflow", "refund"]
+    return standard_rebuild(spark, data_dir).pinned().terms().select(*WALLET, "balance", *terms)
+
+
 def rebuild_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuild with refunds carried forward and no bet counted twice, and what that changes."""
     return standard_rebuild(spark, data_dir).pinned().corrected()

@@ -16,6 +16,7 @@ from tallyhouse.queries.period import (
     REPORT_DATE,
     first_day,
 )
+from tallyhouse.session import materialize
 from tallyhouse.store import Store
 
 
@@ -29,12 +30,24 @@ def house_win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.house_win_loss(Inputs(spark, data_dir).summary())
 
 
+def positive_wallet_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that each member held in product wallets at the start of the report day."""
+    carried = Inputs(spark, data_dir)["carried_balances"]
+    return revenue.positive_wallet_total(carried.withColumnRenamed("closing", "opening"))
+
+
 def central_balance_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's central balance at the start of the report day."""
     inputs = Inputs(spark, data_dir)
     return central.central_balance_at(inputs.ledger(inputs.settings.ledger_start), REPORT_DATE)
 
 
+def nearest_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger entries from which those central balances were read, ties included."""
+    inputs = Inputs(spark, data_dir)
+    return central.nearest_entries(inputs.ledger(inputs.settings.ledger_start), REPORT_DATE)
+
+
 def central_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's central balance at every midnight of the month so far."""
     inputs = Inputs(spark, data_dir)
@@ -57,6 +70,13 @@ def gap_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.report_history.read()
 
 
+def gap_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rows that arrived after the morning run change that run's report."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    morning = materialize(run_report(inputs.as_known_at(FIRST_DAILY_RUN), store, REPORT_DATE))
+    return revenue.report_revisions(morning, run_report(inputs, store, REPORT_DATE))
+
+
 def reconcile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run extract, rebuild, daily step and report in a row, and return the report."""
     return run_reconciliation(Inputs(spark, data_dir), Store.scratch(spark), REBUILD_CUTOFF)

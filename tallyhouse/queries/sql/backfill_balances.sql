@@ -1,14 +1,10 @@
 -- Every tracked wallet on every date of the week, with the running sum of its daily changes.
--- uses: daily_wallet_deltas, own_wallet_products
+-- uses: daily_wallet_deltas, seed_new_members
 WITH wallets AS (
     SELECT member_id, product_id, captured_at, coalesce(closing, 0) AS carried, DATE '2020-03-10' AS since
     FROM carried_balances
     UNION ALL
-    SELECT member_id, unnest((SELECT list(product_id) FROM own_wallet_products)),
-           reg_date::TIMESTAMP, 0, reg_date + 1
-    FROM members
-    WHERE reg_date BETWEEN DATE '2020-03-09' AND DATE '2020-03-15'
-      AND member_id NOT IN (SELECT member_id FROM carried_balances)
+    SELECT * FROM seed_new_members
 ), wallet_days AS (
     SELECT *, unnest(generate_series(since, DATE '2020-03-16', INTERVAL 1 DAY))::DATE - 1 AS activity_date
     FROM wallets

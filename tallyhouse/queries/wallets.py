@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.extract import run_extract
-from tallyhouse.operators import activity, wallets
-from tallyhouse.queries.period import standard_rebuild
+from tallyhouse.operators import activity, balances, wallets
+from tallyhouse.queries.period import first_week, standard_rebuild
 from tallyhouse.store import Store
 
 
@@ -31,6 +31,13 @@ def starting_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_rebuild(spark, data_dir).wallets
 
 
+def seed_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets that the daily job opens for new members during the week, and when."""
+    run = first_week(spark, data_dir)
+    members, catalog = run.inputs["members"], run.inputs.catalog
+    return balances.opened_wallets(run.previous, members, catalog, run.first, run.last)
+
+
 def fill_missing_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting wallets, completed by an empty one wherever the capture skipped a product."""
     rebuild = standard_rebuild(spark, data_dir).pinned()

@@ -1,6 +1,7 @@
 """Facts about one deployment that stay the same from run to run."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, fields
 from datetime import date, datetime
 
 
@@ -27,3 +28,14 @@ class Settings:
     feed_offset_hours: int = 8
     daily_run_hour: int = 6
     report_size: int = 100
+
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        """Read the settings that differ from the defaults; dates and times are in ISO format."""
+        kinds = {field.name: field.type for field in fields(cls)}
+        given = json.loads(text)
+        unknown = sorted(given.keys() - kinds.keys())
+        if unknown:
+            raise ValueError(f"unknown settings: {', '.join(unknown)}")
+        readers = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int}
+        return cls(**{name: readers[kinds[name]](value) for name, value in given.items()})

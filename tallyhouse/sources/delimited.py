@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.schemas import TEXT
+from tallyhouse.sources.files import Location
 
 DIALECT = {
     "header": True,
@@ -19,6 +20,7 @@ MALFORMED = "_malformed"
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write ``rows`` as files with a header. The default size still opens in a spreadsheet."""
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.options(
         **DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

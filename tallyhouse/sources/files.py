@@ -2,7 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import ReconciliationError
+
 MARKER = "_SUCCESS"
+# How the names of Spark's data files, markers and working folders begin.
+SPARK_OUTPUT = ("part-", "_", ".")
 GLOB_CHARACTERS = "\\*?[]{},"
 
 
@@ -33,6 +37,12 @@ class Location:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def require_replaceable(self) -> None:
+        """Stop unless the path is free or holds only what an earlier Spark write left there."""
+        foreign = [name for name in self.names() if not name.startswith(SPARK_OUTPUT)]
+        if foreign:
+            raise ReconciliationError(f"will not replace {self._path}, which holds {foreign[0]}")
+
     def completed_at(self) -> int | None:
         """When the folder was marked complete, in epoch milliseconds; ``None`` if it was not."""
         marker = self._make_path(self._path, MARKER)

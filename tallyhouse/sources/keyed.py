@@ -21,8 +21,10 @@ class KeyedTable:
     Every update writes a new folder, which counts only once it is complete. An update that is
     stopped therefore leaves the table as it was, and readers are never disturbed. After
     ``max_changes`` sets of changes the next update writes a full copy instead, which keeps reads
-    short; folders older than the newest full copy are no longer read and may be expired. Files are
-    sorted on ``sort_by``, so that a filter on those columns can skip most of their pages.
+    short; folders older than the newest full copy are no longer read and may be expired.
+
+    ``rising_key`` names a key column that tends to grow with time. Files are sorted on it, and the
+    rows below its smallest changed value, usually nearly all, are read without any shuffle.
     """
 
     def __init__(
@@ -31,14 +33,14 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        sort_by: Sequence[str] = (),
+        rising_key: str | None = None,
         max_changes: int = 24,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.sort_by = sort_by
+        self.rising_key = rising_key
         self.max_changes = max_changes
 
     def next_version(self) -> int:
@@ -69,8 +71,8 @@ class KeyedTable:
             self._write(version, CHANGES, changes)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+        if self.rising_key:
+            rows = rows.sortWithinPartitions(self.rising_key)
         Table(self.spark, self._folder(f"{version:012}-{kind}")).replace(rows)
 
     def _change_schema(self) -> StructType:
@@ -99,8 +101,14 @@ class KeyedTable:
         if changes is None:
             return rows
         latest = last_per_key(changes, self.keys, ["_version", "_present"]).where("_present")
-        unchanged = rows.join(changes, self.keys, "left_anti")
-        return latest.select(*self.schema.names).unionByName(unchanged)
+        return latest.select(*self.schema.names).unionByName(self._unchanged(rows, changes))
+
+    def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.rising_key is None:
+            return rows.join(changes, self.keys, "left_anti")
+        key, lowest = F.col(self.rising_key), changes.agg(F.min(self.rising_key)).scalar()
+        recent = rows.where(key >= lowest).join(changes, self.keys, "left_anti")
+        return recent.unionByName(rows.where((key < lowest) | lowest.isNull()))
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -55,11 +55,13 @@ class Table:
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
         """Store ``rows`` in place of any earlier contents and return them as stored."""
+        location = Location(self.spark, self.path)
+        location.require_replaceable()
         writer = rows.write.mode("overwrite")
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self.path)
-        Location(self.spark, self.path).mark_complete()
+        location.mark_complete()
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
 

@@ -28,7 +28,9 @@ class Store:
             spark, self.path("gap_report_history"), schemas.GAP_REPORT, "report_date"
         )
         self.ledger = LedgerArchive(spark, self.path("monthly_ledger"))
-        self.current_bets = KeyedTable(spark, self.path("current_bets"), schemas.BETS, ["bet_id"])
+        self.current_bets = KeyedTable(
+            spark, self.path("current_bets"), schemas.BETS, ["bet_id"], rising_key="bet_id"
+        )
         self.balance_history = KeyedTable(
             spark,
             self.path("balance_history"),

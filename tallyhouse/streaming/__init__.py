@@ -4,3 +4,29 @@ Rows arrive up to days late and none may be dropped, so no job uses a watermark.
 bounded by the number of members or hours lives in Spark's state store. State that grows with every
 event lives in Parquet, by event day, and a batch opens only the days that it touches.
 """
+
+from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
+from tallyhouse.streaming.ledger import (
+    CashFlowWindows,
+    CentralBalances,
+    LedgerGapAlerts,
+    LedgerIngest,
+)
+from tallyhouse.streaming.revenue import GapLeaders, HourlyRevenue
+from tallyhouse.streaming.wallets import PlaySessions, WalletBalances
+
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        LedgerIngest,
+        CentralBalances,
+        CashFlowWindows,
+        LedgerGapAlerts,
+        GapLeaders,
+        HourlyRevenue,
+        WalletBalances,
+        PlaySessions,
+        DuplicatePayoutAlerts,
+        UnplayedTransferAlerts,
+    )
+}

@@ -32,6 +32,7 @@ class DuplicatePayoutAlerts(KeyedStreamJob):
         net_total=TOTAL,
     )
     keys = PAYOUT
+    rising_key = "payout_time"
 
     def events(self) -> DataFrame:
         bets = self.source("bets").dropna(subset=PAYOUT)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, catching up, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import ClassVar
@@ -16,7 +16,9 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.store import Store
 
 # A long backlog is worked off in batches of this size, so that a failure loses little work.
-DEFAULT_SOURCE_OPTIONS = {"maxBytesPerTrigger": 256 << 30}
+BATCH_BYTES = 256 << 30
+# By default Spark skips a file that is stamped over a week before the newest one it has seen.
+OLDEST_FILE = "36500d"
 
 
 class StreamJob(ABC):
@@ -29,14 +31,12 @@ class StreamJob(ABC):
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(
-        self, inputs: Inputs, store: Store, source_options: Mapping[str, object] | None = None
-    ):
+    def __init__(self, inputs: Inputs, store: Store, batch_bytes: int = BATCH_BYTES):
         self.spark = inputs.spark
         self.inputs = inputs
         self.store = store
         self.folder = store.path(self.name)
-        self._source_options = source_options or DEFAULT_SOURCE_OPTIONS
+        self._source_options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": OLDEST_FILE}
 
     @abstractmethod
     def events(self) -> DataFrame:
@@ -77,12 +77,13 @@ class KeyedStreamJob(StreamJob):
 
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
-    sort_by: ClassVar[Sequence[str]] = ()
+    rising_key: ClassVar[str | None] = None
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored result."""
-        return KeyedTable(self.spark, f"{self.folder}/result", self.schema, self.keys, self.sort_by)
+        path = f"{self.folder}/result"
+        return KeyedTable(self.spark, path, self.schema, self.keys, self.rising_key)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the table once, as the last step. By default the batch holds the changed rows."""

@@ -53,7 +53,7 @@ class LedgerIngest(StreamJob):
     @staticmethod
     def _land(entries: DataFrame, known: DataFrame, table: LedgerArchive) -> None:
         fresh = entries.dropDuplicates(["entry_id"]).join(known, "entry_id", "left_anti")
-        table.append(with_month(fresh).hint("rebalance", MONTH))
+        table.append(with_month(fresh).sortWithinPartitions(MONTH, "added_at"))
 
 
 class CentralBalances(KeyedStreamJob):

@@ -88,7 +88,7 @@ class PlaySessions(KeyedStreamJob):
         net_total=TOTAL,
     )
     keys = (*WALLET, "first_bet_time")
-    sort_by = ("last_bet_time",)
+    rising_key = "first_bet_time"
 
     def events(self) -> DataFrame:
         bets = self.source("bets").where("bet_time IS NOT NULL")

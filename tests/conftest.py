@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # Clocks there jump on 2020-03-08, which exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

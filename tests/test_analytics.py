@@ -8,7 +8,6 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse import Inputs
 from tallyhouse.analytics import estimates, outliers, segments
@@ -191,7 +190,8 @@ def test_risk_does_not_see_the_week_that_it_predicts(spark, messy, messy_dir, tm
     assert np.array(whole) == pytest.approx(np.array(blind), abs=1e-9)
 
 
-def test_risk_without_any_negative_example_is_one_small_number(spark, example_dir):
-    risks = analytics.negative_wallet_risk(spark, example_dir).select(F.round("risk", 3))
+def test_risk_without_any_negative_example_follows_the_rule_of_succession(spark, example_dir):
+    """Two wallets were read and neither went negative, which gives (0 + 1) / (2 + 2)."""
+    risks = analytics.negative_wallet_risk(spark, example_dir)
     sound_wallets = sum(closing >= 0 for *_, closing, _ in EXAMPLE["carried_balances"])
-    assert bag(risks) == {(0.167,): sound_wallets}
+    assert bag(risks, "risk") == {(0.25,): sound_wallets}

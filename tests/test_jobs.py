@@ -93,6 +93,14 @@ def test_unmapped_bets_are_listed_and_stop_a_strict_rebuild(spark, example, stor
     assert store.unmapped_bets.read().isEmpty()
 
 
+def test_a_rebuild_can_fill_in_the_wallets_that_the_capture_skipped(example, store):
+    partial = example["wallet_snapshot"].where(f"product_id != {SPORT}")
+    snapshot = run_rebuild(
+        example.replacing(wallet_snapshot=partial), store, CUTOFF, fill_missing=True
+    )
+    assert (ANN, SPORT, "sport", -40) in tuples(snapshot, *WALLET, "wallet_key", "closing")
+
+
 def test_jobs_stop_without_the_snapshot_that_they_start_from(example, store):
     with pytest.raises(MissingInputError, match="no snapshot dated 2020-03-10"):
         run_daily(example, store, on("03-11"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse import Inputs
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import MissingInputError, ReconciliationError
 from tallyhouse.schemas import DATE, ID, columns
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.parquet import DatedTable, Table
@@ -119,3 +119,10 @@ def test_ledger_archive_opens_only_the_months_of_a_range(spark, messy_dir, store
 def test_a_table_name_cannot_lead_out_of_the_store(store, name):
     with pytest.raises(ValueError, match="cannot name a table"):
         store.table(name)
+
+
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ReconciliationError, match="holds notes.txt"):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()

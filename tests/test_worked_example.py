@@ -43,7 +43,7 @@ def test_each_switch_mends_one_flaw(rebuild, switches, alpha_closing, sport_clos
 
 
 def test_timeline_ends_at_the_balance_that_counts_each_bet_once(rebuild):
-    timeline = wallet_timeline(rebuild.bets(), rebuild.transfers())
+    timeline = wallet_timeline(rebuild.bets_since_capture(), rebuild.transfers())
     wallet = timeline.where(f"member_id = {ANN} AND product_id = {ALPHA}")
     assert sorted(tuples(wallet, "step_no", "kind", "implied_balance")) == [
         (1, "bet", 110),
