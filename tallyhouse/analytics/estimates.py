@@ -18,7 +18,7 @@ MERGE_GROUPS = 256
 
 
 def active_players(bets: DataFrame, catalog: Catalog, days: int = 7) -> DataFrame:
-    """Estimate the distinct players of each wallet product per day and over the trailing ``days``."""
+    """Estimate each wallet product's distinct players per day and over the trailing ``days``."""
     # Names are hashed because the sketch would skip the empty name.
     players = F.hll_sketch_agg(F.xxhash64("player_name"), HLL_BITS)
     daily = (
@@ -83,7 +83,6 @@ def heavy_players(bets: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("bets").alias("total_bets"),
     )
-    return merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {most_that_qualify})) AS (player_name, estimated_bets)",
-        "total_bets",
-    ).where(F.col("estimated_bets") >= threshold * F.col("total_bets"))
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_that_qualify})"))
+    players = merged.select(leaders.alias("player_name", "estimated_bets"), "total_bets")
+    return players.where(F.col("estimated_bets") >= threshold * F.col("total_bets"))

@@ -41,11 +41,15 @@ def _learn_distance(points: DataFrame) -> Column:
         return unknown
     covariance = np.zeros((len(COORDINATES), len(COORDINATES)))
     covariance[np.triu_indices_from(covariance)] = moments.covariances
-    variances, axes = np.linalg.eigh(covariance, UPLO="U")
+    # Correlations are decomposed, so that a measure is not taken for constant for being small.
+    spreads = np.sqrt(covariance.diagonal())
+    if not spreads.all():
+        return unknown
+    variances, axes = np.linalg.eigh(covariance / np.outer(spreads, spreads), UPLO="U")
     if variances[0] <= SINGULAR_RATIO * variances[-1]:
         return unknown
 
     offsets = [F.col(name) - mean for name, mean in zip(COORDINATES, moments.means)]
-    whitening = (axes / np.sqrt(variances)).T.tolist()
+    whitening = ((axes / np.sqrt(variances)).T / spreads).tolist()
     whitened = (sum(weight * offset for weight, offset in zip(row, offsets)) for row in whitening)
     return F.sqrt(sum(coordinate**2 for coordinate in whitened))

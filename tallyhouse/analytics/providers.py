@@ -26,12 +26,13 @@ def product_liability(snapshots: DataFrame) -> DataFrame:
 
 def provider_settlement(bets: DataFrame, catalog: Catalog) -> DataFrame:
     """Stakes, house profit and players per month and provider, with subtotals labelled ``all``."""
+    month = F.trunc(F.to_date("payout_time"), "month").alias("month")
     provider = F.coalesce(F.col("product_id").cast("string"), F.lit("unmapped"))
     # The cube multiplies its input by four, so the bets are first reduced to one row per player.
     per_player = (
         bets.where("payout_time IS NOT NULL")
         .join(catalog.provider_of_game, "game_type", "left")
-        .groupBy(F.trunc(F.to_date("payout_time"), "month").alias("month"), "product_id", "player_name")
+        .groupBy(month, "product_id", "player_name")
         .agg(
             F.count("*").alias("bets"),
             F.sum("stake").alias("stake"),

@@ -23,7 +23,7 @@ LOOKBACK_DAYS = 21
 def negative_wallet_risk(
     rebuilt: DataFrame, carried: DataFrame, deltas: DataFrame, catalog: Catalog, day: date
 ) -> DataFrame:
-    """The ``risk`` of each wallet that is not negative in ``carried``, the snapshot dated ``day``."""
+    """The ``risk`` of each wallet that is not negative in ``carried``, the snapshot of ``day``."""
     # A wallet that was opened for a new member has no past to learn from.
     examples = rebuilt.where("balance >= 0 AND NOT seeded").selectExpr(
         *WALLET, "balance", "to_date(captured_at) AS as_of_date", "double(closing < 0) AS label"

@@ -10,18 +10,18 @@ from tallyhouse.functions.money import signed_log
 from tallyhouse.session import materialize
 
 MEASURES = [*CASH_KINDS, "house_win"]
+# The search ends once no centre moves by more than this share of the points' spread.
+SETTLED = 0.001
 
 
 def member_segments(totals: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
     """Cluster members by their log-scaled totals with k-means and add each one's ``segment``."""
     members = materialize(totals.select("member_id", *MEASURES))
-    coordinates = F.array(*map(signed_log, MEASURES))
-    if not members.agg(F.min(coordinates) != F.max(coordinates)).first()[0]:
+    coordinates = [signed_log(name) for name in MEASURES]
+    spread = members.agg(F.sqrt(sum(map(F.var_pop, coordinates)))).first()[0]
+    if not spread:
         # There is nothing to tell apart, and k-means needs two different points.
         return members.withColumn("segment", F.lit(0))
-    points = members.withColumn("point", array_to_vector(coordinates))
-    # On this scale a centre that moves by 0.01 changes an amount by 1%: settled for our purpose.
-    k_means = KMeans(
-        k=groups, seed=seed, maxIter=100, tol=0.01, featuresCol="point", predictionCol="segment"
-    )
-    return k_means.fit(points).transform(points).drop("point")
+    points = members.withColumn("features", array_to_vector(F.array(*coordinates)))
+    model = KMeans(k=groups, seed=seed, maxIter=100, tol=SETTLED * spread).fit(points)
+    return model.setPredictionCol("segment").transform(points).drop("features")

@@ -92,8 +92,9 @@ def shared_wallet_activity(
         .groupBy("player_name", "product_id", "shares_with")
         .agg(F.count("*").alias("bets"), total("net_amount").alias("net_amount"))
     )
+    dropped = transfers.join(catalog.sharing_products, "product_id")
     return (
-        stack(with_member_id(played, members), transfers.join(catalog.sharing_products, "product_id"))
+        stack(with_member_id(played, members), dropped)
         .groupBy(*keys)
         .agg(
             or_zero(F.sum("bets")).alias("moved_bets"),

@@ -47,7 +47,8 @@ def _in_id_order(log: DataFrame) -> DataFrame:
     """Place entries by time and id, each with the ``incoming`` balance of the one before it."""
     # Whole numbers are far cheaper than decimals to hand to Python and to look up there.
     units = {
-        name: (F.col(name) * 10**MONEY.scale).cast("long") for name in ("old_balance", "new_balance")
+        name: (F.col(name) * 10**MONEY.scale).cast("long")
+        for name in ("old_balance", "new_balance")
     }
     entries = log.where("added_at IS NOT NULL").select(*CHAIN_COLUMNS).withColumns(units).distinct()
     ledgers = Sequences.split(entries, ["member_id"], ENTRY_ORDER, cut_on=["added_at"]).accumulate(
@@ -69,7 +70,10 @@ def _walk(tied: DataFrame) -> DataFrame:
 
 
 def _balances_handed_on(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("member_id", "step_no + 1 AS step_no", "struct(new_balance) AS handed")
+    """Each entry's new balance, filed under the step that follows it."""
+    return entries.selectExpr(
+        "member_id", "step_no + 1 AS step_no", "struct(new_balance) AS handed"
+    )
 
 
 def _settle_seams(walked: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def summary_vs_bets(summary: DataFrame, bets: DataFrame, members: DataFrame) ->
     )
 
 
-def feed_vs_bets(feed: DataFrame, bets: DataFrame, catalog: Catalog, offset_hours: int) -> DataFrame:
+def feed_vs_bets(
+    feed: DataFrame, bets: DataFrame, catalog: Catalog, offset_hours: int
+) -> DataFrame:
     """The bets of which the sports provider and the platform hold different sets of versions.
 
     Void bets are left out, since the platform is known not to record them.

@@ -7,7 +7,7 @@ from tallyhouse.functions.clock import shift_hours
 from tallyhouse.functions.money import total
 from tallyhouse.operators.activity import with_member_id
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
+from tallyhouse.operators.joins import among, join_hot_keys
 from tallyhouse.session import materialize
 
 PAYOUT = ["player_name", "game_type", "payout_time"]
@@ -46,7 +46,7 @@ def duplicate_bet_clusters(bets: DataFrame) -> DataFrame:
         .withColumn("fingerprint", F.xxhash64(*group))
     )
     fingerprints = materialize(_with_several_ids(sightings, ["fingerprint"]).select("fingerprint"))
-    suspects = materialize(sightings.join(broadcast_if_few(fingerprints), "fingerprint", "left_semi"))
+    suspects = materialize(sightings.transform(among(fingerprints)))
     links = join_hot_keys(suspects, _with_several_ids(suspects, group), group)
     clusters = connected_components(links.selectExpr("bet_id AS node", "first_id AS neighbour"))
     return clusters.toDF("bet_id", "cluster_id", "cluster_size")

@@ -31,8 +31,8 @@ def with_previous_entry(entries: DataFrame) -> DataFrame:
 
 def broken_links(linked: DataFrame) -> DataFrame:
     """The entries that do not start from their ``previous`` entry's balance. Nulls never match."""
-    broken = linked.where("previous IS NOT NULL AND (old_balance = previous.new_balance) IS NOT TRUE")
-    return broken.select(
+    continues = F.expr("(old_balance = previous.new_balance) IS TRUE")
+    return linked.where(F.isnotnull("previous") & ~continues).select(
         "entry_id",
         "member_id",
         "added_at",

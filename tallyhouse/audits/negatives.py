@@ -11,7 +11,7 @@ from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.balances import attach_deltas
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import top_rows
-from tallyhouse.operators.joins import broadcast_if_few
+from tallyhouse.operators.joins import among
 from tallyhouse.operators.ordered import accumulate, step_number
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
@@ -61,7 +61,7 @@ def casebook(
         F.count("*").alias("bet_count"), total("net_amount").alias("bet_change")
     )
     gaps = (
-        ledger_gaps(log.join(broadcast_if_few(cases), "member_id", "left_semi"))
+        ledger_gaps(log.transform(among(cases.select("member_id"))))
         .where(within("added_at", day))
         .groupBy("member_id")
         .agg(F.count("*").alias("gap_count"), total("missing_amount").alias("gap_amount"))

@@ -39,7 +39,11 @@ def input_checks(inputs: Inputs) -> DataFrame:
     )
     tallies = {
         "bets": with_member_id(bets, members, "left").selectExpr(
-            "count", "member_id IS NULL AS unknown_player", "unmapped_game", "bad_times", "null_money"
+            "count",
+            "member_id IS NULL AS unknown_player",
+            "unmapped_game",
+            "bad_times",
+            "null_money",
         ),
         "account_log": log.join(profiles, "member_id", "left").selectExpr(
             "count", "member_name IS NULL AS unknown_member", "null_time"
@@ -108,9 +112,10 @@ def unmatched_players(bets: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def late_arrivals(rows: DataFrame, run_hour: int) -> DataFrame:
-    """Per source and day, the rows loaded too late for the next morning's run, and for its rerun."""
+    """Per source and day, the rows loaded too late for the next morning's run and its rerun."""
     delay = F.col("loaded_at") - F.col("activity_date").cast(TIME)
-    missed_daily, missed_rerun = (delay >= interval(days * DAY + run_hour * HOUR) for days in (1, 2))
+    missed_daily = delay >= interval(DAY + run_hour * HOUR)
+    missed_rerun = delay >= interval(2 * DAY + run_hour * HOUR)
     return (
         rows.where("activity_date IS NOT NULL")
         .groupBy("source_table", "activity_date")

@@ -28,7 +28,7 @@ from tallyhouse.operators.balances import rebuilt_amounts
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.deltas import open_at_capture, stake_and_net
 from tallyhouse.operators.grouping import first_per_key, stack
-from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
+from tallyhouse.operators.joins import among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.settlements import SETTLEMENT_ORDER
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.schemas import WALLET
@@ -69,7 +69,7 @@ def propose_corrections(rebuild: Rebuild) -> DataFrame:
 
 
 def _rebuilt(cases: DataFrame) -> DataFrame:
-    """A correction moves only the starting balance, so the sums of bets and transfers still hold."""
+    """A correction moves only the starting balance; the sums of bets and transfers still hold."""
     return cases.withColumn("closing", rebuilt_amounts()["closing"])
 
 
@@ -150,7 +150,9 @@ def _transfer_errors(rebuild: Rebuild, wallets: DataFrame) -> DataFrame:
     return _miscounted(rows, "entry_id", F.col("loaded_at"), *causes)
 
 
-def _with_meant_product(rows: DataFrame, name: str, known: DataFrame, catalog: Catalog) -> DataFrame:
+def _with_meant_product(
+    rows: DataFrame, name: str, known: DataFrame, catalog: Catalog
+) -> DataFrame:
     """Keep the rows whose ``name`` is ``known`` but for case and padding, and add that wallet."""
     spellings = known.groupBy(tidied(name).alias("spelling"))
     meant = spellings.agg(F.min("wallet_product_id").alias("meant_product"))
@@ -173,8 +175,7 @@ def _miscounted(
 def _inferred(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
     """Credit money lost from a member's ledger to the worst wallet only, and up to its deficit."""
     worst = first_per_key(cases.select(*WORST_FIRST, "captured_at"), ["member_id"], WORST_FIRST)
-    holders = broadcast_if_few(cases.select("member_id"))
-    log = rebuild.inputs.ledger(end=rebuild.cutoff).join(holders, "member_id", "left_semi")
+    log = rebuild.inputs.ledger(end=rebuild.cutoff).transform(among(cases.select("member_id")))
     lost = (
         join_hot_keys(ledger_gaps(log), worst, ["member_id"])
         .where("added_at >= captured_at")

@@ -67,7 +67,7 @@ def wallet_timeline(bets: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def first_overdraft(timeline: DataFrame) -> DataFrame:
-    """The event at which each wallet first goes below zero, and the top-up that would prevent it."""
+    """The event at which each wallet first goes below zero, and the top-up that prevents it."""
     overdrawn = F.expr("implied_balance < 0")
     step = F.struct("step_no", "kind", "event_id", "event_time", "implied_balance")
     wallets = timeline.groupBy(*WALLET).agg(

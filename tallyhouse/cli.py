@@ -35,24 +35,23 @@ _COMMANDS: dict[str, tuple[Handler, Sequence[Argument]]] = {}
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    options = vars(_parser().parse_args(argv))
-    handler, data, root, settings, product_csv, show = (
-        options.pop(name) for name in ("handler", "data", "store", "settings", "product_csv", "show")
-    )
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("tallyhouse")
     logger.setLevel(logging.INFO)
     spark = build_session()
     try:
-        inputs = Inputs(spark, data, settings and Settings.from_json(settings.read_text()))
-        if product_csv:
-            inputs = exchange.with_product_csv(inputs, product_csv)
-        result = handler(inputs, Store(spark, root), **options)
+        settings = options.settings and Settings.from_json(options.settings.read_text())
+        inputs = Inputs(spark, options.data, settings)
+        if options.product_csv:
+            inputs = exchange.with_product_csv(inputs, options.product_csv)
+        own_options = {name: getattr(options, name) for name in options.parameters}
+        result = options.handler(inputs, Store(spark, options.store), **own_options)
     except (ReconciliationError, ValueError) as error:
         logger.error("stopped: %s", error)
         return 1
-    if show and result is not None:
-        result.show(show, truncate=False)
+    if options.show and result is not None:
+        result.show(options.show, truncate=False)
     return 0
 
 
@@ -66,9 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
-        for flag, details in arguments:
-            command.add_argument(flag, **details)
+        parameters = [command.add_argument(flag, **details).dest for flag, details in arguments]
+        command.set_defaults(handler=handler, parameters=parameters)
     return parser
 
 
@@ -249,7 +247,8 @@ def _dump_table(inputs, store, database, table, where, prefix, rows_per_file):
 )
 def _dump_query(inputs, store, database, sql, name, split_on, rows_per_file):
     """Fetch a large query result in parallel chunks and store it."""
-    return exchange.dump_query(store, _connect(inputs, database), sql, name, split_on, rows_per_file)
+    source = _connect(inputs, database)
+    return exchange.dump_query(store, source, sql, name, split_on, rows_per_file)
 
 
 @_command(
@@ -276,7 +275,7 @@ def _stream(inputs, store, name, every):
     return job.read()
 
 
-@_command("query", _argument("name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"))
+@_command("query", _argument("name", "%(choices)s", choices=named_queries(), metavar="NAME"))
 def _query(inputs, store, name):
     """Run a ready-made query, always with the standard settings, and store it as query_NAME."""
     return store.table(f"query_{name}").replace(named_queries()[name](inputs.spark, inputs.folder))

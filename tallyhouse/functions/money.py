@@ -26,5 +26,5 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
 
 
 def signed_log(amount: Column | str) -> Column:
-    """Compress an amount to ``sign(x) * ln(1 + |x|)``, so that high rollers do not swamp a model."""
+    """Compress an amount to ``sign(x) * ln(1 + |x|)``, so high rollers do not swamp a model."""
     return F.signum(amount) * F.log1p(F.abs(amount))

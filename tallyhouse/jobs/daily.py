@@ -59,7 +59,9 @@ def run_backfill(
         return store.snapshots.replace(snapshots, days_through(first, last))
 
 
-def run_daily(inputs: Inputs, store: Store, snapshot_date: date, dry_run: bool = False) -> DataFrame:
+def run_daily(
+    inputs: Inputs, store: Store, snapshot_date: date, dry_run: bool = False
+) -> DataFrame:
     """Turn the previous day's snapshot into the one dated ``snapshot_date``, and return it."""
     return run_backfill(inputs, store, snapshot_date, snapshot_date, dry_run)
 

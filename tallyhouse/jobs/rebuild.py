@@ -39,7 +39,8 @@ def run_rebuild(
     with stage(f"rebuild balances to {cutoff}"):
         inputs.check(*REBUILD_TABLES, *(EXTRACT_TABLES if readings is None else ()))
         rebuild = Rebuild.of(inputs, cutoff, readings)
-        unmapped = rebuild.period_bets().join(inputs.catalog.wallet_of_game, "game_type", "left_anti")
+        games = inputs.catalog.wallet_of_game
+        unmapped = rebuild.period_bets().join(games, "game_type", "left_anti")
         listed = store.unmapped_bets.replace(unmapped.hint("rebalance"))
         if strict and not listed.isEmpty():
             raise UnmappedGameError(

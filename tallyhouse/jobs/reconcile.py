@@ -55,7 +55,7 @@ def run_reconciliation(
         _Stage(
             "report",
             lambda: store.report_history.completed_at(cutoff),
-            lambda: run_report(inputs, store, cutoff),
+            lambda: run_report(inputs, store, cutoff, store.snapshots.read(next_day)),
         ),
     ]
     for stage in stages if start_over else _unfinished(stages):

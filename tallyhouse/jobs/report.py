@@ -13,17 +13,22 @@ from tallyhouse.store import Store
 REPORT_TABLES = ("members", "account_log", "daily_summary")
 
 
-def run_report(inputs: Inputs, store: Store, report_date: date) -> DataFrame:
+def run_report(
+    inputs: Inputs, store: Store, report_date: date, balances: DataFrame | None = None
+) -> DataFrame:
     """Store and return the gap report of ``report_date``.
 
+    ``balances`` holds each wallet's ``opening`` on that day. By default these are the closings of
+    the snapshot of the same date, so the report need not wait for the day's roll forward.
+
     ``store.reports`` holds the latest report of each day. ``store.report_history`` holds every
     distinct row that was ever reported, so a rerun on changed data shows both versions.
     """
     with stage(f"report revenue gaps of {report_date}"):
         inputs.check(*REPORT_TABLES)
-        # What a wallet closed with in the snapshot of a date is what it opens that day with.
-        balances = closing_balances(inputs, store, report_date)
-        openings = balances.selectExpr("member_id", "closing AS opening")
-        report = store.reports.replace(gap_report(inputs, openings, report_date), [report_date])
+        if balances is None:
+            closings = closing_balances(inputs, store, report_date)
+            balances = closings.selectExpr("member_id", "closing AS opening")
+        report = store.reports.replace(gap_report(inputs, balances, report_date), [report_date])
         store.report_history.add_distinct(report, report_date)
         return report

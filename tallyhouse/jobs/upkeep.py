@@ -20,7 +20,7 @@ from tallyhouse.store import Store
 
 
 def run_validation(inputs: Inputs, store: Store) -> DataFrame:
-    """Stop on a missing column or a wrong type; otherwise store and return the faulty row counts."""
+    """Stop on a missing column or a wrong type; else store and return the faulty row counts."""
     with stage("validate inputs"):
         facts = ("wallet_snapshot", "account_log", "bets", "daily_summary")
         inputs.check(*CATALOG_TABLES, "members", *facts)
@@ -65,5 +65,4 @@ def merge_balance_day(store: Store, snapshot: DataFrame, day: date) -> None:
         periods = store.balance_history.read()
         if not periods.where(F.col("valid_from") > day).isEmpty():
             raise OutOfOrderError(f"the history runs past {day}; build it anew to restate that day")
-        changes = materialize(period_changes(periods, snapshot, day))
-        store.balance_history.update(changes.where("NOT withdrawn"), changes.where("withdrawn"))
+        store.balance_history.update(*period_changes(periods, snapshot, day))

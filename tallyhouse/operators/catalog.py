@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,15 @@ from tallyhouse.sources.files import Location
 CATALOG_TABLES = ("products", "product_rules", "game_aliases")
 # A lookup is broadcast only while each table behind it takes at most this much storage.
 BROADCAST_BYTES = 1 << 20
+# What a row is taken to weigh when the table comes from a database instead of files.
+BYTES_PER_ROW = 100
 
 
 class Catalog:
     """Lookups derived from the tables ``products``, ``product_rules`` and ``game_aliases``.
 
     Spark estimates a join of three tiny tables as large, and would shuffle all bets to meet it.
-    The lookups therefore carry a broadcast hint, but only after the files behind them were
+    The lookups therefore carry a broadcast hint, but only after the tables behind them were
     measured; without the hint Spark picks the join as it would for any table.
     """
 
@@ -131,7 +134,7 @@ class Catalog:
 
     def _is_small(self, name: str) -> bool:
         if name not in self._small:
-            self._small[name] = _stored_within(self._table(name), self._broadcast_bytes)
+            self._small[name] = _fits(self._table(name), self._broadcast_bytes)
         return self._small[name]
 
 
@@ -139,8 +142,11 @@ def _sorted_ids(products: DataFrame) -> Column:
     return products.agg(F.sort_array(F.collect_list("product_id"))).scalar()
 
 
-def _stored_within(rows: DataFrame, limit: int) -> bool:
-    """Tell whether ``rows`` are read from files that take at most ``limit`` bytes."""
+def _fits(rows: DataFrame, limit: int) -> bool:
+    """Tell whether ``rows`` take at most ``limit`` bytes, by their files or else their number."""
     files = rows.inputFiles()
+    if not files:
+        most = limit // BYTES_PER_ROW
+        return rows.limit(most + 1).count() <= most
     sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return bool(files) and sum(sizes) <= limit
+    return all(so_far <= limit for so_far in accumulate(sizes))

@@ -30,7 +30,7 @@ def central_balance_at(log: DataFrame, moment: date) -> DataFrame:
 
 
 def nearest_entries(log: DataFrame, moment: date) -> DataFrame:
-    """The evidence behind ``central_balance_at``: all equally near entries, and which one was used."""
+    """The evidence for ``central_balance_at``: all equally near entries, and which was used."""
     return (
         join_hot_keys(_timed_from(log, moment), central_balance_at(log, moment), ["member_id"])
         .where("abs(micros) = distance_micros")

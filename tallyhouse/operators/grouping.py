@@ -1,4 +1,4 @@
-"""Per-key reductions that shrink each key on the map side, so a hot key costs no more than others."""
+"""Reductions that shrink each key on the map side, so that a hot key never floods a task."""
 
 from collections.abc import Sequence
 from functools import reduce

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import stack
 from tallyhouse.schemas import BALANCE_PERIODS, WALLET
+from tallyhouse.session import materialize
 
 
 def balance_periods(snapshots: DataFrame) -> DataFrame:
@@ -19,30 +21,28 @@ def balance_periods(snapshots: DataFrame) -> DataFrame:
     return periods.select(*BALANCE_PERIODS.names)
 
 
-def period_changes(periods: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
-    """The rows of a history that change when the snapshot of its newest ``day`` is merged in.
+def period_changes(
+    periods: DataFrame, snapshot: DataFrame, day: date
+) -> tuple[DataFrame, DataFrame]:
+    """The periods to write and those to delete when the snapshot of the newest ``day`` is merged.
 
     The day is compared with the period that held the day before it, so merging it again changes
-    nothing, and a restated day corrects or withdraws what its first version added. ``withdrawn``
-    marks the rows to delete; the others are to be inserted or updated.
+    nothing, and a restated day corrects or withdraws what its first version added.
     """
     held_before = (F.col("valid_from") < day) & F.coalesce(F.col("valid_to") >= day, F.lit(True))
-    period = F.struct("valid_from", "valid_to", "closing")
+    period = F.struct("valid_from", "closing")
     before = periods.where(held_before).select(*WALLET, period.alias("before"))
     merged = periods.where(F.col("valid_from") == day).select(*WALLET, period.alias("merged"))
-    wallets = (
+    outdated = materialize(
         snapshot.select(*WALLET, "closing", F.lit(day).alias("day"))
         .join(before, WALLET, "left")
         .join(merged, WALLET, "left")
+        .withColumn("held", F.coalesce("merged", "before"))
+        .where("held IS NULL OR NOT held.closing <=> closing")
         .withColumn("moved", F.expr("before IS NULL OR NOT before.closing <=> closing"))
     )
-    edits = wallets.selectExpr(
-        *WALLET,
-        """stack(2,
-            before.valid_from, IF(moved, day, NULL), before.closing, false,
-                before IS NOT NULL AND moved = (before.valid_to IS NULL),
-            day, NULL, closing, NOT moved,
-                IF(moved, merged IS NULL OR NOT merged.closing <=> closing, merged IS NOT NULL)
-        ) AS (valid_from, valid_to, closing, withdrawn, needed)""",
+    closed_or_reopened = outdated.where("before IS NOT NULL").selectExpr(
+        *WALLET, "before.valid_from", "IF(moved, day, NULL) AS valid_to", "before.closing"
     )
-    return edits.where("needed").drop("needed")
+    starting = outdated.selectExpr(*WALLET, "day AS valid_from", "closing", "moved")
+    return stack(closed_or_reopened, starting.where("moved")), starting.where("NOT moved")

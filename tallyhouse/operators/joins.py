@@ -1,6 +1,6 @@
 """Joins that hold up when one key dominates, or when the size of one side is hard to foresee."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,15 @@ def join_hot_keys(
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count materialized ``rows`` and hint them for broadcast if there are at most ``limit``.
+    """Count ``rows`` and hint them for broadcast if there are at most ``limit``.
 
-    Spark would find out by itself that they are few, but only after shuffling the large side.
+    Spark would find out by itself that they are few, but only after shuffling the large side. The
+    rows are computed twice, so they should be stored, cached or cheap.
     """
     return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def among(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows which match a row of ``wanted`` in all its columns."""
+    keys = broadcast_if_few(wanted.distinct())
+    return lambda rows: rows.join(keys, wanted.columns, "left_semi").select(*rows.columns)

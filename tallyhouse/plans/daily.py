@@ -14,7 +14,9 @@ from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
 
-def wallet_movements(inputs: Inputs, start: date | None = None, end: date | None = None) -> DataFrame:
+def wallet_movements(
+    inputs: Inputs, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The game results and transfers of the days from ``start`` up to, not including, ``end``."""
     transfers = classify_transfers(inputs.ledger(start, end), inputs.catalog)
     return daily_movements(inputs.summary(start, end), transfers, inputs.catalog)

@@ -51,7 +51,7 @@ class Rebuild:
         """Start from stored ``readings``, or from the raw capture if there are none."""
         settings = inputs.settings
         if as_datetime(cutoff) < settings.captured_to:
-            raise ValueError(f"the cutoff {cutoff} precedes the last capture, {settings.captured_to}")
+            raise ValueError(f"{cutoff} precedes the last capture at {settings.captured_to}")
         wallets = starting_wallets(
             corrected_readings(inputs) if readings is None else readings,
             inputs["members"],

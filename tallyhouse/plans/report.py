@@ -11,7 +11,7 @@ from tallyhouse.operators.central import central_balance_at, central_balance_dai
 
 
 def member_amounts(inputs: Inputs, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The cash entries and game results of the days from ``start`` up to, not including, ``end``."""
+    """The cash entries and game results of the days from ``start`` until before ``end``."""
     return revenue.member_amounts(inputs.ledger(start, end), inputs.summary(start, end))
 
 

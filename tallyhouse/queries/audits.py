@@ -182,7 +182,7 @@ def newly_negative_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_wallet_casebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary, bets, transfers and ledger gaps side by side for each wallet that turned negative."""
+    """Summary, bets, transfers and ledger gaps side by side for each newly negative wallet."""
     run = first_day(spark, data_dir)
     inputs = run.inputs
     paid = inputs.bets_paid(REPORT_DATE, REPORT_DATE + DAY)
@@ -206,7 +206,8 @@ def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof for each day that every movement was applied or dropped for a known reason."""
     run = first_week(spark, data_dir)
-    return crosschecks.control_totals(run.movements(), run.wallets(), run.first - DAY, run.last - DAY)
+    activity_days = run.first - DAY, run.last - DAY
+    return crosschecks.control_totals(run.movements(), run.wallets(), *activity_days)
 
 
 def summary_vs_bets(spark: SparkSession, data_dir: str) -> DataFrame:

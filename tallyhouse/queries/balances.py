@@ -85,7 +85,7 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all but the last of a week's snapshots as periods, merge in the last, and return them."""
+    """Store a week's snapshots but the last as periods, merge in the last, and return them."""
     snapshots, store = first_week(spark, data_dir).snapshots(), Store.scratch(spark)
     is_last = F.col("snapshot_date") == LAST_SNAPSHOT
     build_balance_history(store, snapshots.where(~is_last))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.grouping import last_per_key, stack
+from tallyhouse.operators.joins import among
 from tallyhouse.schemas import COUNT, FLAG, extended
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.parquet import Table, no_rows
@@ -47,9 +48,15 @@ class KeyedTable:
         """The number that the next update will get; 0 for a table that was never written."""
         return _version_after(self._live_folders())
 
-    def read(self) -> DataFrame:
-        """Return the current rows."""
-        return self._resolve(self._live_folders())
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or only those that match ``wanted`` in some key columns."""
+        live = self._live_folders()
+        if not live:
+            return no_rows(self.spark, self.schema)
+        stored = self._open(live)
+        if wanted is not None:
+            stored = map(among(wanted), stored)
+        return self._resolve(*stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -66,7 +73,7 @@ class KeyedTable:
         if not live:
             self.replace(upserts)
         elif len(live) > self.max_changes:
-            self.replace(self._resolve(live, changes))
+            self.replace(self._resolve(*self._open(live), changes))
         else:
             self._write(version, CHANGES, changes)
 
@@ -89,17 +96,18 @@ class KeyedTable:
                     break
         return live[::-1]
 
-    def _resolve(self, live: Sequence[str], pending: DataFrame | None = None) -> DataFrame:
-        if not live:
-            return no_rows(self.spark, self.schema)
+    def _open(self, live: Sequence[str]) -> list[DataFrame]:
+        """The full copy, followed by the changes to it if there are any."""
         full, *later = map(self._folder, live)
-        rows = self.spark.read.schema(self.schema).parquet(full)
-        changes = pending
+        stored = [self.spark.read.schema(self.schema).parquet(full)]
         if later:
-            stored = self.spark.read.schema(self._change_schema()).parquet(*later)
-            changes = stored if pending is None else stored.unionByName(pending)
-        if changes is None:
+            stored.append(self.spark.read.schema(self._change_schema()).parquet(*later))
+        return stored
+
+    def _resolve(self, rows: DataFrame, *change_sets: DataFrame) -> DataFrame:
+        if not change_sets:
             return rows
+        changes = stack(*change_sets)
         latest = last_per_key(changes, self.keys, ["_version", "_present"]).where("_present")
         return latest.select(*self.schema.names).unionByName(self._unchanged(rows, changes))
 

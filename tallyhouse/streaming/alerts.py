@@ -19,7 +19,7 @@ PLAY_WITHIN = timedelta(minutes=30)
 
 
 class DuplicatePayoutAlerts(KeyedStreamJob):
-    """One alert per player, game type and instant with several payouts, however far apart they come."""
+    """One alert per player, game type and instant with several payouts, whenever they arrive."""
 
     name = "duplicate_payout_alerts"
     schema = columns(
@@ -48,8 +48,7 @@ class DuplicatePayoutAlerts(KeyedStreamJob):
         journal = Journal(self.spark, self.folder, self.schema, "payout_time")
         with cached(self._by_payout(batch)) as payouts:
             journal.record(payouts, batch_id)
-            earlier = journal.on_days_of(payouts.select("payout_time"), batch_id)
-            touched = payouts.unionByName(earlier.join(payouts, PAYOUT, "left_semi"))
+            touched = payouts.unionByName(journal.recall(payouts.select(*PAYOUT), batch_id))
             self.table.update(self._by_payout(touched).where("bet_count > 1"))
 
     @staticmethod
@@ -91,8 +90,9 @@ class UnplayedTransferAlerts(KeyedStreamJob):
         journal = Journal(self.spark, self.folder, slots.schema, "slot")
         with cached(slots):
             journal.record(slots, batch_id)
-            reach = F.array("added_at", F.col("added_at") + interval(PLAY_WITHIN))
-            earlier = journal.on_days_of(transfers.select(F.explode(reach)), batch_id)
+            own_slot = floor_time(F.col("added_at"), PLAY_WITHIN)
+            reach = F.explode(F.array(own_slot, own_slot + interval(PLAY_WITHIN))).alias("slot")
+            earlier = journal.recall(transfers.select("member_id", reach), batch_id)
             self.table.update(
                 self._match(transfers, slots.unionByName(earlier), "left_anti"),
                 removals=self._match(self.read(), slots, "left_semi"),
@@ -114,7 +114,8 @@ class UnplayedTransferAlerts(KeyedStreamJob):
         )
         added_at = F.col("added_at")
         plays = [
-            F.expr("bet_member_id = member_id AND bet_product_id = coalesce(shares_with, product_id)"),
+            F.col("bet_member_id") == F.col("member_id"),
+            F.col("bet_product_id") == F.coalesce("shares_with", "product_id"),
             F.col("slot") == floor_time(added_at, PLAY_WITHIN),
             F.col("bet_time").between(added_at, added_at + limit),
         ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import among
 from tallyhouse.schemas import COUNT, DATE, extended
 from tallyhouse.sources.parquet import PartitionedTable
 
@@ -24,24 +25,25 @@ class Journal:
         self._table = PartitionedTable(spark, f"{folder}/journal", stored, "event_day")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """File the rows of a batch. Rebalancing gives a quiet day one file and splits a busy one."""
+        """File a batch's rows. Rebalancing gives a quiet day one file and splits a busy one."""
         filed = rows.withColumns(
             {"event_day": F.to_date(self._time_column), "batch_id": F.lit(batch_id)}
         )
         self._table.overwrite_partitions(filed.hint("rebalance", "event_day"), ["batch_id"])
 
-    def on_days_of(self, times: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches filed on the days that occur in the single column of ``times``."""
+    def recall(self, wanted: DataFrame, batch_id: int, since: date | None = None) -> DataFrame:
+        """The rows of earlier batches that match a row of ``wanted`` in all its columns.
+
+        Only the days from ``since`` on are opened. Without it, ``wanted`` must have the journal's
+        time column, and only the days that occur there are opened.
+        """
         if batch_id == 0:
-            return self._before(batch_id, [])
-        # One row per calendar day.
-        touched = {str(day) for (day,) in times.select(F.to_date(times[0])).distinct().collect()}
-        return self._before(batch_id, [day for day in self._table.partitions() if day in touched])
-
-    def since(self, first: date, batch_id: int) -> DataFrame:
-        """What earlier batches filed on the day ``first`` or later."""
-        return self._before(batch_id, [day for day in self._table.partitions() if day >= str(first)])
-
-    def _before(self, batch_id: int, days: list[str]) -> DataFrame:
-        rows = self._table.read_partitions(days)
-        return rows.where(F.col("batch_id") < batch_id).select(*self._names)
+            return self._table.read_partitions([]).select(*self._names)
+        if since is None:
+            # One row per calendar day.
+            touched = wanted.select(F.to_date(self._time_column)).distinct().collect()
+            days = {str(day) for (day,) in touched}.intersection(self._table.partitions())
+        else:
+            days = {day for day in self._table.partitions() if day >= str(since)}
+        earlier = self._table.read_partitions(sorted(days)).where(F.col("batch_id") < batch_id)
+        return earlier.select(*self._names).transform(among(wanted))

@@ -92,13 +92,16 @@ class CashFlowWindows(KeyedStreamJob):
             .groupBy(F.window("added_at", "1 hour", "15 minutes"))
             .agg(F.count("*").alias("entry_count"), *map(total_of_kind, CASH_KINDS))
             .selectExpr(
-                "window.start AS window_start", "window.end AS window_end", "entry_count", *CASH_KINDS
+                "window.start AS window_start",
+                "window.end AS window_end",
+                "entry_count",
+                *CASH_KINDS,
             )
         )
 
 
 class LedgerGapAlerts(KeyedStreamJob):
-    """The open gaps of the ledger; an alert is revised or withdrawn when a late entry falls into it.
+    """The ledger's open gaps; an alert is revised or withdrawn when a late entry falls into it.
 
     A new entry changes only its own verdict and that of the entry after it. To find both
     neighbours, a batch reads the journal from its own earliest day on. A predecessor older than
@@ -138,7 +141,7 @@ class LedgerGapAlerts(KeyedStreamJob):
             super().process(batch, batch_id)
             # This comes last, because judging the batch needs the latest entries from before it.
             if self._latest.next_version() == batch_id:
-                known = self._latest.read().join(self._members(batch), "member_id", "left_semi")
+                known = self._latest.read(batch.select("member_id"))
                 self._latest.update(last_per_key(stack(batch, known), ["member_id"], ENTRY_ORDER))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -146,12 +149,10 @@ class LedgerGapAlerts(KeyedStreamJob):
         if first_day is None:
             self.table.update(self.read().limit(0))
             return
-        members = self._members(batch)
-        recent = self._journal.since(first_day, batch_id).join(members, "member_id", "left_semi")
-        older = stack(
-            recent.select("member_id", "previous.*"),
-            self._latest.read().join(members, "member_id", "left_semi"),
-        ).where(within("added_at", end=first_day))
+        members = batch.select("member_id")
+        recent = self._journal.recall(members, batch_id, since=first_day)
+        noted = stack(recent.select("member_id", "previous.*"), self._latest.read(members))
+        older = noted.where(within("added_at", end=first_day))
         linked = with_previous_entry(stack(batch, recent.drop("previous"), older))
 
         link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id"))
@@ -162,9 +163,5 @@ class LedgerGapAlerts(KeyedStreamJob):
         )
         with cached(new_links):
             self._journal.record(new_links, batch_id)
-            outdated = self.read().join(new_links, "entry_id", "left_semi")
+            outdated = self.table.read(new_links.select("entry_id"))
             self.table.update(broken_links(new_links), removals=outdated)
-
-    @staticmethod
-    def _members(batch: DataFrame) -> DataFrame:
-        return batch.select("member_id").distinct()

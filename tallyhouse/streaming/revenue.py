@@ -34,7 +34,7 @@ class GapLeaders(KeyedStreamJob):
         journal = Journal(self.spark, self.folder, added.schema, "report_date")
         with cached(added):
             journal.record(added, batch_id)
-            earlier = journal.on_days_of(added.select("report_date"), batch_id)
+            earlier = journal.recall(added.select("report_date"), batch_id)
             totals = sum_side_by_side(member_day, added, earlier)
             self.table.update(gap_leaders(totals, self.inputs.settings.report_size))
 
@@ -53,7 +53,7 @@ class HourlyRevenue(KeyedStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         journal = Journal(self.spark, self.folder, batch.schema, "payout_time")
-        seen = journal.on_days_of(batch.select("payout_time"), batch_id)
+        seen = journal.recall(batch.select("bet_id", "payout_time"), batch_id)
         with cached(batch.subtract(seen)) as fresh:
             journal.record(fresh, batch_id)
             added = self._by_hour(

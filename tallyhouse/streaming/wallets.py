@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, floor_time, interval, within
+from tallyhouse.functions.clock import floor_time, interval, within
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.activity import classify_transfers, with_member_id
 from tallyhouse.operators.grouping import stack
@@ -39,18 +39,16 @@ class WalletBalances(KeyedStreamJob):
         ).withColumn("events", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The first version lists every wallet; later ones hold only those that moved.
-        how = "left" if batch_id == 0 else "inner"
-        self.table.update(
-            self.read()
-            .join(self._wallet_changes(batch), WALLET, how)
-            .select(
+        with cached(self._wallet_changes(batch)) as changes:
+            # The first version lists every wallet; later ones hold only those that moved.
+            wallets = self.table.read(changes.select(*WALLET)) if batch_id else self.read()
+            moved = wallets.join(changes, WALLET, "left").select(
                 *WALLET,
                 as_total(F.col("balance") + or_zero("change")).alias("balance"),
                 (F.col("event_count") + or_zero("events")).alias("event_count"),
                 F.greatest("last_event_at", "latest").alias("last_event_at"),
             )
-        )
+            self.table.update(moved)
 
     def read(self) -> DataFrame:
         if self.table.next_version() > 0:
@@ -111,16 +109,15 @@ class PlaySessions(KeyedStreamJob):
             self.table.update(_united(slots.unionByName(nearby)), removals=nearby)
 
     def _sessions_near(self, slots: DataFrame) -> DataFrame:
-        """The stored sessions that the batch's bets may touch. Old files are skipped by date."""
+        """The stored sessions that the batch's bets may touch. The scan skips long-ended ones."""
         pause = interval(SESSION_PAUSE)
-        first_day = slots.agg(F.min(F.to_date("first_bet_time"))).first()[0]
         reach = slots.groupBy(*WALLET).agg(
             (F.min("first_bet_time") - pause).alias("earliest"),
             (F.max("last_bet_time") + pause).alias("latest"),
         )
         return (
-            self.read()
-            .where(within("last_bet_time", first_day and first_day - DAY))
+            self.table.read(slots.select(*WALLET))
+            .where(F.col("last_bet_time") >= reach.agg(F.min("earliest")).scalar())
             .join(reach, WALLET)
             .where("last_bet_time >= earliest AND first_bet_time <= latest")
             .select(*self.schema.names)

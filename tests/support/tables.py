@@ -30,7 +30,10 @@ def arrow_table(schema, rows):
         return Decimal(cell) if cell is not None and pa.types.is_decimal(field.type) else cell
 
     fields = to_arrow_schema(schema)
-    records = [{f.name: value(f, cell) for f, cell in zip(fields, row, strict=True)} for row in rows]
+    records = [
+        {field.name: value(field, cell) for field, cell in zip(fields, row, strict=True)}
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, fields)
 
 

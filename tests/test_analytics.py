@@ -11,10 +11,11 @@ import pytest
 
 from tallyhouse import Inputs
 from tallyhouse.analytics import estimates, outliers, segments
+from tallyhouse.analytics.providers import open_stake_exposure
 from tallyhouse.analytics.sampling import audit_sample
 from tallyhouse.queries import analytics
 from tallyhouse.queries.statements import statement
-from tallyhouse.schemas import DATE, ID, INPUTS, TOTAL, WALLET, columns
+from tallyhouse.schemas import BETS, DATE, ID, INPUTS, TOTAL, WALLET, columns
 from tests.support.example import EXAMPLE
 from tests.support.tables import at, bag, frame, on, run_sql, tuples, write_tables
 
@@ -31,6 +32,13 @@ def log_points(rows):
     return np.sign(amounts) * np.log1p(np.abs(amounts))
 
 
+def test_exposure_covers_every_hour_of_a_night_in_which_clocks_change(spark, example):
+    night = [(1, "ann", "Alpha", at("03-08 00:30"), at("03-08 04:00"), 5, 0, at("03-09"))]
+    bets = frame(spark, BETS, night)
+    hours = open_stake_exposure(bets, example.catalog, on("03-08"), on("03-09"))
+    assert sorted(tuples(hours, "hour_mark")) == [(at(f"03-08 0{hour}"),) for hour in (1, 2, 3, 4)]
+
+
 def test_active_players_are_within_five_percent(spark, data_dir):
     bets = run_sql(
         data_dir,
@@ -92,7 +100,9 @@ def test_heavy_players_among_no_names_or_more_than_the_sketch_holds(spark, size)
 
 def test_sample_takes_one_in_a_hundred_of_every_stratum(spark, data_dir):
     def band(closing):
-        return "unknown" if closing is None else ("zero", "positive", "negative")[int(np.sign(closing))]
+        if closing is None:
+            return "unknown"
+        return "zero" if closing == 0 else "positive" if closing > 0 else "negative"
 
     carried = tuples(Inputs(spark, data_dir)["carried_balances"], *WALLET, "closing")
     sizes = Counter((product, band(closing)) for _, product, closing in carried)
@@ -127,7 +137,7 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
     means = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((points - means[labels]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[labels]) ** 2).sum() <= 0.6 * len(points) * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("deposits", [[], [5], [5, 5, 0, 900, 0]])
@@ -143,7 +153,8 @@ def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     earlier = log_points([day[2:] for day in days if day[0] < on("03-07")])
     scored = sorted(day for day in days if day[0] >= on("03-07"))
     offsets = log_points([day[2:] for day in scored]) - earlier.mean(axis=0)
-    expected = np.sqrt((offsets @ np.linalg.inv(np.cov(earlier.T, bias=True)) * offsets).sum(axis=1))
+    precision = np.linalg.inv(np.cov(earlier.T, bias=True))
+    expected = np.sqrt((offsets @ precision * offsets).sum(axis=1))
 
     result = sorted(tuples(analytics.gap_outlier_scores(spark, data_dir)))
     assert [row[:-1] for row in result] == scored

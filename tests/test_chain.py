@@ -42,7 +42,9 @@ def entry(entry_id, second, old, new):
 def random_ledger(instants, size):
     chance = random.Random(instants)
     balances = [0, 1, 2, 3, 4, None]
-    return [entry(i, chance.randrange(instants), *chance.choices(balances, k=2)) for i in range(size)]
+    return [
+        entry(i, chance.randrange(instants), *chance.choices(balances, k=2)) for i in range(size)
+    ]
 
 
 def swapped_pairs():

@@ -35,9 +35,9 @@ def database(spark, messy_dir):
 
 def test_feather_shards_are_chosen_by_name_and_matched_by_column(spark, messy, store, tmp_path):
     log = arrow_table(ACCOUNT_LOG, messy["account_log"])
-    reordered = log[500:].select(log.column_names[::-1])
+    reordered = log[500:].select(log.column_names[::-1]).append_column("extra", log[500:][0])
     feather.write_feather(log[:500], tmp_path / "account_log_0.ft", compression="zstd")
-    feather.write_feather(reordered.append_column("extra", log[500:][0]), tmp_path / "x_account_log")
+    feather.write_feather(reordered, tmp_path / "x_account_log")
     feather.write_feather(log[:0], tmp_path / "account_log_without_rows.ft")
     feather.write_feather(log, tmp_path / "ACCOUNT_LOG.ft")
 
@@ -106,7 +106,9 @@ def test_a_missing_csv_column_stops_the_read(spark, tmp_path):
 def test_an_export_can_be_narrowed_to_members_and_a_game_type(example, store):
     period = on("02-01"), on("04-01")
     narrowed = exchange.export_member_bets(example, store, *period, [ANN], "ESport")
-    assert tuples(narrowed, "bet_id", "payout_time_utc", "net_total") == [(4, at("02-23 02:00"), -30)]
+    assert tuples(narrowed, "bet_id", "payout_time_utc", "net_total") == [
+        (4, at("02-23 02:00"), -30)
+    ]
     assert exchange.export_member_bets(example, store, *period, [DEE], "ESport").isEmpty()
 
 

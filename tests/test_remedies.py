@@ -26,16 +26,19 @@ def entry(entry_id, member, label, amount, old=0, new=0):
     return entry_id, member, LATER, label, amount, old, new, LATER
 
 
+def reading(member):
+    product = {1: SPORT, 8: LOTTO, 12: SPORT}.get(member, ALPHA)
+    return member, member, product, CAPTURE, CAPTURE, 0 if member == 9 else 10
+
+
 def planted_faults():
-    """One member per fault, made up for the test. Each wallet was read as 10 unless stated."""
-    product = {1: SPORT, 8: LOTTO, 12: SPORT}
+    """One member per fault, made up for the test."""
+    exempt_lotto = LOTTO, False, False, None, None, False, True
     return EXAMPLE | {
         "members": [(member, f"m{member}", None) for member in range(1, 14)],
         "products": [*EXAMPLE["products"], (LOTTO, "Lotto")],
-        "product_rules": [*EXAMPLE["product_rules"], (LOTTO, False, False, None, None, False, True)],
-        "wallet_snapshot": [
-            (m, m, product.get(m, ALPHA), CAPTURE, CAPTURE, 0 if m == 9 else 10) for m in range(1, 14)
-        ],
+        "product_rules": [*EXAMPLE["product_rules"], exempt_lotto],
+        "wallet_snapshot": [reading(member) for member in range(1, 14)],
         "balance_corrections": [],
         "sport_feed": [(1, "M1", at("02-22 03:00"), at("02-22 06:00"), 25, 0, True)],
         "bets": [

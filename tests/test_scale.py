@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse import Inputs
 from tallyhouse.audits import capture, duplicates
 from tallyhouse.operators import activity, deltas
-from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 from tallyhouse.operators.wallets import apply_corrections
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.report import gap_report
 from tallyhouse.queries import balances, reports
-from tallyhouse.schemas import BALANCE_CORRECTIONS, BETS, WALLET_SNAPSHOT
+from tallyhouse.schemas import BALANCE_CORRECTIONS, BETS, INPUTS, WALLET_SNAPSHOT
+from tests.support.example import EXAMPLE
 from tests.support.spark import MANY_PARTITIONS, NO_AUTO_BROADCAST, configured, plan_of
-from tests.support.tables import bag, on
+from tests.support.tables import bag, frame, on
 
 # With these settings a few thousand rows count as a hot key and nothing is broadcast by chance.
 TINY_CLUSTER = {
@@ -105,6 +106,16 @@ def test_a_catalog_beyond_its_size_limit_is_joined_without_broadcast(spark, exam
         assert bag(transfers(10)) == bag(transfers(1 << 20))
 
 
+def test_a_catalog_that_does_not_come_from_files_is_measured_by_its_rows(spark):
+    def keyed(limit):
+        catalog = Catalog(lambda name: frame(spark, INPUTS[name], EXAMPLE[name]), limit)
+        return spark.range(9).toDF("product_id").join(catalog.key_of_product, "product_id")
+
+    with configured(spark, NO_AUTO_BROADCAST):
+        assert "SortMergeJoin" not in plan_of(keyed(3 * BYTES_PER_ROW))
+        assert "Broadcast" not in plan_of(keyed(BYTES_PER_ROW))
+
+
 def test_the_rebuild_reads_only_the_bets_and_columns_that_it_needs(spark, example_dir):
     scan = scan_of(balances.capture_bet_deltas(spark, example_dir), "bets")
     assert "GreaterThanOrEqual(payout_time,2020-02-15T00:00)" in scan

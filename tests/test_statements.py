@@ -1,25 +1,46 @@
 """Every query that SQL can state agrees with that SQL, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.queries import named_queries
 from tallyhouse.queries.statements import has_statement, statement
-from tests.support.spark import plan_of
-from tests.support.tables import assert_same, run_sql
+from tests.support.spark import MANY_PARTITIONS, configured, plan_of
+from tests.support.tables import assert_same, run_sql, write_tables
 
 STATED = [name for name in named_queries() if has_statement(name)]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, sample_dir, name):
-    result = named_queries()[name](spark, sample_dir)
-    assert_same(result, run_sql(sample_dir, statement(name)))
-    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query on one set of tables.
+
+    Small queries leave most cores idle, so they are run side by side before their tests report.
+    """
+    tables, data_dir = request.param, request.getfixturevalue(request.param)
+
+    def compare(name):
+        expected = run_sql(data_dir, statement(name))
+        assert expected.num_rows > 0 or tables == "empty_dir"
+        result = named_queries()[name](spark, data_dir)
+        assert_same(result, expected)
+        plan = plan_of(result)
+        assert not [operator for operator in UNSCALABLE if operator in plan]
+
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    settings = MANY_PARTITIONS if tables == "messy_dir" else {}
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, many_partitions, messy_dir, name):
-    expected = run_sql(messy_dir, statement(name))
-    assert expected.num_rows > 0
-    assert_same(named_queries()[name](spark, messy_dir), expected)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

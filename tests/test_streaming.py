@@ -69,10 +69,10 @@ def deliveries(tables, count):
     chance = random.Random(5)
     parts = [{name: [] for name in STREAMED} for _ in range(count)]
     for name, time in STREAMED.items():
-        in_order = sorted((as_datetime(row[time] or datetime.min), i) for i, row in enumerate(tables[name]))
-        for place, (_, index) in enumerate(in_order):
+        in_order = sorted(tables[name], key=lambda row: as_datetime(row[time] or datetime.min))
+        for place, row in enumerate(in_order):
             due = place * count // len(in_order)
-            parts[chance.choice([due, due, chance.randrange(count)])][name].append(tables[name][index])
+            parts[chance.choice([due, due, chance.randrange(count)])][name].append(row)
     return parts
 
 
