@@ -256,10 +256,11 @@ def _dump_query(inputs, store, database, sql, name, split_on, rows_per_file):
     _DATABASE,
     _argument("table", "the provider's table or a view, with the columns of sport_feed"),
     _date("edges", "edges of the time slices, on the provider's clock", nargs="+"),
+    _argument("--time-column", "the bet time as the database spells it", default="bet_time"),
 )
-def _fetch_void_bets(inputs, store, database, table, edges):
+def _fetch_void_bets(inputs, store, database, table, edges, time_column):
     """Fetch a provider's void bets with one query per time slice."""
-    feed = _connect(inputs, database).table_in_slices(table, "bet_time", edges)
+    feed = _connect(inputs, database).table_in_slices(table, time_column, edges)
     return exchange.dump_table(store, exchange.fetch_void_bets(feed, edges), "void_bets")
 
 

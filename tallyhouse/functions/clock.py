@@ -51,17 +51,18 @@ def on_days(column: str, start: date | None = None, end: date | None = None) ->
     return _half_open(F.col(column), start, end, F.lit)
 
 
-def time_slices(column: str, edges: Sequence[date]) -> list[Column]:
-    """One test per slice between rising ``edges``. Only the last slice includes its end.
-
-    A time that falls exactly on an inner edge thus lies in one slice, not in two.
-    """
+def slice_bounds(edges: Sequence[date]) -> list[tuple[datetime, datetime]]:
+    """The start and end of each time slice between rising ``edges``."""
     bounds = list(pairwise(map(as_datetime, edges)))
     if not bounds or any(start >= end for start, end in bounds):
         raise ValueError("slices need two or more edges in rising order")
-    *inner, (start, end) = bounds
-    final = F.col(column).between(instant(start), instant(end))
-    return [*(within(column, *bound) for bound in inner), final]
+    return bounds
+
+
+def wall_clock(moment: Column, zone: str) -> Column:
+    """What the clocks of ``zone`` showed at a zoned timestamp."""
+    in_utc = instant(date(1970, 1, 1)) + interval(MICROSECOND) * F.unix_micros(moment)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def shift_hours(column: str, hours: int) -> Column:

@@ -66,7 +66,8 @@ def test_imported_tables_can_serve_as_inputs(run, spark, example, store, tmp_pat
     run("ingest-feather", tmp_path, "members")
     run("dump-table", database, "feed", "--prefix", "sport_", "--where", "is_settled")
     run("dump-query", database, "SELECT * FROM feed", "copy", "--split-on", '"bet_id"')
-    run("fetch-void-bets", database, "feed", "2020-02-15", "2020-02-22", "2020-03-07")
+    edges = "2020-02-15", "2020-02-22", "2020-03-07"
+    run("fetch-void-bets", database, "feed", *edges, "--time-column", '"bet_time"')
 
     Inputs(spark, store.root).check("members", "sport_feed")
     assert tuples(store.input_table("copy").read()) == EXAMPLE["sport_feed"]

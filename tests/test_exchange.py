@@ -138,13 +138,24 @@ def test_a_query_without_rows_is_dumped_as_an_empty_table(database, store):
 
 
 def test_slices_are_separate_filtered_queries_that_share_no_row(database, messy_dir):
-    feed = database.table_in_slices("feed", "bet_time", FEED_SLICE_EDGES)
+    feed = database.table_in_slices("feed", '"bet_time"', FEED_SLICE_EDGES)
     voided = exchange.fetch_void_bets(feed, FEED_SLICE_EDGES)
     assert_same(voided, run_sql(messy_dir, statement("fetch_void_bets_sliced")))
 
-    plan = plan_of(voided, "formatted")
-    assert plan.count("*EqualTo(net_amount,0.0000)") == len(FEED_SLICE_EDGES) - 1
-    assert "*LessThan(bet_time,2020-02-18T00:00)" in plan
+    assert voided.rdd.getNumPartitions() == len(FEED_SLICE_EDGES) - 1
+    assert "*EqualTo(net_amount,0.0000)" in plan_of(voided, "formatted")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Taipei"])
+def test_database_times_are_read_as_written_whatever_the_machine_zone(spark, database, zone):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        sql = "SELECT TIMESTAMP('2020-03-08 02:30:00.000001') AS moment FROM sysibm.sysdummy1"
+        assert tuples(database.query(sql)) == [(at("03-08 02:30:00.000001"),)]
+    finally:
+        zones.setDefault(usual)
 
 
 def test_a_database_does_not_show_its_credentials(spark):

@@ -33,7 +33,7 @@ def test_times_before_1970_are_floored_downwards(spark):
 @pytest.mark.parametrize("edges", [[], ["03-01"], ["03-01", "03-01"], ["03-02", "03-01"]])
 def test_slices_need_rising_edges(edges):
     with pytest.raises(ValueError, match="rising"):
-        clock.time_slices("bet_time", [on(edge) for edge in edges])
+        clock.slice_bounds([on(edge) for edge in edges])
 
 
 def test_a_range_of_days_cannot_run_backwards():
