@@ -10,9 +10,10 @@ agree. One member's ledger is thus spread over many tasks; only the entries of a
 stay together, because each choice among them depends on all earlier ones.
 """
 
-from collections import OrderedDict, defaultdict, deque
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections import OrderedDict, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,22 @@ from tallyhouse.operators.ordered import BLOCK, Sequences, last_before, step_num
 from tallyhouse.schemas import MONEY
 from tallyhouse.session import materialize, ship_with_tasks
 
+ROWS_PER_BATCH = 10_000
+
+
+class _Entry(NamedTuple):
+    """A tied entry: ``place`` by id, ``step_no`` as chained, ``incoming`` the balance before it."""
+
+    entry_id: int
+    member_id: int
+    added_at: int
+    old_balance: int | None
+    new_balance: int | None
+    place: int
+    step_no: int
+    incoming: int | None
+    block: int
+
 
 def chain_order(log: DataFrame) -> DataFrame:
     """Number each member's dated entries in chained order, flagging real gaps and moved entries."""
@@ -33,7 +50,7 @@ def chain_order(log: DataFrame) -> DataFrame:
         .join(_balances_handed_on(chained), ["member_id", "step_no"], "left")
         .withColumn("incoming", F.expr("IF(handed IS NULL, incoming, handed.new_balance)"))
     )
-    return chained.unionByName(single.drop("handed")).selectExpr(
+    return chained.unionByName(single.select(*_Entry._fields)).selectExpr(
         "entry_id",
         "member_id",
         "added_at",
@@ -57,16 +74,19 @@ def _in_id_order(log: DataFrame) -> DataFrame:
     neighbours = [look("added_at").over(ledgers.within_block) for look in (F.lag, F.lead)]
     return ledgers.rows.withColumns(
         {
+            "block": F.col(BLOCK),
             "step_no": F.col("place"),
             "incoming": F.col("previous.new_balance"),
             "tied": F.col("added_at").isin(*neighbours).eqNullSafe(True),
         }
-    ).drop("previous")
+    ).select(*_Entry._fields, "tied")
 
 
 def _walk(tied: DataFrame) -> DataFrame:
     ship_with_tasks(__name__)
-    return tied.groupBy(BLOCK).applyInArrow(_walk_block, tied.schema.toNullable())
+    blocks = tied.select(*_Entry._fields).repartition("block")
+    in_order = blocks.sortWithinPartitions("block", "member_id", "step_no")
+    return in_order.mapInArrow(_walk_batches, in_order.schema.toNullable())
 
 
 def _balances_handed_on(entries: DataFrame) -> DataFrame:
@@ -90,58 +110,64 @@ def _settle_seams(walked: DataFrame) -> DataFrame:
         seams = F.broadcast(seams)
         at_seam = F.expr("member_id = head.member_id AND step_no = head.step_no")
         incoming = F.when(at_seam, F.col("handed.new_balance")).otherwise(F.col("incoming"))
-        mended = walked.join(seams, BLOCK).withColumn("incoming", incoming).select(*walked.columns)
-        walked = walked.join(seams, BLOCK, "left_anti").unionByName(_walk(mended))
+        mended = walked.join(seams, "block").withColumn("incoming", incoming)
+        walked = walked.join(seams, "block", "left_anti").unionByName(_walk(mended))
 
 
 def _wrong_seams(walked: DataFrame) -> DataFrame:
     """The blocks whose first entry assumed another balance than the previous block ends with."""
-    ends = walked.groupBy(BLOCK).agg(
+    ends = walked.groupBy("block").agg(
         F.min(F.struct("member_id", "step_no", "incoming")).alias("head"),
         F.max(F.struct("member_id", "step_no", "new_balance")).alias("tail"),
     )
     return (
-        ends.select(BLOCK, "head", "head.member_id", "head.step_no")
+        ends.select("block", "head", "head.member_id", "head.step_no")
         .join(_balances_handed_on(ends.select("tail.*")), ["member_id", "step_no"])
         .where("NOT head.incoming <=> handed.new_balance")
-        .select(BLOCK, "head", "handed")
+        .select("block", "head", "handed")
     )
 
 
-def _walk_block(block: pa.Table) -> pa.Table:
-    """Renumber the tied entries of one block and note the balance that each one follows."""
-    block = block.sort_by([("member_id", "ascending"), ("step_no", "ascending")])
-    members, times, ids, old, new, steps, incoming = (
-        block[name].cast(pa.int64()).to_pylist()
-        for name in ("member_id", *ENTRY_ORDER, "old_balance", "new_balance", "step_no", "incoming")
-    )
+def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted entries through ``_renumbered``, holding only one instant's at a time."""
+    schema = None
+
+    def entries() -> Iterator[_Entry]:
+        nonlocal schema
+        for batch in batches:
+            schema = batch.schema
+            yield from map(_Entry, *(column.cast(pa.int64()).to_pylist() for column in batch))
+
+    walked = _renumbered(entries())
+    while chunk := list(islice(walked, ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+
+def _renumbered(entries: Iterable[_Entry]) -> Iterator[_Entry]:
+    """Chain each instant's entries, from where the previous instant ended if it is adjacent."""
     balance = next_place = None
-    for (member, _), tie in groupby(range(len(ids)), key=lambda row: (members[row], times[row])):
-        rows = list(tie)
-        first_step = steps[rows[0]]
-        if (member, first_step) != next_place:
-            balance = incoming[rows[0]]
-        chained = _chain(sorted(rows, key=ids.__getitem__), old, new, balance)
-        for step, row in enumerate(chained, first_step):
-            steps[row], incoming[row], balance = step, balance, new[row]
-        next_place = (member, first_step + len(rows))
-    for name, values in (("step_no", steps), ("incoming", incoming)):
-        block = block.set_column(block.column_names.index(name), name, pa.array(values, pa.int64()))
-    return block
-
-
-def _chain(
-    rows: Sequence[int], old: Sequence[int | None], new: Sequence[int | None], balance: int | None
-) -> Iterator[int]:
-    """Yield the ``rows`` of one instant, given in id order, in chained order. Takes linear time."""
-    unplaced = OrderedDict.fromkeys(rows)
-    starting_from = defaultdict(deque)
-    for row in rows:
-        starting_from[old[row]].append(row)
+    for (block, member, _), group in groupby(entries, lambda e: (e.block, e.member_id, e.added_at)):
+        tie = list(group)
+        first = tie[0]
+        if (block, member, first.step_no) != next_place:
+            balance = first.incoming
+        for step_no, entry in enumerate(_chained(tie, balance), first.step_no):
+            yield entry._replace(step_no=step_no, incoming=balance)
+            balance = entry.new_balance
+        next_place = block, member, first.step_no + len(tie)
+
+
+def _chained(tie: Iterable[_Entry], balance: int | None) -> Iterator[_Entry]:
+    """Yield the entries of one instant in chained order, at constant cost for each choice."""
+    unplaced = OrderedDict.fromkeys(sorted(tie, key=lambda entry: entry.entry_id))
+    starting_from = defaultdict(list)
+    for entry in reversed(unplaced):
+        starting_from[entry.old_balance].append(entry)
     while unplaced:
         if balance is None or not starting_from.get(balance):
-            balance = old[next(iter(unplaced))]
-        row = starting_from[balance].popleft()
-        del unplaced[row]
-        balance = new[row]
-        yield row
+            # The smallest unplaced id is also the next one due among those with its old balance.
+            balance = next(iter(unplaced)).old_balance
+        entry = starting_from[balance].pop()
+        del unplaced[entry]
+        balance = entry.new_balance
+        yield entry

@@ -97,6 +97,7 @@ def _switch(flag: str, meaning: str) -> Argument:
 _CUTOFF = _date("cutoff", "date of the rebuilt snapshot")
 _DRY_RUN = _switch("--dry-run", "store nothing; use with --show")
 _DATABASE = _argument("database", "JSON file with the JDBC url and options", type=Path)
+_SPLIT_ON = _argument("--split-on", "whole-number column to fetch ranges of", required=True)
 _ROWS_PER_FILE = _argument(
     "--rows-per-file", "most rows in one file", type=int, default=exchange.ROWS_PER_FILE
 )
@@ -229,11 +230,12 @@ def _ingest_feather(inputs, store, folder, table):
     _argument("table", "name of the database table"),
     _argument("--where", "condition in Spark SQL"),
     _argument("--prefix", "put this before the stored table's name", default=""),
+    _SPLIT_ON,
     _ROWS_PER_FILE,
 )
-def _dump_table(inputs, store, database, table, where, prefix, rows_per_file):
+def _dump_table(inputs, store, database, table, where, prefix, split_on, rows_per_file):
     """Copy a database table into files of bounded size."""
-    source = _connect(inputs, database).table(table)
+    source = _connect(inputs, database).table_in_chunks(table, split_on, rows_per_file)
     return exchange.dump_table(store, source, table, where, rows_per_file, prefix)
 
 
@@ -242,7 +244,7 @@ def _dump_table(inputs, store, database, table, where, prefix, rows_per_file):
     _DATABASE,
     _argument("sql", "query in the database's dialect"),
     _argument("name", "name of the stored table"),
-    _argument("--split-on", "whole-number column to fetch ranges of", required=True),
+    _SPLIT_ON,
     _ROWS_PER_FILE,
 )
 def _dump_query(inputs, store, database, sql, name, split_on, rows_per_file):

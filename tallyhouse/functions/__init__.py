@@ -1 +1 @@
-"""Column expressions for time, money and ledger labels."""
+"""Column expressions for time, money, ids, text and ledger labels."""

@@ -8,11 +8,11 @@ from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import on_days, within
+from tallyhouse.functions.ids import is_one_of
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
@@ -82,7 +82,7 @@ class Inputs:
 
     def for_members(self, member_ids: Iterable[int]) -> "Inputs":
         """The inputs of some members only. Bets narrow down when they are joined to the members."""
-        return self._narrowed("member_id", F.col("member_id").isin(list(member_ids)))
+        return self._narrowed("member_id", is_one_of("member_id", member_ids))
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """Follow a table as a stream of its files; ``options`` go to Spark's file source."""

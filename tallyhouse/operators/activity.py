@@ -6,13 +6,14 @@ the side of an inner or left join that adaptive execution can split when one pla
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant, shift_hours
 from tallyhouse.functions.labels import transfer_direction, transfer_wallet_key
 from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
@@ -49,6 +50,20 @@ def attribute_bets(
     return attributed.select("bet_id", *WALLET, *BET_FACTS, "captured_at", "balance")
 
 
+def condense_bets(bets: DataFrame, placed_after: Column) -> DataFrame:
+    """Fold the bets placed after a moment into one per player and game type, keeping their sum.
+
+    Past the last capture a bet's exact times no longer matter to a rebuild, so the longer the
+    period, the more of its bets are summed on the map side instead of being joined one by one.
+    """
+    later = (
+        bets.where(F.col("bet_time") > placed_after)
+        .groupBy("player_name", "game_type")
+        .agg(F.min("bet_time").alias("bet_time"), F.sum("net_amount").alias("net_amount"))
+    )
+    return stack(bets.where(F.col("bet_time") <= placed_after), later)
+
+
 def classify_transfers(log: DataFrame, catalog: Catalog) -> DataFrame:
     """Pick the transfers out of the ledger, with their direction and product.
 

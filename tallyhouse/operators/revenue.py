@@ -16,6 +16,8 @@ from tallyhouse.operators.activity import with_member_name
 from tallyhouse.operators.grouping import sum_side_by_side, top_per_group
 from tallyhouse.schemas import GAP_REPORT
 
+GAP_ORDER = ["gap", "member_id"]
+
 
 def cash_entries(log: DataFrame) -> DataFrame:
     """The dated deposits, withdrawals and bonuses of the ledger, told apart by ``kind``."""
@@ -89,25 +91,25 @@ def positive_wallet_total(balances: DataFrame) -> DataFrame:
 
 
 def gap_report(
-    amounts: DataFrame,
+    totals: DataFrame,
     balances: DataFrame,
     central: DataFrame,
     members: DataFrame,
     day: date,
     size: int,
 ) -> DataFrame:
-    """The ``size`` members with the smallest gap in one day's ``member_amounts``.
+    """The ``size`` members with the smallest gap in one day's ``member_totals``.
 
     Bonuses and the money held at the start of the day may explain a gap, so they are shown beside
     it, but they do not change it.
     """
     measures = sum_side_by_side(
         ["member_id"],
-        member_totals(amounts),
+        totals,
         positive_wallet_total(balances),
         central.select("member_id", "central_opening"),
     )
-    leaders = measures.orderBy("gap", "member_id").limit(size)
+    leaders = measures.orderBy(*GAP_ORDER).limit(size)
     named = with_member_name(leaders, members).withColumn("report_date", F.lit(day))
     return named.select(*GAP_REPORT.names)
 
@@ -127,7 +129,7 @@ def report_revisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def gap_leaders(totals: DataFrame, size: int) -> DataFrame:
     """The ``size`` members with the smallest gap on each ``report_date``, with their rank."""
-    return top_per_group(totals, ["report_date"], ["gap", "member_id"], size, "gap_rank")
+    return top_per_group(totals, ["report_date"], GAP_ORDER, size, "gap_rank")
 
 
 def rolling_gap_leaders(

@@ -109,9 +109,12 @@ class Rebuild:
 
     def changes(self) -> DataFrame:
         """Every wallet with the sums of its bets and transfers."""
+        bets = self.period_bets()
+        if as_datetime(self.cutoff) > self.inputs.settings.captured_to:
+            bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
         return attach_deltas(
             self.wallets,
-            deltas.capture_bet_deltas(self.bets()),
+            deltas.capture_bet_deltas(self._attributed(bets)).drop("straddle_count", "later_count"),
             deltas.transfer_deltas(self.transfers()),
         )
 

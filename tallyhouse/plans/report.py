@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.clock import DAY
+from tallyhouse.functions.ids import is_one_of
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators import revenue
 from tallyhouse.operators.central import central_balance_at, central_balance_daily
@@ -16,16 +17,21 @@ def member_amounts(inputs: Inputs, start: date | None = None, end: date | None =
 
 
 def gap_report(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
-    """The gap report of ``day``; ``balances`` holds each wallet's ``opening`` on that day."""
-    settings = inputs.settings
-    return revenue.gap_report(
-        member_amounts(inputs, day, day + DAY),
-        balances,
-        central_balance_at(inputs.ledger(settings.ledger_start), day),
-        inputs["members"],
-        day,
-        settings.report_size,
-    )
+    """The gap report of ``day``; ``balances`` holds each wallet's ``opening`` on that day.
+
+    Only a member who was active on the day can have a negative gap. If those fill the report, as
+    on any busy day, the whole ledger, the balances and the names are searched for them alone.
+    """
+    size = inputs.settings.report_size
+    totals = revenue.member_totals(member_amounts(inputs, day, day + DAY))
+    leaders = totals.where("gap < 0").orderBy(*revenue.GAP_ORDER).limit(size).toArrow()
+    if leaders.num_rows == size:
+        member_ids = leaders["member_id"].to_pylist()
+        totals = inputs.spark.createDataFrame(leaders)
+        inputs = inputs.for_members(member_ids)
+        balances = balances.where(is_one_of("member_id", member_ids))
+    central = central_balance_at(inputs.ledger(inputs.settings.ledger_start), day)
+    return revenue.gap_report(totals, balances, central, inputs["members"], day, size)
 
 
 def funds_statement(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:

@@ -21,16 +21,20 @@ def read_feather_shards(
     """Read all files of ``folder`` whose name contains ``name_part``, matching columns by name.
 
     Spark lists and fetches the files and the executors decode them, one shard at a time. A shard
-    must be smaller than 2 GiB. As everywhere in Spark, files that are empty or whose name starts
-    with a dot or an underscore are not data. A shard that does not fit ``schema`` fails the job.
+    must be smaller than 2 GiB. As everywhere in Spark, files whose name starts with a dot or an
+    underscore are not data. A shard that does not fit ``schema`` fails the job.
     """
     shards = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*{literal_glob(name_part)}*")
         .load(folder)
     )
-    if not shards.inputFiles():
+    listed = len(shards.inputFiles())
+    if not listed:
         raise MissingInputError(f"no file in {folder} has {name_part!r} in its name")
+    # Spark passes over files of no bytes in silence, but such a shard was never written out.
+    if shards.count() < listed:
+        raise MissingInputError(f"{folder} holds an empty file with {name_part!r} in its name")
     declared = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,8 +64,9 @@ def test_imported_tables_can_serve_as_inputs(run, spark, example, store, tmp_pat
     feather.write_feather(arrow_table(MEMBERS, EXAMPLE["members"]), tmp_path / "members.ft")
 
     run("ingest-feather", tmp_path, "members")
-    run("dump-table", database, "feed", "--prefix", "sport_", "--where", "is_settled")
-    run("dump-query", database, "SELECT * FROM feed", "copy", "--split-on", '"bet_id"')
+    by_id = "--split-on", '"bet_id"'
+    run("dump-table", database, "feed", "--prefix", "sport_", "--where", "is_settled", *by_id)
+    run("dump-query", database, "SELECT * FROM feed", "copy", *by_id)
     edges = "2020-02-15", "2020-02-22", "2020-03-07"
     run("fetch-void-bets", database, "feed", *edges, "--time-column", '"bet_time"')
 

@@ -67,8 +67,11 @@ def test_a_shard_that_does_not_fit_is_named(spark, tmp_path, shard):
         read_feather_shards(spark, str(tmp_path), "products", PRODUCTS).collect()
 
 
-def test_a_folder_without_shards_is_an_error(spark, tmp_path):
-    with pytest.raises(MissingInputError):
+def test_absent_or_unwritten_shards_are_an_error(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no file"):
+        read_feather_shards(spark, str(tmp_path), "products", PRODUCTS)
+    (tmp_path / "products_0.ft").touch()
+    with pytest.raises(MissingInputError, match="empty file"):
         read_feather_shards(spark, str(tmp_path), "products", PRODUCTS)
 
 

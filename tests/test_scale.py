@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import Inputs
+from tallyhouse import Inputs, Settings
 from tallyhouse.audits import capture, duplicates
 from tallyhouse.operators import activity, deltas
 from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
@@ -138,6 +138,18 @@ def test_a_ledger_kept_by_month_is_pruned_by_month(spark, example, tmp_path):
     assert bag(march) == bag(example.ledger(on("03-01")))
 
 
+def test_a_report_filled_by_active_members_searches_the_ledger_for_them_alone(spark, messy_dir):
+    def report(size):
+        inputs = Inputs(spark, messy_dir, Settings(report_size=size))
+        openings = inputs["carried_balances"].withColumnRenamed("closing", "opening")
+        return gap_report(inputs, openings, on("03-09"))
+
+    short, whole = report(3), report(100)
+    assert "In(member_id" in scan_of(short, "account_log")
+    assert "In(member_id" not in plan_of(whole, "formatted")
+    assert bag(short) == bag(whole.orderBy("gap", "member_id").limit(3))
+
+
 def test_a_backfill_never_shuffles_its_dense_result(example):
     plan = plan_of(DailyRun.from_carried(example, on("03-16")).snapshots())
     assert "Exchange" not in plan[: plan.index("Generate explode(sequence")]
