@@ -12,12 +12,14 @@ stay together, because each choice among them depends on all earlier ones.
 
 from collections import OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.audits.ledger import CHAIN_COLUMNS, ENTRY_ORDER
 from tallyhouse.operators.ordered import BLOCK, Sequences, last_before, step_number
@@ -86,7 +88,8 @@ def _walk(tied: DataFrame) -> DataFrame:
     ship_with_tasks(__name__)
     blocks = tied.select(*_Entry._fields).repartition("block")
     in_order = blocks.sortWithinPartitions("block", "member_id", "step_no")
-    return in_order.mapInArrow(_walk_batches, in_order.schema.toNullable())
+    schema = in_order.schema.toNullable()
+    return in_order.mapInArrow(partial(_walk_batches, to_arrow_schema(schema)), schema)
 
 
 def _balances_handed_on(entries: DataFrame) -> DataFrame:
@@ -128,17 +131,13 @@ def _wrong_seams(walked: DataFrame) -> DataFrame:
     )
 
 
-def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream sorted entries through ``_renumbered``, holding only one instant's at a time."""
-    schema = None
-
-    def entries() -> Iterator[_Entry]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema
-            yield from map(_Entry, *(column.cast(pa.int64()).to_pylist() for column in batch))
-
-    walked = _renumbered(entries())
+    walked = _renumbered(
+        _Entry(*row)
+        for batch in batches
+        for row in zip(*(column.cast(pa.int64()).to_pylist() for column in batch))
+    )
     while chunk := list(islice(walked, ROWS_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 

@@ -85,11 +85,17 @@ class Inputs:
         return self._narrowed("member_id", is_one_of("member_id", member_ids))
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
-        """Follow a table as a stream of its files; ``options`` go to Spark's file source."""
+        """Follow a table as a stream of its files; ``options`` go to Spark's file source.
+
+        A table given as a frame must itself be a stream, for example of a message queue.
+        """
         self.check(name)
-        reader = self.spark.readStream.schema(INPUTS[name]).options(**(options or {}))
-        # The file source accepts a table that is a single file only when it is named by a pattern.
-        return reader.parquet(f"{literal_glob(self.folder)}/{{{name}.parquet}}")
+        rows = self._given.get(name)
+        if rows is None:
+            reader = self.spark.readStream.schema(INPUTS[name]).options(**(options or {}))
+            # The file source accepts a table that is a single file only if a pattern names it.
+            rows = reader.parquet(f"{literal_glob(self.folder)}/{{{name}.parquet}}")
+        return self._filtered(name, rows).select(*INPUTS[name].names)
 
     def check(self, *names: str) -> None:
         """Stop unless each named table exists and has its declared columns and types."""
@@ -115,7 +121,9 @@ class Inputs:
     def _open(self, name: str) -> DataFrame:
         if name not in self._given and name not in self._files:
             self._files[name] = self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
-        rows = self._given[name] if name in self._given else self._files[name]
+        return self._filtered(name, (self._files | self._given)[name])
+
+    def _filtered(self, name: str, rows: DataFrame) -> DataFrame:
         for column, condition in self._filters:
             if column in INPUTS[name].names:
                 rows = rows.where(condition)

@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.joins import among
 from tallyhouse.schemas import COUNT, FLAG, extended
+from tallyhouse.session import materialize
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.parquet import Table, no_rows
 
 FULL = "full"
 CHANGES = "changes"
+# With hourly updates this makes one full copy a day.
+MAX_CHANGES = 23
 
 
 class KeyedTable:
@@ -35,7 +38,7 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         rising_key: str | None = None,
-        max_changes: int = 24,
+        max_changes: int = MAX_CHANGES,
     ):
         self.spark = spark
         self.path = path
@@ -63,7 +66,10 @@ class KeyedTable:
         self._write(self.next_version(), FULL, rows.to(self.schema))
 
     def update(self, upserts: DataFrame, removals: DataFrame | None = None) -> None:
-        """Remove the keys in ``removals``, then insert or replace ``upserts``, as one step."""
+        """Remove the keys in ``removals``, then insert or replace ``upserts``, as one step.
+
+        Both are evaluated once only, so they may come from a stateful stream.
+        """
         live = self._live_folders()
         version = _version_after(live)
         changes = upserts.select(*self.schema.names, F.lit(True).alias("_present"))
@@ -73,7 +79,7 @@ class KeyedTable:
         if not live:
             self.replace(upserts)
         elif len(live) > self.max_changes:
-            self.replace(self._resolve(*self._open(live), changes))
+            self.replace(self._resolve(*self._open(live), materialize(changes)))
         else:
             self._write(version, CHANGES, changes)
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import OutOfOrderError
 from tallyhouse.inputs import Inputs
-from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.keyed import MAX_CHANGES, KeyedTable
 from tallyhouse.store import Store
 
 # A long backlog is worked off in batches of this size, so that a failure loses little work.
@@ -78,12 +78,15 @@ class KeyedStreamJob(StreamJob):
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
     rising_key: ClassVar[str | None] = None
+    max_changes: ClassVar[int] = MAX_CHANGES
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored result."""
         path = f"{self.folder}/result"
-        return KeyedTable(self.spark, path, self.schema, self.keys, self.rising_key)
+        return KeyedTable(
+            self.spark, path, self.schema, self.keys, self.rising_key, self.max_changes
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the table once, as the last step. By default the batch holds the changed rows."""

@@ -16,6 +16,7 @@ from tallyhouse.schemas import INPUTS
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.ledger_archive import LedgerArchive
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
+from tallyhouse.streaming.base import KeyedStreamJob
 from tallyhouse.streaming.ledger import (
     CashFlowWindows,
     CentralBalances,
@@ -91,6 +92,8 @@ def test_late_rows_and_stops_do_not_change_the_result(
 ):
     feed, job = Feed(spark, tmp_path / "feed", messy), JOBS[name]
     first, second, third, fourth = deliveries(messy, 4)
+    # This makes the third batch write a full copy of the result.
+    monkeypatch.setattr(KeyedStreamJob, "max_changes", 1)
 
     class StopsAfterStoring(job):
         def process(self, batch, batch_id):
@@ -185,6 +188,12 @@ def test_a_running_stream_picks_up_new_files(feed, store):
         query.stop()
 
 
+def test_a_stream_can_come_from_elsewhere_and_be_narrowed(example, store):
+    inputs = Inputs(example.spark, "unused", frames={"account_log": example.stream("account_log")})
+    balances = CentralBalances(inputs.for_members([ANN]), store).catch_up()
+    assert tuples(balances, "member_id", "central_balance") == [(ANN, 150)]
+
+
 def test_a_batch_that_does_not_follow_the_stored_ones_is_refused(feed, store):
     job = CentralBalances(feed.inputs, store)
     with pytest.raises(OutOfOrderError):
