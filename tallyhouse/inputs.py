@@ -45,8 +45,7 @@ class Inputs:
         self._file_schemas: dict[str, StructType] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows, declared = self._open(name), INPUTS[name].names
-        return rows if rows.columns == declared else rows.select(*declared)
+        return _declared_columns(name, self._open(name))
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -60,7 +59,7 @@ class Inputs:
     def ledger(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The ledger entries with ``start <= added_at < end``."""
         entries = entries_between(self._open("account_log"), start, end)
-        return entries.select(*INPUTS["account_log"].names)
+        return _declared_columns("account_log", entries)
 
     def bets_paid(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The bets with ``start <= payout_time < end``."""
@@ -95,7 +94,7 @@ class Inputs:
             reader = self.spark.readStream.schema(INPUTS[name]).options(**(options or {}))
             # The file source accepts a table that is a single file only if a pattern names it.
             rows = reader.parquet(f"{literal_glob(self.folder)}/{{{name}.parquet}}")
-        return self._filtered(name, rows).select(*INPUTS[name].names)
+        return _declared_columns(name, self._filtered(name, rows))
 
     def check(self, *names: str) -> None:
         """Stop unless each named table exists and has its declared columns and types."""
@@ -128,3 +127,8 @@ class Inputs:
             if column in INPUTS[name].names:
                 rows = rows.where(condition)
         return rows
+
+
+def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    declared = INPUTS[name].names
+    return rows if rows.columns == declared else rows.select(*declared)

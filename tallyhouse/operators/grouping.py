@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
@@ -11,13 +11,13 @@ from tallyhouse.functions.money import total
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the least row of each key by ``order``. A null loses to any value."""
-    ranking = [part for name in order for part in (F.isnull(name), F.col(name))]
-    return _one_per_key(rows, keys, F.min(F.struct(*ranking, *_others(rows, keys, order))))
+    ranking = [f"{name} IS NULL, {name}" for name in order]
+    return _one_per_key(rows, keys, "min", [*ranking, *_others(rows, keys, order)])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the greatest row of each key by ``order``. A null loses to any value."""
-    return _one_per_key(rows, keys, F.max(F.struct(*order, *_others(rows, keys, order))))
+    return _one_per_key(rows, keys, "max", [*order, *_others(rows, keys, order)])
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], size: int, rank: str) -> DataFrame:
@@ -62,6 +62,6 @@ def _others(rows: DataFrame, *taken: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if not any(name in names for names in taken)]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
-    winners = rows.groupBy(*keys).agg(winner.alias("_row"))
-    return winners.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, fields: list[str]) -> DataFrame:
+    winners = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({', '.join(fields)})) AS _row"))
+    return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -19,16 +19,16 @@ def join_hot_keys(
     aggregating by the same keys afterwards, silently defeats it. Adding a hash of the keys to the
     condition gives the join a partitioning of its own, so the split always applies.
     """
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
-    same_keys = [F.col(key) == F.col(other) for key, other in theirs.items()]
     # Equal numbers hash alike only if their types are equal too.
-    types = {field.name: field.dataType for field in rows.schema}
-    renamed = lookup.select(
-        *(F.col(key).cast(types[key]).alias(other) for key, other in theirs.items()),
-        *(name for name in lookup.columns if name not in theirs),
+    types = dict(rows.dtypes)
+    renamed = lookup.selectExpr(
+        *(f"CAST({key} AS {types[key]}) AS _their_{key}" for key in keys),
+        *(name for name in lookup.columns if name not in keys),
     )
-    return rows.join(renamed, [same_hash, *same_keys], how).drop(*theirs.values())
+    theirs = [f"_their_{key}" for key in keys]
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"
+    same_keys = " AND ".join(f"{key} = _their_{key}" for key in keys)
+    return rows.join(renamed, F.expr(f"{same_hash} AND {same_keys}"), how).drop(*theirs)
 
 
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -19,7 +19,7 @@ class Location:
     """A file or folder, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

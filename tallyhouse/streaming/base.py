@@ -78,7 +78,7 @@ class KeyedStreamJob(StreamJob):
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
     rising_key: ClassVar[str | None] = None
-    max_changes: ClassVar[int] = MAX_CHANGES
+    max_changes: int = MAX_CHANGES
 
     @cached_property
     def table(self) -> KeyedTable:

@@ -1,5 +1,6 @@
 """Streaming jobs over the central wallet's ledger."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,8 @@ class LedgerIngest(StreamJob):
         first, last, untimed = batch.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
         if first is not None:
             ledger = self.store.ledger
-            self._land(batch.where(day.isNotNull()), ledger.between(first, last + DAY), ledger)
+            known = ledger.between(first, last + DAY if last < date.max else None)
+            self._land(batch.where(day.isNotNull()), known, ledger)
         if untimed:
             self._land(batch.where(day.isNull()), self.quarantined(), self.quarantine)
 

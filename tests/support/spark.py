@@ -1,6 +1,7 @@
 """Session settings, plans and forced failures."""
 
 import io
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import functions as F
@@ -35,3 +36,14 @@ def plan_of(rows, mode="simple"):
 def failing(rows, column):
     """The same frame, but any job that reads one of its rows fails."""
     return rows.where(F.assert_true(F.isnull(column), "failure made up for the test").isNull())
+
+
+def side_by_side(request, check):
+    """Run ``check(name)`` for all selected tests that use the requesting fixture, concurrently.
+
+    Jobs on tiny data leave most cores idle. Each test then reports the outcome for its ``name``.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}

@@ -1,12 +1,10 @@
 """Every query that SQL can state agrees with that SQL, in columns, types and rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyhouse.queries import named_queries
 from tallyhouse.queries.statements import has_statement, statement
-from tests.support.spark import MANY_PARTITIONS, configured, plan_of
+from tests.support.spark import MANY_PARTITIONS, configured, plan_of, side_by_side
 from tests.support.tables import assert_same, run_sql, write_tables
 
 STATED = [name for name in named_queries() if has_statement(name)]
@@ -20,10 +18,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
 def comparisons(request, spark):
-    """The finished comparison of each selected query on one set of tables.
-
-    Small queries leave most cores idle, so they are run side by side before their tests report.
-    """
+    """The finished comparison of each selected query on one set of tables."""
     tables, data_dir = request.param, request.getfixturevalue(request.param)
 
     def compare(name):
@@ -34,11 +29,8 @@ def comparisons(request, spark):
         plan = plan_of(result)
         assert not [operator for operator in UNSCALABLE if operator in plan]
 
-    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    settings = MANY_PARTITIONS if tables == "messy_dir" else {}
-    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+    with configured(spark, MANY_PARTITIONS if tables == "messy_dir" else {}):
+        return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -8,13 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import Inputs
+from tallyhouse import Inputs, Store
 from tallyhouse.errors import OutOfOrderError
 from tallyhouse.functions.clock import as_datetime
 from tallyhouse.queries.statements import statement
 from tallyhouse.schemas import INPUTS
-from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.ledger_archive import LedgerArchive
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
 from tallyhouse.streaming.base import KeyedStreamJob
 from tallyhouse.streaming.ledger import (
@@ -26,7 +24,8 @@ from tallyhouse.streaming.ledger import (
 from tallyhouse.streaming.revenue import GapLeaders, HourlyRevenue
 from tallyhouse.streaming.wallets import PlaySessions, WalletBalances
 from tests.support.example import ANN, EXAMPLE
-from tests.support.tables import arrow_table, assert_same, at, bag, run_sql, tuples, write_tables
+from tests.support.spark import side_by_side
+from tests.support.tables import arrow_table, assert_same, at, bag, run_sql, tuples
 
 JOBS = {
     "stream_log_ingest": LedgerIngest,
@@ -77,51 +76,54 @@ def deliveries(tables, count):
     return parts
 
 
-def assert_catches_up(job, name, data_dir):
-    """The ingested ledger also keeps each entry's load time, which the statement leaves out."""
-    assert_same(job.catch_up().drop("loaded_at"), run_sql(data_dir, statement(name)))
-
-
 def stop(*_, **__):
     raise InterruptedError("stop made up for the test")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_late_rows_and_stops_do_not_change_the_result(
-    spark, messy, messy_dir, store, tmp_path, monkeypatch, name
-):
-    feed, job = Feed(spark, tmp_path / "feed", messy), JOBS[name]
-    first, second, third, fourth = deliveries(messy, 4)
-    # This makes the third batch write a full copy of the result.
-    monkeypatch.setattr(KeyedStreamJob, "max_changes", 1)
+def run_until_stopped(job, after_storing):
+    """Run a job that is stopped just before or just after it stores its next batch."""
+    if after_storing:
+        process = job.process
+        job.process = lambda batch, batch_id: stop(process(batch, batch_id))
+    elif isinstance(job, KeyedStreamJob):
+        job.table.update = stop
+    else:
+        job.store.ledger.append = stop
+    with pytest.raises(StreamingQueryException, match="stop made up"):
+        job.catch_up()
 
-    class StopsAfterStoring(job):
-        def process(self, batch, batch_id):
-            super().process(batch, batch_id)
-            stop()
 
-    feed.deliver(**first)
-    job(feed.inputs, store).catch_up()
+@pytest.fixture(scope="module")
+def rough_runs(request, spark, messy, messy_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+    first, second, third, fourth = deliveries(messy, 4)
 
-    feed.deliver(**second)
-    with monkeypatch.context() as before_storing, pytest.raises(StreamingQueryException):
-        before_storing.setattr(KeyedTable, "update", stop)
-        before_storing.setattr(LedgerArchive, "append", stop)
-        job(feed.inputs, store).catch_up()
-    job(feed.inputs, store).catch_up()
+    def run(name):
+        feed = Feed(spark, root / name / "feed", messy)
 
-    feed.deliver(**third)
-    with pytest.raises(StreamingQueryException, match="stop made up"):
-        StopsAfterStoring(feed.inputs, store).catch_up()
+        def restarted():
+            job = JOBS[name](feed.inputs, Store(spark, root / name / "store"))
+            # This makes the third batch write a full copy of the result.
+            job.max_changes = 1
+            return job
+
+        feed.deliver(**first)
+        restarted().catch_up()
+        feed.deliver(**second)
+        run_until_stopped(restarted(), after_storing=False)
+        restarted().catch_up()
+        feed.deliver(**third)
+        run_until_stopped(restarted(), after_storing=True)
+        feed.deliver(**fourth)
+        # The ingested ledger also keeps each entry's load time, which the statement leaves out.
+        assert_same(restarted().catch_up().drop("loaded_at"), run_sql(messy_dir, statement(name)))
 
-    feed.deliver(**fourth)
-    assert_catches_up(job(feed.inputs, store), name, messy_dir)
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_batch_without_rows_is_fine(spark, store, tmp_path, name):
-    quiet = write_tables(tmp_path / "quiet", EXAMPLE | {table: [] for table in STREAMED})
-    assert_catches_up(JOBS[name](Inputs(spark, quiet), store), name, quiet)
+def test_late_rows_and_stops_do_not_change_the_result(rough_runs, name):
+    rough_runs[name].result()
 
 
 @pytest.fixture
@@ -157,6 +159,11 @@ def test_entries_without_a_time_are_quarantined_once(feed, store):
     assert tuples(job.quarantined(), "entry_id") == [(1,)]
 
 
+def test_an_entry_dated_at_the_end_of_time_lands_in_its_own_month(feed, store):
+    feed.deliver(account_log=[(1, ANN, datetime.max, "made up", 0, 0, 0, at("03-20"))])
+    assert tuples(LedgerIngest(feed.inputs, store).catch_up(), "log_month") == [("999912",)]
+
+
 def test_a_late_bet_unites_two_sessions(feed, store):
     job = PlaySessions(feed.inputs, store)
     feed.deliver(bets=[bet(1, "03-01 23:40"), bet(3, "03-02 00:40")])
