@@ -10,8 +10,9 @@ from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.operators.ordered import Sequences, last_before, running_sum
-from tallyhouse.operators.wallets import latest_readings, products_held
+from tallyhouse.operators.wallets import products_held
 from tallyhouse.schemas import WALLET
+from tallyhouse.session import materialize
 
 
 def wallet_coverage(snapshot: DataFrame, catalog: Catalog) -> DataFrame:
@@ -49,9 +50,11 @@ def snapshot_conflicts(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def shared_wallet_check(readings: DataFrame, catalog: Catalog) -> DataFrame:
+def shared_wallet_check(latest: DataFrame, catalog: Catalog) -> DataFrame:
     """Compare the reading of each sharing product with that of the wallet it is said to use."""
-    latest = latest_readings(readings)
+    involved = F.explode(F.array("product_id", "shares_with")).alias("product_id")
+    products = catalog.sharing_products.select(involved)
+    latest = materialize(latest.join(products, "product_id", "left_semi"))
     sharing = latest.join(catalog.sharing_products, "product_id")
     primary = latest.selectExpr(
         "member_id",

@@ -30,10 +30,13 @@ from tallyhouse.operators.deltas import open_at_capture, stake_and_net
 from tallyhouse.operators.grouping import first_per_key, stack
 from tallyhouse.operators.joins import among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.settlements import SETTLEMENT_ORDER
+from tallyhouse.operators.wallets import top_up
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
 
+EVIDENCE = ("documented", "inferred", "presumed")
+
 
 def propose_corrections(rebuild: Rebuild) -> DataFrame:
     """One row per negative wallet and cause, with the amount to add to its starting balance.
@@ -42,15 +45,14 @@ def propose_corrections(rebuild: Rebuild) -> DataFrame:
     the one after all of them. A wallet that stays negative also gets a row with the cause
     ``unexplained`` and no amount.
     """
-    passes = {"documented": _documented, "inferred": _inferred, "presumed": _presumed}
     originals = {"reading": F.col("balance"), "rebuilt_closing": F.col("closing")}
     cases = _rebuilt(rebuild.terms()).where("closing < 0").withColumns(originals)
     proposals = []
-    for evidence, find in passes.items():
+    for evidence, find in zip(EVIDENCE, (_documented, _inferred, _presumed)):
         cases = materialize(cases)
         found = materialize(find(rebuild, cases.where("closing < 0")))
         proposals.append(found.withColumn("evidence", F.lit(evidence)))
-        cases = _rebuilt(_topped_up(cases, found))
+        cases = _rebuilt(top_up(cases, found))
     left_over = cases.where("closing < 0").selectExpr(
         *WALLET, "'unexplained' AS cause", "'none' AS evidence"
     )
@@ -73,12 +75,6 @@ def _rebuilt(cases: DataFrame) -> DataFrame:
     return cases.withColumn("closing", rebuilt_amounts()["closing"])
 
 
-def _topped_up(cases: DataFrame, proposals: DataFrame) -> DataFrame:
-    added = proposals.groupBy(*WALLET).agg(total("add_amount").alias("added"))
-    balance = as_total(F.col("balance") + or_zero("added"))
-    return cases.join(added, WALLET, "left").withColumn("balance", balance).drop("added")
-
-
 def _documented(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
     """All proven errors of a wallet, in either direction, provided that together they raise it."""
     arithmetic = cases.selectExpr(

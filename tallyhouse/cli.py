@@ -9,11 +9,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.audits.remedies import EVIDENCE
 from tallyhouse.audits.replay import wallet_timeline
 from tallyhouse.errors import ReconciliationError
 from tallyhouse.functions.clock import within
 from tallyhouse.inputs import Inputs
-from tallyhouse.jobs import daily, exchange, upkeep
+from tallyhouse.jobs import audit, daily, exchange, upkeep
 from tallyhouse.jobs.extract import run_extract
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.reconcile import run_reconciliation
@@ -118,14 +119,16 @@ def _extract(inputs, store, start, end):
 @_command(
     "rebuild",
     _CUTOFF,
+    _argument("--accept", "apply the audit's proposals down to this evidence", choices=EVIDENCE),
     _switch("--strict", "stop on bets of unmapped game types"),
     _switch("--fill-missing", "assume an empty wallet where the capture skipped a product"),
     _switch("--count-once", "count a bet placed exactly at the capture once"),
     _switch("--carry-refunds", "let refunds reach the closing balance"),
 )
-def _rebuild(inputs, store, cutoff, **switches):
+def _rebuild(inputs, store, cutoff, accept, **switches):
     """Rebuild all balances from the stored extract up to a cutoff."""
-    return run_rebuild(inputs, store, cutoff, store.readings.read(), **switches)
+    top_ups = audit.accepted_proposals(store, cutoff, accept) if accept else None
+    return run_rebuild(inputs, store, cutoff, store.readings.read(), top_ups=top_ups, **switches)
 
 
 @_command("daily", _date("snapshot_date", "date of the new snapshot, normally today"), _DRY_RUN)
@@ -158,6 +161,18 @@ def _reconcile(inputs, store, cutoff, start_over):
     return run_reconciliation(inputs, store, cutoff, start_over).orderBy("gap", "member_id")
 
 
+@_command("audit-rebuild", _CUTOFF)
+def _audit_rebuild(inputs, store, cutoff):
+    """Explain a rebuild's negative wallets and propose corrections."""
+    return audit.audit_rebuild(inputs, store, cutoff)
+
+
+@_command("audit-day", _date("snapshot_date", "date of the snapshot to audit"))
+def _audit_day(inputs, store, snapshot_date):
+    """Store control totals, dropped activity and the casebook of one daily step."""
+    return audit.audit_day(inputs, store, snapshot_date)
+
+
 @_command("replay", _CUTOFF, _argument("members", "member ids", type=int, nargs="+"))
 def _replay(inputs, store, cutoff, members):
     """Store the timelines of some members' wallets from their capture to a cutoff."""

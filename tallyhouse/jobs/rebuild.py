@@ -21,6 +21,7 @@ def run_rebuild(
     cutoff: date,
     readings: DataFrame | None = None,
     *,
+    top_ups: DataFrame | None = None,
     strict: bool = False,
     fill_missing: bool = False,
     count_once: bool = False,
@@ -30,12 +31,16 @@ def run_rebuild(
 
     Args:
         readings: A stored extract to start from. Without it the raw capture is read.
+        top_ups: Accepted proposals of the rebuild audit. Unlike corrections to the readings, they
+            also reach the wallets that were opened for new members.
         strict: Stop if a bet of the period has a game type that leads to no wallet. Such bets are
             listed in the table ``unmapped_bets`` either way.
         fill_missing: Track an empty wallet wherever the capture skipped one of a member's products.
         count_once: Count a bet placed exactly at the capture once instead of twice.
         carry_refunds: Let the refunds of void bets reach the closing balance.
     """
+    if top_ups is not None and (count_once or carry_refunds):
+        raise ValueError("the proposals already make up for doubled bets and lost refunds")
     with stage(f"rebuild balances to {cutoff}"):
         inputs.check(*REBUILD_TABLES, *(EXTRACT_TABLES if readings is None else ()))
         rebuild = Rebuild.of(inputs, cutoff, readings)
@@ -49,4 +54,6 @@ def run_rebuild(
         rebuild = rebuild.pinned()
         if fill_missing:
             rebuild = rebuild.with_missing_wallets()
+        if top_ups is not None:
+            rebuild = rebuild.topped_up(top_ups)
         return store.snapshots.replace(rebuild.snapshot(count_once, carry_refunds), [cutoff])

@@ -20,28 +20,27 @@ def unique_readings(snapshot: DataFrame, captured_from: date, captured_to: date)
     return first_per_key(snapshot.where(in_period), ["wallet_id"], order)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Keep each wallet's latest reading, so that no join can multiply its bets and transfers."""
-    return last_per_key(readings.drop("updated_at"), WALLET, ["captured_at", "wallet_id"])
+def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Patch the ``balance`` of every reading with its wallet's corrections."""
+    return _patched(join_hot_keys(readings, _folded(corrections), WALLET, "left"))
 
 
-def apply_corrections(wallets: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Patch ``balance`` with the wallet's corrections, taken in ``correction_id`` order.
+def latest_readings(readings: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
+    """Keep each wallet's latest reading, so that no join can multiply its bets and transfers.
 
-    A correction sets the balance, adds to it, or both. Whatever precedes the last one that sets it
-    is void, so the sequence folds into one new balance and one sum without being sorted.
+    Passing ``corrections`` here instead of applying them first saves a shuffle of all readings.
     """
-    resets = corrections.where("set_to IS NOT NULL").groupBy(*WALLET)
-    last_resets = resets.agg(F.max("correction_id").alias("reset_id"))
-    folded = (
-        join_hot_keys(corrections, last_resets, WALLET, "left")
-        .where("reset_id IS NULL OR correction_id >= reset_id")
-        .groupBy(*WALLET)
-        .agg(F.max("set_to").alias("set_to"), total("add_amount").alias("added"))
-    )
-    corrected = as_total(F.coalesce("set_to", "balance") + or_zero("added"))
-    patched = join_hot_keys(wallets, folded, WALLET, "left").withColumn("balance", corrected)
-    return patched.select(*wallets.columns)
+    latest = last_per_key(readings.drop("updated_at"), WALLET, ["captured_at", "wallet_id"])
+    if corrections is not None:
+        latest = _patched(latest.join(_folded(corrections), WALLET, "left"))
+    return latest.drop("wallet_id")
+
+
+def top_up(wallets: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Add each ``add_amount`` to the ``balance`` of its wallet; a wallet may get several."""
+    added = amounts.groupBy(*WALLET).agg(total("add_amount").alias("added"))
+    balance = as_total(F.col("balance") + or_zero("added"))
+    return wallets.join(added, WALLET, "left").withColumn("balance", balance).drop("added")
 
 
 def drop_shared_wallets(wallets: DataFrame, catalog: Catalog) -> DataFrame:
@@ -66,16 +65,15 @@ def zero_wallets(holders: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def starting_wallets(
-    readings: DataFrame, members: DataFrame, catalog: Catalog, start: date, cutoff: date
+    latest: DataFrame, members: DataFrame, catalog: Catalog, start: date, cutoff: date
 ) -> DataFrame:
     """The wallets that a rebuild from ``start`` to ``cutoff`` begins with.
 
-    These are the wallets that were read, and empty ones for members who registered in the period
+    These are the ``latest`` readings, and empty wallets for members who registered in the period
     and were never read. An older member who was not read may hold anything and stays untracked.
     """
-    latest = latest_readings(readings).drop("wallet_id")
     captured = drop_shared_wallets(latest, catalog).withColumn("seeded", F.lit(False))
-    joiners = new_members(members, readings, start, cutoff)
+    joiners = new_members(members, latest, start, cutoff)
     seeded = zero_wallets(joiners.withColumn("captured_at", instant(start)), catalog)
     return (
         captured.unionByName(seeded.withColumn("seeded", F.lit(True)))
@@ -103,3 +101,24 @@ def fill_missing_wallets(wallets: DataFrame, catalog: Catalog) -> DataFrame:
     )
     held = wallets.select(*WALLET, "captured_at", "balance", F.lit(False).alias("was_added"))
     return held.unionByName(added)
+
+
+def _folded(corrections: DataFrame) -> DataFrame:
+    """Fold each wallet's corrections, in ``correction_id`` order, into ``set_to`` and ``added``.
+
+    A correction sets the balance, adds to it, or both. Whatever precedes the last one that sets it
+    is void, so the sequence need not be sorted.
+    """
+    resets = corrections.where("set_to IS NOT NULL").groupBy(*WALLET)
+    last_resets = resets.agg(F.max("correction_id").alias("reset_id"))
+    return (
+        join_hot_keys(corrections, last_resets, WALLET, "left")
+        .where("reset_id IS NULL OR correction_id >= reset_id")
+        .groupBy(*WALLET)
+        .agg(F.max("set_to").alias("set_to"), total("add_amount").alias("added"))
+    )
+
+
+def _patched(wallets: DataFrame) -> DataFrame:
+    balance = as_total(F.coalesce("set_to", "balance") + or_zero("added"))
+    return wallets.withColumn("balance", balance).drop("set_to", "added")

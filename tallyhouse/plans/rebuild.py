@@ -17,9 +17,10 @@ from tallyhouse.operators.balances import (
     rebuilt_amounts,
 )
 from tallyhouse.operators.wallets import (
-    apply_corrections,
     fill_missing_wallets,
+    latest_readings,
     starting_wallets,
+    top_up,
     unique_readings,
 )
 from tallyhouse.plans.daily import wallet_movements
@@ -33,9 +34,9 @@ def uncorrected_readings(inputs: Inputs) -> DataFrame:
     return unique_readings(inputs["wallet_snapshot"], settings.captured_from, settings.captured_to)
 
 
-def corrected_readings(inputs: Inputs) -> DataFrame:
-    """What the extract job stores for the configured capture period."""
-    return apply_corrections(uncorrected_readings(inputs), inputs["balance_corrections"])
+def latest_corrected_readings(inputs: Inputs) -> DataFrame:
+    """Each wallet's latest reading of that period, with its corrections."""
+    return latest_readings(uncorrected_readings(inputs), inputs["balance_corrections"])
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,12 @@ class Rebuild:
         settings = inputs.settings
         if as_datetime(cutoff) < settings.captured_to:
             raise ValueError(f"{cutoff} precedes the last capture at {settings.captured_to}")
-        wallets = starting_wallets(
-            corrected_readings(inputs) if readings is None else readings,
-            inputs["members"],
-            inputs.catalog,
-            settings.rebuild_start,
-            cutoff,
-        )
+        if readings is None:
+            latest = latest_corrected_readings(inputs)
+        else:
+            latest = latest_readings(readings)
+        members, start = inputs["members"], settings.rebuild_start
+        wallets = starting_wallets(latest, members, inputs.catalog, start, cutoff)
         return cls(inputs, cutoff, wallets)
 
     def pinned(self) -> "Rebuild":
@@ -76,6 +76,10 @@ class Rebuild:
         )
         return replace(self, wallets=self.wallets.unionByName(added))
 
+    def topped_up(self, amounts: DataFrame) -> "Rebuild":
+        """The same rebuild with each ``add_amount`` added to its wallet's starting balance."""
+        return replace(self, wallets=top_up(self.wallets, amounts))
+
     def period_bets(self) -> DataFrame:
         """All bets paid in the period."""
         return self.inputs.bets_paid(self.inputs.settings.rebuild_start, self.cutoff)

@@ -20,7 +20,7 @@ from tallyhouse.jobs.upkeep import run_quarantine, run_validation
 from tallyhouse.operators.activity import classify_transfers, wallet_bets
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.revenue import cash_entries
-from tallyhouse.plans.rebuild import Rebuild, corrected_readings, uncorrected_readings
+from tallyhouse.plans.rebuild import Rebuild, latest_corrected_readings, uncorrected_readings
 from tallyhouse.queries.period import DISPUTED, REPORT_DATE, first_day, first_week, standard_rebuild
 from tallyhouse.store import Store
 
@@ -68,7 +68,7 @@ def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_wallet_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether products that are said to share a wallet really showed the same balance."""
     inputs = Inputs(spark, data_dir)
-    return capture.shared_wallet_check(corrected_readings(inputs), inputs.catalog)
+    return capture.shared_wallet_check(latest_corrected_readings(inputs), inputs.catalog)
 
 
 def shared_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Where the jobs keep their results."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from tallyhouse import schemas
@@ -56,3 +58,7 @@ class Store:
     def input_table(self, name: str) -> Table:
         """An imported table, named so that the root can serve as the folder of ``Inputs``."""
         return self.table(f"{name}.parquet")
+
+    def audit(self, snapshot_date: date) -> "Store":
+        """The folder of audit tables that belong to one snapshot."""
+        return Store(self.spark, f"{self.path('audits')}/{snapshot_date}")

@@ -8,17 +8,17 @@ from pyarrow import feather
 
 from tallyhouse import Inputs, Settings
 from tallyhouse.cli import main
-from tallyhouse.schemas import MEMBERS
-from tests.support.example import ANN, BOB, EXAMPLE
-from tests.support.tables import arrow_table, at, on, tuples
+from tallyhouse.schemas import MEMBERS, WALLET
+from tests.support.example import ANN, BOB, EXAMPLE, SPORT
+from tests.support.tables import arrow_table, at, on, tuples, write_tables
 
 
 @pytest.fixture
 def run(example_dir, store):
-    """Run a command on the example and assert its exit status."""
+    """Run a command, by default on the example, and assert its exit status."""
 
-    def command(*arguments, status=0):
-        assert main(["--data", example_dir, "--store", store.root, *map(str, arguments)]) == status
+    def command(*arguments, data=example_dir, status=0):
+        assert main(["--data", data, "--store", store.root, *map(str, arguments)]) == status
 
     return command
 
@@ -44,6 +44,28 @@ def test_a_week_of_operation(run, store, capsys):
     ]
 
 
+def test_proposed_corrections_can_be_accepted_into_the_rebuild(run, store, tmp_path):
+    """With the losing bet delivered twice, ann's sports wallet is rebuilt as -20."""
+    data = write_tables(tmp_path / "data", EXAMPLE | {"bets": EXAMPLE["bets"][3:4] * 2})
+    run("extract", data=data)
+    run("audit-rebuild", "2020-03-07", data=data)
+    run("rebuild", "2020-03-07", "--accept", "documented", "--count-once", data=data, status=1)
+    run("rebuild", "2020-03-07", "--accept", "documented", data=data)
+
+    overdrafts = store.audit(on("03-07")).table("first_overdrafts").read()
+    assert tuples(overdrafts, *WALLET, "shortfall") == [(ANN, SPORT, 20)]
+    assert (ANN, SPORT, 35) in tuples(store.snapshots.read(), *WALLET, "closing")
+
+
+def test_a_day_is_audited_without_storing_its_snapshot(run, store):
+    run("backfill", "2020-03-10", "2020-03-11")
+    run("audit-day", "2020-03-12")
+
+    casebook = store.audit(on("03-12")).table("casebook").read()
+    assert tuples(casebook, "member_id", "summary_change", "bet_count") == [(BOB, -50, 0)]
+    assert store.snapshots.days() == [on("03-10"), on("03-11")]
+
+
 def test_one_member_is_replayed(run, store):
     run("replay", "2020-03-07", BOB)
     steps = store.table("replay").read()

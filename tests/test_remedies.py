@@ -1,16 +1,13 @@
 """Proposed corrections name the planted cause, and a real rebuild confirms their effect."""
 
-from dataclasses import replace
-
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse import Inputs
-from tallyhouse.operators.wallets import apply_corrections
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.queries.audits import propose_balance_corrections
 from tallyhouse.queries.statements import statement
-from tallyhouse.schemas import BALANCE_CORRECTIONS, WALLET
+from tallyhouse.schemas import WALLET
+from tallyhouse.session import materialize
 from tests.support.example import ALPHA, CAPTURE, EXAMPLE, SPORT
 from tests.support.tables import at, on, run_sql, tuples, write_tables
 
@@ -83,15 +80,13 @@ def test_each_planted_fault_gets_its_cause_and_amount(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_a_full_rebuild_with_the_proposals_leaves_only_the_unexplained(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    proposals = propose_balance_corrections(spark, data_dir).checkpoint()
+    proposals = materialize(propose_balance_corrections(spark, data_dir))
     negative = f"FROM ({statement('rebuild_balances')}) WHERE closing < 0"
     assert set(tuples(proposals, *WALLET, "rebuilt_closing")) == set(
         tuples(run_sql(data_dir, negative), *WALLET, "closing")
     )
 
-    corrections = proposals.withColumn("correction_id", F.lit(0)).to(BALANCE_CORRECTIONS)
-    rebuild = Rebuild.of(Inputs(spark, data_dir), on("03-07"))
-    corrected = replace(rebuild, wallets=apply_corrections(rebuild.wallets, corrections))
+    corrected = Rebuild.of(Inputs(spark, data_dir), on("03-07")).topped_up(proposals)
     closings = set(tuples(corrected.pinned().closings(), *WALLET, "closing"))
     unexplained = proposals.where("cause = 'unexplained'")
     assert set(tuples(proposals, *WALLET, "corrected_closing")) <= closings
