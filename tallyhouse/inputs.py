@@ -75,6 +75,10 @@ class Inputs:
         changed._filters = self._filters
         return changed
 
+    def refreshed(self) -> "Inputs":
+        """The same inputs with their folders listed anew, so that files added since are seen."""
+        return self.replacing()
+
     def as_known_at(self, moment: date) -> "Inputs":
         """The inputs as a job that started at ``moment`` saw them."""
         return self._narrowed("loaded_at", within("loaded_at", end=moment))

@@ -103,7 +103,7 @@ class UnplayedTransferAlerts(KeyedStreamJob):
         per_player = bets.groupBy("player_name", "product_id", slot).agg(
             F.min("bet_time").alias("first_bet_time"), F.max("bet_time").alias("last_bet_time")
         )
-        return with_member_id(per_player, self.inputs["members"]).drop("player_name")
+        return with_member_id(per_player, self.members()).drop("player_name")
 
     def _match(self, transfers: DataFrame, slots: DataFrame, how: str) -> DataFrame:
         """Join transfers to the bets that play them."""

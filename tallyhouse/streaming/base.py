@@ -54,6 +54,10 @@ class StreamJob(ABC):
         """An input table as a stream."""
         return self.inputs.stream(table, self._source_options)
 
+    def members(self) -> DataFrame:
+        """The members as of now. The catalog, by contrast, stays as it was at the start."""
+        return self.inputs.refreshed()["members"]
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files ``every`` so often, such as ``"1 minute"``, or else just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -25,7 +25,11 @@ class Journal:
         self._table = PartitionedTable(spark, f"{folder}/journal", stored, "event_day")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """File a batch's rows. Rebalancing gives a quiet day one file and splits a busy one."""
+        """File a batch's rows. Rebalancing gives a quiet day one file and splits a busy one.
+
+        Writing makes Spark drop every cache that was derived from the journal, so rows that come
+        from ``recall`` and are needed again afterwards should be materialized, not cached.
+        """
         filed = rows.withColumns(
             {"event_day": F.to_date(self._time_column), "batch_id": F.lit(batch_id)}
         )

@@ -12,6 +12,7 @@ from tallyhouse.functions.labels import CASH_KINDS
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.revenue import cash_entries, total_of_kind
 from tallyhouse.schemas import COUNT, ID, MONEY, TIME, TOTAL, columns, extended
+from tallyhouse.session import materialize
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.ledger_archive import MONTH, LedgerArchive, with_month
 from tallyhouse.streaming.base import KeyedStreamJob, StreamJob, cached
@@ -158,12 +159,11 @@ class LedgerGapAlerts(KeyedStreamJob):
         linked = with_previous_entry(stack(batch, recent.drop("previous"), older))
 
         link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id"))
-        new_links = (
+        new_links = materialize(
             linked.where(within("added_at", first_day))
             .withColumn("link", link)
             .join(recent.select(link.alias("link")), "link", "left_anti")
         )
-        with cached(new_links):
-            self._journal.record(new_links, batch_id)
-            outdated = self.table.read(new_links.select("entry_id"))
-            self.table.update(broken_links(new_links), removals=outdated)
+        self._journal.record(new_links, batch_id)
+        outdated = self.table.read(new_links.select("entry_id"))
+        self.table.update(broken_links(new_links), removals=outdated)

@@ -8,6 +8,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.grouping import sum_side_by_side
 from tallyhouse.operators.revenue import gap_leaders, member_amounts, member_totals
 from tallyhouse.schemas import COUNT, DATE, ID, RANK, TIME, TOTAL, columns
+from tallyhouse.session import materialize
 from tallyhouse.streaming.base import KeyedStreamJob, cached
 from tallyhouse.streaming.journal import Journal
 
@@ -54,19 +55,19 @@ class HourlyRevenue(KeyedStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         journal = Journal(self.spark, self.folder, batch.schema, "payout_time")
         seen = journal.recall(batch.select("bet_id", "payout_time"), batch_id)
-        with cached(batch.subtract(seen)) as fresh:
-            journal.record(fresh, batch_id)
-            added = self._by_hour(
-                fresh.join(self.inputs.catalog.wallet_of_game, "game_type").select(
-                    floor_time(F.col("payout_time"), HOUR).alias("hour_start"),
-                    "product_id",
-                    F.lit(1).alias("bet_count"),
-                    F.col("stake").alias("stake_total"),
-                    (-F.col("net_amount")).alias("house_win"),
-                )
+        fresh = materialize(batch.subtract(seen))
+        journal.record(fresh, batch_id)
+        added = self._by_hour(
+            fresh.join(self.inputs.catalog.wallet_of_game, "game_type").select(
+                floor_time(F.col("payout_time"), HOUR).alias("hour_start"),
+                "product_id",
+                F.lit(1).alias("bet_count"),
+                F.col("stake").alias("stake_total"),
+                (-F.col("net_amount")).alias("house_win"),
             )
-            stored = self.read().join(added, list(self.keys), "left_semi")
-            self.table.update(self._by_hour(added.unionByName(stored)))
+        )
+        stored = self.read().join(added, list(self.keys), "left_semi")
+        self.table.update(self._by_hour(added.unionByName(stored)))
 
     def _by_hour(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(

@@ -64,7 +64,7 @@ class WalletBalances(KeyedStreamJob):
             F.max("latest").alias("latest"),
         ]
         partial = batch.groupBy("player_name", *WALLET).agg(*sums)
-        played = with_member_id(partial.drop("member_id"), self.inputs["members"])
+        played = with_member_id(partial.drop("member_id"), self.members())
         return stack(played, partial.where("member_id IS NOT NULL")).groupBy(*WALLET).agg(*sums)
 
 
@@ -103,7 +103,7 @@ class PlaySessions(KeyedStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slotted = batch.withColumn("slot", floor_time(F.col("first_bet_time"), SESSION_PAUSE))
         per_player = _combined(slotted, "player_name", "product_id", "slot")
-        slots = with_member_id(per_player, self.inputs["members"]).select(*self.schema.names)
+        slots = with_member_id(per_player, self.members()).select(*self.schema.names)
         with cached(slots):
             nearby = self._sessions_near(slots)
             self.table.update(_united(slots.unionByName(nearby)), removals=nearby)

@@ -172,6 +172,14 @@ def test_a_late_bet_unites_two_sessions(feed, store):
     assert tuples(job.catch_up(), "first_bet_time", "bet_count") == [(at("03-01 23:40"), 3)]
 
 
+def test_a_member_who_registers_while_the_job_runs_is_recognised(feed, store):
+    job = PlaySessions(feed.inputs, store)
+    job.catch_up()
+    bet_id, _, *facts = bet(1, "03-01")
+    feed.deliver(members=[(9, "eve", None)], bets=[(bet_id, "eve", *facts)])
+    assert tuples(job.catch_up(), "member_id") == [(9,)]
+
+
 def test_a_late_bet_on_the_shared_wallet_clears_its_transfer_for_good(feed, store):
     job = UnplayedTransferAlerts(feed.inputs, store)
     transfer = entry(1, "03-01 23:50", label="main to sport")
