@@ -101,7 +101,10 @@ class Inputs:
         return _declared_columns(name, self._filtered(name, rows))
 
     def check(self, *names: str) -> None:
-        """Stop unless each named table exists and has its declared columns and types."""
+        """Stop unless each named table exists and has its declared columns and types.
+
+        Only one file of each table is opened.
+        """
         unknown = sorted(set(names) - self._given.keys() - self._file_schemas.keys())
         with ThreadPoolExecutor() as pool:
             found = pool.map(inheritable_thread_target(self.spark)(self._stored_schema), unknown)

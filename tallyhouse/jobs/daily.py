@@ -21,10 +21,14 @@ DAILY_TABLES = (*CATALOG_TABLES, "members", "account_log", "daily_summary")
 
 
 def closing_balances(inputs: Inputs, store: Store, day: date) -> DataFrame:
-    """The snapshot dated ``day``: the stored one, or else the one that was handed over."""
+    """The snapshot dated ``day``: the stored one, or else the one that was handed over.
+
+    The handed-over one only ever starts a series. It does not fill a hole after earlier snapshots
+    of the store, since it does not continue from them.
+    """
     if store.snapshots.has(day):
         return store.snapshots.read(day)
-    if day != inputs.settings.carried_date:
+    if day != inputs.settings.carried_date or min(store.snapshots.days(), default=day) < day:
         raise MissingInputError(f"there is no snapshot dated {day} in {store.snapshots.path}")
     inputs.check("carried_balances")
     return inputs["carried_balances"]

@@ -50,7 +50,8 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
     with stage("merge a load of bets"):
         require_schema("the load", load.schema, BETS)
         table = store.current_bets
-        table.update(newer_settlements(load.select(*BETS.names), table.read()))
+        held = table.read(load.select("bet_id"))
+        table.update(newer_settlements(load.select(*BETS.names), held))
 
 
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:

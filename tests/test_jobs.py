@@ -23,7 +23,7 @@ from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.operators.history import balance_periods
 from tallyhouse.queries.statements import statement
-from tallyhouse.schemas import BETS, DATE, ID, TOTAL, WALLET, columns
+from tallyhouse.schemas import BETS, DATE, ID, SNAPSHOT, TOTAL, WALLET, columns
 from tests.support.example import ALPHA, ANN, BOB, CAPTURE, EXAMPLE, SPORT
 from tests.support.spark import failing
 from tests.support.tables import assert_same, at, bag, frame, on, run_sql, tuples
@@ -110,6 +110,12 @@ def test_jobs_stop_without_the_snapshot_that_they_start_from(example, store):
         run_report(example, store, on("03-10"))
 
 
+def test_the_carried_snapshot_does_not_fill_a_hole_in_the_stored_ones(spark, example, store):
+    store.snapshots.replace(frame(spark, SNAPSHOT, []), [on("03-08")])
+    with pytest.raises(MissingInputError, match="no snapshot dated 2020-03-09"):
+        run_daily(example, store, on("03-10"))
+
+
 def test_a_dry_run_writes_nothing_and_real_runs_store_the_same_rows(example, store):
     rehearsed = bag(run_daily(example, store, on("03-10"), dry_run=True))
     assert not Path(store.root).exists()
