@@ -6,10 +6,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 Batches = Iterable[pa.RecordBatch]
 
 

@@ -76,13 +76,14 @@ class Decontaminator:
 
     def cut_passages(self, docs: DataFrame) -> DataFrame:
         """All rows of ``docs``, each text without its hit words and the separators after them."""
-        hits = self._hits(docs)
-        text, spans = text_of(docs), hits["spans"]
-        words = F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
+        whole = F.struct("*").alias("row")
+        rows = docs.select(doc_key(docs).alias("doc"), whole, text_of(docs).alias("text"))
+        spans = F.col("spans")
+        words = F.regexp_extract_all("text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
         remaining = F.flatten(let(words, lambda words: between_spans(words, spans)))
-        cleaned = F.concat_ws("", F.regexp_extract(text, f"^[{SEPARATORS}]*", 0), remaining)
-        joined = docs.join(hits, doc_key(docs) == hits["doc"], "left")
-        return with_text(joined, docs, F.when(spans.isNull(), docs["text"]).otherwise(cleaned))
+        cleaned = F.concat_ws("", F.regexp_extract("text", f"^[{SEPARATORS}]*", 0), remaining)
+        text = F.when(spans.isNull(), F.col("row.text")).otherwise(cleaned)
+        return with_text(rows.join(self._hits(docs), "doc", "left"), text)
 
     def _hits(self, docs: DataFrame) -> DataFrame:
         """The documents in which any window occurs."""

@@ -43,15 +43,13 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(unwanted, doc_key(docs) == unwanted["doc"], "left_anti")
 
 
-def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
-    """Select the columns of ``docs`` from ``rows`` with a new text, and ``n_chars`` to match it."""
-    changed = rows.select(
-        *(text.alias(name) if name == "text" else docs[f"`{name}`"] for name in docs.columns)
-    )
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack the documents in the struct ``row`` with a new text, and any ``n_chars`` to match."""
+    docs = rows.select(F.inline(F.array(F.col("row").withField("text", text))))
     if "n_chars" not in docs.columns:
-        return changed
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return changed.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return docs
+    length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
+    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 @contextmanager

@@ -13,9 +13,6 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import Batches, binary_array, bounds_of, portions, ranges, raw_bytes
 from tallyhouse.llm.tables import text_of
-from tallyhouse.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
