@@ -4,16 +4,42 @@ They apply an operator with its default parameters to a whole table and report o
 outputs such as texts and token ids appear as digests, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import pii
+from tallyhouse.llm.boilerplate import MainTextExtractor
 from tallyhouse.llm.decontamination import Decontaminator
+from tallyhouse.llm.licenses import built_in_catalogue, scan_licenses
+from tallyhouse.llm.near_duplicates import JaccardJoin
 from tallyhouse.llm.packing import pack
+from tallyhouse.llm.quality_ranker import preference_pairs, score_quality
 from tallyhouse.llm.quality_rules import judge_quality
+from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.tokens import token_pieces
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the certain ones."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.default_model(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     decontaminator = Decontaminator(read_table(spark, data_dir, "benchmark"))
@@ -28,6 +54,53 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and how many documents it is linked to."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that also occur elsewhere."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and licence notices that each document is or contains."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), built_in_catalogue(spark))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. A quarter of the labels is held out to judge it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    preferences = preference_pairs(read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(read_table(spark, data_dir, "documents"), preferences).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.col("accepted").cast("int").alias("predicted"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template."""
+    extracted = MainTextExtractor().extract(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_template_blocks",
+        "n_marked_blocks",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules of its language and source keep it."""
     return judge_quality(read_table(spark, data_dir, "documents")).select(
