@@ -26,14 +26,16 @@ def text_counts(text: Column) -> Column:
     ``word_chars``, ``n_symbols``, ``n_capitals`` and ``n_non_letters`` count code points in words.
     ``n_lines`` counts the lines that hold a word, and ``n_dup_lines`` those of them that equal an
     earlier one. ``n_repeat_words`` counts the words inside any three-word window that occurs twice
-    or more, its first occurrence included.
+    or more, its first occurrence included, and ``n_stutters`` those that equal the word before.
     """
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
-        # Most of a text is small letters, so the rarer kinds are counted in the short remainder.
-        F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", "").alias("marks"),
-    )
+
+    def split(text: Column) -> Column:
+        return F.struct(
+            F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0).alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
+            # Most of a text is small letters, so the rarer kinds are counted in the short rest.
+            F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", "").alias("marks"),
+        )
 
     def counts(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
@@ -47,13 +49,14 @@ def text_counts(text: Column) -> Column:
             "n_symbols": marks_besides(f"[^{SYMBOLS}]+"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(let(words, _window_hashes), _words_in_repeats),
+            "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_lines": F.size(lines),
             "n_capitals": marks_besides(r"\P{Lu}+"),
             "n_non_letters": marks_besides(r"[\p{L}\p{M}]+"),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
-    return let(parts, counts)
+    return let(let(text, split), counts)
 
 
 def ratio(name: str) -> Column:

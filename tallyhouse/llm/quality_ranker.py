@@ -21,7 +21,6 @@ from tallyhouse.operators.joins import among
 
 PASS_SCORE = 0.7
 RIDGE = 0.1
-STUTTER = r"(?<!\S)(\S++)(?= \1(?!\S))"
 
 
 def preference_pairs(labels: DataFrame, max_labelled: int = 10_000, opponents: int = 4) -> DataFrame:
@@ -62,9 +61,7 @@ def score_quality(
     null or empty one has all ratios 0. Pairs that name no document are ignored, and without any
     pair all documents tie and are accepted. Repeated rows get the same score each.
     """
-    texts = docs.select("doc_id", text_of(docs).alias("text"))
-    stutters = F.regexp_count("text", F.lit(STUTTER)).alias("n_stutters")
-    counted = texts.select("doc_id", stutters, fields_of(text_counts(F.col("text"))))
+    counted = docs.select("doc_id", fields_of(text_counts(text_of(docs))))
     features = _features()
     described = stage(counted.select("doc_id", F.array(*features).alias("x")))
 

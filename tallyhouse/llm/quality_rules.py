@@ -88,8 +88,7 @@ def adaptive_limits(sketched: DataFrame, tolerance: float, min_group: int) -> Da
 
 def _verdicts(docs: DataFrame, tolerance: float, min_group: int) -> DataFrame:
     identity = doc_key(docs).alias("doc"), _group_of(docs).alias("group")
-    texts = docs.select(*identity, text_of(docs).alias("text"))
-    measured = stage(texts.select("doc", "group", fields_of(text_counts(F.col("text")))))
+    measured = stage(docs.select(*identity, fields_of(text_counts(text_of(docs)))))
     limits = stage(adaptive_limits(ratio_sketches(measured), tolerance, min_group))
 
     def broken(name: str) -> Column:
