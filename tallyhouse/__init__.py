@@ -1,7 +1,14 @@
 """Wallet and ledger reconciliation for a gaming platform, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tallyhouse.inputs import Inputs
 from tallyhouse.settings import Settings
 from tallyhouse.store import Store
 
 __all__ = ["Inputs", "Settings", "Store"]
+
+# The helpers that a task calls are sent along with it, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,6 +17,7 @@ from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
 from tallyhouse.sources.files import Location, literal_glob
+from tallyhouse.sources.footers import file_schemas, one_file_per_schema
 from tallyhouse.sources.ledger_archive import entries_between
 from tallyhouse.sources.parquet import require_schema
 
@@ -42,7 +43,7 @@ class Inputs:
         self._given = dict(frames or {})
         self._filters: tuple[tuple[str, Column], ...] = ()
         self._files: dict[str, DataFrame] = {}
-        self._file_schemas: dict[str, StructType] = {}
+        self._sound_files: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         return _declared_columns(name, self._open(name))
@@ -72,7 +73,7 @@ class Inputs:
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """The same inputs with some tables taken from ``frames``."""
         changed = Inputs(self.spark, self.folder, self.settings, {**self._given, **frames})
-        changed._filters = self._filters
+        changed._filters, changed._sound_files = self._filters, self._sound_files
         return changed
 
     def refreshed(self) -> "Inputs":
@@ -101,22 +102,24 @@ class Inputs:
         return _declared_columns(name, self._filtered(name, rows))
 
     def check(self, *names: str) -> None:
-        """Stop unless each named table exists and has its declared columns and types.
+        """Stop unless each named table exists and has its declared columns and types in every file.
 
-        Only one file of each table is opened.
+        A file that has passed is not opened again, also not by inputs derived from these.
         """
-        unknown = sorted(set(names) - self._given.keys() - self._file_schemas.keys())
         with ThreadPoolExecutor() as pool:
-            found = pool.map(inheritable_thread_target(self.spark)(self._stored_schema), unknown)
-            self._file_schemas.update(zip(unknown, found))
-        for name in names:
-            schema = self._given[name].schema if name in self._given else self._file_schemas[name]
-            require_schema(name, schema, INPUTS[name])
+            check = inheritable_thread_target(self.spark)(self._check_table)
+            list(pool.map(check, dict.fromkeys(names)))
 
-    def _stored_schema(self, name: str) -> StructType:
+    def _check_table(self, name: str) -> None:
+        if name in self._given:
+            require_schema(name, self._given[name].schema, INPUTS[name])
+            return
         if not Location(self.spark, self.path(name)).exists():
             raise MissingInputError(f"there is no table {name} in {self.folder}")
-        return self.spark.read.parquet(self.path(name)).schema
+        files = sorted(set(self._open(name).inputFiles()) - self._sound_files)
+        for file, schema in file_schemas(self.spark, one_file_per_schema(self.spark, files)).items():
+            require_schema(f"{name} in {file}", schema, INPUTS[name])
+        self._sound_files.update(files)
 
     def _narrowed(self, column: str, condition: Column) -> "Inputs":
         """The same inputs with ``condition`` applied to every table that has ``column``."""

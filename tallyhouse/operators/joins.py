@@ -41,6 +41,9 @@ def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def among(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows which match a row of ``wanted`` in all its columns."""
+    """A transformation that keeps the rows which match a row of ``wanted`` in all its columns.
+
+    Few keys are broadcast. With more, a hot key of the rows is still split over many tasks.
+    """
     keys = broadcast_if_few(wanted.distinct())
-    return lambda rows: rows.join(keys, wanted.columns, "left_semi").select(*rows.columns)
+    return lambda rows: join_hot_keys(rows, keys, wanted.columns, "left_semi")

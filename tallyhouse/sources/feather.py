@@ -9,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
-from tallyhouse.session import ship_with_tasks
-from tallyhouse.sources.files import literal_glob
+from tallyhouse.sources.files import Location, file_list, open_in_task
 
 ROWS_PER_BATCH = 65_536
+FIRST_VERSION_MAGIC = b"FEA1"
 
 
 def read_feather_shards(
@@ -20,37 +20,42 @@ def read_feather_shards(
 ) -> DataFrame:
     """Read all files of ``folder`` whose name contains ``name_part``, matching columns by name.
 
-    Spark lists and fetches the files and the executors decode them, one shard at a time. A shard
-    must be smaller than 2 GiB. As everywhere in Spark, files whose name starts with a dot or an
-    underscore are not data. A shard that does not fit ``schema`` fails the job.
+    Each shard is opened by an executor and read batch by batch, so it may have any size. Only the
+    first Feather format has no batches and is read whole. The checksum file ``.NAME.crc`` of a
+    shard is not a shard. A shard that is empty or does not fit ``schema`` fails the job.
     """
-    shards = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{literal_glob(name_part)}*")
-        .load(folder)
-    )
-    listed = len(shards.inputFiles())
-    if not listed:
+    files = Location(spark, folder).files()
+    checksums = {f".{name}.crc" for name in files}
+    shards = [uri for name, uri in files.items() if name_part in name and name not in checksums]
+    if not shards:
         raise MissingInputError(f"no file in {folder} has {name_part!r} in its name")
-    # Spark passes over files of no bytes in silence, but such a shard was never written out.
-    if shards.count() < listed:
-        raise MissingInputError(f"{folder} holds an empty file with {name_part!r} in its name")
     declared = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                shard = _decode_shard(path.as_py(), content.as_buffer(), declared)
-                yield from shard.to_batches(ROWS_PER_BATCH)
+            for shard in batch["file"].to_pylist():
+                yield from _decode_shard(shard, declared)
 
-    ship_with_tasks(__name__)
-    return shards.select("path", "content").mapInArrow(decode, schema)
+    return file_list(spark, shards, tasks=len(shards)).mapInArrow(decode, schema)
 
 
-def _decode_shard(path: str, content: pa.Buffer, declared: pa.Schema) -> pa.Table:
+def _decode_shard(shard: str, declared: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Decode one shard, allowing only conversions that lose nothing."""
     try:
-        shard = feather.read_table(pa.BufferReader(content), use_threads=False)
-        return shard.select(declared.names).cast(declared, safe=True)
+        with open_in_task(shard) as source:
+            for part in _parts(source):
+                fitted = part.select(declared.names).cast(declared, safe=True)
+                yield from fitted.to_batches(ROWS_PER_BATCH)
     except (KeyError, pa.ArrowException) as error:
-        raise ValueError(f"the shard {path} does not fit: {error}") from error
+        raise ValueError(f"the shard {shard} does not fit: {error}") from error
+
+
+def _parts(source: pa.NativeFile) -> Iterator[pa.Table]:
+    if source.read(len(FIRST_VERSION_MAGIC)) == FIRST_VERSION_MAGIC:
+        yield feather.read_table(source, use_threads=False)
+        return
+    reader = pa.ipc.open_file(source)
+    # This has the columns checked even if the shard has no rows.
+    yield reader.schema.empty_table()
+    for number in range(reader.num_record_batches):
+        yield pa.Table.from_batches([reader.get_batch(number)])

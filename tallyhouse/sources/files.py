@@ -1,6 +1,10 @@
 """Folder listings and completion markers on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ReconciliationError
 
@@ -15,11 +19,25 @@ def literal_glob(text: str) -> str:
     return "".join(f"\\{letter}" if letter in GLOB_CHARACTERS else letter for letter in text)
 
 
+def file_list(spark: SparkSession, files: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """URIs as the column ``file``, spread over some ``tasks`` or else over all cores."""
+    listed = spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+    return listed.repartition(tasks or spark.sparkContext.defaultParallelism)
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file from Python. This reaches mounted folders, HDFS and the cloud object stores."""
+    scheme, _, rest = uri.partition(":")
+    system, path = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return system.open_input_file(path)
+
+
 class Location:
     """A file or folder, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,6 +55,28 @@ class Location:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def files(self) -> dict[str, str]:
+        """The URI of each file directly in the folder, by name; hidden files included."""
+        children = self._system.listStatus(self._path) if self.exists() else []
+        paths = (child.getPath() for child in children if child.isFile())
+        return {path.getName(): path.toUri().toASCIIString() for path in paths}
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the contents of a small file."""
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def require_replaceable(self) -> None:
         """Stop unless the path is free or holds only what an earlier Spark write left there."""
         foreign = [name for name in self.names() if not name.startswith(SPARK_OUTPUT)]

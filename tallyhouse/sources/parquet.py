@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError, SchemaMismatchError
+from tallyhouse.session import scratch_folder
 from tallyhouse.sources.files import Location
 
 
@@ -54,9 +55,15 @@ class Table:
         return reader.parquet(self.path)
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
-        """Store ``rows`` in place of any earlier contents and return them as stored."""
+        """Store ``rows`` in place of any earlier contents and return them as stored.
+
+        Where there is an earlier table, the rows are first computed in full into the shared folder.
+        A source that fails thus leaves that table as it was, and ``rows`` may be derived from it.
+        """
         location = Location(self.spark, self.path)
         location.require_replaceable()
+        if location.is_complete():
+            rows = Table(self.spark, scratch_folder(self.spark)).replace(rows)
         writer = rows.write.mode("overwrite")
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)

@@ -3,6 +3,7 @@
 import uuid
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,8 +37,11 @@ def database(spark, messy_dir):
 def test_feather_shards_are_chosen_by_name_and_matched_by_column(spark, messy, store, tmp_path):
     log = arrow_table(ACCOUNT_LOG, messy["account_log"])
     reordered = log[500:].select(log.column_names[::-1]).append_column("extra", log[500:][0])
-    feather.write_feather(log[:500], tmp_path / "account_log_0.ft", compression="zstd")
+    feather.write_feather(log[:300], tmp_path / "_account_log_0.ft", "zstd", chunksize=70)
+    feather.write_feather(log[300:500], tmp_path / ".account_log 100% é")
     feather.write_feather(reordered, tmp_path / "x_account_log")
+    (tmp_path / ".x_account_log.crc").write_text("checksum made up for the test")
+    (tmp_path / "account_log_folder").mkdir()
     feather.write_feather(log[:0], tmp_path / "account_log_without_rows.ft")
     feather.write_feather(log, tmp_path / "ACCOUNT_LOG.ft")
 
@@ -71,8 +75,8 @@ def test_absent_or_unwritten_shards_are_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no file"):
         read_feather_shards(spark, str(tmp_path), "products", PRODUCTS)
     (tmp_path / "products_0.ft").touch()
-    with pytest.raises(MissingInputError, match="empty file"):
-        read_feather_shards(spark, str(tmp_path), "products", PRODUCTS)
+    with pytest.raises(PySparkException, match="products_0.ft does not fit"):
+        read_feather_shards(spark, str(tmp_path), "products", PRODUCTS).collect()
 
 
 def test_csv_round_trip_keeps_every_value(spark, messy, tmp_path):
@@ -130,11 +134,20 @@ def test_a_dump_keeps_to_the_row_limit_and_leaves_no_stale_file(spark, messy_dir
 def test_a_query_is_fetched_in_parallel_chunks_without_losing_null_keys(database, messy, store):
     sql = 'SELECT NULLIF("bet_id" / 100, 3) AS part, feed.* FROM feed'
     assert database.query_in_chunks(sql, "part", chunk_rows=300).rdd.getNumPartitions() == 4
-    assert database.query_in_chunks(sql, "part", chunk_rows=10).rdd.getNumPartitions() == 6
     dumped = exchange.dump_query(store, database, sql, "feed", "part", chunk_rows=300)
     assert bag(dumped.drop("part")) == Counter(messy["sport_feed"])
 
 
+def test_more_chunks_than_connections_keep_their_size_and_come_in_waves(spark, database):
+    spark.range(200).write.jdbc(database.url, "numbers")
+    fetched = database.table_in_chunks("numbers", '"id"', chunk_rows=10, condition="id != 0")
+    files = [Path(urlparse(file).path) for file in fetched.inputFiles()]
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [9] + [10] * 19
+    waves = Counter(file.name.split("-", 2)[2] for file in files)
+    assert sorted(waves.values()) == [2, 6, 6, 6]
+    assert sorted(tuples(fetched)) == [(number,) for number in range(1, 200)]
+
+
 def test_a_query_without_rows_is_dumped_as_an_empty_table(database, store):
     sql = 'SELECT * FROM feed WHERE "bet_id" < 0'
     assert exchange.dump_query(store, database, sql, "feed", '"bet_id"').isEmpty()

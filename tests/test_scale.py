@@ -9,7 +9,7 @@ from tallyhouse import Inputs, Settings
 from tallyhouse.audits import capture, duplicates
 from tallyhouse.operators import activity, deltas
 from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
-from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
+from tallyhouse.operators.joins import BROADCAST_ROWS, among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.wallets import apply_corrections
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.report import gap_report
@@ -80,6 +80,12 @@ def test_a_hot_key_is_split_where_its_own_totals_are_joined_back(skewed):
     assert split_joins(apply_corrections(readings, skewed["balance_corrections"])) == 2
 
 
+def test_a_hot_key_is_split_when_the_wanted_keys_are_too_many_to_broadcast(spark, skewed, tmp_path):
+    spark.range(BROADCAST_ROWS + 1).toDF("member_id").write.parquet(str(tmp_path / "keys"))
+    wanted = spark.read.parquet(str(tmp_path / "keys"))
+    assert split_joins(skewed["wallet_snapshot"].transform(among(wanted))) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_the_splittable_join_equals_the_plain_one(spark, how):
     rows = spark.range(20).selectExpr("nullif(id % 5, 0) AS key", "id")
