@@ -5,7 +5,3 @@ a null text is an empty text, a null id is an id like any other, further columns
 whatever their names, and an empty table gives an empty result. Operators that compare documents
 run Spark jobs when they are called and keep intermediate tables in the shared folder.
 """
-
-from tallyhouse.session import ship_with_tasks
-
-ship_with_tasks("tallyhouse")
