@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.replay import bet_effects
 from tallyhouse.functions.clock import micros_apart
 from tallyhouse.functions.money import as_total, or_zero, total
-from tallyhouse.operators.activity import with_member_id
+from tallyhouse.operators.activity import transfers_since_capture
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
@@ -81,31 +82,29 @@ def shared_wallet_check(latest: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def shared_wallet_activity(
-    bets: DataFrame, transfers: DataFrame, members: DataFrame, catalog: Catalog
+    bets: DataFrame, transfers: DataFrame, wallets: DataFrame, catalog: Catalog
 ) -> DataFrame:
     """Per member and sharing product, what folding it into the shared wallet keeps and loses.
 
-    Its bets count for the shared wallet, but the transfers that name it count nowhere, so the
-    shared wallet's balance is off by ``dropped_change``.
+    ``bets`` are the attributed ones since the capture. Those on the product's games count for the
+    shared wallet, but the transfers that name it count nowhere. The shared wallet's reading holds
+    the earlier of them, so its balance is off by ``dropped_change``, the sum of those since.
     """
-    keys = [*WALLET, "shares_with"]
-    games = catalog.as_lookup(catalog.provider_of_game.join(catalog.sharing_products, "product_id"))
-    played = (
-        bets.join(games, "game_type")
-        .groupBy("player_name", "product_id", "shares_with")
-        .agg(F.count("*").alias("bets"), total("net_amount").alias("net_amount"))
-    )
-    dropped = transfers.join(catalog.sharing_products, "product_id")
+    sharing = catalog.sharing_products.selectExpr("product_id AS sharer", "shares_with")
+    games = catalog.provider_of_game.withColumnRenamed("product_id", "sharer").join(sharing, "sharer")
+    played = bet_effects(bets).join(catalog.as_lookup(games), "game_type")
+    named = transfers.withColumnRenamed("product_id", "sharer").join(sharing, "sharer")
+    dropped = transfers_since_capture(named.withColumn("product_id", F.col("shares_with")), wallets)
     return (
-        stack(with_member_id(played, members), dropped)
-        .groupBy(*keys)
+        stack(played, dropped)
+        .groupBy("member_id", "sharer", "shares_with")
         .agg(
-            or_zero(F.sum("bets")).alias("moved_bets"),
-            total("net_amount").alias("moved_change"),
+            F.count("bet_id").alias("moved_bets"),
+            total("effect").alias("moved_change"),
             F.count("entry_id").alias("dropped_transfers"),
             total("wallet_change").alias("dropped_change"),
         )
-        .withColumnRenamed("shares_with", "primary_product_id")
+        .withColumnsRenamed({"sharer": "product_id", "shares_with": "primary_product_id"})
     )
 
 

@@ -4,18 +4,20 @@ Among a member's entries of one instant, the next is the one with the smallest i
 the current balance, or the one with the smallest id if none does.
 
 An entry that is alone at its instant keeps its place and never leaves the JVM. Tied entries are
-walked in Python, block by block, each block first assuming that the entries before it are in id
-order. Where that proves wrong the block is walked again from the right balance, until all seams
-agree. One member's ledger is thus spread over many tasks; only the entries of a single instant
-stay together, because each choice among them depends on all earlier ones.
+walked in Python, in blocks that spread one member's ledger over many tasks. A block that goes on
+from ties of the block before cannot know the balance that it starts from. So a first pass finds
+where each block ends for every balance that it might be handed, those few outcomes are followed
+from block to block, and a second pass walks each block from its true start. Only the entries of a
+single instant stay together, as arrays, because each choice among them depends on all earlier ones.
 """
 
-from collections import OrderedDict, defaultdict
-from collections.abc import Iterable, Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, islice
-from typing import NamedTuple
+from itertools import groupby, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,40 +26,38 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.audits.ledger import CHAIN_COLUMNS, ENTRY_ORDER
 from tallyhouse.operators.ordered import BLOCK, Sequences, last_before, step_number
 from tallyhouse.schemas import MONEY
-from tallyhouse.session import materialize, ship_with_tasks
+from tallyhouse.session import materialize
 
-ROWS_PER_BATCH = 10_000
+INSTANTS_PER_BATCH = 2_000
+# Stands for a null balance, which equals nothing. It lies outside the range of money.
+UNKNOWN = -(10**MONEY.precision)
+# A tied entry: ``place`` by id, ``step_no`` as chained, ``incoming`` the balance before it.
+FIELDS = "block member_id added_at entry_id old_balance new_balance place step_no incoming".split()
+ENTRY = np.dtype([(name, np.int64) for name in FIELDS])
 
-
-class _Entry(NamedTuple):
-    """A tied entry: ``place`` by id, ``step_no`` as chained, ``incoming`` the balance before it."""
-
-    entry_id: int
-    member_id: int
-    added_at: int
-    old_balance: int | None
-    new_balance: int | None
-    place: int
-    step_no: int
-    incoming: int | None
-    block: int
+Batches = Iterable[pa.RecordBatch]
 
 
 def chain_order(log: DataFrame) -> DataFrame:
     """Number each member's dated entries in chained order, flagging real gaps and moved entries."""
     entries = materialize(_in_id_order(log))
-    chained = _settle_seams(_walk(entries.where("tied")))
+    tied = entries.where("tied").select(*FIELDS)
+    schema = tied.schema.toNullable()
+    walk = partial(_walk, to_arrow_schema(schema), _balances_at_seams(tied))
+    chained = materialize(_by_block(tied).mapInArrow(walk, schema))
+
+    handed_on = chained.selectExpr("member_id", "step_no + 1 AS step_no", "new_balance AS handed")
     single = (
         entries.where("NOT tied")
-        .join(_balances_handed_on(chained), ["member_id", "step_no"], "left")
-        .withColumn("incoming", F.expr("IF(handed IS NULL, incoming, handed.new_balance)"))
+        .join(handed_on, ["member_id", "step_no"], "left")
+        .withColumn("incoming", F.coalesce("handed", "incoming"))
     )
-    return chained.unionByName(single.select(*_Entry._fields)).selectExpr(
+    return chained.unionByName(single.select(*FIELDS)).selectExpr(
         "entry_id",
         "member_id",
         "added_at",
         "step_no",
-        "step_no > 1 AND (old_balance = incoming) IS NOT TRUE AS is_gap",
+        f"step_no > 1 AND (old_balance != incoming OR incoming = {UNKNOWN}) AS is_gap",
         "step_no != place AS moved",
     )
 
@@ -66,107 +66,143 @@ def _in_id_order(log: DataFrame) -> DataFrame:
     """Place entries by time and id, each with the ``incoming`` balance of the one before it."""
     # Whole numbers are far cheaper than decimals to hand to Python and to look up there.
     units = {
-        name: (F.col(name) * 10**MONEY.scale).cast("long")
+        name: F.coalesce((F.col(name) * 10**MONEY.scale).cast("long"), F.lit(UNKNOWN))
         for name in ("old_balance", "new_balance")
     }
     entries = log.where("added_at IS NOT NULL").select(*CHAIN_COLUMNS).withColumns(units).distinct()
     ledgers = Sequences.split(entries, ["member_id"], ENTRY_ORDER, cut_on=["added_at"]).accumulate(
-        place=step_number(), previous=last_before(F.struct("new_balance"))
+        place=step_number(), previous=last_before(F.col("new_balance"))
     )
     neighbours = [look("added_at").over(ledgers.within_block) for look in (F.lag, F.lead)]
     return ledgers.rows.withColumns(
         {
-            "block": F.col(BLOCK),
+            "block": F.col(BLOCK).cast("long"),
             "step_no": F.col("place"),
-            "incoming": F.col("previous.new_balance"),
+            "incoming": F.coalesce("previous", F.lit(UNKNOWN)),
             "tied": F.col("added_at").isin(*neighbours).eqNullSafe(True),
         }
-    ).select(*_Entry._fields, "tied")
+    ).select(*FIELDS, "tied")
 
 
-def _walk(tied: DataFrame) -> DataFrame:
-    ship_with_tasks(__name__)
-    blocks = tied.select(*_Entry._fields).repartition("block")
-    in_order = blocks.sortWithinPartitions("block", "member_id", "step_no")
-    schema = in_order.schema.toNullable()
-    return in_order.mapInArrow(partial(_walk_batches, to_arrow_schema(schema)), schema)
+def _by_block(tied: DataFrame) -> DataFrame:
+    return tied.repartition("block").sortWithinPartitions("block", "member_id", "place")
 
 
-def _balances_handed_on(entries: DataFrame) -> DataFrame:
-    """Each entry's new balance, filed under the step that follows it."""
-    return entries.selectExpr(
-        "member_id", "step_no + 1 AS step_no", "struct(new_balance) AS handed"
-    )
-
+def _balances_at_seams(tied: DataFrame) -> dict[int, int]:
+    """The balance handed to each block whose first tie directly follows the last tie of another."""
+    position = F.struct("member_id", "place", "added_at")
+    # One row per block, and so per partition.
+    ends = tied.groupBy("block").agg(F.min(position).alias("head"), F.max(position).alias("tail"))
+    follower = {
+        one.block: other.block
+        for one, other in pairwise(sorted(ends.collect()))
+        if (one.tail.member_id, one.tail.place + 1) == other.head[:2]
+    }
+    if not follower:
+        return {}
 
-def _settle_seams(walked: DataFrame) -> DataFrame:
-    """Walk again the blocks that started from a wrong balance, until none is left.
-
-    A member's earliest wrong block is right for good after each pass, so the loop ends.
-    """
-    while True:
-        walked = materialize(walked)
-        seams = _wrong_seams(walked)
-        if seams.isEmpty():
-            return walked
-        # There is at most one seam per block.
-        seams = F.broadcast(seams)
-        at_seam = F.expr("member_id = head.member_id AND step_no = head.step_no")
-        incoming = F.when(at_seam, F.col("handed.new_balance")).otherwise(F.col("incoming"))
-        mended = walked.join(seams, "block").withColumn("incoming", incoming)
-        walked = walked.join(seams, "block", "left_anti").unionByName(_walk(mended))
-
-
-def _wrong_seams(walked: DataFrame) -> DataFrame:
-    """The blocks whose first entry assumed another balance than the previous block ends with."""
-    ends = walked.groupBy("block").agg(
-        F.min(F.struct("member_id", "step_no", "incoming")).alias("head"),
-        F.max(F.struct("member_id", "step_no", "new_balance")).alias("tail"),
+    seams = pa.table({"block": list(follower), "follower": list(follower.values())})
+    last_instants = ends.join(tied.sparkSession.createDataFrame(seams), "block").select(
+        "tail.member_id", "tail.added_at", "follower"
     )
-    return (
-        ends.select("block", "head", "head.member_id", "head.step_no")
-        .join(_balances_handed_on(ends.select("tail.*")), ["member_id", "step_no"])
-        .where("NOT head.incoming <=> handed.new_balance")
-        .select("block", "head", "handed")
+    # Copied in front of the next block with the place 0, a last instant shows what it can hand on.
+    offers = tied.join(F.broadcast(last_instants), ["member_id", "added_at"]).withColumns(
+        {"block": F.col("follower"), "place": F.lit(0)}
     )
-
-
-def _walk_batches(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted entries through ``_renumbered``, holding only one instant's at a time."""
-    walked = _renumbered(
-        _Entry(*row)
-        for batch in batches
-        for row in zip(*(column.cast(pa.int64()).to_pylist() for column in batch))
-    )
-    while chunk := list(islice(walked, ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
-
-
-def _renumbered(entries: Iterable[_Entry]) -> Iterator[_Entry]:
+    handing_on = tied.unionByName(offers.select(*FIELDS)).where(F.col("block").isin(*follower))
+    outcomes = _by_block(handing_on).mapInArrow(_outcomes, "block long, start long, end long")
+
+    handed = {}
+    for block, start, end in materialize(outcomes).orderBy("block", "start").toLocalIterator():
+        if start in (UNKNOWN, handed.get(block)):
+            handed[follower[block]] = end
+    return handed
+
+
+def _outcomes(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each block's last balance after a start that fits nothing, and after any that changes it."""
+    for block, instants in groupby(_instants(batches), lambda instant: instant["block"][0]):
+        balances, next_place = {UNKNOWN: UNKNOWN}, None
+        for instant in instants:
+            if instant["place"][0] == 0:
+                balances |= {offer: offer for offer in instant["new_balance"].tolist()}
+                instant = next(instants)
+                starts = balances.keys() & {UNKNOWN, *instant["old_balance"].tolist()}
+                balances = {start: start for start in starts}
+            elif _first_place(instant) != next_place:
+                balances = {UNKNOWN: int(instant["incoming"][0])}
+            new = instant["new_balance"]
+            after = {now: int(new[_chained(instant, now)[-1]]) for now in set(balances.values())}
+            balances = {
+                start: after[now]
+                for start, now in balances.items()
+                if start == UNKNOWN or after[now] != after[balances[UNKNOWN]]
+            }
+            next_place = _first_place(instant, after=len(instant))
+        starts, ends = zip(*balances.items())
+        yield pa.record_batch({"block": [block] * len(starts), "start": starts, "end": ends})
+
+
+def _walk(schema: pa.Schema, handed: Mapping[int, int], batches: Batches) -> Iterator[pa.RecordBatch]:
+    walked = _renumbered(_instants(batches), handed)
+    while instants := list(islice(walked, INSTANTS_PER_BATCH)):
+        rows = np.concatenate(instants)
+        yield pa.record_batch({name: rows[name] for name in FIELDS}).cast(schema)
+
+
+def _renumbered(instants: Iterable[np.ndarray], handed: Mapping[int, int]) -> Iterator[np.ndarray]:
     """Chain each instant's entries, from where the previous instant ended if it is adjacent."""
-    balance = next_place = None
-    for (block, member, _), group in groupby(entries, lambda e: (e.block, e.member_id, e.added_at)):
-        tie = list(group)
-        first = tie[0]
-        if (block, member, first.step_no) != next_place:
-            balance = first.incoming
-        for step_no, entry in enumerate(_chained(tie, balance), first.step_no):
-            yield entry._replace(step_no=step_no, incoming=balance)
-            balance = entry.new_balance
-        next_place = block, member, first.step_no + len(tie)
-
-
-def _chained(tie: Iterable[_Entry], balance: int | None) -> Iterator[_Entry]:
-    """Yield the entries of one instant in chained order, at constant cost for each choice."""
-    unplaced = OrderedDict.fromkeys(sorted(tie, key=lambda entry: entry.entry_id))
-    starting_from = defaultdict(list)
-    for entry in reversed(unplaced):
-        starting_from[entry.old_balance].append(entry)
-    while unplaced:
-        if balance is None or not starting_from.get(balance):
+    for block, own in groupby(instants, lambda instant: instant["block"][0]):
+        balance, next_place = handed.get(block), None
+        for instant in own:
+            if balance is None or next_place not in (None, _first_place(instant)):
+                balance = int(instant["incoming"][0])
+            chained = instant[_chained(instant, balance)]
+            chained["step_no"] = instant["place"]
+            chained["incoming"] = np.append(balance, chained["new_balance"][:-1])
+            yield chained
+            balance = int(chained["new_balance"][-1])
+            next_place = _first_place(instant, after=len(instant))
+
+
+def _first_place(instant: np.ndarray, after: int = 0) -> tuple[int, int]:
+    return instant["member_id"][0], instant["place"][0] + after
+
+
+def _instants(batches: Batches) -> Iterator[np.ndarray]:
+    """Sorted entries, one member's instant at a time."""
+    identity = ["block", "member_id", "added_at"]
+
+    def pieces() -> Iterator[np.ndarray]:
+        for batch in filter(len, batches):
+            columns = [batch[name].cast(pa.int64()) for name in FIELDS]
+            rows = np.column_stack(columns).view(ENTRY).ravel()
+            changes = np.flatnonzero(rows[identity][1:] != rows[identity][:-1])
+            yield from np.split(rows, changes + 1)
+
+    for _, group in groupby(pieces(), lambda piece: piece[0].item()[: len(identity)]):
+        parts = list(group)
+        yield np.concatenate(parts) if parts[1:] else parts[0]
+
+
+def _chained(instant: np.ndarray, balance: int) -> array:
+    """The chained order of one instant's entries, which come in id order, as places among them."""
+    order_by_old = np.argsort(instant["old_balance"], kind="stable")
+    by_old, sorted_old = memoryview(order_by_old), memoryview(instant["old_balance"][order_by_old])
+    old, new = memoryview(instant["old_balance"]), memoryview(instant["new_balance"])
+    size, lowest = len(instant), 0
+    # For the entries with one old balance, ``taken`` counts at the first how many are placed.
+    order, placed, taken = array("q"), bytearray(size), array("q", [0]) * (size + 1)
+    for _ in range(size):
+        first = bisect_left(sorted_old, balance)
+        due = first + taken[first]
+        if balance == UNKNOWN or due == size or sorted_old[due] != balance:
             # The smallest unplaced id is also the next one due among those with its old balance.
-            balance = next(iter(unplaced)).old_balance
-        entry = starting_from[balance].pop()
-        del unplaced[entry]
-        balance = entry.new_balance
-        yield entry
+            lowest = placed.index(0, lowest)
+            first = bisect_left(sorted_old, old[lowest])
+        entry = by_old[first + taken[first]]
+        taken[first] += 1
+        placed[entry] = 1
+        order.append(entry)
+        balance = new[entry]
+    return order

@@ -2,7 +2,8 @@
 
 The search runs in passes of weakening evidence. After each pass the corrections are applied, the
 wallets are rebuilt, and only those still negative go on, so a guess is never used where a fact
-suffices.
+suffices. A pass uses up its kind of evidence, and no correction brings new evidence to light, so
+nothing explainable is left after the last one.
 
 ``documented``
     The inputs prove the amount: a refund that never reached the closing balance, a bet counted
@@ -17,6 +18,7 @@ suffices.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.audits.ledger import ledger_gaps
 from tallyhouse.audits.negatives import WORST_FIRST
@@ -27,15 +29,16 @@ from tallyhouse.operators.activity import with_member_id, with_member_name, with
 from tallyhouse.operators.balances import rebuilt_amounts
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.deltas import open_at_capture, stake_and_net
-from tallyhouse.operators.grouping import first_per_key, stack
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.settlements import SETTLEMENT_ORDER
 from tallyhouse.operators.wallets import top_up
 from tallyhouse.plans.rebuild import Rebuild
-from tallyhouse.schemas import WALLET
+from tallyhouse.schemas import ID, TIME, TOTAL, WALLET, columns
 from tallyhouse.session import materialize
 
 EVIDENCE = ("documented", "inferred", "presumed")
+GRANT = columns(product_id=ID, captured_at=TIME, add_amount=TOTAL)
 
 
 def propose_corrections(rebuild: Rebuild) -> DataFrame:
@@ -125,7 +128,7 @@ def _bet_errors(rebuild: Rebuild, wallets: DataFrame) -> DataFrame:
 def _transfer_errors(rebuild: Rebuild, wallets: DataFrame) -> DataFrame:
     """The same for transfers. One that names a sharing product was meant for the shared wallet."""
     catalog = rebuild.inputs.catalog
-    log = rebuild.inputs.ledger(rebuild.first_day, rebuild.cutoff)
+    log = rebuild.ledger()
     tidy = log.withColumn("label", tidied("entry_type")).withColumn(
         "wallet_key", transfer_wallet_key(F.col("label"))
     )
@@ -169,20 +172,52 @@ def _miscounted(
 
 
 def _inferred(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
-    """Credit money lost from a member's ledger to the worst wallet only, and up to its deficit."""
-    worst = first_per_key(cases.select(*WORST_FIRST, "captured_at"), ["member_id"], WORST_FIRST)
+    """Share the money lost from a member's ledger among the negative wallets, worst first.
+
+    A wallet gets at most its deficit, and only of what was lost since its own capture.
+    """
     log = rebuild.inputs.ledger(end=rebuild.cutoff).transform(among(cases.select("member_id")))
-    lost = (
-        join_hot_keys(ledger_gaps(log), worst, ["member_id"])
+    claims = (
+        join_hot_keys(ledger_gaps(log), cases.select(*WORST_FIRST, "captured_at"), ["member_id"])
         .where("added_at >= captured_at")
-        .groupBy(*WALLET, "closing")
+        .groupBy(*WORST_FIRST, "captured_at")
         .agg((-total("missing_amount")).alias("lost"))
+        .where("lost > 0")
     )
-    return lost.where("lost > 0").selectExpr(
-        *WALLET, "'lost_transfer' AS cause", "least(lost, -closing) AS add_amount"
+    # A member has one wallet per product.
+    claim = F.struct("closing", "product_id", "captured_at", "lost")
+    members = claims.groupBy("member_id").agg(F.sort_array(F.collect_list(claim)).alias("claims"))
+    shares = members.select("member_id", F.inline(_shared_out(F.col("claims"))))
+    return shares.where("add_amount > 0").selectExpr(
+        *WALLET, "'lost_transfer' AS cause", "add_amount"
     )
 
 
+def _shared_out(claims: Column) -> Column:
+    """Meet one member's claims in order, without crediting any money twice.
+
+    The wallets captured at or after some moment all draw on what was lost since, so together they
+    get no more than the largest of their claims.
+    """
+
+    def meet(granted: Column, claim: Column) -> Column:
+        def left_since(earlier: Column) -> Column:
+            def is_later(other: Column) -> Column:
+                return other["captured_at"] >= earlier["captured_at"]
+
+            pool = F.array_max(F.filter(claims, is_later)["lost"])
+            drawn = F.filter(granted, is_later)["add_amount"]
+            return F.aggregate(drawn, pool, lambda left, amount: as_total(left - amount))
+
+        sharers = F.filter(claims, lambda other: other["captured_at"] <= claim["captured_at"])
+        available = F.array_min(F.transform(sharers, left_since))
+        amount = F.least(-claim["closing"], claim["lost"], available)
+        grant = F.struct(claim["product_id"], claim["captured_at"], amount)
+        return F.array_append(granted, grant.cast(GRANT))
+
+    return F.aggregate(claims, F.array().cast(ArrayType(GRANT)), meet)
+
+
 def _presumed(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
     """Write off the whole remaining deficit where the product or the reading is not trusted."""
     cause = """CASE

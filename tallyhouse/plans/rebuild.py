@@ -96,10 +96,13 @@ class Rebuild:
         """The bets that reach a wallet but were paid too late for this rebuild."""
         return self._attributed(self.inputs.bets_paid(self.cutoff))
 
+    def ledger(self) -> DataFrame:
+        """The ledger entries of the period."""
+        return self.inputs.ledger(self.first_day, self.cutoff)
+
     def transfers(self) -> DataFrame:
         """The transfers between each wallet's capture and the cutoff."""
-        log = self.inputs.ledger(self.first_day, self.cutoff)
-        transfers = activity.classify_transfers(log, self.inputs.catalog)
+        transfers = activity.classify_transfers(self.ledger(), self.inputs.catalog)
         return activity.transfers_since_capture(transfers, self.wallets)
 
     def refunds(self) -> DataFrame:

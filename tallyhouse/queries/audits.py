@@ -72,11 +72,12 @@ def shared_wallet_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bets that each sharing product adds to the shared wallet, and the transfers it loses."""
-    inputs = Inputs(spark, data_dir)
-    transfers = classify_transfers(inputs["account_log"], inputs.catalog)
+    """The bets that each sharing product adds to a rebuilt wallet, and the transfers it loses."""
+    rebuild = standard_rebuild(spark, data_dir).pinned()
+    catalog = rebuild.inputs.catalog
+    transfers = classify_transfers(rebuild.ledger(), catalog)
     return capture.shared_wallet_activity(
-        inputs["bets"], transfers, inputs["members"], inputs.catalog
+        rebuild.bets_since_capture(), transfers, rebuild.wallets, catalog
     )
 
 

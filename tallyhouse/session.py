@@ -1,11 +1,9 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ReconciliationError
@@ -54,8 +52,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's helpers along with the tasks that call them; executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

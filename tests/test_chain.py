@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from tallyhouse import Inputs
 from tallyhouse.audits.chain import chain_order
 from tallyhouse.queries.audits import ledger_chain_order
 from tallyhouse.schemas import ACCOUNT_LOG
+from tests.support.spark import configured
 from tests.support.tables import at, frame, tuples
 
 START = at("03-01")
@@ -69,6 +71,15 @@ def test_one_member_spread_over_many_blocks(spark, many_partitions, shape):
     assert sorted(tuples(result)) == one_at_a_time(LEDGERS[shape])
 
 
+@pytest.mark.parametrize("shape", ["a choice that carries through every block", "nothing but ties"])
+def test_two_passes_suffice_for_any_number_of_blocks(spark, many_partitions, shape):
+    log = frame(spark, ACCOUNT_LOG, LEDGERS[shape])
+    passes = patch.object(type(log), "mapInArrow", autospec=True, side_effect=type(log).mapInArrow)
+    with configured(spark, {"spark.sql.shuffle.partitions": "64"}), passes as counted:
+        assert sorted(tuples(chain_order(log))) == one_at_a_time(LEDGERS[shape])
+    assert counted.call_count == 2
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_whole_ledger(spark, many_partitions, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -77,6 +77,40 @@ def test_each_planted_fault_gets_its_cause_and_amount(spark, tmp_path):
     ]
 
 
+def test_lost_money_is_shared_worst_first_and_never_credited_twice(spark, tmp_path):
+    """Every member is at -20 and -10. The third's second wallet was read after the loss."""
+    lost = {1: 30, 2: 25, 3: 30}
+    late_bet = 3, "m3", "Sport", at("02-28"), at("02-28"), 0, -20, LATER
+    tables = EXAMPLE | {
+        "members": [(member, f"m{member}", None) for member in lost],
+        "wallet_snapshot": [
+            *((member, member, ALPHA, CAPTURE, CAPTURE, 10) for member in lost),
+            *((10 + member, member, SPORT, CAPTURE, CAPTURE, 10) for member in (1, 2)),
+            (13, 3, SPORT, at("02-27"), CAPTURE, 10),
+        ],
+        "balance_corrections": [],
+        "bets": [
+            *(bet(10 + member, f"m{member}", -30) for member in lost),
+            *(bet(member, f"m{member}", -20, "Sport") for member in (1, 2)),
+            late_bet,
+        ],
+        "account_log": [
+            *(entry(member, member, "made up", 0, 0, amount) for member, amount in lost.items()),
+            *(entry(10 + member, member, "made up", 0) for member in lost),
+        ],
+    }
+    proposals = propose_balance_corrections(spark, write_tables(tmp_path, tables))
+    assert sorted(tuples(proposals, *WALLET, "cause", "add_amount", "corrected_closing")) == [
+        (1, ALPHA, "lost_transfer", 20, 0),
+        (1, SPORT, "lost_transfer", 10, 0),
+        (2, ALPHA, "lost_transfer", 20, 0),
+        (2, SPORT, "lost_transfer", 5, -5),
+        (2, SPORT, "unexplained", None, -5),
+        (3, ALPHA, "lost_transfer", 20, 0),
+        (3, SPORT, "unexplained", None, -10),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_a_full_rebuild_with_the_proposals_leaves_only_the_unexplained(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
