@@ -18,4 +18,4 @@ class UnmappedGameError(ReconciliationError):
 
 
 class OutOfOrderError(ReconciliationError):
-    """A day was offered to a history that has already moved past it."""
+    """A day or batch was offered that is not the next one for its history."""

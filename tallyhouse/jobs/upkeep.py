@@ -1,6 +1,7 @@
 """Jobs that check the inputs and keep derived tables current."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.ledger import SOUND, triage_entries
 from tallyhouse.audits.quality import input_checks
 from tallyhouse.errors import OutOfOrderError
+from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.status import stage
 from tallyhouse.operators.catalog import CATALOG_TABLES
@@ -18,6 +20,8 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.parquet import require_schema
 from tallyhouse.store import Store
 
+NEWEST_DAY = "balance_history_newest_day"
+
 
 def run_validation(inputs: Inputs, store: Store) -> DataFrame:
     """Stop on a missing column or a wrong type; else store and return the faulty row counts."""
@@ -57,13 +61,32 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:
     """Store consecutive daily ``snapshots`` as the history of balance periods."""
     with stage("build the balance history"):
+        days = sorted(day for (day,) in snapshots.select("snapshot_date").distinct().collect())
+        for earlier, later in pairwise(days):
+            _require_next(earlier, later)
         store.balance_history.replace(balance_periods(snapshots))
+        _note_newest_day(store, days[-1] if days else None)
 
 
 def merge_balance_day(store: Store, snapshot: DataFrame, day: date) -> None:
     """Extend the balance history by the snapshot dated ``day``, or restate its newest day."""
     with stage(f"merge {day} into the balance history"):
-        periods = store.balance_history.read()
-        if not periods.where(F.col("valid_from") > day).isEmpty():
-            raise OutOfOrderError(f"the history runs past {day}; build it anew to restate that day")
-        store.balance_history.update(*period_changes(periods, snapshot, day))
+        noted = store.table(NEWEST_DAY)
+        newest = noted.read().first().day if noted.completed_at() else None
+        if newest is not None and day != newest:
+            _require_next(newest, day)
+        store.balance_history.update(*period_changes(store.balance_history.read(), snapshot, day))
+        _note_newest_day(store, day)
+
+
+def _require_next(newest: date, day: date) -> None:
+    """A period that ran across a missing day would claim a balance that was never seen."""
+    if day < newest:
+        raise OutOfOrderError(f"the history runs past {day}; build it anew to restate that day")
+    if day > newest + DAY:
+        raise OutOfOrderError(f"the history needs the snapshot of {newest + DAY} before {day}")
+
+
+def _note_newest_day(store: Store, day: date | None) -> None:
+    note = store.spark.range(1, numPartitions=1).select(F.lit(day).cast("date").alias("day"))
+    store.table(NEWEST_DAY).replace(note)

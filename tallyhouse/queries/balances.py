@@ -15,7 +15,6 @@ from tallyhouse.queries.period import (
     FIRST_SNAPSHOT,
     LAST_SNAPSHOT,
     REBUILD_CUTOFF,
-    first_week,
     standard_rebuild,
 )
 from tallyhouse.schemas import WALLET
@@ -86,7 +85,8 @@ def backfill_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a week's snapshots but the last as periods, merge in the last, and return them."""
-    snapshots, store = first_week(spark, data_dir).snapshots(), Store.scratch(spark)
+    store = Store.scratch(spark)
+    snapshots = run_backfill(Inputs(spark, data_dir), store, FIRST_SNAPSHOT, LAST_SNAPSHOT)
     is_last = F.col("snapshot_date") == LAST_SNAPSHOT
     build_balance_history(store, snapshots.where(~is_last))
     merge_balance_day(store, snapshots.where(is_last), LAST_SNAPSHOT)

@@ -6,29 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.clock import month_key
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.joins import among
-from tallyhouse.schemas import COUNT, FLAG, extended
-from tallyhouse.session import materialize
-from tallyhouse.sources.files import Location
-from tallyhouse.sources.parquet import Table, no_rows
+from tallyhouse.schemas import COUNT, FLAG, TIME, extended
+from tallyhouse.sources.layers import MAX_LAYERS, Layers, Listing
 
-FULL = "full"
-CHANGES = "changes"
-# With hourly updates this makes one full copy a day.
-MAX_CHANGES = 23
+BUCKETS = 8
 
 
 class KeyedTable:
-    """One row per non-null key, stored as a full copy followed by numbered sets of changes.
+    """One row per non-null key, stored as ``Layers`` in which a key's newest row counts.
 
-    Every update writes a new folder, which counts only once it is complete. An update that is
-    stopped therefore leaves the table as it was, and readers are never disturbed. After
-    ``max_changes`` sets of changes the next update writes a full copy instead, which keeps reads
-    short; folders older than the newest full copy are no longer read and may be expired.
+    An update that is stopped leaves the table as it was, and readers are never disturbed.
 
     ``rising_key`` names a key column that tends to grow with time. Files are sorted on it, and the
-    rows below its smallest changed value, usually nearly all, are read without any shuffle.
+    rows below its smallest changed value, usually nearly all, are read without any shuffle. If it
+    is a time, the table is partitioned by its month; otherwise into buckets of the first key.
     """
 
     def __init__(
@@ -38,84 +32,73 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         rising_key: str | None = None,
-        max_changes: int = MAX_CHANGES,
+        max_layers: int = MAX_LAYERS,
     ):
-        self.spark = spark
-        self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.rising_key = rising_key
-        self.max_changes = max_changes
+        if rising_key and schema[rising_key].dataType == TIME:
+            self._filed_by, partition = rising_key, month_key(rising_key)
+        else:
+            first = F.col(keys[0]).cast(schema[keys[0]].dataType)
+            self._filed_by, partition = keys[0], F.pmod(F.xxhash64(first), F.lit(BUCKETS))
+        stored = extended(schema, _present=FLAG, _version=COUNT)
+        self._layers = Layers(spark, path, stored, partition, [rising_key or keys[0]], max_layers)
 
     def next_version(self) -> int:
         """The number that the next update will get; 0 for a table that was never written."""
-        return _version_after(self._live_folders())
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those that match ``wanted`` in some key columns."""
-        live = self._live_folders()
-        if not live:
-            return no_rows(self.spark, self.schema)
-        stored = self._open(live)
-        if wanted is not None:
+        latest = self._layers.latest_step()
+        return 0 if latest is None else latest + 1
+
+    def read(self, wanted: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """Return the current rows, or only those that match ``wanted`` in some key columns.
+
+        With ``before``, the table is read as that version found it.
+        """
+        listing = self._layers.listing(before)
+        if wanted is not None and listing and self._filed_by in wanted.columns:
+            touched = self._layers.partitions_of(wanted)
+            listing = {part: layers for part, layers in listing.items() if part in touched}
+        oldest = self._layers.read(layers[0] for layers in listing.values())
+        newer = [layer for layers in listing.values() for layer in layers[1:]]
+        stored = [oldest, self._layers.read(newer)] if newer else [oldest]
+        if wanted is not None and listing:
             stored = map(among(wanted), stored)
-        return self._resolve(*stored)
+        return self._resolve(*stored).where("_present").select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self.next_version(), FULL, rows.to(self.schema))
+        self._add(rows, None, self.next_version(), {})
 
-    def update(self, upserts: DataFrame, removals: DataFrame | None = None) -> None:
+    def update(
+        self, upserts: DataFrame, removals: DataFrame | None = None, version: int | None = None
+    ) -> None:
         """Remove the keys in ``removals``, then insert or replace ``upserts``, as one step.
 
-        Both are evaluated once only, so they may come from a stateful stream.
+        Both are evaluated once only, so they may come from a stateful stream. Passing the newest
+        ``version`` does that update anew.
         """
-        live = self._live_folders()
-        version = _version_after(live)
-        changes = upserts.select(*self.schema.names, F.lit(True).alias("_present"))
-        if removals is not None:
-            changes = stack(changes, removals.select(*self.keys, F.lit(False).alias("_present")))
-        changes = changes.withColumn("_version", F.lit(version)).to(self._change_schema())
-        if not live:
-            self.replace(upserts)
-        elif len(live) > self.max_changes:
-            self.replace(self._resolve(*self._open(live), materialize(changes)))
-        else:
-            self._write(version, CHANGES, changes)
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        if self.rising_key:
-            rows = rows.sortWithinPartitions(self.rising_key)
-        Table(self.spark, self._folder(f"{version:012}-{kind}")).replace(rows)
-
-    def _change_schema(self) -> StructType:
-        return extended(self.schema, _present=FLAG, _version=COUNT)
-
-    def _live_folders(self) -> list[str]:
-        """The newest finished full copy and the finished changes after it, oldest first."""
-        live = []
-        for name in reversed(Location(self.spark, self.path).names()):
-            kind = name.partition("-")[2]
-            if kind in (FULL, CHANGES) and Location(self.spark, self._folder(name)).is_complete():
-                live.append(name)
-                if kind == FULL:
-                    break
-        return live[::-1]
-
-    def _open(self, live: Sequence[str]) -> list[DataFrame]:
-        """The full copy, followed by the changes to it if there are any."""
-        full, *later = map(self._folder, live)
-        stored = [self.spark.read.schema(self.schema).parquet(full)]
-        if later:
-            stored.append(self.spark.read.schema(self._change_schema()).parquet(*later))
-        return stored
-
-    def _resolve(self, rows: DataFrame, *change_sets: DataFrame) -> DataFrame:
-        if not change_sets:
+        version = self.next_version() if version is None else version
+        self._add(upserts, removals, version, self._layers.listing(version))
+
+    def _add(
+        self, upserts: DataFrame, removals: DataFrame | None, version: int, earlier: Listing
+    ) -> None:
+        changes = upserts.to(self.schema).withColumn("_present", F.lit(True))
+        if removals is not None and earlier:
+            # A partition's first layer must hold each key once, so it takes no removals.
+            effective = removals.select(*self.keys).where(self._layers.partition.isin(*earlier))
+            changes = stack(changes, effective.withColumn("_present", F.lit(False)))
+        numbered = changes.withColumn("_version", F.lit(version)).to(self._layers.schema)
+        self._layers.add(numbered, version, earlier, merged=self._newest)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, ["_version", "_present"])
+
+    def _resolve(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is None:
             return rows
-        changes = stack(*change_sets)
-        latest = last_per_key(changes, self.keys, ["_version", "_present"]).where("_present")
-        return latest.select(*self.schema.names).unionByName(self._unchanged(rows, changes))
+        return self._newest(changes).unionByName(self._unchanged(rows, changes))
 
     def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         if self.rising_key is None:
@@ -123,10 +106,3 @@ class KeyedTable:
         key, lowest = F.col(self.rising_key), changes.agg(F.min(self.rising_key)).scalar()
         recent = rows.where(key >= lowest).join(changes, self.keys, "left_anti")
         return recent.unionByName(rows.where((key < lowest) | lowest.isNull()))
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-
-def _version_after(folders: Sequence[str]) -> int:
-    return int(folders[-1].partition("-")[0]) + 1 if folders else 0

@@ -1,0 +1,114 @@
+"""Parquet rows that are added in numbered steps, without small files piling up for the readers."""
+
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.parquet import no_rows
+
+MAX_LAYERS = 8
+PART = "part"
+
+Listing = dict[str, list[str]]
+
+
+class Layers:
+    """Partitions that each consist of a few folders, their layers, oldest first.
+
+    A step adds a layer to the partitions that it has rows for, and leaves all others alone. Where
+    that makes more than ``max_layers``, the newest ones are merged. A layer takes part only once
+    the newer ones together are as large as it is, so small steps never rewrite a large layer.
+
+    A step writes only into its own folder, ends with a listing of all layers in use, and counts
+    once it is marked complete. Nothing is removed: folders that the newest listing does not name
+    are left to a retention rule.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column,
+        order: Sequence[str] = (),
+        max_layers: int = MAX_LAYERS,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition = partition.cast("string")
+        self.order = order
+        self.max_layers = max_layers
+
+    def latest_step(self, before: int | None = None) -> int | None:
+        """The newest complete step, or the newest one ``before`` a given step."""
+        if before is None:
+            names = Location(self.spark, self.path).names()
+            before = max((int(name) + 1 for name in names if name.isdigit()), default=0)
+        return next((n for n in reversed(range(before)) if self._at(f"{n:012}").is_complete()), None)
+
+    def listing(self, before: int | None = None) -> Listing:
+        """The layers of each partition as of that step."""
+        step = self.latest_step(before)
+        return {} if step is None else json.loads(self._at(f"{step:012}/layers.json").read_text())
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall into. There are few: days, or a fixed number."""
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+
+    def read(self, layers: Iterable[str]) -> DataFrame:
+        """The rows of some layers of a listing."""
+        folders = [f"{self.path}/{layer}" for layer in layers]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def add(
+        self,
+        rows: DataFrame,
+        step: int,
+        earlier: Listing,
+        merged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Store ``rows`` on top of an ``earlier`` listing. Doing a step again supersedes it.
+
+        ``rows`` are evaluated once only. ``merged`` may condense the rows of layers that merge.
+        """
+        listing = {part: list(layers) for part, layers in earlier.items()}
+        for part, layer in self._write(rows, step).items():
+            listing.setdefault(part, []).append(layer)
+
+        merging = []
+        for layers in listing.values():
+            if len(layers) > self.max_layers:
+                staying = self._outweighing(layers)
+                merging += layers[staying:]
+                del layers[staying:]
+        if merging:
+            for part, layer in self._write(merged(self.read(merging)), step).items():
+                listing[part].append(layer)
+
+        self._at(f"{step:012}/layers.json").write_text(json.dumps(listing))
+        self._at(f"{step:012}").mark_complete()
+
+    def _outweighing(self, layers: Sequence[str]) -> int:
+        """How many of the oldest layers are each larger than all that is newer."""
+        sizes = [self._at(layer).size() for layer in layers]
+        last = len(layers) - 2
+        return next((n for n in range(last) if sizes[n] <= sum(sizes[n + 1 :])), last)
+
+    def _write(self, rows: DataFrame, step: int) -> dict[str, str]:
+        """Write one new layer per partition. Rebalancing gives a quiet one a single file."""
+        folder = f"{step:012}/{uuid.uuid4().hex}"
+        filed = rows.select(*self.schema.names, self.partition.alias(PART)).hint("rebalance", PART)
+        writer = filed.sortWithinPartitions(PART, *self.order).write.partitionBy(PART)
+        writer.parquet(f"{self.path}/{folder}")
+        names = [name for name in self._at(folder).names() if name.startswith(f"{PART}=")]
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in names}
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")

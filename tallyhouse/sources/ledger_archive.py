@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROSECOND, as_datetime, month_key, within
@@ -46,6 +46,20 @@ class LedgerArchive(PartitionedTable):
         """
         self.overwrite_partitions(with_month(log))
 
+    def extend(self, log: DataFrame, loaded: Column) -> None:
+        """Add those entries of ``log`` that are ``loaded`` in some period, each under its own month.
+
+        Copies of an entry are counted, and only the ones that are not stored yet are added. Doing
+        it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.
+        """
+        entries = with_month(log).select(*self.schema.names).where(loaded)
+        missing = entries.exceptAll(self.read().where(loaded))
+        self.append(missing.sortWithinPartitions(MONTH, "added_at"))
+
+    def read(self) -> DataFrame:
+        """Read all entries, those without a time included."""
+        return self.read_partitions(self.partitions())
+
     def between(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Read the entries with ``start <= added_at < end``."""
         first, last = month_bounds(start, end)

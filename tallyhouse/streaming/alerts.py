@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.duplicates import PAYOUT
 from tallyhouse.functions.clock import floor_time, interval
 from tallyhouse.functions.money import total
-from tallyhouse.operators.activity import classify_transfers, with_member_id
+from tallyhouse.operators.activity import classify_transfers
 from tallyhouse.operators.grouping import stack
 from tallyhouse.schemas import COUNT, ID, MONEY, TEXT, TIME, TOTAL, WALLET, columns
-from tallyhouse.streaming.base import KeyedStreamJob, cached
-from tallyhouse.streaming.journal import Journal
+from tallyhouse.streaming.base import PLAYER_SLOT, KeyedStreamJob, cached
 
 # Money moved into a wallet is expected to be played within this time.
 PLAY_WITHIN = timedelta(minutes=30)
@@ -45,7 +44,7 @@ class DuplicatePayoutAlerts(KeyedStreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, self.folder, self.schema, "payout_time")
+        journal = self.journal(self.schema, "payout_time")
         with cached(self._by_payout(batch)) as payouts:
             journal.record(payouts, batch_id)
             touched = payouts.unionByName(journal.recall(payouts.select(*PAYOUT), batch_id))
@@ -86,9 +85,9 @@ class UnplayedTransferAlerts(KeyedStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         transfers = batch.where("entry_id IS NOT NULL").select(*self.schema.names).distinct()
-        slots = self._slots(batch.where("entry_id IS NULL"))
-        journal = Journal(self.spark, self.folder, slots.schema, "slot")
-        with cached(slots):
+        per_player = self._slots(batch.where("entry_id IS NULL"))
+        with self.of_members(per_player, PLAYER_SLOT, batch_id) as slots:
+            journal = self.journal(slots.schema, "slot")
             journal.record(slots, batch_id)
             own_slot = floor_time(F.col("added_at"), PLAY_WITHIN)
             reach = F.explode(F.array(own_slot, own_slot + interval(PLAY_WITHIN))).alias("slot")
@@ -99,11 +98,10 @@ class UnplayedTransferAlerts(KeyedStreamJob):
             )
 
     def _slots(self, bets: DataFrame) -> DataFrame:
-        slot = floor_time(F.col("bet_time"), PLAY_WITHIN).alias("slot")
-        per_player = bets.groupBy("player_name", "product_id", slot).agg(
+        slotted = bets.withColumn("slot", floor_time(F.col("bet_time"), PLAY_WITHIN))
+        return slotted.groupBy(*PLAYER_SLOT).agg(
             F.min("bet_time").alias("first_bet_time"), F.max("bet_time").alias("last_bet_time")
         )
-        return with_member_id(per_player, self.members()).drop("player_name")
 
     def _match(self, transfers: DataFrame, slots: DataFrame, how: str) -> DataFrame:
         """Join transfers to the bets that play them."""

@@ -7,18 +7,24 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import OutOfOrderError
 from tallyhouse.inputs import Inputs
-from tallyhouse.sources.keyed import MAX_CHANGES, KeyedTable
+from tallyhouse.operators.activity import with_member_id
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.layers import MAX_LAYERS
 from tallyhouse.store import Store
+from tallyhouse.streaming.journal import Journal
 
 # A long backlog is worked off in batches of this size, so that a failure loses little work.
 BATCH_BYTES = 256 << 30
 # By default Spark skips a file that is stamped over a week before the newest one it has seen.
 OLDEST_FILE = "36500d"
+# The keys by which bets are summed into slots of time before they meet the members.
+PLAYER_SLOT = ["player_name", "product_id", "slot"]
 
 
 class StreamJob(ABC):
@@ -37,6 +43,7 @@ class StreamJob(ABC):
         self.store = store
         self.folder = store.path(self.name)
         self._source_options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": OLDEST_FILE}
+        self._sources: set[str] = set()
 
     @abstractmethod
     def events(self) -> DataFrame:
@@ -52,6 +59,7 @@ class StreamJob(ABC):
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
+        self._sources.add(table)
         return self.inputs.stream(table, self._source_options)
 
     def members(self) -> DataFrame:
@@ -64,7 +72,7 @@ class StreamJob(ABC):
         return (
             self.events()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._check_and_process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -75,6 +83,11 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def _check_and_process(self, batch: DataFrame, batch_id: int) -> None:
+        """The files that arrived while the job ran have to match their schema too."""
+        self.inputs.refreshed().check(*self._sources)
+        self.process(batch, batch_id)
+
 
 class KeyedStreamJob(StreamJob):
     """A job whose result is a keyed table that gets exactly one version per batch."""
@@ -82,16 +95,36 @@ class KeyedStreamJob(StreamJob):
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
     rising_key: ClassVar[str | None] = None
-    max_changes: int = MAX_CHANGES
+    max_layers: int = MAX_LAYERS
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored result."""
         path = f"{self.folder}/result"
         return KeyedTable(
-            self.spark, path, self.schema, self.keys, self.rising_key, self.max_changes
+            self.spark, path, self.schema, self.keys, self.rising_key, self.max_layers
         )
 
+    def journal(self, schema: StructType, time_column: str) -> Journal:
+        """The job's memory of earlier batches."""
+        return Journal(self.spark, self.folder, schema, time_column, self.max_layers)
+
+    @contextmanager
+    def of_members(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
+        """Give a batch's rows, which are unique in ``keys``, the ``member_id`` of their player.
+
+        Rows of a player without a profile wait in a table, and join the first batch that finds one.
+        """
+        fresh = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        path, layout = f"{self.folder}/waiting", fresh.schema.toNullable()
+        waiting = KeyedTable(self.spark, path, layout, [*keys, "batch_id"], "batch_id")
+        pending = fresh.unionByName(waiting.read(before=batch_id))
+        with cached(with_member_id(pending, self.members(), "left")) as joined:
+            is_known, is_fresh = F.isnotnull("member_id"), F.col("batch_id") == batch_id
+            released = joined.where(is_known & ~is_fresh)
+            waiting.update(joined.where(is_fresh & ~is_known), released, version=batch_id)
+            yield joined.where(is_known).drop("player_name", "batch_id")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Update the table once, as the last step. By default the batch holds the changed rows."""
         self.table.update(batch)

@@ -7,33 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import among
-from tallyhouse.schemas import COUNT, DATE, extended
-from tallyhouse.sources.parquet import PartitionedTable
+from tallyhouse.sources.layers import MAX_LAYERS, Layers
+
+EPOCH = date(1970, 1, 1)
 
 
 class Journal:
-    """Rows in one folder per event day and batch.
+    """Rows in ``Layers`` by event day, one step per batch.
 
-    A batch that is run again overwrites its own folders and reads only those of earlier batches,
-    so a stop at any point neither loses nor doubles a row.
+    A batch that is run again supersedes its own step and reads only those of earlier batches, so a
+    stop at any point neither loses nor doubles a row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time_column: str):
-        self._names = schema.names
-        self._time_column = time_column
-        stored = extended(schema, event_day=DATE, batch_id=COUNT)
-        self._table = PartitionedTable(spark, f"{folder}/journal", stored, "event_day")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        time_column: str,
+        max_layers: int = MAX_LAYERS,
+    ):
+        day = F.unix_date(F.to_date(time_column))
+        self._layers = Layers(spark, f"{folder}/journal", schema, day, max_layers=max_layers)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """File a batch's rows. Rebalancing gives a quiet day one file and splits a busy one.
-
-        Writing makes Spark drop every cache that was derived from the journal, so rows that come
-        from ``recall`` and are needed again afterwards should be materialized, not cached.
-        """
-        filed = rows.withColumns(
-            {"event_day": F.to_date(self._time_column), "batch_id": F.lit(batch_id)}
-        )
-        self._table.overwrite_partitions(filed.hint("rebalance", "event_day"), ["batch_id"])
+        """File a batch's rows, each of which has a time."""
+        self._layers.add(rows, batch_id, self._layers.listing(before=batch_id))
 
     def recall(self, wanted: DataFrame, batch_id: int, since: date | None = None) -> DataFrame:
         """The rows of earlier batches that match a row of ``wanted`` in all its columns.
@@ -41,13 +40,12 @@ class Journal:
         Only the days from ``since`` on are opened. Without it, ``wanted`` must have the journal's
         time column, and only the days that occur there are opened.
         """
-        if batch_id == 0:
-            return self._table.read_partitions([]).select(*self._names)
+        listing = self._layers.listing(before=batch_id)
+        if not listing:
+            return self._layers.read([])
         if since is None:
-            # One row per calendar day.
-            touched = wanted.select(F.to_date(self._time_column)).distinct().collect()
-            days = {str(day) for (day,) in touched}.intersection(self._table.partitions())
+            days = self._layers.partitions_of(wanted).intersection(listing)
         else:
-            days = {day for day in self._table.partitions() if day >= str(since)}
-        earlier = self._table.read_partitions(sorted(days)).where(F.col("batch_id") < batch_id)
-        return earlier.select(*self._names).transform(among(wanted))
+            days = {day for day in listing if int(day) >= (since - EPOCH).days}
+        earlier = self._layers.read(layer for day in sorted(days) for layer in listing[day])
+        return earlier.transform(among(wanted))

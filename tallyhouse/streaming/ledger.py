@@ -35,7 +35,7 @@ class LedgerIngest(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The entries that were set aside, each once."""
-        return self.quarantine.read_partitions(self.quarantine.partitions())
+        return self.quarantine.read()
 
     def events(self) -> DataFrame:
         return self.source("account_log")
@@ -130,7 +130,7 @@ class LedgerGapAlerts(KeyedStreamJob):
 
     @cached_property
     def _journal(self) -> Journal:
-        return Journal(self.spark, self.folder, self._LINKED, "added_at")
+        return self.journal(self._LINKED, "added_at")
 
     @cached_property
     def _latest(self) -> KeyedTable:

@@ -10,7 +10,6 @@ from tallyhouse.operators.revenue import gap_leaders, member_amounts, member_tot
 from tallyhouse.schemas import COUNT, DATE, ID, RANK, TIME, TOTAL, columns
 from tallyhouse.session import materialize
 from tallyhouse.streaming.base import KeyedStreamJob, cached
-from tallyhouse.streaming.journal import Journal
 
 
 class GapLeaders(KeyedStreamJob):
@@ -32,7 +31,7 @@ class GapLeaders(KeyedStreamJob):
         added = member_totals(batch, "report_date").select(
             *member_day, "net_deposit", "house_win", "gap"
         )
-        journal = Journal(self.spark, self.folder, added.schema, "report_date")
+        journal = self.journal(added.schema, "report_date")
         with cached(added):
             journal.record(added, batch_id)
             earlier = journal.recall(added.select("report_date"), batch_id)
@@ -53,7 +52,7 @@ class HourlyRevenue(KeyedStreamJob):
         return self.source("bets").where("payout_time IS NOT NULL").drop("loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, self.folder, batch.schema, "payout_time")
+        journal = self.journal(batch.schema, "payout_time")
         seen = journal.recall(batch.select("bet_id", "payout_time"), batch_id)
         fresh = materialize(batch.subtract(seen))
         journal.record(fresh, batch_id)

@@ -1,23 +1,30 @@
 """Streaming jobs that follow the play in each wallet."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import floor_time, interval, within
 from tallyhouse.functions.money import as_total, or_zero, total
-from tallyhouse.operators.activity import classify_transfers, with_member_id
+from tallyhouse.inputs import Inputs
+from tallyhouse.jobs.daily import closing_balances
+from tallyhouse.operators.activity import classify_transfers
 from tallyhouse.operators.grouping import stack
 from tallyhouse.schemas import COUNT, ID, TIME, TOTAL, WALLET, columns
-from tallyhouse.streaming.base import KeyedStreamJob, cached
+from tallyhouse.store import Store
+from tallyhouse.streaming.base import BATCH_BYTES, PLAYER_SLOT, KeyedStreamJob, cached
 
 # A pause longer than this ends a session of play.
 SESSION_PAUSE = timedelta(minutes=30)
 
 
 class WalletBalances(KeyedStreamJob):
-    """Every carried wallet's balance, moved on by the bets and transfers since the snapshot."""
+    """The balance of every wallet of a snapshot, moved on by the bets and transfers since.
+
+    The snapshot is the one dated ``snapshot_date``, by default the one that was handed over. Each
+    date has a folder of its own, so the job can start afresh from every daily run.
+    """
 
     name = "wallet_balances"
     schema = columns(
@@ -25,8 +32,20 @@ class WalletBalances(KeyedStreamJob):
     )
     keys = WALLET
 
+    def __init__(
+        self,
+        inputs: Inputs,
+        store: Store,
+        batch_bytes: int = BATCH_BYTES,
+        snapshot_date: date | None = None,
+    ):
+        super().__init__(inputs, store, batch_bytes)
+        self.snapshot_date = snapshot_date or inputs.settings.carried_date
+        self.folder += f"/{self.snapshot_date}"
+        self._snapshot = closing_balances(inputs, store, self.snapshot_date)
+
     def events(self) -> DataFrame:
-        start, catalog = self.inputs.settings.carried_date, self.inputs.catalog
+        start, catalog = self.snapshot_date, self.inputs.catalog
         bets = self.source("bets").where(within("payout_time", start))
         log = self.source("account_log").where(within("added_at", start))
         return stack(
@@ -39,7 +58,14 @@ class WalletBalances(KeyedStreamJob):
         ).withColumn("events", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._wallet_changes(batch)) as changes:
+        # Bets are summed per player before they meet the members.
+        partial = _summed(batch, "player_name", *WALLET)
+        per_player = partial.where("player_name IS NOT NULL").drop("member_id")
+        with (
+            cached(partial),
+            self.of_members(per_player, ["player_name", "product_id"], batch_id) as played,
+        ):
+            changes = _summed(stack(played, partial.where("member_id IS NOT NULL")), *WALLET)
             # The first version lists every wallet; later ones hold only those that moved.
             wallets = self.table.read(changes.select(*WALLET)) if batch_id else self.read()
             moved = wallets.join(changes, WALLET, "left").select(
@@ -54,18 +80,7 @@ class WalletBalances(KeyedStreamJob):
         if self.table.next_version() > 0:
             return self.table.read()
         opening = {"balance": or_zero("closing"), "event_count": F.lit(0)}
-        return self.inputs["carried_balances"].withColumns(opening).to(self.schema)
-
-    def _wallet_changes(self, batch: DataFrame) -> DataFrame:
-        """Sum a batch per wallet. Bets are summed per player before they meet the members."""
-        sums = [
-            total("change").alias("change"),
-            F.sum("events").alias("events"),
-            F.max("latest").alias("latest"),
-        ]
-        partial = batch.groupBy("player_name", *WALLET).agg(*sums)
-        played = with_member_id(partial.drop("member_id"), self.members())
-        return stack(played, partial.where("member_id IS NOT NULL")).groupBy(*WALLET).agg(*sums)
+        return self._snapshot.withColumns(opening).to(self.schema)
 
 
 class PlaySessions(KeyedStreamJob):
@@ -102,11 +117,9 @@ class PlaySessions(KeyedStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         slotted = batch.withColumn("slot", floor_time(F.col("first_bet_time"), SESSION_PAUSE))
-        per_player = _combined(slotted, "player_name", "product_id", "slot")
-        slots = with_member_id(per_player, self.members()).select(*self.schema.names)
-        with cached(slots):
+        with self.of_members(_combined(slotted, *PLAYER_SLOT), PLAYER_SLOT, batch_id) as slots:
             nearby = self._sessions_near(slots)
-            self.table.update(_united(slots.unionByName(nearby)), removals=nearby)
+            self.table.update(_united(stack(slots, nearby)), removals=nearby)
 
     def _sessions_near(self, slots: DataFrame) -> DataFrame:
         """The stored sessions that the batch's bets may touch. The scan skips long-ended ones."""
@@ -124,6 +137,14 @@ class PlaySessions(KeyedStreamJob):
         )
 
 
+def _summed(changes: DataFrame, *keys: str) -> DataFrame:
+    return changes.groupBy(*keys).agg(
+        total("change").alias("change"),
+        F.sum("events").alias("events"),
+        F.max("latest").alias("latest"),
+    )
+
+
 def _united(stretches: DataFrame) -> DataFrame:
     """Unite a wallet's stretches of play that overlap or lie within a pause of each other."""
     in_order = Window.partitionBy(*WALLET).orderBy("first_bet_time")

@@ -3,6 +3,7 @@
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.operators.history import balance_periods
 from tallyhouse.queries.statements import statement
-from tallyhouse.schemas import BETS, DATE, ID, SNAPSHOT, TOTAL, WALLET, columns
+from tallyhouse.schemas import BETS, DATE, ID, INPUTS, SNAPSHOT, TOTAL, WALLET, columns
+from tallyhouse.sources.footers import FEW_FILES
 from tests.support.example import ALPHA, ANN, BOB, CAPTURE, EXAMPLE, SPORT
 from tests.support.spark import failing
-from tests.support.tables import assert_same, at, bag, frame, on, run_sql, tuples
+from tests.support.tables import arrow_table, assert_same, at, bag, frame, on, run_sql, tuples
 
 CUTOFF = on("03-07")
 
@@ -70,11 +72,34 @@ def test_jobs_stop_on_inputs_that_do_not_match_their_schema(spark, example, stor
     as_text.write.parquet(str(tmp_path / "members.parquet"))
     with pytest.raises(SchemaMismatchError, match="reg_date should be date but is string"):
         Inputs(spark, tmp_path).check("members")
-    with pytest.raises(MissingInputError, match="no table account_log"):
+    with pytest.raises(MissingInputError, match="no table products"):
         upkeep.run_validation(Inputs(spark, tmp_path), store)
     assert not Path(store.root).exists()
 
 
+@pytest.mark.parametrize("files", [2, FEW_FILES + 1])
+@pytest.mark.parametrize("fault", ["missing", "string"])
+def test_one_faulty_file_stops_every_job_before_it_writes(spark, store, tmp_path, files, fault):
+    data = tmp_path / "in put"
+    for name, schema in INPUTS.items():
+        (data / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(arrow_table(schema, EXAMPLE.get(name, [])), data / f"{name}.parquet/0")
+    log = arrow_table(INPUTS["account_log"], EXAMPLE["account_log"])
+    for number in range(1, files - 1):
+        pq.write_table(log, data / f"account_log.parquet/{number}")
+    faulty = log.drop("amount")
+    if fault == "string":
+        faulty = faulty.append_column("amount", log["amount"].cast("string"))
+    pq.write_table(faulty, data / "account_log.parquet/last")
+
+    inputs = Inputs(spark, data)
+    dated_jobs = run_rebuild, run_daily, run_report, run_reconciliation
+    for job, dates in [(upkeep.run_validation, []), *((job, [CUTOFF]) for job in dated_jobs)]:
+        with pytest.raises(SchemaMismatchError, match=f"parquet/last: amount .* but is {fault}"):
+            job(inputs, store, *dates)
+    assert not Path(store.root).exists()
+
+
 def test_a_rebuild_cannot_end_before_the_last_capture(example, store):
     with pytest.raises(ValueError, match="precedes the last capture"):
         run_rebuild(example, store, on("03-06"))
@@ -224,3 +249,7 @@ def test_merging_and_restating_a_day_equals_building_the_history_anew(spark, sto
 
     with pytest.raises(OutOfOrderError):
         upkeep.merge_balance_day(store, snapshot("03-11", []), on("03-11"))
+    with pytest.raises(OutOfOrderError, match="needs the snapshot of 2020-03-13"):
+        upkeep.merge_balance_day(store, snapshot("03-14", [(1, 1, 9)]), on("03-14"))
+    with pytest.raises(OutOfOrderError, match="needs the snapshot of 2020-03-12"):
+        upkeep.build_balance_history(store, past.union(snapshot("03-13", [(1, 1, 9)])))

@@ -10,7 +10,9 @@ from tallyhouse import Inputs
 from tallyhouse.errors import MissingInputError, ReconciliationError
 from tallyhouse.schemas import DATE, ID, columns
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.layers import MAX_LAYERS
 from tallyhouse.sources.parquet import DatedTable, Table
+from tallyhouse.streaming.journal import Journal
 from tests.support.spark import failing
 from tests.support.tables import bag, frame, on, tuples
 
@@ -28,7 +30,7 @@ def dated(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"], max_layers=2)
     table.update(frame(spark, KEYED, [(1, 10), (2, 20)]))
     return table
 
@@ -75,7 +77,7 @@ def test_adding_distinct_rows_treats_nulls_as_equal(spark, dated):
     assert bag(dated.read(TUESDAY), "value") == {(2,): 1, (None,): 1}
 
 
-def test_keyed_table_follows_a_dictionary_through_full_copies(spark, keyed):
+def test_keyed_table_follows_a_dictionary_through_merges(spark, keyed):
     expected = {1: 10, 2: 20}
     steps = [({3: 30}, [1]), ({1: 11, 2: None}, [2, 9]), ({4: 40}, [3]), ({}, [4]), ({3: 31}, [])]
     for upserts, removals in steps:
@@ -85,7 +87,44 @@ def test_keyed_table_follows_a_dictionary_through_full_copies(spark, keyed):
         )
         expected = {key: value for key, value in expected.items() if key not in removals} | upserts
         assert sorted(tuples(keyed.read())) == sorted(expected.items())
-    assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 3
+
+
+def test_small_updates_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"])
+    table.replace(spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    bulk = set(table.read().inputFiles())
+    for value in range(30):
+        table.update(frame(spark, KEYED, [(7, value)]))
+
+    assert bulk < set(table.read().inputFiles())
+    looked_up = table.read(frame(spark, KEYED, [(7, None)]).select("key"))
+    assert tuples(looked_up) == [(7, 29)]
+    assert len({Path(file).parent for file in looked_up.inputFiles()}) <= MAX_LAYERS
+    assert table.read().count() == 100_000
+
+
+def test_a_journal_keeps_few_folders_a_day_in_use_and_leaves_other_days_alone(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), DATED, "day")
+
+    def recalled(day, batch_id):
+        return journal.recall(frame(spark, DATED, [(day, None)]).select("day"), batch_id)
+
+    journal.record(frame(spark, DATED, [(MONDAY, 0)]), 0)
+    monday = recalled(MONDAY, 1).inputFiles()
+    for batch_id in [*range(1, 10), *range(9, 31)]:
+        journal.record(frame(spark, DATED, [(TUESDAY, batch_id)]), batch_id)
+
+    assert recalled(MONDAY, 31).inputFiles() == monday
+    assert sorted(tuples(recalled(TUESDAY, 31), "value")) == [(n,) for n in range(1, 31)]
+    assert len(recalled(TUESDAY, 31).inputFiles()) <= MAX_LAYERS
+
+
+def test_a_failed_write_leaves_the_whole_table_readable(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "whole"))
+    table.replace(spark.range(3))
+    with pytest.raises(PySparkException):
+        table.replace(failing(spark.range(5).selectExpr("nullif(id, 0) AS id"), "id"))
+    assert sorted(tuples(table.replace(table.read().where("id > 0")))) == [(1,), (2,)]
 
 
 def test_a_failed_update_changes_nothing_and_can_be_repeated(spark, keyed):

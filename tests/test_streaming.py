@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Inputs, Store
-from tallyhouse.errors import OutOfOrderError
+from tallyhouse.errors import MissingInputError, OutOfOrderError
 from tallyhouse.functions.clock import as_datetime
+from tallyhouse.jobs.daily import run_daily
 from tallyhouse.queries.statements import statement
 from tallyhouse.schemas import INPUTS
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
@@ -25,7 +26,7 @@ from tallyhouse.streaming.revenue import GapLeaders, HourlyRevenue
 from tallyhouse.streaming.wallets import PlaySessions, WalletBalances
 from tests.support.example import ANN, EXAMPLE
 from tests.support.spark import side_by_side
-from tests.support.tables import arrow_table, assert_same, at, bag, run_sql, tuples
+from tests.support.tables import arrow_table, assert_same, at, bag, on, run_sql, tuples
 
 JOBS = {
     "stream_log_ingest": LedgerIngest,
@@ -103,8 +104,8 @@ def rough_runs(request, spark, messy, messy_dir, tmp_path_factory):
 
         def restarted():
             job = JOBS[name](feed.inputs, Store(spark, root / name / "store"))
-            # This makes the third batch write a full copy of the result.
-            job.max_changes = 1
+            # This makes the third batch merge the stored layers.
+            job.max_layers = 2
             return job
 
         feed.deliver(**first)
@@ -180,6 +181,36 @@ def test_a_member_who_registers_while_the_job_runs_is_recognised(feed, store):
     assert tuples(job.catch_up(), "member_id") == [(9,)]
 
 
+def test_a_bet_waits_for_its_members_profile_and_then_counts_once(feed, store):
+    bet_id, _, *facts = bet(1, "03-01")
+    feed.deliver(bets=[(bet_id, "eve", *facts)])
+    assert PlaySessions(feed.inputs, store).catch_up().isEmpty()
+    feed.deliver(members=[(9, "eve", None)], bets=[bet(2, "03-01")])
+    run_until_stopped(PlaySessions(feed.inputs, store), after_storing=False)
+    feed.deliver(bets=[bet(3, "03-01")])
+    sessions = PlaySessions(feed.inputs, store).catch_up()
+    assert sorted(tuples(sessions, "member_id", "bet_count")) == [(ANN, 2), (9, 1)]
+
+
+def test_balances_can_start_from_the_snapshot_of_a_daily_run(feed, store):
+    feed.deliver(members=[(9, "eve", on("03-09"))], bets=[bet(1, "03-09 12:00"), bet(2, "03-10")])
+    with pytest.raises(MissingInputError):
+        WalletBalances(feed.inputs, store, snapshot_date=on("03-10"))
+    run_daily(feed.inputs, store, on("03-10"))
+    balances = WalletBalances(feed.inputs, store, snapshot_date=on("03-10")).catch_up()
+    found = tuples(balances.where("product_id = 1"), "member_id", "balance", "event_count")
+    assert sorted(found) == [(ANN, -29, 1), (2, 45, 0), (9, 0, 0)]
+
+
+def test_a_file_that_arrives_without_a_column_stops_the_stream(feed, store):
+    job = CentralBalances(feed.inputs, store)
+    job.catch_up()
+    entries = arrow_table(INPUTS["account_log"], [entry(1, "03-01")])
+    pq.write_table(entries.drop("new_balance"), feed.folder / "account_log.parquet" / "late.parquet")
+    with pytest.raises(StreamingQueryException, match="late.parquet: new_balance"):
+        job.catch_up()
+
+
 def test_a_late_bet_on_the_shared_wallet_clears_its_transfer_for_good(feed, store):
     job = UnplayedTransferAlerts(feed.inputs, store)
     transfer = entry(1, "03-01 23:50", label="main to sport")
