@@ -15,17 +15,16 @@ WAGER = ["player_name", "game_type", "stake", "net_amount"]
 
 
 def duplicate_payouts(bets: DataFrame, members: DataFrame) -> DataFrame:
-    """The instants at which a member got several payouts for one game type."""
-    payouts = (
-        bets.dropna(subset=PAYOUT)
-        .groupBy(*PAYOUT)
-        .agg(
-            F.count("*").alias("bet_count"),
-            F.count_distinct("bet_id").alias("distinct_ids"),
-            total("net_amount").alias("net_total"),
-        )
-    )
-    return with_member_id(payouts.where("bet_count > 1"), members).select(
+    """The instants at which a member got several payouts for one game type.
+
+    Counting distinct ids takes a shuffle of its own, so it is done only for the few such instants.
+    """
+    paid = bets.dropna(subset=PAYOUT)
+    sums = F.count("*").alias("bet_count"), total("net_amount").alias("net_total")
+    repeated = materialize(paid.groupBy(*PAYOUT).agg(*sums).where("bet_count > 1"))
+    suspects = paid.transform(among(repeated.select(*PAYOUT)))
+    ids = suspects.groupBy(*PAYOUT).agg(F.count_distinct("bet_id").alias("distinct_ids"))
+    return with_member_id(repeated.join(ids, PAYOUT), members).select(
         "member_id", "game_type", "payout_time", "bet_count", "distinct_ids", "net_total"
     )
 

@@ -1,23 +1,62 @@
 """Negative balances. A real wallet cannot be overdrawn, so each one marks missing or false data."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.ledger import ledger_gaps
 from tallyhouse.functions.clock import within
+from tallyhouse.functions.ids import is_one_of
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.balances import attach_deltas
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import top_rows
-from tallyhouse.operators.joins import among
+from tallyhouse.operators.joins import among, join_hot_keys
 from tallyhouse.operators.ordered import accumulate, step_number
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
 
 WORST_FIRST = ["closing", *WALLET]
 LISTED = [*WALLET, "wallet_key", "opening", "change_total", "closing"]
+# The reasons for which a wallet that closed below zero is listed.
+REASONS = {"newly": "opening >= 0", "active": "change_total != 0"}
+
+
+@dataclass(frozen=True)
+class Watchlist:
+    """Negative wallets to look into.
+
+    Attributes:
+        name: What the list is stored under.
+        reason: One of ``REASONS``.
+        excluded: Ids of products that are left out, before the limit applies.
+        without_exempt: Also leave out the products that pay unrecorded prizes.
+        limit: How many of the worst wallets are kept; all by default.
+    """
+
+    name: str
+    reason: str
+    excluded: Sequence[int] = ()
+    without_exempt: bool = False
+    limit: int | None = None
+
+    def __post_init__(self):
+        if self.reason not in REASONS:
+            raise ValueError(f"the reason of a watchlist is one of {', '.join(REASONS)}")
+
+    def takes(self) -> Column:
+        """Tells whether a negative wallet, joined to the exempt products, qualifies."""
+        takes = F.expr(REASONS[self.reason]) & ~is_one_of("product_id", self.excluded)
+        return takes & F.isnull("audit_exempt") if self.without_exempt else takes
+
+
+STANDARD_WATCHLISTS = (
+    Watchlist("newly_negative", "newly"),
+    Watchlist("active_negative", "active", without_exempt=True, limit=100),
+)
 
 
 def turned_negative(snapshot: DataFrame) -> DataFrame:
@@ -43,6 +82,24 @@ def active_negative_wallets(snapshot: DataFrame, size: int) -> DataFrame:
     return top_rows(wallets, WORST_FIRST, size, "worst_rank")
 
 
+def watchlists(snapshots: DataFrame, lists: Sequence[Watchlist], catalog: Catalog) -> DataFrame:
+    """Each list of each snapshot, ranked from the worst, with its size before the limit."""
+    if len({each.name for each in lists}) < max(len(lists), 1):
+        raise ValueError("there must be at least one watchlist, and no name twice")
+
+    def membership(each: Watchlist) -> Column:
+        facts = F.lit(each.name).alias("list_name"), F.lit(each.limit).cast("long").alias("most")
+        return F.when(each.takes(), F.struct(*facts))
+
+    keys = ["snapshot_date", "list_name"]
+    negative = snapshots.where("closing < 0").join(catalog.exempt_products, "product_id", "left")
+    memberships = F.inline(F.array_compact(F.array(*map(membership, lists))))
+    listed = negative.select("snapshot_date", *LISTED, memberships)
+    ranked = accumulate(listed, keys, WORST_FIRST, worst_rank=step_number())
+    sizes = ranked.groupBy(*keys).agg(F.count("*").alias("qualifying_count"))
+    return join_hot_keys(ranked.where("most IS NULL OR worst_rank <= most").drop("most"), sizes, keys)
+
+
 def casebook(
     snapshot: DataFrame, deltas: DataFrame, bets: DataFrame, log: DataFrame, day: date
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_total, or_zero
+from tallyhouse.functions.money import as_total, or_zero, total
+from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.operators.ordered import accumulate, running_sum, step_number
 from tallyhouse.schemas import WALLET
 
@@ -43,29 +44,45 @@ def transfer_trail(transfers: DataFrame) -> DataFrame:
     return _replay(steps, ["added_at", "entry_id"])
 
 
-def wallet_timeline(bets: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Bets and transfers interleaved, bets first on a tie, with the balance after each."""
+def wallet_timeline(bets: DataFrame, transfers: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
+    """Bets and transfers interleaved per ``keys``, bets first on a tie, with the balance after each."""
     played = bet_effects(bets).selectExpr(
-        *WALLET,
-        "'bet' AS kind",
-        "bet_id AS event_id",
-        "payout_time AS event_time",
-        "effect",
-        "balance",
+        *keys, "'bet' AS kind", "bet_id AS event_id", "payout_time AS event_time", "effect", "balance"
     )
     moved = transfer_effects(transfers).selectExpr(
-        *WALLET,
+        *keys,
         "'transfer' AS kind",
         "entry_id AS event_id",
         "added_at AS event_time",
         "effect",
         "balance",
     )
-    timeline = _replay(played.unionByName(moved), ["event_time", "kind", "event_id", "effect"])
+    timeline = _replay(played.unionByName(moved), ["event_time", "kind", "event_id", "effect"], keys)
     implied = as_total(F.expr("balance + running_change"))
     return timeline.withColumn("implied_balance", implied).drop("balance")
 
 
+def replay_days(snapshots: DataFrame, bets: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The timeline of each wallet and day, from the opening of the snapshot that closes the day.
+
+    ``day_difference`` is what the snapshot's closing has beyond the day's last implied balance.
+    """
+    keys = ["activity_date", *WALLET]
+    days = snapshots.selectExpr(
+        "snapshot_date - 1 AS activity_date", *WALLET, "captured_at", "opening AS balance", "closing"
+    )
+
+    def of_tracked_wallets(events: DataFrame, time: str) -> DataFrame:
+        return join_hot_keys(events.withColumn("activity_date", F.to_date(time)), days, keys)
+
+    timeline = wallet_timeline(
+        of_tracked_wallets(bets, "payout_time"), of_tracked_wallets(transfers, "added_at"), keys
+    )
+    replayed = timeline.groupBy(*keys).agg(total("effect").alias("replayed")).join(days, keys)
+    difference = as_total(F.expr("closing - balance - replayed")).alias("day_difference")
+    return join_hot_keys(timeline, replayed.select(*keys, difference), keys)
+
+
 def first_overdraft(timeline: DataFrame) -> DataFrame:
     """The event at which each wallet first goes below zero, and the top-up that prevents it."""
     overdrawn = F.expr("implied_balance < 0")
@@ -81,10 +98,10 @@ def first_overdraft(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _replay(steps: DataFrame, order: Sequence[str]) -> DataFrame:
+def _replay(steps: DataFrame, order: Sequence[str], keys: Sequence[str] = WALLET) -> DataFrame:
     replayed = accumulate(
-        steps, WALLET, order, step_no=step_number(), running_change=running_sum(F.col("effect"))
+        steps, keys, order, step_no=step_number(), running_change=running_sum(F.col("effect"))
     )
-    facts = [name for name in steps.columns if name not in WALLET]
+    facts = [name for name in steps.columns if name not in keys]
     running_change = as_total(F.col("running_change")).alias("running_change")
-    return replayed.select(*WALLET, "step_no", *facts, running_change)
+    return replayed.select(*keys, "step_no", *facts, running_change)

@@ -9,13 +9,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.audits.negatives import STANDARD_WATCHLISTS, Watchlist
 from tallyhouse.audits.remedies import EVIDENCE
 from tallyhouse.audits.replay import wallet_timeline
-from tallyhouse.errors import ReconciliationError
+from tallyhouse.errors import MissingInputError, ReconciliationError
 from tallyhouse.functions.clock import within
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs import audit, daily, exchange, upkeep
+from tallyhouse.jobs.delivery import rebuild_from_sources
 from tallyhouse.jobs.extract import run_extract
+from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
@@ -24,9 +27,10 @@ from tallyhouse.queries import named_queries
 from tallyhouse.schemas import INPUTS, WALLET
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
+from tallyhouse.sources.conversion import Dump
 from tallyhouse.sources.database import Database
 from tallyhouse.store import Store
-from tallyhouse.streaming import STREAM_JOBS
+from tallyhouse.streaming import STREAM_JOBS, WalletBalances
 
 Handler = Callable[..., DataFrame | None]
 Argument = tuple[str, dict]
@@ -42,12 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = build_session()
     try:
-        settings = options.settings and Settings.from_json(options.settings.read_text())
-        inputs = Inputs(spark, options.data, settings)
-        if options.product_csv:
-            inputs = exchange.with_product_csv(inputs, options.product_csv)
+        store = Store(spark, options.store)
         own_options = {name: getattr(options, name) for name in options.parameters}
-        result = options.handler(inputs, Store(spark, options.store), **own_options)
+        result = options.handler(_inputs(options, store), store, **own_options)
     except (ReconciliationError, ValueError) as error:
         logger.error("stopped: %s", error)
         return 1
@@ -56,12 +57,31 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _inputs(options: argparse.Namespace, store: Store) -> Inputs:
+    settings = options.settings and Settings.from_json(options.settings.read_text())
+    inputs = Inputs(store.spark, options.data, settings)
+    if options.product_csv:
+        inputs = exchange.with_product_csv(inputs, options.product_csv)
+    if options.monthly_ledger:
+        if not store.ledger.partitions():
+            raise MissingInputError(f"there is no monthly ledger at {store.ledger.path}")
+        inputs = exchange.with_monthly_ledger(inputs, store)
+    if options.fetched_void_bets:
+        inputs = exchange.with_fetched_void_bets(inputs, store)
+    return inputs
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Wallet reconciliation jobs.")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--store", required=True, help="root folder of the results")
     parser.add_argument("--settings", type=Path, help="JSON file of settings")
     parser.add_argument("--product-csv", help="take the product list from this CSV file")
+    for flag, details in (
+        _switch("--monthly-ledger", "take the ledger from the store's monthly table"),
+        _switch("--fetched-void-bets", "take refunds from the void bets in the store"),
+    ):
+        parser.add_argument(flag, **details)
     parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print result rows")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, arguments) in _COMMANDS.items():
@@ -95,6 +115,21 @@ def _switch(flag: str, meaning: str) -> Argument:
     return _argument(flag, meaning, action="store_true")
 
 
+def _json_file(path: str) -> object:
+    return json.loads(Path(path).read_text())
+
+
+def _watchlist_file(path: str) -> list[Watchlist]:
+    return [Watchlist(**fields) for fields in _json_file(path)]
+
+
+_LISTS = _argument(
+    "--lists",
+    "JSON file of watchlists: name, reason, excluded, without_exempt, limit",
+    type=_watchlist_file,
+    default=STANDARD_WATCHLISTS,
+)
+_EDGES = _date("edges", "edges of the time slices, on the provider's clock", nargs="+")
 _CUTOFF = _date("cutoff", "date of the rebuilt snapshot")
 _DRY_RUN = _switch("--dry-run", "store nothing; use with --show")
 _DATABASE = _argument("database", "JSON file with the JDBC url and options", type=Path)
@@ -131,6 +166,26 @@ def _rebuild(inputs, store, cutoff, accept, **switches):
     return run_rebuild(inputs, store, cutoff, store.readings.read(), top_ups=top_ups, **switches)
 
 
+@_command(
+    "rebuild-from-sources",
+    _CUTOFF,
+    _argument("readings", "Parquet dump of the wallet readings"),
+    _argument("products", "Parquet dump of the products"),
+    _EDGES,
+    _argument("--names", "JSON file that maps declared to dumped column names", type=_json_file),
+)
+def _rebuild_from_sources(inputs, store, cutoff, readings, products, edges, names):
+    """Convert database dumps, store all sources and rebuild from them."""
+    dumps = (Dump(inputs.spark.read.parquet(path), names or {}) for path in (readings, products))
+    return rebuild_from_sources(inputs, store, *dumps, edges, cutoff)
+
+
+@_command("nightly", _date("run_dates", "normally just today", nargs="+"))
+def _nightly(inputs, store, run_dates):
+    """Extend the monthly ledger, redo yesterday's balances, compute today's and report."""
+    return run_nights(inputs, store, run_dates)
+
+
 @_command("daily", _date("snapshot_date", "date of the new snapshot, normally today"), _DRY_RUN)
 def _daily(inputs, store, snapshot_date, dry_run):
     """Roll the balances forward by one day."""
@@ -161,16 +216,35 @@ def _reconcile(inputs, store, cutoff, start_over):
     return run_reconciliation(inputs, store, cutoff, start_over).orderBy("gap", "member_id")
 
 
-@_command("audit-rebuild", _CUTOFF)
-def _audit_rebuild(inputs, store, cutoff):
+@_command("audit-rebuild", _CUTOFF, _LISTS)
+def _audit_rebuild(inputs, store, cutoff, lists):
     """Explain a rebuild's negative wallets and propose corrections."""
-    return audit.audit_rebuild(inputs, store, cutoff)
+    return audit.audit_rebuild(inputs, store, cutoff, lists)
+
+
+@_command("audit-day", _date("snapshot_date", "date of the snapshot to audit"), _LISTS)
+def _audit_day(inputs, store, snapshot_date, lists):
+    """Store control totals, dropped activity, watchlists and the casebook of one daily step."""
+    return audit.audit_day(inputs, store, snapshot_date, lists)
 
 
-@_command("audit-day", _date("snapshot_date", "date of the snapshot to audit"))
-def _audit_day(inputs, store, snapshot_date):
-    """Store control totals, dropped activity and the casebook of one daily step."""
-    return audit.audit_day(inputs, store, snapshot_date)
+@_command("watchlists", _date("snapshot_dates", "by default all stored ones", nargs="*"), _LISTS)
+def _watchlists(inputs, store, snapshot_dates, lists):
+    """Store the ranked lists of negative wallets for stored snapshots."""
+    listed = audit.run_watchlists(inputs, store, snapshot_dates or store.snapshots.days(), lists)
+    return listed.orderBy("snapshot_date", "list_name", "worst_rank")
+
+
+@_command(
+    "replay-days",
+    _date("first", "first day of activity"),
+    _date("last", "last one"),
+    _argument("--members", "only these member ids", type=int, nargs="+"),
+)
+def _replay_days(inputs, store, first, last, members):
+    """Replay days from their stored openings and compare with their stored closings."""
+    steps = audit.run_replay(inputs, store, first, last, members)
+    return steps.orderBy("activity_date", *WALLET, "step_no")
 
 
 @_command("replay", _CUTOFF, _argument("members", "member ids", type=int, nargs="+"))
@@ -250,8 +324,8 @@ def _ingest_feather(inputs, store, folder, table):
 )
 def _dump_table(inputs, store, database, table, where, prefix, split_on, rows_per_file):
     """Copy a database table into files of bounded size."""
-    source = _connect(inputs, database).table_in_chunks(table, split_on, rows_per_file)
-    return exchange.dump_table(store, source, table, where, rows_per_file, prefix)
+    source = _connect(inputs, database).table_in_chunks(table, split_on, rows_per_file, where)
+    return exchange.dump_table(store, source, table, rows_per_file=rows_per_file, prefix=prefix)
 
 
 @_command(
@@ -272,23 +346,26 @@ def _dump_query(inputs, store, database, sql, name, split_on, rows_per_file):
     "fetch-void-bets",
     _DATABASE,
     _argument("table", "the provider's table or a view, with the columns of sport_feed"),
-    _date("edges", "edges of the time slices, on the provider's clock", nargs="+"),
+    _EDGES,
     _argument("--time-column", "the bet time as the database spells it", default="bet_time"),
 )
 def _fetch_void_bets(inputs, store, database, table, edges, time_column):
     """Fetch a provider's void bets with one query per time slice."""
     feed = _connect(inputs, database).table_in_slices(table, time_column, edges)
-    return exchange.dump_table(store, exchange.fetch_void_bets(feed, edges), "void_bets")
+    return exchange.dump_table(store, exchange.fetch_void_bets(feed, edges), exchange.VOID_BETS)
 
 
 @_command(
     "stream",
     _argument("name", "streaming job", choices=STREAM_JOBS),
     _argument("--every", "keep running at this interval, such as '1 minute'"),
+    _date("--snapshot", "for wallet_balances: date of the snapshot to start from"),
 )
-def _stream(inputs, store, name, every):
+def _stream(inputs, store, name, every, snapshot):
     """Bring a streaming job up to date, or keep it running."""
-    job = STREAM_JOBS[name](inputs, store)
+    if snapshot and STREAM_JOBS[name] is not WalletBalances:
+        raise ValueError(f"{name} starts from no snapshot")
+    job = STREAM_JOBS[name](inputs, store, **({"snapshot_date": snapshot} if snapshot else {}))
     job.start(every).awaitTermination()
     return job.read()
 

@@ -1,16 +1,20 @@
-"""The audit jobs: store the evidence on a rebuild or on one daily step, without touching either."""
+"""The audit jobs: store the evidence on rebuilds and daily steps, without touching them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.audits import capture, crosschecks, negatives, remedies, replay
-from tallyhouse.functions.clock import DAY
+from tallyhouse.audits.negatives import STANDARD_WATCHLISTS, Watchlist
+from tallyhouse.functions.clock import DAY, days_through
+from tallyhouse.functions.ids import is_one_of
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import DAILY_TABLES, closing_balances
 from tallyhouse.jobs.rebuild import REBUILD_TABLES
 from tallyhouse.jobs.status import stage
+from tallyhouse.operators.activity import classify_transfers, wallet_bets
+from tallyhouse.operators.catalog import CATALOG_TABLES
 from tallyhouse.operators.grouping import stack
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.rebuild import Rebuild
@@ -19,7 +23,9 @@ from tallyhouse.store import Store
 PROPOSALS = "proposed_corrections"
 
 
-def audit_rebuild(inputs: Inputs, store: Store, cutoff: date) -> DataFrame:
+def audit_rebuild(
+    inputs: Inputs, store: Store, cutoff: date, lists: Sequence[Watchlist] = STANDARD_WATCHLISTS
+) -> DataFrame:
     """Explain the negative wallets of a rebuild from the stored extract, and propose corrections.
 
     The tables go to ``store.audit(cutoff)``. Returns the number of findings in each.
@@ -29,6 +35,7 @@ def audit_rebuild(inputs: Inputs, store: Store, cutoff: date) -> DataFrame:
         rebuild = Rebuild.of(inputs, cutoff, store.readings.read()).pinned()
         timeline = replay.wallet_timeline(rebuild.bets_since_capture(), rebuild.transfers())
         findings = {
+            "watchlists": negatives.watchlists(rebuild.snapshot(), lists, inputs.catalog),
             "first_overdrafts": replay.first_overdraft(timeline),
             "open_stakes": capture.stakes_open_past_cutoff(rebuild.bets_after_cutoff()),
             PROPOSALS: remedies.propose_corrections(rebuild),
@@ -43,7 +50,12 @@ def accepted_proposals(store: Store, cutoff: date, weakest: str) -> DataFrame:
     return proposals.where(proposals.evidence.isin(*accepted))
 
 
-def audit_day(inputs: Inputs, store: Store, snapshot_date: date) -> DataFrame:
+def audit_day(
+    inputs: Inputs,
+    store: Store,
+    snapshot_date: date,
+    lists: Sequence[Watchlist] = STANDARD_WATCHLISTS,
+) -> DataFrame:
     """Account for the day that leads to ``snapshot_date``, and explain the wallets it overdrew.
 
     The tables go to ``store.audit(snapshot_date)``. Returns the number of findings in each.
@@ -57,11 +69,45 @@ def audit_day(inputs: Inputs, store: Store, snapshot_date: date) -> DataFrame:
         findings = {
             "control_totals": crosschecks.control_totals(run.movements(), wallets, day, day),
             "orphans": crosschecks.orphan_activity(deltas, wallets, members, inputs.catalog),
+            "watchlists": negatives.watchlists(run.snapshots(), lists, inputs.catalog),
             "casebook": cases,
         }
         return _store_and_count(findings, store.audit(snapshot_date))
 
 
+def run_watchlists(
+    inputs: Inputs,
+    store: Store,
+    snapshot_dates: Sequence[date],
+    lists: Sequence[Watchlist] = STANDARD_WATCHLISTS,
+) -> DataFrame:
+    """Store and return the ranked ``lists`` of stored snapshots, replacing each date whole."""
+    days = sorted(set(snapshot_dates))
+    with stage(f"list the negative wallets of {len(days)} snapshots"):
+        inputs.check("product_rules")
+        ranked = negatives.watchlists(store.snapshots.read(*days), lists, inputs.catalog)
+        return store.watchlists.replace(ranked, days)
+
+
+def run_replay(
+    inputs: Inputs, store: Store, first: date, last: date, member_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Store and return the replay of the days ``first`` to ``last``, of all members or some.
+
+    Each day is replayed against the stored snapshot dated the day after.
+    """
+    days = days_through(first, last)
+    with stage(f"replay the days from {first} to {last}"):
+        inputs.check(*CATALOG_TABLES, "members", "account_log", "bets")
+        snapshots = store.snapshots.read(*(day + DAY for day in days))
+        if member_ids is not None:
+            inputs = inputs.for_members(member_ids)
+            snapshots = snapshots.where(is_one_of("member_id", member_ids))
+        bets = wallet_bets(inputs.bets_paid(first, last + DAY), inputs["members"], inputs.catalog)
+        transfers = classify_transfers(inputs.ledger(first, last + DAY), inputs.catalog)
+        return store.replays.replace(replay.replay_days(snapshots, bets, transfers), days)
+
+
 def _store_and_count(findings: Mapping[str, DataFrame], folder: Store) -> DataFrame:
     counts = [
         folder.table(name).replace(rows).selectExpr(f"'{name}' AS audit", "count(*) AS findings")

@@ -17,6 +17,7 @@ from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
+IS_VOID = "is_settled AND net_amount = 0"
 BET_FACTS = ["game_type", "bet_time", "payout_time", "stake", "net_amount"]
 
 
@@ -93,7 +94,7 @@ def transfers_since_capture(transfers: DataFrame, wallets: DataFrame) -> DataFra
 def void_bets(feed: DataFrame, placed_from: date, placed_to: date) -> DataFrame:
     """The feed's drawn and cancelled bets placed in a period, both ends included, on its clock."""
     in_period = F.col("bet_time").between(instant(placed_from), instant(placed_to))
-    return feed.where(in_period).where("is_settled AND net_amount = 0")
+    return feed.where(in_period).where(IS_VOID)
 
 
 def on_platform_terms(feed: DataFrame, offset_hours: int) -> DataFrame:
@@ -105,3 +106,12 @@ def on_platform_terms(feed: DataFrame, offset_hours: int) -> DataFrame:
             "payout_time": shift_hours("payout_time", offset_hours),
         }
     )
+
+
+def wallet_void_bets(
+    voided: DataFrame, members: DataFrame, catalog: Catalog, offset_hours: int
+) -> DataFrame:
+    """The void bets of known players on the platform's terms, for each wallet that gets refunds."""
+    known = with_member_id(on_platform_terms(voided, offset_hours), members)
+    product = F.explode(catalog.refunding_ids()).alias("product_id")
+    return known.select("member_id", product, "bet_time", "payout_time", "stake")

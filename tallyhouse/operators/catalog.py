@@ -117,6 +117,10 @@ class Catalog:
         """The ids of the live products that have a wallet of their own, as one sorted array."""
         return _sorted_ids(self._live.where("shares_with IS NULL"))
 
+    def refunding_ids(self) -> Column:
+        """The ids of the products that get the sports provider's refunds, as one sorted array."""
+        return _sorted_ids(self._table("product_rules").where("takes_refunds"))
+
     def as_lookup(self, rows: DataFrame) -> DataFrame:
         """Prepare for joining a frame that has a row or two per product or game type."""
         return self._lookup(rows, *CATALOG_TABLES)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.operators.activity import with_member_id
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
@@ -32,46 +32,62 @@ def capture_bet_deltas(bets: DataFrame) -> DataFrame:
     ``later_change`` would lose if it took only strictly later bets.
     """
     straddles, later = open_at_capture(), placed_since_capture()
+    straddle_change, later_change, counted_twice = _bet_sums(F.lit(True))
     return (
         bets.where(straddles | later)
         .groupBy(*WALLET)
         .agg(
             F.count_if(straddles).alias("straddle_count"),
-            total(stake_and_net(), straddles).alias("straddle_change"),
+            straddle_change,
             F.count_if(later).alias("later_count"),
-            total("net_amount", later).alias("later_change"),
-            total("net_amount", F.expr("bet_time = captured_at")).alias("counted_twice"),
+            later_change,
+            counted_twice,
         )
     )
 
 
 def transfer_deltas(transfers: DataFrame) -> DataFrame:
     """Sum transfers per wallet. The label decides the direction, whatever the amount's sign."""
-    return transfers.groupBy(*WALLET).agg(
-        F.count("*").alias("transfer_count"),
-        *_flows(),
-        total("wallet_change").alias("net_transfer"),
-    )
+    return transfers.groupBy(*WALLET).agg(F.count("*").alias("transfer_count"), *_transfer_sums())
 
 
-def void_bet_refunds(
-    voided: DataFrame, members: DataFrame, wallets: DataFrame, catalog: Catalog
-) -> DataFrame:
+def void_bet_refunds(voided: DataFrame, wallets: DataFrame) -> DataFrame:
     """Sum the stakes that came back to a wallet from void bets open at its capture.
 
     Such bets appear only in the provider's feed, so the reading is short of their stakes and no
-    settled bet makes up for it. ``voided`` must already be on the platform's terms.
+    settled bet makes up for it. ``voided`` must already name their wallets.
     """
-    refunding = wallets.join(catalog.refunding_products, "product_id", "left_semi")
-    captures = refunding.select(*WALLET, "captured_at")
     return (
-        join_hot_keys(with_member_id(voided, members), captures, ["member_id"])
-        .where("bet_time <= captured_at AND captured_at < payout_time")
+        join_hot_keys(voided, wallets.select(*WALLET, "captured_at"), WALLET)
+        .where(_voided_after_capture())
         .groupBy(*WALLET)
         .agg(F.count("*").alias("bet_count"), total("stake").alias("refund"))
     )
 
 
+def rebuild_terms(
+    wallets: DataFrame, bets: DataFrame, transfers: DataFrame, voided: DataFrame | None = None
+) -> DataFrame:
+    """The sums of the three functions above at once, for events that name their wallet.
+
+    All events meet their wallet's capture in one join and are summed in one aggregate.
+    """
+    sources = {"bet": bets, "transfer": transfers} | ({} if voided is None else {"void": voided})
+    events = stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in sources.items()))
+    is_bet, is_void = F.col("kind") == "bet", F.col("kind") == "void"
+    counts = (
+        F.when(is_bet, open_at_capture() | placed_since_capture())
+        .when(is_void, _voided_after_capture())
+        .otherwise(F.expr("added_at >= captured_at"))
+    )
+    return (
+        join_hot_keys(events, wallets.select(*WALLET, "captured_at"), WALLET)
+        .where(counts)
+        .groupBy(*WALLET)
+        .agg(*_bet_sums(is_bet), *_transfer_sums(), total("stake", is_void).alias("refund"))
+    )
+
+
 def daily_movements(summary: DataFrame, transfers: DataFrame, catalog: Catalog) -> DataFrame:
     """Restate summary rows and transfers as dated changes to a wallet, row for row.
 
@@ -112,6 +128,22 @@ def daily_wallet_deltas(movements: DataFrame) -> DataFrame:
     )
 
 
+def _voided_after_capture() -> Column:
+    return F.expr("bet_time <= captured_at AND captured_at < payout_time")
+
+
+def _bet_sums(is_bet: Column) -> list[Column]:
+    return [
+        total(stake_and_net(), is_bet & open_at_capture()).alias("straddle_change"),
+        total("net_amount", is_bet & placed_since_capture()).alias("later_change"),
+        total("net_amount", is_bet & F.expr("bet_time = captured_at")).alias("counted_twice"),
+    ]
+
+
+def _transfer_sums() -> list[Column]:
+    return [*_flows(), total("wallet_change").alias("net_transfer")]
+
+
 def _flows() -> list[Column]:
     return [
         total("wallet_change", F.expr("direction = 'in'")).alias("inflow"),

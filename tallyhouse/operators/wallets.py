@@ -16,8 +16,12 @@ from tallyhouse.schemas import WALLET
 def unique_readings(snapshot: DataFrame, captured_from: date, captured_to: date) -> DataFrame:
     """Keep the readings of the capture period, both ends included, and one row for each id."""
     in_period = F.col("captured_at").between(instant(captured_from), instant(captured_to))
-    order = ["updated_at", "balance", "captured_at", *WALLET]
-    return first_per_key(snapshot.where(in_period), ["wallet_id"], order)
+    return one_reading_per_id(snapshot.where(in_period))
+
+
+def one_reading_per_id(snapshot: DataFrame) -> DataFrame:
+    """Of the rows that share a ``wallet_id``, keep the one that was written first."""
+    return first_per_key(snapshot, ["wallet_id"], ["updated_at", "balance", "captured_at", *WALLET])
 
 
 def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class Rebuild:
 
     def ledger(self) -> DataFrame:
         """The ledger entries of the period."""
-        return self.inputs.ledger(self.first_day, self.cutoff)
+        return self.inputs.ledger(self.inputs.settings.first_rebuilt_day, self.cutoff)
 
     def transfers(self) -> DataFrame:
         """The transfers between each wallet's capture and the cutoff."""
@@ -107,31 +107,15 @@ class Rebuild:
 
     def refunds(self) -> DataFrame:
         """The stakes of void bets that were open at their wallet's capture."""
-        inputs, settings = self.inputs, self.inputs.settings
-        voided = activity.on_platform_terms(
-            activity.void_bets(inputs["sport_feed"], settings.rebuild_start, settings.captured_to),
-            settings.feed_offset_hours,
-        )
-        return deltas.void_bet_refunds(voided, inputs["members"], self.wallets, inputs.catalog)
-
-    def changes(self) -> DataFrame:
-        """Every wallet with the sums of its bets and transfers."""
-        bets = self.period_bets()
-        if as_datetime(self.cutoff) > self.inputs.settings.captured_to:
-            bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
-        return attach_deltas(
-            self.wallets,
-            deltas.capture_bet_deltas(self._attributed(bets)).drop("straddle_count", "later_count"),
-            deltas.transfer_deltas(self.transfers()),
-        )
+        return deltas.void_bet_refunds(self._void_bets(), self.wallets)
 
     def terms(self) -> DataFrame:
         """Every wallet with all terms of its rebuilt balance, the refund included."""
-        return attach_deltas(self.changes(), self.refunds().drop("bet_count"))
+        return self._with_terms(self._void_bets())
 
     def closings(self) -> DataFrame:
         """Every wallet with its ``closing`` as reported, for which refunds need not be read."""
-        return self.changes().select(
+        return self._with_terms(voided=None).select(
             *self.wallets.columns, rebuilt_amounts()["closing"].alias("closing")
         )
 
@@ -148,14 +132,23 @@ class Rebuild:
 
     def from_summary(self) -> DataFrame:
         """The cheap estimate that uses whole days of the revenue summary instead of bets."""
-        movements = wallet_movements(self.inputs, self.first_day, self.cutoff)
+        first_day = self.inputs.settings.first_rebuilt_day
+        movements = wallet_movements(self.inputs, first_day, self.cutoff)
         return rebuild_by_days(self.wallets, deltas.daily_wallet_deltas(movements))
 
-    @property
-    def first_day(self) -> date:
-        """The earliest day on which a wallet can have been read or opened."""
-        settings = self.inputs.settings
-        return min(settings.rebuild_start, settings.captured_from.date())
+    def _with_terms(self, voided: DataFrame | None) -> DataFrame:
+        inputs, bets = self.inputs, self.period_bets()
+        if as_datetime(self.cutoff) > inputs.settings.captured_to:
+            bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
+        played = activity.wallet_bets(bets, inputs["members"], inputs.catalog)
+        moved = activity.classify_transfers(self.ledger(), inputs.catalog)
+        return attach_deltas(self.wallets, deltas.rebuild_terms(self.wallets, played, moved, voided))
+
+    def _void_bets(self) -> DataFrame:
+        inputs, settings = self.inputs, self.inputs.settings
+        voided = activity.void_bets(inputs["sport_feed"], settings.rebuild_start, settings.captured_to)
+        offset = settings.feed_offset_hours
+        return activity.wallet_void_bets(voided, inputs["members"], inputs.catalog, offset)
 
     def _attributed(self, bets: DataFrame) -> DataFrame:
         inputs = self.inputs

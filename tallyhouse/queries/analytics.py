@@ -69,7 +69,8 @@ def negative_wallet_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     week = first_week(spark, data_dir)
     inputs = week.inputs
     rebuild = Rebuild.of(inputs, REBUILD_CUTOFF).pinned()
-    history = wallet_movements(inputs, rebuild.first_day - risk.LOOKBACK_DAYS * DAY, REPORT_DATE)
+    since = inputs.settings.first_rebuilt_day - risk.LOOKBACK_DAYS * DAY
+    history = wallet_movements(inputs, since, REPORT_DATE)
     risks = risk.negative_wallet_risk(
         rebuild.closings(), week.previous, daily_wallet_deltas(history), inputs.catalog, REPORT_DATE
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audits import (
+    backtest,
     capture,
     chain,
     crosschecks,
@@ -16,14 +17,29 @@ from tallyhouse.audits import (
 )
 from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
+from tallyhouse.jobs.audit import run_replay, run_watchlists
+from tallyhouse.jobs.daily import run_backfill
+from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.upkeep import run_quarantine, run_validation
-from tallyhouse.operators.activity import classify_transfers, wallet_bets
+from tallyhouse.operators.activity import IS_VOID, classify_transfers, wallet_bets, wallet_void_bets
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.revenue import cash_entries
+from tallyhouse.operators.wallets import drop_shared_wallets, one_reading_per_id
 from tallyhouse.plans.rebuild import Rebuild, latest_corrected_readings, uncorrected_readings
-from tallyhouse.queries.period import DISPUTED, REPORT_DATE, first_day, first_week, standard_rebuild
+from tallyhouse.queries.period import (
+    DISPUTED,
+    FIRST_SNAPSHOT,
+    LAST_SNAPSHOT,
+    REBUILD_CUTOFF,
+    REPORT_DATE,
+    first_day,
+    first_week,
+    standard_rebuild,
+)
 from tallyhouse.store import Store
 
+WORST_NEW = negatives.Watchlist("worst_new", "newly", excluded=[14], limit=10)
+
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the input rows that the balance jobs would drop, double or misread."""
@@ -81,6 +97,19 @@ def shared_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the balance arithmetic misses each later reading of a wallet that was read before."""
+    inputs = Inputs(spark, data_dir)
+    members, catalog, offset = inputs["members"], inputs.catalog, inputs.settings.feed_offset_hours
+    readings = one_reading_per_id(inputs["wallet_snapshot"].where("captured_at IS NOT NULL"))
+    bets = stack(
+        wallet_bets(inputs["bets"], members, catalog),
+        wallet_void_bets(inputs["sport_feed"].where(IS_VOID), members, catalog, offset),
+    )
+    transfers = classify_transfers(inputs.ledger(), catalog)
+    return backtest.backtest_readings(drop_shared_wallets(readings, catalog), bets, transfers)
+
+
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each manual correction did to its wallet's reading, if it hit one."""
     inputs = Inputs(spark, data_dir)
@@ -160,6 +189,13 @@ def daily_wallet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.wallet_timeline(run.bets(), run.transfers())
 
 
+def replay_wallet_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the week replayed from its stored opening, and compared with its closing."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    run_backfill(inputs, store, FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    return run_replay(inputs, store, FIRST_SNAPSHOT - DAY, LAST_SNAPSHOT - DAY)
+
+
 def first_overdraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event at which each wallet's timeline first goes below zero."""
     return replay.first_overdraft(wallet_timeline(spark, data_dir))
@@ -182,6 +218,16 @@ def newly_negative_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return negatives.newly_negative_wallets(first_day(spark, data_dir).snapshots())
 
 
+def negative_wallet_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ranked lists of negative wallets for the rebuilt snapshot and each daily one."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    # The week starts from the handed-over snapshot, which needs a store without earlier ones.
+    run_backfill(inputs, store, FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    run_rebuild(inputs, store, REBUILD_CUTOFF)
+    lists = [*negatives.STANDARD_WATCHLISTS, WORST_NEW]
+    return run_watchlists(inputs, store, store.snapshots.days(), lists)
+
+
 def negative_wallet_casebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary, bets, transfers and ledger gaps side by side for each newly negative wallet."""
     run = first_day(spark, data_dir)

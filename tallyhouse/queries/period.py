@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.functions.clock import DAY, HOUR, as_datetime
+from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.rebuild import Rebuild
@@ -15,7 +15,7 @@ REBUILD_CUTOFF = date(2020, 3, 7)
 REPORT_DATE = Settings.carried_date
 FIRST_SNAPSHOT = REPORT_DATE + DAY
 LAST_SNAPSHOT = date(2020, 3, 16)
-FIRST_DAILY_RUN = as_datetime(FIRST_SNAPSHOT) + Settings.daily_run_hour * HOUR
+FIRST_DAILY_RUN = Settings().run_start(FIRST_SNAPSHOT)
 # The payouts that are in dispute with the providers, the end excluded.
 DISPUTED = (date(2020, 2, 23), date(2020, 3, 2))
 

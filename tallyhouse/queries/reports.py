@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.clock import days_through
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import run_daily
+from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.operators import central, revenue
@@ -82,6 +84,12 @@ def reconcile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reconciliation(Inputs(spark, data_dir), Store.scratch(spark), REBUILD_CUTOFF)
 
 
+def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of nightly runs: each member's closings as first stored and as restated, and gaps."""
+    run_dates = days_through(FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    return run_nights(Inputs(spark, data_dir), Store.scratch(spark), run_dates)
+
+
 def rolling_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the members with the smallest gap over the trailing week."""
     inputs = Inputs(spark, data_dir)

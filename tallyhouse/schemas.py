@@ -139,6 +139,32 @@ GAP_REPORT = columns(
 BALANCE_PERIODS = columns(
     member_id=ID, product_id=ID, valid_from=DATE, valid_to=DATE, closing=TOTAL
 )
+FIRST_CLOSINGS = columns(snapshot_date=DATE, member_id=ID, first_closing=TOTAL)
+REPLAY = columns(
+    activity_date=DATE,
+    member_id=ID,
+    product_id=ID,
+    step_no=COUNT,
+    kind=TEXT,
+    event_id=ID,
+    event_time=TIME,
+    effect=TOTAL,
+    running_change=TOTAL,
+    implied_balance=TOTAL,
+    day_difference=TOTAL,
+)
+WATCHLISTS = columns(
+    snapshot_date=DATE,
+    list_name=TEXT,
+    member_id=ID,
+    product_id=ID,
+    worst_rank=COUNT,
+    wallet_key=TEXT,
+    opening=TOTAL,
+    change_total=TOTAL,
+    closing=TOTAL,
+    qualifying_count=COUNT,
+)
 BET_EXTRACT = columns(
     bet_id=ID,
     member_id=ID,

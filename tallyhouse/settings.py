@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import dataclass, fields
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,15 @@ class Settings:
     daily_run_hour: int = 6
     report_size: int = 100
 
+    @property
+    def first_rebuilt_day(self) -> date:
+        """The earliest day on which a wallet can have been read or opened."""
+        return min(self.rebuild_start, self.captured_from.date())
+
+    def run_start(self, run_date: date) -> datetime:
+        """When the daily job of a date starts."""
+        return datetime.combine(run_date, time(self.daily_run_hour))
+
     @classmethod
     def from_json(cls, text: str) -> "Settings":
         """Read the settings that differ from the defaults; dates and times are in ISO format."""

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.session import scratch_folder
@@ -22,13 +23,12 @@ class Store:
         self.root = str(root).rstrip("/")
         self.readings = Table(spark, self.path("wallet_readings"), schemas.READINGS)
         self.unmapped_bets = Table(spark, self.path("unmapped_bets"), schemas.BETS)
-        self.snapshots = DatedTable(spark, self.path("balances"), schemas.SNAPSHOT, "snapshot_date")
-        self.reports = DatedTable(
-            spark, self.path("gap_reports"), schemas.GAP_REPORT, "report_date"
-        )
-        self.report_history = DatedTable(
-            spark, self.path("gap_report_history"), schemas.GAP_REPORT, "report_date"
-        )
+        self.snapshots = self._dated("balances", schemas.SNAPSHOT)
+        self.first_closings = self._dated("first_closings", schemas.FIRST_CLOSINGS)
+        self.reports = self._dated("gap_reports", schemas.GAP_REPORT)
+        self.report_history = self._dated("gap_report_history", schemas.GAP_REPORT)
+        self.replays = self._dated("replays", schemas.REPLAY)
+        self.watchlists = self._dated("watchlists", schemas.WATCHLISTS)
         self.ledger = LedgerArchive(spark, self.path("monthly_ledger"))
         self.current_bets = KeyedTable(
             spark, self.path("current_bets"), schemas.BETS, ["bet_id"], rising_key="bet_id"
@@ -62,3 +62,7 @@ class Store:
     def audit(self, snapshot_date: date) -> "Store":
         """The folder of audit tables that belong to one snapshot."""
         return Store(self.spark, f"{self.path('audits')}/{snapshot_date}")
+
+    def _dated(self, name: str, schema: StructType) -> DatedTable:
+        """A table kept by the date in its first column."""
+        return DatedTable(self.spark, self.path(name), schema, schema.names[0])
