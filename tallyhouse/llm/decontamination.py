@@ -22,8 +22,9 @@ from tallyhouse.llm.arrays import (
     overlap_groups,
     total,
 )
-from tallyhouse.llm.tables import doc_key, stage, text_of, with_text, without
+from tallyhouse.llm.tables import doc_key, stage, text_of, with_text
 from tallyhouse.operators.grouping import stack
+from tallyhouse.operators.joins import broadcast_if_few
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{SEPARATORS}]+"
@@ -72,7 +73,8 @@ class Decontaminator:
 
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not contaminated, unchanged."""
-        return without(docs, self._hits(docs).where("contaminated"))
+        unwanted = broadcast_if_few(stage(self._hits(docs).where("contaminated").select("doc")))
+        return docs.join(unwanted, doc_key(docs) == unwanted["doc"], "left_anti")
 
     def cut_passages(self, docs: DataFrame) -> DataFrame:
         """All rows of ``docs``, each text without its hit words and the separators after them."""

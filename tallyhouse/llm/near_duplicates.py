@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Batches, group_bounds, portions, whole_groups
 from tallyhouse.llm.chosen_path import SKETCH_BITS, SearchPlan, candidate_links
 from tallyhouse.llm.shingles import first_connected, jaccard, min_samples, shingle_sets
-from tallyhouse.llm.tables import doc_key, stage, text_of
+from tallyhouse.llm.tables import by_shuffle, doc_key, stage, text_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import join_hot_keys
 
@@ -72,7 +72,8 @@ class JaccardJoin:
         _, sets, linked = self._join(docs)
         leaders = sets.select("id").join(linked.where("id != leader"), "id", "left_anti")
         rows = docs.select(_id_of(docs), F.struct("*").alias("row"))
-        return rows.join(leaders, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+        kept = rows.join(by_shuffle(leaders), "id", "left_semi")
+        return kept.dropDuplicates(["id"]).select("row.*")
 
     def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document, every distinct set, and ``id, leader, links`` of the sets with links."""

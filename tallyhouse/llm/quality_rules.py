@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import sketches
 from tallyhouse.llm.arrays import fields_of
 from tallyhouse.llm.measures import ratio, text_counts
-from tallyhouse.llm.tables import doc_key, stage, text_of
+from tallyhouse.llm.tables import by_shuffle, doc_key, stage, text_of
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 MIN_WORDS = 50
@@ -56,7 +56,7 @@ def judge_quality(docs: DataFrame, tolerance: float = 4.0, min_group: int = 100)
 
 def drop_low_quality(docs: DataFrame, tolerance: float = 4.0, min_group: int = 100) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    rejected = _verdicts(docs, tolerance, min_group).where("NOT kept")
+    rejected = by_shuffle(_verdicts(docs, tolerance, min_group).where("NOT kept"))
     same = (doc_key(docs) == rejected["doc"]) & (_group_of(docs) == rejected["group"])
     return docs.join(rejected, same, "left_anti")
 

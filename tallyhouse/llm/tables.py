@@ -38,9 +38,12 @@ def doc_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in the column ``doc`` of ``unwanted``."""
-    return docs.join(unwanted, doc_key(docs) == unwanted["doc"], "left_anti")
+def by_shuffle(keys: DataFrame) -> DataFrame:
+    """Prepare for joining to documents a frame of narrow rows whose number grows with the corpus.
+
+    It is never broadcast, however small it looks, and the texts stream past it without a sort.
+    """
+    return keys.hint("shuffle_hash")
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
