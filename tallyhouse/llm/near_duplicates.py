@@ -2,12 +2,17 @@
 
 Documents with equal shingle sets are reduced to one. The chosen-path search then gathers the sets
 into families of candidates, and within a family the exact similarities are worked out, so no link
-is reported on an estimate. A large family is cut into blocks that meet in tiles of bounded size. A
-tile returns one row per set, with its number of links and one set that it is connected to.
+is reported on an estimate. They are compared in tiles of bounded size, and a tile returns one row
+per set: its number of links and one set that it is connected to.
+
+A family that is too large for one tile is first compared with one member, its pivot. The Jaccard
+distance is a metric, so all sets within half the allowed distance of the pivot, the core, are
+linked to each other and need not meet. Only the fringe is cut into blocks that meet all blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +26,8 @@ from tallyhouse.llm.chosen_path import SKETCH_BITS, SearchPlan, candidate_links
 from tallyhouse.llm.shingles import first_connected, jaccard, min_samples, shingle_sets
 from tallyhouse.llm.tables import by_shuffle, doc_key, stage, text_of
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import join_hot_keys
+from tallyhouse.operators.grouping import stack
+from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 PORTION_BYTES = 1 << 20
 TILE = ["family", "left_block", "right_block"]
@@ -57,7 +63,7 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar enough, of which ``n_copies`` have the
         very same shingles.
         """
-        described, sets, linked = self._join(docs)
+        described, sets, linked = self._join(docs, core_from=(1 + self.threshold) / 2)
         per_set = sets.join(linked, "id", "left").selectExpr(
             "fingerprint",
             "coalesce(leader, id).doc.doc_id AS class_id",
@@ -69,13 +75,14 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The row of ``docs`` with the smallest id in each class, with all its columns."""
-        _, sets, linked = self._join(docs)
+        # As no links are counted, the core can take every set that is linked to the pivot.
+        _, sets, linked = self._join(docs, core_from=self.threshold)
         leaders = sets.select("id").join(linked.where("id != leader"), "id", "left_anti")
         rows = docs.select(_id_of(docs), F.struct("*").alias("row"))
         kept = rows.join(by_shuffle(leaders), "id", "left_semi")
         return kept.dropDuplicates(["id"]).select("row.*")
 
-    def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _join(self, docs: DataFrame, core_from: float) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document, every distinct set, and ``id, leader, links`` of the sets with links."""
         plan = SearchPlan.of(self.threshold, self.recall)
         texts = docs.select(_id_of(docs), text_of(docs).alias("text"))
@@ -87,9 +94,7 @@ class JaccardJoin:
         sets = stage(by_set.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *shared))
 
         families = connected_components(candidate_links(sets, plan, self.bucket_size))
-        tiles = self._tiles(families, sets, texts)
-        schema = tiles.selectExpr("id AS node", "id AS neighbour", "copies AS links").schema
-        verified = stage(tiles.mapInArrow(self._verify, schema))
+        verified = self._verified(self._members(families, sets, texts), core_from)
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(verified).join(links, "node")
         return described, sets, linked.selectExpr("node AS id", "component AS leader", "links")
@@ -109,26 +114,60 @@ class JaccardJoin:
                 }
             )
 
-    def _tiles(self, families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each family member's text, once for every tile that its block takes part in."""
-        placed = families.selectExpr("node AS id", "xxhash64(component) AS family")
+    def _blocks(self, counted: Column) -> Column:
+        """Into how many blocks the ``counted`` members of a family have to be cut."""
+        by_shingles = F.sum(F.when(counted, F.col("shingles"))) / self.block_shingles
+        return F.ceil(F.greatest(F.count_if(counted) / self.block_size, by_shingles))
+
+    def _members(self, families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """The sets of all families, with their text and whether the family is ``large``."""
+        placed = families.selectExpr(
+            "node AS id", "component AS pivot", "xxhash64(component) AS family"
+        )
         members = stage(placed.join(sets.select("id", "copies", "shingles"), "id"))
-        load = F.greatest(F.count("*") / self.block_size, F.sum("shingles") / self.block_shingles)
-        blocks = members.groupBy("family").agg(F.ceil(load).alias("blocks"))
-        rows = texts.join(join_hot_keys(members, blocks, ["family"]), "id").dropDuplicates(["id"])
-        meetings = rows.selectExpr(
-            "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
+        sizes = members.groupBy("family").agg((self._blocks(F.lit(True)) > 1).alias("large"))
+        wanted = join_hot_keys(members, sizes, ["family"])
+        return stage(texts.join(wanted, "id").dropDuplicates(["id"]))
+
+    def _verified(self, members: DataFrame, core_from: float) -> DataFrame:
+        """Rows ``node, neighbour, links`` that connect the classes and sum to each set's links."""
+        schema = members.selectExpr("id AS node", "id AS neighbour", "copies AS links").schema
+        small, large = members.where("NOT large"), members.where("large")
+        meetings = small.withColumns({"block": F.lit(0), "other": F.lit(0)})
+        if large.isEmpty():
+            return stage(_as_tiles(meetings).mapInArrow(self._verify, schema))
+
+        pivots = large.where("id = pivot").selectExpr("family", "text AS pivot_text")
+        marked_schema = large.withColumn("in_core", F.lit(True)).schema
+        mark = partial(self._mark_core, core_from)
+        marked = stage(join_hot_keys(large, pivots, ["family"]).mapInArrow(mark, marked_schema))
+        in_core = F.col("in_core")
+        layouts = marked.groupBy("family").agg(
+            self._blocks(~in_core).alias("fringe"),
+            self._blocks(in_core).alias("core"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         )
-        tiles = meetings.selectExpr(
-            "family",
-            "least(block, other) AS left_block",
-            "greatest(block, other) AS right_block",
-            "block > other AS on_right",
-            "id",
-            "copies",
-            "text",
+        placed = join_hot_keys(marked, broadcast_if_few(stage(layouts)), ["family"])
+        # The blocks of the fringe come first, and are the only ones that a block of the core meets.
+        across = placed.where("fringe > 0").selectExpr(
+            "*",
+            "IF(in_core, fringe + pmod(xxhash64(id), core), pmod(xxhash64(id), fringe)) AS block",
+            "explode(sequence(0, IF(in_core, fringe, fringe + core) - 1)) AS other",
         )
-        return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "on_right", "id")
+        within_core = placed.where(in_core).selectExpr("id", "pivot", "core_copies - copies AS n")
+        tiles = _as_tiles(stack(meetings, across))
+        return stage(tiles.mapInArrow(self._verify, schema)).union(stage(within_core))
+
+    def _mark_core(self, core_from: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches, "text", PORTION_BYTES):
+            pivots = rows["pivot_text"].dictionary_encode()
+            pivot_sets = shingle_sets(pivots.dictionary, self.words)
+            sets = shingle_sets(rows["text"], self.words)
+            in_core = [
+                jaccard([own, pivot_sets[pivot]], slice(1), slice(1, 2)).item() >= core_from
+                for own, pivot in zip(sets, pivots.indices.tolist())
+            ]
+            yield rows.drop_columns("pivot_text").append_column("in_core", pa.array(in_core))
 
     def _verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, TILE, "text", PORTION_BYTES):
@@ -145,7 +184,7 @@ class JaccardJoin:
                 border = None if one_block[first] else np.count_nonzero(~on_right[first:end])
                 similar = self._similar(sets[first:end], border)
                 links[first:end] = [copies[first:end][partners].sum() for partners in similar]
-                roots[first:end] = first + first_connected(len(similar), _lookup_in(similar))
+                roots[first:end] = first + _roots(similar)
 
             ids, linked = rows["id"], np.flatnonzero(links)
             found = {"node": ids.take(linked), "neighbour": ids.take(roots[linked])}
@@ -162,8 +201,23 @@ class JaccardJoin:
 
 def _id_of(docs: DataFrame) -> Column:
     """Orders documents by ``doc_id``, those without one last."""
-    return F.struct(docs["doc_id"].isNull().alias("unnamed"), doc_key(docs).alias("doc")).alias("id")
-
-
-def _lookup_in(similar: np.ndarray):
-    return lambda one, others: similar[one, others]
+    unnamed = docs["doc_id"].isNull().alias("unnamed")
+    return F.struct(unnamed, doc_key(docs).alias("doc")).alias("id")
+
+
+def _as_tiles(meetings: DataFrame) -> DataFrame:
+    """Bring together the members of each two blocks that meet, ``block`` and ``other``."""
+    tiles = meetings.selectExpr(
+        "family",
+        "least(block, other) AS left_block",
+        "greatest(block, other) AS right_block",
+        "block > other AS on_right",
+        "id",
+        "copies",
+        "text",
+    )
+    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "on_right", "id")
+
+
+def _roots(similar: np.ndarray) -> np.ndarray:
+    return first_connected(len(similar), lambda one, others: similar[one, others])

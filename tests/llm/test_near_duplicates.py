@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.chosen_path import SearchPlan
 from tallyhouse.llm.near_duplicates import JaccardJoin
 from tallyhouse.llm.shingles import jaccard, min_samples, shingle_sets
@@ -19,9 +20,14 @@ def shingles_of(text):
     return {words[n : n + 5] for n in range(max(len(words) - 4, 1))}
 
 
+def are_similar(one, other):
+    shared = len(one & other)
+    return 5 * shared >= 4 * (len(one) + len(other) - shared)
+
+
 def brute_force(rows):
     sets = [shingles_of(row[1]) for row in rows]
-    near = [[n for n, b in enumerate(sets) if 9 * len(a & b) >= 4 * (len(a) + len(b))] for a in sets]
+    near = [[n for n, other in enumerate(sets) if are_similar(own, other)] for own in sets]
     result = Counter()
     for own, row in enumerate(rows):
         reached = [own]
@@ -64,11 +70,25 @@ def test_classes_and_links_equal_brute_force(spark, rows, join):
 def test_the_smallest_id_of_each_class_stays_once(spark):
     text, odd = prose("kept", 200), odd_rows()
     rows = [(5, text), (3, edited(text, 1, 1)), (None, text), (4, prose("other")), *odd]
-    kept = JaccardJoin().keep_one_per_class(documents(spark, rows, clashing=True))
+    kept = JaccardJoin(block_size=1).keep_one_per_class(documents(spark, rows, clashing=True))
     expected = [rows[1], rows[3], odd[0], *odd[3:8], *odd[9:]]
     assert bag(kept) == bag(documents(spark, expected, clashing=True))
 
 
+def test_a_large_family_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rows = [(n, edited(prose("close", 400), n, 1)) for n in range(300)]
+    compared = []
+
+    def counted_tiles(meetings, as_tiles=near_duplicates._as_tiles):
+        compared.append(meetings.count())
+        return as_tiles(meetings)
+
+    monkeypatch.setattr(near_duplicates, "_as_tiles", counted_tiles)
+    classes = JaccardJoin(bucket_size=12, block_size=16).classes(documents(spark, rows))
+    assert bag(classes, "class_id", "n_links") == {(0, 299): 300}
+    assert compared == [0]
+
+
 def test_empty_table_gives_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
 
