@@ -50,8 +50,8 @@ def running(numbers: Column, combine: Combine) -> Column:
         return F.slice(steps, 1, F.size(values))
 
     def in_blocks(values: Column) -> Column:
-        count = F.ceil(F.size(values) / SCAN_BLOCK).cast("int")
-        return F.transform(indexes(count), lambda i: F.slice(values, i * SCAN_BLOCK + 1, SCAN_BLOCK))
+        blocks = indexes(F.ceil(F.size(values) / SCAN_BLOCK).cast("int"))
+        return F.transform(blocks, lambda i: F.slice(values, i * SCAN_BLOCK + 1, SCAN_BLOCK))
 
     def scan_blocks(blocks: Column) -> Column:
         per_block = F.transform(
@@ -64,7 +64,7 @@ def running(numbers: Column, combine: Combine) -> Column:
 
 
 def overlap_groups(spans: Column) -> Column:
-    """Split structs with ``start`` and ``end``, sorted by start, into chains of overlapping ones."""
+    """Split structs with ``start, end``, sorted by start, into chains of overlapping ones."""
 
     def split(spans: Column) -> Column:
         def opening(reach: Column) -> Column:

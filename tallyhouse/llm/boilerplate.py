@@ -58,7 +58,7 @@ class MainTextExtractor:
         slot_share: A slot is boilerplate if this share of its words is also on another page.
         anywhere: The evidence that makes a run boilerplate in any other slot.
         in_article: The only, and stronger, evidence that counts inside a marked article.
-        use_markup: Whether to heed what tags and class names say. Without it only repetition counts.
+        use_markup: Whether to heed what tags and class names say, or only repetition.
         shard_pages: A host with more pages is dealt at random into shards of about this many.
             Each is indexed by itself, and shows the shares of its host up to sampling error.
         shard_bytes: Likewise for the bytes of HTML.
@@ -140,8 +140,8 @@ class MainTextExtractor:
         self, pages: pa.RecordBatch, blocks: pa.Array, page_of: np.ndarray, in_article: np.ndarray
     ) -> np.ndarray:
         """Mark the blocks that repeated runs cover: wholly inside an article, else mostly."""
-        is_original = np.zeros(len(pages), bool)
-        is_original[np.unique(pages["text"].dictionary_encode().indices, return_index=True)[1]] = True
+        _, originals = np.unique(pages["text"].dictionary_encode().indices, return_index=True)
+        is_original = np.isin(np.arange(len(pages)), originals)
         voters = np.count_nonzero(is_original[np.unique(page_of)])
         if voters < 2:
             return np.zeros(len(blocks), bool)
@@ -164,7 +164,8 @@ class MainTextExtractor:
         slot_repeats, slot_words = (np.bincount(slots, n * counted) for n in (repeated, n_words))
         in_stock_slot = (slot_repeats >= self.slot_share * slot_words)[slots]
         covered = np.where(in_stock_slot, repeated, covered_words(self.anywhere))
-        return np.where(in_article, covered_words(self.in_article) == n_words, 2 * covered > n_words)
+        in_most_articles = covered_words(self.in_article) == n_words
+        return np.where(in_article, in_most_articles, 2 * covered > n_words)
 
 
 def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:

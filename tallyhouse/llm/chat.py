@@ -10,26 +10,19 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.batches import Batches, portions
 from tallyhouse.llm.messages import Schema, entries_of
 from tallyhouse.llm.tables import stage, text_of
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.operators.ordered import accumulate, step_number
+from tallyhouse.schemas import RANK, TEXT, columns
 
 PORTION_BYTES = 1 << 20
-ENTRY = pa.schema(
-    {
-        "step": pa.int32(),
-        "kind": pa.string(),
-        "body": pa.string(),
-        "call_id": pa.string(),
-        "needs": pa.list_(pa.string()),
-        "problems": pa.list_(pa.string()),
-    }
-)
-ENTRY_DDL = (
-    "step int, kind string, body string, call_id string, needs array<string>, problems array<string>"
+ENTRY = columns(
+    step=RANK, kind=TEXT, body=TEXT, call_id=TEXT, needs=ArrayType(TEXT), problems=ArrayType(TEXT)
 )
 
 
@@ -108,14 +101,14 @@ def _entries(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
                 for step, entry in enumerate(entries_of(role, text, tools))
             ]
             sources = rows.drop_columns("text").take([entry["row"] for entry in found])
-            own = pa.RecordBatch.from_pylist(found, ENTRY)
+            own = pa.RecordBatch.from_pylist(found, to_arrow_schema(ENTRY))
             yield pa.record_batch(sources.columns + own.columns, sources.column_names + ENTRY.names)
 
     text = text_of(messages)
     role = F.col("role").cast("string")
     distinct = messages.select("conv_id", "turn", role, text.alias("text")).distinct()
     logged = distinct.withColumn("text_hash", F.xxhash64("text"))
-    entries = logged.mapInArrow(read, f"{logged.drop('text').schema.toDDL()}, {ENTRY_DDL}")
+    entries = logged.mapInArrow(read, StructType([*logged.drop("text").schema, *ENTRY]))
     order = ["turn", "role", "text_hash", "step"]
     place = F.struct(F.isnull("turn").alias("undated"), *order)
     return entries.withColumn("place", place).drop(*order)

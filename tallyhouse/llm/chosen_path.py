@@ -129,7 +129,7 @@ def _brute_force(members: DataFrame, min_agreement: int) -> DataFrame:
             # One byte of each sample is enough here: a chance match can only add candidates.
             sketches = raw_bytes(rows["samples"])[0][:: SAMPLE.itemsize].copy().reshape(-1, SAMPLES)
             buckets = pairwise(group_bounds(rows, ["path"]))
-            roots = np.concatenate([first + roots_of(sketches[first:end]) for first, end in buckets])
+            roots = np.concatenate([top + roots_of(sketches[top:end]) for top, end in buckets])
             linked = np.flatnonzero(roots != np.arange(len(rows)))
             ids = rows["id"]
             yield pa.record_batch({"node": ids.take(linked), "neighbour": ids.take(roots[linked])})

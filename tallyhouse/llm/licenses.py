@@ -5,15 +5,16 @@ spelling. The canonical form removes all of that, so recognition is a hash join
 a catalogue. It is exact: a licence with one word changed is a different licence and is not matched.
 """
 
+import json
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_case
 from tallyhouse.llm.arrays import let
 from tallyhouse.llm.tables import doc_key, stage, text_of
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 _MARKERS = r"[^\p{L}\p{N}\n©(]*+"
@@ -84,7 +85,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     units = F.posexplode(let(canonical_lines(text_of(docs)), _units)).alias("place", "unit")
     digests = docs.select(doc_key(docs).alias("doc"), units).select("doc", "place", _digest())
-    found = join_hot_keys(digests, known, ["digest"], "left").where("place = 0 OR size(matched) > 0")
+    found = join_hot_keys(digests, known, ["digest"], "left")
+    found = found.where("place = 0 OR size(matched) > 0")
     per_document = found.groupBy("doc").agg(
         F.expr("max(digest) FILTER (WHERE place = 0) AS digest"),
         F.expr("any(place = 0 AND matched IS NOT NULL) AS is_license"),
@@ -104,23 +106,20 @@ def canonical_lines(text: Column) -> Column:
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
     """The texts of the common short licences and headers, and the usual one-line notices."""
     files = resources.files(__package__).joinpath("license_texts").iterdir()
-    entries = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
-    entries += [
-        (spdx, f"{title}\n{text}")
-        for spdx, text in entries
-        for title in (f"{spdx} License", f"The {spdx} License", f"The {spdx} License ({spdx})")
-    ]
-    entries += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES]
-    entries += [
-        (spdx, f"{subject} {grant} {article} {name} {ending}")
-        for spdx, names in NAMES.items()
-        for name in (spdx, *names)
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    names = [(spdx, name) for spdx, others in NAMES.items() for name in (spdx, *others)]
+    notices = [
+        f"{subject} {grant} {naming}"
         for subject in SUBJECTS
         for grant in GRANTS
-        for article, ending in (("", ""), ("the", ""), ("the", "License"), ("a", "License"))
+        for naming in ("%2$s", "the %2$s", "the %2$s License", "a %2$s License")
     ]
-    licenses, texts = zip(RESERVED, *entries)
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    titles = ("", "%1$s License", "The %1$s License", "The %1$s License (%1$s)")
+    return stack(
+        _in_forms(spark, texts, [f"{title}\n%2$s" for title in titles]),
+        _in_forms(spark, names, ["SPDX-License-Identifier: %1$s", *notices]),
+        _in_forms(spark, [RESERVED], ["%2$s"]),
+    )
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +128,15 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
 
 
+def _in_forms(spark: SparkSession, entries: list[tuple[str, str]], forms: list[str]) -> DataFrame:
+    """Put each pair of a licence and a text into every form, as its first and second argument."""
+    pairs = F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.withColumn("form", F.explode(F.lit(forms))).selectExpr(
+        "pair[0] AS license", "format_string(form, pair[0], pair[1]) AS text"
+    )
+
+
 def _digest() -> Column:
     return F.sha2("unit", 256).alias("digest")
 

@@ -187,7 +187,11 @@ def _locate(found: Column) -> Column:
     def describe(passed: Column, place: Column) -> Column:
         value, gap = values[place], gaps[place]
         start = passed + F.length(gap)
-        tests = [F.when(number == n, g.certain(value)) for n, g in enumerate(GENERATORS) if g.certain]
+        tests = [
+            F.when(number == own, generator.certain(value))
+            for own, generator in enumerate(GENERATORS)
+            if generator.certain
+        ]
         return F.struct(
             start.alias("start"),
             number.alias("generator"),

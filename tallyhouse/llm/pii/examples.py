@@ -33,6 +33,7 @@ PHONE = ("phone: ", "call me on ", "Tel. ", "téléphone ", "móvil ", "fax ")
 HARMLESS = ("order ", "invoice no. ", "tracking ", "Rechnung ", "commande ", "ref ", "total ")
 ASSIGNED = ("password=", "password: ", "pwd=", "token = ", "api_key: ", "secret=")
 DATES = ("19##-0!-1#", "1#.0!.19##", "0!/2#/19##", "200#-1!-0!", "!/!/##")
+VERSIONS = ("!.#.#", "!.##.###", "1#.0.19###.!###", "!.#.#.9##")
 BARE_NUMBERS = ("!#########", "!## ### ####", "!########", "!##-####")
 # The card networks' and the IBAN registry's published test numbers, which pass their checks.
 TEST_CARDS = ("4111.1111.1111.1111", "5555/5555/5555/4444", "4242 - 4242 - 4242 - 4242")
@@ -61,7 +62,7 @@ FAMILIES = (
     Family(False, ("19## 19## 20## 20##", "19##-20##", "!# ### ###", "!#", "!###", "!#.##")),
     Family(False, ("978-#-###-#####-#", "#-###-#####-#", "978##########"), ("ISBN ", "")),
     Family(False, DATES, ("published ", "on ", "am ", "depuis le ", "")),
-    Family(False, ("!.#.#", "!.##.###", "1#.0.19###.!###", "!.#.#.9##"), ("version ", "build ", "")),
+    Family(False, VERSIONS, ("version ", "build ", "")),
     Family(False, ("+!#.#", "+!.##", "+! ###")),
     Family(False, ("1#:0#:3#", "0#:1#:2#:##", "1:!:!", "a:b:c")),
     Family(False, ("AB## ^^^^ ^^^^ ^^^^", "XK##^^^^^^^^^^^^"), ("SKU ", *UNANNOUNCED)),

@@ -41,9 +41,8 @@ def train(labelled: DataFrame, precision: float = 0.95, max_candidates: int = 10
     hash of their text, are fetched. Each threshold is the lowest chance, from one half up, at which
     the generator reaches ``precision`` on the calibration texts.
     """
-    proposed = labelled.select(
-        F.xxhash64("text").alias("lot"), "spans", F.explode(candidates(text_of(labelled))).alias("c")
-    )
+    each = F.explode(candidates(text_of(labelled))).alias("c")
+    proposed = labelled.select(F.xxhash64("text").alias("lot"), "spans", each)
     is_right = F.expr("coalesce(exists(spans, s -> s.start = c.start AND s.end = c.end), false)")
     rated = proposed.where("NOT c.certain").select(
         "lot", "c.start", "c.generator", is_right.alias("right"), features(F.col("c")).alias("x")

@@ -32,9 +32,12 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         def stretches(extents: Column) -> Column:
             return let(F.split("readable", ""), lambda letters: between_spans(letters, extents))
 
-        marks = F.transform(groups, lambda group: F.format_string("[%s]", F.upper(group[0]["kind"])))
+        def followed_by_mark(letters: Column, group: Column) -> Column:
+            mark = F.concat(F.lit("["), F.upper(group[0]["kind"]), F.lit("]"))
+            return F.concat_ws("", letters, mark)
+
         kept = let(F.transform(groups, extent), stretches)
-        return F.concat_ws("", F.zip_with(kept, marks, lambda text, mark: F.concat_ws("", text, mark)))
+        return F.concat_ws("", F.zip_with(kept, groups, followed_by_mark))
 
     changed = F.when(F.size("spans") > 0, let(overlap_groups(F.col("spans")), marked))
     return with_text(_with_spans(docs, model), F.coalesce(changed, "row.text"))
@@ -57,8 +60,9 @@ def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), text_of(docs).alias("readable"))
     described = rows.withColumn("found", F.transform(candidates(F.col("readable")), with_features))
     rated = F.expr(
-        "transform(found, c -> named_struct('start', c.start, 'generator', c.generator,"
-        f" 'end', c.end, 'certain', c.certain, 'chance', IF(c.certain, 1, {model.chance_sql('c.x')})))"
+        f"""transform(found, c -> named_struct(
+            'start', c.start, 'generator', c.generator, 'end', c.end, 'certain', c.certain,
+            'chance', IF(c.certain, 1, {model.chance_sql("c.x")})))"""
     )
     groups = overlap_groups(F.sort_array(F.filter(rated, accepted)))
     spans = F.transform(F.flatten(F.transform(groups, _outermost)), named)

@@ -23,7 +23,9 @@ PASS_SCORE = 0.7
 RIDGE = 0.1
 
 
-def preference_pairs(labels: DataFrame, max_labelled: int = 10_000, opponents: int = 4) -> DataFrame:
+def preference_pairs(
+    labels: DataFrame, max_labelled: int = 10_000, opponents: int = 4
+) -> DataFrame:
     """Pair documents of ``quality`` 1 with ones of quality 0, as rows of ``winner, loser``.
 
     At most ``max_labelled`` rows are used, chosen by a hash of ``doc_id``. Each document of the
@@ -94,7 +96,7 @@ def _features() -> list[Column]:
 def _compared(
     described: DataFrame, preferences: DataFrame, max_pairs: int, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of the compared documents, and each pair's winner and loser as places in them."""
+    """The features of the compared documents, and the rows of each pair's winner and loser."""
     pairs = preferences.select("winner", "loser")
     sample = stage(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
     named = sample.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
@@ -116,6 +118,7 @@ def _quantile_cuts(ranked: DataFrame, unit: float) -> tuple[np.ndarray, np.ndarr
     """The strengths at which the corpus can be cut, and the share of it that lies below each."""
     sketch = sketches.sketch(ranked, [], F.exp(F.col("strength") / unit))
     buckets, counts = np.array(sorted(sketch.collect()) or [(0, 1)]).T
-    edges = np.concatenate([buckets[:1] - 2, (buckets[:-1] + buckets[1:] - 1) / 2, buckets[-1:] + 1])
+    gaps = (buckets[:-1] + buckets[1:] - 1) / 2
+    edges = np.concatenate([buckets[:1] - 2, gaps, buckets[-1:] + 1])
     shares = np.concatenate([[0], np.cumsum(counts)]) / counts.sum()
     return edges * math.log(sketches.GROWTH) * unit, shares

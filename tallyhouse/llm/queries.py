@@ -22,7 +22,8 @@ from tallyhouse.llm.tokens import token_pieces
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the certain ones."""
-    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), pii.default_model(spark))
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.default_model(spark))
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:

@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def min_samples(shingles: np.ndarray) -> np.ndarray:
-    """A set's first shingle in each ordering. Two sets agree on one as often as they are similar."""
+    """A set's first shingle in each ordering. Two sets agree as often as they are similar."""
     lowest = [
         (ORDERINGS * shingles[first : first + SHINGLES_AT_ONCE]).min(axis=1)
         for first in range(0, len(shingles), SHINGLES_AT_ONCE)

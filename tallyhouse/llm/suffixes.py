@@ -109,7 +109,7 @@ def _leading_symbols(symbols: np.ndarray, most: int, bits: int) -> tuple[np.ndar
 
 
 def _sorted_with_places(keys: np.ndarray, place_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A stable ``argsort`` and the sorted keys; by a much faster plain sort where both fit a word."""
+    """A stable ``argsort`` and the sorted keys; by a faster plain sort where both fit a word."""
     if int(keys.max(initial=0)).bit_length() + place_bits > KEY_BITS:
         places = np.argsort(keys, kind="stable")
         return places, keys[places]

@@ -20,6 +20,7 @@ RICH_PAGE = """<!DOCTYPE html><title>Tab</title><style>p{}</style><script>var p
 <ul><li>A<li>B</ul><p hidden>Never</p><form><label>Mail</label></form>
 <section id="comments"><article>First!</article></section></article></main></form>
 <aside><article>Teaser</article></aside><footer>Imprint</footer>"""
+RICH_TEXT = "Fish & chips\nOne bold word é<p>\nSecond\nThird\nA\nB"
 
 
 def pages(spark, rows):
@@ -50,7 +51,7 @@ def test_repetition_alone_removes_the_template_and_spares_copied_articles(spark,
 
 def test_a_line_in_nearly_every_article_of_a_host_is_template(spark):
     rows = [
-        (n, f"//{host}/{n}", f"<article><p>Text {n}</p><p>Follow us for more like this</p></article>")
+        (n, f"//{host}/{n}", f"<article><p>Text {n}<p>Follow us for more like this</article>")
         for host, numbers in (("many.example", range(12)), ("few.example", range(12, 15)))
         for n in numbers
     ]
@@ -60,13 +61,14 @@ def test_a_line_in_nearly_every_article_of_a_host_is_template(spark):
 
 def test_markup_and_odd_pages(spark):
     long_text = " ".join(prose("long", 100_000).split())
+    copied = "the very same page again"
     cases = [
-        (1, "http://one.example/", RICH_PAGE, "Fish & chips\nOne bold word é<p>\nSecond\nThird\nA\nB"),
+        (1, "http://one.example/", RICH_PAGE, RICH_TEXT),
         (2, None, None, ""),
         (3, "not a url", "", ""),
         (None, None, "bare <i>text", "bare text"),
         (4, "http://long.example/", "<div>" * 5000 + long_text, long_text),
-        *[(5, "http://copy.example/", "<p>the very same page again</p>", "the very same page again")] * 12,
+        *[(5, "http://copy.example/", f"<p>{copied}</p>", copied)] * 12,
     ]
     found = MainTextExtractor().extract(pages(spark, [case[:3] for case in cases]))
     expected = pages(spark, [(page_id, url, text) for page_id, url, _, text in cases])

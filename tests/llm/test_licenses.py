@@ -11,11 +11,12 @@ from tests.support.tables import tuples
 
 TEXTS = resources.files("tallyhouse.llm") / "license_texts"
 MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+RESPELT = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ")
 CASES = {
     "as published": (MIT, True, ("MIT",)),
     "title and holder": (f"MIT License\n\nCopyright (c) 2020 A. Nobody\n\n{MIT}", True, ("MIT",)),
     "as a comment": (textwrap.indent(textwrap.fill(MIT.upper(), 31), " * "), True, ("MIT",)),
-    "other spelling": (MIT.replace("sublicense", "sub-licence").replace(" and ", " & "), True, ("MIT",)),
+    "other spelling": (RESPELT, True, ("MIT",)),
     "other line ends": (
         "© 1999 Nobody\r\nAll rights reserved.\r\n" + BSD.replace("HOLDER", "OWNER"),
         True,
@@ -58,7 +59,8 @@ def test_odd_rows_match_nothing_and_a_repeated_one_is_reported_once(scanned):
 
 
 def test_catalogue_from_a_folder(spark, tmp_path):
-    for name, text in {"Own-1.0.txt": "Do as\nyou like.", "Twin": "do as you like", "No": "."}.items():
+    files = {"Own-1.0.txt": "Do as\nyou like.", "Twin": "do as you like", "No": "."}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     docs = documents(spark, [(1, "DO AS YOU LIKE!"), (2, "")])
     found = scan_licenses(docs, read_catalogue(spark, str(tmp_path)))
@@ -68,4 +70,5 @@ def test_catalogue_from_a_folder(spark, tmp_path):
 def test_empty_tables(spark):
     catalogue = built_in_catalogue(spark)
     assert scan_licenses(documents(spark, []), catalogue).count() == 0
-    assert tuples(scan_licenses(documents(spark, [(1, MIT)]), catalogue.limit(0)), "licenses") == [((),)]
+    unmatched = scan_licenses(documents(spark, [(1, MIT)]), catalogue.limit(0))
+    assert tuples(unmatched, "licenses") == [((),)]

@@ -73,7 +73,7 @@ def test_sequences_hold_every_document_exactly(spark, many_partitions):
     rows = [(n, prose(n, 3 * n)) for n in range(80)] + [(100 + n, "A copy.") for n in range(60)]
     rows += [(200, " a" * 255), (201, " a" * 256), (202, " a" * 511)] + odd_rows()
     packed = pack(token_pieces(documents(spark, rows, clashing=True), max_tokens=256), 256)
-    built = {row.sequence_id: np.frombuffer(row.ids, TOKEN_ID) for row in sequences(packed).collect()}
+    built = {s.sequence_id: np.frombuffer(s.ids, TOKEN_ID) for s in sequences(packed).collect()}
 
     found, filled = Counter(), defaultdict(int)
     for row in packed.orderBy("offset").collect():

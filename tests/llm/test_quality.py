@@ -57,8 +57,9 @@ def test_limits_follow_the_group_or_else_its_language(spark):
     like_its_language = [(200, with_symbols(prose(1)), "de", None)]
     junk = [(300 + n, with_symbols(prose(n)), "en", "web") for n in range(30)]
     junk += [(400, prose(1).upper(), "en", "tiny"), (None, prose(2).upper(), None, None)]
-    docs = documents(spark, clean + tables + like_its_language + junk + [(500, None)], clashing=True)
-    expected = documents(spark, clean + tables + like_its_language, clashing=True)
+    sound = clean + tables + like_its_language
+    docs = documents(spark, [*sound, *junk, (500, None)], clashing=True)
+    expected = documents(spark, sound, clashing=True)
     assert bag(drop_low_quality(docs, min_group=20)) == bag(expected)
 
 
@@ -73,15 +74,16 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 @pytest.fixture(scope="module")
 def labelled():
     spoilers = [with_symbols, str.upper, stuttered]
-    texts = [prose(n, 20 + n % 90) for n in range(400)]
-    return [(n, text if n % 5 else spoilers[n % 3](text), n % 5 > 0) for n, text in enumerate(texts)]
+    texts = [(n, prose(n, 20 + n % 90)) for n in range(400)]
+    return [(n, text if n % 5 else spoilers[n % 3](text), n % 5 > 0) for n, text in texts]
 
 
 def test_ranker_is_right_on_held_out_documents_despite_wrong_labels(spark, labelled):
     known = [(n, int(good) ^ (n % 41 == 1)) for n, _, good in labelled[:250]]
     labels = table(spark, LABELS, [*known, known[0], (None, 1), (251, None), (77777, 0)])
     rows = [row[:2] for row in labelled] + odd_rows()
-    scored = score_quality(documents(spark, rows, clashing=True), preference_pairs(labels)).collect()
+    docs = documents(spark, rows, clashing=True)
+    scored = score_quality(docs, preference_pairs(labels)).collect()
     accepted = {row.doc_id: row.accepted for row in scored}
     assert np.mean([accepted[n] == good for n, _, good in labelled[250:]]) >= 0.97
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows)
