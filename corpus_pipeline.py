@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents`` and ``benchmark``. All but the last return documents. Junk goes first, so that the join
-has less to compare. Redaction comes after the two stages that match texts, because it changes them.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
+tables ``documents`` and ``benchmark``. All but the last return documents. Junk goes first, so that
+the join has less to compare. Redaction changes texts, so it follows the stages that match them.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
