@@ -91,8 +91,8 @@ def shared_wallet_activity(
     the earlier of them, so its balance is off by ``dropped_change``, the sum of those since.
     """
     sharing = catalog.sharing_products.selectExpr("product_id AS sharer", "shares_with")
-    games = catalog.provider_of_game.withColumnRenamed("product_id", "sharer").join(sharing, "sharer")
-    played = bet_effects(bets).join(catalog.as_lookup(games), "game_type")
+    games = catalog.provider_of_game.withColumnRenamed("product_id", "sharer")
+    played = bet_effects(bets).join(catalog.as_lookup(games.join(sharing, "sharer")), "game_type")
     named = transfers.withColumnRenamed("product_id", "sharer").join(sharing, "sharer")
     dropped = transfers_since_capture(named.withColumn("product_id", F.col("shares_with")), wallets)
     return (

@@ -119,7 +119,7 @@ def _balances_at_seams(tied: DataFrame) -> dict[int, int]:
     return handed
 
 
-def _outcomes(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _outcomes(batches: Batches) -> Batches:
     """Each block's last balance after a start that fits nothing, and after any that changes it."""
     for block, instants in groupby(_instants(batches), lambda instant: instant["block"][0]):
         balances, next_place = {UNKNOWN: UNKNOWN}, None
@@ -143,7 +143,7 @@ def _outcomes(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block] * len(starts), "start": starts, "end": ends})
 
 
-def _walk(schema: pa.Schema, handed: Mapping[int, int], batches: Batches) -> Iterator[pa.RecordBatch]:
+def _walk(schema: pa.Schema, handed: Mapping[int, int], batches: Batches) -> Batches:
     walked = _renumbered(_instants(batches), handed)
     while instants := list(islice(walked, INSTANTS_PER_BATCH)):
         rows = np.concatenate(instants)

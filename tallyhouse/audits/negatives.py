@@ -97,7 +97,8 @@ def watchlists(snapshots: DataFrame, lists: Sequence[Watchlist], catalog: Catalo
     listed = negative.select("snapshot_date", *LISTED, memberships)
     ranked = accumulate(listed, keys, WORST_FIRST, worst_rank=step_number())
     sizes = ranked.groupBy(*keys).agg(F.count("*").alias("qualifying_count"))
-    return join_hot_keys(ranked.where("most IS NULL OR worst_rank <= most").drop("most"), sizes, keys)
+    kept = ranked.where("most IS NULL OR worst_rank <= most").drop("most")
+    return join_hot_keys(kept, sizes, keys)
 
 
 def casebook(

@@ -44,20 +44,18 @@ def transfer_trail(transfers: DataFrame) -> DataFrame:
     return _replay(steps, ["added_at", "entry_id"])
 
 
-def wallet_timeline(bets: DataFrame, transfers: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
-    """Bets and transfers interleaved per ``keys``, bets first on a tie, with the balance after each."""
-    played = bet_effects(bets).selectExpr(
-        *keys, "'bet' AS kind", "bet_id AS event_id", "payout_time AS event_time", "effect", "balance"
-    )
-    moved = transfer_effects(transfers).selectExpr(
-        *keys,
-        "'transfer' AS kind",
-        "entry_id AS event_id",
-        "added_at AS event_time",
-        "effect",
-        "balance",
-    )
-    timeline = _replay(played.unionByName(moved), ["event_time", "kind", "event_id", "effect"], keys)
+def wallet_timeline(
+    bets: DataFrame, transfers: DataFrame, keys: Sequence[str] = WALLET
+) -> DataFrame:
+    """Bets and transfers interleaved, bets first on a tie, with the balance after each."""
+
+    def steps(events: DataFrame, kind: str, event_id: str, time: str) -> DataFrame:
+        facts = f"'{kind}' AS kind", f"{event_id} AS event_id", f"{time} AS event_time"
+        return events.selectExpr(*keys, *facts, "effect", "balance")
+
+    played = steps(bet_effects(bets), "bet", "bet_id", "payout_time")
+    moved = steps(transfer_effects(transfers), "transfer", "entry_id", "added_at")
+    timeline = _replay(played.union(moved), ["event_time", "kind", "event_id", "effect"], keys)
     implied = as_total(F.expr("balance + running_change"))
     return timeline.withColumn("implied_balance", implied).drop("balance")
 
@@ -68,9 +66,9 @@ def replay_days(snapshots: DataFrame, bets: DataFrame, transfers: DataFrame) ->
     ``day_difference`` is what the snapshot's closing has beyond the day's last implied balance.
     """
     keys = ["activity_date", *WALLET]
-    days = snapshots.selectExpr(
-        "snapshot_date - 1 AS activity_date", *WALLET, "captured_at", "opening AS balance", "closing"
-    )
+    activity_date = "snapshot_date - 1 AS activity_date"
+    days = snapshots.selectExpr(activity_date, *WALLET, "captured_at", "opening", "closing")
+    days = days.withColumnRenamed("opening", "balance")
 
     def of_tracked_wallets(events: DataFrame, time: str) -> DataFrame:
         return join_hot_keys(events.withColumn("activity_date", F.to_date(time)), days, keys)

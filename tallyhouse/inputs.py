@@ -8,7 +8,6 @@ from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import on_days, within
@@ -117,7 +116,8 @@ class Inputs:
         if not Location(self.spark, self.path(name)).exists():
             raise MissingInputError(f"there is no table {name} in {self.folder}")
         files = sorted(set(self._open(name).inputFiles()) - self._sound_files)
-        for file, schema in file_schemas(self.spark, one_file_per_schema(self.spark, files)).items():
+        unlike = one_file_per_schema(self.spark, files)
+        for file, schema in file_schemas(self.spark, unlike).items():
             require_schema(f"{name} in {file}", schema, INPUTS[name])
         self._sound_files.update(files)
 

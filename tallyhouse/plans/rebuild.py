@@ -142,12 +142,13 @@ class Rebuild:
             bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
         played = activity.wallet_bets(bets, inputs["members"], inputs.catalog)
         moved = activity.classify_transfers(self.ledger(), inputs.catalog)
-        return attach_deltas(self.wallets, deltas.rebuild_terms(self.wallets, played, moved, voided))
+        sums = deltas.rebuild_terms(self.wallets, played, moved, voided)
+        return attach_deltas(self.wallets, sums)
 
     def _void_bets(self) -> DataFrame:
         inputs, settings = self.inputs, self.inputs.settings
-        voided = activity.void_bets(inputs["sport_feed"], settings.rebuild_start, settings.captured_to)
-        offset = settings.feed_offset_hours
+        feed, offset = inputs["sport_feed"], settings.feed_offset_hours
+        voided = activity.void_bets(feed, settings.rebuild_start, settings.captured_to)
         return activity.wallet_void_bets(voided, inputs["members"], inputs.catalog, offset)
 
     def _attributed(self, bets: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ class Layers:
         if before is None:
             names = Location(self.spark, self.path).names()
             before = max((int(name) + 1 for name in names if name.isdigit()), default=0)
-        return next((n for n in reversed(range(before)) if self._at(f"{n:012}").is_complete()), None)
+        complete = (n for n in reversed(range(before)) if self._at(f"{n:012}").is_complete())
+        return next(complete, None)
 
     def listing(self, before: int | None = None) -> Listing:
         """The layers of each partition as of that step."""

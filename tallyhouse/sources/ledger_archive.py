@@ -47,7 +47,7 @@ class LedgerArchive(PartitionedTable):
         self.overwrite_partitions(with_month(log))
 
     def extend(self, log: DataFrame, loaded: Column) -> None:
-        """Add those entries of ``log`` that are ``loaded`` in some period, each under its own month.
+        """Add the entries of ``log`` that meet the condition ``loaded``, each under its own month.
 
         Copies of an entry are counted, and only the ones that are not stored yet are added. Doing
         it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.

@@ -110,7 +110,9 @@ class KeyedStreamJob(StreamJob):
         return Journal(self.spark, self.folder, schema, time_column, self.max_layers)
 
     @contextmanager
-    def of_members(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> Iterator[DataFrame]:
+    def of_members(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int
+    ) -> Iterator[DataFrame]:
         """Give a batch's rows, which are unique in ``keys``, the ``member_id`` of their player.
 
         Rows of a player without a profile wait in a table, and join the first batch that finds one.

@@ -9,7 +9,7 @@ from pyarrow import feather
 from tallyhouse import Inputs, Settings
 from tallyhouse.cli import main
 from tallyhouse.schemas import MEMBERS, WALLET
-from tests.support.example import ANN, BOB, EXAMPLE, SPORT
+from tests.support.example import ANN, BOB, CY, EXAMPLE, SPORT
 from tests.support.tables import arrow_table, at, on, tuples, write_tables
 
 
@@ -63,9 +63,34 @@ def test_a_day_is_audited_without_storing_its_snapshot(run, store):
 
     casebook = store.audit(on("03-12")).table("casebook").read()
     assert tuples(casebook, "member_id", "summary_change", "bet_count") == [(BOB, -50, 0)]
+    listed = store.audit(on("03-12")).table("watchlists").read()
+    assert tuples(listed, "member_id", "worst_rank") == [(BOB, 1)] * 2
     assert store.snapshots.days() == [on("03-10"), on("03-11")]
 
 
+def test_dumps_are_rebuilt_and_a_day_is_run_replayed_and_listed(run, example, store, tmp_path):
+    """The data folder of the later commands has neither a ledger nor a sports feed."""
+    readings = example["wallet_snapshot"].withColumnRenamed("balance", "Amount")
+    readings.withColumn("Amount", readings.Amount.cast("string")).write.parquet(f"{tmp_path}/dump")
+    names, lists = tmp_path / "names.json", tmp_path / "lists.json"
+    names.write_text('{"balance": "Amount"}')
+    lists.write_text('[{"name": "own", "reason": "newly", "excluded": [5], "limit": 1}]')
+    dumps, edges = (tmp_path / "dump", example.path("products")), ("2020-02-15", "2020-03-07")
+    run("rebuild-from-sources", "2020-03-07", *dumps, *edges, "--names", names)
+
+    data = write_tables(tmp_path / "data", EXAMPLE | {"account_log": [], "sport_feed": []})
+    stored = "--monthly-ledger", "--fetched-void-bets"
+    run(*stored, "rebuild", "2020-03-07", "--carry-refunds", data=data)
+    run(*stored, "daily", "2020-03-08", data=data)
+    run(*stored, "replay-days", "2020-03-07", "2020-03-07", "--members", CY, data=data)
+    run("watchlists", "--lists", lists, data=data)
+
+    closings = tuples(store.snapshots.read(on("03-08")), *WALLET, "closing")
+    assert {(ANN, SPORT, 35), (CY, SPORT, 30)} <= set(closings)
+    assert tuples(store.replays.read(), "member_id", "effect", "day_difference") == [(CY, 30, 0)]
+    assert tuples(store.watchlists.read(), "list_name", "closing") == [("own", -30)]
+
+
 def test_one_member_is_replayed(run, store):
     run("replay", "2020-03-07", BOB)
     steps = store.table("replay").read()

@@ -12,6 +12,7 @@ from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
 from tallyhouse.operators.joins import BROADCAST_ROWS, among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.wallets import apply_corrections
 from tallyhouse.plans.daily import DailyRun
+from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.plans.report import gap_report
 from tallyhouse.queries import balances, reports
 from tallyhouse.schemas import BALANCE_CORRECTIONS, BETS, INPUTS, WALLET_SNAPSHOT
@@ -130,6 +131,20 @@ def test_the_rebuild_reads_only_the_bets_and_columns_that_it_needs(spark, exampl
     assert "loaded_at" not in scan
 
 
+def test_the_rebuild_joins_and_sums_all_events_at_once(spark, example):
+    with configured(spark, NO_AUTO_BROADCAST):
+        plan = plan_of(Rebuild.of(example, on("03-07")).pinned().terms())
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*member_id", plan)) == 4
+    assert plan.count("Exchange hashpartitioning") == 8
+
+
+def test_distinct_bet_ids_are_counted_only_for_repeated_payouts(spark, example):
+    with configured(spark, NO_AUTO_BROADCAST):
+        plan = plan_of(duplicates.duplicate_payouts(example["bets"], example["members"]))
+    below_the_count = plan[plan.rindex("bet_id#", 0, plan.index("LeftSemi")) :]
+    assert "Exchange hashpartitioning" not in below_the_count[: below_the_count.index("FileScan")]
+
+
 def test_the_daily_step_reads_one_day(example):
     snapshot = DailyRun.from_carried(example, on("03-10")).snapshots()
     assert "GreaterThanOrEqual(added_at,2020-03-09T00:00)" in scan_of(snapshot, "account_log")

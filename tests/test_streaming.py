@@ -206,7 +206,7 @@ def test_a_file_that_arrives_without_a_column_stops_the_stream(feed, store):
     job = CentralBalances(feed.inputs, store)
     job.catch_up()
     entries = arrow_table(INPUTS["account_log"], [entry(1, "03-01")])
-    pq.write_table(entries.drop("new_balance"), feed.folder / "account_log.parquet" / "late.parquet")
+    pq.write_table(entries.drop("new_balance"), feed.folder / "account_log.parquet/late.parquet")
     with pytest.raises(StreamingQueryException, match="late.parquet: new_balance"):
         job.catch_up()
 
