@@ -126,7 +126,7 @@ class JaccardJoin:
         )
         members = stage(placed.join(sets.select("id", "copies", "shingles"), "id"))
         sizes = members.groupBy("family").agg((self._blocks(F.lit(True)) > 1).alias("large"))
-        wanted = join_hot_keys(members, sizes, ["family"])
+        wanted = by_shuffle(join_hot_keys(members, sizes, ["family"]))
         return stage(texts.join(wanted, "id").dropDuplicates(["id"]))
 
     def _verified(self, members: DataFrame, core_from: float) -> DataFrame:
