@@ -117,7 +117,8 @@ class KeyedStreamJob(StreamJob):
 
         Rows of a player without a profile wait in a table, and join the first batch that finds one.
         """
-        fresh = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        named = rows.where("player_name IS NOT NULL")
+        fresh = named.withColumn("batch_id", F.lit(batch_id).cast("long"))
         path, layout = f"{self.folder}/waiting", fresh.schema.toNullable()
         waiting = KeyedTable(self.spark, path, layout, [*keys, "batch_id"], "batch_id")
         pending = fresh.unionByName(waiting.read(before=batch_id))

@@ -60,7 +60,7 @@ class WalletBalances(KeyedStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Bets are summed per player before they meet the members.
         partial = _summed(batch, "player_name", *WALLET)
-        per_player = partial.where("player_name IS NOT NULL").drop("member_id")
+        per_player = partial.drop("member_id")
         with (
             cached(partial),
             self.of_members(per_player, ["player_name", "product_id"], batch_id) as played,
