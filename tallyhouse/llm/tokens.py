@@ -1,49 +1,50 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import Batches, binary_array, bounds_of, portions, ranges, raw_bytes
 from tallyhouse.llm.tables import text_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 6 << 20
 REMEMBERED_BYTES = 96 << 20
 BYTES_PER_REMEMBERED_WORD = 130
 WORDS_PER_CALL = 2048
-# The bytes with which a white space character can begin in UTF-8.
-WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The bytes with which a white space character outside ASCII can begin in UTF-8.
+WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class Encoder:
     """A ``tokenizers`` tokenizer that encodes each distinct word once, where that is exact.
 
-    Byte-level pre-tokenization always starts a new unit at a space that a visible character
-    follows, so a text can be cut there without changing its ids. Other tokenizers get whole texts.
+    Byte-level pre-tokenization ends a unit after a run of letters, and before the last of the white
+    space in front of a visible character. A text can be cut at such places without changing its
+    ids. Other tokenizers, and texts that spell out a special token, are not cut.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._opens_word = _word_openers(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, text_bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[self._opens_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        is_cut = _unit_borders(data, text_bounds)
+        for number in np.flatnonzero(self._must_stay_whole(texts)):
+            is_cut[text_bounds[number] + 1 : text_bounds[number + 1]] = False
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
@@ -51,12 +52,14 @@ class Encoder:
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
         return ids.view(TOKEN_ID), bounds
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _must_stay_whole(self, texts: pa.Array) -> np.ndarray:
+        splitter = self._tokenizer.pre_tokenizer
+        splits = isinstance(splitter, ByteLevel) and splitter.use_regex
+        plain = splits and not splitter.add_prefix_space and self._tokenizer.normalizer is None
+        whole = np.full(len(texts), not plain)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            whole |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
+        return whole
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._known_bytes > REMEMBERED_BYTES:
@@ -121,17 +124,17 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
     )
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
-    splits_at_spaces = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in token["content"] or token.get("rstrip") for token in added)
-    )
-    opens = np.full(256, splits_at_spaces)
-    opens[WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens
+def _unit_borders(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Mark the offsets at which a text starts or byte-level pre-tokenization is sure to cut."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    this, following = data[:-1], data[1:]
+    before_visible = (following > ord(" ")) & ~is_cut[1:-1]
+    for lead in WIDE_SPACE_LEADS:
+        before_visible &= following != lead
+    last_newline = before_visible & (this == ord("\n"))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+
+    is_cut[: len(this)] |= last_newline | before_visible & (this == ord(" "))
+    is_cut[1:-1] |= last_newline | is_letter[:-1] & ~is_letter[1:] & (following < 0x80)
+    return is_cut
