@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import stage
-from tallyhouse.operators.joins import broadcast_if_few
 
 SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -132,7 +131,8 @@ def _slots(layouts: Iterable[Layout]) -> pa.Table:
         offset = 0
         for size, times in Counter(layout.lengths).items():
             first, placed[size] = placed[size], placed[size] + times * layout.sequences
-            rows.append(dict(zip(SLOT_FIELDS, (size, first, placed[size], times, sequence, offset))))
+            slot = size, first, placed[size], times, sequence, offset
+            rows.append(dict(zip(SLOT_FIELDS, slot)))
             offset += size * times
         sequence += layout.sequences
     return pa.Table.from_pylist(rows, pa.schema((name, pa.int64()) for name in SLOT_FIELDS))
@@ -143,5 +143,5 @@ def _ranked_by_length(rows: DataFrame, cells: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     starts = cells.select("length", "salt", (so_far - F.col("count")).alias("before"))
     in_cell = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    joined = rows.join(broadcast_if_few(starts), ["length", "salt"])
+    joined = rows.join(starts, ["length", "salt"])
     return joined.withColumn("rank", F.col("before") + F.row_number().over(in_cell) - 1)
