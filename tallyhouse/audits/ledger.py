@@ -13,7 +13,9 @@ from tallyhouse.functions.money import as_total, total
 from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.activity import with_member_name
 from tallyhouse.operators.catalog import Catalog
+from tallyhouse.operators.joins import among
 from tallyhouse.operators.ordered import accumulate, last_before
+from tallyhouse.session import materialize
 
 ENTRY_ORDER = ["added_at", "entry_id"]
 CHAIN_COLUMNS = ["entry_id", "member_id", "added_at", "old_balance", "new_balance"]
@@ -48,6 +50,12 @@ def ledger_gaps(log: DataFrame) -> DataFrame:
     return broken_links(with_previous_entry(log.select(*CHAIN_COLUMNS)))
 
 
+def ledger_gaps_of(members: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``ledger_gaps`` of the members that a frame names, from one scan of the ledger."""
+    theirs = log.select(*CHAIN_COLUMNS).transform(among(members.select("member_id")))
+    return ledger_gaps(materialize(theirs))
+
+
 def triage_entries(log: DataFrame) -> DataFrame:
     """Each entry once, with its first fault as ``status`` and the number of its ``copies``."""
     status = F.expr(

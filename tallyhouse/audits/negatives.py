@@ -7,15 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.audits.ledger import ledger_gaps
+from tallyhouse.audits.ledger import ledger_gaps_of
 from tallyhouse.functions.clock import within
 from tallyhouse.functions.ids import is_one_of
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.balances import attach_deltas
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.grouping import top_rows
-from tallyhouse.operators.joins import among, join_hot_keys
-from tallyhouse.operators.ordered import accumulate, step_number
+from tallyhouse.operators.joins import join_hot_keys
+from tallyhouse.operators.ordered import Sequences, step_number
 from tallyhouse.schemas import WALLET
 from tallyhouse.session import materialize
 
@@ -72,8 +72,7 @@ def without_exempt(snapshot: DataFrame, catalog: Catalog) -> DataFrame:
 def newly_negative_wallets(snapshot: DataFrame) -> DataFrame:
     """All wallets that turned negative in a snapshot, ranked from the worst."""
     wallets = turned_negative(snapshot).select("snapshot_date", *LISTED)
-    ranked = accumulate(wallets, ["snapshot_date"], WORST_FIRST, worst_rank=step_number())
-    return ranked.drop("snapshot_date")
+    return _ranked(wallets, ["snapshot_date"]).drop("snapshot_date")
 
 
 def active_negative_wallets(snapshot: DataFrame, size: int) -> DataFrame:
@@ -95,7 +94,7 @@ def watchlists(snapshots: DataFrame, lists: Sequence[Watchlist], catalog: Catalo
     negative = snapshots.where("closing < 0").join(catalog.exempt_products, "product_id", "left")
     memberships = F.inline(F.array_compact(F.array(*map(membership, lists))))
     listed = negative.select("snapshot_date", *LISTED, memberships)
-    ranked = accumulate(listed, keys, WORST_FIRST, worst_rank=step_number())
+    ranked = _ranked(listed, keys)
     sizes = ranked.groupBy(*keys).agg(F.count("*").alias("qualifying_count"))
     kept = ranked.where("most IS NULL OR worst_rank <= most").drop("most")
     return join_hot_keys(kept, sizes, keys)
@@ -119,7 +118,7 @@ def casebook(
         F.count("*").alias("bet_count"), total("net_amount").alias("bet_change")
     )
     gaps = (
-        ledger_gaps(log.transform(among(cases.select("member_id"))))
+        ledger_gaps_of(cases, log)
         .where(within("added_at", day))
         .groupBy("member_id")
         .agg(F.count("*").alias("gap_count"), total("missing_amount").alias("gap_amount"))
@@ -148,3 +147,9 @@ def negative_spells(snapshots: DataFrame, last: date) -> DataFrame:
         )
         .drop("spell")
     )
+
+
+def _ranked(wallets: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``worst_rank`` within each list. The lists are few and long, so all of them are cut."""
+    lists = Sequences.split(wallets, keys, WORST_FIRST)
+    return lists.accumulate(worst_rank=step_number()).to_frame()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.audits.ledger import ledger_gaps
+from tallyhouse.audits.ledger import ledger_gaps_of
 from tallyhouse.audits.negatives import WORST_FIRST
 from tallyhouse.functions.labels import transfer_wallet_key
 from tallyhouse.functions.money import as_total, or_zero, total
@@ -30,7 +30,7 @@ from tallyhouse.operators.balances import rebuilt_amounts
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.operators.deltas import open_at_capture, stake_and_net
 from tallyhouse.operators.grouping import stack
-from tallyhouse.operators.joins import among, broadcast_if_few, join_hot_keys
+from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 from tallyhouse.operators.settlements import SETTLEMENT_ORDER
 from tallyhouse.operators.wallets import top_up
 from tallyhouse.plans.rebuild import Rebuild
@@ -176,9 +176,9 @@ def _inferred(rebuild: Rebuild, cases: DataFrame) -> DataFrame:
 
     A wallet gets at most its deficit, and only of what was lost since its own capture.
     """
-    log = rebuild.inputs.ledger(end=rebuild.cutoff).transform(among(cases.select("member_id")))
+    gaps = ledger_gaps_of(cases, rebuild.inputs.ledger(end=rebuild.cutoff))
     claims = (
-        join_hot_keys(ledger_gaps(log), cases.select(*WORST_FIRST, "captured_at"), ["member_id"])
+        join_hot_keys(gaps, cases.select(*WORST_FIRST, "captured_at"), ["member_id"])
         .where("added_at >= captured_at")
         .groupBy(*WORST_FIRST, "captured_at")
         .agg((-total("missing_amount")).alias("lost"))

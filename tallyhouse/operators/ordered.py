@@ -1,7 +1,7 @@
 """Running sums and look-backs over sequences that may be far too long for one task.
 
 A plain window sends all rows of a key to one task, and one automated player can hold a large
-share of the whole table. Here the rows are range-partitioned by key and order into *blocks* of
+share of the whole table. Such rows are range-partitioned by key and order into *blocks* of
 similar size, so a long sequence spans many blocks. Windows run inside each block, and the little
 that crosses a boundary is worked out from per-block aggregates and handed to the next block.
 """
@@ -16,6 +16,8 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.session import materialize
 
 BLOCK = "_block"
+# A partition is crowded if it would get more than this many times the mean number of rows.
+CROWDING = 2
 
 
 @dataclass(frozen=True)
@@ -92,19 +94,21 @@ class Sequences:
 
     def accumulate(self, **columns: Accumulator) -> "Sequences":
         """Add one column per accumulator. A further call may build on these columns."""
+        # A boundary cuts through at most one key, so there are fewer carries than partitions.
+        return self._continued(columns, F.broadcast(self._carries(columns)))
+
+    def to_frame(self) -> DataFrame:
+        """The rows with all added columns."""
+        return self.rows.drop(BLOCK)
+
+    def _continued(self, columns: Mapping[str, Accumulator], carries: DataFrame) -> "Sequences":
         window = self.within_block
         results = {
             name: column.at_row(window, F.col(f"_carry.{name}")) for name, column in columns.items()
         }
-        # A boundary cuts through at most one key, so there are fewer carries than partitions.
-        carries = F.broadcast(self._carries(columns))
         rows = self.rows.join(carries, self._part() == F.col("_part"), "left")
         return replace(self, rows=rows.withColumns(results).drop("_part", "_carry"))
 
-    def to_frame(self) -> DataFrame:
-        """The rows with all added columns."""
-        return self.rows.drop(BLOCK)
-
     def _part(self) -> Column:
         """Identifies one key's rows in one block. As a struct it also matches null keys."""
         return F.struct(BLOCK, *self.keys)
@@ -128,11 +132,35 @@ class Sequences:
         return carries.where("_part_no > 1").drop("_part_no")
 
 
+class _UncutSequences(Sequences):
+    """Sequences that each lie in a single block."""
+
+    def accumulate(self, **columns: Accumulator) -> Sequences:
+        # Spark drops a join to no rows. It only gives the results the types that cut sequences get.
+        return self._continued(columns, self._carries(columns).limit(0))
+
+
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Accumulator
 ) -> DataFrame:
-    """Add one column per accumulator, taken along each key's rows in ascending ``order``."""
-    return Sequences.split(rows, keys, order).accumulate(**columns).to_frame()
+    """Add one column per accumulator, taken along each key's rows in ascending ``order``.
+
+    The keys are counted first, and only those that would crowd a partition are cut into blocks. All
+    other rows are shuffled once and never stored. ``rows`` are read several times, so they should
+    come from a scan or be stored.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = CROWDING * sum(sizes.values()) / partitions
+    crowded = sorted(number for number, size in sizes.items() if size > limit)
+
+    ordinary = rows.where(~partition.isin(crowded)).withColumn(BLOCK, F.lit(0))
+    result = _UncutSequences(ordinary, keys, order).accumulate(**columns).to_frame()
+    if not crowded:
+        return result
+    blocks = Sequences.split(rows.where(partition.isin(crowded)), keys, order)
+    return result.unionByName(blocks.accumulate(**columns).to_frame())
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -156,7 +156,7 @@ class LedgerGapAlerts(KeyedStreamJob):
         recent = self._journal.recall(members, batch_id, since=first_day)
         noted = stack(recent.select("member_id", "previous.*"), self._latest.read(members))
         older = noted.where(within("added_at", end=first_day))
-        linked = with_previous_entry(stack(batch, recent.drop("previous"), older))
+        linked = with_previous_entry(materialize(stack(batch, recent.drop("previous"), older)))
 
         link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id"))
         new_links = materialize(

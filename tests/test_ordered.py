@@ -1,5 +1,6 @@
 """Block-wise running sums and look-backs equal the plain ones, and really split a hot key."""
 
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -16,7 +17,7 @@ from tallyhouse.operators.ordered import (
     step_number,
 )
 from tallyhouse.schemas import ID, columns
-from tests.support.spark import MANY_PARTITIONS, configured
+from tests.support.spark import MANY_PARTITIONS, configured, plan_of
 from tests.support.tables import frame, tuples
 
 EVENTS = st.lists(
@@ -59,6 +60,35 @@ def test_no_block_holds_much_of_a_hot_key(spark, many_partitions, position):
     assert sorted(tuples(blocks.to_frame(), "step")) == [(step + 1,) for step in range(size)]
 
 
+def test_keys_of_ordinary_size_are_shuffled_once_and_not_stored(spark):
+    rows = spark.range(8000).selectExpr("id % 500 AS key", "id")
+    plan = plan_of(accumulate(rows, ["key"], ["id"], step=step_number()))
+    assert plan.count("Exchange") == 1
+    assert "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_hot_key_among_ordinary_ones_is_spread(spark, many_partitions, hot_key):
+    size = 9000
+    key = f"IF(id % 3 = 0, {hot_key}, 1000 + id % 600) AS key"
+    rows = spark.range(size, numPartitions=8).selectExpr(key, "id")
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        numbered = accumulate(rows, ["key"], ["id"], step=step_number())
+        found = tuples(numbered.withColumn("task", F.spark_partition_id()), "id", "step", "task")
+
+    expected = [(n, n // (600 if n % 3 else 3) + 1) for n in range(size)]
+    assert sorted((n, step) for n, step, _ in found) == expected
+    assert max(Counter(task for *_, task in found).values()) <= size / 10
+
+
+def test_result_types_do_not_depend_on_whether_a_key_is_hot(spark):
+    def types(key):
+        rows = spark.range(800).selectExpr(f"{key} AS key", "CAST(id AS decimal(18, 4)) AS amount")
+        return accumulate(rows, ["key"], ["amount"], total=running_sum(F.col("amount"))).dtypes
+
+    assert types("id") == types("id * 0")
+
+
 def test_rows_that_agree_on_the_cut_columns_share_a_block(spark, many_partitions):
     rows = spark.range(900, numPartitions=4).selectExpr("7 AS key", "id % 9 AS time", "id")
     blocks = Sequences.split(rows, ["key"], ["time", "id"], cut_on=["time"]).rows
