@@ -102,13 +102,16 @@ class Decontaminator:
         ]
 
         def gathered(name: str) -> Column:
-            return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+            return F.sort_array(F.flatten(F.collect_list(name)))
 
         def coverage(spans: Column) -> Column:
             n_hit = total(F.transform(spans, lambda span: span["end"] - span["start"]))
             return F.struct(spans.alias("spans"), n_hit.alias("n_hit"))
 
-        found = stack(*scans).groupBy("doc", "n_words").agg(gathered("hits"), gathered("item_ids"))
+        # A window lies in one part only, so the scans can share items but not hits.
+        hits = gathered("hits").alias("hits")
+        item_ids = F.array_distinct(gathered("item_ids")).alias("item_ids")
+        found = stack(*scans).groupBy("doc", "n_words").agg(hits, item_ids)
         spans = F.transform(overlap_groups(F.col("hits")), extent)
         covered = found.select("doc", "n_words", "item_ids", fields_of(let(spans, coverage)))
         contaminated = 100 * F.col("n_hit") >= self.min_percent * F.col("n_words")

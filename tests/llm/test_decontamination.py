@@ -77,6 +77,12 @@ def test_passages_are_cut_out_and_the_rest_keeps_its_spelling(spark):
     }
 
 
+def test_a_very_long_document_with_a_hit_at_every_other_word(spark):
+    docs = documents(spark, [(1, "nameless x " * 150_000)])
+    report = Decontaminator(benchmark(spark, ITEMS)).report(docs)
+    assert report.selectExpr("n_words", "n_hit", "size(spans)").first() == (300_000, *[150_000] * 2)
+
+
 def test_empty_tables(spark):
     assert Decontaminator(benchmark(spark, [])).drop_documents(documents(spark, ROWS)).count() == 6
     assert Decontaminator(benchmark(spark, ITEMS)).report(documents(spark, [])).count() == 0
