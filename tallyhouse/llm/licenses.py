@@ -83,8 +83,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     by_digest = entries.where("unit != '' AND license IS NOT NULL").groupBy(_digest())
     known = broadcast_if_few(stage(by_digest.agg(F.collect_set("license").alias("matched"))))
 
-    units = F.posexplode(let(canonical_lines(text_of(docs)), _units)).alias("place", "unit")
-    digests = docs.select(doc_key(docs).alias("doc"), units).select("doc", "place", _digest())
+    # Selected together with the units, the key would hash the whole text again for each of them.
+    keyed = docs.select(doc_key(docs).alias("doc"), text_of(docs).alias("text"))
+    units = F.posexplode(let(canonical_lines(F.col("text")), _units)).alias("place", "unit")
+    digests = keyed.select("doc", units).select("doc", "place", _digest())
     found = join_hot_keys(digests, known, ["digest"], "left")
     found = found.where("place = 0 OR size(matched) > 0")
     per_document = found.groupBy("doc").agg(

@@ -58,6 +58,12 @@ def test_odd_rows_match_nothing_and_a_repeated_one_is_reported_once(scanned):
     assert odd == [(False, ())] * len(set(odd_rows()))
 
 
+def test_a_notice_is_found_after_very_many_lines(spark):
+    lines = [*(f"line {number}" for number in range(200_000)), "SPDX-License-Identifier: ISC"]
+    found = scan_licenses(documents(spark, [(1, "\n".join(lines))]), built_in_catalogue(spark))
+    assert tuples(found, "licenses") == [(("ISC",),)]
+
+
 def test_catalogue_from_a_folder(spark, tmp_path):
     files = {"Own-1.0.txt": "Do as\nyou like.", "Twin": "do as you like", "No": "."}
     for name, text in files.items():
