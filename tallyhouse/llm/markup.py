@@ -34,6 +34,7 @@ FRAMES = frozenset(
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+UNFINISHED_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 
 
 class Zone(IntEnum):
@@ -62,7 +63,10 @@ class _Element(NamedTuple):
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space made single."""
+    """The non-empty blocks in page order, with references decoded and white space made single.
+
+    Where a page breaks off inside a tag or comment, that rest is markup and not text.
+    """
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
@@ -110,6 +114,11 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...]>`` as browsers do; the base class fails on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """The base class would emit unfinished markup as text, and take quadratic time over it."""
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            super().close()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, self._owner.path, self._owner.zone))

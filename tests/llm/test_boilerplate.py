@@ -79,6 +79,17 @@ def test_empty_table_gives_no_rows(spark):
     assert MainTextExtractor().extract(pages(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 100_000])
+@pytest.mark.parametrize("rest", ["<a ", '<a href="x', "</di", "<!-- note <b>x</b>"])
+def test_a_page_that_breaks_off_inside_markup_keeps_only_its_text(rest, times):
+    assert [block.text for block in text_blocks("<p>kept" + rest * times)] == ["kept"]
+
+
+@pytest.mark.parametrize("text", ["1 < 2", "less <", "AT&T", "<3"])
+def test_text_at_the_very_end_of_a_page_is_kept(text):
+    assert [block.text for block in text_blocks(f"<p>{text}")] == [text]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/&#;!-[]?\"'= \nxp9", "<p>", "<script>", "&#xD800;", "<![a"])))
 def test_broken_markup_gives_tidy_blocks(parts):
