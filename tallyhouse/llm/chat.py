@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.batches import Batches, portions
 from tallyhouse.llm.messages import Schema, entries_of
-from tallyhouse.llm.tables import stage, text_of
-from tallyhouse.operators.joins import join_hot_keys
+from tallyhouse.llm.tables import by_shuffle, stage, text_of
+from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 from tallyhouse.operators.ordered import accumulate, step_number
 from tallyhouse.schemas import RANK, TEXT, columns
 
@@ -43,10 +43,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     def earliest(kind: str) -> DataFrame:
         return entries.where(F.col("kind") == kind).groupBy(link).agg(F.min("place").alias(kind))
 
-    links = stage(earliest("call").join(earliest("result").hint("shuffle_hash"), "link", "full"))
+    links = stage(earliest("call").join(by_shuffle(earliest("result")), "link", "full"))
     needs = entries.select("conv_id", "place", F.explode("needs").alias("call_id"))
     entry = F.struct("conv_id", "place").alias("entry")
-    unresolved = (
+    unresolved = stage(
         join_hot_keys(needs.select("*", link), links, ["link"], "left")
         .where("call IS NULL OR call > place")
         .select(entry, F.lit("unresolved_reference").alias("unresolved"))
@@ -54,8 +54,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     )
 
     with_tools = entries.where("kind != 'prose'").select("*", link, entry)
-    joined = join_hot_keys(with_tools, links, ["link"], "left").join(unresolved, "entry", "left")
-    linked = joined.selectExpr(
+    joined = join_hot_keys(with_tools, by_shuffle(links), ["link"], "left")
+    linked = joined.join(broadcast_if_few(unresolved), "entry", "left").selectExpr(
         "conv_id",
         "IF(kind = 'result', coalesce(call, place), place) AS follows",
         "place",
@@ -69,7 +69,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         END)) AS problems""",
     )
     prose = entries.where("kind = 'prose'").withColumn("follows", F.col("place"))
-    everything = linked.unionByName(prose.select(*linked.columns))
+    everything = stage(linked).unionByName(prose.select(*linked.columns))
     numbered = accumulate(everything, ["conv_id"], ["follows", "kind", "place"], n=step_number())
     return numbered.selectExpr("conv_id", "bigint(n - 1) AS position", "kind", "body", "problems")
 
