@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import stage
+from tallyhouse.llm.tables import by_shuffle, stage
 
 SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -143,5 +143,6 @@ def _ranked_by_length(rows: DataFrame, cells: DataFrame) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     starts = cells.select("length", "salt", (so_far - F.col("count")).alias("before"))
     in_cell = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    joined = rows.join(starts, ["length", "salt"])
+    # The window needs this very shuffle, so a broadcast of the starts would save nothing.
+    joined = rows.join(by_shuffle(starts), ["length", "salt"])
     return joined.withColumn("rank", F.col("before") + F.row_number().over(in_cell) - 1)
