@@ -1,7 +1,5 @@
 """What a streaming job remembers of earlier batches, filed by the day on which it happened."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +7,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import among
 from tallyhouse.sources.layers import MAX_LAYERS, Layers
 
-EPOCH = date(1970, 1, 1)
-
 
 class Journal:
     """Rows in ``Layers`` by event day, one step per batch.
@@ -34,18 +30,14 @@ class Journal:
         """File a batch's rows, each of which has a time."""
         self._layers.add(rows, batch_id, self._layers.listing(before=batch_id))
 
-    def recall(self, wanted: DataFrame, batch_id: int, since: date | None = None) -> DataFrame:
+    def recall(self, wanted: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches that match a row of ``wanted`` in all its columns.
 
-        Only the days from ``since`` on are opened. Without it, ``wanted`` must have the journal's
-        time column, and only the days that occur there are opened.
+        ``wanted`` must have the journal's time column; only the days that occur there are opened.
         """
         listing = self._layers.listing(before=batch_id)
         if not listing:
             return self._layers.read([])
-        if since is None:
-            days = self._layers.partitions_of(wanted).intersection(listing)
-        else:
-            days = {day for day in listing if int(day) >= (since - EPOCH).days}
+        days = self._layers.partitions_of(wanted).intersection(listing)
         earlier = self._layers.read(layer for day in sorted(days) for layer in listing[day])
         return earlier.transform(among(wanted))

@@ -5,19 +5,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.audits.ledger import CHAIN_COLUMNS, ENTRY_ORDER, broken_links, with_previous_entry
-from tallyhouse.functions.clock import DAY, within
+from tallyhouse.errors import OutOfOrderError
+from tallyhouse.functions.clock import DAY
 from tallyhouse.functions.labels import CASH_KINDS
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.revenue import cash_entries, total_of_kind
-from tallyhouse.schemas import COUNT, ID, MONEY, TIME, TOTAL, columns, extended
+from tallyhouse.schemas import COUNT, DATE, ID, MONEY, TIME, TOTAL, columns, extended
 from tallyhouse.session import materialize
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.ledger_archive import MONTH, LedgerArchive, with_month
 from tallyhouse.streaming.base import KeyedStreamJob, StreamJob, cached
 from tallyhouse.streaming.journal import Journal
 
+MEMBER_DAY = ["member_id", "day"]
+
 
 class LedgerIngest(StreamJob):
     """Lands ledger files in the monthly ledger table, each entry once.
@@ -107,9 +111,9 @@ class LedgerGapAlerts(KeyedStreamJob):
     """The ledger's open gaps; an alert is revised or withdrawn when a late entry falls into it.
 
     A new entry changes only its own verdict and that of the entry after it. To find both
-    neighbours, a batch reads the journal from its own earliest day on. A predecessor older than
-    that is either noted on a journal entry or is the member's latest entry, which has a table of
-    its own, so old days are never opened.
+    neighbours, a batch opens two days of the journal for it, however late it is: its own, and the
+    next on which its member has entries. A predecessor on any other day is either noted on one of
+    those entries or is the member's latest entry.
     """
 
     name = "ledger_gap_alerts"
@@ -125,45 +129,66 @@ class LedgerGapAlerts(KeyedStreamJob):
     keys = ("entry_id",)
 
     _PREDECESSOR = columns(added_at=TIME, entry_id=ID, new_balance=MONEY)
-    _LATEST = extended(_PREDECESSOR, member_id=ID)
-    _LINKED = extended(_LATEST, old_balance=MONEY, previous=_PREDECESSOR)
+    _HISTORY = columns(member_id=ID, latest=_PREDECESSOR, days=ArrayType(DATE))
+    _LINKED = extended(
+        _PREDECESSOR, member_id=ID, day=DATE, old_balance=MONEY, previous=_PREDECESSOR
+    )
 
     @cached_property
     def _journal(self) -> Journal:
-        return self.journal(self._LINKED, "added_at")
+        return self.journal(self._LINKED, "day")
 
     @cached_property
-    def _latest(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/latest", self._LATEST, ["member_id"])
+    def _histories(self) -> KeyedTable:
+        """Each member's latest entry, and the days on which the member has any."""
+        return KeyedTable(self.spark, f"{self.folder}/histories", self._HISTORY, ["member_id"])
 
     def events(self) -> DataFrame:
-        return self.source("account_log").where("added_at IS NOT NULL").select(*CHAIN_COLUMNS)
+        dated = self.source("account_log").where("added_at IS NOT NULL")
+        return dated.select(*CHAIN_COLUMNS, F.to_date("added_at").alias("day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        expected = self._histories.next_version()
+        if batch_id > expected:
+            raise OutOfOrderError(f"{self.folder} expects batch {expected} but got {batch_id}")
         with cached(batch):
             super().process(batch, batch_id)
-            # This comes last, because judging the batch needs the latest entries from before it.
-            if self._latest.next_version() == batch_id:
-                known = self._latest.read(batch.select("member_id"))
-                self._latest.update(last_per_key(stack(batch, known), ["member_id"], ENTRY_ORDER))
+            # This comes last, because judging the batch needs the histories from before it.
+            if batch_id == expected:
+                self._extend_histories(batch)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first_day = batch.agg(F.min(F.to_date("added_at"))).first()[0]
-        if first_day is None:
-            self.table.update(self.read().limit(0))
-            return
-        members = batch.select("member_id")
-        recent = self._journal.recall(members, batch_id, since=first_day)
-        noted = stack(recent.select("member_id", "previous.*"), self._latest.read(members))
-        older = noted.where(within("added_at", end=first_day))
-        linked = with_previous_entry(materialize(stack(batch, recent.drop("previous"), older)))
+        touched = batch.select(*MEMBER_DAY).distinct()
+        known = materialize(self._histories.read(batch.select("member_id")))
+        next_day = F.array_min(F.filter("days", lambda other: other > F.col("day")))
+        around = F.explode(F.array_compact(F.array("day", next_day))).alias("day")
+        opened = materialize(touched.join(known, "member_id", "left").select("member_id", around))
+
+        recalled = self._journal.recall(opened, batch_id)
+        noted = stack(
+            recalled.where("to_date(previous.added_at) < day").select("member_id", "previous.*"),
+            known.select("member_id", "latest.*"),
+        )
+        dated = noted.withColumn("day", F.to_date("added_at"))
+        # Entries of unopened days only serve as predecessors, which the lack of a day marks.
+        outside = dated.join(opened, MEMBER_DAY, "left_anti").drop("day")
+        linked = with_previous_entry(materialize(stack(batch, recalled.drop("previous"), outside)))
 
         link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id"))
         new_links = materialize(
-            linked.where(within("added_at", first_day))
+            linked.where("day IS NOT NULL")
             .withColumn("link", link)
-            .join(recent.select(link.alias("link")), "link", "left_anti")
+            .join(recalled.select(link.alias("link")), "link", "left_anti")
         )
         self._journal.record(new_links, batch_id)
         outdated = self.table.read(new_links.select("entry_id"))
         self.table.update(broken_links(new_links), removals=outdated)
+
+    def _extend_histories(self, batch: DataFrame) -> None:
+        known = self._histories.read(batch.select("member_id"))
+        seen = stack(
+            batch.select(*MEMBER_DAY, F.struct(*self._PREDECESSOR.names).alias("latest")),
+            known.select("member_id", F.explode("days").alias("day"), "latest"),
+        )
+        history = F.max("latest").alias("latest"), F.collect_set("day").alias("days")
+        self._histories.update(seen.groupBy("member_id").agg(*history))

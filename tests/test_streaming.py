@@ -16,6 +16,7 @@ from tallyhouse.queries.statements import statement
 from tallyhouse.schemas import INPUTS
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
 from tallyhouse.streaming.base import KeyedStreamJob
+from tallyhouse.streaming.journal import Journal
 from tallyhouse.streaming.ledger import (
     CashFlowWindows,
     CentralBalances,
@@ -152,6 +153,30 @@ def test_late_entries_revise_and_then_withdraw_a_gap_alert(feed, store):
     assert alerts_after(entry(3, "03-01", 20, 30), entry(4, "03-10", 30, 40)) == []
 
 
+def test_a_very_late_entry_opens_only_its_own_day_and_the_members_next(feed, store, monkeypatch):
+    job, recall, opened = LedgerGapAlerts(feed.inputs, store), Journal.recall, set()
+    feed.deliver(account_log=[entry(day, f"01-{day:02}") for day in range(1, 31, 2)])
+    assert job.catch_up().isEmpty()
+
+    def watched(*arguments):
+        rows = recall(*arguments)
+        opened.update(Path(file).parent for file in rows.inputFiles() if "/journal/" in file)
+        return rows
+
+    monkeypatch.setattr(Journal, "recall", watched)
+    feed.deliver(account_log=[entry(40, "01-03 12:00", 0, 7), entry(41, "02-20", 1, 1)])
+    alerts = tuples(job.catch_up(), "entry_id", "previous_entry_id", "missing_amount")
+    assert sorted(alerts) == [(5, 40, -7), (41, 29, 1)]
+    assert len(opened) == 2
+
+
+def test_a_batch_without_a_dated_entry_leaves_the_gap_alerts_alone(feed, store):
+    job = LedgerGapAlerts(feed.inputs, store)
+    for entries in ([entry(1, "01-10", 0, 10), entry(2, "01-11", 30, 40)], [entry(3, None)]):
+        feed.deliver(account_log=entries)
+        assert tuples(job.catch_up(), "entry_id") == [(2,)]
+
+
 def test_entries_without_a_time_are_quarantined_once(feed, store):
     job = LedgerIngest(feed.inputs, store)
     for _ in range(2):
