@@ -6,6 +6,9 @@ counted. Articles are copied and quoted too, so a second page alone does not mak
 A covered block goes if its run is on most of the pages, or if it fills a slot of the layout (a path
 of tags) that holds mostly repeated text, as a menu or advert with many variants does.
 
+A host too large for one suffix array is dealt into shards. A variant that few pages carry may then
+occur only once in each, so the whole blocks of such a host are also compared across all its shards.
+
 Repetition cannot show reader comments or one-off adverts, nor anything on a host with one page.
 Those are removed from the remaining blocks where the page's markup names them.
 """
@@ -18,6 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.markup import Zone, text_blocks
 from tallyhouse.llm.suffixes import sort_suffixes
 from tallyhouse.llm.tables import stage, text_of
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 PORTION_BYTES = 1 << 20
@@ -84,17 +89,15 @@ class MainTextExtractor:
         located = pages.select("page_id", "url", host, text_of(pages, "html").alias("html"))
         split_hosts = broadcast_if_few(stage(self._shard_counts(located)))
         dealt = join_hot_keys(located, split_hosts, ["host"], "left").selectExpr(
-            "page_id",
-            "url",
-            "xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1))) AS shard",
-            "html",
+            "*", "xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1))) AS shard"
         )
+        shared_blocks = stage(self._shared_between_shards(dealt.where("shards > 1")))
 
         page = dealt.select("page_id", "url").schema.toDDL()
         parsed = dealt.mapInArrow(
             _parse, f"{page}, shard long, text string, paths array<long>, zones array<byte>"
         )
-        shards = parsed.repartition("shard").sortWithinPartitions("shard")
+        shards = stack(parsed, shared_blocks).repartition("shard").sortWithinPartitions("shard")
         counts = "n_template_blocks long, n_marked_blocks long"
         return shards.mapInArrow(self._clean, f"{page}, text string, {counts}")
 
@@ -104,12 +107,36 @@ class MainTextExtractor:
         shards = F.greatest(by_pages, F.least(by_bytes, F.floor(F.count("*") / MIN_SHARD_PAGES)))
         return located.groupBy("host").agg(shards.alias("shards")).where("shards > 1")
 
+    def _shared_between_shards(self, dealt: DataFrame) -> DataFrame:
+        """For each ``shard``, the digests of its blocks that a different page has ``elsewhere``."""
+        block = ["host", "digest"]
+        schema = "host long, shard long, content long, digest long"
+        sightings = stage(dealt.mapInArrow(self._sight_blocks, schema))
+        apart = F.expr("min(shard) < max(shard) AND min(content) < max(content)").alias("apart")
+        shared = sightings.groupBy(*block).agg(apart).where("apart")
+        found = join_hot_keys(sightings, shared, block, "left_semi")
+        return found.groupBy("shard").agg(F.collect_set("digest").alias("elsewhere"))
+
+    def _sight_blocks(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """One row for each block that, with its two marks, is long enough to be a run."""
+        for rows in portions(batches, "html", PORTION_BYTES):
+            found = []
+            for row, html in enumerate(rows["html"].to_pylist()):
+                blocks = text_blocks(html)
+                content = _digest("\n".join(block.text for block in blocks))
+                runs = (block for block in blocks if block.text.count(" ") + 3 >= self.run_tokens)
+                found += [(row, content, _digest(block.text, block.path)) for block in runs]
+            page, contents, digests = np.array(found, np.int64).reshape(-1, 3).T
+            places = {name: rows[name].take(page) for name in ("host", "shard")}
+            yield pa.record_batch({**places, "content": contents, "digest": digests})
+
     def _clean(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["shard"], "text", PORTION_BYTES):
             shards = pairwise(group_bounds(rows, ["shard"]))
             yield pa.concat_batches([self._clean_shard(rows[first:end]) for first, end in shards])
 
-    def _clean_shard(self, pages: pa.RecordBatch) -> pa.RecordBatch:
+    def _clean_shard(self, shard: pa.RecordBatch) -> pa.RecordBatch:
+        pages, elsewhere = shard.filter(shard["elsewhere"].is_null()), shard["elsewhere"].flatten()
         lines = pc.split_pattern(pages["text"], "\n").flatten()
         blocks = lines.filter(pc.not_equal(lines, ""))
         page_of = np.repeat(np.arange(len(pages)), pc.list_value_length(pages["zones"]))
@@ -117,7 +144,8 @@ class MainTextExtractor:
         if not self.use_markup:
             zones = np.full_like(zones, Zone.UNMARKED)
 
-        template = self._template_blocks(pages, blocks, page_of, zones >= Zone.MAIN)
+        shared = _is_among(blocks, pages["paths"].flatten(), elsewhere)
+        template = self._template_blocks(pages, blocks, page_of, zones >= Zone.MAIN, shared)
         surest = np.full(len(pages), Zone.UNMARKED)
         np.maximum.at(surest, page_of[~template], zones[~template])
         kept = ~template & (zones == surest[page_of])
@@ -137,13 +165,18 @@ class MainTextExtractor:
         )
 
     def _template_blocks(
-        self, pages: pa.RecordBatch, blocks: pa.Array, page_of: np.ndarray, in_article: np.ndarray
+        self,
+        pages: pa.RecordBatch,
+        blocks: pa.Array,
+        page_of: np.ndarray,
+        in_article: np.ndarray,
+        in_other_shard: np.ndarray,
     ) -> np.ndarray:
         """Mark the blocks that repeated runs cover: wholly inside an article, else mostly."""
         _, originals = np.unique(pages["text"].dictionary_encode().indices, return_index=True)
         is_original = np.isin(np.arange(len(pages)), originals)
         voters = np.count_nonzero(is_original[np.unique(page_of)])
-        if voters < 2:
+        if voters < 2 and not in_other_shard.any():
             return np.zeros(len(blocks), bool)
 
         slots = pages["paths"].flatten().dictionary_encode().indices.to_numpy()
@@ -160,7 +193,8 @@ class MainTextExtractor:
             so_far = bounds_of(covered)
             return so_far[first_word + n_words] - so_far[first_word]
 
-        repeated, counted = covered_words(Evidence(share=0, pages=2)), is_original[page_of]
+        repeated = np.where(in_other_shard, n_words, covered_words(Evidence(share=0, pages=2)))
+        counted = is_original[page_of]
         slot_repeats, slot_words = (np.bincount(slots, n * counted) for n in (repeated, n_words))
         in_stock_slot = (slot_repeats >= self.slot_share * slot_words)[slots]
         covered = np.where(in_stock_slot, repeated, covered_words(self.anywhere))
@@ -183,6 +217,16 @@ def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _digest(text: str, path: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), path) >> 1
+
+
+def _is_among(blocks: pa.Array, paths: pa.Array, digests: pa.Array) -> np.ndarray:
+    if not len(digests):
+        return np.zeros(len(blocks), bool)
+    return np.isin(list(map(_digest, blocks.to_pylist(), paths.to_pylist())), digests.to_numpy())
+
+
 def _token_stream(
     blocks: pa.Array, slots: np.ndarray, page_of: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -49,6 +49,18 @@ def test_repetition_alone_removes_the_template_and_spares_copied_articles(spark,
     assert found == list(enumerate([*articles, "Tell all your friends about us"]))
 
 
+@pytest.mark.parametrize("shard_pages", [400, 20])
+def test_adverts_on_two_pages_each_are_found_however_the_host_is_split(spark, shard_pages):
+    articles = [" ".join(prose(n).split()) for n in range(200)]
+    layout = "<div class=a>{}</div><div class=b>{}</div>"
+    bodies = [layout.format(prose(f"advert {n // 2}", 8), text) for n, text in enumerate(articles)]
+    # Every page has a copy, which must not make its article look repeated.
+    rows = [(n, f"//a.example/{n}", body) for n, body in enumerate(2 * bodies)]
+    extractor = MainTextExtractor(use_markup=False, shard_pages=shard_pages)
+    found = sorted(tuples(extractor.extract(pages(spark, rows)), "page_id", "text"))
+    assert found == list(enumerate(2 * articles))
+
+
 def test_a_line_in_nearly_every_article_of_a_host_is_template(spark):
     rows = [
         (n, f"//{host}/{n}", f"<article><p>Text {n}<p>Follow us for more like this</article>")
