@@ -83,6 +83,14 @@ def test_a_very_long_document_with_a_hit_at_every_other_word(spark):
     assert report.selectExpr("n_words", "n_hit", "size(spans)").first() == (300_000, *[150_000] * 2)
 
 
+def test_items_of_every_width_that_begin_alike_end_with_the_document(spark):
+    words = PASSAGE.split()
+    beginnings = [(n, " ".join(words[:n])) for n in range(1, 14)]
+    report = Decontaminator(benchmark(spark, beginnings)).report(documents(spark, beginnings))
+    expected = {(n, n, tuple(range(1, n + 1))): 1 for n, _ in beginnings}
+    assert bag(report, "doc_id", "n_hit", "item_ids") == expected
+
+
 def test_empty_tables(spark):
     assert Decontaminator(benchmark(spark, [])).drop_documents(documents(spark, ROWS)).count() == 6
     assert Decontaminator(benchmark(spark, ITEMS)).report(documents(spark, [])).count() == 0
