@@ -26,7 +26,8 @@ from tallyhouse.llm.tables import doc_key, stage, text_of, with_text
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tests ranges one after another.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 # What a word or an item id takes in a hash table, beyond its letters.
 ENTRY_BYTES = 24
