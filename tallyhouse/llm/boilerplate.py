@@ -1,22 +1,26 @@
 """Extract the main text of web pages by removing what their host repeats.
 
-The pages of a host become one stream of words and block marks. In its suffix array, all places at
-which one run of tokens starts lie side by side, so the different pages that hold the run can be
-counted. Articles are copied and quoted too, so a second page alone does not make a run boilerplate.
+Pages become a stream of words and block marks. In its suffix array, all places at which one run of
+tokens starts lie side by side, so the different pages of a host that hold the run can be counted.
+Articles are copied and quoted too, so a second page alone does not make a run boilerplate.
 A covered block goes if its run is on most of the pages, or if it fills a slot of the layout (a path
 of tags) that holds mostly repeated text, as a menu or advert with many variants does.
 
-A host too large for one suffix array is dealt into shards. A variant that few pages carry may then
-occur only once in each, so the whole blocks of such a host are also compared across all its shards.
+A suffix array covers one shard of pages, but nothing is decided by the counts of a shard:
+
+1. Of a host's pages with the same text, one is chosen to count, whichever shards they lie in.
+2. Every shard reports all its runs with their numbers of pages, which are added up per host. Runs
+   of different shards count as equal if their 64-bit digests are.
+3. Those totals show the repeated words of each block, which are added up per host and slot.
 
 Repetition cannot show reader comments or one-off adverts, nor anything on a host with one page.
 Those are removed from the remaining blocks where the page's markup names them.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +29,31 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.anchors import scramble
 from tallyhouse.llm.batches import (
     Batches,
+    binary_array,
     bounds_of,
-    group_bounds,
     portions,
     ranges,
+    raw_bytes,
     run_starts,
     whole_groups,
 )
 from tallyhouse.llm.markup import Zone, text_blocks
 from tallyhouse.llm.suffixes import sort_suffixes
-from tallyhouse.llm.tables import stage, text_of
+from tallyhouse.llm.tables import by_shuffle, stage, text_of
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 PORTION_BYTES = 1 << 20
-# Fewer pages than this would say little about a template, however large they are.
-MIN_SHARD_PAGES = 16
+# Runs are added up in buckets of at most about this many, and in enough buckets for all tasks.
+BUCKET_RUNS = 1 << 21
+MIN_BUCKETS = 1024
+# The digests outweigh the text, so the buckets take turns on the disk.
+PASSES = 3
+# At a flag per page, this many shards take some tens of megabytes.
+BROADCAST_SHARDS = 100_000
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:]*)"
 
 
@@ -64,8 +75,8 @@ class MainTextExtractor:
         anywhere: The evidence that makes a run boilerplate in any other slot.
         in_article: The only, and stronger, evidence that counts inside a marked article.
         use_markup: Whether to heed what tags and class names say, or only repetition.
-        shard_pages: A host with more pages is dealt at random into shards of about this many.
-            Each is indexed by itself, and shows the shares of its host up to sampling error.
+        shard_pages: The most pages in one suffix array. It bounds a task's memory and does not
+            change the result.
         shard_bytes: Likewise for the bytes of HTML.
     """
 
@@ -87,65 +98,124 @@ class MainTextExtractor:
         """
         host = F.xxhash64(F.lower(F.regexp_extract(text_of(pages, "url"), HOST, 1))).alias("host")
         located = pages.select("page_id", "url", host, text_of(pages, "html").alias("html"))
-        split_hosts = broadcast_if_few(stage(self._shard_counts(located)))
-        dealt = join_hot_keys(located, split_hosts, ["host"], "left").selectExpr(
-            "*", "xxhash64(host, pmod(xxhash64(page_id, url), coalesce(shards, 1))) AS shard"
-        )
-        shared_blocks = stage(self._shared_between_shards(dealt.where("shards > 1")))
-
-        page = dealt.select("page_id", "url").schema.toDDL()
-        parsed = dealt.mapInArrow(
-            _parse, f"{page}, shard long, text string, paths array<long>, zones array<byte>"
+        keys = "keys array<struct<host long, content binary, layout binary>>"
+        parsed = located.mapInArrow(self._parse, f"pages binary, n_tokens long, {keys}")
+        shards = stage(parsed.withColumn("shard", F.monotonically_increasing_id()))
+
+        census = stage(_census(shards))
+        contents = shards.select("shard", "pages")
+        slots = "slots array<struct<slot long, repeated long, words long>>"
+        coverage = stage(
+            _beside(contents, census, self._repeated_runs(shards, census)).mapInArrow(
+                self._cover, f"shard long, if_stock binary, otherwise binary, {slots}"
+            )
         )
-        shards = stack(parsed, shared_blocks).repartition("shard").sortWithinPartitions("shard")
+        judged = _beside(contents, coverage.drop("slots"), self._stock_slots(coverage))
+        page = located.select("page_id", "url").schema.toDDL()
         counts = "n_template_blocks long, n_marked_blocks long"
-        return shards.mapInArrow(self._clean, f"{page}, text string, {counts}")
-
-    def _shard_counts(self, located: DataFrame) -> DataFrame:
-        by_pages = F.ceil(F.count("*") / self.shard_pages)
-        by_bytes = F.ceil(F.sum(F.octet_length("html")) / self.shard_bytes)
-        shards = F.greatest(by_pages, F.least(by_bytes, F.floor(F.count("*") / MIN_SHARD_PAGES)))
-        return located.groupBy("host").agg(shards.alias("shards")).where("shards > 1")
-
-    def _shared_between_shards(self, dealt: DataFrame) -> DataFrame:
-        """For each ``shard``, the digests of its blocks that a different page has ``elsewhere``."""
-        block = ["host", "digest"]
-        schema = "host long, shard long, content long, digest long"
-        sightings = stage(dealt.mapInArrow(self._sight_blocks, schema))
-        apart = F.expr("min(shard) < max(shard) AND min(content) < max(content)").alias("apart")
-        shared = sightings.groupBy(*block).agg(apart).where("apart")
-        found = join_hot_keys(sightings, shared, block, "left_semi")
-        return found.groupBy("shard").agg(F.collect_set("digest").alias("elsewhere"))
-
-    def _sight_blocks(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """One row for each block that, with its two marks, is long enough to be a run."""
-        for rows in portions(batches, "html", PORTION_BYTES):
-            found = []
-            for row, html in enumerate(rows["html"].to_pylist()):
-                blocks = text_blocks(html)
-                content = _digest("\n".join(block.text for block in blocks))
-                runs = (block for block in blocks if block.text.count(" ") + 3 >= self.run_tokens)
-                found += [(row, content, _digest(block.text, block.path)) for block in runs]
-            page, contents, digests = np.array(found, np.int64).reshape(-1, 3).T
-            places = {name: rows[name].take(page) for name in ("host", "shard")}
-            yield pa.record_batch({**places, "content": contents, "digest": digests})
+        return judged.mapInArrow(self._clean, f"{page}, text string, {counts}")
+
+    def _repeated_runs(self, shards: DataFrame, census: DataFrame) -> DataFrame:
+        """For each ``shard``, the ``repeats`` among its runs, as ``_add_up_runs`` gives them."""
+        n_tokens = shards.agg(F.sum("n_tokens")).first()[0] or 0
+        buckets = max(n_tokens // BUCKET_RUNS, MIN_BUCKETS)
+        counted = broadcast_if_few(census.select("shard", "counted"), BROADCAST_SHARDS)
+        contents = shards.select("shard", "pages").join(counted, "shard")
+
+        def in_pass(turn: int) -> DataFrame:
+            reports = contents.mapInArrow(
+                partial(self._report_runs, buckets, turn),
+                "bucket long, shard long, first long, digests binary, counts binary",
+            )
+            gathered = reports.repartition("bucket").sortWithinPartitions("bucket")
+            return stage(gathered.mapInArrow(_add_up_runs, "shard long, repeats binary"))
+
+        found = stack(*map(in_pass, range(PASSES)))
+        return found.groupBy("shard").agg(F.collect_list("repeats").alias("repeats"))
+
+    def _stock_slots(self, coverage: DataFrame) -> DataFrame:
+        """For each ``shard``, the ``stock`` slots: those mostly repeated over their whole host."""
+        slots = coverage.select("shard", F.inline("slots"))
+        is_stock = F.sum("repeated") >= self.slot_share * F.sum("words")
+        stock = slots.groupBy("slot").agg(is_stock.alias("is_stock")).where("is_stock")
+        found = join_hot_keys(slots, stock, ["slot"], "left_semi")
+        return found.groupBy("shard").agg(F.collect_list("slot").alias("stock"))
+
+    def _parse(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches, "html", self.shard_bytes):
+            for first in range(0, len(rows), self.shard_pages):
+                yield _pack(rows.slice(first, self.shard_pages).sort_by("host"))
+
+    def _report_runs(self, buckets: int, turn: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A row per shard and bucket of this turn, with the shard's runs from ``first`` on."""
+        for row, shard in _unpack(batches):
+            runs = _index(shard, _flags(row["counted"]), self.run_tokens)
+            bucket = ((runs.digests >> 32) * buckets >> 32).astype(np.int64)
+            firsts = run_starts(bucket)
+            bounds = np.append(firsts, len(bucket))
+            reports = {
+                "bucket": bucket[firsts],
+                "shard": pa.repeat(row["shard"][0], len(firsts)),
+                "first": firsts,
+                "digests": binary_array(runs.digests, bounds),
+                "counts": binary_array(runs.counts, bounds),
+            }
+            yield pa.record_batch(reports).filter(bucket[firsts] % PASSES == turn)
 
-    def _clean(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["shard"], "text", PORTION_BYTES):
-            shards = pairwise(group_bounds(rows, ["shard"]))
-            yield pa.concat_batches([self._clean_shard(rows[first:end]) for first, end in shards])
+    def _cover(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for row, shard in _unpack(batches):
+            yield self._cover_shard(row, shard)
 
-    def _clean_shard(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        pages, elsewhere = shard.filter(shard["elsewhere"].is_null()), shard["elsewhere"].flatten()
-        lines = pc.split_pattern(pages["text"], "\n").flatten()
-        blocks = lines.filter(pc.not_equal(lines, ""))
-        page_of = np.repeat(np.arange(len(pages)), pc.list_value_length(pages["zones"]))
-        zones = pages["zones"].flatten().to_numpy()
-        if not self.use_markup:
-            zones = np.full_like(zones, Zone.UNMARKED)
+    def _cover_shard(self, row: pa.RecordBatch, shard: "_Shard") -> pa.RecordBatch:
+        """Mark the blocks that repeated runs cover: wholly inside an article, else mostly.
+
+        Which slots are stock is not known yet, so each block gets a mark for either case.
+        """
+        counted, voters = _flags(row["counted"]), row["voters"].flatten().to_numpy()
+        runs = _index(shard, counted, self.run_tokens)
+        numbers, totals = _read_repeats(row["repeats"].flatten())
+        per_run = np.ones(len(runs.digests), np.int64)
+        per_run[numbers] = totals
+        support = np.zeros(len(runs.page_at), np.int64)
+        support[runs.places] = per_run[runs.numbers]
 
-        shared = _is_among(blocks, pages["paths"].flatten(), elsewhere)
-        template = self._template_blocks(pages, blocks, page_of, zones >= Zone.MAIN, shared)
+        def covered_words(evidence: Evidence) -> np.ndarray:
+            needed = np.maximum(evidence.pages, np.ceil(evidence.share * voters))
+            common = (support >= needed[runs.page_at]) & (voters > 1)[runs.page_at]
+            covered = common.copy()
+            for step in range(1, self.run_tokens):
+                covered[step:] |= common[:-step]
+            so_far = bounds_of(covered)
+            return so_far[runs.first_word + runs.n_words] - so_far[runs.first_word]
+
+        in_article = self._zones(shard) >= Zone.MAIN
+        in_most_articles = covered_words(self.in_article) == runs.n_words
+
+        def marks(covered: np.ndarray) -> list[bytes]:
+            return [np.where(in_article, in_most_articles, 2 * covered > runs.n_words).tobytes()]
+
+        repeated = covered_words(Evidence(share=0, pages=2))
+        slots, slot_of = np.unique(shard.slots, return_inverse=True)
+        sums = (np.bincount(slot_of, n * counted[shard.page_of]) for n in (repeated, runs.n_words))
+        slot_repeats, slot_words = (values.astype(np.int64) for values in sums)
+        return pa.record_batch(
+            {
+                "shard": row["shard"],
+                "if_stock": marks(repeated),
+                "otherwise": marks(covered_words(self.anywhere)),
+                "slots": _as_one_list(slot=slots, repeated=slot_repeats, words=slot_words),
+            }
+        )
+
+    def _clean(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for row, shard in _unpack(batches):
+            in_stock_slot = np.isin(shard.slots, row["stock"].flatten().to_numpy())
+            marks = (raw_bytes(row[case])[0].view(bool) for case in ("if_stock", "otherwise"))
+            yield self._clean_shard(shard, np.where(in_stock_slot, *marks))
+
+    def _clean_shard(self, shard: "_Shard", template: np.ndarray) -> pa.RecordBatch:
+        pages, blocks, page_of, _ = shard
+        zones = self._zones(shard)
         surest = np.full(len(pages), Zone.UNMARKED)
         np.maximum.at(surest, page_of[~template], zones[~template])
         kept = ~template & (zones == surest[page_of])
@@ -164,81 +234,176 @@ class MainTextExtractor:
             }
         )
 
-    def _template_blocks(
-        self,
-        pages: pa.RecordBatch,
-        blocks: pa.Array,
-        page_of: np.ndarray,
-        in_article: np.ndarray,
-        in_other_shard: np.ndarray,
-    ) -> np.ndarray:
-        """Mark the blocks that repeated runs cover: wholly inside an article, else mostly."""
-        _, originals = np.unique(pages["text"].dictionary_encode().indices, return_index=True)
-        is_original = np.isin(np.arange(len(pages)), originals)
-        voters = np.count_nonzero(is_original[np.unique(page_of)])
-        if voters < 2 and not in_other_shard.any():
-            return np.zeros(len(blocks), bool)
-
-        slots = pages["paths"].flatten().dictionary_encode().indices.to_numpy()
-        tokens, first_word, n_words = _token_stream(blocks, slots, page_of)
-        page_at = np.unique(page_of)[np.cumsum(tokens == 0) - (tokens == 0)]
-        order, rank = sort_suffixes(tokens, self.run_tokens)
-        # Equal runs stay in stream order, so each page's occurrences are next to each other.
-        visits = order[run_starts(rank[order], page_at[order])]
-        support = np.bincount(rank[visits], is_original[page_at[visits]], len(tokens))[rank]
+    def _zones(self, shard: "_Shard") -> np.ndarray:
+        zones = shard.pages["zones"].flatten().to_numpy()
+        return zones if self.use_markup else np.full_like(zones, Zone.UNMARKED)
 
-        def covered_words(evidence: Evidence) -> np.ndarray:
-            common = support >= max(evidence.pages, math.ceil(evidence.share * voters))
-            covered = np.convolve(common, np.ones(self.run_tokens, bool))
-            so_far = bounds_of(covered)
-            return so_far[first_word + n_words] - so_far[first_word]
-
-        repeated = np.where(in_other_shard, n_words, covered_words(Evidence(share=0, pages=2)))
-        counted = is_original[page_of]
-        slot_repeats, slot_words = (np.bincount(slots, n * counted) for n in (repeated, n_words))
-        in_stock_slot = (slot_repeats >= self.slot_share * slot_words)[slots]
-        covered = np.where(in_stock_slot, repeated, covered_words(self.anywhere))
-        in_most_articles = covered_words(self.in_article) == n_words
-        return np.where(in_article, in_most_articles, 2 * covered > n_words)
-
-
-def _parse(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows in portions(batches, "html", PORTION_BYTES):
-        pages = [text_blocks(html) for html in rows["html"].to_pylist()]
-        zones = [[block.zone for block in page] for page in pages]
-        paths = [[block.path for block in page] for page in pages]
-        yield pa.record_batch(
-            {
-                **{name: rows[name] for name in ("page_id", "url", "shard")},
-                "text": ["\n".join(block.text for block in page) for page in pages],
-                "paths": pa.array(paths, pa.list_(pa.int64())),
-                "zones": pa.array(zones, pa.list_(pa.int8())),
-            }
-        )
 
+class _Shard(NamedTuple):
+    """Parsed pages and their blocks. A block's slot is a digest of its host and path."""
 
-def _digest(text: str, path: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), path) >> 1
+    pages: pa.RecordBatch
+    blocks: pa.Array
+    page_of: np.ndarray
+    slots: np.ndarray
 
 
-def _is_among(blocks: pa.Array, paths: pa.Array, digests: pa.Array) -> np.ndarray:
-    if not len(digests):
-        return np.zeros(len(blocks), bool)
-    return np.isin(list(map(_digest, blocks.to_pylist(), paths.to_pylist())), digests.to_numpy())
+class _Runs(NamedTuple):
+    """The different runs of a shard, in the order of their buckets, with ``counts`` of pages.
+
+    Run ``numbers[i]`` starts at ``places[i]`` of the token stream, which the rest describes.
+    """
 
+    digests: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    numbers: np.ndarray
+    page_at: np.ndarray
+    first_word: np.ndarray
+    n_words: np.ndarray
 
-def _token_stream(
-    blocks: pa.Array, slots: np.ndarray, page_of: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _census(shards: DataFrame) -> DataFrame:
+    """For each page of a ``shard``, whether it is ``counted``, and its host's number of ``voters``.
+
+    A host has one voter for each different text but the empty one.
+    """
+    pages = shards.select("shard", F.posexplode("keys")).selectExpr(
+        "col.host", "col.content", "struct(col.layout, shard, pos) AS page"
+    )
+    originals = pages.groupBy("host", "content").agg(F.min("page").alias("original"))
+    has_text = F.col("content") != F.lit(xxhash.xxh3_128_digest(b""))
+    hosts = originals.groupBy("host").agg(F.count_if(has_text).alias("voters"))
+    known = join_hot_keys(join_hot_keys(pages, originals, ["host", "content"]), hosts, ["host"])
+    facts = F.expr("struct(page.pos, page = original AS counted, voters)")
+    in_order = known.groupBy("page.shard").agg(F.sort_array(F.collect_list(facts)).alias("facts"))
+    return in_order.select("shard", "facts.counted", "facts.voters")
+
+
+def _beside(shards: DataFrame, *findings: DataFrame) -> DataFrame:
+    for found in findings:
+        shards = shards.join(by_shuffle(found), "shard", "left")
+    return shards
+
+
+def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Parse pages into the one row of a shard, which stays compressed in every shuffle."""
+    parsed = [text_blocks(html) for html in rows["html"].to_pylist()]
+    texts = ["\n".join(block.text for block in page) for page in parsed]
+    paths = [[block.path for block in page] for page in parsed]
+    zones = [[block.zone for block in page] for page in parsed]
+    pages = pa.record_batch(
+        {
+            **{name: rows[name] for name in ("page_id", "url", "host")},
+            "text": texts,
+            "paths": pa.array(paths, pa.list_(pa.int64())),
+            "zones": pa.array(zones, pa.list_(pa.int8())),
+        }
+    )
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
+    with pa.ipc.new_stream(packed, pages.schema, options=options) as writer:
+        writer.write_batch(pages)
+    return pa.record_batch(
+        {
+            "pages": [packed.getvalue().to_pybytes()],
+            "n_tokens": [sum(text.count(" ") for text in texts) + 3 * sum(map(len, parsed))],
+            "keys": _as_one_list(
+                host=rows["host"],
+                content=[xxhash.xxh3_128_digest(text.encode()) for text in texts],
+                layout=[xxhash.xxh3_64_digest(np.array(page, "<i8").tobytes()) for page in paths],
+            ),
+        }
+    )
+
+
+def _unpack(batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Shard]]:
+    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+        pages = pa.ipc.open_stream(row["pages"][0].as_py()).read_next_batch()
+        lines = pc.split_pattern(pages["text"], "\n").flatten()
+        page_of = np.repeat(np.arange(len(pages)), pc.list_value_length(pages["zones"]))
+        slots = pages["host"].to_numpy()[page_of] ^ pages["paths"].flatten().to_numpy()
+        yield row, _Shard(pages, lines.filter(pc.not_equal(lines, "")), page_of, slots)
+
+
+def _as_one_list(**fields) -> pa.Array:
+    structs = pa.record_batch(fields).to_struct_array()
+    return pa.ListArray.from_arrays([0, len(structs)], structs)
+
+
+def _flags(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False)
+
+
+def _index(shard: _Shard, counted: np.ndarray, length: int) -> _Runs:
+    """Find the runs of ``length`` tokens of each host, and on how many counted pages they are."""
+    tokens, hashes, first_word, n_words = _token_stream(shard)
+    ends = tokens == 0
+    passed = np.cumsum(ends) - ends
+    page_at = np.unique(shard.page_of)[passed]
+    fits = np.arange(len(tokens)) + length <= np.flatnonzero(ends)[passed]
+    order, rank = sort_suffixes(tokens, length)
+    places = order[fits[order]]
+    rank, page = rank[places], page_at[places]
+    host = shard.pages["host"].to_numpy().view(np.uint64)[page]
+
+    # Equal runs stay in stream order, so the occurrences of a host or page are next to each other.
+    firsts, visits = run_starts(rank, host), run_starts(rank, page)
+    run_at = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(places)))
+    counts = np.bincount(run_at[visits], counted[page[visits]], len(firsts)).astype(np.uint32)
+
+    digests, starts, hashed = host[firsts], places[firsts], hashes[tokens]
+    for step in range(length):
+        digests = scramble(digests + hashed[starts + step])
+    # The upper half of a digest decides its bucket, and a plain sort is faster than ``argsort``.
+    keys = digests >> 32 << 32 | np.arange(len(digests), dtype=np.uint64)
+    rising = (np.sort(keys) & 0xFFFFFFFF).view(np.int64)
+    numbers = np.empty_like(rising)
+    numbers[rising] = np.arange(len(rising))
+    stream = page_at, first_word, n_words
+    return _Runs(digests[rising], counts[rising], places, numbers[run_at], *stream)
+
+
+def _add_up_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Answer reports with ``repeats``: number and total of each run that several pages have."""
+    for rows in whole_groups(batches, ["bucket"], "digests", PORTION_BYTES):
+        digests, bounds = raw_bytes(rows["digests"])
+        digests, bounds = digests.view(np.uint64), bounds // 8
+        run_at = pa.array(digests).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(run_at, raw_bytes(rows["counts"])[0].view(np.uint32))[run_at]
+        numbers = ranges(rows["first"].to_numpy(), np.diff(bounds))
+        repeated = totals > 1
+        sizes = np.diff(bounds_of(repeated)[bounds])
+        repeats = _write_repeats(numbers[repeated], totals[repeated], bounds_of(sizes[sizes > 0]))
+        yield pa.record_batch({"shard": rows["shard"].filter(sizes > 0), "repeats": repeats})
+
+
+def _write_repeats(numbers: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """After the first of a stretch, each number is stored as a step, which compresses well."""
+    steps = np.diff(numbers, prepend=0)
+    steps[bounds[:-1]] = numbers[bounds[:-1]]
+    return binary_array(np.column_stack([steps, totals]).astype(np.uint32).ravel(), 2 * bounds)
+
+
+def _read_repeats(repeats: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = raw_bytes(repeats)
+    steps, totals = data.view(np.uint32).reshape(-1, 2).T
+    so_far, bounds = bounds_of(steps), bounds // 8
+    return so_far[1:] - np.repeat(so_far[bounds[:-1]], np.diff(bounds)), totals
+
+
+def _token_stream(shard: _Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each block as its words between two marks for its slot, with a 0 after each page.
 
-    Also returns where each block's words start and how many they are.
+    Also returns a hash for each value of a token, which means the same in all shards, and where
+    each block's words start and how many they are.
     """
-    split = pc.split_pattern(blocks, " ")
+    split = pc.split_pattern(shard.blocks, " ")
     words = split.flatten().dictionary_encode()
     n_words = pc.list_value_length(split).to_numpy()
-    marks = len(words.dictionary) + 1 + 2 * slots
-    ends_page = np.append(page_of[1:] != page_of[:-1], True)
+    slots, slot_of = np.unique(shard.slots, return_inverse=True)
+    marks = len(words.dictionary) + 1 + 2 * slot_of
+    ends_page = np.diff(shard.page_of, append=-1) != 0
 
     bounds = bounds_of(n_words + 2 + ends_page)
     first_word = bounds[:-1] + 1
@@ -246,4 +411,14 @@ def _token_stream(
     tokens[first_word - 1] = marks
     tokens[ranges(first_word, n_words)] = words.indices.to_numpy() + 1
     tokens[first_word + n_words] = marks + 1
-    return tokens, first_word, n_words
+
+    sides = scramble(slots.view(np.uint64))[:, None] + np.arange(2, dtype=np.uint64)
+    hashes = [np.zeros(1, np.uint64), _word_hashes(words.dictionary), scramble(sides.ravel())]
+    return tokens, np.concatenate(hashes), first_word, n_words
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Tabulation hashing: the sum of a well-mixed number for each byte in its position."""
+    data, bounds = raw_bytes(words)
+    placed = ranges(np.ones(len(words), np.int64), np.diff(bounds)) << 8 | data
+    return np.add.reduceat(scramble(scramble(scramble(placed.view(np.uint64)))), bounds[:-1])

@@ -61,6 +61,18 @@ def test_adverts_on_two_pages_each_are_found_however_the_host_is_split(spark, sh
     assert found == list(enumerate(2 * articles))
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 400, 1])
+def test_a_run_in_part_of_a_block_is_found_whatever_the_size_of_a_shard(spark, shard_pages):
+    articles = [" ".join(prose(n).split()) for n in range(402)]
+    layout = "<div class=a>{} {}</div><div class=b>{}</div>"
+    bodies = [layout.format(prose(f"ad {n % 201}", 8), n, text) for n, text in enumerate(articles)]
+    rows = [(n, f"//a.example/{n}", body) for n, body in enumerate(bodies)]
+    rows.append((402, "//b.example/", bodies[0]))
+    extractor = MainTextExtractor(use_markup=False, shard_pages=shard_pages)
+    found = sorted(tuples(extractor.extract(pages(spark, rows).coalesce(1)), "page_id", "text"))
+    assert found == list(enumerate([*articles, f"{prose('ad 0', 8)} 0\n{articles[0]}"]))
+
+
 def test_a_line_in_nearly_every_article_of_a_host_is_template(spark):
     rows = [
         (n, f"//{host}/{n}", f"<article><p>Text {n}<p>Follow us for more like this</article>")
