@@ -83,6 +83,28 @@ def test_a_line_in_nearly_every_article_of_a_host_is_template(spark):
     assert (found[0], found[12]) == ("Text 0", "Text 12\nFollow us for more like this")
 
 
+def test_many_copies_of_one_page_do_not_hide_a_line_in_every_article(spark):
+    layout = "<article><p>Text {}<p>Follow us for more like this</article>"
+    numbers = [*range(30), *[0] * 3970]
+    rows = [(n, f"//a.example/{n}", layout.format(number)) for n, number in enumerate(numbers)]
+    found = sorted(tuples(MainTextExtractor().extract(pages(spark, rows)), "page_id", "text"))
+    assert found == [(n, f"Text {number}") for n, number in enumerate(numbers)]
+
+
+def test_shares_at_a_threshold_are_those_of_the_whole_host(spark):
+    line = "Follow us for more like this"
+    hosts = {("article", 80): True, ("article", 79): False, ("div", 50): True, ("div", 49): False}
+    rows, expected = [], {}
+    for (tag, carriers), removed in hosts.items():
+        for n in range(100):
+            url = f"//{tag}{carriers}.example/{n}"
+            lines = [" ".join(prose(n).split()), *[line] * (n < carriers)]
+            rows.append((n, url, f"<{tag}><p>{'<p>'.join(lines)}</{tag}>"))
+            expected[url] = lines[0] if removed else "\n".join(lines)
+    found = MainTextExtractor(shard_pages=20).extract(pages(spark, rows))
+    assert dict(tuples(found, "url", "text")) == expected
+
+
 def test_markup_and_odd_pages(spark):
     long_text = " ".join(prose("long", 100_000).split())
     copied = "the very same page again"
