@@ -6,13 +6,15 @@ a catalogue. It is exact: a licence with one word changed is a different licence
 """
 
 import json
+import re
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_case
-from tallyhouse.llm.arrays import let
+from tallyhouse.llm.arrays import let, running
 from tallyhouse.llm.tables import doc_key, stage, text_of
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
@@ -68,25 +70,30 @@ NAMES = {
 SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 GRANTS = ("licensed under", "released under", "distributed under", "available under")
 RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+# What follows this line in a long licence is advice on applying it, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+HEAD_BYTES = 12
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each document in a ``catalogue`` of ``license, text``.
 
     Returns ``doc_id``, the ``digest`` of its canonical text, ``is_license`` (the entire text is in
-    the catalogue) and the sorted ``licenses`` that the entire text, or any entire paragraph or line
-    of it, stands for. A text listed under several licences gets them all. A null or empty text,
+    the catalogue) and the sorted ``licenses`` that the entire text, or any run of its consecutive
+    lines, stands for. A text listed under several licences gets them all. A null or empty text,
     like one without letters or digits, matches nothing. A repeated row is reported once.
     """
     canonical = F.replace(canonical_lines(text_of(catalogue)), F.lit("\n"))
     entries = catalogue.select("license", F.explode(F.array(canonical)).alias("unit"))
-    by_digest = entries.where("unit != '' AND license IS NOT NULL").groupBy(_digest())
+    entries = stage(entries.where("unit != '' AND license IS NOT NULL"))
+    by_digest = entries.groupBy(_digest(F.col("unit")).alias("digest"))
     known = broadcast_if_few(stage(by_digest.agg(F.collect_set("license").alias("matched"))))
 
     # Selected together with the units, the key would hash the whole text again for each of them.
     keyed = docs.select(doc_key(docs).alias("doc"), text_of(docs).alias("text"))
-    units = F.posexplode(let(canonical_lines(F.col("text")), _units)).alias("place", "unit")
-    digests = keyed.select("doc", units).select("doc", "place", _digest())
+    lines = F.array_remove(F.split(canonical_lines(F.col("text")), "\n"), "")
+    units = let(lines, _unit_digests(entries))
+    digests = keyed.select("doc", F.posexplode(units).alias("place", "digest"))
     found = join_hot_keys(digests, known, ["digest"], "left")
     found = found.where("place = 0 OR size(matched) > 0")
     per_document = found.groupBy("doc").agg(
@@ -106,9 +113,11 @@ def canonical_lines(text: Column) -> Column:
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """The texts of the common short licences and headers, and the usual one-line notices."""
+    """The texts of the common licences and their headers, and the usual one-line notices."""
     files = resources.files(__package__).joinpath("license_texts").iterdir()
-    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    texts = [(re.sub(r"(\.full)?\.txt$", "", file.name), file.read_text("utf-8")) for file in files]
+    parts = [(spdx, *text.partition(END_OF_TERMS)) for spdx, text in texts]
+    texts += [(spdx, terms + end) for spdx, terms, end, _ in parts if end]
     names = [(spdx, name) for spdx, others in NAMES.items() for name in (spdx, *others)]
     notices = [
         f"{subject} {grant} {naming}"
@@ -139,11 +148,49 @@ def _in_forms(spark: SparkSession, entries: list[tuple[str, str]], forms: list[s
     )
 
 
-def _digest() -> Column:
-    return F.sha2("unit", 256).alias("digest")
+def _digest(unit: Column) -> Column:
+    return F.sha2(unit, 256)
 
 
-def _units(lines: Column) -> Column:
-    """The entire text, then its distinct paragraphs and lines."""
-    spans = F.concat(F.array(lines), F.split(lines, "\n\n+"), F.split(lines, "\n"))
-    return F.array_distinct(F.transform(spans, lambda span: F.replace(span, F.lit("\n"))))
+def _unit_digests(entries: DataFrame) -> Callable[[Column], Column]:
+    """From non-empty lines, the digest of all, then those of the runs that might be an entry.
+
+    A run can equal an entry only if it has the same first bytes and the same size. So a line is
+    tried with the few sizes that its head allows, and not with every line after it.
+    """
+    shortest = entries.agg(F.min(F.octet_length("unit"))).first()[0]
+    width = min(shortest or HEAD_BYTES, HEAD_BYTES)
+
+    def head(data: Column, start: Column) -> Column:
+        return F.crc32(F.substring(data, start + 1, width))
+
+    by_head = entries.groupBy(head(F.col("unit").cast("binary"), F.lit(0)).alias("head"))
+    rows = by_head.agg(F.collect_set(F.octet_length("unit")).alias("sizes")).collect()
+    listed = F.lit(json.dumps([row.asDict() for row in rows]))
+    sizes = F.map_from_entries(F.from_json(listed, "array<struct<head long, sizes array<int>>>"))
+
+    def search(text: Column) -> Column:
+        data, line_ends = text["data"], text["line_ends"]
+
+        def runs_from(start: Column) -> Column:
+            whole = F.filter(
+                F.try_element_at(sizes, head(data, start)),
+                lambda size: F.substring(line_ends, start + size, 1) == F.lit(b"$"),
+            )
+            return F.transform(whole, lambda size: _digest(F.substring(data, start + 1, size)))
+
+        runs = F.flatten(F.array_compact(F.transform(text["starts"], runs_from)))
+        return F.array_distinct(F.concat(F.array(_digest(data)), runs))
+
+    def digests(lines: Column) -> Column:
+        # As bytes, because a substring of characters is found by counting from the beginning.
+        lengths = F.transform(lines, lambda line: F.octet_length(line))
+        marks = F.transform(lengths, lambda n: F.concat(F.repeat(F.lit("."), n - 1), F.lit("$")))
+        text = F.struct(
+            F.concat_ws("", lines).cast("binary").alias("data"),
+            F.concat_ws("", marks).cast("binary").alias("line_ends"),
+            running(lengths, lambda a, b: a + b).alias("starts"),
+        )
+        return let(text, search)
+
+    return digests

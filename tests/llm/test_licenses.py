@@ -11,6 +11,7 @@ from tests.support.tables import tuples
 
 TEXTS = resources.files("tallyhouse.llm") / "license_texts"
 MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+APACHE, GPL = ((TEXTS / f"{name}.full.txt").read_text() for name in ("Apache-2.0", "GPL-3.0"))
 RESPELT = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ")
 CASES = {
     "as published": (MIT, True, ("MIT",)),
@@ -33,6 +34,17 @@ CASES = {
         False,
         ("GPL-3.0",),
     ),
+    "paragraphs inside a file": (f"Größe {prose(1)}\n\n{MIT}\n{prose(2)}", False, ("MIT",)),
+    "comments right next to code": (
+        f"import os\n{textwrap.indent(BSD + MIT, '# ')}print(os.name)",
+        False,
+        ("BSD-3-Clause", "MIT"),
+    ),
+    "changed inside a file": (f"{prose(1)}\n\n{MIT.replace('sell', 'let')}", False, ()),
+    "long licence": (APACHE, True, ("Apache-2.0",)),
+    "without its appendix": (APACHE[: APACHE.index("APPENDIX")], True, ("Apache-2.0",)),
+    "long licence that quotes its header": (GPL, True, ("GPL-3.0", "GPL-3.0-or-later")),
+    "long licence inside a file": (f"{prose(1)}\n{GPL}", False, ("GPL-3.0", "GPL-3.0-or-later")),
     "negated notice": ("Not released under the MIT License.", False, ()),
     "only a holder": ("Copyright 2001 A. Nobody", False, ()),
 }
