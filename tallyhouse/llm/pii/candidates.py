@@ -19,6 +19,7 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MAILBOX = r"[A-Za-z0-9._%+-]"
 SPELLED_AT = r"(?: ?[\[({] ?(?i:at) ?[\])}] ?| (?i:at) | @ )"
 SPELLED_DOT = r"(?: ?[\[({] ?(?i:dot) ?[\])}] ?| (?i:dot) |\.)"
+SSN_FORMAT = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
 
 # Words that announce a kind of value, in English, German, French and Spanish.
 CUES = {
@@ -72,7 +73,8 @@ class Generator(NamedTuple):
     """Proposes the leftmost matches of a pattern.
 
     With a ``certain`` test, that test alone decides; the looser patterns are rated by the model.
-    A text is searched only if it holds the ``clue``, which is much quicker to look for.
+    A text is searched only if it holds the ``clue``, which is much quicker to look for. Every text
+    in which the pattern matches must hold it.
     """
 
     kind: str
@@ -104,12 +106,13 @@ GENERATORS = (
     Generator(
         "spelled_email",
         rf"(?<!{MAILBOX}){MAILBOX}++{SPELLED_AT}[\w-]++(?:{SPELLED_DOT}[\w-]++)++",
-        clue=r"[\[({@]| dot | DOT ",
+        clue=r"[\[({@]| (?i:at) [\w-]++(?:\.[\w-]| (?i:dot) )",
     ),
     Generator(
         "key",
         r"(?<![\w+/-])(?=[A-Z]?+[a-z]*+[0-9A-Z_-])[\w+/-]{20,}+={0,2}",
-        clue="[0-9A-Z_][0-9A-Z]",
+        # The character that the look-ahead demands has half of the key on one of its sides.
+        clue=r"[0-9A-Z_-](?:[\w+/-]{10}|(?<=[\w+/-]{11}))",
     ),
     Generator(
         "password",
@@ -157,18 +160,35 @@ def features(candidate: Column) -> Column:
         value.rlike(r"[(\[{]| (?i:dot) "),
         value.rlike(r"^0[1-9][0-9]*+[ ./-]"),
         value.rlike(r"^\(?[2-9][0-9]{2}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}$"),
-        value.rlike(r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
+        value.rlike(SSN_FORMAT),
         value.rlike(r"^(?:[A-Z]{4}[A-Z0-9]{16}$|[a-z]{2,4}[_-]|AIza|eyJ)"),
         value.rlike(r"^[$<{%*]|\(|^(.)\1++$"),
     ]
     of_context = [
         before.rlike(r"[\w/.#-]$"),
         after.rlike(r"^(?:[\w/@]|[.:,-]\w)"),
-        *(before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})") for words in CUES.values()),
+        *(_has_cue(before, cue) for cue in CUES),
     ]
     return F.array(*(feature.cast("double") for feature in of_generator + of_format + of_context))
 
 
+def is_typical(candidate: Column) -> Column:
+    """Whether a value's format, or a word before it, speaks for the kind of its generator."""
+    value, before = candidate["value"], candidate["before"]
+    signs = {
+        "loose_card": _is_card(value) | _has_cue(before, "card"),
+        "local_phone": _has_cue(before, "phone"),
+        "national_id": value.rlike(SSN_FORMAT) | _has_cue(before, "identity"),
+        "birth_date": _has_cue(before, "birth"),
+    }
+    own = (F.when(candidate["generator"] == KINDS.index(kind), signs[kind]) for kind in signs)
+    return F.coalesce(*own, F.lit(False))
+
+
+def _has_cue(before: Column, cue: str) -> Column:
+    return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{CUES[cue]})(?!\p{{L}})")
+
+
 def _matches(text: Column, number: int) -> Column:
     """One generator's matches and the gaps around them; null if there is none."""
     pattern = GENERATORS[number].pattern

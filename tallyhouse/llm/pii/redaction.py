@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import between_spans, extent, let, overlap_groups
-from tallyhouse.llm.pii.candidates import KINDS, candidates, features
+from tallyhouse.llm.pii.candidates import KINDS, candidates, features, is_typical
 from tallyhouse.llm.pii.model import SpanModel
 from tallyhouse.llm.tables import text_of, with_text
 
@@ -15,7 +15,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Positions count code points and leave the end out. Well-formed e-mail addresses, IPv4 addresses,
     card numbers and international phone numbers are ``certain`` and always stay, even where they
     overlap. Any other candidate needs its threshold, and goes if it lies inside a selected one; of
-    two with the same extent the likelier stays, or else the one of the earlier generator.
+    two with the same extent the one stays whose kind the format or context speaks for, or else the
+    likelier, or else the one of the earlier generator.
 
     A null or empty text has no spans, and repeated rows get the same result each.
     """
@@ -48,7 +49,8 @@ def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def with_features(candidate: Column) -> Column:
         place = (candidate[name].alias(name) for name in ("start", "generator", "end", "certain"))
-        return F.struct(*place, features(candidate).alias("x"))
+        typical = is_typical(candidate).alias("typical")
+        return F.struct(*place, typical, features(candidate).alias("x"))
 
     def accepted(span: Column) -> Column:
         return span["chance"] >= F.lit(list(model.thresholds))[span["generator"]]
@@ -62,7 +64,7 @@ def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     rated = F.expr(
         f"""transform(found, c -> named_struct(
             'start', c.start, 'generator', c.generator, 'end', c.end, 'certain', c.certain,
-            'chance', IF(c.certain, 1, {model.chance_sql("c.x")})))"""
+            'typical', c.typical, 'chance', IF(c.certain, 1, {model.chance_sql("c.x")})))"""
     )
     groups = overlap_groups(F.sort_array(F.filter(rated, accepted)))
     spans = F.transform(F.flatten(F.transform(groups, _outermost)), named)
@@ -73,7 +75,9 @@ def _outermost(group: Column) -> Column:
     """The spans of an overlap group that are certain or lie inside no better one."""
 
     def standing(span: Column) -> Column:
-        parts = span["end"] - span["start"], span["certain"], span["chance"], -span["generator"]
+        # The chance says whether an extent is personal; it is not trained to tell the kinds apart.
+        length = span["end"] - span["start"]
+        parts = length, span["certain"], span["typical"], span["chance"], -span["generator"]
         return F.array(*(part.cast("double") for part in parts))
 
     def stays(span: Column) -> Column:
