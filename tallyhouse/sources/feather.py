@@ -25,8 +25,8 @@ def read_feather_shards(
     shard is not a shard. A shard that is empty or does not fit ``schema`` fails the job.
     """
     files = Location(spark, folder).files()
-    checksums = {f".{name}.crc" for name in files}
-    shards = [uri for name, uri in files.items() if name_part in name and name not in checksums]
+    checksums = {f".{file.name}.crc" for file in files}
+    shards = [uri for name, uri, _ in files if name_part in name and name not in checksums]
     if not shards:
         raise MissingInputError(f"no file in {folder} has {name_part!r} in its name")
     declared = to_arrow_schema(schema)

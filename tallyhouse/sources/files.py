@@ -1,6 +1,7 @@
 """Folder listings and completion markers on any file system that Spark can reach."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,6 +15,14 @@ SPARK_OUTPUT = ("part-", "_", ".")
 GLOB_CHARACTERS = "\\*?[]{},"
 
 
+class StoredFile(NamedTuple):
+    """A file as a folder lists it."""
+
+    name: str
+    uri: str
+    size: int
+
+
 def literal_glob(text: str) -> str:
     """Escape ``text`` so that a Hadoop glob pattern matches it literally."""
     return "".join(f"\\{letter}" if letter in GLOB_CHARACTERS else letter for letter in text)
@@ -55,11 +64,17 @@ class Location:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
-    def files(self) -> dict[str, str]:
-        """The URI of each file directly in the folder, by name; hidden files included."""
+    def files(self) -> list[StoredFile]:
+        """The files directly in the folder, by name; hidden ones included."""
         children = self._system.listStatus(self._path) if self.exists() else []
-        paths = (child.getPath() for child in children if child.isFile())
-        return {path.getName(): path.toUri().toASCIIString() for path in paths}
+        sized = ((child.getPath(), child.getLen()) for child in children if child.isFile())
+        return sorted(StoredFile(p.getName(), p.toUri().toASCIIString(), n) for p, n in sized)
+
+    def rename(self, name: str) -> None:
+        """Give the file another name in its folder. The name must be free."""
+        target = self._make_path(self._path.getParent(), name)
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise ReconciliationError(f"cannot rename {self._path} to {name}")
 
     def read_text(self) -> str:
         """The contents of a small file."""
