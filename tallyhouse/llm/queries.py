@@ -7,7 +7,7 @@ outputs such as texts and token ids appear as digests, so that two runs are chea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import pii
+from tallyhouse.llm import pii, warc
 from tallyhouse.llm.boilerplate import MainTextExtractor
 from tallyhouse.llm.decontamination import Decontaminator
 from tallyhouse.llm.licenses import built_in_catalogue, scan_licenses
@@ -18,6 +18,8 @@ from tallyhouse.llm.quality_rules import judge_quality
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.tables import read_table
 from tallyhouse.llm.tokens import token_pieces
+from tallyhouse.llm.whitening import quantised, scaled_deviation, whiten
+from tallyhouse.session import scratch_folder
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +124,42 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each quantised embedding, with copies fitted once."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rounded = embeddings.select("vec_id", quantised("embedding").alias("embedding"))
+    result = whiten(rounded, components=4, count_copies=False)
+    count = result.distinct.count()
+    explained = F.lit(result.model.explained.tolist()).cast("array<double>")
+    rows = result.rows(scaled_deviation(result.distinct, count).alias("deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as the index of freshly written web archives knows it, with its history."""
+    folder = scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    histories = warc.capture_histories(warc.capture_runs(spark, folder))
+    return warc.resolve_revisits(histories).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "capture_no",
+        "changed",
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Tokenize and pack documents, with a checksum in place of each piece's ids."""
     return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
