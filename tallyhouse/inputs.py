@@ -96,6 +96,8 @@ class Inputs:
         rows = self._given.get(name)
         if rows is None:
             reader = self.spark.readStream.schema(INPUTS[name]).options(**(options or {}))
+            if not Location(self.spark, self.path(name)).is_file():
+                reader = reader.option("basePath", self.path(name))
             # The file source accepts a table that is a single file only if a pattern names it.
             rows = reader.parquet(f"{literal_glob(self.folder)}/{{{name}.parquet}}")
         return _declared_columns(name, self._filtered(name, rows))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.status import stage
 from tallyhouse.operators.wallets import apply_corrections, unique_readings
-from tallyhouse.session import materialize
+from tallyhouse.session import run_through
 from tallyhouse.store import Store
 
 EXTRACT_TABLES = ("wallet_snapshot", "balance_corrections")
@@ -16,12 +16,20 @@ EXTRACT_TABLES = ("wallet_snapshot", "balance_corrections")
 def run_extract(inputs: Inputs, store: Store, captured_from: date, captured_to: date) -> DataFrame:
     """Store the corrected readings of a capture period, both ends included, and return them.
 
-    The fetch finishes before the write begins, so an unreachable source leaves an earlier extract
-    in place. Every run starts from the source, so no correction is ever applied twice.
+    One Spark job fetches and writes the rows, and an earlier extract survives a failure of either.
+    Every run starts from the source, so no correction is ever applied twice.
     """
     with stage("fetch wallet readings"):
         inputs.check(*EXTRACT_TABLES)
         readings = unique_readings(inputs["wallet_snapshot"], captured_from, captured_to)
-        corrected = materialize(apply_corrections(readings, inputs["balance_corrections"]))
+        corrected = apply_corrections(readings, inputs["balance_corrections"])
+        try:
+            outcome = store.readings.replace(corrected)
+        except Exception as error:
+            # The write is to blame only if the fetch goes through by itself.
+            run_through(corrected)
+            outcome = error
     with stage("write wallet readings"):
-        return store.readings.replace(corrected)
+        if isinstance(outcome, Exception):
+            raise outcome
+        return outcome

@@ -52,3 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def run_through(rows: DataFrame) -> None:
+    """Compute every value of ``rows`` and keep none, to raise any error that they hold."""
+    rows.write.format("noop").mode("append").save()

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import ReconciliationError
 
 MARKER = "_SUCCESS"
-# How the names of Spark's data files, markers and working folders begin.
-SPARK_OUTPUT = ("part-", "_", ".")
+# How the names begin that Spark does not read as data, such as its markers and working folders.
+HIDDEN = ("_", ".")
 GLOB_CHARACTERS = "\\*?[]{},"
 
 
@@ -54,6 +54,10 @@ class Location:
         """Tell whether anything lies at the path."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Tell whether a file lies at the path, and not a folder."""
+        return self._system.isFile(self._path)
+
     def size(self) -> int:
         """The bytes stored at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
@@ -92,9 +96,9 @@ class Location:
         finally:
             stream.close()
 
-    def require_replaceable(self) -> None:
+    def require_replaceable(self, data_prefix: str = "part-") -> None:
         """Stop unless the path is free or holds only what an earlier Spark write left there."""
-        foreign = [name for name in self.names() if not name.startswith(SPARK_OUTPUT)]
+        foreign = [name for name in self.names() if not name.startswith((data_prefix, *HIDDEN))]
         if foreign:
             raise ReconciliationError(f"will not replace {self._path}, which holds {foreign[0]}")
 

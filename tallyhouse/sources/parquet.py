@@ -1,20 +1,24 @@
 """Parquet tables: whole ones, partitioned ones, and ones kept by date.
 
-Each table expects one writer at a time. Earlier contents are only ever replaced through Spark's
-own save modes.
+Each table expects one writer at a time. Earlier contents are replaced by Spark's dynamic partition
+overwrite, which writes the rows once into a hidden folder and swaps that in only after every task
+has succeeded. A failed job thus changes nothing, and new rows may be computed from the old ones.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError, SchemaMismatchError
-from tallyhouse.session import scratch_folder
+from tallyhouse.schemas import TEXT, extended
 from tallyhouse.sources.files import Location
 
+# The one partition of a table that is written whole.
+WHOLE_COLUMN, WHOLE_VALUE = "table_part", "whole"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it disappear."""
@@ -36,50 +40,50 @@ def require_schema(name: str, found: StructType, declared: StructType) -> None:
 
 
 class Table:
-    """A table that is always written whole."""
+    """A table that is always written whole.
+
+    Spark stages a write only if it goes to partitions, so the files lie in one constant partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.folder = f"{path}/{WHOLE_COLUMN}={WHOLE_VALUE}"
 
     def completed_at(self) -> int | None:
         """When the table was last finished, or ``None`` if it is absent or half written."""
-        return Location(self.spark, self.path).completed_at()
+        return Location(self.spark, self.folder).completed_at()
 
     def read(self) -> DataFrame:
         """Read the table, or stop if no write of it has finished."""
         if self.completed_at() is None:
             raise MissingInputError(f"there is no finished table at {self.path}")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.path)
+        return reader.parquet(self.folder)
 
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
-        """Store ``rows`` in place of any earlier contents and return them as stored.
-
-        Where there is an earlier table, the rows are first computed in full into the shared folder.
-        A source that fails thus leaves that table as it was, and ``rows`` may be derived from it.
-        """
-        location = Location(self.spark, self.path)
-        location.require_replaceable()
-        if location.is_complete():
-            rows = Table(self.spark, scratch_folder(self.spark)).replace(rows)
-        writer = rows.write.mode("overwrite")
-        if rows_per_file is not None:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path)
-        location.mark_complete()
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        """Store ``rows`` in place of any earlier contents and return them as stored."""
+        Location(self.spark, self.path).require_replaceable(f"{WHOLE_COLUMN}=")
+        layout = extended(rows.schema, **{WHOLE_COLUMN: TEXT})
+        options = {} if rows_per_file is None else {"maxRecordsPerFile": rows_per_file}
+        table = PartitionedTable(self.spark, self.path, layout, WHOLE_COLUMN, **options)
+        table.replace_partitions(rows.withColumn(WHOLE_COLUMN, F.lit(WHOLE_VALUE)), [WHOLE_VALUE])
+        Location(self.spark, self.folder).mark_complete()
+        return self.spark.read.schema(rows.schema).parquet(self.folder)
 
 
 class PartitionedTable:
     """A table with one folder per value of ``column``. Reads list only the folders they need."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, column: str, **options: object
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.column = column
+        self._write_options = options
 
     def folder(self, value: object) -> str:
         """The path of one partition."""
@@ -99,19 +103,35 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def overwrite_partitions(self, rows: DataFrame, inner_columns: Sequence[str] = ()) -> None:
-        """Replace the partitions that occur in ``rows``.
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "DYNAMIC")
+        writer.mode("overwrite").parquet(self.path)
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Replace the partitions that occur in ``rows``, and empty those of ``values`` that do not.
 
-        Spark stages the new files and swaps the folders only after the job has succeeded, so a
-        failed write changes nothing and ``rows`` may be computed from this very table.
+        Spark leaves a partition alone when the result has no row for it. Such a one is recognised
+        by its unchanged files, so that stale rows cannot survive.
         """
-        writer = rows.select(*self.schema.names).write.partitionBy(self.column, *inner_columns)
-        writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(self.path)
+        before = {value: self._location(value).names() for value in values}
+        self.overwrite_partitions(rows)
+        for value, names in before.items():
+            if self._location(value).names() == names:
+                self._location(value).require_replaceable()
+                empty = no_rows(self.spark, self.schema).drop(self.column)
+                empty.write.mode("overwrite").parquet(self.folder(value))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their partitions."""
-        writer = rows.select(*self.schema.names).write.partitionBy(self.column)
-        writer.mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.select(*(f"`{name}`" for name in self.schema.names)).write
+        return writer.partitionBy(self.column).options(**self._write_options)
+
+    def _location(self, value: object) -> Location:
+        return Location(self.spark, self.folder(value))
 
 
 class DatedTable(PartitionedTable):
@@ -137,19 +157,10 @@ class DatedTable(PartitionedTable):
         return self.read_partitions(days or self.days())
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Make ``rows`` the whole contents of ``days`` and return them as stored.
-
-        Spark leaves a partition alone when the result has no row for it. Such a date is recognised
-        by its unchanged files and stored as empty, so that stale rows cannot survive a rerun.
-        """
-        before = {day: self._location(day).names() for day in days}
-        self.overwrite_partitions(rows.where(F.col(self.column).isin(*days)))
+        """Make ``rows`` the whole contents of ``days`` and return them as stored."""
+        self.replace_partitions(rows.where(F.col(self.column).isin(*days)), days)
         for day in days:
-            location = self._location(day)
-            if location.names() == before[day]:
-                empty = no_rows(self.spark, self.schema).drop(self.column)
-                Table(self.spark, self.folder(day)).replace(empty)
-            location.mark_complete()
+            self._location(day).mark_complete()
         return self.read_partitions(days)
 
     def add_distinct(self, rows: DataFrame, day: date) -> None:
@@ -158,6 +169,3 @@ class DatedTable(PartitionedTable):
         stored = self.read_partitions([day] if location.exists() else [])
         self.append(rows.select(*self.schema.names).subtract(stored))
         location.mark_complete()
-
-    def _location(self, day: date) -> Location:
-        return Location(self.spark, self.folder(day))

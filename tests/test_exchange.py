@@ -124,7 +124,7 @@ def test_a_dump_keeps_to_the_row_limit_and_leaves_no_stale_file(spark, messy_dir
     exchange.dump_table(store, bets, "bets", rows_per_file=100, prefix="old_")
     dumped = exchange.dump_table(store, bets, "bets", "stake > 0", rows_per_file=300, prefix="old_")
 
-    files = Path(store.root, "old_bets.parquet").glob("*.parquet")
+    files = Path(store.root, "old_bets.parquet").rglob("*.parquet")
     sizes = [pq.read_metadata(file).num_rows for file in files]
     assert max(sizes) == 300
     assert bag(dumped) == bag(bets.where("stake > 0"))

@@ -12,6 +12,7 @@ from tallyhouse import Inputs, Store
 from tallyhouse.errors import (
     MissingInputError,
     OutOfOrderError,
+    ReconciliationError,
     SchemaMismatchError,
     UnmappedGameError,
 )
@@ -64,6 +65,13 @@ def test_a_failed_fetch_is_reported_and_keeps_the_earlier_extract(example, store
     assert store.readings.read().count() == 3
 
 
+def test_a_failed_write_is_told_from_a_failed_fetch(example, store, outcomes):
+    Path(store.readings.path, "in the way").mkdir(parents=True)
+    with pytest.raises(ReconciliationError, match="will not replace"):
+        run_extract(example, store, CAPTURE, CAPTURE)
+    assert outcomes() == [("fetch", "succeeded"), ("write", "failed")]
+
+
 def test_jobs_stop_on_inputs_that_do_not_match_their_schema(spark, example, store, tmp_path):
     with pytest.raises(SchemaMismatchError, match="stake should be decimal.* but is missing"):
         run_rebuild(example.replacing(bets=example["bets"].drop("stake")), store, CUTOFF)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from tallyhouse import Inputs
 from tallyhouse.errors import MissingInputError, ReconciliationError
 from tallyhouse.schemas import DATE, ID, columns
+from tallyhouse.session import shared_folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.layers import MAX_LAYERS
 from tallyhouse.sources.parquet import DatedTable, Table
@@ -127,6 +129,28 @@ def test_a_failed_write_leaves_the_whole_table_readable(spark, tmp_path):
     assert sorted(tuples(table.replace(table.read().where("id > 0")))) == [(1,), (2,)]
 
 
+def test_a_whole_table_is_written_once_and_survives_a_task_that_fails_while_writing(spark, tmp_path):
+    table, shared = Table(spark, str(tmp_path / "whole")), Path(urlparse(shared_folder(spark)).path)
+    earlier = table.replace(spark.range(3))
+    kept_aside = set(shared.rglob("*"))
+    # Without a shuffle, the last task fails in the middle of its file after others have finished.
+    doomed = spark.range(90_000, numPartitions=9).selectExpr("id", "IF(id = 89999, 1, NULL) AS x")
+    with pytest.raises(PySparkException):
+        table.replace(failing(doomed, "x"))
+    assert bag(table.read()) == bag(earlier) == bag(spark.range(3))
+
+    assert table.replace(spark.range(5)).count() == 5
+    assert set(shared.rglob("*")) <= kept_aside
+
+
+def test_an_empty_result_replaces_a_whole_table_and_keeps_its_columns(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "whole"))
+    table.replace(spark.range(3))
+    table.replace(frame(spark, KEYED, []))
+    assert table.read().schema == KEYED
+    assert table.read().isEmpty()
+
+
 def test_a_failed_update_changes_nothing_and_can_be_repeated(spark, keyed):
     with pytest.raises(PySparkException):
         keyed.update(failing(keyed.read(), "value"))
