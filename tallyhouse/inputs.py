@@ -92,7 +92,6 @@ class Inputs:
 
         A table given as a frame must itself be a stream, for example of a message queue.
         """
-        self.check(name)
         rows = self._given.get(name)
         if rows is None:
             reader = self.spark.readStream.schema(INPUTS[name]).options(**(options or {}))

@@ -13,10 +13,11 @@ from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.status import stage
 from tallyhouse.operators.catalog import CATALOG_TABLES
-from tallyhouse.operators.history import balance_periods, period_changes
+from tallyhouse.operators.history import balance_periods, continued_periods
 from tallyhouse.operators.settlements import newer_settlements
 from tallyhouse.schemas import BETS
 from tallyhouse.session import materialize
+from tallyhouse.sources.merged import NO_DATE
 from tallyhouse.sources.parquet import require_schema
 from tallyhouse.store import Store
 
@@ -54,8 +55,9 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
     with stage("merge a load of bets"):
         require_schema("the load", load.schema, BETS)
         table = store.current_bets
-        held = table.read(load.select("bet_id"))
-        table.update(newer_settlements(load.select(*BETS.names), held))
+        held = table.read(table.partitions_of(load))
+        # A range of ids that the load only delivers again is not rewritten.
+        table.merge(materialize(newer_settlements(load.select(*BETS.names), held)))
 
 
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:
@@ -69,13 +71,17 @@ def build_balance_history(store: Store, snapshots: DataFrame) -> None:
 
 
 def merge_balance_day(store: Store, snapshot: DataFrame, day: date) -> None:
-    """Extend the balance history by the snapshot dated ``day``, or restate its newest day."""
+    """Extend the balance history by the snapshot dated ``day``, or restate its newest day.
+
+    Only the open periods and those that end on that day are read and rewritten.
+    """
     with stage(f"merge {day} into the balance history"):
         noted = store.table(NEWEST_DAY)
         newest = noted.read().first().day if noted.completed_at() else None
         if newest is not None and day != newest:
             _require_next(newest, day)
-        store.balance_history.update(*period_changes(store.balance_history.read(), snapshot, day))
+        history, affected = store.balance_history, [NO_DATE, day.isoformat()]
+        history.replace(continued_periods(history.read(affected), snapshot, day), affected)
         _note_newest_day(store, day)
 
 

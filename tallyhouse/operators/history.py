@@ -5,9 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.grouping import stack
 from tallyhouse.schemas import BALANCE_PERIODS, WALLET
-from tallyhouse.session import materialize
 
 
 def balance_periods(snapshots: DataFrame) -> DataFrame:
@@ -21,28 +19,16 @@ def balance_periods(snapshots: DataFrame) -> DataFrame:
     return periods.select(*BALANCE_PERIODS.names)
 
 
-def period_changes(
-    periods: DataFrame, snapshot: DataFrame, day: date
-) -> tuple[DataFrame, DataFrame]:
-    """The periods to write and those to delete when the snapshot of the newest ``day`` is merged.
+def continued_periods(periods: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
+    """What becomes of the ``periods`` that are open or end on ``day``, given that day's snapshot.
 
     The day is compared with the period that held the day before it, so merging it again changes
     nothing, and a restated day corrects or withdraws what its first version added.
     """
-    held_before = (F.col("valid_from") < day) & F.coalesce(F.col("valid_to") >= day, F.lit(True))
-    period = F.struct("valid_from", "closing")
-    before = periods.where(held_before).select(*WALLET, period.alias("before"))
-    merged = periods.where(F.col("valid_from") == day).select(*WALLET, period.alias("merged"))
-    outdated = materialize(
-        snapshot.select(*WALLET, "closing", F.lit(day).alias("day"))
-        .join(before, WALLET, "left")
-        .join(merged, WALLET, "left")
-        .withColumn("held", F.coalesce("merged", "before"))
-        .where("held IS NULL OR NOT held.closing <=> closing")
-        .withColumn("moved", F.expr("before IS NULL OR NOT before.closing <=> closing"))
-    )
-    closed_or_reopened = outdated.where("before IS NOT NULL").selectExpr(
-        *WALLET, "before.valid_from", "IF(moved, day, NULL) AS valid_to", "before.closing"
-    )
-    starting = outdated.selectExpr(*WALLET, "day AS valid_from", "closing", "moved")
-    return stack(closed_or_reopened, starting.where("moved")), starting.where("NOT moved")
+    before = periods.where(F.col("valid_from") < day).select(*WALLET, "valid_from", "closing")
+    now = snapshot.select(*WALLET, F.lit(day).alias("day"), F.col("closing").alias("balance"))
+    moved = F.expr("day IS NOT NULL AND (valid_from IS NULL OR NOT closing <=> balance)")
+    wallets = before.join(now, WALLET, "full").withColumn("change", F.when(moved, F.col("day")))
+    old_and_new = "stack(2, valid_from, change, closing, change, NULL, balance)"
+    both = wallets.selectExpr(*WALLET, f"{old_and_new} AS (valid_from, valid_to, closing)")
+    return both.where("valid_from IS NOT NULL")

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     # The jobs share most of their stages; these two let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The streams' state has to outgrow the executors' memory, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

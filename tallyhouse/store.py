@@ -7,10 +7,12 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.ledger_archive import LedgerArchive
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.parquet import DatedTable, Table
 
+BETS_PER_FOLDER = 1 << 24
+
 
 class Store:
     """The stored tables under one root folder.
@@ -30,14 +32,15 @@ class Store:
         self.replays = self._dated("replays", schemas.REPLAY)
         self.watchlists = self._dated("watchlists", schemas.WATCHLISTS)
         self.ledger = LedgerArchive(spark, self.path("monthly_ledger"))
-        self.current_bets = KeyedTable(
-            spark, self.path("current_bets"), schemas.BETS, ["bet_id"], rising_key="bet_id"
+        self.current_bets = MergedTable(
+            spark, self.path("current_bets"), schemas.BETS, ["bet_id"], "bet_id", BETS_PER_FOLDER
         )
-        self.balance_history = KeyedTable(
+        self.balance_history = MergedTable(
             spark,
             self.path("balance_history"),
             schemas.BALANCE_PERIODS,
             [*schemas.WALLET, "valid_from"],
+            filed_by="valid_to",
         )
 
     @classmethod

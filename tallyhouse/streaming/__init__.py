@@ -1,8 +1,8 @@
 """Jobs that follow the input tables as streams of files and keep stored results current.
 
-Rows arrive up to days late and none may be dropped, so no job uses a watermark. State that is
-bounded by the number of members or hours lives in Spark's state store. State that grows with every
-event lives in Parquet, by event day, and a batch opens only the days that it touches.
+Running figures live in Spark's stateful operators, and results in plain Parquet, of which a batch
+rewrites the partitions that it touches. Rows arrive up to days late and none may be dropped, so no
+job uses a watermark; each says how its state grows.
 """
 
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts

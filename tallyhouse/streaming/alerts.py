@@ -10,15 +10,19 @@ from tallyhouse.functions.clock import floor_time, interval
 from tallyhouse.functions.money import total
 from tallyhouse.operators.activity import classify_transfers
 from tallyhouse.operators.grouping import stack
-from tallyhouse.schemas import COUNT, ID, MONEY, TEXT, TIME, TOTAL, WALLET, columns
-from tallyhouse.streaming.base import PLAYER_SLOT, KeyedStreamJob, cached
+from tallyhouse.schemas import COUNT, ID, MONEY, TEXT, TIME, TOTAL, WALLET, columns, extended
+from tallyhouse.session import materialize
+from tallyhouse.streaming.base import BetSlotJob, StatefulJob
 
 # Money moved into a wallet is expected to be played within this time.
 PLAY_WITHIN = timedelta(minutes=30)
 
 
-class DuplicatePayoutAlerts(KeyedStreamJob):
-    """One alert per player, game type and instant with several payouts, whenever they arrive."""
+class DuplicatePayoutAlerts(StatefulJob):
+    """One alert per player, game type and instant with several payouts, whenever they arrive.
+
+    The state has a row for every such instant, since a second payout may come at any later time.
+    """
 
     name = "duplicate_payout_alerts"
     schema = columns(
@@ -31,36 +35,19 @@ class DuplicatePayoutAlerts(KeyedStreamJob):
         net_total=TOTAL,
     )
     keys = PAYOUT
-    rising_key = "payout_time"
+    filed_by = "payout_time"
 
     def events(self) -> DataFrame:
-        bets = self.source("bets").dropna(subset=PAYOUT)
-        return bets.selectExpr(
-            *PAYOUT,
-            "1 AS bet_count",
-            "bet_id AS first_bet_id",
-            "bet_id AS last_bet_id",
-            "net_amount AS net_total",
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self.journal(self.schema, "payout_time")
-        with cached(self._by_payout(batch)) as payouts:
-            journal.record(payouts, batch_id)
-            touched = payouts.unionByName(journal.recall(payouts.select(*PAYOUT), batch_id))
-            self.table.update(self._by_payout(touched).where("bet_count > 1"))
-
-    @staticmethod
-    def _by_payout(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAYOUT).agg(
-            F.sum("bet_count").alias("bet_count"),
-            F.min("first_bet_id").alias("first_bet_id"),
-            F.max("last_bet_id").alias("last_bet_id"),
-            total("net_total").alias("net_total"),
-        )
+        payouts = self.source("bets").dropna(subset=PAYOUT).groupBy(*PAYOUT)
+        return payouts.agg(
+            F.count("*").alias("bet_count"),
+            F.min("bet_id").alias("first_bet_id"),
+            F.max("bet_id").alias("last_bet_id"),
+            total("net_amount").alias("net_total"),
+        ).where("bet_count > 1")
 
 
-class UnplayedTransferAlerts(KeyedStreamJob):
+class UnplayedTransferAlerts(BetSlotJob):
     """The transfers into a wallet that no bet follows in time; a late bet withdraws the alert.
 
     Time is cut into slots of ``PLAY_WITHIN``. If any bet plays a transfer, then the last bet of
@@ -71,38 +58,31 @@ class UnplayedTransferAlerts(KeyedStreamJob):
     name = "unplayed_transfer_alerts"
     schema = columns(entry_id=ID, member_id=ID, product_id=ID, added_at=TIME, wallet_change=MONEY)
     keys = ("entry_id",)
+    filed_by = "added_at"
+    slot_length = PLAY_WITHIN
 
     def events(self) -> DataFrame:
-        catalog = self.inputs.catalog
-        transfers = classify_transfers(self.source("account_log"), catalog).where(
+        transfers = classify_transfers(self.source("account_log"), self.inputs.catalog).where(
             "direction = 'in' AND product_id IS NOT NULL AND added_at IS NOT NULL"
         )
-        bets = self.source("bets").join(catalog.wallet_of_game, "game_type")
-        return stack(
-            transfers.select(*self.schema.names),
-            bets.select("player_name", "product_id", "bet_time").dropna(),
-        )
+        return stack(self.slots_and_profiles(), transfers.select(*self.schema.names))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         transfers = batch.where("entry_id IS NOT NULL").select(*self.schema.names).distinct()
-        per_player = self._slots(batch.where("entry_id IS NULL"))
-        with self.of_members(per_player, PLAYER_SLOT, batch_id) as slots:
-            journal = self.journal(slots.schema, "slot")
-            journal.record(slots, batch_id)
-            own_slot = floor_time(F.col("added_at"), PLAY_WITHIN)
-            reach = F.explode(F.array(own_slot, own_slot + interval(PLAY_WITHIN))).alias("slot")
-            earlier = journal.recall(transfers.select("member_id", reach), batch_id)
-            self.table.update(
-                self._match(transfers, slots.unionByName(earlier), "left_anti"),
-                removals=self._match(self.read(), slots, "left_semi"),
+        layout = extended(self.slot_schema, member_id=ID)
+        played = self.own_table("slots", layout, [*WALLET, "slot"], "slot")
+        limit, own_slot = interval(PLAY_WITHIN), floor_time(F.col("added_at"), PLAY_WITHIN)
+        playing_slots = F.explode(F.array(own_slot, own_slot + limit)).alias("slot")
+        played_times = F.explode(F.array("slot", F.col("slot") - limit)).alias("added_at")
+        with self.member_slots(batch) as changed:
+            played.keep_greatest(changed, ["bet_count"])
+            in_reach = played.matching(transfers.select("member_id", playing_slots))
+            alerts = self.table.read(self.table.partitions_of(changed.select(played_times)))
+            self.table.merge(
+                materialize(self._match(transfers, in_reach, "left_anti")),
+                removals=self._match(alerts, changed, "left_semi"),
             )
 
-    def _slots(self, bets: DataFrame) -> DataFrame:
-        slotted = bets.withColumn("slot", floor_time(F.col("bet_time"), PLAY_WITHIN))
-        return slotted.groupBy(*PLAYER_SLOT).agg(
-            F.min("bet_time").alias("first_bet_time"), F.max("bet_time").alias("last_bet_time")
-        )
-
     def _match(self, transfers: DataFrame, slots: DataFrame, how: str) -> DataFrame:
         """Join transfers to the bets that play them."""
         limit = interval(PLAY_WITHIN)

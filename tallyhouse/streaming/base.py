@@ -1,30 +1,33 @@
-"""What all streaming jobs share: starting, catching up, and storing each batch exactly once."""
+"""What all streaming jobs share: starting, catching up, and merging batches into stored tables."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import OutOfOrderError
+from tallyhouse.functions.clock import floor_time
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators.activity import with_member_id
-from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.layers import MAX_LAYERS
+from tallyhouse.operators.grouping import stack
+from tallyhouse.schemas import COUNT, ID, TEXT, TIME, columns, extended
+from tallyhouse.session import materialize
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.merged import MergedTable
+from tallyhouse.sources.parquet import Table
 from tallyhouse.store import Store
-from tallyhouse.streaming.journal import Journal
 
 # A long backlog is worked off in batches of this size, so that a failure loses little work.
 BATCH_BYTES = 256 << 30
 # By default Spark skips a file that is stamped over a week before the newest one it has seen.
 OLDEST_FILE = "36500d"
-# The keys by which bets are summed into slots of time before they meet the members.
-PLAYER_SLOT = ["player_name", "product_id", "slot"]
 
 
 class StreamJob(ABC):
@@ -35,7 +38,6 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, inputs: Inputs, store: Store, batch_bytes: int = BATCH_BYTES):
         self.spark = inputs.spark
@@ -47,7 +49,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def events(self) -> DataFrame:
-        """The streaming frame whose batches go to ``process``."""
+        """The streaming frame whose new and changed rows go to ``process``."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -59,19 +61,16 @@ class StreamJob(ABC):
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
+        self._check(table)
         self._sources.add(table)
         return self.inputs.stream(table, self._source_options)
 
-    def members(self) -> DataFrame:
-        """The members as of now. The catalog, by contrast, stays as it was at the start."""
-        return self.inputs.refreshed()["members"]
-
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files ``every`` so often, such as ``"1 minute"``, or else just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.events()
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self._check_and_process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
@@ -83,74 +82,95 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def _check(self, *tables: str) -> None:
+        self.inputs.refreshed().check(*tables)
+
     def _check_and_process(self, batch: DataFrame, batch_id: int) -> None:
         """The files that arrived while the job ran have to match their schema too."""
-        self.inputs.refreshed().check(*self._sources)
+        self._check(*self._sources)
         self.process(batch, batch_id)
 
 
-class KeyedStreamJob(StreamJob):
-    """A job whose result is a keyed table that gets exactly one version per batch."""
+class StatefulJob(StreamJob):
+    """A job that keeps its running figures in Spark's state store and its result in a table.
+
+    A batch brings the current figures of the keys that it touched, never increments. Merging it a
+    second time, as happens after a stop, therefore changes nothing.
+    """
 
     schema: ClassVar[StructType]
     keys: ClassVar[Sequence[str]]
-    rising_key: ClassVar[str | None] = None
-    max_layers: int = MAX_LAYERS
+    filed_by: ClassVar[str]
 
     @cached_property
-    def table(self) -> KeyedTable:
+    def table(self) -> MergedTable:
         """The stored result."""
-        path = f"{self.folder}/result"
-        return KeyedTable(
-            self.spark, path, self.schema, self.keys, self.rising_key, self.max_layers
-        )
-
-    def journal(self, schema: StructType, time_column: str) -> Journal:
-        """The job's memory of earlier batches."""
-        return Journal(self.spark, self.folder, schema, time_column, self.max_layers)
+        return self.own_table("result", self.schema, self.keys, self.filed_by)
 
-    @contextmanager
-    def of_members(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int
-    ) -> Iterator[DataFrame]:
-        """Give a batch's rows, which are unique in ``keys``, the ``member_id`` of their player.
+    def own_table(
+        self, name: str, schema: StructType, keys: Sequence[str], filed_by: str
+    ) -> MergedTable:
+        """A table in the job's folder."""
+        return MergedTable(self.spark, f"{self.folder}/{name}", schema, keys, filed_by)
 
-        Rows of a player without a profile wait in a table, and join the first batch that finds one.
-        """
-        named = rows.where("player_name IS NOT NULL")
-        fresh = named.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        path, layout = f"{self.folder}/waiting", fresh.schema.toNullable()
-        waiting = KeyedTable(self.spark, path, layout, [*keys, "batch_id"], "batch_id")
-        pending = fresh.unionByName(waiting.read(before=batch_id))
-        with cached(with_member_id(pending, self.members(), "left")) as joined:
-            is_known, is_fresh = F.isnotnull("member_id"), F.col("batch_id") == batch_id
-            released = joined.where(is_known & ~is_fresh)
-            waiting.update(joined.where(is_fresh & ~is_known), released, version=batch_id)
-            yield joined.where(is_known).drop("player_name", "batch_id")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Update the table once, as the last step. By default the batch holds the changed rows."""
-        self.table.update(batch)
+    def apply(self, batch: DataFrame) -> None:
+        """Bring the result up to date. By default the batch holds its changed rows."""
+        self.table.merge(batch)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        expected = self.table.next_version()
-        if batch_id == expected:
-            self.apply(batch, batch_id)
-        elif batch_id == expected - 1:
-            # Stored before the stop. It is still run through, so that Spark saves its own state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise OutOfOrderError(f"{self.folder} expects batch {expected} but got {batch_id}")
+        result = Location(self.spark, self.table.path)
+        if batch_id > 0 and not result.is_complete():
+            raise OutOfOrderError(f"{self.table.path} lacks the batches before number {batch_id}")
+        # Storing the batch runs its stateful step just once. It also takes the rows out of the
+        # stream's own session, in which Spark switches off adaptive execution.
+        self.apply(Table(self.spark, f"{self.folder}/last_batch").replace(batch))
+        result.mark_complete()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand while a batch uses them repeatedly; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class BetSlotJob(StatefulJob):
+    """A job that sums each player's bets per product and slot of time.
+
+    The sums are taken by name, so a busy player shrinks to a few rows before meeting the members.
+    Slots of a player without a profile wait in a table until the stream of members brings one.
+    """
+
+    slot_length: ClassVar[timedelta]
+    slot_schema: ClassVar[StructType] = columns(
+        product_id=ID, slot=TIME, bet_count=COUNT, first_bet_time=TIME, last_bet_time=TIME
+    )
+
+    def slots_and_profiles(self, *measures: Column) -> DataFrame:
+        """A stream of changed slots with any further ``measures``, and of new members' names."""
+        bets = self.source("bets").dropna(subset=["player_name", "bet_time"])
+        slot = floor_time(F.col("bet_time"), self.slot_length).alias("slot")
+        slots = (
+            bets.join(self.inputs.catalog.wallet_of_game, "game_type")
+            .groupBy("player_name", "product_id", slot)
+            .agg(
+                F.count("*").alias("bet_count"),
+                F.min("bet_time").alias("first_bet_time"),
+                F.max("bet_time").alias("last_bet_time"),
+                *measures,
+            )
+        )
+        return stack(slots, self.source("members").select("member_name"))
+
+    @contextmanager
+    def member_slots(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The batch's slots, and those that waited for one of its profiles, by ``member_id``.
+
+        A slot that waited may be outdated. Of two versions, the one with more bets is the newer.
+        """
+        layout = extended(self.slot_schema, player_name=TEXT)
+        waiting = self.own_table("waiting", layout, ["player_name", "product_id", "slot"], "slot")
+        profiles = batch.where("member_name IS NOT NULL").selectExpr("member_name AS player_name")
+        can_release = waiting.partitions() and not profiles.isEmpty()
+        released = materialize(waiting.matching(profiles)) if can_release else waiting.read([])
+
+        slots = batch.where("player_name IS NOT NULL").select(*layout.names).unionByName(released)
+        joined = materialize(with_member_id(slots, self.inputs.refreshed()["members"], "left"))
+        yield joined.where("member_id IS NOT NULL").drop("player_name")
+        waiting.merge(joined.where("member_id IS NULL"), removals=released)

@@ -5,20 +5,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.audits.ledger import CHAIN_COLUMNS, ENTRY_ORDER, broken_links, with_previous_entry
-from tallyhouse.errors import OutOfOrderError
 from tallyhouse.functions.clock import DAY
 from tallyhouse.functions.labels import CASH_KINDS
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.revenue import cash_entries, total_of_kind
 from tallyhouse.schemas import COUNT, DATE, ID, MONEY, TIME, TOTAL, columns, extended
 from tallyhouse.session import materialize
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.ledger_archive import MONTH, LedgerArchive, with_month
-from tallyhouse.streaming.base import KeyedStreamJob, StreamJob, cached
-from tallyhouse.streaming.journal import Journal
+from tallyhouse.streaming.base import StatefulJob, StreamJob
 
 MEMBER_DAY = ["member_id", "day"]
 
@@ -63,13 +59,13 @@ class LedgerIngest(StreamJob):
         table.append(with_month(fresh).sortWithinPartitions(MONTH, "added_at"))
 
 
-class CentralBalances(KeyedStreamJob):
+class CentralBalances(StatefulJob):
     """Each member's balance after the latest ledger entry. The state is one entry per member."""
 
     name = "central_balances"
-    output_mode = "update"
     schema = columns(member_id=ID, entry_id=ID, added_at=TIME, central_balance=MONEY)
     keys = ("member_id",)
+    filed_by = "member_id"
 
     def events(self) -> DataFrame:
         entries = self.source("account_log").selectExpr(
@@ -78,11 +74,10 @@ class CentralBalances(KeyedStreamJob):
         return last_per_key(entries.dropna(), self.keys, ENTRY_ORDER)
 
 
-class CashFlowWindows(KeyedStreamJob):
+class CashFlowWindows(StatefulJob):
     """Deposits, withdrawals and bonuses over a sliding hour. The state grows by 96 rows a day."""
 
     name = "cash_flow_windows"
-    output_mode = "update"
     schema = columns(
         window_start=TIME,
         window_end=TIME,
@@ -92,6 +87,7 @@ class CashFlowWindows(KeyedStreamJob):
         bonus=TOTAL,
     )
     keys = ("window_start",)
+    filed_by = "window_start"
 
     def events(self) -> DataFrame:
         return (
@@ -107,13 +103,13 @@ class CashFlowWindows(KeyedStreamJob):
         )
 
 
-class LedgerGapAlerts(KeyedStreamJob):
+class LedgerGapAlerts(StatefulJob):
     """The ledger's open gaps; an alert is revised or withdrawn when a late entry falls into it.
 
-    A new entry changes only its own verdict and that of the entry after it. To find both
-    neighbours, a batch opens two days of the journal for it, however late it is: its own, and the
-    next on which its member has entries. A predecessor on any other day is either noted on one of
-    those entries or is the member's latest entry.
+    A new entry changes only its own verdict and that of the entry after it. Earlier entries are
+    kept in a table by day, each with its predecessor, and the state has each member's active days.
+    However late an entry is, two days are opened for it: its own and its member's next. A
+    predecessor on any other day is either noted on one of those entries or is the member's latest.
     """
 
     name = "ledger_gap_alerts"
@@ -127,68 +123,46 @@ class LedgerGapAlerts(KeyedStreamJob):
         missing_amount=TOTAL,
     )
     keys = ("entry_id",)
+    filed_by = "added_at"
 
     _PREDECESSOR = columns(added_at=TIME, entry_id=ID, new_balance=MONEY)
-    _HISTORY = columns(member_id=ID, latest=_PREDECESSOR, days=ArrayType(DATE))
-    _LINKED = extended(
-        _PREDECESSOR, member_id=ID, day=DATE, old_balance=MONEY, previous=_PREDECESSOR
-    )
-
-    @cached_property
-    def _journal(self) -> Journal:
-        return self.journal(self._LINKED, "day")
-
-    @cached_property
-    def _histories(self) -> KeyedTable:
-        """Each member's latest entry, and the days on which the member has any."""
-        return KeyedTable(self.spark, f"{self.folder}/histories", self._HISTORY, ["member_id"])
+    _LATEST = extended(_PREDECESSOR, member_id=ID)
+    _LINKED = extended(_LATEST, day=DATE, old_balance=MONEY, previous=_PREDECESSOR)
 
     def events(self) -> DataFrame:
         dated = self.source("account_log").where("added_at IS NOT NULL")
-        return dated.select(*CHAIN_COLUMNS, F.to_date("added_at").alias("day"))
+        entries = dated.select(*CHAIN_COLUMNS, F.to_date("added_at").alias("day"))
+        return stack(entries.groupBy("member_id").agg(F.collect_set("day").alias("days")), entries)
+
+    def apply(self, batch: DataFrame) -> None:
+        links = self.own_table("links", self._LINKED, ["member_id", "entry_id"], "day")
+        latest = self.own_table("latest", self._LATEST, ["member_id"], "member_id")
+        entries = batch.where("days IS NULL").drop("days")
+        members = batch.where("days IS NOT NULL").select("member_id", "days")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        expected = self._histories.next_version()
-        if batch_id > expected:
-            raise OutOfOrderError(f"{self.folder} expects batch {expected} but got {batch_id}")
-        with cached(batch):
-            super().process(batch, batch_id)
-            # This comes last, because judging the batch needs the histories from before it.
-            if batch_id == expected:
-                self._extend_histories(batch)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*MEMBER_DAY).distinct()
-        known = materialize(self._histories.read(batch.select("member_id")))
         next_day = F.array_min(F.filter("days", lambda other: other > F.col("day")))
         around = F.explode(F.array_compact(F.array("day", next_day))).alias("day")
-        opened = materialize(touched.join(known, "member_id", "left").select("member_id", around))
-
-        recalled = self._journal.recall(opened, batch_id)
-        noted = stack(
-            recalled.where("to_date(previous.added_at) < day").select("member_id", "previous.*"),
-            known.select("member_id", "latest.*"),
-        )
-        dated = noted.withColumn("day", F.to_date("added_at"))
-        # Entries of unopened days only serve as predecessors, which the lack of a day marks.
-        outside = dated.join(opened, MEMBER_DAY, "left_anti").drop("day")
-        linked = with_previous_entry(materialize(stack(batch, recalled.drop("previous"), outside)))
-
-        link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id"))
-        new_links = materialize(
-            linked.where("day IS NOT NULL")
-            .withColumn("link", link)
-            .join(recalled.select(link.alias("link")), "link", "left_anti")
-        )
-        self._journal.record(new_links, batch_id)
-        outdated = self.table.read(new_links.select("entry_id"))
-        self.table.update(broken_links(new_links), removals=outdated)
-
-    def _extend_histories(self, batch: DataFrame) -> None:
-        known = self._histories.read(batch.select("member_id"))
-        seen = stack(
-            batch.select(*MEMBER_DAY, F.struct(*self._PREDECESSOR.names).alias("latest")),
-            known.select("member_id", F.explode("days").alias("day"), "latest"),
+        touched = entries.select(*MEMBER_DAY).distinct().join(members, "member_id")
+        opened = materialize(touched.select("member_id", around))
+        new_links = _new_links(
+            entries, opened, links.matching(opened), latest.matching(members.select("member_id"))
         )
-        history = F.max("latest").alias("latest"), F.collect_set("day").alias("days")
-        self._histories.update(seen.groupBy("member_id").agg(*history))
+        # In this order, a batch that is run again finds the same new links until they are stored.
+        self.table.merge(broken_links(new_links), removals=new_links)
+        links.merge(new_links)
+        latest.keep_greatest(entries, ENTRY_ORDER)
+
+
+def _new_links(
+    entries: DataFrame, opened: DataFrame, known: DataFrame, latest: DataFrame
+) -> DataFrame:
+    """The new ``entries`` with their predecessors, and the ``known`` ones that get another."""
+    noted = known.where("to_date(previous.added_at) < day").select("member_id", "previous.*")
+    dated = noted.unionByName(latest).withColumn("day", F.to_date("added_at"))
+    # Entries of unopened days only serve as predecessors, which the lack of a day marks.
+    outside = dated.join(opened, MEMBER_DAY, "left_anti").drop("day")
+    linked = with_previous_entry(materialize(stack(entries, known.drop("previous"), outside)))
+
+    link = F.struct("entry_id", F.col("previous.entry_id").alias("previous_entry_id")).alias("link")
+    on_opened_days = linked.where("day IS NOT NULL").select("*", link)
+    return materialize(on_opened_days.join(known.select(link), "link", "left_anti"))

@@ -5,72 +5,63 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, floor_time
 from tallyhouse.functions.money import total
-from tallyhouse.operators.grouping import sum_side_by_side
 from tallyhouse.operators.revenue import gap_leaders, member_amounts, member_totals
 from tallyhouse.schemas import COUNT, DATE, ID, RANK, TIME, TOTAL, columns
-from tallyhouse.session import materialize
-from tallyhouse.streaming.base import KeyedStreamJob, cached
+from tallyhouse.streaming.base import StatefulJob
 
+MEMBER_DAY = ["report_date", "member_id"]
 
-class GapLeaders(KeyedStreamJob):
-    """Each day's largest revenue gaps. A batch ranks anew only the days that it touches."""
+
+class GapLeaders(StatefulJob):
+    """Each day's largest revenue gaps. The state is one row per member and active day.
+
+    A member who improves makes room for one whom the batch never mentions. All members' figures are
+    therefore kept in a table by day as well, from which a batch ranks the days that it touches.
+    """
 
     name = "gap_leaders"
     schema = columns(
         report_date=DATE, member_id=ID, gap_rank=RANK, net_deposit=TOTAL, house_win=TOTAL, gap=TOTAL
     )
-    # A day never loses candidates, so writing its places again replaces its whole ranking.
-    keys = ("report_date", "gap_rank")
+    keys = MEMBER_DAY
+    filed_by = "report_date"
 
     def events(self) -> DataFrame:
         amounts = member_amounts(self.source("account_log"), self.source("daily_summary"))
-        return amounts.withColumnRenamed("activity_date", "report_date")
+        dated = amounts.withColumnRenamed("activity_date", "report_date")
+        totals = member_totals(dated, "report_date")
+        return totals.select(*MEMBER_DAY, "net_deposit", "house_win", "gap")
+
+    def apply(self, batch: DataFrame) -> None:
+        member_days = self.own_table("member_days", batch.schema, MEMBER_DAY, self.filed_by)
+        member_days.merge(batch)
+        days = member_days.partitions_of(batch)
+        leaders = gap_leaders(member_days.read(days), self.inputs.settings.report_size)
+        self.table.replace(leaders, days)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        member_day = ["report_date", "member_id"]
-        added = member_totals(batch, "report_date").select(
-            *member_day, "net_deposit", "house_win", "gap"
-        )
-        journal = self.journal(added.schema, "report_date")
-        with cached(added):
-            journal.record(added, batch_id)
-            earlier = journal.recall(added.select("report_date"), batch_id)
-            totals = sum_side_by_side(member_day, added, earlier)
-            self.table.update(gap_leaders(totals, self.inputs.settings.report_size))
 
+class HourlyRevenue(StatefulJob):
+    """Stakes and house profit per hour and wallet product, counting a redelivered bet once.
 
-class HourlyRevenue(KeyedStreamJob):
-    """Stakes and house profit per hour and wallet product, counting a redelivered bet once."""
+    A copy may come at any later time, so the state has a row for every distinct bet.
+    """
 
     name = "hourly_revenue"
     schema = columns(
         hour_start=TIME, product_id=ID, bet_count=COUNT, stake_total=TOTAL, house_win=TOTAL
     )
     keys = ("hour_start", "product_id")
+    filed_by = "hour_start"
 
     def events(self) -> DataFrame:
-        return self.source("bets").where("payout_time IS NOT NULL").drop("loaded_at")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self.journal(batch.schema, "payout_time")
-        seen = journal.recall(batch.select("bet_id", "payout_time"), batch_id)
-        fresh = materialize(batch.subtract(seen))
-        journal.record(fresh, batch_id)
-        added = self._by_hour(
-            fresh.join(self.inputs.catalog.wallet_of_game, "game_type").select(
-                floor_time(F.col("payout_time"), HOUR).alias("hour_start"),
-                "product_id",
-                F.lit(1).alias("bet_count"),
-                F.col("stake").alias("stake_total"),
-                (-F.col("net_amount")).alias("house_win"),
+        paid = self.source("bets").where("payout_time IS NOT NULL").drop("loaded_at")
+        return (
+            paid.join(self.inputs.catalog.wallet_of_game, "game_type")
+            .dropDuplicates(paid.columns)
+            .groupBy(floor_time(F.col("payout_time"), HOUR).alias("hour_start"), "product_id")
+            .agg(
+                F.count("*").alias("bet_count"),
+                total("stake").alias("stake_total"),
+                total(-F.col("net_amount")).alias("house_win"),
             )
         )
-        stored = self.read().join(added, list(self.keys), "left_semi")
-        self.table.update(self._by_hour(added.unionByName(stored)))
-
-    def _by_hour(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(
-            F.sum("bet_count").alias("bet_count"),
-            total("stake_total").alias("stake_total"),
-            total("house_win").alias("house_win"),
-        )

@@ -1,36 +1,50 @@
 """Streaming jobs that follow the play in each wallet."""
 
 from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions.clock import floor_time, interval, within
+from tallyhouse.functions.clock import interval, within
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import closing_balances
-from tallyhouse.operators.activity import classify_transfers
-from tallyhouse.operators.grouping import stack
-from tallyhouse.schemas import COUNT, ID, TIME, TOTAL, WALLET, columns
+from tallyhouse.operators.activity import classify_transfers, with_member_name
+from tallyhouse.operators.grouping import last_per_key, stack
+from tallyhouse.schemas import COUNT, ID, TEXT, TIME, TOTAL, WALLET, columns, extended
+from tallyhouse.session import materialize
+from tallyhouse.sources.parquet import Table
 from tallyhouse.store import Store
-from tallyhouse.streaming.base import BATCH_BYTES, PLAYER_SLOT, KeyedStreamJob, cached
+from tallyhouse.streaming.base import BATCH_BYTES, BetSlotJob, StatefulJob
 
 # A pause longer than this ends a session of play.
 SESSION_PAUSE = timedelta(minutes=30)
 
+OPENINGS = columns(member_id=ID, product_id=ID, player_name=TEXT, opening=TOTAL)
+BALANCES = columns(
+    member_id=ID, product_id=ID, balance=TOTAL, event_count=COUNT, last_event_at=TIME
+)
+# The count comes first, so that of two versions of these sums the newer one is the greater.
+EVENT_SUMS = columns(events=COUNT, change=TOTAL, latest=TIME)
 
-class WalletBalances(KeyedStreamJob):
+
+class WalletBalances(StatefulJob):
     """The balance of every wallet of a snapshot, moved on by the bets and transfers since.
 
     The snapshot is the one dated ``snapshot_date``, by default the one that was handed over. Each
     date has a folder of its own, so the job can start afresh from every daily run.
+
+    The state has two rows per wallet: its bets are summed under the player's name and its transfers
+    under the member's id. The opening balance enters both through the stream, once, so a later
+    batch reads neither the snapshot nor the members. The table holds the wallets that have moved.
     """
 
     name = "wallet_balances"
-    schema = columns(
-        member_id=ID, product_id=ID, balance=TOTAL, event_count=COUNT, last_event_at=TIME
-    )
+    schema = extended(BALANCES, bets=EVENT_SUMS, transfers=EVENT_SUMS)
     keys = WALLET
+    filed_by = "member_id"
 
     def __init__(
         self,
@@ -46,51 +60,78 @@ class WalletBalances(KeyedStreamJob):
 
     def events(self) -> DataFrame:
         start, catalog = self.snapshot_date, self.inputs.catalog
-        bets = self.source("bets").where(within("payout_time", start))
+        bets = self.source("bets").where(within("payout_time", start) & F.isnotnull("player_name"))
         log = self.source("account_log").where(within("added_at", start))
-        return stack(
+        rows = stack(
             bets.join(catalog.wallet_of_game, "game_type").selectExpr(
-                "player_name", "product_id", "net_amount AS change", "payout_time AS latest"
+                "player_name", "product_id", "net_amount AS change", "payout_time AS time"
             ),
             classify_transfers(log, catalog).selectExpr(
-                *WALLET, "wallet_change AS change", "added_at AS latest"
+                *WALLET, "wallet_change AS change", "added_at AS time"
             ),
-        ).withColumn("events", F.lit(1))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Bets are summed per player before they meet the members.
-        partial = _summed(batch, "player_name", *WALLET)
-        per_player = partial.drop("member_id")
-        with (
-            cached(partial),
-            self.of_members(per_player, ["player_name", "product_id"], batch_id) as played,
-        ):
-            changes = _summed(stack(played, partial.where("member_id IS NOT NULL")), *WALLET)
-            # The first version lists every wallet; later ones hold only those that moved.
-            wallets = self.table.read(changes.select(*WALLET)) if batch_id else self.read()
-            moved = wallets.join(changes, WALLET, "left").select(
-                *WALLET,
-                as_total(F.col("balance") + or_zero("change")).alias("balance"),
-                (F.col("event_count") + or_zero("events")).alias("event_count"),
-                F.greatest("last_event_at", "latest").alias("last_event_at"),
-            )
-            self.table.update(moved)
-
-    def read(self) -> DataFrame:
-        if self.table.next_version() > 0:
-            return self.table.read()
-        opening = {"balance": or_zero("closing"), "event_count": F.lit(0)}
-        return self._snapshot.withColumns(opening).to(self.schema)
+            self._opening_rows(),
+        )
+        account = F.when(F.isnull("player_name"), F.col("member_id")).alias("account")
+        sums = F.struct(F.count("time"), total("change"), F.max("time")).cast(EVENT_SUMS)
+        summed = rows.groupBy("player_name", account, "product_id").agg(
+            *(F.max(name).alias(name) for name in ("member_id", "opening")), sums.alias("sums")
+        )
+        return summed.where("sums.events > 0 AND opening IS NOT NULL").selectExpr(
+            *WALLET,
+            "opening",
+            "IF(account IS NULL, sums, NULL) AS bets",
+            "IF(account IS NULL, NULL, sums) AS transfers",
+        )
 
+    def apply(self, batch: DataFrame) -> None:
+        versions = stack(batch, self.table.matching(batch.select(*WALLET)))
+        newest = [F.max(name).alias(name) for name in ("opening", "bets", "transfers")]
+        figures = {
+            "balance": as_total(F.col("opening") + _of_both("change")),
+            "event_count": _of_both("events"),
+            "last_event_at": F.greatest("bets.latest", "transfers.latest"),
+        }
+        self.table.merge(versions.groupBy(*WALLET).agg(*newest).withColumns(figures))
 
-class PlaySessions(KeyedStreamJob):
+    def read(self) -> DataFrame:
+        wallets = self._openings.read().join(self.table.read(), WALLET, "left")
+        figures = {
+            "balance": F.coalesce("balance", "opening"),
+            "event_count": or_zero("event_count"),
+        }
+        return wallets.withColumns(figures).select(*BALANCES.names)
+
+    @cached_property
+    def _openings(self) -> Table:
+        """The snapshot and the members' names as they were when the job first started."""
+        table = Table(self.spark, f"{self.folder}/openings", OPENINGS)
+        if table.completed_at() is None:
+            named = with_member_name(self._snapshot, self.inputs["members"])
+            own = {"player_name": F.col("member_name"), "opening": or_zero("closing")}
+            table.replace(named.withColumns(own).to(OPENINGS))
+        return table
+
+    def _opening_rows(self) -> DataFrame:
+        """A stream of each wallet without and with its name, the latter once there is a profile."""
+        profiles = self.source("members").selectExpr("member_id", "member_name AS player_name")
+        wallets = self.spark.readStream.schema(OPENINGS).parquet(self._openings.folder)
+        names = F.explode(F.array_distinct(F.array(F.lit(None), "player_name")))
+        unnamed = materialize(self._openings.read().where("player_name IS NULL"))
+        named_later = profiles.join(unnamed.drop("player_name"), "member_id")
+        return wallets.withColumn("player_name", names).unionByName(named_later)
+
+
+class PlaySessions(BetSlotJob):
     """Each wallet's sessions of play; a late bet can extend one session or unite two.
 
-    Bets within one slot of ``SESSION_PAUSE`` always share a session, so they are summed per slot
-    first. However busy a wallet is, it then has at most 48 rows a day to put in order.
+    Bets within one slot of ``SESSION_PAUSE`` always share a session, so the state is one row per
+    slot. However busy a wallet is, it has at most 48 of them a day to put in order. A stored
+    session lists its slots, and is put together anew when a slot in or near it changes.
     """
 
     name = "play_sessions"
+    slot_length = SESSION_PAUSE
+    slot_schema = extended(BetSlotJob.slot_schema, settled_at=TIME, net_total=TOTAL)
     schema = columns(
         member_id=ID,
         product_id=ID,
@@ -99,68 +140,56 @@ class PlaySessions(KeyedStreamJob):
         settled_at=TIME,
         bet_count=COUNT,
         net_total=TOTAL,
+        slots=ArrayType(slot_schema),
     )
-    keys = (*WALLET, "first_bet_time")
-    rising_key = "first_bet_time"
+    keys = (*WALLET, "last_bet_time")
+    filed_by = "last_bet_time"
 
     def events(self) -> DataFrame:
-        bets = self.source("bets").where("bet_time IS NOT NULL")
-        return bets.join(self.inputs.catalog.wallet_of_game, "game_type").selectExpr(
-            "player_name",
-            "product_id",
-            "bet_time AS first_bet_time",
-            "bet_time AS last_bet_time",
-            "payout_time AS settled_at",
-            "1 AS bet_count",
-            "net_amount AS net_total",
+        return self.slots_and_profiles(
+            F.max("payout_time").alias("settled_at"), total("net_amount").alias("net_total")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        slotted = batch.withColumn("slot", floor_time(F.col("first_bet_time"), SESSION_PAUSE))
-        with self.of_members(_combined(slotted, *PLAYER_SLOT), PLAYER_SLOT, batch_id) as slots:
-            nearby = self._sessions_near(slots)
-            self.table.update(_united(stack(slots, nearby)), removals=nearby)
+    def apply(self, batch: DataFrame) -> None:
+        with self.member_slots(batch) as changed:
+            nearby = self._sessions_near(changed)
+            versions = changed.unionByName(nearby.select("member_id", F.inline("slots")))
+            slots = last_per_key(versions, [*WALLET, "slot"], ["bet_count"])
+            self.table.merge(materialize(self._united(slots)), removals=nearby)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("slots")
 
     def _sessions_near(self, slots: DataFrame) -> DataFrame:
-        """The stored sessions that the batch's bets may touch. The scan skips long-ended ones."""
+        """The stored sessions that the slots may touch. Days that ended earlier stay unopened."""
         pause = interval(SESSION_PAUSE)
         reach = slots.groupBy(*WALLET).agg(
             (F.min("first_bet_time") - pause).alias("earliest"),
             (F.max("last_bet_time") + pause).alias("latest"),
         )
+        (first_day,) = reach.agg(F.to_date(F.min("earliest")).cast(TEXT)).first()
+        days = [day for day in self.table.partitions() if first_day and day >= first_day]
         return (
-            self.table.read(slots.select(*WALLET))
-            .where(F.col("last_bet_time") >= reach.agg(F.min("earliest")).scalar())
+            self.table.read(days)
             .join(reach, WALLET)
             .where("last_bet_time >= earliest AND first_bet_time <= latest")
             .select(*self.schema.names)
         )
 
-
-def _summed(changes: DataFrame, *keys: str) -> DataFrame:
-    return changes.groupBy(*keys).agg(
-        total("change").alias("change"),
-        F.sum("events").alias("events"),
-        F.max("latest").alias("latest"),
-    )
-
-
-def _united(stretches: DataFrame) -> DataFrame:
-    """Unite a wallet's stretches of play that overlap or lie within a pause of each other."""
-    in_order = Window.partitionBy(*WALLET).orderBy("first_bet_time")
-    busy_until = F.max("last_bet_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.col("first_bet_time") > busy_until + interval(SESSION_PAUSE)
-    numbered = stretches.withColumn("after_pause", after_pause).withColumn(
-        "session", F.count_if("after_pause").over(in_order)
-    )
-    return _combined(numbered, *WALLET, "session")
+    def _united(self, slots: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*WALLET).orderBy("slot")
+        pause = F.col("first_bet_time") - F.lag("last_bet_time").over(in_order)
+        marked = slots.withColumn("after_pause", pause > interval(SESSION_PAUSE))
+        numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
+        return numbered.groupBy(*WALLET, "session").agg(
+            F.min("first_bet_time").alias("first_bet_time"),
+            F.max("last_bet_time").alias("last_bet_time"),
+            F.max("settled_at").alias("settled_at"),
+            F.sum("bet_count").alias("bet_count"),
+            total("net_total").alias("net_total"),
+            F.collect_list(F.struct(*self.slot_schema.names)).alias("slots"),
+        )
 
 
-def _combined(stretches: DataFrame, *keys: str) -> DataFrame:
-    return stretches.groupBy(*keys).agg(
-        F.min("first_bet_time").alias("first_bet_time"),
-        F.max("last_bet_time").alias("last_bet_time"),
-        F.max("settled_at").alias("settled_at"),
-        F.sum("bet_count").alias("bet_count"),
-        total("net_total").alias("net_total"),
-    )
+def _of_both(field: str) -> Column:
+    return or_zero(f"bets.{field}") + or_zero(f"transfers.{field}")

@@ -251,9 +251,11 @@ def test_merging_and_restating_a_day_equals_building_the_history_anew(spark, sto
     upkeep.build_balance_history(store, past)
     first = snapshot("03-12", [(1, 1, 5), (2, 1, 5), (3, 1, 0), (4, 1, 7), (5, 1, 0)])
     restated = snapshot("03-12", [(1, 1, 9), (2, 1, 6), (3, 1, 0), (4, 1, 8), (5, 1, 1)])
+    closed_earlier = store.balance_history.read(["2020-03-11"]).inputFiles()
     for version in (first, first, restated):
         upkeep.merge_balance_day(store, version, on("03-12"))
         assert bag(store.balance_history.read()) == bag(balance_periods(past.union(version)))
+    assert store.balance_history.read(["2020-03-11"]).inputFiles() == closed_earlier != []
 
     with pytest.raises(OutOfOrderError):
         upkeep.merge_balance_day(store, snapshot("03-11", []), on("03-11"))

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -11,10 +12,8 @@ from tallyhouse import Inputs
 from tallyhouse.errors import MissingInputError, ReconciliationError
 from tallyhouse.schemas import DATE, ID, columns
 from tallyhouse.session import shared_folder
-from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.layers import MAX_LAYERS
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.parquet import DatedTable, Table
-from tallyhouse.streaming.journal import Journal
 from tests.support.spark import failing
 from tests.support.tables import bag, frame, on, tuples
 
@@ -32,8 +31,8 @@ def dated(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"], max_layers=2)
-    table.update(frame(spark, KEYED, [(1, 10), (2, 20)]))
+    table = MergedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"], "key", ids_per_folder=2)
+    table.merge(frame(spark, KEYED, [(1, 10), (2, 20)]))
     return table
 
 
@@ -83,7 +82,7 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, keyed):
     expected = {1: 10, 2: 20}
     steps = [({3: 30}, [1]), ({1: 11, 2: None}, [2, 9]), ({4: 40}, [3]), ({}, [4]), ({3: 31}, [])]
     for upserts, removals in steps:
-        keyed.update(
+        keyed.merge(
             frame(spark, KEYED, upserts.items()),
             frame(spark, KEYED, [(key, None) for key in removals]),
         )
@@ -91,34 +90,23 @@ def test_keyed_table_follows_a_dictionary_through_merges(spark, keyed):
         assert sorted(tuples(keyed.read())) == sorted(expected.items())
 
 
-def test_small_updates_never_rewrite_the_bulk_of_a_keyed_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"])
+def test_merges_rewrite_only_their_own_partition_and_leave_plain_parquet(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path / "keyed"), KEYED, ["key"], "key", 10_000)
     table.replace(spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS value"))
-    bulk = set(table.read().inputFiles())
-    for value in range(30):
-        table.update(frame(spark, KEYED, [(7, value)]))
+    before = set(table.read().inputFiles())
+    for value in range(4):
+        table.merge(frame(spark, KEYED, [(7, value)]))
 
-    assert bulk < set(table.read().inputFiles())
-    looked_up = table.read(frame(spark, KEYED, [(7, None)]).select("key"))
-    assert tuples(looked_up) == [(7, 29)]
-    assert len({Path(file).parent for file in looked_up.inputFiles()}) <= MAX_LAYERS
-    assert table.read().count() == 100_000
+    looked_up = table.matching(frame(spark, KEYED, [(7, None)]).select("key"))
+    assert tuples(looked_up) == [(7, 3)]
+    assert set(table.read().inputFiles()) - before == set(looked_up.inputFiles())
+    assert len(list(Path(table.path).rglob("*.parquet"))) == len(before) == 10
+    assert bag(pq.read_table(table.path), "key", "value") == bag(table.read())
 
 
-def test_a_journal_keeps_few_folders_a_day_in_use_and_leaves_other_days_alone(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), DATED, "day")
-
-    def recalled(day, batch_id):
-        return journal.recall(frame(spark, DATED, [(day, None)]).select("day"), batch_id)
-
-    journal.record(frame(spark, DATED, [(MONDAY, 0)]), 0)
-    monday = recalled(MONDAY, 1).inputFiles()
-    for batch_id in [*range(1, 10), *range(9, 31)]:
-        journal.record(frame(spark, DATED, [(TUESDAY, batch_id)]), batch_id)
-
-    assert recalled(MONDAY, 31).inputFiles() == monday
-    assert sorted(tuples(recalled(TUESDAY, 31), "value")) == [(n,) for n in range(1, 31)]
-    assert len(recalled(TUESDAY, 31).inputFiles()) <= MAX_LAYERS
+def test_a_lesser_row_does_not_displace_a_stored_one(spark, keyed):
+    keyed.keep_greatest(frame(spark, KEYED, [(1, 9), (2, 21), (8, 1), (8, 2)]), ["value"])
+    assert sorted(tuples(keyed.read())) == [(1, 10), (2, 21), (8, 2)]
 
 
 def test_a_failed_write_leaves_the_whole_table_readable(spark, tmp_path):
@@ -153,11 +141,10 @@ def test_an_empty_result_replaces_a_whole_table_and_keeps_its_columns(spark, tmp
 
 def test_a_failed_update_changes_nothing_and_can_be_repeated(spark, keyed):
     with pytest.raises(PySparkException):
-        keyed.update(failing(keyed.read(), "value"))
+        keyed.merge(failing(keyed.read(), "value"))
     assert sorted(tuples(keyed.read())) == [(1, 10), (2, 20)]
-    keyed.update(frame(spark, KEYED, [(2, 21)]))
+    keyed.merge(frame(spark, KEYED, [(2, 21)]))
     assert sorted(tuples(keyed.read())) == [(1, 10), (2, 21)]
-    assert keyed.next_version() == 2
 
 
 def test_ledger_archive_opens_only_the_months_of_a_range(spark, messy_dir, store):

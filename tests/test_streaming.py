@@ -14,9 +14,9 @@ from tallyhouse.functions.clock import as_datetime
 from tallyhouse.jobs.daily import run_daily
 from tallyhouse.queries.statements import statement
 from tallyhouse.schemas import INPUTS
+from tallyhouse.sources.merged import MergedTable
 from tallyhouse.streaming.alerts import DuplicatePayoutAlerts, UnplayedTransferAlerts
-from tallyhouse.streaming.base import KeyedStreamJob
-from tallyhouse.streaming.journal import Journal
+from tallyhouse.streaming.base import StatefulJob
 from tallyhouse.streaming.ledger import (
     CashFlowWindows,
     CentralBalances,
@@ -87,8 +87,8 @@ def run_until_stopped(job, after_storing):
     if after_storing:
         process = job.process
         job.process = lambda batch, batch_id: stop(process(batch, batch_id))
-    elif isinstance(job, KeyedStreamJob):
-        job.table.update = stop
+    elif isinstance(job, StatefulJob):
+        job.table.replace = stop
     else:
         job.store.ledger.append = stop
     with pytest.raises(StreamingQueryException, match="stop made up"):
@@ -104,10 +104,7 @@ def rough_runs(request, spark, messy, messy_dir, tmp_path_factory):
         feed = Feed(spark, root / name / "feed", messy)
 
         def restarted():
-            job = JOBS[name](feed.inputs, Store(spark, root / name / "store"))
-            # This makes the third batch merge the stored layers.
-            job.max_layers = 2
-            return job
+            return JOBS[name](feed.inputs, Store(spark, root / name / "store"))
 
         feed.deliver(**first)
         restarted().catch_up()
@@ -154,16 +151,16 @@ def test_late_entries_revise_and_then_withdraw_a_gap_alert(feed, store):
 
 
 def test_a_very_late_entry_opens_only_its_own_day_and_the_members_next(feed, store, monkeypatch):
-    job, recall, opened = LedgerGapAlerts(feed.inputs, store), Journal.recall, set()
+    job, recall, opened = LedgerGapAlerts(feed.inputs, store), MergedTable.matching, set()
     feed.deliver(account_log=[entry(day, f"01-{day:02}") for day in range(1, 31, 2)])
     assert job.catch_up().isEmpty()
 
     def watched(*arguments):
         rows = recall(*arguments)
-        opened.update(Path(file).parent for file in rows.inputFiles() if "/journal/" in file)
+        opened.update(Path(file).parent for file in rows.inputFiles() if "/links/" in file)
         return rows
 
-    monkeypatch.setattr(Journal, "recall", watched)
+    monkeypatch.setattr(MergedTable, "matching", watched)
     feed.deliver(account_log=[entry(40, "01-03 12:00", 0, 7), entry(41, "02-20", 1, 1)])
     alerts = tuples(job.catch_up(), "entry_id", "previous_entry_id", "missing_amount")
     assert sorted(alerts) == [(5, 40, -7), (41, 29, 1)]
@@ -227,13 +224,50 @@ def test_balances_can_start_from_the_snapshot_of_a_daily_run(feed, store):
     assert sorted(found) == [(ANN, -29, 1), (2, 45, 0), (9, 0, 0)]
 
 
-def test_a_file_that_arrives_without_a_column_stops_the_stream(feed, store):
-    job = CentralBalances(feed.inputs, store)
-    job.catch_up()
-    entries = arrow_table(INPUTS["account_log"], [entry(1, "03-01")])
-    pq.write_table(entries.drop("new_balance"), feed.folder / "account_log.parquet/late.parquet")
-    with pytest.raises(StreamingQueryException, match="late.parquet: new_balance"):
+def test_bets_reach_a_carried_wallet_once_its_member_gets_a_profile(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", EXAMPLE | {"members": EXAMPLE["members"][1:]})
+
+    def wallet_after(**tables):
+        feed.deliver(**tables)
+        balances = WalletBalances(feed.inputs, store).catch_up()
+        return tuples(balances.where(f"member_id = {ANN} AND product_id = 1"))[0][2:4]
+
+    transfer = entry(1, "03-10", label="main to alpha")
+    assert wallet_after(bets=[bet(1, "03-10")], account_log=[transfer]) == (-25, 1)
+    assert wallet_after(members=EXAMPLE["members"][:1]) == (-24, 2)
+
+
+@pytest.mark.parametrize("table", ["links", "latest"])
+def test_gap_alerts_survive_a_stop_between_their_tables(feed, store, monkeypatch, table):
+    job, replace = LedgerGapAlerts(feed.inputs, store), MergedTable.replace
+    feed.deliver(account_log=[entry(1, "01-10", 0, 10), entry(3, "01-12", 20, 30)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(
+            MergedTable,
+            "replace",
+            lambda own, *rows: stop() if own.path.endswith(table) else replace(own, *rows),
+        )
         job.catch_up()
+    feed.deliver(account_log=[entry(2, "01-11", 10, 20), entry(4, "01-13", 31, 40)])
+    assert tuples(job.catch_up(), "entry_id", "previous_entry_id") == [(4, 3)]
+
+
+def test_a_table_that_the_store_imported_can_be_followed(spark, example, store):
+    store.input_table("account_log").replace(example["account_log"])
+    assert CentralBalances(Inputs(spark, store.root), store).catch_up().count() == 3
+
+
+def test_a_file_that_arrives_without_a_column_stops_the_stream(feed, store, tmp_path):
+    entries = arrow_table(INPUTS["account_log"], [entry(1, "03-01")])
+    pq.write_table(entries.drop("new_balance"), tmp_path / "faulty")
+    query = CentralBalances(feed.inputs, store).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (feed.folder / "account_log.parquet/late.parquet").hardlink_to(tmp_path / "faulty")
+        with pytest.raises(StreamingQueryException, match="late.parquet: new_balance"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
 
 
 def test_a_late_bet_on_the_shared_wallet_clears_its_transfer_for_good(feed, store):
