@@ -1,4 +1,8 @@
-"""The ledger stored by month, so that a time range opens only the months it touches."""
+"""The ledger stored by month, so that a time range opens only the months it touches.
+
+Inside a month the files are clustered by time. Spark cannot skip row groups by a wall-clock time,
+but it can by a date, so each entry is stored with its day.
+"""
 
 from datetime import date
 
@@ -6,29 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROSECOND, as_datetime, month_key, within
-from tallyhouse.schemas import MONTHLY_LOG
+from tallyhouse.schemas import ACCOUNT_LOG, DATE, MONTHLY_LOG, extended
 from tallyhouse.sources.parquet import PartitionedTable
 
 MONTH = "log_month"
 NO_MONTH = "unknown"
+LOG_DAY = "log_day"
 
 
 def with_month(log: DataFrame) -> DataFrame:
-    """Add the month in which each entry was made, however late it was loaded."""
-    return log.withColumn(MONTH, F.coalesce(month_key("added_at"), F.lit(NO_MONTH)))
-
-
-def month_bounds(start: date | None, end: date | None) -> tuple[str, str]:
-    """The first and last month that ``start <= time < end`` can touch."""
-    first = start or date.min
-    last = as_datetime(end) - MICROSECOND if end else date.max
-    return f"{first.year:04}{first.month:02}", f"{last.year:04}{last.month:02}"
+    """Add the month and day on which each entry was made, however late it was loaded."""
+    month = F.coalesce(month_key("added_at"), F.lit(NO_MONTH))
+    return log.withColumns({MONTH: month, LOG_DAY: F.to_date("added_at")})
 
 
 def entries_between(log: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """Keep the entries with ``start <= added_at < end``, skipping whole months where possible."""
+    """Keep the entries with ``start <= added_at < end``, skipping months and days if possible."""
+    first, last = _days_touched(start, end)
     if MONTH in log.columns:
-        log = log.where(F.col(MONTH).between(*month_bounds(start, end)))
+        log = log.where(F.col(MONTH).between(_month_name(first), _month_name(last)))
+    if LOG_DAY in log.columns:
+        bounds = (F.expr(f"DATE '{day}'") for day in (first, last))
+        log = log.where(F.isnull(LOG_DAY) | F.col(LOG_DAY).between(*bounds))
     return log.where(within("added_at", start, end))
 
 
@@ -36,32 +39,51 @@ class LedgerArchive(PartitionedTable):
     """Ledger entries in one folder per month; entries without a time lie under ``unknown``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MONTHLY_LOG, MONTH)
+        super().__init__(spark, path, extended(MONTHLY_LOG, **{LOG_DAY: DATE}), MONTH)
 
     def store(self, log: DataFrame) -> None:
-        """Replace the months that occur in ``log`` and leave the others.
+        """Replace the months that occur in ``log`` and leave the others."""
+        self.overwrite_partitions(_clustered(log))
 
-        There is no shuffle: the ledger arrives roughly in time order, so each task writes to a
-        month or two, and no month passes through a single task.
-        """
-        self.overwrite_partitions(with_month(log))
+    def add(self, log: DataFrame) -> None:
+        """Add entries, each under its own month."""
+        self.append(_clustered(log))
 
     def extend(self, log: DataFrame, loaded: Column) -> None:
-        """Add the entries of ``log`` that meet the condition ``loaded``, each under its own month.
+        """Add the entries of ``log`` that meet the condition ``loaded``.
 
         Copies of an entry are counted, and only the ones that are not stored yet are added. Doing
         it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.
         """
-        entries = with_month(log).select(*self.schema.names).where(loaded)
-        missing = entries.exceptAll(self.read().where(loaded))
-        self.append(missing.sortWithinPartitions(MONTH, "added_at"))
+        given, stored = (rows.select(*ACCOUNT_LOG.names) for rows in (log, self.read()))
+        self.add(given.where(loaded).exceptAll(stored.where(loaded)))
+
+    def months(self) -> list[date]:
+        """The first day of each month that has a folder."""
+        names = filter(str.isdigit, self.partitions())
+        return [date(int(name[:-2]), int(name[-2:]), 1) for name in names]
 
     def read(self) -> DataFrame:
         """Read all entries, those without a time included."""
-        return self.read_partitions(self.partitions())
+        return self.read_partitions(self.partitions()).drop(LOG_DAY)
 
     def between(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Read the entries with ``start <= added_at < end``."""
-        first, last = month_bounds(start, end)
+        first, last = map(_month_name, _days_touched(start, end))
         months = [month for month in self.partitions() if first <= month <= last]
-        return self.read_partitions(months).where(within("added_at", start, end))
+        return entries_between(self.read_partitions(months), start, end).drop(LOG_DAY)
+
+
+def _clustered(log: DataFrame) -> DataFrame:
+    """Give each task one stretch of time. The id lets a crowded instant span several tasks."""
+    order = MONTH, "added_at", "entry_id"
+    return with_month(log).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _days_touched(start: date | None, end: date | None) -> tuple[date, date]:
+    last = (as_datetime(end) - MICROSECOND).date() if end else date.max
+    return as_datetime(start or date.min).date(), last
+
+
+def _month_name(day: date) -> str:
+    return f"{day.year:04}{day.month:02}"

@@ -13,7 +13,7 @@ from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.revenue import cash_entries, total_of_kind
 from tallyhouse.schemas import COUNT, DATE, ID, MONEY, TIME, TOTAL, columns, extended
 from tallyhouse.session import materialize
-from tallyhouse.sources.ledger_archive import MONTH, LedgerArchive, with_month
+from tallyhouse.sources.ledger_archive import LedgerArchive
 from tallyhouse.streaming.base import StatefulJob, StreamJob
 
 MEMBER_DAY = ["member_id", "day"]
@@ -55,8 +55,7 @@ class LedgerIngest(StreamJob):
 
     @staticmethod
     def _land(entries: DataFrame, known: DataFrame, table: LedgerArchive) -> None:
-        fresh = entries.dropDuplicates(["entry_id"]).join(known, "entry_id", "left_anti")
-        table.append(with_month(fresh).sortWithinPartitions(MONTH, "added_at"))
+        table.add(entries.dropDuplicates(["entry_id"]).join(known, "entry_id", "left_anti"))
 
 
 class CentralBalances(StatefulJob):

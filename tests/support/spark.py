@@ -47,3 +47,10 @@ def side_by_side(request, check):
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
+
+
+def rows_scanned(rows):
+    """Run a frame that only scans and filters, and count the rows that left its Parquet reader."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

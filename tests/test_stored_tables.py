@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 
 from tallyhouse import Inputs
 from tallyhouse.errors import MissingInputError, ReconciliationError
-from tallyhouse.schemas import DATE, ID, columns
+from tallyhouse.schemas import ACCOUNT_LOG, DATE, ID, columns
 from tallyhouse.session import shared_folder
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.parquet import DatedTable, Table
-from tests.support.spark import failing
+from tests.support.spark import failing, rows_scanned
 from tests.support.tables import bag, frame, on, tuples
 
 DATED = columns(day=DATE, value=ID)
@@ -165,6 +165,21 @@ def test_ledger_archive_opens_only_the_months_of_a_range(spark, messy_dir, store
         assert {Path(file).parent.name[-6:] for file in served.inputFiles()} == months
 
 
+@pytest.mark.parametrize("write", ["store", "add"])
+def test_one_day_of_a_ledger_that_came_shuffled_reads_few_rows(spark, many_partitions, store, write):
+    """A third of the entries fall on one instant; the others come in no order at all."""
+    minute = "IF(id % 3 = 0, 0, pmod(xxhash64(id), 30 * 1440))"
+    time = f"TIMESTAMP_NTZ '2020-03-01' + {minute} * INTERVAL 1 MINUTE AS added_at"
+    log = spark.range(60_000, numPartitions=8).selectExpr("id AS entry_id", time).to(ACCOUNT_LOG)
+    getattr(store.ledger, write)(log)
+
+    day = store.ledger.between(on("03-12"), on("03-13"))
+    assert day.count() == log.where("day(added_at) = 12").count()
+    assert rows_scanned(day) < 60_000 / 3
+    files = Path(store.ledger.path).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 60_000 / 5
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "_hidden"])
 def test_a_table_name_cannot_lead_out_of_the_store(store, name):
     with pytest.raises(ValueError, match="cannot name a table"):
