@@ -31,6 +31,12 @@ def days_through(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
+def next_month(day: date) -> date | None:
+    """The first day of the following month; ``None`` where the calendar ends."""
+    year, month = divmod(12 * day.year + day.month, 12)
+    return date(year, month + 1, 1) if year <= date.max.year else None
+
+
 def instant(moment: date) -> Column:
     """A wall-clock literal."""
     return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat(sep=' ')}'")

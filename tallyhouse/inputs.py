@@ -17,7 +17,7 @@ from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
 from tallyhouse.sources.files import Location, literal_glob
 from tallyhouse.sources.footers import file_schemas, one_file_per_schema
-from tallyhouse.sources.ledger_archive import entries_between
+from tallyhouse.sources.ledger_archive import LedgerArchive, entries_between
 from tallyhouse.sources.parquet import require_schema
 
 
@@ -34,14 +34,14 @@ class Inputs:
         spark: SparkSession,
         folder: str,
         settings: Settings | None = None,
-        frames: Mapping[str, DataFrame] | None = None,
+        frames: Mapping[str, DataFrame | LedgerArchive] | None = None,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.settings = settings or Settings()
         self._given = dict(frames or {})
         self._filters: tuple[tuple[str, Column], ...] = ()
-        self._files: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
         self._sound_files: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -58,9 +58,16 @@ class Inputs:
 
     def ledger(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The ledger entries with ``start <= added_at < end``."""
-        entries = entries_between(self._open("account_log"), start, end)
+        if archive := self._archive:
+            entries = self._filtered("account_log", archive.between(start, end))
+        else:
+            entries = entries_between(self._open("account_log"), start, end)
         return _declared_columns("account_log", entries)
 
+    def ledger_months(self) -> list[date]:
+        """The first day of each month of the ledger; none unless it is kept by month."""
+        return self._archive.months() if self._archive else []
+
     def bets_paid(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The bets with ``start <= payout_time < end``."""
         return self["bets"].where(within("payout_time", start, end))
@@ -69,7 +76,7 @@ class Inputs:
         """The revenue summary of the days with ``start <= summary_date < end``."""
         return self["daily_summary"].where(on_days("summary_date", start, end))
 
-    def replacing(self, **frames: DataFrame) -> "Inputs":
+    def replacing(self, **frames: DataFrame | LedgerArchive) -> "Inputs":
         """The same inputs with some tables taken from ``frames``."""
         changed = Inputs(self.spark, self.folder, self.settings, {**self._given, **frames})
         changed._filters, changed._sound_files = self._filters, self._sound_files
@@ -111,8 +118,10 @@ class Inputs:
             list(pool.map(check, dict.fromkeys(names)))
 
     def _check_table(self, name: str) -> None:
+        if isinstance(self._given.get(name), LedgerArchive):
+            return
         if name in self._given:
-            require_schema(name, self._given[name].schema, INPUTS[name])
+            require_schema(name, self._open(name).schema, INPUTS[name])
             return
         if not Location(self.spark, self.path(name)).exists():
             raise MissingInputError(f"there is no table {name} in {self.folder}")
@@ -129,9 +138,21 @@ class Inputs:
         return narrowed
 
     def _open(self, name: str) -> DataFrame:
-        if name not in self._given and name not in self._files:
-            self._files[name] = self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
-        return self._filtered(name, (self._files | self._given)[name])
+        if name not in self._opened:
+            rows = self._given.get(name)
+            if rows is None:
+                rows = self.spark.read.schema(INPUTS[name]).parquet(self.path(name))
+            self._opened[name] = rows.read() if isinstance(rows, LedgerArchive) else rows
+        return self._filtered(name, self._opened[name])
+
+    @cached_property
+    def _archive(self) -> LedgerArchive | None:
+        """The ledger by month, if it was given so or its folder is laid out so."""
+        if "account_log" in self._given:
+            given = self._given["account_log"]
+            return given if isinstance(given, LedgerArchive) else None
+        folder = LedgerArchive(self.spark, self.path("account_log"))
+        return folder if folder.partitions() else None
 
     def _filtered(self, name: str, rows: DataFrame) -> DataFrame:
         for column, condition in self._filters:

@@ -45,7 +45,7 @@ def rebuild_from_sources(
     exchange.dump_table(store, voided, exchange.VOID_BETS)
 
     stored = inputs.replacing(products=product_list)
-    stored = exchange.with_monthly_ledger(stored, store, settings.first_rebuilt_day, cutoff)
+    stored = exchange.with_monthly_ledger(stored, store)
     stored = exchange.with_fetched_void_bets(stored, store)
     snapshot = run_rebuild(stored, store, cutoff, extract)
     refunds = Rebuild(stored, cutoff, snapshot).refunds()

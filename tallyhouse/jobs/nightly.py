@@ -47,7 +47,7 @@ def _run_night(inputs: Inputs, store: Store, run_date: date) -> None:
     known.check(*DAILY_TABLES)
 
     def roll_to(day: date) -> DataFrame:
-        return run_daily(with_monthly_ledger(known, store, day - DAY, day), store, day)
+        return run_daily(with_monthly_ledger(known, store), store, day)
 
     def redo_yesterday() -> None:
         # A snapshot that starts the series was rebuilt or handed over, and has no step to redo.

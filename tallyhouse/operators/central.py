@@ -18,11 +18,18 @@ _OFFER = "IF(micros < 0, new_balance, old_balance)"
 
 def central_balance_at(log: DataFrame, moment: date) -> DataFrame:
     """Each member's ``central_opening`` at ``moment``, and how far away its evidence lies."""
-    nearest = F.min(_candidate(F.abs("micros"), F.expr(_OFFER))).alias("nearest")
+    offers = _timed_from(log, moment).selectExpr(
+        "member_id", f"{_OFFER} AS central_opening", "abs(micros) AS distance_micros"
+    )
+    return nearest_offers(offers)
+
+
+def nearest_offers(offers: DataFrame) -> DataFrame:
+    """Combine results of ``central_balance_at`` for one moment over several parts of the ledger."""
+    nearest = F.min(_candidate(F.col("distance_micros"), F.col("central_opening")))
     return (
-        _timed_from(log, moment)
-        .groupBy("member_id")
-        .agg(nearest)
+        offers.groupBy("member_id")
+        .agg(nearest.alias("nearest"))
         .selectExpr(
             "member_id", "nearest.offer AS central_opening", "nearest.distance AS distance_micros"
         )

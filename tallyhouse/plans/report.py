@@ -9,6 +9,7 @@ from tallyhouse.functions.ids import is_one_of
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators import revenue
 from tallyhouse.operators.central import central_balance_at, central_balance_daily
+from tallyhouse.plans.central import search_central_balances
 
 
 def member_amounts(inputs: Inputs, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -20,7 +21,8 @@ def gap_report(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
     """The gap report of ``day``; ``balances`` holds each wallet's ``opening`` on that day.
 
     Only a member who was active on the day can have a negative gap. If those fill the report, as
-    on any busy day, the whole ledger, the balances and the names are searched for them alone.
+    on any busy day, the balances, the names and the nearest months of the ledger are searched for
+    them alone. On a quieter day anyone in the ledger may take a place, so all of it is read.
     """
     size = inputs.settings.report_size
     totals = revenue.member_totals(member_amounts(inputs, day, day + DAY))
@@ -30,7 +32,9 @@ def gap_report(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
         totals = inputs.spark.createDataFrame(leaders)
         inputs = inputs.for_members(member_ids)
         balances = balances.where(is_one_of("member_id", member_ids))
-    central = central_balance_at(inputs.ledger(inputs.settings.ledger_start), day)
+        central = search_central_balances(inputs, totals, day)
+    else:
+        central = central_balance_at(inputs.ledger(inputs.settings.ledger_start), day)
     return revenue.gap_report(totals, balances, central, inputs["members"], day, size)
 
 
