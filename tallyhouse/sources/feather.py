@@ -1,6 +1,9 @@
 """Tables that were handed over as a folder of Feather shards."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyarrow import feather
@@ -8,54 +11,170 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import MissingInputError
-from tallyhouse.sources.files import Location, file_list, open_in_task
+from tallyhouse.errors import MissingInputError, SchemaMismatchError
+from tallyhouse.operators.grouping import stack
+from tallyhouse.sources.files import Location, StoredFile, file_list, open_in_task, whole_files
 
 ROWS_PER_BATCH = 65_536
+SPLIT_BYTES = 128 << 20
 FIRST_VERSION_MAGIC = b"FEA1"
 
+Batches = Iterable[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class FeatherShards:
+    """The files of a ``folder`` whose name contains ``name_part``, read as one table.
+
+    The executors open the shards and read them batch by batch, and a large shard is split into
+    ranges of batches. Where only Hadoop's configuration leads to the folder, Spark fetches each
+    shard whole instead, which it does up to 2 GB. The first Feather format has no batches, so it is
+    read whole too. The checksum file ``.NAME.crc`` of a shard is not a shard.
+
+    Attributes:
+        names: Maps declared column names to the shards' own, where they differ.
+        split_bytes: About the most bytes of a shard for one task.
+    """
+
+    spark: SparkSession
+    folder: str
+    name_part: str
+    names: Mapping[str, str] = field(default_factory=dict)
+    split_bytes: int = SPLIT_BYTES
+
+    def converted(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+        """The rows in the declared ``schema``, with null in ``optional`` columns that are absent.
+
+        A shard that is empty, lacks another column or has a value that its declared type cannot
+        hold exactly fails the job.
+        """
+        decoder = _Decoder(to_arrow_schema(schema), self.names, optional)
+        shards = self._shards()
+        counted = file_list(self.spark, shards).mapInArrow(_count_batches, "uri string, n long")
+        batches = dict(counted.where("n IS NOT NULL").collect())
+        opened = [shard for shard in shards if shard.uri in batches]
+        fetched = [shard for shard in shards if shard.uri not in batches]
+        if empty := [shard.uri for shard in fetched if not shard.size]:
+            raise SchemaMismatchError(f"the shard {empty[0]} does not fit: it is empty")
+
+        parts = []
+        if opened:
+            parts.append(self._splits(opened, batches).mapInArrow(decoder.of_splits, schema))
+        if fetched:
+            contents = whole_files(self.spark, [shard.uri for shard in fetched])
+            parts.append(contents.mapInArrow(decoder.of_contents, schema))
+        return stack(*parts)
+
+    def _shards(self) -> list[StoredFile]:
+        files = Location(self.spark, self.folder).files()
+        checksums = {f".{file.name}.crc" for file in files}
+        shards = [f for f in files if self.name_part in f.name and f.name not in checksums]
+        if not shards:
+            raise MissingInputError(f"no file in {self.folder} has {self.name_part!r} in its name")
+        return shards
+
+    def _splits(self, shards: Sequence[StoredFile], batches: Mapping[str, int]) -> DataFrame:
+        """One partition for each range of a shard's batches, from ``first`` to before ``end``."""
+        splits = []
+        for _, uri, size in shards:
+            count = max(min(math.ceil(size / self.split_bytes), batches[uri]), 1)
+            for first, end in pairwise(batches[uri] * n // count for n in range(count + 1)):
+                splits.append({"task": len(splits), "uri": uri, "first": first, "end": end})
+        listed = self.spark.createDataFrame(pa.Table.from_pylist(splits))
+        return listed.repartitionById(len(splits), listed["task"].cast("int"))
+
 
 def read_feather_shards(
     spark: SparkSession, folder: str, name_part: str, schema: StructType
 ) -> DataFrame:
-    """Read all files of ``folder`` whose name contains ``name_part``, matching columns by name.
+    """Read shards that already have the declared column names."""
+    return FeatherShards(spark, folder, name_part).converted(schema)
 
-    Each shard is opened by an executor and read batch by batch, so it may have any size. Only the
-    first Feather format has no batches and is read whole. The checksum file ``.NAME.crc`` of a
-    shard is not a shard. A shard that is empty or does not fit ``schema`` fails the job.
-    """
-    files = Location(spark, folder).files()
-    checksums = {f".{file.name}.crc" for file in files}
-    shards = [uri for name, uri, _ in files if name_part in name and name not in checksums]
-    if not shards:
-        raise MissingInputError(f"no file in {folder} has {name_part!r} in its name")
-    declared = to_arrow_schema(schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+@dataclass(frozen=True)
+class _Decoder:
+    declared: pa.Schema
+    names: Mapping[str, str]
+    optional: Collection[str]
+
+    def of_splits(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            with open_in_task(split["uri"]) as source:
+                yield from self._decoded(split["uri"], source, slice(split["first"], split["end"]))
+
+    def of_contents(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch["file"].to_pylist():
-                yield from _decode_shard(shard, declared)
+            for uri, content in zip(batch["uri"].to_pylist(), batch["content"]):
+                yield from self._decoded(uri, pa.BufferReader(content.as_buffer()), slice(None))
+
+    def _decoded(self, uri: str, source: pa.NativeFile, wanted: slice) -> Iterator[pa.RecordBatch]:
+        try:
+            for part in _parts(source, wanted):
+                columns = [self._column(part, declared) for declared in self.declared]
+                yield from pa.table(columns, schema=self.declared).to_batches(ROWS_PER_BATCH)
+        except (KeyError, pa.ArrowException) as error:
+            raise ValueError(f"the shard {uri} does not fit: {error}") from error
+
+    def _column(self, part: pa.Table, declared: pa.Field) -> pa.ChunkedArray | pa.Array:
+        name = self.names.get(declared.name, declared.name)
+        is_absent = name not in part.column_names and declared.name in self.optional
+        if is_absent or part[name].null_count == len(part):
+            return pa.nulls(len(part), declared.type)
+        try:
+            return _exactly(part[name], declared.type)
+        except pa.ArrowException as error:
+            raise pa.ArrowInvalid(f"{name}: {error}") from error
 
-    return file_list(spark, shards, tasks=len(shards)).mapInArrow(decode, schema)
 
+def _exactly(values: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray:
+    """Arrow's own safe cast would round amounts, cut times off dates and drop time zones."""
+    if pa.types.is_dictionary(values.type):
+        values = values.cast(values.type.value_type)
+    given = values.type
+    if given in (wanted, pa.string(), pa.large_string()):
+        return values.cast(wanted)
+    if getattr(given, "tz", None) or pa.types.is_temporal(given) != pa.types.is_temporal(wanted):
+        raise pa.ArrowInvalid(f"{given} cannot be read as {wanted}")
+    if pa.types.is_decimal(wanted):
+        # A float stands for its shortest decimal spelling, so 0.1 is a tenth.
+        return values.cast(pa.string()).cast(wanted)
+    converted = values.cast(wanted)
+    if not converted.cast(given).equals(values):
+        raise pa.ArrowInvalid(f"{wanted} cannot hold a value exactly")
+    return converted
 
-def _decode_shard(shard: str, declared: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Decode one shard, allowing only conversions that lose nothing."""
+
+def _count_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [_batch_count(shard["uri"], shard["size"]) for shard in batch.to_pylist()]
+        yield pa.record_batch({"uri": batch["uri"], "n": pa.array(counts, pa.int64())})
+
+
+def _batch_count(uri: str, size: int) -> int | None:
+    """``None`` if a task cannot open the file, or finds another one than Hadoop listed."""
     try:
-        with open_in_task(shard) as source:
-            for part in _parts(source):
-                fitted = part.select(declared.names).cast(declared, safe=True)
-                yield from fitted.to_batches(ROWS_PER_BATCH)
-    except (KeyError, pa.ArrowException) as error:
-        raise ValueError(f"the shard {shard} does not fit: {error}") from error
+        source = open_in_task(uri)
+    except (OSError, pa.ArrowException):
+        return None
+    with source:
+        if source.size() != size:
+            return None
+        try:
+            return 1 if _is_first_version(source) else pa.ipc.open_file(source).num_record_batches
+        except pa.ArrowException as error:
+            raise ValueError(f"the shard {uri} does not fit: {error}") from error
+
+
+def _is_first_version(source: pa.NativeFile) -> bool:
+    return source.read(len(FIRST_VERSION_MAGIC)) == FIRST_VERSION_MAGIC
 
 
-def _parts(source: pa.NativeFile) -> Iterator[pa.Table]:
-    if source.read(len(FIRST_VERSION_MAGIC)) == FIRST_VERSION_MAGIC:
+def _parts(source: pa.NativeFile, wanted: slice) -> Iterator[pa.Table]:
+    if _is_first_version(source):
         yield feather.read_table(source, use_threads=False)
         return
     reader = pa.ipc.open_file(source)
     # This has the columns checked even if the shard has no rows.
     yield reader.schema.empty_table()
-    for number in range(reader.num_record_batches):
+    for number in range(reader.num_record_batches)[wanted]:
         yield pa.Table.from_batches([reader.get_batch(number)])

@@ -1,11 +1,14 @@
 """Folder listings and completion markers on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import ReconciliationError
 
@@ -28,10 +31,34 @@ def literal_glob(text: str) -> str:
     return "".join(f"\\{letter}" if letter in GLOB_CHARACTERS else letter for letter in text)
 
 
-def file_list(spark: SparkSession, files: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """URIs as the column ``file``, spread over some ``tasks`` or else over all cores."""
-    listed = spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
-    return listed.repartition(tasks or spark.sparkContext.defaultParallelism)
+def spark_path(uri: str) -> str:
+    """The path by which Spark's readers find exactly the file with a given URI."""
+    return literal_glob(unquote(uri))
+
+
+def file_list(spark: SparkSession, files: Sequence[StoredFile]) -> DataFrame:
+    """One or more files as rows, spread over all cores."""
+    listed = spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files]))
+    return listed.repartition(spark.sparkContext.defaultParallelism)
+
+
+def whole_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The ``uri, content`` of non-empty files of up to 2 GB, fetched by Spark's executors.
+
+    Spark skips a hidden file even if it is asked for by name. Such a file is therefore read under
+    another name, by way of a Hadoop mount table that exists only for this read.
+    """
+    table = uuid.uuid4().hex
+    hidden = [uri for uri in uris if uri.rpartition("/")[2].startswith(HIDDEN)]
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{n}": uri for n, uri in enumerate(hidden)}
+    aliases = [f"viewfs://{table}/{number}" for number in range(len(hidden))]
+    visible = map(spark_path, sorted(set(uris).difference(hidden)))
+    files = spark.read.format("binaryFile").options(**mounts).load([*visible, *aliases])
+
+    path = F.col("_metadata.file_path")
+    number = F.regexp_extract(path, rf"^viewfs://{table}/(\d+)", 1).try_cast("int")
+    original = F.get(F.lit(hidden).cast("array<string>"), number)
+    return files.select(F.coalesce(original, path).alias("uri"), "content")
 
 
 def open_in_task(uri: str) -> pa.NativeFile:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import file_list, literal_glob, open_in_task
+from tallyhouse.sources.files import literal_glob, open_in_task
 
 # Up to this many files, reading each through Spark is quicker than sorting them into kinds first.
 FEW_FILES = 8
@@ -35,7 +35,8 @@ def one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> list[str]:
     """Files that together show every schema among ``files``. The executors read the footers."""
     if len(files) <= FEW_FILES:
         return list(files)
-    kinds = file_list(spark, files).mapInArrow(_with_kind, "file string, kind string")
+    listed = spark.createDataFrame(pa.table({"file": files}))
+    kinds = listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_with_kind, "file string, kind string")
     return sorted(file for _, file in kinds.groupBy("kind").agg(F.min("file")).collect())
 
 

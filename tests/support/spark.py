@@ -1,8 +1,10 @@
 """Session settings, plans and forced failures."""
 
 import io
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -54,3 +56,11 @@ def rows_scanned(rows):
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def hadoop_only(spark, folder):
+    """An address of a local folder that only the session's Hadoop configuration can resolve."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, Path(folder).as_uri())
+    return f"viewfs://{table}/data"

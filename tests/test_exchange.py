@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -17,12 +18,12 @@ from tallyhouse.errors import MissingInputError, SchemaMismatchError
 from tallyhouse.jobs import exchange
 from tallyhouse.queries.exchange import FEED_SLICE_EDGES
 from tallyhouse.queries.statements import statement
-from tallyhouse.schemas import ACCOUNT_LOG, BETS, PRODUCTS
+from tallyhouse.schemas import ACCOUNT_LOG, BETS, DATE, FLAG, MONEY, PRODUCTS, TIME, columns
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.delimited import read_csv, write_csv
-from tallyhouse.sources.feather import read_feather_shards
+from tallyhouse.sources.feather import FeatherShards, read_feather_shards
 from tests.support.example import ANN, DEE
-from tests.support.spark import plan_of
+from tests.support.spark import hadoop_only, plan_of
 from tests.support.tables import arrow_table, assert_same, at, bag, frame, on, run_sql, tuples
 
 
@@ -34,7 +35,13 @@ def database(spark, messy_dir):
     return Database(spark, url, fetch_rows=50, max_connections=6)
 
 
-def test_feather_shards_are_chosen_by_name_and_matched_by_column(spark, messy, store, tmp_path):
+@pytest.fixture(params=["mounted", "through Hadoop"])
+def address(request, spark, tmp_path):
+    """The temporary folder, as Python can open it and as only Spark can."""
+    return str(tmp_path) if request.param == "mounted" else hadoop_only(spark, tmp_path)
+
+
+def test_shards_are_chosen_by_name_and_matched_by_column(spark, messy, store, tmp_path, address):
     log = arrow_table(ACCOUNT_LOG, messy["account_log"])
     reordered = log[500:].select(log.column_names[::-1]).append_column("extra", log[500:][0])
     feather.write_feather(log[:300], tmp_path / "_account_log_0.ft", "zstd", chunksize=70)
@@ -45,10 +52,54 @@ def test_feather_shards_are_chosen_by_name_and_matched_by_column(spark, messy, s
     feather.write_feather(log[:0], tmp_path / "account_log_without_rows.ft")
     feather.write_feather(log, tmp_path / "ACCOUNT_LOG.ft")
 
-    exchange.ingest_feather(store, str(tmp_path), "account_log", ACCOUNT_LOG)
+    exchange.ingest_feather(store, address, "account_log", ACCOUNT_LOG)
     assert_same(Inputs(spark, store.root)["account_log"], log)
 
 
+def test_a_large_shard_is_read_by_several_tasks(spark, messy, tmp_path):
+    log = arrow_table(ACCOUNT_LOG, messy["account_log"])
+    feather.write_feather(log, tmp_path / "log", chunksize=20)
+    a_fifth = (tmp_path / "log").stat().st_size // 5 + 1
+    rows = FeatherShards(spark, str(tmp_path), "log", split_bytes=a_fifth).converted(ACCOUNT_LOG)
+    sizes = bag(rows.selectExpr("spark_partition_id()")).values()
+    assert len(sizes) == 5
+    assert max(sizes) <= len(log) / 5 + 40
+    assert tuples(rows) == tuples(log)
+
+
+def test_a_faulty_hidden_shard_is_named_wherever_it_lies(spark, tmp_path, address):
+    feather.write_feather(pa.table({"product_id": [1]}), tmp_path / "_products")
+    with pytest.raises(PySparkException, match="_products does not fit"):
+        read_feather_shards(spark, address, "products", PRODUCTS).collect()
+    (tmp_path / "unwritten").touch()
+    with pytest.raises((PySparkException, SchemaMismatchError), match="unwritten does not fit"):
+        read_feather_shards(spark, address, "unwritten", PRODUCTS)
+
+
+@pytest.mark.parametrize(
+    "declared, exact, expected, inexact",
+    [
+        (MONEY, [0.1], Decimal("0.1"), [0.00001]),
+        (MONEY, [7], 7, [10**14]),
+        (DATE, [at("03-01")], on("03-01"), [at("03-01 00:00:01")]),
+        (TIME, ["2020-03-08 02:30"], at("03-08 02:30"), pa.array([1], pa.timestamp("ns"))),
+        (TIME, [on("03-01")], at("03-01"), pa.array([0], pa.timestamp("us", "UTC"))),
+        (FLAG, [1], True, [2]),
+    ],
+)
+def test_a_shard_is_converted_only_where_nothing_is_lost(
+    spark, tmp_path, declared, exact, expected, inexact
+):
+    def converted(name):
+        shards = FeatherShards(spark, str(tmp_path), "shard", {"ours": name})
+        return tuples(shards.converted(columns(ours=declared)))
+
+    feather.write_feather(pa.table({"Exact": exact, "Inexact": inexact}), tmp_path / "shard")
+    assert converted("Exact") == [(expected,)]
+    with pytest.raises(PySparkException, match="does not fit: Inexact"):
+        converted("Inexact")
+
+
 def test_old_feather_files_with_float_ids_are_converted(spark, tmp_path):
     shard = pa.table({"product_id": [1.0, None], "product_name": ["Alpha", ""]})
     feather.write_feather(shard, tmp_path / "products[1].ft", version=1)
