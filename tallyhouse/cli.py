@@ -276,7 +276,7 @@ def _archive_ledger(inputs, store):
 @_command("merge-bets", _time("--start", "first load time"), _time("--end", "end, excluded"))
 def _merge_bets(inputs, store, start, end):
     """Merge a load of bets into the table of current bets."""
-    inputs.check("bets")
+    inputs.check("bets", record=store.checked)
     upkeep.merge_bet_load(store, inputs["bets"].where(within("loaded_at", start, end)))
     return store.current_bets.read()
 

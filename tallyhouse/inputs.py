@@ -16,9 +16,9 @@ from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
 from tallyhouse.sources.files import Location, literal_glob
-from tallyhouse.sources.footers import file_schemas, one_file_per_schema
+from tallyhouse.sources.footers import CHECKED_FILES, check_files, check_new_files
 from tallyhouse.sources.ledger_archive import LedgerArchive, entries_between
-from tallyhouse.sources.parquet import require_schema
+from tallyhouse.sources.parquet import Table, require_schema
 
 
 class Inputs:
@@ -108,28 +108,37 @@ class Inputs:
             rows = reader.parquet(f"{literal_glob(self.folder)}/{{{name}.parquet}}")
         return _declared_columns(name, self._filtered(name, rows))
 
-    def check(self, *names: str) -> None:
+    def check(self, *names: str, record: str | None = None) -> None:
         """Stop unless each named table exists and has its declared columns and types in every file.
 
-        A file that has passed is not opened again, also not by inputs derived from these.
+        Once all tables have passed, their files are listed by path, size and time in the folder
+        ``record``. A later check with that folder, in any process, opens only the other files.
         """
+        passed = {
+            name: Table(self.spark, f"{record}/{name}", CHECKED_FILES) if record else None
+            for name in names
+        }
         with ThreadPoolExecutor() as pool:
             check = inheritable_thread_target(self.spark)(self._check_table)
-            list(pool.map(check, dict.fromkeys(names)))
+            listings = list(pool.map(check, passed, passed.values()))
+        for table, files in zip(passed.values(), listings):
+            if table is not None and files is not None:
+                table.replace(files.hint("rebalance"))
 
-    def _check_table(self, name: str) -> None:
-        if isinstance(self._given.get(name), LedgerArchive):
-            return
+    def _check_table(self, name: str, passed: Table | None) -> DataFrame | None:
         if name in self._given:
-            require_schema(name, self._open(name).schema, INPUTS[name])
-            return
-        if not Location(self.spark, self.path(name)).exists():
+            require_schema(name, self._given[name].schema, INPUTS[name])
+            return None
+        location = Location(self.spark, self.path(name))
+        if not location.exists():
             raise MissingInputError(f"there is no table {name} in {self.folder}")
-        files = sorted(set(self._open(name).inputFiles()) - self._sound_files)
-        unlike = one_file_per_schema(self.spark, files)
-        for file, schema in file_schemas(self.spark, unlike).items():
-            require_schema(f"{name} in {file}", schema, INPUTS[name])
-        self._sound_files.update(files)
+        if not location.is_file():
+            return check_new_files(self.spark, name, self.path(name), INPUTS[name], passed)
+        # For a table that is one file, a stored list would cost more than it saves.
+        if name not in self._sound_files:
+            check_files(self.spark, name, self._open(name).inputFiles(), INPUTS[name])
+            self._sound_files.add(name)
+        return None
 
     def _narrowed(self, column: str, condition: Column) -> "Inputs":
         """The same inputs with ``condition`` applied to every table that has ``column``."""

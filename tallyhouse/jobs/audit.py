@@ -31,7 +31,7 @@ def audit_rebuild(
     The tables go to ``store.audit(cutoff)``. Returns the number of findings in each.
     """
     with stage(f"audit the rebuild to {cutoff}"):
-        inputs.check(*REBUILD_TABLES)
+        inputs.check(*REBUILD_TABLES, record=store.checked)
         rebuild = Rebuild.of(inputs, cutoff, store.readings.read()).pinned()
         timeline = replay.wallet_timeline(rebuild.bets_since_capture(), rebuild.transfers())
         findings = {
@@ -62,7 +62,7 @@ def audit_day(
     """
     day = snapshot_date - DAY
     with stage(f"audit the daily step to {snapshot_date}"):
-        inputs.check(*DAILY_TABLES, "bets")
+        inputs.check(*DAILY_TABLES, "bets", record=store.checked)
         run = DailyRun(inputs, closing_balances(inputs, store, day), snapshot_date, snapshot_date)
         wallets, deltas, members = run.wallets(), run.deltas(), inputs["members"]
         cases = negatives.casebook(run.snapshots(), deltas, run.bets(), inputs.ledger(), day)
@@ -84,7 +84,7 @@ def run_watchlists(
     """Store and return the ranked ``lists`` of stored snapshots, replacing each date whole."""
     days = sorted(set(snapshot_dates))
     with stage(f"list the negative wallets of {len(days)} snapshots"):
-        inputs.check("product_rules")
+        inputs.check("product_rules", record=store.checked)
         ranked = negatives.watchlists(store.snapshots.read(*days), lists, inputs.catalog)
         return store.watchlists.replace(ranked, days)
 
@@ -98,7 +98,7 @@ def run_replay(
     """
     days = days_through(first, last)
     with stage(f"replay the days from {first} to {last}"):
-        inputs.check(*CATALOG_TABLES, "members", "account_log", "bets")
+        inputs.check(*CATALOG_TABLES, "members", "account_log", "bets", record=store.checked)
         snapshots = store.snapshots.read(*(day + DAY for day in days))
         if member_ids is not None:
             inputs = inputs.for_members(member_ids)

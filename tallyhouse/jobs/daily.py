@@ -38,7 +38,7 @@ def adopt_carried_balances(inputs: Inputs, store: Store) -> DataFrame:
     """Copy the handed-over snapshot into the store. Its openings and changes are unknown."""
     day = inputs.settings.carried_date
     with stage(f"adopt the snapshot dated {day}"):
-        inputs.check("carried_balances", "products", "product_rules")
+        inputs.check("carried_balances", "products", "product_rules", record=store.checked)
         balances = (
             inputs["carried_balances"]
             .join(inputs.catalog.key_of_product, "product_id", "left")
@@ -55,7 +55,7 @@ def run_backfill(
     Later snapshots are left alone. After correcting a past day, run through to the latest date.
     """
     with stage(f"roll balances forward from {first - DAY} to {last}"):
-        inputs.check(*DAILY_TABLES)
+        inputs.check(*DAILY_TABLES, record=None if dry_run else store.checked)
         previous = closing_balances(inputs, store, first - DAY)
         snapshots = DailyRun(inputs, previous, first, last).snapshots()
         if dry_run:

@@ -36,7 +36,7 @@ def rebuild_from_sources(
     inputs = inputs.replacing(
         wallet_snapshot=readings.converted(WALLET_SNAPSHOT), products=products.converted(PRODUCTS)
     )
-    inputs.check(*REBUILD_TABLES, "balance_corrections")
+    inputs.check(*REBUILD_TABLES, "balance_corrections", record=store.checked)
     voided = exchange.fetch_void_bets(inputs["sport_feed"], slice_edges)
 
     product_list = exchange.dump_table(store, inputs["products"], "products")

@@ -20,7 +20,7 @@ def run_extract(inputs: Inputs, store: Store, captured_from: date, captured_to:
     Every run starts from the source, so no correction is ever applied twice.
     """
     with stage("fetch wallet readings"):
-        inputs.check(*EXTRACT_TABLES)
+        inputs.check(*EXTRACT_TABLES, record=store.checked)
         readings = unique_readings(inputs["wallet_snapshot"], captured_from, captured_to)
         corrected = apply_corrections(readings, inputs["balance_corrections"])
         try:

@@ -44,7 +44,7 @@ def _run_night(inputs: Inputs, store: Store, run_date: date) -> None:
     """
     settings, yesterday = inputs.settings, run_date - DAY
     known = inputs.as_known_at(settings.run_start(run_date))
-    known.check(*DAILY_TABLES)
+    known.check(*DAILY_TABLES, record=store.checked)
 
     def roll_to(day: date) -> DataFrame:
         return run_daily(with_monthly_ledger(known, store), store, day)

@@ -42,7 +42,8 @@ def run_rebuild(
     if top_ups is not None and (count_once or carry_refunds):
         raise ValueError("the proposals already make up for doubled bets and lost refunds")
     with stage(f"rebuild balances to {cutoff}"):
-        inputs.check(*REBUILD_TABLES, *(EXTRACT_TABLES if readings is None else ()))
+        capture = EXTRACT_TABLES if readings is None else ()
+        inputs.check(*REBUILD_TABLES, *capture, record=store.checked)
         rebuild = Rebuild.of(inputs, cutoff, readings)
         games = inputs.catalog.wallet_of_game
         unmapped = rebuild.period_bets().join(games, "game_type", "left_anti")

@@ -35,7 +35,7 @@ def run_reconciliation(
     Returns the report, with each member's summed wallet closings at the end of the day.
     """
     settings, next_day = inputs.settings, cutoff + DAY
-    inputs.check(*EXTRACT_TABLES, *REBUILD_TABLES, *DAILY_TABLES)
+    inputs.check(*EXTRACT_TABLES, *REBUILD_TABLES, *DAILY_TABLES, record=store.checked)
     stages = [
         _Stage(
             "extract",

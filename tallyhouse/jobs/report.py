@@ -25,7 +25,7 @@ def run_report(
     distinct row that was ever reported, so a rerun on changed data shows both versions.
     """
     with stage(f"report revenue gaps of {report_date}"):
-        inputs.check(*REPORT_TABLES)
+        inputs.check(*REPORT_TABLES, record=store.checked)
         if balances is None:
             closings = closing_balances(inputs, store, report_date)
             balances = closings.selectExpr("member_id", "closing AS opening")

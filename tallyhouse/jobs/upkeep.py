@@ -28,14 +28,14 @@ def run_validation(inputs: Inputs, store: Store) -> DataFrame:
     """Stop on a missing column or a wrong type; else store and return the faulty row counts."""
     with stage("validate inputs"):
         facts = ("wallet_snapshot", "account_log", "bets", "daily_summary")
-        inputs.check(*CATALOG_TABLES, "members", *facts)
+        inputs.check(*CATALOG_TABLES, "members", *facts, record=store.checked)
         return store.table("input_checks").replace(input_checks(inputs))
 
 
 def run_quarantine(inputs: Inputs, store: Store) -> DataFrame:
     """Store the sound ledger entries and the faulty ones as two tables, and return both."""
     with stage("quarantine ledger entries"):
-        inputs.check("account_log")
+        inputs.check("account_log", record=store.checked)
         entries = materialize(triage_entries(inputs["account_log"]))
         is_sound = F.col("status") == SOUND
         clean = store.table("clean_ledger").replace(entries.where(is_sound))
@@ -46,7 +46,7 @@ def run_quarantine(inputs: Inputs, store: Store) -> DataFrame:
 def archive_ledger(inputs: Inputs, store: Store) -> None:
     """Store the ledger by month, replacing the months that it covers."""
     with stage("archive the ledger by month"):
-        inputs.check("account_log")
+        inputs.check("account_log", record=store.checked)
         store.ledger.store(inputs["account_log"])
 
 

@@ -1,55 +1,134 @@
-"""The schemas of all files of a Parquet table.
+"""Checking the schema of every file of a Parquet table, and each file only once.
 
 Spark looks at one file of a table, and reads a column that another file lacks as null. A ledger
-file without ``amount`` would thus add nothing and raise no error, so every footer is checked.
+file without ``amount`` would thus add nothing and raise no error, so every footer is checked. The
+executors sort the files into kinds by their footers, and Spark's reading of one file stands for its
+kind. A stored list of the files that have passed spares them the next check.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import literal_glob, open_in_task
+from tallyhouse.schemas import COUNT, TEXT, columns
+from tallyhouse.session import materialize
+from tallyhouse.sources.files import open_in_task, spark_path, whole_files
+from tallyhouse.sources.parquet import Table, require_schema
 
+# A file is checked again if any of these changes; ``declared`` is a hash of the declared schema.
+CHECKED_FILES = columns(uri=TEXT, size=COUNT, modified_micros=COUNT, declared=COUNT)
 # Up to this many files, reading each through Spark is quicker than sorting them into kinds first.
 FEW_FILES = 8
+# The most file names that are handled outside the executors at once.
+FILES_AT_ONCE = 10_000
+# A file that Python cannot open is fetched whole for its footer, unless it is larger than this.
+FETCHED_BYTES = 256 << 20
 
+Batches = Iterable[pa.RecordBatch]
 
-def file_schemas(spark: SparkSession, files: Sequence[str]) -> dict[str, StructType]:
-    """The schema of each of ``files``, given as URIs, as Spark reads it."""
 
-    def schema_of(file: str) -> StructType:
-        return spark.read.parquet(literal_glob(unquote(file))).schema
+def check_new_files(
+    spark: SparkSession, name: str, folder: str, declared: StructType, passed: Table | None = None
+) -> DataFrame | None:
+    """Stop unless all files of a folder fit ``declared``, leaving out those that have ``passed``.
+
+    Returns the ``CHECKED_FILES`` to store in place of ``passed``, or ``None`` if no file was new.
+    """
+    files = _listed(spark, folder, declared)
+    new = files
+    if passed is not None and passed.completed_at() is not None:
+        new = files.join(passed.read(), CHECKED_FILES.names, "left_anti")
+    first = [uri for (uri,) in new.select("uri").take(FEW_FILES + 1)]
+    check_files(spark, name, first if len(first) <= FEW_FILES else _samples(new), declared)
+    return files if first else None
+
+
+def check_files(spark: SparkSession, name: str, uris: Iterable[str], declared: StructType) -> None:
+    """Stop unless each of the files, as Spark reads it, fits ``declared``."""
+
+    def check(uri: str) -> None:
+        require_schema(f"{name} in {uri}", spark.read.parquet(spark_path(uri)).schema, declared)
 
     with ThreadPoolExecutor() as pool:
-        return dict(zip(files, pool.map(inheritable_thread_target(spark)(schema_of), files)))
+        for some in _in_portions(uris):
+            list(pool.map(inheritable_thread_target(spark)(check), some))
+
+
+def _listed(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
+    """The files as of now, none of which is opened."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("size"),
+        F.unix_micros("modificationTime").alias("modified_micros"),
+        F.xxhash64(F.lit(declared.simpleString())).alias("declared"),
+    ).coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _samples(files: DataFrame) -> Iterator[str]:
+    """Files that together show every schema among ``files``."""
+    spark = files.sparkSession
+    spread = files.select("uri", "size").repartition(spark.sparkContext.defaultParallelism)
+    kinds = materialize(spread.mapInArrow(_kinds_by_opening, "uri string, size long, kind string"))
+    yield from _one_per_kind(kinds.where("kind IS NOT NULL"))
+
+    unopened, is_small = kinds.where("kind IS NULL"), F.col("size") <= FETCHED_BYTES
+    for some in _in_portions(_uris(unopened.where(is_small))):
+        footers = whole_files(spark, some).select("uri", _footer().alias("footer"))
+        yield from _one_per_kind(footers.mapInArrow(_kinds_of_footers, "uri string, kind string"))
+    yield from _uris(unopened.where(~is_small))
+
 
+def _one_per_kind(kinds: DataFrame) -> Iterator[str]:
+    return _uris(kinds.groupBy("kind").agg(F.min("uri").alias("uri")))
 
-def one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """Files that together show every schema among ``files``. The executors read the footers."""
-    if len(files) <= FEW_FILES:
-        return list(files)
-    listed = spark.createDataFrame(pa.table({"file": files}))
-    kinds = listed.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_with_kind, "file string, kind string")
-    return sorted(file for _, file in kinds.groupBy("kind").agg(F.min("file")).collect())
 
+def _uris(files: DataFrame) -> Iterator[str]:
+    return (uri for (uri,) in files.select("uri").hint("rebalance").toLocalIterator())
+
+
+def _in_portions(uris: Iterable[str]) -> Iterator[list[str]]:
+    rest = iter(uris)
+    while some := list(islice(rest, FILES_AT_ONCE)):
+        yield some
+
+
+def _footer() -> Column:
+    """A file ends with its footer, four bytes of that footer's length, and four of magic."""
+    big_endian = F.concat(*(F.substring("content", -place, 1) for place in range(5, 9)))
+    length = F.least(F.conv(F.hex(big_endian), 16, 10).cast("long") + 8, F.length("content"))
+    return F.substr("content", -length.cast("int"))
+
+
+def _kinds_by_opening(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def kind_if_reached(uri: str) -> str | None:
+        try:
+            with open_in_task(uri) as source:
+                return _kind(uri, source)
+        except (OSError, pa.ArrowException):
+            return None
 
-def _with_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kinds = [_kind(file) for file in batch["file"].to_pylist()]
+        kinds = map(kind_if_reached, batch["uri"].to_pylist())
         yield batch.append_column("kind", pa.array(kinds, pa.string()))
 
 
-def _kind(file: str) -> str:
-    """A file that cannot be opened from Python is a kind of its own, and so is left to Spark."""
+def _kinds_of_footers(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kinds = [_kind(file["uri"], pa.BufferReader(file["footer"])) for file in batch.to_pylist()]
+        yield pa.record_batch({"uri": batch["uri"], "kind": pa.array(kinds, pa.string())})
+
+
+def _kind(uri: str, source: pa.NativeFile) -> str:
+    """A file whose footer makes no sense here is a kind of its own, and so is left to Spark."""
     try:
-        with open_in_task(file) as source:
-            return str([(field.name, str(field.type)) for field in pq.read_schema(source)])
+        return str([(field.name, str(field.type)) for field in pq.read_schema(source)])
     except (OSError, pa.ArrowException):
-        return file
+        return uri

@@ -23,6 +23,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.checked = self.path("checked_files")
         self.readings = Table(spark, self.path("wallet_readings"), schemas.READINGS)
         self.unmapped_bets = Table(spark, self.path("unmapped_bets"), schemas.BETS)
         self.snapshots = self._dated("balances", schemas.SNAPSHOT)

@@ -83,7 +83,8 @@ class StreamJob(ABC):
         return self.read()
 
     def _check(self, *tables: str) -> None:
-        self.inputs.refreshed().check(*tables)
+        """Streams run side by side, so each keeps its own list of the files that have passed."""
+        self.inputs.check(*tables, record=f"{self.folder}/checked_files")
 
     def _check_and_process(self, batch: DataFrame, batch_id: int) -> None:
         """The files that arrived while the job ran have to match their schema too."""
