@@ -62,12 +62,12 @@ def check_files(spark: SparkSession, name: str, uris: Iterable[str], declared: S
 
 
 def _listed(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
-    """The files as of now, none of which is opened."""
+    """The files as they are now, whenever the frame is read. None of them is opened."""
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     return files.select(
         F.col("_metadata.file_path").alias("uri"),
-        F.col("length").alias("size"),
-        F.unix_micros("modificationTime").alias("modified_micros"),
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
         F.xxhash64(F.lit(declared.simpleString())).alias("declared"),
     ).coalesce(spark.sparkContext.defaultParallelism)
 
