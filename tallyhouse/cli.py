@@ -46,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = build_session()
     try:
-        store = Store(spark, options.store)
+        store = Store(spark, options.store, options.buckets)
         own_options = {name: getattr(options, name) for name in options.parameters}
         result = options.handler(_inputs(options, store), store, **own_options)
     except (ReconciliationError, ValueError) as error:
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Wallet reconciliation jobs.")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--store", required=True, help="root folder of the results")
+    parser.add_argument("--buckets", type=int, help="store snapshots in so many buckets by member")
     parser.add_argument("--settings", type=Path, help="JSON file of settings")
     parser.add_argument("--product-csv", help="take the product list from this CSV file")
     for flag, details in (

@@ -57,7 +57,8 @@ def run_backfill(
     with stage(f"roll balances forward from {first - DAY} to {last}"):
         inputs.check(*DAILY_TABLES, record=None if dry_run else store.checked)
         previous = closing_balances(inputs, store, first - DAY)
-        snapshots = DailyRun(inputs, previous, first, last).snapshots()
+        buckets = store.snapshots.buckets_of(first - DAY)
+        snapshots = DailyRun(inputs, previous, first, last, buckets).snapshots()
         if dry_run:
             return snapshots
         return store.snapshots.replace(snapshots, days_through(first, last))

@@ -81,10 +81,8 @@ def opened_wallets(
     return opened.withColumn("first_date", F.date_add(F.to_date("captured_at"), 1))
 
 
-def tracked_wallets(
-    previous: DataFrame, members: DataFrame, catalog: Catalog, first: date, last: date
-) -> DataFrame:
-    """The wallets of the snapshots ``first`` to ``last``, given the snapshot before them.
+def tracked_wallets(previous: DataFrame, opened: DataFrame, first: date) -> DataFrame:
+    """The wallets of the snapshots from ``first`` on: those of the one before, and those opened.
 
     ``first_date`` is the first snapshot that holds a wallet, and ``balance`` what it opens with.
     """
@@ -94,12 +92,12 @@ def tracked_wallets(
         as_total(or_zero("closing")).alias("balance"),
         F.lit(first).alias("first_date"),
     )
-    return carried.unionByName(opened_wallets(previous, members, catalog, first, last))
+    return carried.unionByName(opened)
 
 
 def roll_forward(wallets: DataFrame, deltas: DataFrame, catalog: Catalog, day: date) -> DataFrame:
     """The snapshot dated ``day``, from its tracked wallets and the deltas of the day before."""
-    changed = attach_deltas(wallets, deltas.select(*WALLET, "change_total"))
+    changed = _with_changes(wallets, deltas).withColumn("change_total", or_zero("change"))
     balances = changed.join(catalog.key_of_product, "product_id", "left").selectExpr(
         "*", "balance AS opening", "balance + change_total AS closing"
     )
@@ -115,13 +113,7 @@ def roll_forward_range(
     change only, and each such row is then spread over the dates until the next one, so the dense
     result is never shuffled. A wallet's window holds at most one row per day.
     """
-    changes = deltas.selectExpr(*WALLET, "date_add(activity_date, 1) AS changed_on", "change_total")
-    same_wallet = [F.col(f"wallets.{key}") == F.col(f"changes.{key}") for key in WALLET]
-    steps = (
-        wallets.alias("wallets")
-        .join(changes.alias("changes"), [*same_wallet, F.expr("changed_on >= first_date")], "left")
-        .select("wallets.*", "changed_on", F.col("change_total").alias("change"))
-    )
+    steps = _with_changes(wallets, deltas)
     in_order = Window.partitionBy(*WALLET).orderBy("changed_on")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_first = F.row_number().over(in_order) == 1
@@ -140,3 +132,20 @@ def roll_forward_range(
     return as_snapshot(
         balances.withColumn("opening", F.expr("closing - change_total")), F.col("day")
     )
+
+
+def _with_changes(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Each wallet with every ``change`` since its first snapshot, or else once without any.
+
+    Stating the product as a range leaves the member as the join's only key, so wallets that are
+    stored by member stay where they are. A member has at most one change per product and day.
+    """
+    changes = deltas.selectExpr(
+        "member_id AS changed_member",
+        "product_id AS changed_product",
+        "date_add(activity_date, 1) AS changed_on",
+        "change_total AS change",
+    )
+    applies = """member_id = changed_member AND changed_on >= first_date
+        AND product_id >= changed_product AND product_id <= changed_product"""
+    return wallets.join(changes, F.expr(applies), "left").drop("changed_member", "changed_product")

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators.activity import classify_transfers, wallet_bets
-from tallyhouse.operators.balances import roll_forward, roll_forward_range, tracked_wallets
+from tallyhouse.operators.balances import (
+    opened_wallets,
+    roll_forward,
+    roll_forward_range,
+    tracked_wallets,
+)
 from tallyhouse.operators.deltas import daily_movements, daily_wallet_deltas
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
@@ -24,12 +29,16 @@ def wallet_movements(
 
 @dataclass(frozen=True)
 class DailyRun:
-    """The steps that lead from the snapshot ``previous`` to those dated ``first`` to ``last``."""
+    """The steps that lead from the snapshot ``previous`` to those dated ``first`` to ``last``.
+
+    ``buckets`` is the number of buckets by member in which ``previous`` is stored, if it is.
+    """
 
     inputs: Inputs
     previous: DataFrame
     first: date
     last: date
+    buckets: int | None = None
 
     def __post_init__(self):
         if self.last < self.first:
@@ -43,7 +52,11 @@ class DailyRun:
     def wallets(self) -> DataFrame:
         """The carried wallets and those opened on the way, each with its first snapshot date."""
         members, catalog = self.inputs["members"], self.inputs.catalog
-        return tracked_wallets(self.previous, members, catalog, self.first, self.last)
+        opened = opened_wallets(self.previous, members, catalog, self.first, self.last)
+        if self.buckets:
+            # A union keeps the partitioning that both its sides have.
+            opened = opened.repartition(self.buckets, "member_id")
+        return tracked_wallets(self.previous, opened, self.first)
 
     def movements(self) -> DataFrame:
         """Every game result and transfer that the snapshots have to account for."""

@@ -87,7 +87,8 @@ def reconcile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of nightly runs: each member's closings as first stored and as restated, and gaps."""
     run_dates = days_through(FIRST_SNAPSHOT, LAST_SNAPSHOT)
-    return run_nights(Inputs(spark, data_dir), Store.scratch(spark), run_dates)
+    store = Store.scratch(spark, buckets=spark.sparkContext.defaultParallelism)
+    return run_nights(Inputs(spark, data_dir), store, run_dates)
 
 
 def rolling_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:

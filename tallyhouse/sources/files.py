@@ -77,6 +77,10 @@ class Location:
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything lies at the path."""
         return self._system.exists(self._path)

@@ -108,19 +108,20 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "DYNAMIC")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
-        """Replace the partitions that occur in ``rows``, and empty those of ``values`` that do not.
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> list[object]:
+        """Replace the partitions that occur in ``rows``; empty and return the other ``values``.
 
         Spark leaves a partition alone when the result has no row for it. Such a one is recognised
         by its unchanged files, so that stale rows cannot survive.
         """
         before = {value: self._location(value).names() for value in values}
         self.overwrite_partitions(rows)
-        for value, names in before.items():
-            if self._location(value).names() == names:
-                self._location(value).require_replaceable()
-                empty = no_rows(self.spark, self.schema).drop(self.column)
-                empty.write.mode("overwrite").parquet(self.folder(value))
+        stale = [value for value, names in before.items() if self._location(value).names() == names]
+        for value in stale:
+            self._location(value).require_replaceable()
+            empty = no_rows(self.spark, self.schema).drop(self.column)
+            empty.write.mode("overwrite").parquet(self.folder(value))
+        return stale
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their partitions."""
@@ -158,11 +159,15 @@ class DatedTable(PartitionedTable):
 
     def replace(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
         """Make ``rows`` the whole contents of ``days`` and return them as stored."""
-        self.replace_partitions(rows.where(F.col(self.column).isin(*days)), days)
+        emptied = self.replace_partitions(rows.where(F.col(self.column).isin(*days)), days)
         for day in days:
-            self._location(day).mark_complete()
+            self.finish(day, has_rows=day not in emptied)
         return self.read_partitions(days)
 
+    def finish(self, day: date, has_rows: bool) -> None:
+        """Let a date that was just replaced count."""
+        self._location(day).mark_complete()
+
     def add_distinct(self, rows: DataFrame, day: date) -> None:
         """Add those ``rows`` of ``day`` that are not stored yet. Stored files are never touched."""
         location = self._location(day)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.bucketed import BucketedTable
 from tallyhouse.sources.ledger_archive import LedgerArchive
 from tallyhouse.sources.merged import MergedTable
 from tallyhouse.sources.parquet import DatedTable, Table
@@ -18,15 +19,20 @@ class Store:
     """The stored tables under one root folder.
 
     Jobs write only to named folders below the root, so anything else that lies there is safe.
+
+    With a number of ``buckets``, snapshots are stored by member in that many files, and the daily
+    job moves only the day's changes between executors. A bucket should hold a few million wallets.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.checked = self.path("checked_files")
         self.readings = Table(spark, self.path("wallet_readings"), schemas.READINGS)
         self.unmapped_bets = Table(spark, self.path("unmapped_bets"), schemas.BETS)
-        self.snapshots = self._dated("balances", schemas.SNAPSHOT)
+        self.snapshots = BucketedTable(
+            spark, self.path("balances"), schemas.SNAPSHOT, "member_id", buckets
+        )
         self.first_closings = self._dated("first_closings", schemas.FIRST_CLOSINGS)
         self.reports = self._dated("gap_reports", schemas.GAP_REPORT)
         self.report_history = self._dated("gap_report_history", schemas.GAP_REPORT)
@@ -45,9 +51,9 @@ class Store:
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
+    def scratch(cls, spark: SparkSession, buckets: int | None = None) -> "Store":
         """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), buckets)
 
     def path(self, name: str) -> str:
         """The folder of a table. A name can never lead to the root itself or out of it."""
