@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.joins import join_hot_keys
-from tallyhouse.operators.ordered import accumulate, running_sum, step_number
+from tallyhouse.operators.ordered import running_sum, step_number, store_and_accumulate
 from tallyhouse.schemas import WALLET
-from tallyhouse.session import materialize
 
 
 def bet_effects(bets: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def first_overdraft(timeline: DataFrame) -> DataFrame:
 
 def _replay(steps: DataFrame, order: Sequence[str], keys: Sequence[str] = WALLET) -> DataFrame:
     totals = {"step_no": step_number(), "running_change": running_sum(F.col("effect"))}
-    replayed = accumulate(materialize(steps), keys, order, **totals)
+    replayed = store_and_accumulate(steps, keys, order, **totals)
     facts = [name for name in steps.columns if name not in keys]
     running_change = as_total(F.col("running_change")).alias("running_change")
     return replayed.select(*keys, "step_no", *facts, running_change)

@@ -9,7 +9,7 @@ that crosses a boundary is worked out from per-block aggregates and handed to th
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
@@ -18,6 +18,9 @@ from tallyhouse.session import materialize
 BLOCK = "_block"
 # A partition is crowded if it would get more than this many times the mean number of rows.
 CROWDING = 2
+# Up to this many partitions are counted exactly while rows are stored. Of more, the sketch still
+# finds each that holds over a 2,000th of the rows, and a task reports no more than some 100 KB.
+SKETCHED_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
@@ -147,14 +150,42 @@ def accumulate(
 
     The keys are counted first, and only those that would crowd a partition are cut into blocks. All
     other rows are shuffled once and never stored. ``rows`` are read several times, so they should
-    come from a scan or be stored.
+    come from a scan or be stored; for other rows, see ``store_and_accumulate``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    partition, _ = _shuffle_partition(rows, keys)
     sizes = dict(rows.groupBy(partition).count().collect())
-    limit = CROWDING * sum(sizes.values()) / partitions
-    crowded = sorted(number for number, size in sizes.items() if size > limit)
+    return _accumulate_counted(rows, sizes, sum(sizes.values()), keys, order, columns)
+
+
+def store_and_accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Accumulator
+) -> DataFrame:
+    """Like ``accumulate``, for rows that are costly to compute. They are counted while stored."""
+    partition, partitions = _shuffle_partition(rows, keys)
+    tracked = min(partitions, SKETCHED_PARTITIONS)
+    fullest = F.call_function("approx_top_k", partition, F.lit(tracked), F.lit(tracked))
+    seen = Observation()
+    stored = materialize(rows.observe(seen, fullest.alias("sizes"), F.count("*").alias("total")))
+    counts = seen.get
+    return _accumulate_counted(stored, dict(counts["sizes"]), counts["total"], keys, order, columns)
+
+
+def _shuffle_partition(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """The partition to which a plain window would send each row, and how many there are."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.hash(*keys), F.lit(partitions)), partitions
 
+
+def _accumulate_counted(
+    rows: DataFrame,
+    sizes: Mapping[int, int],
+    total: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, Accumulator],
+) -> DataFrame:
+    partition, partitions = _shuffle_partition(rows, keys)
+    crowded = sorted(n for n, size in sizes.items() if size > CROWDING * total / partitions)
     ordinary = rows.where(~partition.isin(crowded)).withColumn(BLOCK, F.lit(0))
     result = _UncutSequences(ordinary, keys, order).accumulate(**columns).to_frame()
     if not crowded:

@@ -64,3 +64,16 @@ def hadoop_only(spark, folder):
     link = f"fs.viewfs.mounttable.{table}.link./data"
     spark._jsc.hadoopConfiguration().set(link, Path(folder).as_uri())
     return f"viewfs://{table}/data"
+
+
+@contextmanager
+def counted_jobs(spark):
+    """Yield a list that holds, after the block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

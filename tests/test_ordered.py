@@ -15,9 +15,10 @@ from tallyhouse.operators.ordered import (
     last_before,
     running_sum,
     step_number,
+    store_and_accumulate,
 )
 from tallyhouse.schemas import ID, columns
-from tests.support.spark import MANY_PARTITIONS, configured, plan_of
+from tests.support.spark import MANY_PARTITIONS, configured, counted_jobs, plan_of
 from tests.support.tables import frame, tuples
 
 EVENTS = st.lists(
@@ -67,13 +68,23 @@ def test_keys_of_ordinary_size_are_shuffled_once_and_not_stored(spark):
     assert "ExistingRDD" not in plan
 
 
+@pytest.mark.parametrize("size", [8000, 0])
+def test_stored_rows_are_counted_by_the_job_that_stores_them(spark, size):
+    rows = spark.range(size).selectExpr("id % 500 AS key", "id")
+    with counted_jobs(spark) as jobs:
+        numbered = store_and_accumulate(rows, ["key"], ["id"], step=step_number())
+    assert len(jobs) == 1
+    assert sorted(tuples(numbered, "id", "step")) == [(n, n // 500 + 1) for n in range(size)]
+
+
+@pytest.mark.parametrize("run", [accumulate, store_and_accumulate])
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_hot_key_among_ordinary_ones_is_spread(spark, many_partitions, hot_key):
+def test_a_hot_key_among_ordinary_ones_is_spread(spark, many_partitions, hot_key, run):
     size = 9000
     key = f"IF(id % 3 = 0, {hot_key}, 1000 + id % 600) AS key"
     rows = spark.range(size, numPartitions=8).selectExpr(key, "id")
     with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
-        numbered = accumulate(rows, ["key"], ["id"], step=step_number())
+        numbered = run(rows, ["key"], ["id"], step=step_number())
         found = tuples(numbered.withColumn("task", F.spark_partition_id()), "id", "step", "task")
 
     expected = [(n, n // (600 if n % 3 else 3) + 1) for n in range(size)]
