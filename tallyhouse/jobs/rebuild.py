@@ -44,17 +44,15 @@ def run_rebuild(
     with stage(f"rebuild balances to {cutoff}"):
         capture = EXTRACT_TABLES if readings is None else ()
         inputs.check(*REBUILD_TABLES, *capture, record=store.checked)
-        rebuild = Rebuild.of(inputs, cutoff, readings)
-        games = inputs.catalog.wallet_of_game
-        unmapped = rebuild.period_bets().join(games, "game_type", "left_anti")
+        rebuild = Rebuild.of(inputs, cutoff, readings).pinned()
+        if fill_missing:
+            rebuild = rebuild.with_missing_wallets()
+        if top_ups is not None:
+            rebuild = rebuild.topped_up(top_ups)
+        rebuild, unmapped = rebuild.summed()
         listed = store.unmapped_bets.replace(unmapped.hint("rebalance"))
         if strict and not listed.isEmpty():
             raise UnmappedGameError(
                 f"{listed.count()} bets have no wallet; see {store.unmapped_bets.path}"
             )
-        rebuild = rebuild.pinned()
-        if fill_missing:
-            rebuild = rebuild.with_missing_wallets()
-        if top_ups is not None:
-            rebuild = rebuild.topped_up(top_ups)
         return store.snapshots.replace(rebuild.snapshot(count_once, carry_refunds), [cutoff])

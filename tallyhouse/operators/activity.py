@@ -6,7 +6,7 @@ the side of an inner or left join that adaptive execution can split when one pla
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant, shift_hours
@@ -37,9 +37,18 @@ def with_reading(events: DataFrame, wallets: DataFrame) -> DataFrame:
     return join_hot_keys(events, wallets.select(*WALLET, "captured_at", "balance"), WALLET)
 
 
-def wallet_bets(bets: DataFrame, members: DataFrame, catalog: Catalog) -> DataFrame:
-    """Keep the bets of known players on known games, with the wallet they were played from."""
-    resolved = with_member_id(bets.join(catalog.wallet_of_game, "game_type"), members)
+def wallet_bets(
+    bets: DataFrame, members: DataFrame, catalog: Catalog, seen: Observation | None = None
+) -> DataFrame:
+    """Keep the bets of known players on known games, with the wallet they were played from.
+
+    ``seen`` is told, in passing, how many of the ``bets`` were ``mapped`` to a product.
+    """
+    mapped = bets.join(catalog.wallet_of_game, "game_type", "left")
+    if seen is not None:
+        counts = F.count("*").alias("bets"), F.count("product_id").alias("mapped")
+        mapped = mapped.observe(seen, *counts)
+    resolved = with_member_id(mapped.where("product_id IS NOT NULL"), members)
     return resolved.select("bet_id", *WALLET, *BET_FACTS)
 
 
@@ -62,7 +71,8 @@ def condense_bets(bets: DataFrame, placed_after: Column) -> DataFrame:
         .groupBy("player_name", "game_type")
         .agg(F.min("bet_time").alias("bet_time"), F.sum("net_amount").alias("net_amount"))
     )
-    return stack(bets.where(F.col("bet_time") <= placed_after), later)
+    is_other = (F.col("bet_time") <= placed_after) | F.isnull("bet_time") | placed_after.isNull()
+    return stack(bets.where(is_other), later)
 
 
 def classify_transfers(log: DataFrame, catalog: Catalog) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import as_datetime
@@ -24,8 +24,8 @@ from tallyhouse.operators.wallets import (
     unique_readings,
 )
 from tallyhouse.plans.daily import wallet_movements
-from tallyhouse.schemas import WALLET
-from tallyhouse.session import materialize
+from tallyhouse.schemas import BETS, WALLET
+from tallyhouse.session import materialize, observed
 
 
 def uncorrected_readings(inputs: Inputs) -> DataFrame:
@@ -41,11 +41,15 @@ def latest_corrected_readings(inputs: Inputs) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rebuild:
-    """The steps of a rebuild of ``wallets`` up to, not including, the day ``cutoff``."""
+    """The steps of a rebuild of ``wallets`` up to, not including, the day ``cutoff``.
+
+    ``sums`` are the terms of the wallets that had any event, once ``summed`` has computed them.
+    """
 
     inputs: Inputs
     cutoff: date
     wallets: DataFrame
+    sums: DataFrame | None = None
 
     @classmethod
     def of(cls, inputs: Inputs, cutoff: date, readings: DataFrame | None = None) -> "Rebuild":
@@ -80,6 +84,20 @@ class Rebuild:
         """The same rebuild with each ``add_amount`` added to its wallet's starting balance."""
         return replace(self, wallets=top_up(self.wallets, amounts))
 
+    def summed(self) -> tuple["Rebuild", DataFrame]:
+        """The same rebuild with its events summed, and the bets whose game leads to no wallet.
+
+        The pass that sums the bets notices whether there are any such, and they are scanned for
+        only if it cannot rule that out. Change the wallets before this step, not after.
+        """
+        seen = Observation()
+        sums = materialize(self._event_sums(self._void_bets(), seen))
+        counts = observed(seen)
+        games = self.inputs.catalog.wallet_of_game
+        unmapped = self.period_bets().join(games, "game_type", "left_anti").to(BETS)
+        all_mapped = counts is not None and counts["mapped"] == counts["bets"] > 0
+        return replace(self, sums=sums), unmapped.limit(0) if all_mapped else unmapped
+
     def period_bets(self) -> DataFrame:
         """All bets paid in the period."""
         return self.inputs.bets_paid(self.inputs.settings.rebuild_start, self.cutoff)
@@ -137,13 +155,16 @@ class Rebuild:
         return rebuild_by_days(self.wallets, deltas.daily_wallet_deltas(movements))
 
     def _with_terms(self, voided: DataFrame | None) -> DataFrame:
+        sums = self._event_sums(voided) if self.sums is None else self.sums
+        return attach_deltas(self.wallets, sums)
+
+    def _event_sums(self, voided: DataFrame | None, seen: Observation | None = None) -> DataFrame:
         inputs, bets = self.inputs, self.period_bets()
         if as_datetime(self.cutoff) > inputs.settings.captured_to:
             bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
-        played = activity.wallet_bets(bets, inputs["members"], inputs.catalog)
+        played = activity.wallet_bets(bets, inputs["members"], inputs.catalog, seen)
         moved = activity.classify_transfers(self.ledger(), inputs.catalog)
-        sums = deltas.rebuild_terms(self.wallets, played, moved, voided)
-        return attach_deltas(self.wallets, sums)
+        return deltas.rebuild_terms(self.wallets, played, moved, voided)
 
     def _void_bets(self) -> DataFrame:
         inputs, settings = self.inputs, self.inputs.settings

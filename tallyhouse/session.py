@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import ReconciliationError
 
@@ -62,3 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def run_through(rows: DataFrame) -> None:
     """Compute every value of ``rows`` and keep none, to raise any error that they hold."""
     rows.write.format("noop").mode("append").save()
+
+
+def observed(seen: Observation) -> dict | None:
+    """What a finished job observed; ``None`` if Spark dropped that step as leading to no rows."""
+    try:
+        return seen.get or None
+    except Py4JJavaError:
+        return None

@@ -126,6 +126,27 @@ def test_unmapped_bets_are_listed_and_stop_a_strict_rebuild(spark, example, stor
     assert store.unmapped_bets.read().isEmpty()
 
 
+def test_a_rebuild_reads_the_bets_once_when_none_is_unmapped(spark, example, store):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    inputs = example.replacing(bets=example["bets"].mapInArrow(counted, BETS))
+    run_rebuild(inputs, store, CUTOFF, strict=True)
+    assert rows_read.value == len(EXAMPLE["bets"])
+
+
+@pytest.mark.parametrize("others", [[], EXAMPLE["bets"]], ids=["alone", "among others"])
+def test_an_unmapped_bet_without_player_or_time_is_noticed(spark, example, store, others):
+    stray = (9, None, None, None, at("03-01"), 1, 1, at("03-02"))
+    inputs = example.replacing(bets=frame(spark, BETS, [*others, stray]))
+    with pytest.raises(UnmappedGameError, match="1 bets"):
+        run_rebuild(inputs, store, on("03-08"), strict=True)
+
+
 def test_a_rebuild_can_fill_in_the_wallets_that_the_capture_skipped(example, store):
     partial = example["wallet_snapshot"].where(f"product_id != {SPORT}")
     snapshot = run_rebuild(
