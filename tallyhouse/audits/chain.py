@@ -6,14 +6,15 @@ the current balance, or the one with the smallest id if none does.
 An entry that is alone at its instant keeps its place and never leaves the JVM. Tied entries are
 walked in Python, in blocks that spread one member's ledger over many tasks. A block that goes on
 from ties of the block before cannot know the balance that it starts from. So a first pass finds
-where each block ends for every balance that it might be handed, those few outcomes are followed
-from block to block, and a second pass walks each block from its true start. Only the entries of a
-single instant stay together, as arrays, because each choice among them depends on all earlier ones.
+where each block ends for a few balances that it might be handed, and those outcomes are followed
+from block to block. A block that is handed yet another balance is tried again with just that one.
+A last pass walks each block from its true start. Only the entries of a single instant stay
+together, as arrays, because each choice among them depends on all earlier ones.
 """
 
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Set
 from functools import partial
 from itertools import groupby, islice, pairwise
 
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.audits.ledger import CHAIN_COLUMNS, ENTRY_ORDER
+from tallyhouse.operators.grouping import top_per_group
 from tallyhouse.operators.ordered import BLOCK, Sequences, last_before, step_number
 from tallyhouse.schemas import MONEY
 from tallyhouse.session import materialize
 
 INSTANTS_PER_BATCH = 2_000
+# So many of the balances that a block might be handed are tried before the true one is known.
+GUESSES = 8
 # Stands for a null balance, which equals nothing. It lies outside the range of money.
 UNKNOWN = -(10**MONEY.precision)
 # A tied entry: ``place`` by id, ``step_no`` as chained, ``incoming`` the balance before it.
@@ -105,42 +109,52 @@ def _balances_at_seams(tied: DataFrame) -> dict[int, int]:
     last_instants = ends.join(tied.sparkSession.createDataFrame(seams), "block").select(
         "tail.member_id", "tail.added_at", "follower"
     )
-    # Copied in front of the next block with the place 0, a last instant shows what it can hand on.
-    offers = tied.join(F.broadcast(last_instants), ["member_id", "added_at"]).withColumns(
-        {"block": F.col("follower"), "place": F.lit(0)}
-    )
-    handing_on = tied.unionByName(offers.select(*FIELDS)).where(F.col("block").isin(*follower))
-    outcomes = _by_block(handing_on).mapInArrow(_outcomes, "block long, start long, end long")
-
-    handed = {}
-    for block, start, end in materialize(outcomes).orderBy("block", "start").toLocalIterator():
-        if start in (UNKNOWN, handed.get(block)):
-            handed[follower[block]] = end
+    offers = tied.join(F.broadcast(last_instants), ["member_id", "added_at"])
+    ranked = offers.groupBy("follower", "new_balance").agg((-F.max("place")).alias("recency"))
+    guesses = top_per_group(ranked, ["follower"], ["recency"], GUESSES, "guess")
+    untried = {block: set() for block in follower}
+    for block, balance in guesses.select("follower", "new_balance").collect():
+        if block in untried:
+            untried[block] |= {UNKNOWN, balance}
+
+    last_balances = {}
+    while untried:
+        blocks = _by_block(tied.where(F.col("block").isin(*untried)))
+        found = blocks.mapInArrow(partial(_outcomes, untried), "block long, start long, end long")
+        last_balances |= {(block, start): end for block, start, end in found.collect()}
+        handed, untried = _followed(follower, last_balances)
     return handed
 
 
-def _outcomes(batches: Batches) -> Batches:
-    """Each block's last balance after a start that fits nothing, and after any that changes it."""
+def _followed(
+    follower: Mapping[int, int], last_balances: Mapping[tuple[int, int | None], int]
+) -> tuple[dict[int, int], dict[int, set[int]]]:
+    """The balance handed to each block, and those among them that have still to be tried.
+
+    After such a one, the outcome of a start that fits nothing stands in, which is usually right.
+    """
+    handed, untried = {}, {}
+    for block in sorted(follower):
+        start = None if (block, None) in last_balances else handed[block]
+        if (block, start) not in last_balances:
+            untried[block], start = {start}, UNKNOWN
+        handed[follower[block]] = last_balances[block, start]
+    return handed, untried
+
+
+def _outcomes(starts: Mapping[int, Set[int]], batches: Batches) -> Batches:
+    """Each block's last balance for each of its ``starts``, or for none if they cannot matter."""
     for block, instants in groupby(_instants(batches), lambda instant: instant["block"][0]):
-        balances, next_place = {UNKNOWN: UNKNOWN}, None
+        balances, next_place = {start: start for start in starts[block]}, None
         for instant in instants:
-            if instant["place"][0] == 0:
-                balances |= {offer: offer for offer in instant["new_balance"].tolist()}
-                instant = next(instants)
-                starts = balances.keys() & {UNKNOWN, *instant["old_balance"].tolist()}
-                balances = {start: start for start in starts}
-            elif _first_place(instant) != next_place:
-                balances = {UNKNOWN: int(instant["incoming"][0])}
+            if not balances or next_place not in (None, _first_place(instant)):
+                balances = {None: int(instant["incoming"][0])}
             new = instant["new_balance"]
             after = {now: int(new[_chained(instant, now)[-1]]) for now in set(balances.values())}
-            balances = {
-                start: after[now]
-                for start, now in balances.items()
-                if start == UNKNOWN or after[now] != after[balances[UNKNOWN]]
-            }
+            balances = {start: after[now] for start, now in balances.items()}
             next_place = _first_place(instant, after=len(instant))
-        starts, ends = zip(*balances.items())
-        yield pa.record_batch({"block": [block] * len(starts), "start": starts, "end": ends})
+        tried, ends = (pa.array(values, pa.int64()) for values in zip(*balances.items()))
+        yield pa.record_batch({"block": [block] * len(tried), "start": tried, "end": ends})
 
 
 def _walk(schema: pa.Schema, handed: Mapping[int, int], batches: Batches) -> Batches:

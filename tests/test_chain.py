@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 
 from tallyhouse import Inputs
-from tallyhouse.audits.chain import chain_order
+from tallyhouse.audits import chain
+from tallyhouse.audits.chain import GUESSES, chain_order
 from tallyhouse.queries.audits import ledger_chain_order
 from tallyhouse.schemas import ACCOUNT_LOG
 from tests.support.spark import configured
@@ -80,6 +81,20 @@ def test_two_passes_suffice_for_any_number_of_blocks(spark, many_partitions, sha
     assert counted.call_count == 2
 
 
+def test_large_instants_at_seams_are_walked_from_few_balances(spark, many_partitions, monkeypatch):
+    chance, walks, outcomes = random.Random(1), spark.sparkContext.accumulator(0), chain._outcomes
+    log = [entry(i, i % 4, *chance.choices(range(150), k=2)) for i in range(1200)]
+
+    def counted(starts, batches):
+        for batch in outcomes(starts, batches):
+            walks.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(chain, "_outcomes", counted)
+    assert sorted(tuples(chain_order(frame(spark, ACCOUNT_LOG, log)))) == one_at_a_time(log)
+    assert 0 < walks.value <= 3 * (GUESSES + 3)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_whole_ledger(spark, many_partitions, request, folder):
     data_dir = request.getfixturevalue(folder)
