@@ -42,7 +42,8 @@ class BucketedTable(DatedTable):
             return super().read(*days)
         undated = StructType([field for field in self.schema if field.name != self.column])
         with self._registered(self.folder(*days), undated, buckets) as name:
-            rows = self.spark.table(name)
+            # Naming the columns anew drops the table's name, which hides the buckets from a union.
+            rows = self.spark.table(name).toDF(*undated.names)
         return rows.withColumn(self.column, F.lit(*days)).select(*self.schema.names)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
