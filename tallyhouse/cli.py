@@ -18,17 +18,20 @@ from tallyhouse.inputs import Inputs
 from tallyhouse.jobs import audit, daily, exchange, upkeep
 from tallyhouse.jobs.delivery import rebuild_from_sources
 from tallyhouse.jobs.extract import run_extract
+from tallyhouse.jobs.migration import Source, take_over
 from tallyhouse.jobs.nightly import run_nights
+from tallyhouse.jobs.readings import absorb_readings
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.queries import named_queries
-from tallyhouse.schemas import INPUTS, WALLET
+from tallyhouse.schemas import INPUTS, WALLET, WALLET_SNAPSHOT
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.conversion import Dump
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.feather import FeatherShards
 from tallyhouse.store import Store
 from tallyhouse.streaming import STREAM_JOBS, WalletBalances
 
@@ -130,6 +133,7 @@ _LISTS = _argument(
     type=_watchlist_file,
     default=STANDARD_WATCHLISTS,
 )
+_NAMES = _argument("--names", "JSON file from declared to dumped column names", type=_json_file)
 _EDGES = _date("edges", "edges of the time slices, on the provider's clock", nargs="+")
 _CUTOFF = _date("cutoff", "date of the rebuilt snapshot")
 _DRY_RUN = _switch("--dry-run", "store nothing; use with --show")
@@ -145,6 +149,15 @@ def _connect(inputs: Inputs, description: Path) -> Database:
     return Database(inputs.spark, **json.loads(description.read_text()))
 
 
+def _source(
+    inputs: Inputs, path: str, shards: str | None = None, names: dict | None = None
+) -> Source:
+    """Parquet at ``path``, or else the Feather files there that have ``shards`` in their name."""
+    if shards is None:
+        return Dump(inputs.spark.read.parquet(path), names or {})
+    return FeatherShards(inputs.spark, path, shards, names or {})
+
+
 @_command("extract", _time("--start", "first capture time"), _time("--end", "last capture time"))
 def _extract(inputs, store, start, end):
     """Store the corrected wallet readings."""
@@ -173,14 +186,38 @@ def _rebuild(inputs, store, cutoff, accept, **switches):
     _argument("readings", "Parquet dump of the wallet readings"),
     _argument("products", "Parquet dump of the products"),
     _EDGES,
-    _argument("--names", "JSON file that maps declared to dumped column names", type=_json_file),
+    _NAMES,
 )
 def _rebuild_from_sources(inputs, store, cutoff, readings, products, edges, names):
     """Convert database dumps, store all sources and rebuild from them."""
-    dumps = (Dump(inputs.spark.read.parquet(path), names or {}) for path in (readings, products))
+    dumps = (_source(inputs, path, names=names) for path in (readings, products))
     return rebuild_from_sources(inputs, store, *dumps, edges, cutoff)
 
 
+@_command(
+    "take-over",
+    _argument("sources", "JSON file with each table's path, shards and names", type=_json_file),
+    _CUTOFF,
+    _date("carried_date", "date of the balances that are handed over"),
+)
+def _take_over(inputs, store, sources, cutoff, carried_date):
+    """Convert and store another installation's files, then rebuild, roll forward and report."""
+    opened = {name: _source(inputs, **where) for name, where in sources.items()}
+    return take_over(inputs, store, opened, cutoff, carried_date)
+
+
+@_command(
+    "absorb",
+    _date("snapshot_date", "date of the snapshot to restate, normally the latest"),
+    _argument("readings", "Parquet dump of the new wallet readings"),
+    _NAMES,
+)
+def _absorb(inputs, store, snapshot_date, readings, names):
+    """Work wallets that were read again into a stored snapshot."""
+    rows = _source(inputs, readings, names=names).converted(WALLET_SNAPSHOT)
+    return absorb_readings(inputs, store, snapshot_date, rows).where("status != 'carried'")
+
+
 @_command("nightly", _date("run_dates", "normally just today", nargs="+"))
 def _nightly(inputs, store, run_dates):
     """Extend the monthly ledger, redo yesterday's balances, compute today's and report."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import on_days, within
 from tallyhouse.functions.ids import is_one_of
+from tallyhouse.operators.activity import void_bets
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
@@ -72,6 +73,12 @@ class Inputs:
         """The bets with ``start <= payout_time < end``."""
         return self["bets"].where(within("payout_time", start, end))
 
+    def void_bets(self) -> DataFrame:
+        """The frame given as ``void_bets``, or else those that the feed has for the capture."""
+        if "void_bets" in self._given:
+            return self._given["void_bets"]
+        return void_bets(self["sport_feed"], self.settings.rebuild_start, self.settings.captured_to)
+
     def summary(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The revenue summary of the days with ``start <= summary_date < end``."""
         return self["daily_summary"].where(on_days("summary_date", start, end))

@@ -9,11 +9,11 @@ from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import DAY, days_through
 from tallyhouse.functions.money import as_total
 from tallyhouse.inputs import Inputs
+from tallyhouse.jobs.readings import absorb_again
 from tallyhouse.jobs.status import stage
-from tallyhouse.operators.balances import as_snapshot
 from tallyhouse.operators.catalog import CATALOG_TABLES
 from tallyhouse.plans.daily import DailyRun
-from tallyhouse.schemas import WALLET
+from tallyhouse.schemas import SNAPSHOT, WALLET
 from tallyhouse.session import materialize
 from tallyhouse.store import Store
 
@@ -42,9 +42,9 @@ def adopt_carried_balances(inputs: Inputs, store: Store) -> DataFrame:
         balances = (
             inputs["carried_balances"]
             .join(inputs.catalog.key_of_product, "product_id", "left")
-            .withColumns({"opening": F.lit(None), "change_total": F.lit(None)})
+            .withColumn("snapshot_date", F.lit(day))
         )
-        return store.snapshots.replace(as_snapshot(balances, F.lit(day)), [day])
+        return store.snapshots.replace(balances.to(SNAPSHOT), [day])
 
 
 def run_backfill(
@@ -53,15 +53,26 @@ def run_backfill(
     """Recompute the snapshots dated ``first`` to ``last`` from the one before, and return them.
 
     Later snapshots are left alone. After correcting a past day, run through to the latest date.
+    Readings that one of the dates has absorbed are worked in again, except by a dry run.
     """
+
+    def snapshots(start: date, end: date) -> DataFrame:
+        previous = closing_balances(inputs, store, start - DAY)
+        buckets = store.snapshots.buckets_of(start - DAY)
+        return DailyRun(inputs, previous, start, end, buckets).snapshots()
+
     with stage(f"roll balances forward from {first - DAY} to {last}"):
         inputs.check(*DAILY_TABLES, record=None if dry_run else store.checked)
-        previous = closing_balances(inputs, store, first - DAY)
-        buckets = store.snapshots.buckets_of(first - DAY)
-        snapshots = DailyRun(inputs, previous, first, last, buckets).snapshots()
         if dry_run:
-            return snapshots
-        return store.snapshots.replace(snapshots, days_through(first, last))
+            return snapshots(first, last)
+        days, start = days_through(first, last), first
+        adjusted = set(filter(store.adjustments.has, days))
+        for end in sorted({*adjusted, last}):
+            store.snapshots.replace(snapshots(start, end), days_through(start, end))
+            if end in adjusted:
+                absorb_again(inputs, store, end)
+            start = end + DAY
+        return store.snapshots.read_partitions(days)
 
 
 def run_daily(

@@ -8,34 +8,33 @@ from pyspark.sql import DataFrame
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs import exchange
 from tallyhouse.jobs.extract import run_extract
+from tallyhouse.jobs.migration import Source, convert_sources
 from tallyhouse.jobs.rebuild import REBUILD_TABLES, run_rebuild
 from tallyhouse.jobs.upkeep import archive_ledger
 from tallyhouse.operators.balances import attach_deltas
 from tallyhouse.plans.rebuild import Rebuild
-from tallyhouse.schemas import PRODUCTS, SNAPSHOT, WALLET_SNAPSHOT
-from tallyhouse.sources.conversion import Dump
+from tallyhouse.schemas import SNAPSHOT
 from tallyhouse.store import Store
 
 
 def rebuild_from_sources(
     inputs: Inputs,
     store: Store,
-    readings: Dump,
-    products: Dump,
+    readings: Source,
+    products: Source,
     slice_edges: Sequence[date],
     cutoff: date,
 ) -> DataFrame:
     """Store the product list, the extract, the monthly ledger and the void bets, then rebuild.
 
     ``inputs`` supplies the ledger, the provider's feed and the remaining tables. The void bets are
-    those placed between the first and the last of ``slice_edges``, on the provider's clock.
+    those placed between the first and the last of ``slice_edges``, on the provider's clock. Nothing
+    is stored unless every value of both sources converts exactly.
 
     Returns the stored snapshot dated ``cutoff``, with each wallet's ``refund``.
     """
     settings = inputs.settings
-    inputs = inputs.replacing(
-        wallet_snapshot=readings.converted(WALLET_SNAPSHOT), products=products.converted(PRODUCTS)
-    )
+    inputs = convert_sources(inputs, {"wallet_snapshot": readings, "products": products})
     inputs.check(*REBUILD_TABLES, "balance_corrections", record=store.checked)
     voided = exchange.fetch_void_bets(inputs["sport_feed"], slice_edges)
 

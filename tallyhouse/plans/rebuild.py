@@ -167,9 +167,8 @@ class Rebuild:
         return deltas.rebuild_terms(self.wallets, played, moved, voided)
 
     def _void_bets(self) -> DataFrame:
-        inputs, settings = self.inputs, self.inputs.settings
-        feed, offset = inputs["sport_feed"], settings.feed_offset_hours
-        voided = activity.void_bets(feed, settings.rebuild_start, settings.captured_to)
+        inputs = self.inputs
+        voided, offset = inputs.void_bets(), inputs.settings.feed_offset_hours
         return activity.wallet_void_bets(voided, inputs["members"], inputs.catalog, offset)
 
     def _attributed(self, bets: DataFrame) -> DataFrame:

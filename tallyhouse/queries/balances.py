@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import DAY
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import adopt_carried_balances, run_backfill, run_catch_up, run_daily
+from tallyhouse.jobs.readings import absorb_readings
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.upkeep import build_balance_history, merge_balance_day
 from tallyhouse.operators import deltas
@@ -69,6 +70,14 @@ def roll_forward_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_daily(Inputs(spark, data_dir), Store.scratch(spark), FIRST_SNAPSHOT)
 
 
+def absorb_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job, then restate the wallets that have a newer reading or were not tracked."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs.check("wallet_snapshot")
+    run_daily(inputs, store, FIRST_SNAPSHOT)
+    return absorb_readings(inputs, store, FIRST_SNAPSHOT, inputs["wallet_snapshot"])
+
+
 def rerun_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the rows known that morning, then catch up a day later on all rows."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)

@@ -139,6 +139,17 @@ GAP_REPORT = columns(
 BALANCE_PERIODS = columns(
     member_id=ID, product_id=ID, valid_from=DATE, valid_to=DATE, closing=TOTAL
 )
+ADJUSTMENTS = columns(
+    snapshot_date=DATE,
+    member_id=ID,
+    product_id=ID,
+    status=TEXT,
+    captured_at=TIME,
+    balance=TOTAL,
+    daily_closing=TOTAL,
+    adjustment=TOTAL,
+    closing=TOTAL,
+)
 FIRST_CLOSINGS = columns(snapshot_date=DATE, member_id=ID, first_closing=TOTAL)
 REPLAY = columns(
     activity_date=DATE,

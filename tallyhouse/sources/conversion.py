@@ -1,6 +1,6 @@
 """Tables from other systems under their declared names and types, with no value changed."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +21,19 @@ class Dump:
     rows: DataFrame
     names: Mapping[str, str] = field(default_factory=dict)
 
-    def converted(self, schema: StructType) -> DataFrame:
+    def converted(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
         """The rows in the declared ``schema``, nulls and repeated rows included.
 
-        A missing column stops at once. A value that its declared type cannot hold exactly fails
-        the job that reads it.
+        A missing column stops at once, unless it is ``optional`` and so becomes null. A value that
+        its declared type cannot hold exactly fails the job that reads it.
         """
-        return self.rows.select(*map(self._column, schema))
+        return self.rows.select(*(self._column(own, own.name in optional) for own in schema))
 
-    def _column(self, declared: StructField) -> Column:
+    def _column(self, declared: StructField, is_optional: bool) -> Column:
         name = self.names.get(declared.name, declared.name)
         if name not in self.rows.columns:
+            if is_optional:
+                return F.lit(None).cast(declared.dataType).alias(declared.name)
             raise SchemaMismatchError(f"the dump lacks {name}, which should hold {declared.name}")
         value = self.rows[f"`{name}`"]
         given, wanted = self.rows.schema[name].dataType, declared.dataType

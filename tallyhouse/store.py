@@ -33,6 +33,7 @@ class Store:
         self.snapshots = BucketedTable(
             spark, self.path("balances"), schemas.SNAPSHOT, "member_id", buckets
         )
+        self.adjustments = self._dated("adjustments", schemas.ADJUSTMENTS)
         self.first_closings = self._dated("first_closings", schemas.FIRST_CLOSINGS)
         self.reports = self._dated("gap_reports", schemas.GAP_REPORT)
         self.report_history = self._dated("gap_report_history", schemas.GAP_REPORT)
