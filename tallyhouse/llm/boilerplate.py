@@ -8,18 +8,22 @@ of tags) that holds mostly repeated text, as a menu or advert with many variants
 
 A suffix array covers one shard of pages, but nothing is decided by the counts of a shard:
 
-1. Of a host's pages with the same text, one is chosen to count, whichever shards they lie in.
+1. Of a host's pages that agree in the bulk of their text, one is chosen to count, whichever shards
+   they lie in. A page that is fetched again with another advert or time stamp thus votes once.
 2. Every shard reports all its runs with their numbers of pages, which are added up per host. Runs
    of different shards count as equal if their 64-bit digests are.
 3. Those totals show the repeated words of each block, which are added up per host and slot.
 
 Repetition cannot show reader comments or one-off adverts, nor anything on a host with one page.
-Those are removed from the remaining blocks where the page's markup names them.
+Those are removed from the remaining blocks where the page's markup names them. Of the parts that
+might be the article, whether marked as one or not, that with the most text of its own stays.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +44,7 @@ from tallyhouse.llm.batches import (
     run_starts,
     whole_groups,
 )
-from tallyhouse.llm.markup import Zone, text_blocks
+from tallyhouse.llm.markup import Block, Zone, text_blocks
 from tallyhouse.llm.suffixes import sort_suffixes
 from tallyhouse.llm.tables import by_shuffle, stage, text_of
 from tallyhouse.operators.grouping import stack
@@ -54,6 +58,10 @@ MIN_BUCKETS = 1024
 PASSES = 3
 # At a flag per page, this many shards take some tens of megabytes.
 BROADCAST_SHARDS = 100_000
+# The share of a page's words that is its bulk.
+BULK = 0.8
+# How much a word counts towards making its zone the article.
+ZONE_WEIGHTS = {Zone.UNMARKED: 1, Zone.FRAMED: 1, Zone.MAIN: 1.5, Zone.ARTICLE: 2}
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:]*)"
 
 
@@ -93,12 +101,13 @@ class MainTextExtractor:
 
         ``text`` has one line per kept block. The counts are the blocks removed as template, and the
         further ones removed by their markup. Null or empty HTML gives an empty text, and pages
-        without a host are treated as one host. Pages with the same text, repeated rows included,
-        count as one page, so copies never make an article look like a template.
+        without a host are treated as one host. Pages with the same bulk, repeated rows included,
+        count as one page, so copies never make an article look like a template. A page of any
+        length is read whole. Further columns are ignored, and an empty table gives no rows.
         """
         host = F.xxhash64(F.lower(F.regexp_extract(text_of(pages, "url"), HOST, 1))).alias("host")
         located = pages.select("page_id", "url", host, text_of(pages, "html").alias("html"))
-        keys = "keys array<struct<host long, content binary, layout binary>>"
+        keys = "keys array<struct<host long, content binary, variant binary>>"
         parsed = located.mapInArrow(self._parse, f"pages binary, n_tokens long, {keys}")
         shards = stage(parsed.withColumn("shard", F.monotonically_increasing_id()))
 
@@ -188,7 +197,7 @@ class MainTextExtractor:
             so_far = bounds_of(covered)
             return so_far[runs.first_word + runs.n_words] - so_far[runs.first_word]
 
-        in_article = self._zones(shard) >= Zone.MAIN
+        in_article = self._zones(shard) >= Zone.FRAMED
         in_most_articles = covered_words(self.in_article) == runs.n_words
 
         def marks(covered: np.ndarray) -> list[bytes]:
@@ -210,15 +219,26 @@ class MainTextExtractor:
     def _clean(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for row, shard in _unpack(batches):
             in_stock_slot = np.isin(shard.slots, row["stock"].flatten().to_numpy())
-            marks = (raw_bytes(row[case])[0].view(bool) for case in ("if_stock", "otherwise"))
-            yield self._clean_shard(shard, np.where(in_stock_slot, *marks))
+            marks = [raw_bytes(row[case])[0].view(bool) for case in ("if_stock", "otherwise")]
+            yield self._clean_shard(shard, np.where(in_stock_slot, *marks), host_wide=marks[1])
 
-    def _clean_shard(self, shard: "_Shard", template: np.ndarray) -> pa.RecordBatch:
+    def _clean_shard(
+        self, shard: "_Shard", template: np.ndarray, host_wide: np.ndarray
+    ) -> pa.RecordBatch:
         pages, blocks, page_of, _ = shard
-        zones = self._zones(shard)
-        surest = np.full(len(pages), Zone.UNMARKED)
-        np.maximum.at(surest, page_of[~template], zones[~template])
-        kept = ~template & (zones == surest[page_of])
+        zones, sizes = self._zones(shard), pc.count_substring(blocks, " ").to_numpy() + 1
+
+        def words_besides(removed: np.ndarray) -> np.ndarray:
+            """Each page's remaining words in each zone, weighted."""
+            words = np.zeros((len(pages), len(Zone)))
+            np.add.at(words, (page_of, zones), sizes * ~removed)
+            return words * [ZONE_WEIGHTS.get(zone, 0) for zone in Zone]
+
+        # A page whose bulk is only on a few others is their edited copy, and not all template.
+        left, own = (words_besides(removed).sum(axis=1) for removed in (template, host_wide))
+        template = np.where((left < (1 - BULK) * own)[page_of], host_wide, template)
+        article = words_besides(template).argmax(axis=1)
+        kept = ~template & (zones == article[page_of])
 
         def per_page(flags: np.ndarray) -> np.ndarray:
             return np.bincount(page_of[flags], minlength=len(pages))
@@ -266,10 +286,10 @@ class _Runs(NamedTuple):
 def _census(shards: DataFrame) -> DataFrame:
     """For each page of a ``shard``, whether it is ``counted``, and its host's number of ``voters``.
 
-    A host has one voter for each different text but the empty one.
+    A host has one voter for each different bulk but the empty one.
     """
     pages = shards.select("shard", F.posexplode("keys")).selectExpr(
-        "col.host", "col.content", "struct(col.layout, shard, pos) AS page"
+        "col.host", "col.content", "struct(col.variant, shard, pos) AS page"
     )
     originals = pages.groupBy("host", "content").agg(F.min("page").alias("original"))
     has_text = F.col("content") != F.lit(xxhash.xxh3_128_digest(b""))
@@ -310,13 +330,23 @@ def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
             "n_tokens": [sum(text.count(" ") for text in texts) + 3 * sum(map(len, parsed))],
             "keys": _as_one_list(
                 host=rows["host"],
-                content=[xxhash.xxh3_128_digest(text.encode()) for text in texts],
-                layout=[xxhash.xxh3_64_digest(np.array(page, "<i8").tobytes()) for page in paths],
+                content=[xxhash.xxh3_128_digest(_bulk(page).encode()) for page in parsed],
+                variant=[
+                    xxhash.xxh3_64_digest(text.encode() + np.array(own, "<i8").tobytes())
+                    for text, own in zip(texts, paths)
+                ],
             ),
         }
     )
 
 
+def _bulk(page: list[Block]) -> str:
+    """The longest blocks of a page, as many as hold its bulk."""
+    texts = sorted((block.text for block in page), key=len, reverse=True)
+    so_far = list(accumulate((text.count(" ") + 1 for text in texts), initial=0))
+    return "\n".join(texts[: bisect_right(so_far, BULK * so_far[-1])])
+
+
 def _unpack(batches: Batches) -> Iterator[tuple[pa.RecordBatch, _Shard]]:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
         pages = pa.ipc.open_stream(row["pages"][0].as_py()).read_next_batch()

@@ -18,10 +18,11 @@ INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that the next one of their kind closes.
 SELF_CLOSING = frozenset("dd dt li td th tr".split())
 
-# Tags, roles and words of a class or id that mark what lies beside the article. Those of the second
+# Tags, roles and names of a class or id that mark what lies beside the article. Those of the second
 # list are also given to frames around a whole page, so an article inside them still counts.
 ASIDES = frozenset(
     "aside comment comments complementary contentinfo dialog disqus footer nav navigation related "
@@ -32,20 +33,28 @@ FRAMES = frozenset(
     "header masthead menu navbar newsletter notice pagination popup promo share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Words that leave the meaning of such a name alone: "site-footer" is a footer, but "comments-open"
+# holds no comments and "share-price" no buttons.
+NEUTRAL = frozenset(
+    "area articles bar block bottom box buttons col column container content global icons inner "
+    "item items left links list main page panel post posts primary right secondary section site "
+    "slot stories thread top unit wrap wrapper".split()
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 UNFINISHED_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 
 
 class Zone(IntEnum):
-    """What the markup makes of a block; the higher, the surer that it is main text."""
+    """What the markup makes of a block. ``FRAMED`` is an article inside a frame."""
 
     HIDDEN = 0
     ASIDE = 1
     FRAME = 2
     UNMARKED = 3
-    MAIN = 4
-    ARTICLE = 5
+    FRAMED = 4
+    MAIN = 5
+    ARTICLE = 6
 
 
 class Block(NamedTuple):
@@ -144,19 +153,31 @@ def _path(tag: str, attrs: dict[str, str | None], around: int) -> int:
 def _zone(tag: str, attrs: dict[str, str | None], around: Zone) -> Zone:
     if tag in INVISIBLE or "hidden" in attrs or NOT_DISPLAYED.search(attrs.get("style") or ""):
         return Zone.HIDDEN
-    if around <= Zone.ASIDE or tag in ("html", "body"):
+    if around <= Zone.ASIDE or tag not in BLOCKS or tag in ("html", "body"):
         return around
 
     kinds = {tag, attrs.get("role"), attrs.get("itemprop")}
-    labels = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+    # The id of a heading is only an anchor made from its words.
+    named = _markers(attrs.get("class")) | _markers(None if tag in HEADINGS else attrs.get("id"))
     if kinds & {"article", "articleBody"}:
-        return Zone.ASIDE if ASIDES.intersection(labels.split()) else Zone.ARTICLE
+        framed = around in (Zone.FRAME, Zone.FRAMED)
+        return Zone.ASIDE if named & ASIDES else Zone.FRAMED if framed else Zone.ARTICLE
     if "main" in kinds:
         return max(around, Zone.MAIN)
 
-    names = kinds | {word.lower() for word in NAME_WORD.findall(labels)}
-    if around >= Zone.MAIN:
+    names = kinds | named
+    if around >= Zone.FRAMED:
         names.discard("header")
     if names & ASIDES:
         return Zone.ASIDE
     return Zone.FRAME if names & FRAMES else around
+
+
+def _markers(names: str | None) -> set[str]:
+    """The marking words of those class names or ids that say nothing else."""
+    found = set()
+    for name in (names or "").split():
+        words = {word.lower() for word in NAME_WORD.findall(name)} - NEUTRAL
+        if not words - ASIDES - FRAMES:
+            found |= words
+    return found

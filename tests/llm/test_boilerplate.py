@@ -1,10 +1,14 @@
 """Main text of made-up web pages."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import boilerplate
 from tallyhouse.llm.boilerplate import MainTextExtractor
 from tallyhouse.llm.markup import Zone, text_blocks
 from tests.llm.corpus import prose, table
@@ -105,6 +109,59 @@ def test_shares_at_a_threshold_are_those_of_the_whole_host(spark):
     assert dict(tuples(found, "url", "text")) == expected
 
 
+@pytest.mark.parametrize("use_markup", [True, False])
+def test_articles_that_are_fetched_again_with_another_footer_stay(spark, use_markup):
+    def fetched(host, tag, number, visit):
+        body = "".join(f"<p>{line}" for line in prose(number).split("\n"))
+        footer = f"<footer>Served in {7 * number + visit} ms</footer>"
+        return number, f"//{host}/{number}", f"<{tag} class=content>{body}</{tag}>{footer}"
+
+    rows = [fetched("twice.example", "div", n, visit) for n in range(20) for visit in range(2)]
+    rows += [fetched("often.example", "article", 20, visit) for visit in range(12)]
+    found = MainTextExtractor(use_markup=use_markup).extract(pages(spark, rows))
+    articles = [(n, text.split("\nServed in")[0]) for n, text in tuples(found, "page_id", "text")]
+    assert sorted(articles) == [(n, prose(n)) for n, *_ in rows]
+
+
+def test_articles_that_are_fetched_again_after_an_edit_stay(spark):
+    texts = [f"{' '.join(prose(n // 2).split())} Edit {n}" for n in range(40)]
+    rows = [(n, f"//a.example/{n // 2}", f"<div>{text}</div>") for n, text in enumerate(texts)]
+    found = MainTextExtractor().extract(pages(spark, rows))
+    assert sorted(tuples(found, "page_id", "text")) == list(enumerate(texts))
+
+
+def test_markup_that_only_resembles_boilerplate_or_an_article_misleads_nobody(spark):
+    body, teaser = (" ".join(prose(size, size).split()) for size in (80, 20))
+    cases = {
+        f'<div class="post comments-open">{body}</div><div class="comment-list">No</div>': body,
+        f"<div>{body}</div><div class=sidebar><article>{teaser}</article></div>": body,
+        f"<article>{body}</article><div id=rightSidebar><article>{teaser}</article></div>": body,
+        f"<main>{body}</main><article class=card>{teaser}</article>": body,
+        f"<form><article>{teaser}</article></form>": teaser,
+        "<article><section id=related-work>A</section><h2 id=social>B</h2></article>": "A\nB",
+        "<p>rose to <span class=share>12 dollars</span> today": "rose to 12 dollars today",
+    }
+    rows = [(n, f"//host{n}.example/", html) for n, html in enumerate(cases)]
+    found = MainTextExtractor().extract(pages(spark, rows))
+    assert sorted(tuples(found, "page_id", "text")) == list(enumerate(cases.values()))
+
+
+def test_the_suffix_array_counts_the_pages_of_each_run_as_brute_force_does():
+    chance = np.random.default_rng(1)
+    texts = [list(chance.choice(list("abc"), chance.integers(1, 40))) for _ in range(60)]
+    hosts, counted = sorted(chance.integers(0, 3, 60)), chance.random(60) < 0.8
+    given = {"page_id": range(60), "url": [""] * 60, "host": hosts, "html": map(" ".join, texts)}
+    packed = boilerplate._pack(pa.record_batch({name: list(own) for name, own in given.items()}))
+    ((_, shard),) = boilerplate._unpack([packed])
+    runs = boilerplate._index(shard, counted, 5)
+
+    streams = [["<", *words, ">"] for words in texts]
+    windows = [[(h, *s[n : n + 5]) for n in range(len(s) - 4)] for h, s in zip(hosts, streams)]
+    support = Counter(run for own, counts in zip(windows, counted) if counts for run in set(own))
+    in_page_order = runs.counts[runs.numbers[np.argsort(runs.places)]]
+    assert in_page_order.tolist() == [support[run] for own in windows for run in own]
+
+
 def test_markup_and_odd_pages(spark):
     long_text = " ".join(prose("long", 100_000).split())
     copied = "the very same page again"
