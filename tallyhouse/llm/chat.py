@@ -8,16 +8,16 @@ hash join on their identifier, so no step holds a whole conversation. See ``mess
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.batches import Batches, portions
-from tallyhouse.llm.messages import Schema, entries_of
+from tallyhouse.llm.messages import Schema, entries_of, require_supported
 from tallyhouse.llm.tables import by_shuffle, stage, text_of
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
-from tallyhouse.operators.ordered import accumulate, step_number
+from tallyhouse.operators.ordered import accumulate, last_before, running_sum, step_number
 from tallyhouse.schemas import RANK, TEXT, columns
 
 PORTION_BYTES = 1 << 20
@@ -29,59 +29,83 @@ ENTRY = columns(
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Order rows of ``conv_id, turn, role, text``; ``tools`` has each tool's argument schema.
 
-    Returns one row per entry: ``conv_id, position`` from 0, ``kind``, the JSON ``body`` and its
-    ``problems``. Nothing is dropped for a problem. Besides those of a single message, they are
-    ``unanswered``, ``duplicate_id`` and ``unresolved_reference`` (to no call of an earlier message)
-    for calls, and ``orphan_result`` and ``duplicate_result`` for results.
+    Returns one row per entry: ``conv_id, position`` from 0, the ``exchange`` that a call shares
+    with its results, ``kind``, the JSON ``body`` and its ``problems``. Ids may be reused: a
+    result belongs to the nearest earlier call with its id, or else to the first later one.
+
+    Nothing is dropped for a problem. Besides those of a single message, they are ``unanswered``,
+    ``duplicate_id`` (the call before with that id is still open) and ``unresolved_reference`` (to
+    no call of an earlier message) for calls, and ``orphan_result`` and ``duplicate_result`` for
+    results. A schema that cannot be enforced raises ``ValueError``.
 
     Repeated rows count once and a null text is empty. Rows without a conversation form one, rows
     without a turn come last, and messages of one turn are ordered by role and a hash of the text.
+    Texts of any length stay whole, further columns are ignored, and an empty table gives no rows.
     """
+    for schema in tools.values():
+        require_supported(schema)
     entries = stage(_entries(messages, tools))
-    link = F.struct("conv_id", "call_id").alias("link")
+    is_call, identifier = F.col("kind") == "call", ["conv_id", "call_id"]
+    counted = accumulate(
+        entries.where("kind != 'prose'"),
+        identifier,
+        ["place"],
+        calls=running_sum(is_call.cast("int")),
+        after_call=last_before(is_call),
+    )
 
-    def earliest(kind: str) -> DataFrame:
-        return entries.where(F.col("kind") == kind).groupBy(link).agg(F.min("place").alias(kind))
+    def link(use: Column) -> Column:
+        return F.struct(*identifier, use.cast("long").alias("use")).alias("link")
+
+    with_tools = stage(counted.select("*", link(F.greatest("calls", F.lit(1)))))
+    earliest = (F.expr(f"min(IF(kind = '{k}', place, NULL)) AS {k}") for k in ("call", "result"))
+    links = stage(with_tools.groupBy("link").agg(*earliest))
 
-    links = stage(earliest("call").join(by_shuffle(earliest("result")), "link", "full"))
     needs = entries.select("conv_id", "place", F.explode("needs").alias("call_id"))
     entry = F.struct("conv_id", "place").alias("entry")
     unresolved = stage(
-        join_hot_keys(needs.select("*", link), links, ["link"], "left")
+        join_hot_keys(needs.select("*", link(F.lit(1))), links, ["link"], "left")
         .where("call IS NULL OR call > place")
         .select(entry, F.lit("unresolved_reference").alias("unresolved"))
         .distinct()
     )
 
-    with_tools = entries.where("kind != 'prose'").select("*", link, entry)
-    joined = join_hot_keys(with_tools, by_shuffle(links), ["link"], "left")
+    joined = join_hot_keys(with_tools.select("*", entry), by_shuffle(links), ["link"], "left")
     linked = joined.join(broadcast_if_few(unresolved), "entry", "left").selectExpr(
         "conv_id",
-        "IF(kind = 'result', coalesce(call, place), place) AS follows",
+        "coalesce(call, place) AS follows",
         "place",
         "kind",
         "body",
         """array_compact(problems || array(unresolved, CASE
-            WHEN kind = 'call' AND place != call THEN 'duplicate_id'
+            WHEN kind = 'call' AND after_call THEN 'duplicate_id'
             WHEN kind = 'call' AND result IS NULL THEN 'unanswered'
             WHEN kind = 'result' AND call IS NULL THEN 'orphan_result'
             WHEN kind = 'result' AND place != result THEN 'duplicate_result'
         END)) AS problems""",
     )
     prose = entries.where("kind = 'prose'").withColumn("follows", F.col("place"))
-    everything = stage(linked).unionByName(prose.select(*linked.columns))
-    numbered = accumulate(everything, ["conv_id"], ["follows", "kind", "place"], n=step_number())
-    return numbered.selectExpr("conv_id", "bigint(n - 1) AS position", "kind", "body", "problems")
+    numbered = accumulate(
+        stage(linked).unionByName(prose.select(*linked.columns)),
+        ["conv_id"],
+        ["follows", "kind", "place"],
+        n=step_number(),
+        heads=running_sum(F.expr("int(follows = place)")),
+    )
+    places = "bigint(n - 1) AS position", "heads - 1 AS exchange"
+    return numbered.selectExpr("conv_id", *places, "kind", "body", "problems")
 
 
-def transcripts(linked: DataFrame, max_entries: int = 512) -> DataFrame:
+def transcripts(linked: DataFrame, max_exchanges: int | None = None) -> DataFrame:
     """Serialise linked entries as ``conv_id, part, n_entries, n_calls, problems, json``.
 
-    A conversation of more than ``max_entries`` entries continues in further parts.
+    A conversation is one row, so it has to fit in one. With ``max_exchanges`` a longer one goes on
+    in further parts, which never separate a call from its results.
     """
+    part = F.expr(f"exchange DIV {max_exchanges}" if max_exchanges else "0L").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "body")))["body"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems"))))
-    return linked.groupBy("conv_id", F.expr(f"position DIV {max_entries}").alias("part")).agg(
+    return linked.groupBy("conv_id", part).agg(
         F.count("*").alias("n_entries"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
         problems.alias("problems"),

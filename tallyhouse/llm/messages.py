@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
+from fractions import Fraction
 from graphlib import CycleError, TopologicalSorter
 
 CALL_BLOCK = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
@@ -40,8 +41,19 @@ BOUNDS = {
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, bound: len(value) >= bound),
     "maxItems": ("array", lambda value, bound: len(value) <= bound),
+    "uniqueItems": ("array", lambda value, on: not on or len(_spellings(value)) == len(value)),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
+    "minProperties": ("object", lambda value, bound: len(value) >= bound),
+    "maxProperties": ("object", lambda value, bound: len(value) <= bound),
     "required": ("object", lambda value, names: value.keys() >= set(names)),
 }
+# The keywords that hold one schema, a list of them and a mapping to them.
+ONE_SCHEMA = ("items", "additionalProperties", "not")
+SCHEMA_LISTS = ("allOf", "anyOf", "oneOf")
+SCHEMA_MAPS = ("properties", "$defs", "definitions")
+# Keywords that only describe a value, as the standard has it.
+ANNOTATIONS = "$comment $schema default deprecated description examples format title".split()
+KEYWORDS = {"$ref", "const", "enum", "type", *BOUNDS, *ONE_SCHEMA, *SCHEMA_LISTS, *SCHEMA_MAPS}
 
 
 @dataclass
@@ -76,35 +88,78 @@ def canonical_json(value: object) -> str:
     return text.encode(errors="backslashreplace").decode()
 
 
-def conforms(value: object, schema: Schema) -> bool:
-    """Check a value against a JSON Schema. A reference to a result passes, as it is not known yet.
-
-    Understood are ``type``, ``enum``, ``anyOf``, ``items``, ``properties``,
-    ``additionalProperties`` and the ``BOUNDS``; other keywords are ignored.
+def require_supported(schema: Schema, root: Schema | None = None) -> None:
+    """Raise ``ValueError`` if ``conforms`` could not enforce all that a schema says."""
+    if isinstance(schema, bool):
+        return
+    if not isinstance(schema, Mapping):
+        raise ValueError(f"{schema!r} is not a schema")
+    if unknown := sorted(schema.keys() - KEYWORDS - set(ANNOTATIONS)):
+        raise ValueError(f"the schema keyword {unknown[0]} is not supported")
+    root = schema if root is None else root
+    if "$ref" in schema:
+        _referred(schema["$ref"], root)
+    inner = [schema[keyword] for keyword in ONE_SCHEMA if keyword in schema]
+    inner += [part for keyword in SCHEMA_LISTS for part in schema.get(keyword, ())]
+    inner += [part for keyword in SCHEMA_MAPS for part in schema.get(keyword, {}).values()]
+    for part in inner:
+        require_supported(part, root)
+
+
+def conforms(value: object, schema: Schema, root: Schema | None = None) -> bool:
+    """Check a value against a JSON Schema of the ``KEYWORDS``, which may be a part of ``root``.
+
+    A reference to a result passes, as its value is not known yet.
     """
     if isinstance(schema, bool):
         return schema
     if _reference(value) is not None:
         return True
+    root = schema if root is None else root
 
     def is_a(name: str) -> bool:
         return type(value) in JSON_TYPES[name]
 
-    parts = []
-    if is_a("array"):
-        parts = [(item, schema.get("items", True)) for item in value]
-    elif is_a("object"):
-        declared, other = schema.get("properties", {}), schema.get("additionalProperties", True)
-        parts = [(item, declared.get(name, other)) for name, item in value.items()]
-    types = schema.get("type", list(JSON_TYPES))
-    bounds = [(test, schema[k]) for k, (name, test) in BOUNDS.items() if k in schema and is_a(name)]
-    return (
-        any(map(is_a, [types] if isinstance(types, str) else types))
-        and ("enum" not in schema or canonical_json(value) in map(canonical_json, schema["enum"]))
-        and any(conforms(value, option) for option in schema.get("anyOf", [True]))
-        and all(test(value, bound) for test, bound in bounds)
-        and all(conforms(*part) for part in parts)
-    )
+    def holds(keyword: str, demand: object) -> bool:
+        match keyword:
+            case "type":
+                return any(map(is_a, [demand] if isinstance(demand, str) else demand))
+            case "enum":
+                return canonical_json(value) in _spellings(demand)
+            case "const":
+                return canonical_json(value) == canonical_json(demand)
+            case "$ref":
+                return conforms(value, _referred(demand, root), root)
+            case "not":
+                return not conforms(value, demand, root)
+            case "allOf" | "anyOf" | "oneOf":
+                met = sum(conforms(value, option, root) for option in demand)
+                return {"allOf": met == len(demand), "anyOf": met > 0, "oneOf": met == 1}[keyword]
+            case "items" if is_a("array"):
+                return all(conforms(item, demand, root) for item in value)
+            case "properties" if is_a("object"):
+                return all(conforms(value[name], demand.get(name, True), root) for name in value)
+            case "additionalProperties" if is_a("object"):
+                others = value.keys() - schema.get("properties", {}).keys()
+                return all(conforms(value[name], demand, root) for name in others)
+        kind, test = BOUNDS.get(keyword, (None, None))
+        return kind is None or not is_a(kind) or bool(test(value, demand))
+
+    return all(holds(*entry) for entry in schema.items())
+
+
+def _spellings(values: list[object]) -> set[str]:
+    return set(map(canonical_json, values))
+
+
+def _referred(pointer: str, root: Schema) -> Schema:
+    """The whole schema or one of its definitions."""
+    match pointer.split("/"):
+        case ["#"]:
+            return root
+        case ["#", "$defs" | "definitions" as section, name] if name in root.get(section, {}):
+            return root[section][name]
+    raise ValueError(f"{pointer} names no definition of its own schema")
 
 
 def _parse(text: str) -> object:
@@ -146,12 +201,13 @@ def _call(block: str, tools: Mapping[str, Schema]) -> Entry:
         fields = {"id": call_id, "name": name, "arguments": arguments}
         body = canonical_json({"role": "assistant", "tool_call": fields})
         entry = Entry("call", body, call_id, sorted(set(_references(arguments))))
+        is_valid = conforms(arguments, tools.get(name, True))
     except UNREADABLE:
         body = canonical_json({"role": "assistant", "content": block})
         return Entry("prose", body, problems=["malformed_call"])
     if name not in tools:
         entry.problems.append("unknown_tool")
-    elif not conforms(arguments, tools[name]):
+    elif not is_valid:
         entry.problems.append("invalid_arguments")
     return entry
 

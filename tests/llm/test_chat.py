@@ -1,12 +1,13 @@
 """Linking tool calls. All conversations are made up for the tests."""
 
 import json
+import random
 
 import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.chat import link_tool_calls, transcripts
-from tallyhouse.llm.messages import conforms, entries_of
+from tallyhouse.llm.messages import conforms, entries_of, require_supported
 from tests.llm.corpus import table
 from tests.support.tables import tuples
 
@@ -47,7 +48,7 @@ LOGS = {
         ("tool", result("a")),
         ("tool", result("a", "again")),
         ("tool", result("c")),
-        ("assistant", call("a") + call("later")),
+        ("assistant", call("e") + call("later")),
     ],
 }
 ODD = [
@@ -86,7 +87,7 @@ def test_faults_are_named_and_nothing_is_dropped(linked):
         "call b unresolved_reference unanswered",
         "call e unknown_tool unanswered",
         "result c orphan_result",
-        "call a duplicate_id",
+        "call e duplicate_id",
         "call later unanswered",
     ]
 
@@ -96,13 +97,43 @@ def test_nulls_ties_and_repeated_rows(linked):
     assert outline(linked, 3) == ["prose system", "prose user"]
 
 
-def test_a_long_conversation_is_serialised_whole_in_parts(linked):
-    parts = sorted(tuples(transcripts(linked).where("conv_id = 4"), "part", "n_entries", "json"))
+def test_a_long_conversation_is_serialised_whole_or_in_parts(linked):
+    long_one = linked.where("conv_id = 4")
+    assert tuples(transcripts(long_one), "part", "n_entries") == [(0, 1200)]
+    parts = sorted(tuples(transcripts(long_one, 512), "part", "n_entries", "json"))
     assert [size for _, size, _ in parts] == [512, 512, 176]
     said = [message["content"] for *_, text in parts for message in json.loads(text)["messages"]]
     assert said == [str(turn) for turn in range(1200)]
 
 
+def test_no_part_ends_between_a_call_and_its_result(linked):
+    parts = transcripts(linked.where("conv_id = 1"), max_exchanges=1).orderBy("part")
+    assert tuples(parts, "n_entries", "n_calls") == [(1, 0)] * 2 + [(2, 1)] * 4
+
+
+def test_random_logs_that_reuse_their_ids_equal_a_sequential_linker(spark):
+    chance, rows, expected = random.Random(1), [], {}
+    for conv_id in range(60):
+        exchanges, latest, early = [], {}, {}
+        for turn in range(400 if conv_id == 0 else 12):
+            call_id, role = chance.choice("abc"), chance.choice(["user", "assistant", "tool"])
+            texts = {"assistant": call(call_id, turn), "tool": result(call_id, turn)}
+            rows.append((conv_id, turn, role, texts.get(role, str(turn))))
+            bodies = [entry.body for entry in entries_of(*rows[-1][2:], TOOLS)]
+            if role == "tool" and call_id in latest:
+                latest[call_id] += bodies
+                continue
+            exchanges.append(bodies)
+            if role == "tool":
+                early.setdefault(call_id, []).append(bodies)
+            elif role == "assistant":
+                bodies += [waiting.pop() for waiting in early.pop(call_id, [])]
+                latest[call_id] = bodies
+        expected[conv_id] = '{"messages":[%s]}' % ",".join(sum(exchanges, []))
+    found = transcripts(link_tool_calls(table(spark, MESSAGES, rows), TOOLS))
+    assert dict(tuples(found, "conv_id", "json")) == expected
+
+
 def test_empty_table_gives_no_rows(spark):
     assert transcripts(link_tool_calls(table(spark, MESSAGES, []), TOOLS)).count() == 0
 
@@ -145,7 +176,20 @@ def test_unreadable_json_is_kept_as_prose(broken):
         ({"enum": [1, "a"]}, 1, True),
         ({"items": {"pattern": "^a"}, "minItems": 1}, ["ab", 3], ["ba"]),
         ({"anyOf": [{"type": "string"}, {"exclusiveMaximum": 1}]}, 0.5, 1),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, 1, 3),
+        ({"allOf": [{"multipleOf": 0.1}, {"not": {"const": 0}}]}, 0.3, 0),
+        ({"items": {"$ref": "#/$defs/sum"}, "$defs": {"sum": ADD}}, [{"x": 1}], [{"x": -1}]),
+        ({"items": {"$ref": "#"}, "uniqueItems": True}, [[1, True]], [[1, 1]]),
     ],
 )
 def test_schema_keywords(schema, good, bad):
+    require_supported(schema)
     assert conforms(good, schema) and not conforms(bad, schema)
+
+
+@pytest.mark.parametrize(
+    "schema", [{"properties": {"x": {"contains": {}}}}, {"$ref": "other.json"}, {"items": [{}]}]
+)
+def test_a_schema_that_cannot_be_enforced_is_refused(spark, schema):
+    with pytest.raises(ValueError):
+        link_tool_calls(table(spark, MESSAGES, []), {"add": schema})
