@@ -4,11 +4,16 @@ In the Bradley-Terry model, one document is preferred to another with the chance
 ``sigmoid(strength - other strength)``. The strength is linear in features of the text, so the
 weights follow from a logistic regression on the feature differences of the pairs. Preferences fix
 only the order of documents; where good ones begin is set at a quantile of the corpus's strengths.
+
+Every feature is bounded, so no strength is extrapolated. A measure gives two: its place within the
+range that is usual for winners, and how far it lies outside. The largest such distance is a feature
+too. All kinds of losers teach its weight, so it also marks down junk of a kind that no pair shows.
 """
 
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +25,11 @@ from tallyhouse.llm.tables import stage, text_of
 from tallyhouse.operators.joins import among
 
 PASS_SCORE = 0.7
-RIDGE = 0.1
+RIDGE_PER_PAIR = 0.01
+# The quantiles of the winners that bound a measure's usual range.
+USUAL = (0.02, 0.98)
+# A range counts as this much wider, and a distance beyond so many of its widths as no worse.
+LEAST_WIDTH, FARTHEST = 0.1, 4
 
 
 def preference_pairs(
@@ -59,20 +68,30 @@ def score_quality(
     passes ``PASS_SCORE`` at the ``reject_share`` quantile of all strengths. By default that is the
     quantile which best parts the winners from the losers. Documents that tie are on the same side.
 
-    The weights are fitted on at most ``max_pairs`` pairs. Only the text is an input of a score; a
-    null or empty one has all ratios 0. Pairs that name no document are ignored, and without any
-    pair all documents tie and are accepted. Repeated rows get the same score each.
+    The weights are fitted on at most ``max_pairs`` pairs. Only the text, whole however long, is an
+    input of a score; a null, empty or blank one scores 0. Pairs that name no document are ignored,
+    and without any pair all other documents tie and are accepted. Repeated rows get the same score
+    each. Further columns are ignored, and an empty table gives no rows.
     """
     counted = docs.select("doc_id", fields_of(text_counts(text_of(docs))))
-    features = _features()
-    described = stage(counted.select("doc_id", F.array(*features).alias("x")))
-
-    x, winners, losers = _compared(described, preferences, max_pairs, len(features))
-    weights = _bradley_terry(x[winners] - x[losers])
+    measures = _measures()
+    described = stage(counted.select("doc_id", "n_words", F.array(*measures).alias("x")))
+
+    measured, winners, losers = _compared(described, preferences, max_pairs, len(measures))
+    usual = np.zeros((2, len(measures)))
+    if len(winners):
+        usual = np.quantile(measured[np.unique(winners)], USUAL, axis=0)
+    x = _features(measured, *usual)
+    ridge = RIDGE_PER_PAIR * max(len(winners), 1)
+    weights = fit_logistic(x[winners] - x[losers], np.ones(len(winners)), ridge)
     centre = float(np.median(x @ weights)) if len(x) else 0.0
-    terms = (F.col("x")[place] * weight for place, weight in enumerate(weights.tolist()))
-    ranked = described.select("doc_id", sum(terms, F.lit(-centre)).alias("strength"))
 
+    @F.arrow_udf("double")
+    def strength(rows: pa.Array) -> pa.Array:
+        matrix = rows.flatten().to_numpy().reshape(-1, usual.shape[1])
+        return pa.array((_features(matrix, *usual) * weights).sum(axis=1) - centre)
+
+    ranked = described.select("doc_id", "n_words", strength("x").alias("strength"))
     cuts, shares = _quantile_cuts(ranked, max(float(np.std(x @ weights)) if len(x) else 0.0, 1.0))
     if reject_share is None:
         won, lost = (np.sort(x[np.unique(side)] @ weights - centre) for side in (winners, losers))
@@ -83,37 +102,37 @@ def score_quality(
     cut = float(cuts[best[(len(best) - 1) // 2]])
 
     odds_against = F.exp(cut - F.col("strength")) * (1 - PASS_SCORE) / PASS_SCORE
-    scored = ranked.withColumn("score", 1 / (1 + odds_against))
+    score = F.when(F.col("n_words") > 0, 1 / (1 + odds_against)).otherwise(0.0)
+    scored = ranked.withColumn("score", score).drop("n_words")
     return scored.withColumn("accepted", F.col("score") >= PASS_SCORE)
 
 
-def _features() -> list[Column]:
+def _measures() -> list[Column]:
     ratios = [*map(ratio, RATIOS), F.try_divide("n_stutters", "n_words")]
-    plain = [*(F.coalesce(value, F.lit(0.0)) for value in ratios), F.log1p("n_words")]
-    return plain + [value * value for value in plain]
+    return [*(F.sqrt(F.coalesce(value, F.lit(0.0))) for value in ratios), F.log1p("n_words")]
+
+
+def _features(measured: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    nearest, width = np.clip(measured, low, high), high - low + LEAST_WIDTH
+    outside = np.minimum(np.abs(measured - nearest) / width, FARTHEST)
+    return np.column_stack([(nearest - low) / width, outside / FARTHEST, outside.max(axis=1)])
 
 
 def _compared(
     described: DataFrame, preferences: DataFrame, max_pairs: int, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of the compared documents, and the rows of each pair's winner and loser."""
+    """The measures of the compared documents, and the rows of each pair's winner and loser."""
     pairs = preferences.select("winner", "loser")
     sample = stage(pairs.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
     named = sample.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     found = described.transform(among(named)).groupBy("doc_id").agg(F.min("x")).collect()
     place = {doc_id: number for number, (doc_id, _) in enumerate(sorted(found))}
-    x = np.array([features for _, features in sorted(found)]).reshape(-1, width)
+    x = np.array([measures for _, measures in sorted(found)]).reshape(-1, width)
     known = sorted((place[a], place[b]) for a, b in sample.collect() if a in place and b in place)
     winners, losers = np.array(known, int).reshape(-1, 2).T
     return x, winners, losers
 
 
-def _bradley_terry(differences: np.ndarray) -> np.ndarray:
-    scale = np.sqrt((differences**2).sum(axis=0) / max(len(differences), 1))
-    scale[scale == 0] = 1
-    return fit_logistic(differences / scale, np.ones(len(differences)), RIDGE) / scale
-
-
 def _quantile_cuts(ranked: DataFrame, unit: float) -> tuple[np.ndarray, np.ndarray]:
     """The strengths at which the corpus can be cut, and the share of it that lies below each."""
     sketch = sketches.sketch(ranked, [], F.exp(F.col("strength") / unit))

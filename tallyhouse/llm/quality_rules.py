@@ -1,11 +1,16 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 What is normal differs: German words are long, and a forum about code is full of symbols. So each
-ratio of ``measures`` is sketched per language and source, and a document is rejected if it lies
-far outside the bulk of its own group. The limits are set from the median and the quartiles, not at
-a percentile, so a group without junk loses nothing and one that is nearly half junk still sheds it.
+ratio is sketched per language and source, and a document is rejected if it lies far outside the
+bulk of its own group. The limits are set from the median and the quartiles, not at a percentile, so
+a group without junk loses nothing and one that is nearly half junk still sheds it.
+
+Distances are measured between square roots, which evens out the scatter of counts. Most documents
+have no symbol or repeated line at all, so quartiles alone would show no spread there. What a single
+occurrence adds to a ratio is therefore sketched too, and its median is part of the spread.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,122 +18,127 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import sketches
 from tallyhouse.llm.arrays import fields_of
-from tallyhouse.llm.measures import ratio, text_counts
+from tallyhouse.llm.measures import WINDOW_WORDS, text_counts
 from tallyhouse.llm.tables import by_shuffle, doc_key, stage, text_of
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-OWN_GROUP, LANGUAGE, CORPUS = range(3)
+BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+QUARTILES = {"lower": 0.25, "median": 0.5, "upper": 0.75}
 
 
 class Rule(NamedTuple):
-    """Limits for one ratio. ``least_spread`` keeps them apart where a group hardly varies."""
+    """A ratio of two of the ``text_counts`` that may not be too high, nor perhaps too low.
+
+    ``step`` is what one further occurrence adds to the numerator.
+    """
 
-    ratio: str
-    least_spread: float
+    name: str
+    numerator: str
+    denominator: str
     has_floor: bool = False
+    step: int = 1
+
+    def ratio(self) -> Column:
+        """The ratio; null for a text without words."""
+        return F.try_divide(self.numerator, self.denominator)
 
 
 RULES = (
-    Rule("word_length", 0.4, has_floor=True),
-    Rule("symbol_share", 0.0125),
-    Rule("capital_share", 0.05),
-    Rule("non_letter_share", 0.055),
-    Rule("dup_line_share", 0.15),
-    Rule("repeat_word_share", 0.11),
+    Rule("word_length", "word_chars", "n_words", has_floor=True),
+    Rule("symbol_share", "n_symbols", "word_chars"),
+    Rule("capital_share", "n_capitals", "word_chars"),
+    Rule("non_letter_share", "n_non_letters", "word_chars"),
+    Rule("dup_lines_per_word", "n_dup_lines", "n_words"),
+    Rule("repeat_word_share", "n_repeat_words", "n_words", step=WINDOW_WORDS),
 )
 
 
-def judge_quality(docs: DataFrame, tolerance: float = 4.0, min_group: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, tolerance: float = 6.0, borrowed: int = 20) -> DataFrame:
     """Measure every row of ``doc_id, text, lang, source`` and decide whether it stays.
 
     Returns ``doc_id``, the ``text_counts``, ``base_failed`` (under 50 words, or over half of them
     in repeats), ``broken_rules`` and ``kept``. A rule is broken by a ratio more than ``tolerance``
-    spreads from its group's median; a ratio on the limit passes. A group of fewer than
-    ``min_group`` documents takes the limits of its language, or else of the corpus.
+    spreads from the median of the group's documents that pass the base test; a ratio on the limit
+    passes. Each group's sketch gets ``borrowed`` further values spread like those of its language,
+    as a language's gets from the corpus, so the smaller a group, the more it leans on them.
 
     A null language or source is a group like any other. A null or empty text has no words and
-    fails the base test. Repeated rows are counted and returned each time.
+    fails the base test, and a text of any length is counted whole. Repeated rows are counted and
+    returned each time. Further columns are ignored, and an empty table gives no rows.
     """
-    return _verdicts(docs, tolerance, min_group).select("doc.doc_id", "*").drop("doc", "group")
+    return _verdicts(docs, tolerance, borrowed).select("doc.doc_id", "*").drop("doc", "group")
 
 
-def drop_low_quality(docs: DataFrame, tolerance: float = 4.0, min_group: int = 100) -> DataFrame:
+def drop_low_quality(docs: DataFrame, tolerance: float = 6.0, borrowed: int = 20) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
-    rejected = by_shuffle(_verdicts(docs, tolerance, min_group).where("NOT kept"))
+    rejected = by_shuffle(_verdicts(docs, tolerance, borrowed).where("NOT kept"))
     same = (doc_key(docs) == rejected["doc"]) & (_group_of(docs) == rejected["group"])
     return docs.join(rejected, same, "left_anti")
 
 
 def ratio_sketches(measured: DataFrame) -> DataFrame:
-    """Sketch every rule's ratio per ``group``. Sketches of several batches can be stacked."""
-    values = F.create_map(*(part for r in RULES for part in (F.lit(r.ratio), ratio(r.ratio))))
-    long_form = measured.select("group", F.explode(values).alias("ratio", "value"))
-    return sketches.sketch(long_form, ["group", "ratio"], F.col("value"))
-
-
-def adaptive_limits(sketched: DataFrame, tolerance: float, min_group: int) -> DataFrame:
-    """Turn ``ratio_sketches`` into one row of ``group, limits``, with two limits per ratio."""
-    keys = ["scope", "ratio"]
-    merged = sketches.merge(sketched.withColumn("scope", F.explode(_scopes_of_group())), keys)
-    quartiles = sketches.quantiles(merged, keys, {"lower": 0.25, "median": 0.5, "upper": 0.75})
-    limits = F.struct(*(_limits(rule, tolerance).alias(rule.ratio) for rule in RULES))
-    by_scope = stage(
-        quartiles.groupBy("scope").agg(F.max("count").alias("count"), limits.alias("limits"))
-    )
+    """Sketch per ``group`` each rule's ratio, and one over each denominator, as a ``series``.
 
-    level = F.col("scope.level")
-    groups = by_scope.where(level == OWN_GROUP).select("scope.group")
-    usable = by_scope.where((F.col("count") >= min_group) | (level == CORPUS))
-    options = groups.withColumn("scope", F.explode(_scopes_of_group()))
-    narrowest = F.min_by("limits", level).alias("limits")
-    return join_hot_keys(options, usable, ["scope"]).groupBy("group").agg(narrowest)
+    Sketches of several batches can be stacked.
+    """
+    series = {rule.name: rule.ratio() for rule in RULES}
+    series |= {rule.denominator: F.try_divide(F.lit(1), rule.denominator) for rule in RULES}
+    values = F.map_from_arrays(F.lit(list(series)), F.array(*series.values()))
+    long_form = measured.select("group", F.explode(values).alias("series", "value"))
+    return sketches.sketch(long_form, ["group", "series"], F.col("value"))
+
+
+def adaptive_limits(sketched: DataFrame, tolerance: float, borrowed: int) -> DataFrame:
+    """Turn ``ratio_sketches`` into rows of ``group, limits``, with two limits per rule."""
+    groups = stage(sketched.withColumn("language", F.struct("group.lang")))
+    corpus = sketches.merge(groups, ["series"])
+    languages = stage(_blended(groups, ["language", "series"], corpus, borrowed))
+    blended = _blended(groups, ["group", "language", "series"], languages, borrowed)
+    quartiles = sketches.quantiles(blended, ["group", "series"], QUARTILES)
+    limits = F.struct(*(_limits(rule, tolerance).alias(rule.name) for rule in RULES))
+    return quartiles.groupBy("group").agg(limits.alias("limits"))
+
+
+def _blended(own: DataFrame, keys: Sequence[str], wider: DataFrame, borrowed: int) -> DataFrame:
+    """The sketches by ``keys``, each with evenly spaced quantiles of that without the first key."""
+    levels = {f"level_{n}": (n + 0.5) / borrowed for n in range(borrowed)}
+    values = F.array(*levels).cast("array<double>").alias("values")
+    lenders = sketches.quantiles(wider, keys[1:], levels).select(*keys[1:], values)
+    takers = join_hot_keys(own.select(*keys).distinct(), lenders, keys[1:])
+    lent = sketches.sketch(takers.withColumn("value", F.explode("values")), keys, F.col("value"))
+    return sketches.merge(own.select(*lent.columns).union(lent), keys)
+
+
+def _verdicts(docs: DataFrame, tolerance: float, borrowed: int) -> DataFrame:
+    identity = doc_key(docs).alias("doc"), _group_of(docs).alias("group")
+    counted = stage(docs.select(*identity, fields_of(text_counts(text_of(docs)))))
+    measured = counted.withColumn("base_failed", F.expr(BASE_FAILED))
+    sketched = ratio_sketches(measured.where("NOT base_failed"))
+    limits = broadcast_if_few(stage(adaptive_limits(sketched, tolerance, borrowed)))
 
+    def broken(rule: Rule) -> Column:
+        own = F.col("limits")[rule.name]
+        return F.when(~rule.ratio().between(own["low"], own["high"]), F.lit(rule.name))
 
-def _verdicts(docs: DataFrame, tolerance: float, min_group: int) -> DataFrame:
-    identity = doc_key(docs).alias("doc"), _group_of(docs).alias("group")
-    measured = stage(docs.select(*identity, fields_of(text_counts(text_of(docs)))))
-    limits = stage(adaptive_limits(ratio_sketches(measured), tolerance, min_group))
-
-    def broken(name: str) -> Column:
-        allowed = ratio(name).between(F.col(f"limits.{name}.low"), F.col(f"limits.{name}.high"))
-        return F.when(~allowed, F.lit(name))
-
-    base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    judged = join_hot_keys(measured, broadcast_if_few(limits), ["group"], "left").select(
-        *measured.columns,
-        F.expr(base_failed).alias("base_failed"),
-        F.array_compact(F.array(*(broken(rule.ratio) for rule in RULES))).alias("broken_rules"),
+    judged = join_hot_keys(measured, limits, ["group"], "left").select(
+        *measured.columns, F.array_compact(F.array(*map(broken, RULES))).alias("broken_rules")
     )
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
 
 
-def _group(lang: Column, source: Column) -> Column:
-    return F.struct(lang.cast("string").alias("lang"), source.cast("string").alias("source"))
-
-
 def _group_of(docs: DataFrame) -> Column:
-    return _group(docs["lang"], docs["source"])
-
-
-def _scopes_of_group() -> Column:
-    """The ever wider sets of documents that a group belongs to."""
-    widened = {
-        OWN_GROUP: F.col("group"),
-        LANGUAGE: _group(F.col("group.lang"), F.lit(None)),
-        CORPUS: _group(F.lit(None), F.lit(None)),
-    }
-    return F.array(
-        *(F.struct(F.lit(n).alias("level"), group.alias("group")) for n, group in widened.items())
-    )
+    return F.struct(*(docs[name].cast("string").alias(name) for name in ("lang", "source")))
 
 
 def _limits(rule: Rule, tolerance: float) -> Column:
-    median = F.col("median")
+    def root(series: str, level: str) -> Column:
+        return F.sqrt(F.max(F.when(F.col("series") == series, F.col(level))))
+
+    lower, median, upper = (root(rule.name, level) for level in QUARTILES)
+    step = rule.step**0.5 * root(rule.denominator, "median")
     # Junk drags one quartile away, so the spread is taken from the side that stayed close.
-    spread = 2 * F.least(median - F.col("lower"), F.col("upper") - median)
-    reach = tolerance * F.greatest(spread, F.lit(rule.least_spread))
-    low = median - reach if rule.has_floor else F.lit(0.0)
-    limits = F.struct(low.alias("low"), (median + reach).alias("high"))
-    return F.max(F.when(F.col("ratio") == rule.ratio, limits))
+    spread = F.hypot(2 * F.least(median - lower, upper - median), step)
+    low = F.greatest(median - tolerance * spread, F.lit(0.0)) if rule.has_floor else F.lit(0.0)
+    return F.struct((low**2).alias("low"), ((median + tolerance * spread) ** 2).alias("high"))

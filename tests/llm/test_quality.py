@@ -1,5 +1,7 @@
 """Quality rules and the learned ranker, on made-up prose and deliberately spoilt copies of it."""
 
+import base64
+import hashlib
 import random
 import re
 from collections import Counter
@@ -10,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import sketches
+from tallyhouse.llm.measures import RATIOS
 from tallyhouse.llm.quality_ranker import preference_pairs, score_quality
-from tallyhouse.llm.quality_rules import drop_low_quality, judge_quality
+from tallyhouse.llm.quality_rules import RULES, drop_low_quality, judge_quality
+from tallyhouse.llm.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose, table
 from tests.support.tables import bag, tuples
 
@@ -60,7 +64,50 @@ def test_limits_follow_the_group_or_else_its_language(spark):
     sound = clean + tables + like_its_language
     docs = documents(spark, [*sound, *junk, (500, None)], clashing=True)
     expected = documents(spark, sound, clashing=True)
-    assert bag(drop_low_quality(docs, min_group=20)) == bag(expected)
+    assert bag(drop_low_quality(docs)) == bag(expected)
+
+
+def test_groups_with_one_median_and_different_spreads_judge_a_text_differently(spark):
+    def with_capitals(seed, percent):
+        words = prose(seed, 400).lower().split()
+        return " ".join(w.upper() if n % 100 < percent else w for n, w in enumerate(words))
+
+    rows = [(n, with_capitals(n, 20), "en", "steady") for n in range(100)]
+    rows += [(100 + n, with_capitals(n, 10 + n % 21), "en", "varied") for n in range(100)]
+    rows += [(200, with_capitals("probe", 60), "en", source) for source in ("steady", "varied")]
+    kept = drop_low_quality(documents(spark, rows))
+    assert bag(kept, "source") == {("steady",): 100, ("varied",): 101}
+
+
+def test_verdicts_equal_those_of_exact_quantiles_within_the_sketch_error(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    judged = judge_quality(docs, tolerance=3).join(docs, "doc_id").where("NOT base_failed")
+    judged = judged.drop("text").toPandas()
+
+    def exact(values, levels):
+        return np.quantile(values, levels, method="inverted_cdf")
+
+    def blended(values, group):
+        levels, lang = (np.arange(20) + 0.5) / 20, judged.lang == group.lang.iloc[0]
+        language = [*values[lang], *exact(values, levels)]
+        return np.sqrt([*values[group.index], *exact(language, levels)])
+
+    decided = Counter()
+    for _, group in judged.groupby(["lang", "source"]):
+        surely_fine, surely_broken = True, False
+        for _, numerator, denominator, has_floor, least in RULES:
+            ratios = judged[numerator] / judged[denominator]
+            lower, median, upper = exact(blended(ratios, group), [0.25, 0.5, 0.75])
+            step = exact(blended(least / judged[denominator], group), 0.5)
+            reach = 3 * np.hypot(2 * min(median - lower, upper - median), step)
+            error = 7 * sketches.RELATIVE_ERROR * (upper + step)
+            distance = np.sqrt(ratios[group.index]) - median
+            distance = distance.abs() if has_floor else distance
+            surely_fine &= distance < reach - error
+            surely_broken |= distance > reach + error
+        assert group.kept[surely_fine].all() and not group.kept[surely_broken].any()
+        decided.update(fine=surely_fine.sum(), broken=surely_broken.sum())
+    assert decided["broken"] > 50 and decided.total() > 0.9 * len(judged)
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
@@ -90,6 +137,38 @@ def test_ranker_is_right_on_held_out_documents_despite_wrong_labels(spark, label
     assert all(0 <= row.score <= 1 and row.accepted == (row.score >= 0.7) for row in scored)
 
 
+def test_junk_of_kinds_that_no_label_shows_is_rejected(spark, sample_dir):
+    # This junk is made up for the test.
+    blob = base64.b64encode(random.Random(1).randbytes(3000)).decode()
+    hashes = "\n".join(hashlib.md5(bytes([n])).hexdigest() for n in range(100))
+    junk = documents(spark, list(zip(range(-5, 0), [blob, hashes, "a" * 5000, "", None])))
+    docs = read_table(spark, sample_dir, "documents").unionByName(junk)
+    scored = score_quality(docs, preference_pairs(read_table(spark, sample_dir, "labels")))
+    assert bag(scored.where("doc_id < 0").selectExpr("score < 0.5")) == {(True,): 5}
+
+
+def test_strengths_equal_a_plain_bradley_terry_fit(spark, labelled):
+    docs = documents(spark, [row[:2] for row in labelled])
+    winners = np.array([n for n, _, good in labelled if good])
+    losers = winners // 5 * 5
+    sides = {"winner": pa.int64(), "loser": pa.int64()}
+    scored = score_quality(docs, table(spark, sides, zip(winners, losers))).orderBy("doc_id")
+
+    counts = judge_quality(docs).orderBy("doc_id").toPandas()
+    ratios = [counts[a] / counts[b] for a, b in [*RATIOS.values(), ("n_stutters", "n_words")]]
+    measures = np.column_stack([*np.sqrt(ratios), np.log1p(counts.n_words)])
+    low, high = np.quantile(measures[winners], [0.02, 0.98], axis=0)
+    inside = (measures.clip(low, high) - low) / (high - low + 0.1)
+    outside = (np.maximum(low - measures, measures - high) / (high - low + 0.1)).clip(0, 4)
+    features = np.column_stack([inside, outside / 4, outside.max(axis=1)])
+    differences, weights = features[winners] - features[losers], np.zeros(features.shape[1])
+    for _ in range(20_000):
+        upset = 1 / (1 + np.exp(differences @ weights))
+        weights += 0.2 * (upset @ differences / len(winners) - 0.01 * weights)
+    expected = features @ weights - np.median(features @ weights)
+    np.testing.assert_allclose(scored.toPandas().strength, expected, atol=1e-3)
+
+
 def test_ranker_cuts_at_a_given_quantile(spark, labelled):
     longer_wins = [(n + 30, n) for n in range(60)]
     preferences = table(spark, {"winner": pa.int64(), "loser": pa.int64()}, longer_wins)
@@ -99,8 +178,10 @@ def test_ranker_cuts_at_a_given_quantile(spark, labelled):
 
 def test_without_preferences_all_documents_tie_and_pass(spark):
     one_class = preference_pairs(table(spark, LABELS, [(1, 1)]))
-    scored = score_quality(documents(spark, [(1, prose(1)), (2, None)]), one_class)
-    assert [accepted for _, accepted in set(tuples(scored, "score", "accepted"))] == [True]
+    scored = score_quality(documents(spark, [(1, prose(1)), (2, "###"), (3, None)]), one_class)
+    first, second, wordless = tuples(scored.orderBy("doc_id"), "score", "accepted")
+    assert first == second and first[1]
+    assert wordless == (0, False)
 
 
 def test_empty_tables(spark):
