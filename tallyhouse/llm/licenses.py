@@ -1,6 +1,6 @@
 """Recognise licences by the digest of their canonical text.
 
-Copies of one licence differ in case, punctuation, line breaks, comment markers, copyright lines and
+Copies of one licence differ in case, punctuation, line breaks, comment markers, the holder and
 spelling. The canonical form removes all of that, so recognition is a hash join with the digests of
 a catalogue. It is exact: a licence with one word changed is a different licence and is not matched.
 """
@@ -9,6 +9,8 @@ import json
 import re
 from collections.abc import Callable
 from importlib import resources
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,23 @@ from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 _MARKERS = r"[^\p{L}\p{N}\n©(]*+"
-COPYRIGHT_LINE = (
-    rf"(?md)^{_MARKERS}(?:copyright:? *(?:\(c\)|©|[0-9<\[{{])|\(c\) *[0-9]|©).*"
+# A copyright statement runs to the end of its line, unless terms follow there: words that open a
+# grant or deny one, or a further sentence that is too long for a name.
+_TERMS = (
+    r"\b(?:not?|permission|redistributions?|(?:licen[cs]ed|released|distributed|available) under"
+    r"|spdx|this (?:file|program|project|software|source|work))\b|(?<=\. )(?:[^\s.]++ ){8}"
+)
+COPYRIGHT_STATEMENT = (
+    rf"(?md)^{_MARKERS}(?:copyright:? *(?:\(c\)|©|[0-9<\[{{])|\(c\) *[0-9]|©).*?(?=$|{_TERMS})"
     rf"(?:\n{_MARKERS}all rights reserved{_MARKERS}$)?"
 )
+# The canonical words between which the BSD and ISC licences name their holder.
+AROUND_HOLDER = (
+    ("neither the name of", "nor the names of"),
+    ("software is provided by", "as is and any"),
+    ("in no event shal", "be liable for any"),
+)
+HOLDER_LETTERS = 100
 # Interchangeable spellings. Documents and catalogue are rewritten alike, so a stem such as the
 # "enc" of "licence" and "offence" is enough, and the result need not be a real word.
 SPELLINGS = {
@@ -73,6 +88,8 @@ RESERVED = ("LicenseRef-All-Rights-Reserved", "All rights reserved.")
 # What follows this line in a long licence is advice on applying it, which copies often leave out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 HEAD_BYTES = 12
+# The most different beginnings and sizes of a catalogue's texts. They become part of the plan.
+MAX_HEADS = 100_000
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -81,7 +98,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Returns ``doc_id``, the ``digest`` of its canonical text, ``is_license`` (the entire text is in
     the catalogue) and the sorted ``licenses`` that the entire text, or any run of its consecutive
     lines, stands for. A text listed under several licences gets them all. A null or empty text,
-    like one without letters or digits, matches nothing. A repeated row is reported once.
+    like one without letters or digits, matches nothing, and a text of any length is searched to its
+    end. A repeated row is reported once. Further columns are ignored, and no rows give none.
     """
     canonical = F.replace(canonical_lines(text_of(catalogue)), F.lit("\n"))
     entries = catalogue.select("license", F.explode(F.array(canonical)).alias("unit"))
@@ -105,11 +123,15 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def canonical_lines(text: Column) -> Column:
-    """Only the letters and digits of each line, in one case and spelling, less copyright lines."""
-    text = F.regexp_replace(lower_case(text), COPYRIGHT_LINE, "")
+    """Only the letters and digits of each line, in one case and spelling, less who holds it."""
+    text = F.regexp_replace(lower_case(text), COPYRIGHT_STATEMENT, "")
     for variant, standard in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")
+    text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^a-z\n\p{L}\p{N}]+", "")
+    for phrases in AROUND_HOLDER:
+        before, after = (phrase.replace(" ", r"\n*+") for phrase in phrases)
+        text = F.regexp_replace(text, rf"(?s)({before}).{{1,{HOLDER_LETTERS}}}?({after})", "$1$2")
+    return text
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -164,9 +186,12 @@ def _unit_digests(entries: DataFrame) -> Callable[[Column], Column]:
     def head(data: Column, start: Column) -> Column:
         return F.crc32(F.substring(data, start + 1, width))
 
-    by_head = entries.groupBy(head(F.col("unit").cast("binary"), F.lit(0)).alias("head"))
-    rows = by_head.agg(F.collect_set(F.octet_length("unit")).alias("sizes")).collect()
-    listed = F.lit(json.dumps([row.asDict() for row in rows]))
+    shapes = entries.select(head(F.col("unit").cast("binary"), F.lit(0)), F.octet_length("unit"))
+    pairs = sorted(shapes.distinct().take(MAX_HEADS + 1))
+    if len(pairs) > MAX_HEADS:
+        raise ValueError(f"the catalogue has over {MAX_HEADS} kinds of text; scan for it in parts")
+    by_head = [(first, [size for _, size in own]) for first, own in groupby(pairs, itemgetter(0))]
+    listed = F.lit(json.dumps([{"head": first, "sizes": own} for first, own in by_head]))
     sizes = F.map_from_entries(F.from_json(listed, "array<struct<head long, sizes array<int>>>"))
 
     def search(text: Column) -> Column:

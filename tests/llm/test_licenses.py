@@ -1,11 +1,18 @@
 """Licence texts and notices. The copyright holders are made up."""
 
+import re
 import textwrap
+from collections import defaultdict
 from importlib import resources
 
 import pytest
 
-from tallyhouse.llm.licenses import built_in_catalogue, read_catalogue, scan_licenses
+from tallyhouse.llm.licenses import (
+    built_in_catalogue,
+    canonical_lines,
+    read_catalogue,
+    scan_licenses,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import tuples
 
@@ -45,6 +52,14 @@ CASES = {
     "without its appendix": (APACHE[: APACHE.index("APPENDIX")], True, ("Apache-2.0",)),
     "long licence that quotes its header": (GPL, True, ("GPL-3.0", "GPL-3.0-or-later")),
     "long licence inside a file": (f"{prose(1)}\n{GPL}", False, ("GPL-3.0", "GPL-3.0-or-later")),
+    "all on one line": (f"Copyright (c) 2020 A. {' '.join(MIT.split())}", True, ("MIT",)),
+    "holder and notice": ("Copyright 2020 Acme. Licensed under the MIT License.", True, ("MIT",)),
+    "holder named in the terms": (
+        re.sub(r"(?i)the\s+copyright\s+holders?", "Acme Corp., Inc.", BSD),
+        True,
+        ("BSD-3-Clause",),
+    ),
+    "holder and denial": ("Copyright 2020 Acme. Not released under the MIT License.", False, ()),
     "negated notice": ("Not released under the MIT License.", False, ()),
     "only a holder": ("Copyright 2001 A. Nobody", False, ()),
 }
@@ -61,6 +76,18 @@ def test_recognition(scanned, number, name):
     assert [row[2:] for row in scanned if row[0] == number] == [CASES[name][1:]]
 
 
+def test_the_scan_equals_a_search_of_all_runs_of_lines(spark, scanned):
+    catalogue, known = built_in_catalogue(spark), defaultdict(set)
+    for name, text in tuples(catalogue.select("license", canonical_lines(catalogue.text))):
+        known[text.replace("\n", "")].add(name)
+    docs = documents(spark, [(n, text) for n, (text, _, _) in enumerate(CASES.values())])
+    for doc_id, text in tuples(docs.select("doc_id", canonical_lines(docs.text))):
+        lines = text.split()
+        runs = ("".join(lines[a : b + 1]) for b in range(len(lines)) for a in range(b + 1))
+        expected = sorted({name for run in runs for name in known.get(run, ())})
+        assert [list(row[3]) for row in scanned if row[0] == doc_id] == [expected]
+
+
 def test_variants_share_a_digest(scanned):
     assert len({digest for doc_id, digest, *_ in scanned if doc_id in (0, 2, 3)}) == 1
 
