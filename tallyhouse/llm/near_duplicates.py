@@ -5,14 +5,15 @@ into families of candidates, and within a family the exact similarities are work
 is reported on an estimate. They are compared in tiles of bounded size, and a tile returns one row
 per set: its number of links and one set that it is connected to.
 
-A family that is too large for one tile is first compared with one member, its pivot. The Jaccard
-distance is a metric, so all sets within half the allowed distance of the pivot, the core, are
-linked to each other and need not meet. Only the fringe is cut into blocks that meet all blocks.
+A family that is too large for one tile is split into a core, whose members need not meet, and a
+fringe, whose blocks meet all blocks. Where links are counted, the core is what lies within half the
+allowed distance of the family's centre, the shingles that most members have: the Jaccard distance
+is a metric, so all those sets are linked to each other. Where only classes matter, the core is the
+largest group that two random dealings into single tiles connect.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,12 +27,17 @@ from tallyhouse.llm.chosen_path import SKETCH_BITS, SearchPlan, candidate_links
 from tallyhouse.llm.shingles import first_connected, jaccard, min_samples, shingle_sets
 from tallyhouse.llm.tables import by_shuffle, doc_key, stage, text_of
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.grouping import stack
+from tallyhouse.operators.grouping import stack, top_per_group
 from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 
 PORTION_BYTES = 1 << 20
+# So many members vote on the centre of a family. They decide only how much work is saved.
+VOTERS = 15
 TILE = ["family", "left_block", "right_block"]
 
+# Adds ``in_core`` to the members of large families.
+Marker = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -39,6 +45,7 @@ class JaccardJoin:
 
     A text with fewer words than a shingle matches only the same words. Null, empty and blank texts
     are copies of each other, and so are repeated rows. A similarity equal to the threshold links.
+    Texts of any length are compared whole. Further columns are ignored, and no rows give none.
 
     Attributes:
         threshold: The least Jaccard similarity of a link.
@@ -63,7 +70,7 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar enough, of which ``n_copies`` have the
         very same shingles.
         """
-        described, sets, linked = self._join(docs, core_from=(1 + self.threshold) / 2)
+        described, sets, linked = self._join(docs, self._core_around_centre)
         per_set = sets.join(linked, "id", "left").selectExpr(
             "fingerprint",
             "coalesce(leader, id).doc.doc_id AS class_id",
@@ -75,14 +82,13 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The row of ``docs`` with the smallest id in each class, with all its columns."""
-        # As no links are counted, the core can take every set that is linked to the pivot.
-        _, sets, linked = self._join(docs, core_from=self.threshold)
+        _, sets, linked = self._join(docs, self._connected_core)
         leaders = sets.select("id").join(linked.where("id != leader"), "id", "left_anti")
         rows = docs.select(_id_of(docs), F.struct("*").alias("row"))
         kept = rows.join(by_shuffle(leaders), "id", "left_semi")
         return kept.dropDuplicates(["id"]).select("row.*")
 
-    def _join(self, docs: DataFrame, core_from: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _join(self, docs: DataFrame, find_core: Marker) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Every document, every distinct set, and ``id, leader, links`` of the sets with links."""
         plan = SearchPlan.of(self.threshold, self.recall)
         texts = docs.select(_id_of(docs), text_of(docs).alias("text"))
@@ -94,7 +100,7 @@ class JaccardJoin:
         sets = stage(by_set.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *shared))
 
         families = connected_components(candidate_links(sets, plan, self.bucket_size))
-        verified = self._verified(self._members(families, sets, texts), core_from)
+        verified = self._verified(self._members(families, sets, texts), find_core)
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         linked = connected_components(verified).join(links, "node")
         return described, sets, linked.selectExpr("node AS id", "component AS leader", "links")
@@ -121,31 +127,25 @@ class JaccardJoin:
 
     def _members(self, families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The sets of all families, with their text and whether the family is ``large``."""
-        placed = families.selectExpr(
-            "node AS id", "component AS pivot", "xxhash64(component) AS family"
-        )
+        placed = families.selectExpr("node AS id", "xxhash64(component) AS family")
         members = stage(placed.join(sets.select("id", "copies", "shingles"), "id"))
         sizes = members.groupBy("family").agg((self._blocks(F.lit(True)) > 1).alias("large"))
         wanted = by_shuffle(join_hot_keys(members, sizes, ["family"]))
         return stage(texts.join(wanted, "id").dropDuplicates(["id"]))
 
-    def _verified(self, members: DataFrame, core_from: float) -> DataFrame:
+    def _verified(self, members: DataFrame, find_core: Marker) -> DataFrame:
         """Rows ``node, neighbour, links`` that connect the classes and sum to each set's links."""
-        schema = members.selectExpr("id AS node", "id AS neighbour", "copies AS links").schema
         small, large = members.where("NOT large"), members.where("large")
         meetings = small.withColumns({"block": F.lit(0), "other": F.lit(0)})
         if large.isEmpty():
-            return stage(_as_tiles(meetings).mapInArrow(self._verify, schema))
+            return self._compared(meetings)
 
-        pivots = large.where("id = pivot").selectExpr("family", "text AS pivot_text")
-        marked_schema = large.withColumn("in_core", F.lit(True)).schema
-        mark = partial(self._mark_core, core_from)
-        marked = stage(join_hot_keys(large, pivots, ["family"]).mapInArrow(mark, marked_schema))
-        in_core = F.col("in_core")
+        marked, in_core = stage(find_core(large)), F.col("in_core")
         layouts = marked.groupBy("family").agg(
             self._blocks(~in_core).alias("fringe"),
             self._blocks(in_core).alias("core"),
             F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("id"))).alias("hub"),
         )
         placed = join_hot_keys(marked, broadcast_if_few(stage(layouts)), ["family"])
         # The blocks of the fringe come first, and are the only ones that a block of the core meets.
@@ -154,20 +154,47 @@ class JaccardJoin:
             "IF(in_core, fringe + pmod(xxhash64(id), core), pmod(xxhash64(id), fringe)) AS block",
             "explode(sequence(0, IF(in_core, fringe, fringe + core) - 1)) AS other",
         )
-        within_core = placed.where(in_core).selectExpr("id", "pivot", "core_copies - copies AS n")
-        tiles = _as_tiles(stack(meetings, across))
-        return stage(tiles.mapInArrow(self._verify, schema)).union(stage(within_core))
-
-    def _mark_core(self, core_from: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+        within_core = placed.where(in_core).selectExpr("id", "hub", "core_copies - copies AS n")
+        return self._compared(stack(meetings, across)).union(stage(within_core))
+
+    def _compared(self, meetings: DataFrame) -> DataFrame:
+        schema = meetings.selectExpr("id AS node", "id AS neighbour", "copies AS links").schema
+        return stage(_as_tiles(meetings).mapInArrow(self._verify, schema))
+
+    def _connected_core(self, large: DataFrame) -> DataFrame:
+        sizes = stage(large.groupBy("family").agg(self._blocks(F.lit(True)).alias("blocks")))
+        dealings = "array(pmod(xxhash64(id, 1), blocks), blocks + pmod(xxhash64(id, 2), blocks))"
+        dealt = join_hot_keys(large, broadcast_if_few(sizes), ["family"])
+        tiles = dealt.withColumn("block", F.explode(F.expr(dealings)))
+        groups = connected_components(self._compared(tiles.withColumn("other", F.col("block"))))
+        grouped = stage(large.select("id", "family").join(groups, F.expr("id = node")))
+        largest = grouped.groupBy("family").agg(F.max(F.struct("size", "component")).alias("best"))
+        core = join_hot_keys(grouped, largest, ["family"]).where("component = best.component")
+        found = large.join(by_shuffle(core.selectExpr("id", "true AS in_core")), "id", "left")
+        return found.fillna({"in_core": False})
+
+    def _core_around_centre(self, large: DataFrame) -> DataFrame:
+        drawn = large.select("family", "text", F.xxhash64("id").alias("lot"))
+        voters = top_per_group(drawn, ["family"], ["lot"], VOTERS, "rank")
+        in_order = voters.repartition("family").sortWithinPartitions("family")
+        centres = stage(in_order.mapInArrow(self._centres, "family long, centre binary"))
+        marked = large.withColumn("in_core", F.lit(True)).schema
+        return join_hot_keys(large, centres, ["family"]).mapInArrow(self._mark_core, marked)
+
+    def _centres(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["family"], "text", PORTION_BYTES):
+            sets, bounds = shingle_sets(rows["text"], self.words), group_bounds(rows, ["family"])
+            centres = [_held_by_most(sets[first:end]).tobytes() for first, end in pairwise(bounds)]
+            yield pa.record_batch({"family": rows["family"].take(bounds[:-1]), "centre": centres})
+
+    def _mark_core(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text", PORTION_BYTES):
-            pivots = rows["pivot_text"].dictionary_encode()
-            pivot_sets = shingle_sets(pivots.dictionary, self.words)
-            sets = shingle_sets(rows["text"], self.words)
+            centres = (np.frombuffer(centre, np.uint64) for centre in rows["centre"].to_pylist())
             in_core = [
-                jaccard([own, pivot_sets[pivot]], slice(1), slice(1, 2)).item() >= core_from
-                for own, pivot in zip(sets, pivots.indices.tolist())
+                jaccard(pair, slice(1), slice(1, 2)).item() >= (1 + self.threshold) / 2
+                for pair in zip(shingle_sets(rows["text"], self.words), centres)
             ]
-            yield rows.drop_columns("pivot_text").append_column("in_core", pa.array(in_core))
+            yield rows.drop_columns("centre").append_column("in_core", pa.array(in_core))
 
     def _verify(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, TILE, "text", PORTION_BYTES):
@@ -219,5 +246,10 @@ def _as_tiles(meetings: DataFrame) -> DataFrame:
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "on_right", "id")
 
 
+def _held_by_most(sets: list[np.ndarray]) -> np.ndarray:
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def _roots(similar: np.ndarray) -> np.ndarray:
     return first_connected(len(similar), lambda one, others: similar[one, others])

@@ -75,20 +75,39 @@ def test_the_smallest_id_of_each_class_stays_once(spark):
     assert bag(kept) == bag(documents(spark, expected, clashing=True))
 
 
-def test_a_large_family_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    rows = [(n, edited(prose("close", 400), n, 1)) for n in range(300)]
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of rows that went into each round of tiles."""
+    counts = []
 
     def counted_tiles(meetings, as_tiles=near_duplicates._as_tiles):
-        compared.append(meetings.count())
+        counts.append(meetings.count())
         return as_tiles(meetings)
 
     monkeypatch.setattr(near_duplicates, "_as_tiles", counted_tiles)
+    return counts
+
+
+@pytest.mark.parametrize("words, edits", [(400, 1), (200, 2)])
+def test_a_large_family_is_counted_without_comparing_its_pairs(spark, compared, words, edits):
+    rows = [(n, edited(prose("close", words), n, edits)) for n in range(300)]
     classes = JaccardJoin(bucket_size=12, block_size=16).classes(documents(spark, rows))
     assert bag(classes, "class_id", "n_links") == {(0, 299): 300}
     assert compared == [0]
 
 
+def test_a_loose_family_is_reduced_without_comparing_what_is_connected(spark, compared):
+    rows = [(n, edited(prose("loose", 240), n, 3)) for n in range(1200)]
+    rows += [(2000 + n, edited(prose("loose", 240), f"far {n}", 6)) for n in range(20)]
+    kept = JaccardJoin(block_size=60).keep_one_per_class(documents(spark, rows))
+    sets = shingle_sets(pa.array([text for _, text in rows]), 5)
+    reached = (jaccard(sets, slice(None), slice(None)) >= 0.8) | np.eye(len(rows), dtype=bool)
+    for _ in range(len(rows).bit_length()):
+        reached = np.linalg.matrix_power(reached.astype(np.float32), 2) > 0
+    assert bag(kept, "doc_id") == {rows[first][:1]: 1 for first in reached.argmax(axis=1)}
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_empty_table_gives_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
 
