@@ -39,7 +39,8 @@ class Decontaminator:
 
     A null or empty text has no words, so it neither matches nor is matched. An item that is listed
     twice counts once; one without an id marks words but is not listed. Repeated documents get the
-    same result each.
+    same result each, and a text of any length is scanned whole. Further columns are ignored, an
+    empty benchmark marks nothing, and no documents give no rows.
 
     Attributes:
         benchmark: The test items.

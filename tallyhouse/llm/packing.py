@@ -33,7 +33,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     All other columns are carried along; ones with those two names are replaced. Every row gets a
     slot of its own, repeated rows included, and a sequence is filled from offset 0 without gaps.
-    A length that is null, below 1 or above ``capacity`` raises ``ValueError``.
+    Pieces of one length take their slots in the order of a hash of ``doc_id, piece``, then of those
+    two. An empty table gives no sequence, and a length that is null, below 1 or above ``capacity``
+    raises ``ValueError``.
     """
     spark = pieces.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     two with the same extent the one stays whose kind the format or context speaks for, or else the
     likelier, or else the one of the earlier generator.
 
-    A null or empty text has no spans, and repeated rows get the same result each.
+    A null or empty text has no spans, a text of any length is searched whole, and repeated rows get
+    the same result each. Further columns are ignored, and an empty table gives no rows.
     """
     return _with_spans(docs.select("doc_id", "text"), model).select("row.doc_id", "spans")
 

@@ -41,7 +41,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_variants: int = 20
     Texts are taken as UTF-8 bytes. All occurrences go, also overlapping ones and those within one
     document; no match crosses documents. Returns for each row ``doc_id, n_bytes, spans, kept``:
     the maximal removed runs as ``start, end`` and the remaining bytes, which can end inside a
-    character. A null text is empty. Repeated rows are copies of each other.
+    character. A null text is empty. Repeated rows are copies of each other. A text of any length is
+    searched whole, further columns are ignored, and an empty table gives no rows.
 
     ``max_variants`` is the number of different fragments of one anchor that a shard takes. It
     bounds a task's memory and does not change the result.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import scratch_folder
+from tallyhouse.sources.files import Location
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,10 +22,17 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files behind it are released at once.
     """
+    return stage_at(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``stage``, into a folder that is new or holds an earlier attempt at the same table."""
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    folder = Location(spark, path)
+    folder.require_replaceable()
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, mode="overwrite", compression="zstd")
+    folder.mark_complete()
     return spark.read.schema(rows.schema).parquet(path)
 
 
