@@ -4,7 +4,10 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 tables ``documents`` and ``benchmark``. All but the last return documents. Junk goes first, so that
 the join has less to compare. Redaction changes texts, so it follows the stages that match them.
 
-    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+Every stage reads texts of any length whole, and turns an empty table into an empty one. Further
+columns, whatever their names, pass through unchanged until packing leaves them out.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--work FOLDER]
 """
 
 import argparse
@@ -17,33 +20,54 @@ from tallyhouse.llm.decontamination import Decontaminator
 from tallyhouse.llm.near_duplicates import JaccardJoin
 from tallyhouse.llm.packing import pack, sequences
 from tallyhouse.llm.quality_rules import drop_low_quality
-from tallyhouse.llm.tables import read_table, stage
+from tallyhouse.llm.tables import read_table, stage_at
 from tallyhouse.llm.tokens import token_pieces
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, scratch_folder
+from tallyhouse.sources.files import Location
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules of their language and source reject."""
+    """Drop the documents that the rules of their language and source reject.
+
+    Null and empty texts go. A null language or source is a group of its own, a ratio right on a
+    limit passes, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null, empty and blank texts are one group, and so are repeated rows. A null id counts as the
+    largest, and a hash of the text decides between equal ids.
+    """
     return JaccardJoin().keep_one_per_class(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words in benchmark passages."""
+    """Drop the documents that have a twentieth or more of their words in benchmark passages.
+
+    Null and empty texts have no words and stay. Repeated rows stay or go together, and rows that
+    share an id, or have none, are judged each by its own text.
+    """
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).drop_documents(docs)
 
 
 def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks such as ``[EMAIL]``. No document is dropped."""
+    """Replace personal data and secrets by marks such as ``[EMAIL]``. No document is dropped.
+
+    Null and empty texts stay as they are, repeated rows are changed alike, and of overlapping spans
+    the first names the mark.
+    """
     return pii.redact(docs, pii.default_model(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece of just the end token. Repeated rows and null ids get places
+    of their own, and pieces of one length take theirs in the order of a hash of the id.
+    """
     return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -56,11 +80,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored in the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each for the next under ``work_dir``.
+
+    By default that is a new folder in the shared one. A run that is given the folder of a stopped
+    run on the same input resumes at the first stage that did not finish.
+    """
+    folder, resuming = work_dir or scratch_folder(spark), True
     rows = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        rows = stage(apply(spark, rows, sf_dir))
+    for name, apply in STAGES:
+        path = f"{folder}/{name}"
+        resuming = resuming and Location(spark, path).is_complete()
+        rows = spark.read.parquet(path) if resuming else stage_at(apply(spark, rows, sf_dir), path)
     return rows
 
 
@@ -68,8 +99,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume")
     args = parser.parse_args()
-    sequences(run(build_session(), args.input)).write.parquet(args.output)
+    sequences(run(build_session(), args.input, args.work)).write.parquet(args.output)
 
 
 if __name__ == "__main__":
