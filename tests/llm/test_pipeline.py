@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus in which each stage has something to do."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -10,16 +11,17 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallyhouse.llm.tokens import DEFAULT_TOKENIZER, TOKEN_ID
 from tests.llm.corpus import benchmark, documents, odd_rows, prose
+from tests.support.tables import bag
 
 TEST_ITEM = prose("test item", 30)
 
 
 @pytest.fixture
 def run_on(spark, tmp_path):
-    def run(rows):
+    def run(rows, work_dir=None):
         documents(spark, rows, clashing=True).write.parquet(f"{tmp_path}/documents.parquet")
         benchmark(spark, [(1, TEST_ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
-        return corpus_pipeline.run(spark, str(tmp_path))
+        return corpus_pipeline.run(spark, str(tmp_path), work_dir)
 
     return run
 
@@ -45,3 +47,47 @@ def test_every_stage_takes_effect(run_on):
 
 def test_empty_corpus_gives_no_pieces(run_on):
     assert run_on([]).count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, staying",
+    [
+        ("quality_rules", range(4, 11)),
+        ("near_duplicates", [0, 3, 4, 5, 6, 7, 9, 10]),
+        ("decontamination", range(11)),
+        ("pii_redaction", range(11)),
+    ],
+)
+def test_a_stage_alone_on_odd_rows_and_on_none(spark, tmp_path, name, staying):
+    benchmark(spark, [(1, TEST_ITEM)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    apply, odd = dict(corpus_pipeline.STAGES)[name], odd_rows()
+    for rows, expected in [(odd, [odd[n] for n in staying]), ([], [])]:
+        docs = documents(spark, rows, clashing=True)
+        result = apply(spark, docs, str(tmp_path))
+        assert result.dtypes == docs.dtypes
+        assert bag(result) == bag(documents(spark, expected, clashing=True))
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "none"])
+def test_packing_alone_starts_every_row_once(spark, rows):
+    pieces = corpus_pipeline.packing(spark, documents(spark, rows, clashing=True), "unused")
+    assert bag(pieces.where("piece = 0"), "doc_id") == Counter(row[:1] for row in rows)
+    assert pieces.where("doc_id IN (9001, 9002) AND length != 1").isEmpty()
+
+
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, run_on, tmp_path, monkeypatch):
+    started = []
+
+    def counted(spark, docs, folder):
+        started.append("first")
+        return docs
+
+    def failing_once(spark, docs, folder):
+        started.append("second")
+        return docs.where(f"assert_true({len(started)} > 2, 'stop made up for the test') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counted), ("second", failing_once)])
+    with pytest.raises(Exception, match="stop made up"):
+        run_on([(1, "text")], f"{tmp_path}/work")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").count() == 1
+    assert started == ["first", "second", "second"]
