@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import as_total, or_zero
 from tallyhouse.operators.activity import with_member_name
 from tallyhouse.operators.grouping import stack
-from tallyhouse.operators.ordered import accumulate, last_before, running_sum
-from tallyhouse.session import materialize
+from tallyhouse.operators.ordered import accumulate, last_before, running_sum, store_and_accumulate
 
 # The order of events that share an instant. A deposit then still precedes the withdrawal, and a
 # bet counts as paid since the deposit but not as paid before the withdrawal.
@@ -24,8 +23,8 @@ def withdrawal_turnover(cash: DataFrame, bets: DataFrame, members: DataFrame) ->
     """
     totals = ["bet_count", "stake_total", "net_total"]
     deposit = F.when(F.col("event") == DEPOSIT, F.struct("entry_id", "amount", *totals))
-    entries = accumulate(
-        materialize(_with_play_so_far(cash, bets, members)),
+    entries = store_and_accumulate(
+        _with_play_so_far(cash, bets, members),
         ["member_id"],
         EVENT_ORDER,
         deposit=last_before(deposit),
