@@ -157,7 +157,10 @@ class BetSlotJob(StatefulJob):
                 *measures,
             )
         )
-        return stack(slots, self.source("members").select("member_name"))
+        profiles = self.source("members").select("member_name")
+        if not profiles.isStreaming:
+            return slots.withColumn("member_name", F.lit(None).cast(TEXT))
+        return stack(slots, profiles)
 
     @contextmanager
     def member_slots(self, batch: DataFrame) -> Iterator[DataFrame]:

@@ -116,9 +116,11 @@ class WalletBalances(StatefulJob):
         profiles = self.source("members").selectExpr("member_id", "member_name AS player_name")
         wallets = self.spark.readStream.schema(OPENINGS).parquet(self._openings.folder)
         names = F.explode(F.array_distinct(F.array(F.lit(None), "player_name")))
+        rows = wallets.withColumn("player_name", names)
+        if not profiles.isStreaming:
+            return rows
         unnamed = materialize(self._openings.read().where("player_name IS NULL"))
-        named_later = profiles.join(unnamed.drop("player_name"), "member_id")
-        return wallets.withColumn("player_name", names).unionByName(named_later)
+        return rows.unionByName(profiles.join(unnamed.drop("player_name"), "member_id"))
 
 
 class PlaySessions(BetSlotJob):

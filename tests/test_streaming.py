@@ -299,6 +299,12 @@ def test_a_stream_can_come_from_elsewhere_and_be_narrowed(example, store):
     assert tuples(balances, "member_id", "central_balance") == [(ANN, 150)]
 
 
+@pytest.mark.parametrize("job, members", [(PlaySessions, {ANN, 4}), (WalletBalances, {ANN, 2})])
+def test_the_members_can_be_a_fixed_frame(example, store, job, members):
+    result = job(example.replacing(members=example["members"]), store).catch_up()
+    assert {member for (member,) in tuples(result, "member_id")} == members
+
+
 def test_a_batch_that_does_not_follow_the_stored_ones_is_refused(feed, store):
     job = CentralBalances(feed.inputs, store)
     with pytest.raises(OutOfOrderError):
