@@ -93,11 +93,13 @@ class Location:
         """The bytes stored at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's direct children; none if it is absent."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in the folder that begin with ``prefix``; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
+        pattern = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{literal_glob(prefix)}*")
+        children = self._system.listStatus(self._path, pattern)
+        return sorted(child.getPath().getName() for child in children)
 
     def files(self) -> list[StoredFile]:
         """The files directly in the folder, by name; hidden ones included."""

@@ -92,8 +92,7 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The values that have a folder, in ascending order."""
         prefix = f"{self.column}="
-        names = Location(self.spark, self.path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in Location(self.spark, self.path).names(prefix)]
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """Read the given partitions, all of which must exist."""
