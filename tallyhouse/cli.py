@@ -18,7 +18,7 @@ from tallyhouse.inputs import Inputs
 from tallyhouse.jobs import audit, daily, exchange, upkeep
 from tallyhouse.jobs.delivery import rebuild_from_sources
 from tallyhouse.jobs.extract import run_extract
-from tallyhouse.jobs.migration import Source, take_over
+from tallyhouse.jobs.migration import Source, convert_sources, take_over
 from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.jobs.readings import absorb_readings
 from tallyhouse.jobs.rebuild import run_rebuild
@@ -26,7 +26,7 @@ from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.queries import named_queries
-from tallyhouse.schemas import INPUTS, WALLET, WALLET_SNAPSHOT
+from tallyhouse.schemas import INPUTS, WALLET
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.sources.conversion import Dump
@@ -214,7 +214,8 @@ def _take_over(inputs, store, sources, cutoff, carried_date):
 )
 def _absorb(inputs, store, snapshot_date, readings, names):
     """Work wallets that were read again into a stored snapshot."""
-    rows = _source(inputs, readings, names=names).converted(WALLET_SNAPSHOT)
+    source = _source(inputs, readings, names=names)
+    rows = convert_sources(inputs, {"wallet_snapshot": source})["wallet_snapshot"]
     return absorb_readings(inputs, store, snapshot_date, rows).where("status != 'carried'")
 
 

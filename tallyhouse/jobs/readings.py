@@ -11,6 +11,7 @@ from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.status import stage
 from tallyhouse.operators.balances import as_snapshot
 from tallyhouse.operators.catalog import CATALOG_TABLES
+from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.wallets import drop_shared_wallets, latest_readings, one_reading_per_id
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.schemas import ADJUSTMENTS, WALLET
@@ -60,10 +61,10 @@ def _absorb(inputs: Inputs, store: Store, day: date, readings: DataFrame) -> Non
         .withColumn("status", F.expr("IF(status IN ('carried', 'reread'), 'reread', 'opened')"))
     )
     rebuild = Rebuild(inputs, day, newer).pinned()
-    fresh = rebuild.closings().select("*", F.lit(day).alias("snapshot_date"), _adjustment())
-    standing = _adjustments(store, day).join(rebuild.wallets, WALLET, "left_anti")
+    standing = held.where("status != 'carried'").join(rebuild.wallets, WALLET, "left_anti")
+    rows = stack(rebuild.closings(), standing).withColumn("snapshot_date", F.lit(day))
     # The adjustments go first: one that the snapshot does not show yet is simply made again.
-    adjusted = store.adjustments.replace(fresh.to(ADJUSTMENTS).unionByName(standing), [day])
+    adjusted = store.adjustments.replace(rows.select("*", _adjustment()).to(ADJUSTMENTS), [day])
 
     restated = adjusted.join(inputs.catalog.key_of_product, "product_id", "left").select(
         *WALLET, F.struct("wallet_key", "captured_at", "closing").alias("new")
@@ -80,14 +81,11 @@ def _absorb(inputs: Inputs, store: Store, day: date, readings: DataFrame) -> Non
     store.snapshots.replace(as_snapshot(balances, F.lit(day)), [day])
 
 
-def _adjustments(store: Store, day: date) -> DataFrame:
-    return store.adjustments.read_partitions([day] if store.adjustments.has(day) else [])
-
-
 def _with_history(store: Store, day: date) -> DataFrame:
-    """The snapshot, with the ``status`` and ``daily_closing`` of the adjustments that it shows."""
+    """The snapshot, with ``status, balance, daily_closing`` of the adjustments that it shows."""
+    stored = store.adjustments.read_partitions([day] if store.adjustments.has(day) else [])
     shown = [*WALLET, "captured_at", "closing"]
-    adjustments = _adjustments(store, day).select(*shown, "status", "daily_closing")
+    adjustments = stored.select(*shown, "status", "balance", "daily_closing")
     history = {
         "status": F.expr("coalesce(status, 'carried')"),
         "daily_closing": F.expr("IF(status IS NULL, closing, daily_closing)"),

@@ -64,3 +64,11 @@ def test_later_days_continue_from_readings_even_if_recomputed(spark, example, st
 
     stored = bag(store.snapshots.read().where("opening + change_total = closing"))
     assert bag(run_backfill(example, store, DAY, on("03-11"))) == stored
+
+
+def test_a_reading_gives_way_to_a_newer_one_from_an_earlier_snapshot(spark, example, store, absorb):
+    run_backfill(example, store, DAY, on("03-11"))
+    absorb_readings(example, store, on("03-11"), frame(spark, WALLET_SNAPSHOT, READINGS[:1]))
+    absorb([(27, ANN, ALPHA, at("03-09"), None, 20)])
+    assert (ANN, ALPHA, 20) in tuples(run_daily(example, store, on("03-11")), *WALLET, "closing")
+    assert store.adjustments.read(on("03-11")).isEmpty()
