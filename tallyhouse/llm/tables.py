@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.files import Location
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,22 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a compressed table in the shared folder, and read them from it.
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a compressed table in a new folder, and read them from it.
 
-    The table outlives any executor, so the shuffle files behind it are released at once.
+    By default that lies in the shared folder. The table outlives any executor, so the shuffle files
+    behind it are released at once.
     """
-    return stage_at(rows, scratch_folder(rows.sparkSession))
-
-
-def stage_at(rows: DataFrame, path: str) -> DataFrame:
-    """Like ``stage``, into a folder that is new or holds an earlier attempt at the same table."""
     spark = rows.sparkSession
-    folder = Location(spark, path)
-    folder.require_replaceable()
+    path = path or scratch_folder(spark)
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, mode="overwrite", compression="zstd")
-    folder.mark_complete()
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
