@@ -11,6 +11,7 @@ columns, whatever their names, pass through unchanged until packing leaves them
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyhouse.llm.decontamination import Decontaminator
 from tallyhouse.llm.near_duplicates import JaccardJoin
 from tallyhouse.llm.packing import pack, sequences
 from tallyhouse.llm.quality_rules import drop_low_quality
-from tallyhouse.llm.tables import read_table, stage_at
+from tallyhouse.llm.tables import read_table, stage
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.session import build_session, scratch_folder
 from tallyhouse.sources.files import Location
@@ -86,12 +87,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     By default that is a new folder in the shared one. A run that is given the folder of a stopped
     run on the same input resumes at the first stage that did not finish.
     """
-    folder, resuming = work_dir or scratch_folder(spark), True
+    folder = work_dir or scratch_folder(spark)
     rows = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        path = f"{folder}/{name}"
-        resuming = resuming and Location(spark, path).is_complete()
-        rows = spark.read.parquet(path) if resuming else stage_at(apply(spark, rows, sf_dir), path)
+        attempts = [f"{folder}/{attempt}" for attempt in Location(spark, folder).names(f"{name}-")]
+        if finished := [path for path in attempts if Location(spark, path).is_complete()]:
+            rows = spark.read.parquet(finished[0])
+        else:
+            path = f"{folder}/{name}-{uuid.uuid4().hex}"
+            rows = stage(apply(spark, rows, sf_dir), path)
+            Location(spark, path).mark_complete()
     return rows
 
 
