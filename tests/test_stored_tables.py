@@ -117,7 +117,7 @@ def test_a_failed_write_leaves_the_whole_table_readable(spark, tmp_path):
     assert sorted(tuples(table.replace(table.read().where("id > 0")))) == [(1,), (2,)]
 
 
-def test_a_whole_table_is_written_once_and_survives_a_task_that_fails_while_writing(spark, tmp_path):
+def test_a_whole_table_is_written_once_and_survives_a_task_failing_midway(spark, tmp_path):
     table, shared = Table(spark, str(tmp_path / "whole")), Path(urlparse(shared_folder(spark)).path)
     earlier = table.replace(spark.range(3))
     kept_aside = set(shared.rglob("*"))
@@ -166,7 +166,7 @@ def test_ledger_archive_opens_only_the_months_of_a_range(spark, messy_dir, store
 
 
 @pytest.mark.parametrize("write", ["store", "add"])
-def test_one_day_of_a_ledger_that_came_shuffled_reads_few_rows(spark, many_partitions, store, write):
+def test_one_day_of_a_shuffled_ledger_reads_few_rows(spark, many_partitions, store, write):
     """A third of the entries fall on one instant; the others come in no order at all."""
     minute = "IF(id % 3 = 0, 0, pmod(xxhash64(id), 30 * 1440))"
     time = f"TIMESTAMP_NTZ '2020-03-01' + {minute} * INTERVAL 1 MINUTE AS added_at"
