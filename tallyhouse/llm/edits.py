@@ -137,9 +137,9 @@ class _Front:
     least audit by the time it is settled.
     """
 
-    def __init__(self, origins: list[Node], edges: Callable[[Node], Iterator[Edge]], direction: int):
-        self.labels: dict[Node, Label] = dict.fromkeys(origins, (0, ""))
-        self.heap = sorted((0, direction * node[0], node) for node in origins)
+    def __init__(self, starts: list[Node], edges: Callable[[Node], Iterator[Edge]], direction: int):
+        self.labels: dict[Node, Label] = dict.fromkeys(starts, (0, ""))
+        self.heap = sorted((0, direction * node[0], node) for node in starts)
         self._edges = edges
         self._direction = direction
 
