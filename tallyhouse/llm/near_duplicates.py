@@ -8,8 +8,8 @@ per set: its number of links and one set that it is connected to.
 A family that is too large for one tile is split into a core, whose members need not meet, and a
 fringe, whose blocks meet all blocks. Where links are counted, the core is what lies within half the
 allowed distance of the family's centre, the shingles that most members have: the Jaccard distance
-is a metric, so all those sets are linked to each other. Where only classes matter, the core is the
-largest group that two random dealings into single tiles connect.
+is a metric, so all those sets are linked to each other. Where only classes matter and that leaves
+a wide fringe, the core is the largest group that two random dealings into single tiles connect.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,6 +33,8 @@ from tallyhouse.operators.joins import broadcast_if_few, join_hot_keys
 PORTION_BYTES = 1 << 20
 # So many members vote on the centre of a family. They decide only how much work is saved.
 VOTERS = 15
+# Up to this many blocks of fringe, meeting all blocks costs less than looking for a better core.
+NARROW_FRINGE = 8
 TILE = ["family", "left_block", "right_block"]
 
 # Adds ``in_core`` to the members of large families.
@@ -82,7 +84,7 @@ class JaccardJoin:
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The row of ``docs`` with the smallest id in each class, with all its columns."""
-        _, sets, linked = self._join(docs, self._connected_core)
+        _, sets, linked = self._join(docs, self._core_of_one_class)
         leaders = sets.select("id").join(linked.where("id != leader"), "id", "left_anti")
         rows = docs.select(_id_of(docs), F.struct("*").alias("row"))
         kept = rows.join(by_shuffle(leaders), "id", "left_semi")
@@ -140,7 +142,7 @@ class JaccardJoin:
         if large.isEmpty():
             return self._compared(meetings)
 
-        marked, in_core = stage(find_core(large)), F.col("in_core")
+        marked, in_core = find_core(large), F.col("in_core")
         layouts = marked.groupBy("family").agg(
             self._blocks(~in_core).alias("fringe"),
             self._blocks(in_core).alias("core"),
@@ -161,6 +163,12 @@ class JaccardJoin:
         schema = meetings.selectExpr("id AS node", "id AS neighbour", "copies AS links").schema
         return stage(_as_tiles(meetings).mapInArrow(self._verify, schema))
 
+    def _core_of_one_class(self, large: DataFrame) -> DataFrame:
+        marked = self._core_around_centre(large)
+        fringes = marked.groupBy("family").agg(self._blocks(~F.col("in_core")).alias("blocks"))
+        is_narrow = fringes.where(F.col("blocks") > NARROW_FRINGE).count() == 0
+        return marked if is_narrow else self._connected_core(large)
+
     def _connected_core(self, large: DataFrame) -> DataFrame:
         sizes = stage(large.groupBy("family").agg(self._blocks(F.lit(True)).alias("blocks")))
         dealings = "array(pmod(xxhash64(id, 1), blocks), blocks + pmod(xxhash64(id, 2), blocks))"
@@ -171,7 +179,7 @@ class JaccardJoin:
         largest = grouped.groupBy("family").agg(F.max(F.struct("size", "component")).alias("best"))
         core = join_hot_keys(grouped, largest, ["family"]).where("component = best.component")
         found = large.join(by_shuffle(core.selectExpr("id", "true AS in_core")), "id", "left")
-        return found.fillna({"in_core": False})
+        return stage(found.fillna({"in_core": False}))
 
     def _core_around_centre(self, large: DataFrame) -> DataFrame:
         drawn = large.select("family", "text", F.xxhash64("id").alias("lot"))
@@ -179,7 +187,7 @@ class JaccardJoin:
         in_order = voters.repartition("family").sortWithinPartitions("family")
         centres = stage(in_order.mapInArrow(self._centres, "family long, centre binary"))
         marked = large.withColumn("in_core", F.lit(True)).schema
-        return join_hot_keys(large, centres, ["family"]).mapInArrow(self._mark_core, marked)
+        return stage(join_hot_keys(large, centres, ["family"]).mapInArrow(self._mark_core, marked))
 
     def _centres(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["family"], "text", PORTION_BYTES):
