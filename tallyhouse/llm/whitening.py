@@ -1,8 +1,8 @@
 """Whiten embeddings, so that their principal components are uncorrelated and of unit variance.
 
 Identical vectors are grouped first. Each distinct one enters the covariance once, weighted by its
-number of copies or by one, is whitened once, and is joined back to its rows by a digest. A vector
-that a third of the corpus shares thus costs as much as any other.
+number of copies or by one, is whitened once, and is joined back to its rows by a 128-bit digest.
+A vector that a third of the corpus shares thus costs as much as any other.
 
 Tasks centre their vectors on their own mean before they multiply them, and their results are merged
 in a tree by the rule of Chan, Golub and LeVeque (1979). One pass is enough, and a large mean does
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tallyhouse.llm.arrays import fields_of
 from tallyhouse.llm.batches import Batches
 from tallyhouse.llm.tables import stage
 from tallyhouse.operators.joins import join_hot_keys
@@ -154,11 +155,10 @@ def whiten(
     Axes of equal variance are any orthogonal ones. Where the vectors span fewer directions than
     ``components``, the whitened ones are shorter; an empty table gives no axes and no rows.
     """
-    usable = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) <= LARGEST_ENTRY)
-    # Adding zero turns -0.0 into 0.0, which would otherwise get another digest.
-    vector = F.transform("embedding", lambda entry: entry + 0).alias("vector")
-    rows = embeddings.select("vec_id", "embedding").where(usable).select("vec_id", vector)
-    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256)).alias("digest")
+    usable = F.forall("vector", lambda entry: F.abs(entry.cast("double")) <= LARGEST_ENTRY)
+    given = embeddings.select("vec_id", F.col("embedding").alias("vector"))
+    rows = given.select(fields_of(F.struct("*"))).where(usable)
+    digest = F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
 
     grouped = rows.groupBy("vector").agg(F.count("*").alias("copies"))
     stored = stage(grouped.withColumn("width", F.size("vector")))
