@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROSECOND, as_datetime, month_key, within
 from tallyhouse.schemas import ACCOUNT_LOG, DATE, MONTHLY_LOG, extended
+from tallyhouse.session import materialize
 from tallyhouse.sources.parquet import PartitionedTable
 
 MONTH = "log_month"
@@ -54,9 +55,12 @@ class LedgerArchive(PartitionedTable):
 
         Copies of an entry are counted, and only the ones that are not stored yet are added. Doing
         it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.
+        Only the months of those entries are opened.
         """
-        given, stored = (rows.select(*ACCOUNT_LOG.names) for rows in (log, self.read()))
-        self.add(given.where(loaded).exceptAll(stored.where(loaded)))
+        entries = materialize(log.select(*ACCOUNT_LOG.names).where(loaded))
+        months = {month for (month,) in with_month(entries).select(MONTH).distinct().collect()}
+        stored = self.read_partitions(months.intersection(self.partitions()))
+        self.add(entries.exceptAll(stored.select(*ACCOUNT_LOG.names).where(loaded)))
 
     def months(self) -> list[date]:
         """The first day of each month that has a folder."""
