@@ -4,10 +4,12 @@ from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.functions.clock import on_days, within
@@ -53,13 +55,22 @@ class Inputs:
         """The products with their rules and game types."""
         return Catalog(self.__getitem__)
 
+    @cached_property
+    def archive(self) -> LedgerArchive | None:
+        """The ledger by month, if it was given so or its folder is laid out so."""
+        if "account_log" in self._given:
+            given = self._given["account_log"]
+            return given if isinstance(given, LedgerArchive) else None
+        folder = LedgerArchive(self.spark, self.path("account_log"))
+        return folder if folder.partitions() else None
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def ledger(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The ledger entries with ``start <= added_at < end``."""
-        if archive := self._archive:
+        if archive := self.archive:
             entries = self._filtered("account_log", archive.between(start, end))
         else:
             entries = entries_between(self._open("account_log"), start, end)
@@ -67,7 +78,7 @@ class Inputs:
 
     def ledger_months(self) -> list[date]:
         """The first day of each month of the ledger; none unless it is kept by month."""
-        return self._archive.months() if self._archive else []
+        return self.archive.months() if self.archive else []
 
     def bets_paid(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The bets with ``start <= payout_time < end``."""
@@ -97,6 +108,11 @@ class Inputs:
         """The inputs as a job that started at ``moment`` saw them."""
         return self._narrowed("loaded_at", within("loaded_at", end=moment))
 
+    def is_known(self) -> Column:
+        """Test whether a row was loaded early enough for these inputs to show it."""
+        tests = (condition for column, condition in self._filters if column == "loaded_at")
+        return reduce(and_, tests, F.lit(True))
+
     def for_members(self, member_ids: Iterable[int]) -> "Inputs":
         """The inputs of some members only. Bets narrow down when they are joined to the members."""
         return self._narrowed("member_id", is_one_of("member_id", member_ids))
@@ -161,15 +177,6 @@ class Inputs:
             self._opened[name] = rows.read() if isinstance(rows, LedgerArchive) else rows
         return self._filtered(name, self._opened[name])
 
-    @cached_property
-    def _archive(self) -> LedgerArchive | None:
-        """The ledger by month, if it was given so or its folder is laid out so."""
-        if "account_log" in self._given:
-            given = self._given["account_log"]
-            return given if isinstance(given, LedgerArchive) else None
-        folder = LedgerArchive(self.spark, self.path("account_log"))
-        return folder if folder.partitions() else None
-
     def _filtered(self, name: str, rows: DataFrame) -> DataFrame:
         for column, condition in self._filters:
             if column in INPUTS[name].names:

@@ -29,6 +29,7 @@ def run_report(
         if balances is None:
             closings = closing_balances(inputs, store, report_date)
             balances = closings.selectExpr("member_id", "closing AS opening")
-        report = store.reports.replace(gap_report(inputs, balances, report_date), [report_date])
+        rows = gap_report(inputs, balances, report_date, store.month_edges)
+        report = store.reports.replace(rows, [report_date])
         store.report_history.add_distinct(report, report_date)
         return report

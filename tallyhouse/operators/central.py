@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, MICROSECOND, instant, whole_steps
+from tallyhouse.functions.clock import DAY, MICROSECOND, instant, month_key, whole_steps
 from tallyhouse.operators.joins import join_hot_keys
 
 _OFFER = "IF(micros < 0, new_balance, old_balance)"
@@ -86,6 +86,22 @@ def central_balance_daily(log: DataFrame, first: date, last: date) -> DataFrame:
     return midnights.select("balance_date", "member_id", nearest["offer"].alias("central_opening"))
 
 
+def month_edges(log: DataFrame) -> DataFrame:
+    """The one or two entries of a member's month that can be nearest to a moment outside it.
+
+    Of entries that would serve equally well, the one that was loaded first is kept.
+    """
+    entry, micros = F.struct(*log.columns).alias("entry"), F.col("micros")
+
+    def nearest(distance: Column, offer: str) -> Column:
+        rank = _candidate(distance, F.col(offer)).alias("rank")
+        return F.min(F.struct(rank, "loaded_at", entry))["entry"]
+
+    both = F.array(nearest(micros, "old_balance"), nearest(-micros, "new_balance"))
+    months = _timed_from(log, date(1970, 1, 1)).groupBy("member_id", month_key("added_at"))
+    return months.agg(F.array_distinct(both).alias("edges")).select(F.inline("edges"))
+
+
 def _timed_from(log: DataFrame, origin: date) -> DataFrame:
     micros = whole_steps(F.col("added_at") - instant(origin), MICROSECOND)
     return log.where("added_at IS NOT NULL").withColumn("micros", micros)

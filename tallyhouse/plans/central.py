@@ -1,4 +1,4 @@
-"""Finding some members' central balances without reading the ledger's whole history."""
+"""Finding members' central balances without reading the ledger's whole history."""
 
 from datetime import date, datetime, timedelta
 
@@ -11,23 +11,37 @@ from tallyhouse.operators.central import central_balance_at, nearest_offers
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import among
 from tallyhouse.session import materialize
+from tallyhouse.sources.month_edges import MonthEdges
 
 # The distance of a member for whom no entry has been found yet.
 UNSEEN = 2**63 - 1
 
 
-def search_central_balances(inputs: Inputs, members: DataFrame, moment: date) -> DataFrame:
+def central_balances(inputs: Inputs, moment: date, edges: MonthEdges | None = None) -> DataFrame:
+    """``central_balance_at`` for all members, from the ledger's start on.
+
+    With a table of ``edges``, a ledger that is kept by month is opened only for the month of
+    ``moment``, one that the start cuts, and those whose stored edges cannot stand for them.
+    """
+    months = _months(inputs)
+    if not months or edges is None:
+        return central_balance_at(inputs.ledger(inputs.settings.ledger_start), moment)
+    return central_balance_at(_evidence(inputs, months, moment, edges), moment)
+
+
+def search_central_balances(
+    inputs: Inputs, members: DataFrame, moment: date, edges: MonthEdges | None = None
+) -> DataFrame:
     """``central_balance_at`` for the members that a frame names, from the ledger's start on.
 
     A ledger that is kept by month is searched outward from ``moment``. A month is opened only while
     it could hold an entry as near as some member's best so far, and only those members are looked
     for. Each round opens twice as many months, so a member without any entry costs few rounds.
-    Any other ledger is read once.
+    Any other ledger is read once. ``edges`` stand in for months as in ``central_balances``.
     """
-    start, wanted = inputs.settings.ledger_start, members.select("member_id")
-    months = [month for month in inputs.ledger_months() if month >= start.replace(day=1)]
+    months, wanted = _months(inputs), members.select("member_id")
     if not months:
-        return central_balance_at(inputs.ledger(start), moment).join(wanted, "member_id", "semi")
+        return central_balances(inputs, moment).join(wanted, "member_id", "semi")
 
     unopened = sorted((_micros_away(month, moment), month) for month in months)
     distance = F.col("distance_micros")
@@ -38,7 +52,7 @@ def search_central_balances(inputs: Inputs, members: DataFrame, moment: date) ->
         settled.append(best.where(~can_improve))
         searching = best.where(can_improve)
 
-        log = stack(*(inputs.ledger(max(month, start), next_month(month)) for _, month in ring))
+        log = _evidence(inputs, [month for _, month in ring], moment, edges)
         offers = central_balance_at(log.transform(among(searching.select("member_id"))), moment)
         best = nearest_offers(stack(offers, searching))
         if unopened:
@@ -49,6 +63,25 @@ def search_central_balances(inputs: Inputs, members: DataFrame, moment: date) ->
     return stack(best, *settled).where(distance < UNSEEN)
 
 
+def _months(inputs: Inputs) -> list[date]:
+    first = inputs.settings.ledger_start.replace(day=1)
+    return [month for month in inputs.ledger_months() if month >= first]
+
+
+def _evidence(
+    inputs: Inputs, months: list[date], moment: date, edges: MonthEdges | None
+) -> DataFrame:
+    """Entries of ``months`` that give the same balances at ``moment`` as all of theirs do."""
+    start, parts, covered = inputs.settings.ledger_start, [], []
+    if edges is not None:
+        own = date(moment.year, moment.month, 1)
+        outside = [month for month in months if month >= start and month != own]
+        if covered := edges.cover(inputs.archive, outside, inputs.is_known()):
+            parts.append(inputs.replacing(account_log=edges.of_months(covered)).ledger())
+    rest = (month for month in months if month not in covered)
+    return stack(*parts, *(inputs.ledger(max(month, start), next_month(month)) for month in rest))
+
+
 def _micros_away(month: date, moment: date) -> int:
     """How near to ``moment`` an entry of the month can be."""
     moment, following = as_datetime(moment), next_month(month)

@@ -8,8 +8,9 @@ from tallyhouse.functions.clock import DAY
 from tallyhouse.functions.ids import is_one_of
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators import revenue
-from tallyhouse.operators.central import central_balance_at, central_balance_daily
-from tallyhouse.plans.central import search_central_balances
+from tallyhouse.operators.central import central_balance_daily
+from tallyhouse.plans.central import central_balances, search_central_balances
+from tallyhouse.sources.month_edges import MonthEdges
 
 
 def member_amounts(inputs: Inputs, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -17,12 +18,15 @@ def member_amounts(inputs: Inputs, start: date | None = None, end: date | None =
     return revenue.member_amounts(inputs.ledger(start, end), inputs.summary(start, end))
 
 
-def gap_report(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
+def gap_report(
+    inputs: Inputs, balances: DataFrame, day: date, edges: MonthEdges | None = None
+) -> DataFrame:
     """The gap report of ``day``; ``balances`` holds each wallet's ``opening`` on that day.
 
     Only a member who was active on the day can have a negative gap. If those fill the report, as
     on any busy day, the balances, the names and the nearest months of the ledger are searched for
-    them alone. On a quieter day anyone in the ledger may take a place, so all of it is read.
+    them alone. On a quieter day anyone in the ledger may take a place, so all months count;
+    a table of their ``edges`` spares reading them again for each report.
     """
     size = inputs.settings.report_size
     totals = revenue.member_totals(member_amounts(inputs, day, day + DAY))
@@ -32,9 +36,9 @@ def gap_report(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
         totals = inputs.spark.createDataFrame(leaders)
         inputs = inputs.for_members(member_ids)
         balances = balances.where(is_one_of("member_id", member_ids))
-        central = search_central_balances(inputs, totals, day)
+        central = search_central_balances(inputs, totals, day, edges)
     else:
-        central = central_balance_at(inputs.ledger(inputs.settings.ledger_start), day)
+        central = central_balances(inputs, day, edges)
     return revenue.gap_report(totals, balances, central, inputs["members"], day, size)
 
 

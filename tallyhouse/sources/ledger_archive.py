@@ -19,6 +19,11 @@ NO_MONTH = "unknown"
 LOG_DAY = "log_day"
 
 
+def month_name(day: date) -> str:
+    """The value of ``log_month`` for a day, such as ``202002``."""
+    return f"{day.year:04}{day.month:02}"
+
+
 def with_month(log: DataFrame) -> DataFrame:
     """Add the month and day on which each entry was made, however late it was loaded."""
     month = F.coalesce(month_key("added_at"), F.lit(NO_MONTH))
@@ -29,7 +34,7 @@ def entries_between(log: DataFrame, start: date | None, end: date | None) -> Dat
     """Keep the entries with ``start <= added_at < end``, skipping months and days if possible."""
     first, last = _days_touched(start, end)
     if MONTH in log.columns:
-        log = log.where(F.col(MONTH).between(_month_name(first), _month_name(last)))
+        log = log.where(F.col(MONTH).between(month_name(first), month_name(last)))
     if LOG_DAY in log.columns:
         bounds = (F.expr(f"DATE '{day}'") for day in (first, last))
         log = log.where(F.isnull(LOG_DAY) | F.col(LOG_DAY).between(*bounds))
@@ -73,7 +78,7 @@ class LedgerArchive(PartitionedTable):
 
     def between(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """Read the entries with ``start <= added_at < end``."""
-        first, last = map(_month_name, _days_touched(start, end))
+        first, last = map(month_name, _days_touched(start, end))
         months = [month for month in self.partitions() if first <= month <= last]
         return entries_between(self.read_partitions(months), start, end).drop(LOG_DAY)
 
@@ -87,7 +92,3 @@ def _clustered(log: DataFrame) -> DataFrame:
 def _days_touched(start: date | None, end: date | None) -> tuple[date, date]:
     last = (as_datetime(end) - MICROSECOND).date() if end else date.max
     return as_datetime(start or date.min).date(), last
-
-
-def _month_name(day: date) -> str:
-    return f"{day.year:04}{day.month:02}"

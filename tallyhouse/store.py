@@ -10,6 +10,7 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.sources.bucketed import BucketedTable
 from tallyhouse.sources.ledger_archive import LedgerArchive
 from tallyhouse.sources.merged import MergedTable
+from tallyhouse.sources.month_edges import MonthEdges
 from tallyhouse.sources.parquet import DatedTable, Table
 
 BETS_PER_FOLDER = 1 << 24
@@ -40,6 +41,7 @@ class Store:
         self.replays = self._dated("replays", schemas.REPLAY)
         self.watchlists = self._dated("watchlists", schemas.WATCHLISTS)
         self.ledger = LedgerArchive(spark, self.path("monthly_ledger"))
+        self.month_edges = MonthEdges(spark, self.path("month_edges"))
         self.current_bets = MergedTable(
             spark, self.path("current_bets"), schemas.BETS, ["bet_id"], "bet_id", BETS_PER_FOLDER
         )
