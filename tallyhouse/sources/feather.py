@@ -108,8 +108,9 @@ class _Decoder:
                 yield from self._decoded(uri, pa.BufferReader(content.as_buffer()), slice(None))
 
     def _decoded(self, uri: str, source: pa.NativeFile, wanted: slice) -> Iterator[pa.RecordBatch]:
+        names = {self.names.get(name, name) for name in self.declared.names}
         try:
-            for part in _parts(source, wanted):
+            for part in _parts(source, wanted, names):
                 columns = [self._column(part, declared) for declared in self.declared]
                 yield from pa.table(columns, schema=self.declared).to_batches(ROWS_PER_BATCH)
         except (KeyError, pa.ArrowException) as error:
@@ -169,11 +170,13 @@ def _is_first_version(source: pa.NativeFile) -> bool:
     return source.read(len(FIRST_VERSION_MAGIC)) == FIRST_VERSION_MAGIC
 
 
-def _parts(source: pa.NativeFile, wanted: slice) -> Iterator[pa.Table]:
+def _parts(source: pa.NativeFile, wanted: slice, names: Collection[str]) -> Iterator[pa.Table]:
+    """The ``wanted`` batches. Only the columns with these ``names`` are read and unpacked."""
     if _is_first_version(source):
         yield feather.read_table(source, use_threads=False)
         return
-    reader = pa.ipc.open_file(source)
+    places = [n for n, name in enumerate(pa.ipc.open_file(source).schema.names) if name in names]
+    reader = pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=places))
     # This has the columns checked even if the shard has no rows.
     yield reader.schema.empty_table()
     for number in range(reader.num_record_batches)[wanted]:

@@ -67,6 +67,20 @@ def test_a_large_shard_is_read_by_several_tasks(spark, messy, tmp_path):
     assert tuples(rows) == tuples(log)
 
 
+def test_columns_that_are_not_declared_stay_unread(spark, tmp_path, address):
+    shard = pa.table({"Name": ["Alpha"], "product_id": [1], "remark": ["unused " * 100]})
+    path, zstd_magic = tmp_path / "products", b"\x28\xb5\x2f\xfd"
+    feather.write_feather(shard, path, "zstd")
+    # Damage made up for the test: the last column can no longer be unpacked.
+    before, _, after = path.read_bytes().rpartition(zstd_magic)
+    path.write_bytes(before + bytes(len(zstd_magic)) + after)
+    with pytest.raises(OSError, match="ZSTD"):
+        feather.read_table(path)
+
+    shards = FeatherShards(spark, address, "products", {"product_name": "Name"})
+    assert tuples(shards.converted(PRODUCTS)) == [(1, "Alpha")]
+
+
 def test_a_faulty_hidden_shard_is_named_wherever_it_lies(spark, tmp_path, address):
     feather.write_feather(pa.table({"product_id": [1]}), tmp_path / "_products")
     with pytest.raises(PySparkException, match="_products does not fit"):
