@@ -13,7 +13,6 @@ from tallyhouse.functions.clock import instant, shift_hours
 from tallyhouse.functions.labels import transfer_direction, transfer_wallet_key
 from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.catalog import Catalog
-from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.schemas import WALLET
 
@@ -61,18 +60,18 @@ def attribute_bets(
 
 
 def condense_bets(bets: DataFrame, placed_after: Column) -> DataFrame:
-    """Fold the bets placed after a moment into one per player and game type, keeping their sum.
+    """Fold the bets placed after a moment into one per player and game type, keeping their sums.
 
-    Past the last capture a bet's exact times no longer matter to a rebuild, so the longer the
-    period, the more of its bets are summed on the map side instead of being joined one by one.
+    Past the last capture a bet's exact times no longer matter to a rebuild, so such bets are summed
+    on the map side instead of being joined one by one. The others go through the same aggregate
+    under their own times, so the bets are read once and a busy player's stay spread out.
     """
-    later = (
-        bets.where(F.col("bet_time") > placed_after)
-        .groupBy("player_name", "game_type")
-        .agg(F.min("bet_time").alias("bet_time"), F.sum("net_amount").alias("net_amount"))
-    )
-    is_other = (F.col("bet_time") <= placed_after) | F.isnull("bet_time") | placed_after.isNull()
-    return stack(bets.where(is_other), later)
+    marked = bets.withColumn("is_later", F.col("bet_time") > placed_after)
+    times = (F.expr(f"IF(is_later, NULL, {time})") for time in ("bet_time", "payout_time"))
+    firsts = (F.min(name).alias(name) for name in ("bet_id", "bet_time", "payout_time"))
+    sums = (F.sum(name).alias(name) for name in ("stake", "net_amount"))
+    folded = marked.groupBy("player_name", "game_type", "is_later", *times).agg(*firsts, *sums)
+    return folded.select("bet_id", "player_name", *BET_FACTS)
 
 
 def classify_transfers(log: DataFrame, catalog: Catalog) -> DataFrame:

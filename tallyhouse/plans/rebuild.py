@@ -160,12 +160,18 @@ class Rebuild:
 
     def _event_sums(self, voided: DataFrame | None, seen: Observation | None = None) -> DataFrame:
         inputs, bets = self.inputs, self.period_bets()
-        if as_datetime(self.cutoff) > inputs.settings.captured_to:
+        if self._condensing_pays():
             bets = activity.condense_bets(bets, self.wallets.agg(F.max("captured_at")).scalar())
         played = activity.wallet_bets(bets, inputs["members"], inputs.catalog, seen)
         moved = activity.classify_transfers(self.ledger(), inputs.catalog)
         return deltas.rebuild_terms(self.wallets, played, moved, voided)
 
+    def _condensing_pays(self) -> bool:
+        """It saves a bet placed after the capture two shuffles, and costs any other bet one."""
+        settings = self.inputs.settings
+        since_capture = as_datetime(self.cutoff) - settings.captured_to
+        return 2 * since_capture > settings.captured_to - as_datetime(settings.rebuild_start)
+
     def _void_bets(self) -> DataFrame:
         inputs = self.inputs
         voided, offset = inputs.void_bets(), inputs.settings.feed_offset_hours

@@ -23,7 +23,9 @@ from tallyhouse.jobs.extract import run_extract
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
+from tallyhouse.operators.deltas import capture_bet_deltas
 from tallyhouse.operators.history import balance_periods
+from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.queries.statements import statement
 from tallyhouse.schemas import BETS, DATE, ID, INPUTS, SNAPSHOT, TOTAL, WALLET, columns
 from tallyhouse.sources.footers import FEW_FILES
@@ -32,6 +34,7 @@ from tests.support.spark import failing
 from tests.support.tables import arrow_table, assert_same, at, bag, frame, on, run_sql, tuples
 
 CUTOFF = on("03-07")
+LATE_CUTOFF = on("04-01")
 
 
 @pytest.fixture
@@ -126,7 +129,8 @@ def test_unmapped_bets_are_listed_and_stop_a_strict_rebuild(spark, example, stor
     assert store.unmapped_bets.read().isEmpty()
 
 
-def test_a_rebuild_reads_the_bets_once_when_none_is_unmapped(spark, example, store):
+@pytest.mark.parametrize("cutoff", [CUTOFF, on("03-08"), LATE_CUTOFF], ids=str)
+def test_a_rebuild_reads_the_bets_once_when_none_is_unmapped(spark, example, store, cutoff):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -135,16 +139,25 @@ def test_a_rebuild_reads_the_bets_once_when_none_is_unmapped(spark, example, sto
             yield batch
 
     inputs = example.replacing(bets=example["bets"].mapInArrow(counted, BETS))
-    run_rebuild(inputs, store, CUTOFF, strict=True)
+    run_rebuild(inputs, store, cutoff, strict=True)
     assert rows_read.value == len(EXAMPLE["bets"])
 
 
+def test_a_long_rebuild_sums_condensed_bets_as_it_would_single_ones(spark, messy_dir):
+    rebuild = Rebuild.of(Inputs(spark, messy_dir), LATE_CUTOFF).pinned()
+    sums = "straddle_change", "later_change", "counted_twice"
+    any_change = " OR ".join(f"{name} != 0" for name in sums)
+    one_by_one = bag(capture_bet_deltas(rebuild.bets()).where(any_change), *WALLET, *sums)
+    assert bag(rebuild.terms().where(any_change), *WALLET, *sums) == one_by_one != {}
+
+
 @pytest.mark.parametrize("others", [[], EXAMPLE["bets"]], ids=["alone", "among others"])
 def test_an_unmapped_bet_without_player_or_time_is_noticed(spark, example, store, others):
     stray = (9, None, None, None, at("03-01"), 1, 1, at("03-02"))
     inputs = example.replacing(bets=frame(spark, BETS, [*others, stray]))
-    with pytest.raises(UnmappedGameError, match="1 bets"):
-        run_rebuild(inputs, store, on("03-08"), strict=True)
+    for cutoff in (on("03-08"), LATE_CUTOFF):
+        with pytest.raises(UnmappedGameError, match="1 bets"):
+            run_rebuild(inputs, store, cutoff, strict=True)
 
 
 def test_a_rebuild_can_fill_in_the_wallets_that_the_capture_skipped(example, store):
