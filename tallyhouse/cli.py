@@ -23,7 +23,7 @@ from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.jobs.readings import absorb_readings
 from tallyhouse.jobs.rebuild import run_rebuild
 from tallyhouse.jobs.reconcile import run_reconciliation
-from tallyhouse.jobs.report import run_report
+from tallyhouse.jobs.report import run_central_openings, run_funds_statement, run_report
 from tallyhouse.plans.rebuild import Rebuild
 from tallyhouse.queries import named_queries
 from tallyhouse.schemas import INPUTS, WALLET
@@ -249,6 +249,18 @@ def _report(inputs, store, report_date):
     return run_report(inputs, store, report_date).orderBy("gap", "member_id")
 
 
+@_command("central-openings", _date("first", "first date"), _date("last", "last one"))
+def _central_openings(inputs, store, first, last):
+    """Store each member's central balance at the start of every day of a period."""
+    return run_central_openings(inputs, store, first, last).orderBy("member_id", "balance_date")
+
+
+@_command("funds", _date("day", "a day that has been rolled forward, normally yesterday"))
+def _funds(inputs, store, day):
+    """Store each member's funds before and after a day, and the change that nothing explains."""
+    return run_funds_statement(inputs, store, day).orderBy("unexplained", "member_id")
+
+
 @_command("reconcile", _CUTOFF, _switch("--start-over", "run finished stages again"))
 def _reconcile(inputs, store, cutoff, start_over):
     """Run or resume extract, rebuild, daily step and report."""

@@ -1,13 +1,16 @@
-"""The report job: one day's gap report, kept both as the latest version and in a history."""
+"""The report jobs: a day's gap report and funds statement, and members' central balances."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import DAY, days_through
 from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.daily import closing_balances
 from tallyhouse.jobs.status import stage
-from tallyhouse.plans.report import gap_report
+from tallyhouse.plans.central import daily_central_balances
+from tallyhouse.plans.report import funds_statement, gap_report
 from tallyhouse.store import Store
 
 REPORT_TABLES = ("members", "account_log", "daily_summary")
@@ -33,3 +36,27 @@ def run_report(
         report = store.reports.replace(rows, [report_date])
         store.report_history.add_distinct(report, report_date)
         return report
+
+
+def run_central_openings(inputs: Inputs, store: Store, first: date, last: date) -> DataFrame:
+    """Store and return each member's central balance at every midnight from ``first`` to ``last``.
+
+    Those dates are replaced whole, and other stored dates are left alone.
+    """
+    days = days_through(first, last)
+    with stage(f"find the central balances from {first} to {last}"):
+        inputs.check("account_log", record=store.checked)
+        openings = daily_central_balances(inputs, first, last, store.month_edges)
+        return store.central_openings.replace(openings, days)
+
+
+def run_funds_statement(inputs: Inputs, store: Store, day: date) -> DataFrame:
+    """Store and return each member's funds at both ends of ``day``, and the unexplained change.
+
+    The day must have been rolled forward: the wallets are those of the snapshot dated a day later.
+    """
+    with stage(f"state the funds of {day}"):
+        snapshot = store.snapshots.read(day + DAY)
+        inputs.check("account_log", "daily_summary", record=store.checked)
+        rows = funds_statement(inputs, snapshot, day, store.month_edges)
+        return store.statements.replace(rows.withColumn("statement_date", F.lit(day)), [day])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MICROSECOND, as_datetime, next_month
 from tallyhouse.inputs import Inputs
-from tallyhouse.operators.central import central_balance_at, nearest_offers
+from tallyhouse.operators.central import central_balance_at, central_balance_daily, nearest_offers
 from tallyhouse.operators.grouping import stack
 from tallyhouse.operators.joins import among
 from tallyhouse.session import materialize
@@ -23,10 +23,17 @@ def central_balances(inputs: Inputs, moment: date, edges: MonthEdges | None = No
     With a table of ``edges``, a ledger that is kept by month is opened only for the month of
     ``moment``, one that the start cuts, and those whose stored edges cannot stand for them.
     """
-    months = _months(inputs)
-    if not months or edges is None:
-        return central_balance_at(inputs.ledger(inputs.settings.ledger_start), moment)
-    return central_balance_at(_evidence(inputs, months, moment, edges), moment)
+    return central_balance_at(_all_evidence(inputs, moment, moment, edges), moment)
+
+
+def daily_central_balances(
+    inputs: Inputs, first: date, last: date, edges: MonthEdges | None = None
+) -> DataFrame:
+    """``central_balance_daily`` for all members, from the ledger's start on.
+
+    ``edges`` stand in for the months outside the period, as in ``central_balances``.
+    """
+    return central_balance_daily(_all_evidence(inputs, first, last, edges), first, last)
 
 
 def search_central_balances(
@@ -52,7 +59,7 @@ def search_central_balances(
         settled.append(best.where(~can_improve))
         searching = best.where(can_improve)
 
-        log = _evidence(inputs, [month for _, month in ring], moment, edges)
+        log = _evidence(inputs, [month for _, month in ring], moment, moment, edges)
         offers = central_balance_at(log.transform(among(searching.select("member_id"))), moment)
         best = nearest_offers(stack(offers, searching))
         if unopened:
@@ -64,18 +71,29 @@ def search_central_balances(
 
 
 def _months(inputs: Inputs) -> list[date]:
-    first = inputs.settings.ledger_start.replace(day=1)
+    first = _month_of(inputs.settings.ledger_start)
     return [month for month in inputs.ledger_months() if month >= first]
 
 
+def _month_of(moment: date) -> date:
+    return date(moment.year, moment.month, 1)
+
+
+def _all_evidence(inputs: Inputs, first: date, last: date, edges: MonthEdges | None) -> DataFrame:
+    months = _months(inputs)
+    if not months or edges is None:
+        return inputs.ledger(inputs.settings.ledger_start)
+    return _evidence(inputs, months, first, last, edges)
+
+
 def _evidence(
-    inputs: Inputs, months: list[date], moment: date, edges: MonthEdges | None
+    inputs: Inputs, months: list[date], first: date, last: date, edges: MonthEdges | None
 ) -> DataFrame:
-    """Entries of ``months`` that give the same balances at ``moment`` as all of theirs do."""
+    """Entries of ``months`` that give the same balances from ``first`` to ``last`` as all do."""
     start, parts, covered = inputs.settings.ledger_start, [], []
     if edges is not None:
-        own = date(moment.year, moment.month, 1)
-        outside = [month for month in months if month >= start and month != own]
+        whole = (month for month in months if month >= start)
+        outside = [month for month in whole if not _month_of(first) <= month <= _month_of(last)]
         if covered := edges.cover(inputs.archive, outside, inputs.is_known()):
             parts.append(inputs.replacing(account_log=edges.of_months(covered)).ledger())
     rest = (month for month in months if month not in covered)

@@ -8,8 +8,11 @@ from tallyhouse.functions.clock import DAY
 from tallyhouse.functions.ids import is_one_of
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators import revenue
-from tallyhouse.operators.central import central_balance_daily
-from tallyhouse.plans.central import central_balances, search_central_balances
+from tallyhouse.plans.central import (
+    central_balances,
+    daily_central_balances,
+    search_central_balances,
+)
 from tallyhouse.sources.month_edges import MonthEdges
 
 
@@ -42,9 +45,11 @@ def gap_report(
     return revenue.gap_report(totals, balances, central, inputs["members"], day, size)
 
 
-def funds_statement(inputs: Inputs, balances: DataFrame, day: date) -> DataFrame:
+def funds_statement(
+    inputs: Inputs, balances: DataFrame, day: date, edges: MonthEdges | None = None
+) -> DataFrame:
     """The funds statement of ``day``; ``balances`` is the snapshot dated the day after."""
-    central = central_balance_daily(inputs.ledger(inputs.settings.ledger_start), day, day + DAY)
+    central = daily_central_balances(inputs, day, day + DAY, edges)
     return revenue.funds_statement(member_amounts(inputs, day, day + DAY), balances, central, day)
 
 

@@ -136,6 +136,17 @@ GAP_REPORT = columns(
     net_deposit=TOTAL,
     gap=TOTAL,
 )
+CENTRAL_OPENINGS = columns(balance_date=DATE, member_id=ID, central_opening=MONEY)
+FUNDS_STATEMENT = columns(
+    statement_date=DATE,
+    member_id=ID,
+    opening_funds=TOTAL,
+    closing_funds=TOTAL,
+    net_deposit=TOTAL,
+    bonus=TOTAL,
+    house_win=TOTAL,
+    unexplained=TOTAL,
+)
 BALANCE_PERIODS = columns(
     member_id=ID, product_id=ID, valid_from=DATE, valid_to=DATE, closing=TOTAL
 )

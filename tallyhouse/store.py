@@ -38,6 +38,8 @@ class Store:
         self.first_closings = self._dated("first_closings", schemas.FIRST_CLOSINGS)
         self.reports = self._dated("gap_reports", schemas.GAP_REPORT)
         self.report_history = self._dated("gap_report_history", schemas.GAP_REPORT)
+        self.central_openings = self._dated("central_openings", schemas.CENTRAL_OPENINGS)
+        self.statements = self._dated("funds_statements", schemas.FUNDS_STATEMENT)
         self.replays = self._dated("replays", schemas.REPLAY)
         self.watchlists = self._dated("watchlists", schemas.WATCHLISTS)
         self.ledger = LedgerArchive(spark, self.path("monthly_ledger"))

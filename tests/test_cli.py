@@ -34,7 +34,11 @@ def test_a_week_of_operation(run, store, capsys):
     run("daily", "2020-03-12")
     run("history", "--merge", "2020-03-12")
     run("--show", 1, "report", "2020-03-07")
+    run("central-openings", "2020-03-07", "2020-03-07")
+    run("funds", "2020-03-07")
 
+    assert (ANN, 450) in tuples(store.central_openings.read(), "member_id", "central_opening")
+    assert (on("03-07"), CY, 0, 85, 80, 5, 0, 0) in tuples(store.statements.read())
     assert "-500.0000" in capsys.readouterr().out
     assert len(store.snapshots.days()) == 6
     current = store.balance_history.read().where("valid_to IS NULL AND closing < 0")
