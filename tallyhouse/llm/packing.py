@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import by_shuffle, stage
+from tallyhouse.llm.tables import stage
+from tallyhouse.operators.grouping import stack
 
 SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -43,7 +44,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             "length",
-            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).alias("salt"),
+            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)).cast("int").alias("salt"),
         )
     )
     cells = stage(rows.groupBy("length", "salt").count())
@@ -53,7 +54,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     slots = spark.createDataFrame(_slots(best_two_fit(histogram, capacity)))
-    placed = _ranked_by_length(rows, cells).join(F.broadcast(slots), "length")
+    placed = _ranked_by_length(rows, cells, salts).join(F.broadcast(slots), "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -140,11 +141,16 @@ def _slots(layouts: Iterable[Layout]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema((name, pa.int64()) for name in SLOT_FIELDS))
 
 
-def _ranked_by_length(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Number the rows of each length from 0. The salt spreads a common length over all tasks."""
+def _ranked_by_length(rows: DataFrame, cells: DataFrame, salts: int) -> DataFrame:
+    """Number the rows of each length from 0.
+
+    The salt is the number of a row's task, so every task gets an equal share of a common length.
+    Each cell is led by a row that holds the count of the cells before it.
+    """
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    starts = cells.select("length", "salt", (so_far - F.col("count")).alias("before"))
-    in_cell = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
-    # The window needs this very shuffle, so a broadcast of the starts would save nothing.
-    joined = rows.join(by_shuffle(starts), ["length", "salt"])
-    return joined.withColumn("rank", F.col("before") + F.row_number().over(in_cell) - 1)
+    starts = cells.select("length", "salt", (so_far - F.col("count")).alias("step"))
+    dealt = stack(rows.withColumn("step", F.lit(1)), starts).repartitionById(salts, "salt")
+    is_piece = F.col("row").isNotNull()
+    in_cell = Window.partitionBy("salt", "length").orderBy(is_piece, "row.doc_id", "row.piece")
+    counted = F.sum("step").over(in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return dealt.withColumn("rank", counted - 1).where(is_piece)

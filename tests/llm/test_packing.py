@@ -100,5 +100,13 @@ def test_other_columns_are_carried_and_unfit_lengths_refused(spark):
         pack(pieces.selectExpr("*", "nullif(doc_id * 4, 0) AS length"), 4)
 
 
+def test_a_common_length_is_shared_evenly_by_all_tasks(spark, many_partitions):
+    pieces = spark.range(8000).selectExpr("id AS doc_id", "0 AS piece", "4 AS length")
+    packed = pack(pieces, 4).selectExpr("spark_partition_id() AS task", "sequence_id").collect()
+    assert sorted(row.sequence_id for row in packed) == list(range(8000))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(Counter(row.task for row in packed).values()) < 1.15 * 8000 / tasks
+
+
 def test_empty_table_gives_no_rows(spark):
     assert sequences(pack(token_pieces(documents(spark, [])))).count() == 0
