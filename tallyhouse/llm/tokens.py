@@ -19,7 +19,8 @@ TOKEN_ID = np.dtype("<u4")
 PORTION_BYTES = 6 << 20
 REMEMBERED_BYTES = 96 << 20
 BYTES_PER_REMEMBERED_WORD = 130
-WORDS_PER_CALL = 2048
+WORDS_PER_CHAIN = 128
+TEXTS_PER_CALL = 64
 # The bytes with which a white space character outside ASCII can begin in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -36,6 +37,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._can_cut = _is_plain_byte_level(self._tokenizer)
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -53,10 +59,7 @@ class Encoder:
         return ids.view(TOKEN_ID), bounds
 
     def _must_stay_whole(self, texts: pa.Array) -> np.ndarray:
-        splitter = self._tokenizer.pre_tokenizer
-        splits = isinstance(splitter, ByteLevel) and splitter.use_regex
-        plain = splits and not splitter.add_prefix_space and self._tokenizer.normalizer is None
-        whole = np.full(len(texts), not plain)
+        whole = np.full(len(texts), not self._can_cut)
         for token in self._tokenizer.get_added_tokens_decoder().values():
             whole |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
         return whole
@@ -65,17 +68,40 @@ class Encoder:
         if self._known_bytes > REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [words[place].decode() for place in places], add_special_tokens=False
-            )
-            for place, encoding in zip(places, encodings):
-                word, ids = words[place], np.array(encoding.ids, TOKEN_ID).tobytes()
-                found[place] = self._known[word] = ids
-                self._known_bytes += BYTES_PER_REMEMBERED_WORD + len(word) + len(ids)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        missing = np.flatnonzero(np.equal(found, None))
+        if len(missing):
+            new = distinct.take(missing)
+            ids = self._in_chains(new) if self._can_cut else self._one_by_one(new)
+            found[missing] = ids.to_numpy(zero_copy_only=False)
+            self._known.update(zip(words[missing], found[missing]))
+            self._known_bytes += BYTES_PER_REMEMBERED_WORD * len(new) + new.nbytes + ids.nbytes
+        return pa.array(found, pa.large_binary())
+
+    def _in_chains(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, which halves the cost, and part the ids by their bytes.
+
+        A word that begins with a space and a visible character has the same ids after any other.
+        """
+        data, bounds = raw_bytes(words)
+        starts = bounds[:-1]
+        joins = (np.diff(bounds) > 1) & (data[starts] == ord(" "))
+        joins &= _is_visible(data.take(starts + 1, mode="clip"))
+        joins[::WORDS_PER_CHAIN] = False
+        chains = binary_array(data, np.append(starts[~joins], len(data)))
+
+        ids = raw_bytes(self._one_by_one(chains))[0].view(TOKEN_ID)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        cuts = np.searchsorted(token_bounds, bounds)
+        spells_words = token_bounds[-1] == len(data) and np.array_equal(token_bounds[cuts], bounds)
+        return binary_array(ids, cuts) if spells_words else self._one_by_one(words)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        strings, found = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(strings), TEXTS_PER_CALL):
+            some = strings[first : first + TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                found.append(np.array(encoding.ids, TOKEN_ID).tobytes())
         return pa.array(found, pa.large_binary())
 
 
@@ -124,14 +150,26 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
     )
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    splits = isinstance(splitter, ByteLevel) and splitter.use_regex
+    return splits and not splitter.add_prefix_space and tokenizer.normalizer is None
+
+
+def _is_visible(first_bytes: np.ndarray) -> np.ndarray:
+    """Mark the bytes with which no white space character begins."""
+    visible = first_bytes > ord(" ")
+    for lead in WIDE_SPACE_LEADS:
+        visible &= first_bytes != lead
+    return visible
+
+
 def _unit_borders(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Mark the offsets at which a text starts or byte-level pre-tokenization is sure to cut."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_bounds] = True
     this, following = data[:-1], data[1:]
-    before_visible = (following > ord(" ")) & ~is_cut[1:-1]
-    for lead in WIDE_SPACE_LEADS:
-        before_visible &= following != lead
+    before_visible = _is_visible(following) & ~is_cut[1:-1]
     last_newline = before_visible & (this == ord("\n"))
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallyhouse.llm.packing import best_two_fit, pack, sequences
 from tallyhouse.llm.tokens import DEFAULT_TOKENIZER, TOKEN_ID, Encoder, token_pieces
@@ -38,6 +38,15 @@ def test_word_by_word_encoding_gives_the_tokenizers_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("added", ["red fox", AddedToken("red", rstrip=True)], ids=str)
+def test_an_added_token_never_spans_words_of_different_texts(added):
+    tokenizer, texts = Tokenizer.from_file(str(tokenizer_file())), ["red", " fox", " den"]
+    tokenizer.add_tokens([added])
+    ids, bounds = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def piece_by_piece(lengths, capacity):
     left, bins = sorted(lengths, reverse=True), []
     while left:
