@@ -14,7 +14,7 @@ from tallyhouse.inputs import Inputs
 from tallyhouse.jobs.status import stage
 from tallyhouse.operators.catalog import CATALOG_TABLES
 from tallyhouse.operators.history import balance_periods, continued_periods
-from tallyhouse.operators.settlements import newer_settlements
+from tallyhouse.operators.settlements import SETTLEMENT_ORDER, SIGNS_OF_NEWS, newer_settlements
 from tallyhouse.schemas import BETS
 from tallyhouse.session import materialize
 from tallyhouse.sources.merged import NO_DATE
@@ -54,10 +54,14 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
     """Insert a load's new bets into the current bets and update the ones it settles anew."""
     with stage("merge a load of bets"):
         require_schema("the load", load.schema, BETS)
-        table = store.current_bets
-        held = table.read(table.partitions_of(load))
+        table, bets = store.current_bets, load.select(*BETS.names)
+        reached = table.partitions_of(bets)
+        changed = table.topped_by(bets, SIGNS_OF_NEWS, reached)
         # A range of ids that the load only delivers again is not rewritten.
-        table.merge(materialize(newer_settlements(load.select(*BETS.names), held)))
+        if in_doubt := reached - changed:
+            newer = newer_settlements(table.filed_in(bets, in_doubt), table.read(in_doubt))
+            changed |= table.partitions_of(newer)
+        table.merge_versions(bets, SETTLEMENT_ORDER, changed)
 
 
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.grouping import last_per_key
+from tallyhouse.operators.joins import broadcast_if_few
 
 # The later settlement wins; the other columns only make the choice independent of arrival order.
 SETTLEMENT_ORDER = [
@@ -15,6 +16,8 @@ SETTLEMENT_ORDER = [
     "game_type",
     "player_name",
 ]
+# A row that tops all held bets in one of these columns is a new bet or a later settlement.
+SIGNS_OF_NEWS = ["bet_id", SETTLEMENT_ORDER[0]]
 
 
 def latest_settlements(bets: DataFrame) -> DataFrame:
@@ -26,9 +29,12 @@ def newer_settlements(load: DataFrame, current: DataFrame) -> DataFrame:
     """The bets of ``load`` that are new to ``current`` or supersede the version held there.
 
     Ids tend to rise with time, so the load's smallest id lets the scan skip most of ``current``.
+    Against a small load, only the held versions of its own bets are shuffled.
     """
     version = F.struct(*SETTLEMENT_ORDER)
     in_reach = F.col("bet_id") >= load.agg(F.min("bet_id")).scalar()
-    held = current.where(in_reach).select("bet_id", version.alias("held"))
+    delivered = broadcast_if_few(load.select("bet_id"))
+    rivals = current.where(in_reach).join(delivered, "bet_id", "left_semi")
+    held = rivals.select("bet_id", version.alias("held"))
     compared = latest_settlements(load).join(held, "bet_id", "left")
     return compared.where(F.isnull("held") | (version > F.col("held"))).drop("held")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.grouping import last_per_key, stack
 from tallyhouse.operators.joins import among
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.schemas import DATE, TEXT, TIME, extended
 from tallyhouse.sources.parquet import PartitionedTable
 
@@ -51,6 +52,25 @@ class MergedTable:
         """The partitions that ``rows`` belong to; at most one per day, or ``ID_FOLDERS``."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
+    def filed_in(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
+        """Those of ``rows`` that belong to the given partitions."""
+        return rows.where(self._partition.isin(sorted(partitions)))
+
+    def topped_by(self, rows: DataFrame, columns: Sequence[str], partitions: set[str]) -> set[str]:
+        """The ``partitions`` that are new, or where ``rows`` top all stored values of a column."""
+        stored = self._stored(partitions)
+        exceeded = set(partitions).difference(stored)
+
+        def maxima(of: DataFrame, name: str) -> DataFrame:
+            greatest = F.struct(*(F.max(column).alias(column) for column in columns))
+            return of.groupBy(self._partition).agg(greatest.alias(name))
+
+        if stored:
+            both = maxima(rows, "given").join(maxima(self.read(stored), "held"), FILED_UNDER)
+            beyond = both.where(" OR ".join(f"given.{name} > held.{name}" for name in columns))
+            exceeded.update(name for (name,) in beyond.select(FILED_UNDER).collect())
+        return exceeded
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of some partitions, or else of all."""
         return self._files.read_partitions(self._stored(partitions)).drop(FILED_UNDER)
@@ -82,6 +102,19 @@ class MergedTable:
             rivals = self.read(touched).unionByName(rows.to(self.schema))
             self.replace(last_per_key(rivals, self.keys, order), touched)
 
+    def merge_versions(self, rows: DataFrame, order: Sequence[str], partitions: set[str]) -> None:
+        """Like ``keep_greatest`` within ``partitions``, for many ``rows`` of which few share a key.
+
+        Reducing such rows on the map side gains nothing. One shuffle by ranges of keys both brings
+        a key's versions together and lays out the files.
+        """
+        if not partitions:
+            return
+        rivals = self.read(partitions).unionByName(self.filed_in(rows.to(self.schema), partitions))
+        place, tasks = [FILED_UNDER, *self.keys], tasks_for(rows.sparkSession, rivals.count())
+        ranged = rivals.select("*", self._partition).repartitionByRange(tasks, *place)
+        self._files.replace_partitions(last_per_key(ranged, place, order), self._stored(partitions))
+
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the whole contents of their own and the given partitions, or of all."""
         # Rebalancing gives a quiet partition a single file and spreads a busy one over many tasks.
