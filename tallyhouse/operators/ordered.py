@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.sizing import rows_per_task, tasks_for
 from tallyhouse.session import materialize
 
 BLOCK = "_block"
-# A partition is crowded if it would get more than this many times the mean number of rows.
+# Rows are counted in this many cells by the hash of their key; a task reports some 100 KB at most.
+CELLS = 4096
+# A cell is crowded if it holds more than this many times the mean number of rows of a task.
 CROWDING = 2
-# Up to this many partitions are counted exactly while rows are stored. Of more, the sketch still
-# finds each that holds over a 2,000th of the rows, and a task reports no more than some 100 KB.
-SKETCHED_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
@@ -71,6 +71,7 @@ class Sequences:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
 
     @classmethod
     def split(
@@ -79,16 +80,20 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         cut_on: Sequence[str] | None = None,
+        tasks: int | None = None,
     ) -> "Sequences":
         """Cut ``rows`` into blocks, ascending by ``keys`` and then ``order``.
 
         By default a cut may fall anywhere, even among copies of one row, which are told apart by
         the partition they came from. ``cut_on``, a prefix of ``order``, keeps rows that agree on
         it together. The boundaries come from a sample, so the blocks are stored to pin them.
+        With a number of ``tasks``, each gets one block; otherwise Spark chooses.
         """
         boundary = [*keys, *order, BLOCK] if cut_on is None else [*keys, *cut_on]
-        ranged = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(*boundary)
-        return cls(materialize(ranged.withColumn(BLOCK, F.spark_partition_id())), keys, order)
+        ranges = [tasks, *boundary] if tasks else boundary
+        ranged = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(*ranges)
+        blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        return cls(blocks, keys, order, tasks)
 
     @property
     def within_block(self) -> WindowSpec:
@@ -109,9 +114,14 @@ class Sequences:
         results = {
             name: column.at_row(window, F.col(f"_carry.{name}")) for name, column in columns.items()
         }
-        rows = self.rows.join(carries, self._part() == F.col("_part"), "left")
+        rows = self._dealt() if self.tasks else self.rows
+        rows = rows.join(carries, self._part() == F.col("_part"), "left")
         return replace(self, rows=rows.withColumns(results).drop("_part", "_carry"))
 
+    def _dealt(self) -> DataFrame:
+        """The rows in ``tasks`` partitions, in which the windows need no further shuffle."""
+        return self.rows.repartitionById(self.tasks, BLOCK)
+
     def _part(self) -> Column:
         """Identifies one key's rows in one block. As a struct it also matches null keys."""
         return F.struct(BLOCK, *self.keys)
@@ -142,6 +152,9 @@ class _UncutSequences(Sequences):
         # Spark drops a join to no rows. It only gives the results the types that cut sequences get.
         return self._continued(columns, self._carries(columns).limit(0))
 
+    def _dealt(self) -> DataFrame:
+        return self.rows.repartition(self.tasks, *self.keys)
+
 
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Accumulator
@@ -150,10 +163,10 @@ def accumulate(
 
     The keys are counted first, and only those that would crowd a partition are cut into blocks. All
     other rows are shuffled once and never stored. ``rows`` are read several times, so they should
-    come from a scan or be stored; for other rows, see ``store_and_accumulate``.
+    come from a scan or be stored; for other rows, see ``store_and_accumulate``. The count also
+    sets the number of tasks, so a task's rows do not grow with the table.
     """
-    partition, _ = _shuffle_partition(rows, keys)
-    sizes = dict(rows.groupBy(partition).count().collect())
+    sizes = dict(rows.groupBy(_cell(keys)).count().collect())
     return _accumulate_counted(rows, sizes, sum(sizes.values()), keys, order, columns)
 
 
@@ -161,19 +174,15 @@ def store_and_accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Accumulator
 ) -> DataFrame:
     """Like ``accumulate``, for rows that are costly to compute. They are counted while stored."""
-    partition, partitions = _shuffle_partition(rows, keys)
-    tracked = min(partitions, SKETCHED_PARTITIONS)
-    fullest = F.call_function("approx_top_k", partition, F.lit(tracked), F.lit(tracked))
+    fullest = F.call_function("approx_top_k", _cell(keys), F.lit(CELLS), F.lit(CELLS))
     seen = Observation()
     stored = materialize(rows.observe(seen, fullest.alias("sizes"), F.count("*").alias("total")))
     counts = seen.get
     return _accumulate_counted(stored, dict(counts["sizes"]), counts["total"], keys, order, columns)
 
 
-def _shuffle_partition(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
-    """The partition to which a plain window would send each row, and how many there are."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.hash(*keys), F.lit(partitions)), partitions
+def _cell(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(CELLS))
 
 
 def _accumulate_counted(
@@ -184,13 +193,18 @@ def _accumulate_counted(
     order: Sequence[str],
     columns: Mapping[str, Accumulator],
 ) -> DataFrame:
-    partition, partitions = _shuffle_partition(rows, keys)
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, total))
     crowded = sorted(n for n, size in sizes.items() if size > CROWDING * total / partitions)
-    ordinary = rows.where(~partition.isin(crowded)).withColumn(BLOCK, F.lit(0))
-    result = _UncutSequences(ordinary, keys, order).accumulate(**columns).to_frame()
+    is_crowded = _cell(keys).isin(crowded)
+    # Rows that one task could hold are left to Spark, which merges small partitions.
+    tasks = partitions if total > rows_per_task(spark) else None
+    ordinary = rows.where(~is_crowded).withColumn(BLOCK, F.lit(0))
+    result = _UncutSequences(ordinary, keys, order, tasks).accumulate(**columns).to_frame()
     if not crowded:
         return result
-    blocks = Sequences.split(rows.where(partition.isin(crowded)), keys, order)
+    tasks = tasks and tasks_for(spark, sum(sizes[cell] for cell in crowded))
+    blocks = Sequences.split(rows.where(is_crowded), keys, order, tasks=tasks)
     return result.unionByName(blocks.accumulate(**columns).to_frame())
 
 

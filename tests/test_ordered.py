@@ -17,6 +17,7 @@ from tallyhouse.operators.ordered import (
     step_number,
     store_and_accumulate,
 )
+from tallyhouse.operators.sizing import ROWS_PER_TASK
 from tallyhouse.schemas import ID, columns
 from tests.support.spark import MANY_PARTITIONS, configured, counted_jobs, plan_of
 from tests.support.tables import frame, tuples
@@ -92,6 +93,20 @@ def test_a_hot_key_among_ordinary_ones_is_spread(spark, many_partitions, hot_key
     assert max(Counter(task for *_, task in found).values()) <= size / 10
 
 
+@pytest.mark.parametrize("run", [accumulate, store_and_accumulate])
+def test_a_task_stays_small_when_the_session_has_too_few_partitions(spark, run):
+    size, per_task = 9000, 200
+    key = "IF(id % 10 = 0, 7, 1000 + id % 1000) AS key"
+    rows = spark.range(size, numPartitions=4).selectExpr(key, "id")
+    with configured(spark, {ROWS_PER_TASK: str(per_task)}):
+        numbered = run(rows, ["key"], ["id"], step=step_number())
+        found = tuples(numbered.withColumn("task", F.spark_partition_id()), "id", "step", "task")
+
+    expected = [(n, n // (1000 if n % 10 else 10) + 1) for n in range(size)]
+    assert sorted((n, step) for n, step, _ in found) == expected
+    assert max(Counter(task for *_, task in found).values()) <= 3 * per_task
+
+
 def test_result_types_do_not_depend_on_whether_a_key_is_hot(spark):
     def types(key):
         rows = spark.range(800).selectExpr(f"{key} AS key", "CAST(id AS decimal(18, 4)) AS amount")
