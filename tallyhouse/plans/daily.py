@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.clock import DAY
+from tallyhouse.functions.clock import DAY, days_through
 from tallyhouse.inputs import Inputs
 from tallyhouse.operators.activity import classify_transfers, wallet_bets
 from tallyhouse.operators.balances import (
@@ -16,6 +16,7 @@ from tallyhouse.operators.balances import (
 )
 from tallyhouse.operators.deltas import daily_movements, daily_wallet_deltas
 from tallyhouse.operators.joins import join_hot_keys
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.schemas import WALLET
 
 
@@ -68,8 +69,13 @@ class DailyRun:
 
     def snapshots(self) -> DataFrame:
         """One row per snapshot date and tracked wallet."""
+        wallets, deltas = self.wallets(), self.deltas()
+        if self.first < self.last and not self.buckets:
+            # A wallet becomes a row per date after its last shuffle, and a writer sorts those.
+            rows = wallets.count() * len(days_through(self.first, self.last))
+            wallets = wallets.repartition(tasks_for(self.inputs.spark, rows), "member_id")
         step = roll_forward if self.first == self.last else roll_forward_range
-        return step(self.wallets(), self.deltas(), self.inputs.catalog, self.last)
+        return step(wallets, deltas, self.inputs.catalog, self.last)
 
     def bets(self) -> DataFrame:
         """The single bets behind the summary of these days, as far as they reach a wallet."""

@@ -10,6 +10,7 @@ from tallyhouse.audits import capture, duplicates
 from tallyhouse.operators import activity, deltas
 from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
 from tallyhouse.operators.joins import BROADCAST_ROWS, among, broadcast_if_few, join_hot_keys
+from tallyhouse.operators.sizing import ROWS_PER_TASK
 from tallyhouse.operators.wallets import apply_corrections
 from tallyhouse.plans.daily import DailyRun
 from tallyhouse.plans.rebuild import Rebuild
@@ -176,6 +177,18 @@ def test_a_backfill_never_shuffles_its_dense_result(example):
     assert "Exchange" not in plan[: plan.index("Generate explode(sequence")]
 
 
+@pytest.mark.parametrize("last, days", [("03-11", 2), ("03-16", 7)])
+def test_a_backfill_sizes_its_tasks_by_the_dense_result(spark, example, last, days):
+    wallets, per_task = 3000, 600
+    carried = spark.range(100, 100 + wallets).selectExpr("id AS member_id", "1 AS product_id")
+    inputs = example.replacing(carried_balances=carried.to(INPUTS["carried_balances"]))
+    with configured(spark, {ROWS_PER_TASK: str(per_task)}):
+        snapshots = DailyRun.from_carried(inputs, on(last)).snapshots().where("member_id >= 100")
+        sizes = bag(snapshots.select(F.spark_partition_id().alias("task"))).values()
+    assert sum(sizes) == wallets * days
+    assert max(sizes) <= 2 * per_task
+
+
 def test_leaders_are_chosen_in_each_task_before_they_are_gathered(spark, example, example_dir):
     assert re.search(
         "WindowGroupLimit .* Partial", plan_of(reports.rolling_revenue_gap(spark, example_dir))
