@@ -70,6 +70,9 @@ class DailyRun:
     def snapshots(self) -> DataFrame:
         """One row per snapshot date and tracked wallet."""
         wallets, deltas = self.wallets(), self.deltas()
+        if self.first == self.last and self.buckets:
+            # A bucket's changes of one day are looked up, which spares sorting all its wallets.
+            deltas = deltas.hint("shuffle_hash")
         if self.first < self.last and not self.buckets:
             # A wallet becomes a row per date after its last shuffle, and a writer sorts those.
             rows = wallets.count() * len(days_through(self.first, self.last))

@@ -9,6 +9,7 @@ from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.jobs.reconcile import run_reconciliation
 from tallyhouse.jobs.report import run_report
 from tallyhouse.operators import central, revenue
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.plans.report import funds_statement, rolling_gap_report
 from tallyhouse.queries.period import (
     FIRST_DAILY_RUN,
@@ -86,9 +87,9 @@ def reconcile_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of nightly runs: each member's closings as first stored and as restated, and gaps."""
-    run_dates = days_through(FIRST_SNAPSHOT, LAST_SNAPSHOT)
-    store = Store.scratch(spark, buckets=spark.sparkContext.defaultParallelism)
-    return run_nights(Inputs(spark, data_dir), store, run_dates)
+    inputs = Inputs(spark, data_dir)
+    store = Store.scratch(spark, buckets=tasks_for(spark, inputs["carried_balances"].count()))
+    return run_nights(inputs, store, days_through(FIRST_SNAPSHOT, LAST_SNAPSHOT))
 
 
 def rolling_revenue_gap(spark: SparkSession, data_dir: str) -> DataFrame:

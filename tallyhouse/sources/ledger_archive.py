@@ -62,7 +62,12 @@ class LedgerArchive(PartitionedTable):
         it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.
         Only the months of those entries are opened.
         """
-        entries = materialize(log.select(*ACCOUNT_LOG.names).where(loaded))
+        entries = log.select(*ACCOUNT_LOG.names).where(loaded)
+        if not self.partitions():
+            # The first load is the whole history, and there is nothing to compare it with.
+            self.add(entries)
+            return
+        entries = materialize(entries)
         months = {month for (month,) in with_month(entries).select(MONTH).distinct().collect()}
         stored = self.read_partitions(months.intersection(self.partitions()))
         self.add(entries.exceptAll(stored.select(*ACCOUNT_LOG.names).where(loaded)))

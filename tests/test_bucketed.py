@@ -62,6 +62,14 @@ def test_the_snapshot_meets_no_exchange_even_without_broadcasts(spark, example,
         assert not [step for step in steps[:end] if "Exchange" in step]
 
 
+def test_a_daily_step_finds_its_changes_without_sorting_the_snapshot(spark, example, bucketed):
+    run_daily(example, bucketed, on("03-10"))
+    with configured(spark, NO_AUTO_BROADCAST):
+        plan = plan_of(run_daily(example, bucketed, on("03-11"), dry_run=True))
+    carried, _ = steps_above(plan, "FileScan parquet spark_catalog")
+    assert not [step for step in carried if "Sort" in step]
+
+
 def test_a_failed_write_changes_nothing_and_an_empty_one_empties_its_date(spark, example, bucketed):
     day = on("03-10")
     stored = bag(run_daily(example, bucketed, day))

@@ -14,7 +14,7 @@ from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.schemas import ACCOUNT_LOG, DATE, FLAG, ID, MONEY, TIME, columns
 from tallyhouse.sources.conversion import Dump
 from tests.support.example import ANN, BOB, EXAMPLE
-from tests.support.spark import failing
+from tests.support.spark import counted_jobs, failing
 from tests.support.tables import at, bag, frame, on, tuples
 
 
@@ -51,6 +51,16 @@ def test_extending_the_ledger_completes_a_half_written_load(spark, store):
     assert bag(store.ledger.read().drop("log_month")) == Counter(entries)
 
 
+def test_a_first_load_of_the_ledger_costs_no_more_than_adding_it(spark, example, store):
+    log = example["account_log"]
+    with counted_jobs(spark) as extending:
+        store.ledger.extend(log, within("loaded_at"))
+    assert bag(store.ledger.read().drop("log_month")) == bag(log)
+    with counted_jobs(spark) as adding:
+        store.ledger.add(log)
+    assert len(extending) == len(adding)
+
+
 def test_stored_audits_need_their_snapshots_and_replace_only_their_dates(example, store):
     days = [on("03-11"), on("03-12")]
     with pytest.raises(MissingInputError, match="2020-03-11"):
