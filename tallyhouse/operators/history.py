@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import spread_by
 from tallyhouse.schemas import BALANCE_PERIODS, WALLET
 
 
@@ -14,7 +15,7 @@ def balance_periods(snapshots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*WALLET).orderBy("valid_from")
     unchanged = F.lag(F.struct("closing")).over(in_order).eqNullSafe(F.struct("closing"))
     days = snapshots.selectExpr(*WALLET, "snapshot_date AS valid_from", "closing")
-    starts = days.withColumn("unchanged", unchanged).where("NOT unchanged")
+    starts = spread_by(days, WALLET).withColumn("unchanged", unchanged).where("NOT unchanged")
     periods = starts.withColumn("valid_to", F.lead("valid_from").over(in_order))
     return periods.select(*BALANCE_PERIODS.names)
 

@@ -4,9 +4,10 @@ The session's shuffle partitions are a fixed number, which adaptive execution on
 it goes by compressed bytes before any row is multiplied.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 # Rows of keys, times and amounts take 100 to 200 MB in a sort at this number.
@@ -22,3 +23,14 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks for that many ``rows``, and as many for each core as for any other."""
     cores = spark.sparkContext.defaultParallelism
     return cores * max(ceil(rows / (cores * rows_per_task(spark))), 1)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` for a window or join on ``keys``, unless one task could hold them all.
+
+    The rows are counted first, so they should be stored or cheap.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    if count <= rows_per_task(spark):
+        return rows
+    return rows.repartition(tasks_for(spark, count), *keys)

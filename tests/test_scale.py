@@ -9,6 +9,7 @@ from tallyhouse import Inputs, Settings
 from tallyhouse.audits import capture, duplicates
 from tallyhouse.operators import activity, deltas
 from tallyhouse.operators.catalog import BYTES_PER_ROW, Catalog
+from tallyhouse.operators.history import balance_periods
 from tallyhouse.operators.joins import BROADCAST_ROWS, among, broadcast_if_few, join_hot_keys
 from tallyhouse.operators.sizing import ROWS_PER_TASK
 from tallyhouse.operators.wallets import apply_corrections
@@ -189,6 +190,18 @@ def test_a_backfill_sizes_its_tasks_by_the_dense_result(spark, example, last, da
     assert max(sizes) <= 2 * per_task
 
 
+def test_the_balance_history_sizes_its_tasks_by_the_snapshots(spark):
+    wallets, per_task = 3000, 100
+    snapshots = spark.range(wallets).selectExpr(
+        "DATE '2020-03-10' AS snapshot_date", "id AS member_id", "1 AS product_id", "0 AS closing"
+    )
+    with configured(spark, {ROWS_PER_TASK: str(per_task)}):
+        periods = balance_periods(snapshots)
+        sizes = bag(periods.select(F.spark_partition_id().alias("task"))).values()
+    assert sum(sizes) == wallets
+    assert max(sizes) <= 2 * per_task
+
+
 def test_leaders_are_chosen_in_each_task_before_they_are_gathered(spark, example, example_dir):
     assert re.search(
         "WindowGroupLimit .* Partial", plan_of(reports.rolling_revenue_gap(spark, example_dir))
