@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import as_total, or_zero, total
 from tallyhouse.operators.joins import join_hot_keys
 from tallyhouse.operators.ordered import running_sum, step_number, store_and_accumulate
+from tallyhouse.operators.sizing import spread_by
 from tallyhouse.schemas import WALLET
+from tallyhouse.session import materialize
 
 
 def bet_effects(bets: DataFrame) -> DataFrame:
@@ -69,12 +71,14 @@ def replay_days(snapshots: DataFrame, bets: DataFrame, transfers: DataFrame) ->
     activity_date = "snapshot_date - 1 AS activity_date"
     days = snapshots.selectExpr(activity_date, *WALLET, "captured_at", "opening", "closing")
     days = days.withColumnRenamed("opening", "balance")
-
-    def of_tracked_wallets(events: DataFrame, time: str) -> DataFrame:
-        return join_hot_keys(events.withColumn("activity_date", F.to_date(time)), days, keys)
+    bets = bets.withColumn("activity_date", F.to_date("payout_time"))
+    transfers = transfers.withColumn("activity_date", F.to_date("added_at"))
+    # Most wallets are idle on most days, so the snapshots are thinned once for all three joins.
+    active = bets.select(*keys).union(transfers.select(*keys)).distinct()
+    days = materialize(spread_by(days, keys).join(active, keys, "left_semi"))
 
     timeline = wallet_timeline(
-        of_tracked_wallets(bets, "payout_time"), of_tracked_wallets(transfers, "added_at"), keys
+        join_hot_keys(bets, days, keys), join_hot_keys(transfers, days, keys), keys
     )
     replayed = timeline.groupBy(*keys).agg(total("effect").alias("replayed")).join(days, keys)
     difference = as_total(F.expr("closing - balance - replayed")).alias("day_difference")

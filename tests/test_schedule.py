@@ -6,15 +6,17 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.audits.negatives import Watchlist
+from tallyhouse.audits.replay import replay_days
 from tallyhouse.errors import MissingInputError, SchemaMismatchError
 from tallyhouse.functions.clock import within
 from tallyhouse.jobs.audit import run_replay, run_watchlists
 from tallyhouse.jobs.daily import run_backfill
 from tallyhouse.jobs.nightly import run_nights
+from tallyhouse.operators.activity import classify_transfers, wallet_bets
 from tallyhouse.schemas import ACCOUNT_LOG, DATE, FLAG, ID, MONEY, TIME, columns
 from tallyhouse.sources.conversion import Dump
 from tests.support.example import ANN, BOB, EXAMPLE
-from tests.support.spark import counted_jobs, failing
+from tests.support.spark import counted_jobs, failing, plan_of
 from tests.support.tables import at, bag, frame, on, tuples
 
 
@@ -61,6 +63,14 @@ def test_a_first_load_of_the_ledger_costs_no_more_than_adding_it(spark, example,
     assert len(extending) == len(adding)
 
 
+def test_a_replay_does_not_go_back_to_the_dense_snapshots(example, store):
+    snapshots = run_backfill(example, store, on("03-10"), on("03-11"))
+    bets = wallet_bets(example["bets"], example["members"], example.catalog)
+    replay = replay_days(snapshots, bets, classify_transfers(example.ledger(), example.catalog))
+    assert "FileScan" not in plan_of(replay)
+    assert not replay.isEmpty()
+
+
 def test_stored_audits_need_their_snapshots_and_replace_only_their_dates(example, store):
     days = [on("03-11"), on("03-12")]
     with pytest.raises(MissingInputError, match="2020-03-11"):
