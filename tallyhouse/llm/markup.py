@@ -2,8 +2,10 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from enum import IntEnum
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -44,6 +46,14 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 UNFINISHED_MARKUP = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 
+# Text and the tag after it, if that is written in the usual way and starts no raw text.
+RAW_TEXT = "iframe|noembed|noframes|noscript|plaintext|script|style|textarea|title|xmp"
+PLAIN_TAG = re.compile(
+    r"([^<]*)<(?:/([a-z][a-z0-9]*)"
+    rf'|(?!{RAW_TEXT})([a-z][a-z0-9]*)((?: [a-z][a-z0-9-]*="[^"]{{0,256}}"){{0,16}}))>'
+)
+PLAIN_ATTRIBUTE = re.compile(r' ([^=]+)="([^"]*)"')
+
 
 class Zone(IntEnum):
     """What the markup makes of a block. ``FRAMED`` is an article inside a frame."""
@@ -88,26 +98,22 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open = [_Element("", 0, Zone.UNMARKED)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._owner = self._open[0]
 
+    def parse_starttag(self, i: int) -> int:
+        return self._read_plain(i) or super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        return self._read_plain(i) or super().parse_endtag(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self.end_block()
-        if tag in VOID:
-            return
-        if tag in BLOCKS:
-            self._close("p")
-        if tag in SELF_CLOSING and self._open[-1].tag == tag:
-            self._close(tag)
-        parent, values = self._open[-1], dict(attrs)
-        path = _path(tag, values, parent.path)
-        self._open.append(_Element(tag, path, _zone(tag, values, parent.zone)))
-        self._open_tags[tag] += 1
+        if self._starts_element(tag):
+            self._open.append(_element(tag, dict(attrs), self._open[-1]))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        if self._pieces and tag in BLOCKS:
             self.end_block()
         self._close(tag)
 
@@ -133,6 +139,41 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._owner.path, self._owner.zone))
         self._pieces.clear()
 
+    def _read_plain(self, start: int) -> int | None:
+        """Read a stretch of plain tags and their text, and return its end if there is one.
+
+        Most of a page is such, and takes one match a tag where the base class takes many steps.
+        """
+        if self.cdata_elem:
+            return None
+        html, match, end = self.rawdata, PLAIN_TAG.match, start
+        while found := match(html, end):
+            text, closed, tag, attrs = found.groups()
+            end = found.end()
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            elif self._starts_element(tag):
+                # Links differ endlessly, but an inline element's attributes can only hide it.
+                telling = tag in BLOCKS or "hidden=" in attrs or "style=" in attrs
+                self._open.append(_plain_element(tag, attrs if telling else "", self._open[-1]))
+        return end if end > start else None
+
+    def _starts_element(self, tag: str) -> bool:
+        """End what a start tag ends, and count its element as open unless it has no content."""
+        is_block = tag in BLOCKS
+        if is_block and self._pieces:
+            self.end_block()
+        if tag in VOID:
+            return False
+        if is_block and self._open_tags["p"]:
+            self._close("p")
+        if tag in SELF_CLOSING and self._open[-1].tag == tag:
+            self._close(tag)
+        self._open_tags[tag] += 1
+        return True
+
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, with all that was left open inside it."""
         while self._open_tags[tag]:
@@ -142,6 +183,17 @@ class _BlockReader(HTMLParser):
                 return
 
 
+def _element(tag: str, attrs: dict[str, str | None], parent: _Element) -> _Element:
+    return _Element(tag, _path(tag, attrs, parent.path), _zone(tag, attrs, parent.zone))
+
+
+@lru_cache(maxsize=4096)
+def _plain_element(tag: str, attrs: str, parent: _Element) -> _Element:
+    """The pages of a site put the same tags in the same places, so each is judged once."""
+    values = {name: unescape(value) for name, value in PLAIN_ATTRIBUTE.findall(attrs)}
+    return _element(tag, values, parent)
+
+
 def _path(tag: str, attrs: dict[str, str | None], around: int) -> int:
     """Extend a path by a block's tag and the first word of its class; later words vary by page."""
     if tag not in BLOCKS or tag in ("html", "body"):

@@ -1,6 +1,9 @@
 """Main text of made-up web pages."""
 
+import re
 from collections import Counter
+from html.parser import HTMLParser
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -199,3 +202,30 @@ def test_broken_markup_gives_tidy_blocks(parts):
     for block in text_blocks("".join(parts)):
         assert block.text.encode() and block.text == " ".join(block.text.split())
         assert block.zone != Zone.HIDDEN
+
+
+def test_plain_tags_are_read_without_the_general_parser():
+    page = '<nav><a href="/a?b>c">Home</a></nav><article class="post"><p>A &amp; <b>B</b></article>'
+    with patch.multiple(HTMLParser, parse_starttag=None, parse_endtag=None):
+        blocks = [(block.text, block.zone) for block in text_blocks(page)]
+    assert blocks == [("Home", Zone.ASIDE), ("A & B", Zone.ARTICLE)]
+
+
+MARKUP_PARTS = [
+    *"<>/&;\"= x",
+    *"<p> </p> <P> <li> <br> </a> </div> <article> <script> </script> <title> <!-- -->".split(),
+    "&amp",
+    '<a href="x>y">',
+    '<a hidden="">',
+    '<a style="display&#58;none">',
+    '<div class="text" class="ad">',
+]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(MARKUP_PARTS), min_size=5))
+def test_plain_tags_give_the_blocks_of_the_general_parser(parts):
+    page = "".join(parts)
+    with patch("tallyhouse.llm.markup.PLAIN_TAG", re.compile("(?!)")):
+        expected = text_blocks(page)
+    assert text_blocks(page) == expected
