@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.audits.negatives import Watchlist
 from tallyhouse.audits.replay import replay_days
 from tallyhouse.errors import MissingInputError, SchemaMismatchError
-from tallyhouse.functions.clock import within
+from tallyhouse.functions.clock import instant, within
 from tallyhouse.jobs.audit import run_replay, run_watchlists
 from tallyhouse.jobs.daily import run_backfill
 from tallyhouse.jobs.nightly import run_nights
@@ -65,7 +65,8 @@ def test_a_first_load_of_the_ledger_costs_no_more_than_adding_it(spark, example,
 
 def test_a_replay_does_not_go_back_to_the_dense_snapshots(example, store):
     snapshots = run_backfill(example, store, on("03-10"), on("03-11"))
-    bets = wallet_bets(example["bets"], example["members"], example.catalog)
+    paid = example["bets"].withColumn("payout_time", instant(at("03-09 12:00")))
+    bets = wallet_bets(paid, example["members"], example.catalog)
     replay = replay_days(snapshots, bets, classify_transfers(example.ledger(), example.catalog))
     assert "FileScan" not in plan_of(replay)
     assert not replay.isEmpty()
