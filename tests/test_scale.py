@@ -193,7 +193,10 @@ def test_a_backfill_sizes_its_tasks_by_the_dense_result(spark, example, last, da
 def test_the_balance_history_sizes_its_tasks_by_the_snapshots(spark):
     wallets, per_task = 3000, 100
     snapshots = spark.range(wallets).selectExpr(
-        "DATE '2020-03-10' AS snapshot_date", "id AS member_id", "1 AS product_id", "0 AS closing"
+        "DATE '2020-03-10' AS snapshot_date",
+        "id DIV 3 AS member_id",
+        "id % 3 AS product_id",
+        "id AS closing",
     )
     with configured(spark, {ROWS_PER_TASK: str(per_task)}):
         periods = balance_periods(snapshots)
