@@ -18,7 +18,7 @@ from tallyhouse.operators.activity import void_bets
 from tallyhouse.operators.catalog import Catalog
 from tallyhouse.schemas import INPUTS
 from tallyhouse.settings import Settings
-from tallyhouse.sources.files import Location, literal_glob
+from tallyhouse.sources.files import Location, literal_glob, spark_path
 from tallyhouse.sources.footers import CHECKED_FILES, check_files, check_new_files
 from tallyhouse.sources.ledger_archive import LedgerArchive, entries_between
 from tallyhouse.sources.parquet import Table, require_schema
@@ -94,6 +94,18 @@ class Inputs:
         """The revenue summary of the days with ``start <= summary_date < end``."""
         return self["daily_summary"].where(on_days("summary_date", start, end))
 
+    def size_of(self, name: str, selected: DataFrame | None = None) -> int:
+        """About how many rows a table has, or its ``selected`` part, to choose a number of tasks.
+
+        A table given as a frame may be costly and is not run for this. It counts as all rows of the
+        Parquet files behind it, if there are any, which their footers tell.
+        """
+        rows = self[name] if selected is None else selected
+        if not isinstance(self._given.get(name), DataFrame):
+            return rows.count()
+        files = [spark_path(file) for file in rows.inputFiles() if file.endswith(".parquet")]
+        return self.spark.read.schema(INPUTS[name]).parquet(*files).count() if files else 0
+
     def replacing(self, **frames: DataFrame | LedgerArchive) -> "Inputs":
         """The same inputs with some tables taken from ``frames``."""
         changed = Inputs(self.spark, self.folder, self.settings, {**self._given, **frames})

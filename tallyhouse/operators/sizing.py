@@ -4,14 +4,25 @@ The session's shuffle partitions are a fixed number, which adaptive execution on
 it goes by compressed bytes before any row is multiplied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from math import ceil
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 # Rows of keys, times and amounts take 100 to 200 MB in a sort at this number.
 DEFAULT_ROWS_PER_TASK = 1_000_000
+# About the least that such a row takes in a compressed shuffle.
+SHUFFLED_ROW_BYTES = 8
+# The second of these overrides the first where it is set.
+PARTITION_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
+_CHANGING_SETTINGS = RLock()
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -34,3 +45,45 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if count <= rows_per_task(spark):
         return rows
     return rows.repartition(tasks_for(spark, count), *keys)
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, rows: int) -> Iterator[bool]:
+    """Give the shuffles that run in the block enough tasks for that many ``rows``.
+
+    This is for rows with hot keys, where ``spread_by`` would defeat both the reduction on the map
+    side and the splitting of joins. Yields whether the rows are more than one task could hold. If
+    so, the result has to be computed in the block; if not, nothing is changed.
+    """
+    per_task = rows_per_task(spark)
+    if rows <= per_task:
+        yield False
+        return
+    # Settings belong to the session, so threads take turns lest one restore those of another.
+    with _CHANGING_SETTINGS:
+        chosen = (int(spark.conf.get(name) or 0) for name in PARTITION_COUNTS)
+        task_bytes = per_task * SHUFFLED_ROW_BYTES
+        settings = {
+            **dict.fromkeys(PARTITION_COUNTS, max(tasks_for(spark, rows), *chosen)),
+            # By default Spark merges the partitions again, and splits a hot one only from 256 MB.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        }
+        with _configured(spark, settings):
+            yield True
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -16,6 +16,7 @@ from tallyhouse.operators.balances import (
     rebuild_by_days,
     rebuilt_amounts,
 )
+from tallyhouse.operators.sizing import sized_shuffles, spread_by
 from tallyhouse.operators.wallets import (
     fill_missing_wallets,
     latest_readings,
@@ -44,12 +45,15 @@ class Rebuild:
     """The steps of a rebuild of ``wallets`` up to, not including, the day ``cutoff``.
 
     ``sums`` are the terms of the wallets that had any event, once ``summed`` has computed them.
+    Wallets and sums that come from more rows than one task could hold are computed as soon as they
+    are asked for, in as many tasks as those rows need.
     """
 
     inputs: Inputs
     cutoff: date
     wallets: DataFrame
     sums: DataFrame | None = None
+    is_pinned: bool = False
 
     @classmethod
     def of(cls, inputs: Inputs, cutoff: date, readings: DataFrame | None = None) -> "Rebuild":
@@ -58,16 +62,20 @@ class Rebuild:
         if as_datetime(cutoff) < settings.captured_to:
             raise ValueError(f"{cutoff} precedes the last capture at {settings.captured_to}")
         if readings is None:
-            latest = latest_corrected_readings(inputs)
+            latest, size = latest_corrected_readings(inputs), inputs.size_of("wallet_snapshot")
         else:
-            latest = latest_readings(readings)
+            latest, size = latest_readings(readings), readings.count()
         members, start = inputs["members"], settings.rebuild_start
         wallets = starting_wallets(latest, members, inputs.catalog, start, cutoff)
-        return cls(inputs, cutoff, wallets)
+        rebuild = cls(inputs, cutoff, wallets)
+        with sized_shuffles(inputs.spark, size) as is_large:
+            return rebuild.pinned() if is_large else rebuild
 
     def pinned(self) -> "Rebuild":
         """The same rebuild with its wallets computed once, for steps that join them repeatedly."""
-        return replace(self, wallets=materialize(self.wallets))
+        if self.is_pinned:
+            return self
+        return replace(self, wallets=materialize(self.wallets), is_pinned=True)
 
     def with_missing_wallets(self) -> "Rebuild":
         """The same rebuild, assuming an empty wallet wherever the capture skipped a product."""
@@ -78,11 +86,11 @@ class Rebuild:
             .withColumnRenamed("was_added", "seeded")
             .join(catalog.key_of_product, "product_id", "left")
         )
-        return replace(self, wallets=self.wallets.unionByName(added))
+        return replace(self, wallets=self.wallets.unionByName(added), is_pinned=False)
 
     def topped_up(self, amounts: DataFrame) -> "Rebuild":
         """The same rebuild with each ``add_amount`` added to its wallet's starting balance."""
-        return replace(self, wallets=top_up(self.wallets, amounts))
+        return replace(self, wallets=top_up(self.wallets, amounts), is_pinned=False)
 
     def summed(self) -> tuple["Rebuild", DataFrame]:
         """The same rebuild with its events summed, and the bets whose game leads to no wallet.
@@ -91,7 +99,8 @@ class Rebuild:
         only if it cannot rule that out. Change the wallets before this step, not after.
         """
         seen = Observation()
-        sums = materialize(self._event_sums(self._void_bets(), seen))
+        with sized_shuffles(self.inputs.spark, self._joined_rows()):
+            sums = materialize(self._event_sums(self._void_bets(), seen))
         counts = observed(seen)
         games = self.inputs.catalog.wallet_of_game
         unmapped = self.period_bets().join(games, "game_type", "left_anti").to(BETS)
@@ -155,8 +164,17 @@ class Rebuild:
         return rebuild_by_days(self.wallets, deltas.daily_wallet_deltas(movements))
 
     def _with_terms(self, voided: DataFrame | None) -> DataFrame:
-        sums = self._event_sums(voided) if self.sums is None else self.sums
-        return attach_deltas(self.wallets, sums)
+        sums = self.sums
+        if sums is None:
+            sums = self._event_sums(voided)
+            with sized_shuffles(self.inputs.spark, self._joined_rows()) as is_large:
+                sums = materialize(sums) if is_large else sums
+        return attach_deltas(spread_by(self.wallets, WALLET), sums)
+
+    def _joined_rows(self) -> int:
+        """About how many wallets and events meet for the sums. Void bets are too few to matter."""
+        bets = self.inputs.size_of("bets", self.period_bets())
+        return self.wallets.count() + bets + self.inputs.size_of("account_log", self.ledger())
 
     def _event_sums(self, voided: DataFrame | None, seen: Observation | None = None) -> DataFrame:
         inputs, bets = self.inputs, self.period_bets()

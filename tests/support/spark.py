@@ -8,6 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import ROWS_PER_TASK
+
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,6 +30,12 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def small_tasks(spark, rows):
+    """Let that many rows fill a task for the length of a block, so that tiny data acts as large."""
+    no_floor = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    return configured(spark, {**NO_AUTO_BROADCAST, **no_floor, ROWS_PER_TASK: str(rows)})
+
+
 def plan_of(rows, mode="simple"):
     """The physical plan as text; the final one if ``rows`` was collected before."""
     with redirect_stdout(io.StringIO()) as text:

@@ -19,7 +19,14 @@ from tallyhouse.plans.report import gap_report
 from tallyhouse.queries import balances, reports
 from tallyhouse.schemas import BALANCE_CORRECTIONS, BETS, INPUTS, WALLET_SNAPSHOT
 from tests.support.example import EXAMPLE
-from tests.support.spark import MANY_PARTITIONS, NO_AUTO_BROADCAST, configured, plan_of
+from tests.support.spark import (
+    MANY_PARTITIONS,
+    NO_AUTO_BROADCAST,
+    configured,
+    counted_jobs,
+    plan_of,
+    small_tasks,
+)
 from tests.support.tables import bag, frame, on
 
 # With these settings a few thousand rows count as a hot key and nothing is broadcast by chance.
@@ -190,6 +197,56 @@ def test_a_backfill_sizes_its_tasks_by_the_dense_result(spark, example, last, da
     assert max(sizes) <= 2 * per_task
 
 
+@pytest.mark.parametrize("from_extract", [False, True])
+def test_a_rebuild_sizes_its_tasks_by_the_readings(spark, example, store, from_extract):
+    wallets, per_task = 3000, 100
+    capture = spark.range(100, 100 + wallets).selectExpr(
+        *(f"id AS {name}" for name in ("wallet_id", "member_id", "balance")),
+        "1 AS product_id",
+        "TIMESTAMP_NTZ '2020-03-01' AS captured_at",
+    )
+    readings = store.table("capture").replace(capture.to(WALLET_SNAPSHOT))
+    inputs = example if from_extract else example.replacing(wallet_snapshot=readings)
+    with small_tasks(spark, per_task):
+        rebuild = Rebuild.of(inputs, on("03-07"), readings if from_extract else None)
+        for rows in (rebuild.wallets, rebuild.snapshot()):
+            sizes = bag(rows.where("member_id >= 100").select(F.spark_partition_id())).values()
+            assert sum(sizes) == wallets
+            assert max(sizes) <= 2 * per_task
+
+
+@pytest.mark.parametrize("in_advance", [False, True])
+def test_a_rebuild_sizes_its_sums_by_the_events(spark, example, store, in_advance):
+    count, per_task = 4000, 100
+    members = spark.range(100, 500).selectExpr(
+        "id AS member_id", "string(id) AS member_name", "DATE '2020-02-24' AS reg_date"
+    )
+    bets = spark.range(count, numPartitions=2).selectExpr(
+        "id AS bet_id",
+        "string(100 + id % 400) AS player_name",
+        "'Alpha' AS game_type",
+        "TIMESTAMP_NTZ '2020-03-01' + id * INTERVAL 1 SECOND AS bet_time",
+        "bet_time AS payout_time",
+        "hash(id) AS net_amount",
+    )
+    inputs = example.replacing(members=members, bets=store.table("bets").replace(bets.to(BETS)))
+    rebuild = Rebuild.of(inputs, on("03-07")).pinned()
+    with small_tasks(spark, per_task), counted_jobs(spark) as jobs:
+        terms = bag((rebuild.summed()[0] if in_advance else rebuild).terms())
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(n) for job in jobs for n in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) >= count / per_task
+    assert terms == bag(rebuild.terms())
+
+
+def test_wallets_are_pinned_again_only_after_a_change(example):
+    rebuild = Rebuild.of(example, on("03-07")).pinned()
+    assert rebuild.pinned() is rebuild
+    amounts = example["balance_corrections"]
+    for changed in (rebuild.with_missing_wallets(), rebuild.topped_up(amounts)):
+        assert "Join" not in plan_of(changed.pinned().wallets)
+
+
 def test_the_balance_history_sizes_its_tasks_by_the_snapshots(spark):
     wallets, per_task = 3000, 100
     snapshots = spark.range(wallets).selectExpr(
