@@ -48,18 +48,25 @@ def adopt_carried_balances(inputs: Inputs, store: Store) -> DataFrame:
 
 
 def run_backfill(
-    inputs: Inputs, store: Store, first: date, last: date, dry_run: bool = False
+    inputs: Inputs,
+    store: Store,
+    first: date,
+    last: date,
+    dry_run: bool = False,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the snapshots dated ``first`` to ``last`` from the one before, and return them.
 
     Later snapshots are left alone. After correcting a past day, run through to the latest date.
     Readings that one of the dates has absorbed are worked in again, except by a dry run.
+    ``holders`` lists the members of the snapshot before ``first``, if they are at hand.
     """
 
     def snapshots(start: date, end: date) -> DataFrame:
         previous = closing_balances(inputs, store, start - DAY)
         buckets = store.snapshots.buckets_of(start - DAY)
-        return DailyRun(inputs, previous, start, end, buckets).snapshots()
+        listed = holders if start == first else None
+        return DailyRun(inputs, previous, start, end, buckets, listed).snapshots()
 
     with stage(f"roll balances forward from {first - DAY} to {last}"):
         inputs.check(*DAILY_TABLES, record=None if dry_run else store.checked)
@@ -76,10 +83,14 @@ def run_backfill(
 
 
 def run_daily(
-    inputs: Inputs, store: Store, snapshot_date: date, dry_run: bool = False
+    inputs: Inputs,
+    store: Store,
+    snapshot_date: date,
+    dry_run: bool = False,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """Turn the previous day's snapshot into the one dated ``snapshot_date``, and return it."""
-    return run_backfill(inputs, store, snapshot_date, snapshot_date, dry_run)
+    return run_backfill(inputs, store, snapshot_date, snapshot_date, dry_run, holders)
 
 
 def run_catch_up(inputs: Inputs, store: Store, run_date: date) -> DataFrame:

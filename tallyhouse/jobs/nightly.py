@@ -2,33 +2,80 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, within
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.inputs import Inputs
-from tallyhouse.jobs.daily import DAILY_TABLES, run_daily
+from tallyhouse.jobs.daily import DAILY_TABLES, closing_balances, run_daily
 from tallyhouse.jobs.exchange import with_monthly_ledger
 from tallyhouse.jobs.report import run_report
 from tallyhouse.jobs.status import logger, stage
-from tallyhouse.operators.grouping import sum_side_by_side
+from tallyhouse.operators.catalog import SharedCatalog
+from tallyhouse.operators.grouping import stack, sum_side_by_side
+from tallyhouse.session import materialize
 from tallyhouse.sources.files import Location
 from tallyhouse.store import Store
 
 MEMBER_DAY = ["snapshot_date", "member_id"]
 
 
+class _Nights:
+    """What the nights of one call have in common. Each part is worked out when first needed."""
+
+    def __init__(self, inputs: Inputs, store: Store, run_dates: Sequence[date]):
+        self.inputs = inputs.refreshed()
+        self.store = store
+        self.run_dates = sorted(run_dates)
+        self._sums: dict[date, DataFrame] = {}
+
+    @cached_property
+    def step_inputs(self) -> Inputs:
+        """The monthly ledger and the other tables, whose files are checked and listed once."""
+        self.inputs.check(*DAILY_TABLES, record=self.store.checked)
+        opened = self.inputs.replacing(**{name: self.inputs[name] for name in DAILY_TABLES})
+        inputs = with_monthly_ledger(opened, self.store)
+        inputs.catalog = SharedCatalog(inputs.__getitem__)
+        return inputs
+
+    @cached_property
+    def new_entries(self) -> DataFrame:
+        """The ledger entries loaded for these nights. Finding them scans the whole ledger."""
+        settings, first, last = self.inputs.settings, self.run_dates[0], self.run_dates[-1]
+        loaded = within("loaded_at", settings.run_start(first - DAY), settings.run_start(last))
+        entries = self.inputs["account_log"].where(loaded)
+        return materialize(entries) if first < last else entries
+
+    def member_sums(self, day: date) -> DataFrame:
+        """Each member's summed closings, all and positive, in a snapshot that is past its redo."""
+        if day not in self._sums:
+            wallets = closing_balances(self.inputs, self.store, day)
+            funded = total("closing", F.col("closing") > 0).alias("funded")
+            sums = wallets.groupBy("member_id").agg(total("closing").alias("closing"), funded)
+            self._sums[day] = materialize(sums).withColumn("snapshot_date", F.lit(day))
+        return self._sums[day]
+
+    def closings(self) -> DataFrame:
+        """The closings of the nights' snapshots, by member where they were summed already."""
+        summed = [sums for day, sums in self._sums.items() if day in self.run_dates]
+        rest = self.store.snapshots.read(*(day for day in self.run_dates if day not in self._sums))
+        return stack(*(rows.select(*MEMBER_DAY, "closing") for rows in (*summed, rest)))
+
+
 def run_nights(inputs: Inputs, store: Store, run_dates: Sequence[date]) -> DataFrame:
     """Run or resume the schedule of each date in order, and show how its balances have held up.
 
     Returns per snapshot date and member the summed closings as first stored and as they stand now,
     with that night's report where the member is in it.
     """
-    for run_date in sorted(run_dates):
-        _run_night(inputs, store, run_date)
+    nights = _Nights(inputs, store, run_dates)
+    for run_date in nights.run_dates:
+        _run_night(nights, run_date)
 
-    final = store.snapshots.read(*run_dates).selectExpr(*MEMBER_DAY, "closing AS final_closing")
+    final = nights.closings().withColumnRenamed("closing", "final_closing")
     closings = sum_side_by_side(MEMBER_DAY, store.first_closings.read(*run_dates), final)
     reports = store.reports.read(*(run_date - DAY for run_date in run_dates)).selectExpr(
         "report_date + 1 AS snapshot_date", "member_id", "wallet_total", "central_opening", "gap"
@@ -37,17 +84,16 @@ def run_nights(inputs: Inputs, store: Store, run_dates: Sequence[date]) -> DataF
     return closings.join(reports, MEMBER_DAY, "full").withColumns(sums)
 
 
-def _run_night(inputs: Inputs, store: Store, run_date: date) -> None:
+def _run_night(nights: _Nights, run_date: date) -> None:
     """One run, which sees only the rows loaded before it starts.
 
     Each stage can safely be repeated, and is marked once it has finished.
     """
-    settings, yesterday = inputs.settings, run_date - DAY
-    known = inputs.as_known_at(settings.run_start(run_date))
-    known.check(*DAILY_TABLES, record=store.checked)
+    store, settings, yesterday = nights.store, nights.inputs.settings, run_date - DAY
+    known = nights.step_inputs.as_known_at(settings.run_start(run_date))
 
-    def roll_to(day: date) -> DataFrame:
-        return run_daily(with_monthly_ledger(known, store), store, day)
+    def roll_to(day: date) -> None:
+        run_daily(known, store, day, holders=nights.member_sums(day - DAY))
 
     def redo_yesterday() -> None:
         # A snapshot that starts the series was rebuilt or handed over, and has no step to redo.
@@ -56,14 +102,20 @@ def _run_night(inputs: Inputs, store: Store, run_date: date) -> None:
             roll_to(yesterday)
 
     def close_today() -> None:
-        sums = roll_to(run_date).groupBy(*MEMBER_DAY).agg(total("closing").alias("first_closing"))
+        roll_to(run_date)
+        wallets = store.snapshots.read(run_date)
+        sums = wallets.groupBy(*MEMBER_DAY).agg(total("closing").alias("first_closing"))
         store.first_closings.replace(sums, [run_date])
 
+    def report_yesterday() -> None:
+        held = nights.member_sums(yesterday).selectExpr("member_id", "funded AS opening")
+        run_report(known, store, yesterday, held)
+
     stages: dict[str, Callable[[], object]] = {
-        "ledger": lambda: _extend_ledger(known, store, run_date),
+        "ledger": lambda: _extend_ledger(nights, run_date),
         "redo": redo_yesterday,
         "balances": close_today,
-        "report": lambda: run_report(with_monthly_ledger(known, store), store, yesterday),
+        "report": report_yesterday,
     }
     for name, run in stages.items():
         if _progress(store, run_date, name).is_complete():
@@ -73,11 +125,14 @@ def _run_night(inputs: Inputs, store: Store, run_date: date) -> None:
             _progress(store, run_date, name).mark_complete()
 
 
-def _extend_ledger(known: Inputs, store: Store, run_date: date) -> None:
+def _extend_ledger(nights: _Nights, run_date: date) -> None:
     """Add the entries loaded since the last run; on a first run, all that are known."""
+    store, inputs, since = nights.store, nights.inputs, None
     with stage(f"extend the monthly ledger for {run_date}"):
-        follows_a_run = _progress(store, run_date - DAY, "ledger").is_complete()
-        since = known.settings.run_start(run_date - DAY) if follows_a_run else None
+        if _progress(store, run_date - DAY, "ledger").is_complete():
+            inputs = inputs.replacing(account_log=nights.new_entries)
+            since = inputs.settings.run_start(run_date - DAY)
+        known = inputs.as_known_at(inputs.settings.run_start(run_date))
         store.ledger.extend(known["account_log"], within("loaded_at", since))
 
 

@@ -33,6 +33,7 @@ class DailyRun:
     """The steps that lead from the snapshot ``previous`` to those dated ``first`` to ``last``.
 
     ``buckets`` is the number of buckets by member in which ``previous`` is stored, if it is.
+    ``holders`` lists the members of ``previous``, and spares a second pass over it.
     """
 
     inputs: Inputs
@@ -40,6 +41,7 @@ class DailyRun:
     first: date
     last: date
     buckets: int | None = None
+    holders: DataFrame | None = None
 
     def __post_init__(self):
         if self.last < self.first:
@@ -53,7 +55,8 @@ class DailyRun:
     def wallets(self) -> DataFrame:
         """The carried wallets and those opened on the way, each with its first snapshot date."""
         members, catalog = self.inputs["members"], self.inputs.catalog
-        opened = opened_wallets(self.previous, members, catalog, self.first, self.last)
+        holders = self.previous if self.holders is None else self.holders
+        opened = opened_wallets(holders, members, catalog, self.first, self.last)
         if self.buckets:
             # A union keeps the partitioning that both its sides have.
             opened = opened.repartition(self.buckets, "member_id")

@@ -48,6 +48,17 @@ def failing(rows, column):
     return rows.where(F.assert_true(F.isnull(column), "failure made up for the test").isNull())
 
 
+def tallied(rows):
+    """The same frame, and a counter of the rows that all jobs together read from it."""
+    tally = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note():
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(note, "boolean").asNondeterministic()()), tally
+
+
 def side_by_side(request, check):
     """Run ``check(name)`` for all selected tests that use the requesting fixture, concurrently.
 
