nightly_close: sum two days' balances in one pass over a snapshot

Symptom: Every night scanned two dense snapshots only to total them by member, and the result scanned the last one again.
Fix: Today's openings are yesterday's final closings, so one aggregate over today's snapshot gives both days' totals and the member list. Resumed nights and dates with absorbed readings still sum their own snapshot.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1671 -> 1138 s, shuffle 1.61 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.89 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 338 -> 201 MB; at 6 GB of input CPU 4924 -> 4113 s, shuffle 10.90 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 29.15 -> 17.72 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 1343 -> 1190 s, shuffle 1.77 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 338 -> 201 MB.

@@ -30,6 +30,7 @@ class _Nights:
         self.inputs = inputs.refreshed()
         self.store = store
         self.run_dates = sorted(run_dates)
+        self._first_sums: dict[date, DataFrame] = {}
         self._sums: dict[date, DataFrame] = {}
 
     @cached_property
@@ -49,20 +50,52 @@ class _Nights:
         entries = self.inputs["account_log"].where(loaded)
         return materialize(entries) if first < last else entries
 
+    def first_sums(self, day: date) -> DataFrame:
+        """Each member's summed closings in the snapshot that a night has just closed.
+
+        Its openings are the final closings of the day before, so the same pass sums that day too.
+        """
+        sums = _member_sums(self.store.snapshots.read(day), day, "opening", "closing")
+        # Absorbed readings change a snapshot beyond what follows from the one before.
+        if not self.store.adjustments.has(day):
+            self._first_sums[day] = sums
+            if day - DAY in self._first_sums:
+                # Members who joined since open with nothing, and must not get a row a day early.
+                held = sums.where("opening <> 0 OR funded > 0")
+                self._sums[day - DAY] = held.withColumns(
+                    {"snapshot_date": F.lit(day - DAY), "closing": F.col("opening")}
+                )
+        return sums
+
+    def holders(self, day: date) -> DataFrame:
+        """The members of a snapshot. A redo within the call that closed it changes only amounts."""
+        return self._first_sums[day] if day in self._first_sums else self.member_sums(day)
+
     def member_sums(self, day: date) -> DataFrame:
-        """Each member's summed closings, all and positive, in a snapshot that is past its redo."""
+        """Members' summed closings, all and positive, in a snapshot that is past its redo."""
         if day not in self._sums:
             wallets = closing_balances(self.inputs, self.store, day)
-            funded = total("closing", F.col("closing") > 0).alias("funded")
-            sums = wallets.groupBy("member_id").agg(total("closing").alias("closing"), funded)
-            self._sums[day] = materialize(sums).withColumn("snapshot_date", F.lit(day))
+            self._sums[day] = _member_sums(wallets, day, "closing")
         return self._sums[day]
 
     def closings(self) -> DataFrame:
         """The closings of the nights' snapshots, by member where they were summed already."""
-        summed = [sums for day, sums in self._sums.items() if day in self.run_dates]
-        rest = self.store.snapshots.read(*(day for day in self.run_dates if day not in self._sums))
-        return stack(*(rows.select(*MEMBER_DAY, "closing") for rows in (*summed, rest)))
+        dates = self.run_dates
+        not_redone = {day: sums for day, sums in self._first_sums.items() if day + DAY not in dates}
+        summed = not_redone | self._sums
+        parts = [sums for day, sums in summed.items() if day in dates]
+        rest = [day for day in dates if day not in summed]
+        if rest or not dates:
+            parts.append(self.store.snapshots.read(*rest))
+        return stack(*(rows.select(*MEMBER_DAY, "closing") for rows in parts))
+
+
+def _member_sums(wallets: DataFrame, day: date, amount: str, *others: str) -> DataFrame:
+    """Sum columns of a snapshot by member; ``funded`` is the positive part of ``amount``."""
+    funded = total(amount, F.col(amount) > 0).alias("funded")
+    totals = (total(name).alias(name) for name in (amount, *others))
+    sums = wallets.groupBy("member_id").agg(*totals, funded)
+    return materialize(sums).withColumn("snapshot_date", F.lit(day))
 
 
 def run_nights(inputs: Inputs, store: Store, run_dates: Sequence[date]) -> DataFrame:
@@ -93,7 +126,7 @@ def _run_night(nights: _Nights, run_date: date) -> None:
     known = nights.step_inputs.as_known_at(settings.run_start(run_date))
 
     def roll_to(day: date) -> None:
-        run_daily(known, store, day, holders=nights.member_sums(day - DAY))
+        run_daily(known, store, day, holders=nights.holders(day - DAY))
 
     def redo_yesterday() -> None:
         # A snapshot that starts the series was rebuilt or handed over, and has no step to redo.
@@ -103,8 +136,7 @@ def _run_night(nights: _Nights, run_date: date) -> None:
 
     def close_today() -> None:
         roll_to(run_date)
-        wallets = store.snapshots.read(run_date)
-        sums = wallets.groupBy(*MEMBER_DAY).agg(total("closing").alias("first_closing"))
+        sums = nights.first_sums(run_date).selectExpr(*MEMBER_DAY, "closing AS first_closing")
         store.first_closings.replace(sums, [run_date])
 
     def report_yesterday() -> None:

@@ -49,6 +49,36 @@ def test_nights_do_not_read_again_what_they_share(spark, example, store, tmp_pat
     assert entries_read.value == 3 * len(EXAMPLE["account_log"])
 
 
+def test_one_pass_a_night_sums_odd_wallets_as_their_own_snapshots_do(spark, tmp_path, monkeypatch):
+    level, owing, unknown, joiner, stamp = 6, 7, 8, 9, at("03-08 23:59:59")
+    closings = [(level, ALPHA, 5), (level, SPORT, -5), (unknown, ALPHA, None), (None, ALPHA, 3)]
+    closings += 2 * [(owing, ALPHA, -4)]
+    wallets = [(member, product, CAPTURE, amount, stamp) for member, product, amount in closings]
+    tables = EXAMPLE | {
+        "members": [*EXAMPLE["members"], (joiner, "j", NIGHTS[0])],
+        "carried_balances": [*EXAMPLE["carried_balances"], *wallets],
+    }
+    inputs = Inputs(spark, write_tables(tmp_path / "data", tables))
+    store, passes, read = Store(spark, tmp_path / "store", 3), Counter(), BucketedTable.read
+
+    def counting(table, *days):
+        passes.update(days)
+        return read(table, *days)
+
+    monkeypatch.setattr(BucketedTable, "read", counting)
+    result = run_nights(inputs, store, NIGHTS[:2])
+
+    stored = store.snapshots.read().groupBy("snapshot_date", "member_id").sum("closing")
+    expected = set(bag(stored))
+    found = set(bag(result, "snapshot_date", "member_id", "final_closing"))
+    # The report adds rows for members without a wallet.
+    assert expected <= found and all(closing == 0 for *_, closing in found - expected)
+    assert [day for day, member, _ in found if member == joiner] == [NIGHTS[1]]
+    assert (NIGHTS[1], level, 5) in bag(result, "snapshot_date", "member_id", "wallet_total")
+    # Each snapshot is summed once, and the first is also rolled forward.
+    assert passes == {NIGHTS[0]: 2, NIGHTS[1]: 1}
+
+
 @pytest.mark.parametrize("buckets", [None, 3])
 def test_odd_wallets_fare_alike_in_one_call_and_night_by_night(spark, tmp_path, buckets):
     holder, joiner, undated, stamp = 7, 8, 9, at("03-08 23:59:59")
