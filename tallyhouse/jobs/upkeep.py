@@ -55,13 +55,15 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
     with stage("merge a load of bets"):
         require_schema("the load", load.schema, BETS)
         table, bets = store.current_bets, load.select(*BETS.names)
-        reached = table.partitions_of(bets)
-        changed = table.topped_by(bets, SIGNS_OF_NEWS, reached)
+        given = table.outline(bets, SIGNS_OF_NEWS)
+        reached = table.partitions_of(given)
+        held = table.outline(table.read(reached), SIGNS_OF_NEWS)
+        changed = table.topped_by(given, held, SIGNS_OF_NEWS)
         # A range of ids that the load only delivers again is not rewritten.
         if in_doubt := reached - changed:
             newer = newer_settlements(table.filed_in(bets, in_doubt), table.read(in_doubt))
             changed |= table.partitions_of(newer)
-        table.merge_versions(bets, SETTLEMENT_ORDER, changed)
+        table.merge_versions(bets, SETTLEMENT_ORDER, changed, table.rows_in(changed, given, held))
 
 
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:

@@ -9,7 +9,7 @@ from tallyhouse.jobs.upkeep import merge_bet_load
 from tallyhouse.schemas import BETS
 from tallyhouse.sources.parquet import PartitionedTable
 from tallyhouse.store import BETS_PER_FOLDER
-from tests.support.spark import NO_AUTO_BROADCAST, configured, failing, plan_of
+from tests.support.spark import NO_AUTO_BROADCAST, configured, failing, plan_of, tallied
 from tests.support.tables import at, bag, frame
 
 
@@ -36,6 +36,27 @@ def test_a_merge_shuffles_once_and_stores_nothing_on_the_way(spark, store, monke
     assert bag(store.current_bets.read()) == dict.fromkeys(expected, 1)
 
 
+def test_one_pass_over_an_odd_load_finds_its_folders_and_sizes_the_merge(spark, store, monkeypatch):
+    settled, blank = bet(BETS_PER_FOLDER, "03-02"), (-BETS_PER_FOLDER, *7 * [None])
+    merge_bet_load(store, frame(spark, BETS, [bet(1, None), bet(2, "03-02"), settled]))
+    sizes = []
+
+    def sizing(_, rows):
+        sizes.append(rows)
+        return 2
+
+    monkeypatch.setattr("tallyhouse.sources.merged.tasks_for", sizing)
+    rows = 2 * [bet(1, "03-03"), bet(2, None), blank]
+    load, rows_read = tallied(frame(spark, BETS, rows))
+    merge_bet_load(store, load)
+
+    expected = [bet(1, "03-03"), bet(2, "03-02"), settled, blank]
+    assert bag(store.current_bets.read()) == dict.fromkeys(expected, 1)
+    assert sizes == [len(rows) + 2]
+    # The other two passes find the borders of the id ranges and write the rows.
+    assert rows_read.value == 3 * len(rows)
+
+
 def test_only_folders_with_a_new_bet_or_settlement_are_rewritten(spark, store):
     same, corrected, filled, paid = (n * BETS_PER_FOLDER + 5 for n in range(4))
     held = [bet(same, "03-03"), bet(corrected, "03-03"), bet(filled, "03-03"), bet(paid, None)]
