upsert_bet_settlements: share out a merge without sampling its rows

Symptom: Each merge read the load and the stored folders it touches three times.
Evidence: Range partitioning decoded every row once more just to pick its borders; on 2.97 M bets that was 5 of 16 table scans and 13.7 M of 44.0 M rows read.
Fix: The row counts per folder are already known, so they now decide which tasks a folder gets, and a hash of the id places a bet among those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 742 -> 693 s, shuffle 3.24 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 4.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3009 -> 2729 s, shuffle 19.67 -> 19.48 GB, spill 0.00 -> 0.00 GB, read 42.20 -> 25.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 747 -> 662 s, shuffle 3.22 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 4.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -63,7 +63,7 @@ def merge_bet_load(store: Store, load: DataFrame) -> None:
         if in_doubt := reached - changed:
             newer = newer_settlements(table.filed_in(bets, in_doubt), table.read(in_doubt))
             changed |= table.partitions_of(newer)
-        table.merge_versions(bets, SETTLEMENT_ORDER, changed, table.rows_in(changed, given, held))
+        table.merge_versions(bets, SETTLEMENT_ORDER, table.rows_in(changed, given, held))
 
 
 def build_balance_history(store: Store, snapshots: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Plain partitioned Parquet that is updated by key, by rewriting the partitions that change."""
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,12 @@ from tallyhouse.sources.parquet import PartitionedTable
 FILED_UNDER = "filed_under"
 NO_DATE = "none"
 ROW_COUNT = "row_count"
+TASK = "task"
 IDS_PER_FOLDER = 1 << 16
 # Ranges of ids share folders in turn, so that scattered ids cannot get a folder each.
 ID_FOLDERS = 1 << 14
+# Neighbouring ids go to one task in runs of this length, because similar rows compress better.
+IDS_PER_RUN = 1 << 8
 
 
 class MergedTable:
@@ -42,6 +47,7 @@ class MergedTable:
         self.schema = schema.toNullable()
         self.keys = list(keys)
         self._filed_by = filed_by
+        self._ids_per_folder = ids_per_folder
         self._partition = _partition_of(schema[filed_by], ids_per_folder).alias(FILED_UNDER)
         layout = extended(self.schema, **{FILED_UNDER: TEXT})
         self._files = PartitionedTable(spark, path, layout, FILED_UNDER)
@@ -74,10 +80,13 @@ class MergedTable:
         beyond = both.where(" OR ".join([f"held.{ROW_COUNT} IS NULL", *exceeds]))
         return {name for (name,) in beyond.select(FILED_UNDER).collect()}
 
-    def rows_in(self, partitions: set[str], *outlines: DataFrame) -> int:
-        """How many rows the ``outlines`` together stand for in the given partitions."""
-        counts = stack(*outlines).select(FILED_UNDER, ROW_COUNT).collect()
-        return sum(count for name, count in counts if name in partitions)
+    def rows_in(self, partitions: set[str], *outlines: DataFrame) -> dict[str, int]:
+        """How many rows the ``outlines`` together stand for in each of the given partitions."""
+        sizes = Counter()
+        for name, count in stack(*outlines).select(FILED_UNDER, ROW_COUNT).collect():
+            if name in partitions:
+                sizes[name] += count
+        return sizes
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of some partitions, or else of all."""
@@ -111,20 +120,23 @@ class MergedTable:
             self.replace(last_per_key(rivals, self.keys, order), touched)
 
     def merge_versions(
-        self, rows: DataFrame, order: Sequence[str], partitions: set[str], size: int
+        self, rows: DataFrame, order: Sequence[str], sizes: Mapping[str, int]
     ) -> None:
-        """Like ``keep_greatest`` within ``partitions``, for many ``rows`` of which few share a key.
+        """Like ``keep_greatest`` in a table filed by id, for many ``rows`` that seldom share a key.
 
-        Reducing such rows on the map side gains nothing. One shuffle by ranges of keys both brings
-        a key's versions together and lays out the files. ``size`` is the number of stored and new
-        rows in those partitions, and decides the number of tasks.
+        Reducing such rows on the map side gains nothing. One shuffle both brings a key's versions
+        together and lays out the files. ``sizes`` names the partitions to merge, each with the
+        number of its stored and new rows, so the tasks are shared out without sampling the rows.
         """
-        if not partitions:
+        if not sizes:
             return
-        rivals = self.read(partitions).unionByName(self.filed_in(rows.to(self.schema), partitions))
-        place, tasks = [FILED_UNDER, *self.keys], tasks_for(rows.sparkSession, size)
-        ranged = rivals.select("*", self._partition).repartitionByRange(tasks, *place)
-        self._files.replace_partitions(last_per_key(ranged, place, order), self._stored(partitions))
+        rivals = self.read(sizes).unionByName(self.filed_in(rows.to(self.schema), sizes))
+        tasks = tasks_for(rows.sparkSession, sum(sizes.values()))
+        folder = _folder_number(self._filed_by, self._ids_per_folder)
+        task = _task_of(self._filed_by, folder, sizes, tasks)
+        dealt = rivals.withColumns({FILED_UNDER: folder, TASK: task}).repartitionById(tasks, TASK)
+        latest = last_per_key(dealt, [FILED_UNDER, *self.keys, TASK], order)
+        self._files.replace_partitions(latest, self._stored(sizes))
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the whole contents of their own and the given partitions, or of all."""
@@ -141,4 +153,22 @@ class MergedTable:
 def _partition_of(field: StructField, ids_per_folder: int) -> Column:
     if field.dataType in (DATE, TIME):
         return F.coalesce(F.to_date(field.name).cast(TEXT), F.lit(NO_DATE))
-    return F.expr(f"string(pmod({field.name} DIV {ids_per_folder}, {ID_FOLDERS}))")
+    return _folder_number(field.name, ids_per_folder).cast(TEXT)
+
+
+def _folder_number(id_column: str, ids_per_folder: int) -> Column:
+    return F.expr(f"int(pmod({id_column} DIV {ids_per_folder}, {ID_FOLDERS}))")
+
+
+def _task_of(id_column: str, folder: Column, sizes: Mapping[str, int], tasks: int) -> Column:
+    """Lay the folders' rows end to end and cut that line into ``tasks`` equal parts.
+
+    An id's place within its folder is a hash, so the tasks are even however the ids are spread.
+    A task meets only neighbouring folders, which keeps the files few.
+    """
+    last = max((int(name) for name in sizes if name is not None), default=0)
+    counts = [sizes.get(str(number), 0) for number in range(last + 1)]
+    starts = F.expr(f"array({', '.join(map(str, accumulate(counts, initial=0)))})")
+    start, end = starts[folder], starts[folder + 1]
+    place = start + F.pmod(F.expr(f"xxhash64({id_column} DIV {IDS_PER_RUN})"), end - start)
+    return F.floor(place * (tasks / sum(sizes.values()))).cast("int")

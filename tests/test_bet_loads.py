@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.upkeep import merge_bet_load
 from tallyhouse.schemas import BETS
@@ -53,8 +54,28 @@ def test_one_pass_over_an_odd_load_finds_its_folders_and_sizes_the_merge(spark,
     expected = [bet(1, "03-03"), bet(2, "03-02"), settled, blank]
     assert bag(store.current_bets.read()) == dict.fromkeys(expected, 1)
     assert sizes == [len(rows) + 2]
-    # The other two passes find the borders of the id ranges and write the rows.
-    assert rows_read.value == 3 * len(rows)
+    # The only other pass writes the rows.
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_folders_share_the_tasks_by_their_rows_however_the_ids_lie(spark, store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.merged.tasks_for", lambda *_: 4)
+    busy = [*range(0, 1024 * 1500, 1024), *range(BETS_PER_FOLDER - 1, 0, -512)[:1500]]
+    quiet = range(3 * BETS_PER_FOLDER, 3 * BETS_PER_FOLDER + 1000)
+    rows = [bet(bet_id, "03-02") for bet_id in (*busy, *quiet)]
+    merge_bet_load(store, frame(spark, BETS, rows))
+
+    stored = store.current_bets.read()
+    assert bag(stored) == dict.fromkeys(rows, 1)
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4
+    assert all(900 <= count <= 1100 for _, count in per_file)
+
+
+def test_a_load_without_any_id_changes_nothing(spark, store):
+    merge_bet_load(store, frame(spark, BETS, [bet(1, "03-02")]))
+    merge_bet_load(store, frame(spark, BETS, [bet(None, "03-03")]))
+    assert bag(store.current_bets.read()) == {bet(1, "03-02"): 1}
 
 
 def test_only_folders_with_a_new_bet_or_settlement_are_rewritten(spark, store):
