nightly_close: let each step read only the days that it needs

Symptom: Every balance step and report scanned the revenue summary again, and each night compared its new ledger entries with the whole stored month.
Evidence: Over a week at sf0.1, 20 scans read 833,340 summary rows to use about 19,000, and the monthly ledger gave 617,506 rows.
Fix: A call with several nights reads the summary once and files its days separately; new ledger entries are compared only with stored ones of their own days.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1671 -> 1138 s, shuffle 1.61 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.89 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 338 -> 201 MB; at 6 GB of input CPU 4924 -> 4113 s, shuffle 10.90 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 29.15 -> 17.72 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 1343 -> 1190 s, shuffle 1.77 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 338 -> 201 MB.

@@ -16,8 +16,10 @@ from tallyhouse.jobs.report import run_report
 from tallyhouse.jobs.status import logger, stage
 from tallyhouse.operators.catalog import SharedCatalog
 from tallyhouse.operators.grouping import stack, sum_side_by_side
-from tallyhouse.session import materialize
+from tallyhouse.schemas import DAILY_SUMMARY
+from tallyhouse.session import materialize, scratch_folder
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.parquet import PartitionedTable
 from tallyhouse.store import Store
 
 MEMBER_DAY = ["snapshot_date", "member_id"]
@@ -38,6 +40,8 @@ class _Nights:
         """The monthly ledger and the other tables, whose files are checked and listed once."""
         self.inputs.check(*DAILY_TABLES, record=self.store.checked)
         opened = self.inputs.replacing(**{name: self.inputs[name] for name in DAILY_TABLES})
+        if len(self.run_dates) > 1:
+            opened = opened.replacing(daily_summary=self._summary_by_day(opened))
         inputs = with_monthly_ledger(opened, self.store)
         inputs.catalog = SharedCatalog(inputs.__getitem__)
         return inputs
@@ -50,6 +54,17 @@ class _Nights:
         entries = self.inputs["account_log"].where(loaded)
         return materialize(entries) if first < last else entries
 
+    def _summary_by_day(self, inputs: Inputs) -> DataFrame:
+        """The summary of the days that these nights cover, filed so that a step reads only its own.
+
+        Three steps a night would otherwise each scan all days that share a row group with theirs.
+        """
+        spark, first, last = inputs.spark, self.run_dates[0], self.run_dates[-1]
+        by_day = PartitionedTable(spark, scratch_folder(spark), DAILY_SUMMARY, "summary_date")
+        # The first night redoes the snapshot dated a day earlier, from the day before that.
+        by_day.append(inputs.summary(first - 2 * DAY, last))
+        return by_day.read_partitions(by_day.partitions())
+
     def first_sums(self, day: date) -> DataFrame:
         """Each member's summed closings in the snapshot that a night has just closed.
 

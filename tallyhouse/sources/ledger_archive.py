@@ -60,7 +60,7 @@ class LedgerArchive(PartitionedTable):
 
         Copies of an entry are counted, and only the ones that are not stored yet are added. Doing
         it again, even after a write that was stopped halfway, thus neither loses nor doubles a row.
-        Only the months of those entries are opened.
+        Only the months of those entries are opened, and only their days are read.
         """
         entries = log.select(*ACCOUNT_LOG.names).where(loaded)
         if not self.partitions():
@@ -68,8 +68,10 @@ class LedgerArchive(PartitionedTable):
             self.add(entries)
             return
         entries = materialize(entries)
-        months = {month for (month,) in with_month(entries).select(MONTH).distinct().collect()}
-        stored = self.read_partitions(months.intersection(self.partitions()))
+        touched = with_month(entries).select(MONTH, LOG_DAY).distinct().collect()
+        months = {month for month, _ in touched}.intersection(self.partitions())
+        days = [F.expr(f"DATE '{day}'") for _, day in touched if day]
+        stored = self.read_partitions(months).where(F.isnull(LOG_DAY) | F.col(LOG_DAY).isin(days))
         self.add(entries.exceptAll(stored.select(*ACCOUNT_LOG.names).where(loaded)))
 
     def months(self) -> list[date]:

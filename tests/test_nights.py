@@ -5,15 +5,15 @@ from collections import Counter
 import pytest
 
 from tallyhouse import Inputs, Store
-from tallyhouse.functions.clock import days_through
+from tallyhouse.functions.clock import days_through, within
 from tallyhouse.jobs.daily import run_daily
 from tallyhouse.jobs.nightly import run_nights
 from tallyhouse.operators.catalog import Catalog, SharedCatalog
-from tallyhouse.schemas import ACCOUNT_LOG
+from tallyhouse.schemas import ACCOUNT_LOG, DAILY_SUMMARY
 from tallyhouse.sources.bucketed import BucketedTable
 from tallyhouse.sources.footers import check_new_files
 from tests.support.example import ALPHA, ANN, CAPTURE, EXAMPLE, SPORT
-from tests.support.spark import plan_of, tallied
+from tests.support.spark import plan_of, rows_scanned, tallied
 from tests.support.tables import at, bag, frame, on, tuples, write_tables
 
 NIGHTS = days_through(on("03-10"), on("03-12"))
@@ -49,6 +49,40 @@ def test_nights_do_not_read_again_what_they_share(spark, example, store, tmp_pat
     assert entries_read.value == 3 * len(EXAMPLE["account_log"])
 
 
+def test_the_summary_is_read_once_for_all_nights(spark, example, store):
+    odd = [(None, ANN, "Alpha", 1, 1, at("03-10")), (on("03-09"), None, None, None, None, None)]
+    rows = [*EXAMPLE["daily_summary"], *odd, *2 * [(on("03-10"), ANN, "Alpha", 2, 2, at("03-11"))]]
+    plain = frame(spark, DAILY_SUMMARY, rows)
+    summary, rows_read = tallied(plain)
+    run_nights(example.replacing(daily_summary=summary), store, NIGHTS[:2])
+
+    assert rows_read.value == len(rows)
+    known = example.replacing(daily_summary=plain).as_known_at(at("03-11 06:00"))
+    for day in NIGHTS[:2]:
+        assert bag(store.snapshots.read(day)) == bag(run_daily(known, store, day, dry_run=True))
+
+
+def test_new_entries_are_compared_only_with_those_of_their_days(spark, store, monkeypatch):
+    def entry(entry_id, added_at):
+        return entry_id, ANN, added_at, "deposit", 1, 0, 1, at("03-10")
+
+    held = [entry(day, at(f"03-{day:02}")) for day in range(1, 10)] + [entry(10, None)]
+    for row in held:
+        store.ledger.add(frame(spark, ACCOUNT_LOG, [row]))
+    log, compared = frame(spark, ACCOUNT_LOG, [held[2], held[2], held[9], entry(11, None)]), []
+    except_all = type(log).exceptAll
+
+    def recording(entries, stored):
+        compared.append(rows_scanned(stored))
+        return except_all(entries, stored)
+
+    monkeypatch.setattr(type(log), "exceptAll", recording)
+    store.ledger.extend(log, within("loaded_at"))
+
+    assert compared == [2]
+    assert bag(store.ledger.read().drop("log_month")) == Counter([*held, held[2], entry(11, None)])
+
+
 def test_one_pass_a_night_sums_odd_wallets_as_their_own_snapshots_do(spark, tmp_path, monkeypatch):
     level, owing, unknown, joiner, stamp = 6, 7, 8, 9, at("03-08 23:59:59")
     closings = [(level, ALPHA, 5), (level, SPORT, -5), (unknown, ALPHA, None), (None, ALPHA, 3)]
